@@ -6,7 +6,7 @@ returns it at full precision.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from reelfit.jobs.ingest import quarantined
 from reelfit.jobs.prepare import prepare_splits
@@ -14,22 +14,20 @@ from reelfit.models.study import for_display, leaderboard, winning_model_summary
 from reelfit.operators.parsing import parse_rating_lines
 from reelfit.operators.splitting import DEFAULT_SEED, split_three_ways_portably, validate_split
 from reelfit.session import concurrently
-from reelfit.sources.csv_splits import CSV, Splits, has_splits, load_splits, save_splits
+from reelfit.sources.csv_splits import CSV, Splits, has_splits, load_splits, origin, save_splits
 from reelfit.sources.scratch import checkpoint, stage
 from reelfit.sources.store import Store
 from reelfit.sources.tables import RATING_COLUMNS, RATINGS
 
 
-def analyse_saved_splits(spark: SparkSession, splits_folder: str, output: str) -> DataFrame:
-    """Fit, tune and rank all twelve models on enriched splits that were saved as CSV."""
-    splits = _for_fitting(load_splits(spark, splits_folder), "genres", "rating_year")
-    return _publish(leaderboard(splits), output)
+def analyse_splits(splits: Splits, output: str) -> DataFrame:
+    """Fit, tune and rank all twelve models on enriched splits, such as `load_splits` gives."""
+    return _publish(leaderboard(_for_fitting(splits, "genres", "rating_year")), output)
 
 
 def analyse_deliveries(archives: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The whole study: prepare splits from zipped deliveries, then rank all twelve models."""
-    prepare_splits(archives, output, seed)
-    return analyse_saved_splits(archives.sparkSession, f"{output}/splits", output)
+    return analyse_splits(prepare_splits(archives, output, seed), output)
 
 
 def verify_winning_model(lines: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -38,7 +36,7 @@ def verify_winning_model(lines: DataFrame, output: str, seed: int = DEFAULT_SEED
     Bad lines go to `output/rejected`. A restart goes on from `output/splits`.
     """
     spark = lines.sparkSession
-    folder, details = f"{output}/splits", {"seed": seed}
+    folder, details = f"{output}/splits", origin(lines, seed=seed)
     if not has_splits(spark, folder, details):
         parsed = parse_rating_lines(lines)
         rejected = Store(spark, f"{output}/rejected")

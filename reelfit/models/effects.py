@@ -5,8 +5,8 @@ Terms are fitted once, in order, each on what the earlier ones left over:
     effect[key] = sum(rating - mean - earlier effects) / (rows of key + lam)
 
 The shrinkage `lam` pulls thinly supported effects towards zero. A model is fitted for any number
-of shrinkages at once, one column each, so a whole grid takes as many passes over the ratings as
-a single fit: one per term.
+of shrinkages at once, so a whole grid takes as many passes over the ratings as a single fit: one
+per term.
 
 Formulas are SQL text. A grid has thousands of operators, and making each a `Column` would cost
 more calls into the JVM than running a small job does.
@@ -41,6 +41,11 @@ class Term:
         """The column with the key's number of training rows."""
         return f"{self.name}_n"
 
+    @property
+    def is_personal(self) -> bool:
+        """Whether there is a key per user, so that keys are many and each has few rows."""
+        return "user_id" in self.keys
+
     def within(self, column: str) -> "Term":
         """The same term, fitted apart for each value of `column`."""
         return Term(self.name, (column, *self.keys))
@@ -89,17 +94,21 @@ class EffectModel:
 
     def extend(self, train: DataFrame, term: Term, **further_sums: Formula) -> "EffectModel":
         """Fit one more term on this model's residuals. `further_sums` are kept in its table too."""
-        columns = {lam: f"{term.name}_effect_{index}" for index, lam in enumerate(self.lams)}
+        columns = {lam: f"_sum_{index}" for index, lam in enumerate(self.lams)}
         residuals = {name: f"rating - {self.prediction(lam)}" for lam, name in columns.items()}
         sums = {term.n: "1", **further_sums, **residuals}
-        gather = worth_gathering(train, term.keys, self.n_rows, len(sums))
-        table = sum_by_key(self.attach(train), term.keys, sums, gather).selectExpr(
-            *term.keys,
-            term.n,
-            *further_sums,
-            *(f"{shrunk(name, term.n, lam)} AS {name}" for lam, name in columns.items()),
-        )
-        return self.with_term(term, FittedTerm(Lookup.build(table, *term.keys), columns))
+        gather = worth_gathering(train, term.keys, self.n_rows, len(sums)) if term.is_personal else None
+        totals = sum_by_key(self.attach(train), term.keys, sums, gather)
+        # A grid's effects travel as one array: joins then compile and run much faster than with
+        # a column each.
+        name, values = f"{term.name}_effects", [shrunk(columns[lam], term.n, lam) for lam in self.lams]
+        if len(values) == 1:
+            packed, effects = values[0], {self.lam: name}
+        else:
+            packed = f"array({', '.join(values)})"
+            effects = {lam: f"{name}[{index}]" for index, lam in enumerate(self.lams)}
+        table = totals.selectExpr(*term.keys, term.n, *further_sums, f"{packed} AS {name}")
+        return self.with_term(term, FittedTerm(Lookup.build(table, *term.keys), effects))
 
     def with_term(self, term: Term, fitted: FittedTerm) -> "EffectModel":
         """This model and a term that was fitted elsewhere."""
@@ -110,14 +119,15 @@ class EffectModel:
         return replace(self, terms={term: self.terms[term] for term in terms})
 
     def at(self, *lams: float) -> "EffectModel":
-        """This model at some of its shrinkages, with tables that are narrower to join."""
-        terms = {}
+        """This model at some of its shrinkages. It has narrower tables and its own formulas."""
+        lams, terms = tuple(dict.fromkeys(lams)), {}
         for term, fitted in self.terms.items():
-            effects = {lam: fitted.effects[lam] for lam in lams}
-            unused = {*fitted.effects.values(), *term.keys} - set(effects.values())
-            kept = [name for name in fitted.lookup.table.columns if name not in unused]
-            terms[term] = FittedTerm(fitted.lookup.select(*kept), effects)
-        return replace(self, lams=tuple(dict.fromkeys(lams)), terms=terms)
+            effects = {lam: f"{term.name}_effects_{index}" for index, lam in enumerate(lams)}
+            values = (name for name in fitted.lookup.table.columns if name not in term.keys)
+            kept = [name for name in values if not name.startswith(f"{term.name}_effects")]
+            picked = (f"{fitted.effects[lam]} AS {name}" for lam, name in effects.items())
+            terms[term] = FittedTerm(fitted.lookup.select(*kept, *picked), effects)
+        return replace(self, lams=lams, terms=terms)
 
     @property
     def lam(self) -> float:

@@ -54,11 +54,10 @@ def fit_medians(train: DataFrame) -> DataFrame:
     ranked, which leaves a hot key with a few rows.
     """
     by_item = checkpoint(sum_by_key(train, ["item_id", "rating"], {"n": "1"}))
-    overall = sum_by_key(by_item, ["rating"], {"n": "n"})
-    ((_, center),) = exact_quantiles(overall, [], "rating", {"center": 0.5}).collect()
+    ((_, center),) = exact_quantiles(by_item, [], "rating", {"center": 0.5}).collect()
     centred = F.col("rating") - double(center)
 
-    item_counts = by_item.withColumn("rest", centred)
+    item_counts = by_item.select("item_id", centred.alias("rest"), "n")
     items = Lookup.build(exact_quantiles(item_counts, ITEM.keys, "rest", {"effect": 0.5}), "item_id")
     rests = items.join(train).withColumn("rest", centred - F.col("effect"))
     user_counts = stage(sum_by_key(rests, ["user_id", "rest"], {"n": "1"}))

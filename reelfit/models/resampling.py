@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelfit.functions.numbers import sql_double
 from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, EffectModel, rating_totals
 from reelfit.models.scoring import Curve, error_curve, rmse
 from reelfit.models.tuning import LAMBDA_GRID
@@ -55,7 +56,7 @@ def backtest(ratings: DataFrame, period: Column, lam: float = DEFAULT_LAM) -> Da
             rmse("pred").alias("rmse"),
         )
     )
-    n_train = _by_value(F.col("period"), refits.sizes).cast("long").alias("n_train")
+    n_train = _by_period("period", refits.sizes).cast("long").alias("n_train")
     return errors.select("period", n_train, "n_scored", "n_cold", "rmse")
 
 
@@ -75,7 +76,7 @@ class _Refits:
         targets = sum_by_key(spread, ["target"], {"n": "n", "total": "total"}).collect()
         self.sizes = {target: n for target, n, _ in targets}
         means = {target: total / n for target, n, total in targets}
-        self._mean = _by_value(F.col("target"), means).cast("double")
+        self._mean = _by_period("target", means)
         term = ITEM.within("target")
         centred = spread.withColumn("total", F.col("total") - F.col("n") * self._mean)
         totals = sum_by_key(centred, term.keys, {"n": "n", "total": "total"})
@@ -97,11 +98,11 @@ class _Refits:
         return rows.withColumn("rating", F.col("rating") - self._mean)
 
 
-def _by_value(key: Column, values: Mapping[int, float]) -> Column:
-    chosen = F.when(F.lit(False), None)
-    for known, value in sorted(values.items()):
-        chosen = chosen.when(key == known, value)
-    return chosen
+def _by_period(period: str, values: Mapping[int, float]) -> Column:
+    """The value of the row's period, or null if it has none."""
+    first, last = min(values, default=0), max(values, default=0)
+    listed = ", ".join(sql_double(values.get(known)) for known in range(first, last + 1))
+    return F.expr(f"get(array({listed}), {period} - ({first}))")
 
 
 def bootstrap_rmse(

@@ -46,18 +46,20 @@ def tune_separately(
     size n answer every user shrinkage, and no rating is visited once per pair.
     """
     model = fit_effects(train, [ITEM, USER], grid)
-    points = ", ".join(
-        f"struct({sql_double(lam)} AS lam_item, {model.effect(USER, lam)} AS user_effect)"
-        for lam in grid
-    )
+    lams = f"array({', '.join(map(sql_double, grid))})"
+    effects = f"array({', '.join(model.effect(USER, lam) for lam in grid)})"
     scored = model.attach(held_out).where("item_n > 0 AND user_n > 0")
-    errors = scored.selectExpr("*", f"inline(array({points}))").selectExpr(
-        "lam_item",
-        "user_n",
-        f"rating - {sql_double(model.mu)} - item_sum / (item_n + lam_item) AS e",
-        "user_effect * (user_n + lam_item) AS s",
+    errors = (
+        scored.selectExpr("*", f"posexplode({effects}) AS (index, user_effect)")
+        .withColumn("lam_item", F.expr(f"{lams}[index]"))
+        .selectExpr(
+            "lam_item",
+            "user_n",
+            f"rating - {sql_double(model.mu)} - item_sum / (item_n + lam_item) AS e",
+            "user_effect * (user_n + lam_item) AS s",
+        )
     )
-    every_lam = F.explode(F.lit([float(lam) for lam in grid]))
+    every_lam = F.expr(f"explode({lams})")
     # A row without an error for each shrinkage keeps the grid whole when nothing can be scored.
     placeholders = train.sparkSession.range(0, 1, 1, 1).select(every_lam.alias("lam_item"))
     sums = ("count(e) AS n", "sum(e * e) AS ee", "sum(e * s) AS es", "sum(s * s) AS ss")
@@ -156,4 +158,4 @@ def added_term_errors(
         Candidate({"lam": lam, "rmse_baseline": rmse(before)}, sql) for lam, sql in added.items()
     ]
     errors = score(extended.attach(held_out), candidates)
-    return errors.select("lam", "n_scored", "rmse", "rmse_baseline")
+    return errors.selectExpr("lam", "n_rows AS n_scored", "rmse", "rmse_baseline")

@@ -6,7 +6,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from reelfit.operators.skew import SALT, HotKeys, join_on_keys
 from reelfit.session import broadcast_bytes, shuffle_partitions
@@ -27,20 +35,24 @@ class Lookup:
     table: DataFrame
     keys: tuple[str, ...]
     n_rows: int
-    varying_bytes: int
+    varying_bytes: Mapping[str, int]
     has_null_key: bool
     totals: Mapping[str, Any]
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str, **totals: str) -> "Lookup":
         """Measure a table that is cheap to read again. `totals` are SQL aggregates to take too."""
-        varying = [_varying_bytes(column.name, column.dataType) for column in table.schema]
+        varying = {
+            column.name: f"coalesce(sum({size}), 0)"
+            for column in table.schema
+            if (size := _varying_bytes(column.name, column.dataType))
+        }
         null_key = " OR ".join(f"{key} IS NULL" for key in keys)
-        measures = ("count(*)", f"sum({' + '.join(varying)})", f"bool_or({null_key})")
-        (measured,) = table.selectExpr(*measures, *totals.values()).collect()
-        n_rows, varying_bytes, has_null_key, *values = measured
-        taken = dict(zip(totals, values, strict=True))
-        return cls(table, keys, n_rows, varying_bytes or 0, bool(has_null_key), taken)
+        measures = ("count(*)", f"count_if({null_key}) > 0", *varying.values(), *totals.values())
+        ((n_rows, has_null_key, *values),) = table.selectExpr(*measures).collect()
+        sizes = dict(zip(varying, values[: len(varying)], strict=True))
+        taken = dict(zip(totals, values[len(varying) :], strict=True))
+        return cls(table, keys, n_rows, sizes, has_null_key, taken)
 
     @classmethod
     def build(cls, table: DataFrame, *keys: str, **totals: str) -> "Lookup":
@@ -51,7 +63,7 @@ class Lookup:
     def n_bytes(self) -> int:
         """About how much memory the table takes as the hashed side of a join."""
         row_bytes = _BYTES_PER_HASH_ENTRY + _BYTES_PER_VALUE * len(self.table.columns)
-        return self.n_rows * row_bytes + self.varying_bytes
+        return self.n_rows * row_bytes + sum(self.varying_bytes.values())
 
     @property
     def is_small(self) -> bool:
@@ -59,17 +71,27 @@ class Lookup:
         return self.n_bytes <= broadcast_bytes(self.table.sparkSession)
 
     def select(self, *values: str) -> "Lookup":
-        """The same keys with other value columns: existing ones, or SQL formulas for numbers."""
-        return replace(self, table=self.table.selectExpr(*self.keys, *values))
+        """The same keys with other value columns: existing ones, or SQL formulas."""
+        table = self.table.selectExpr(*self.keys, *values)
+        varying = [c.name for c in table.schema if _varying_bytes(c.name, c.dataType)]
+        if not {*varying} <= {*self.keys, *values}:
+            return replace(Lookup.of(table, *self.keys), totals=self.totals)
+        sizes = {name: self.varying_bytes[name] for name in varying}
+        return replace(self, table=table, varying_bytes=sizes)
 
     def rename(self, **names: str) -> "Lookup":
         """The same table with some columns, keys included, renamed from old to new."""
-        keys = tuple(names.get(key, key) for key in self.keys)
-        return replace(self, table=self.table.withColumnsRenamed(names), keys=keys)
+        return replace(
+            self,
+            table=self.table.withColumnsRenamed(names),
+            keys=tuple(names.get(key, key) for key in self.keys),
+            varying_bytes={names.get(old, old): size for old, size in self.varying_bytes.items()},
+        )
 
     def keyed_by(self, key: str) -> "Lookup":
-        """The same table, looked up by another of its columns, which is never null."""
-        return replace(self, keys=(key,), has_null_key=False)
+        """The rows that have a value in `key`, looked up by it. The old size stays as a bound."""
+        table = self.table.where(F.col(key).isNotNull())
+        return replace(self, table=table, keys=(key,), has_null_key=False)
 
     def join(self, rows: DataFrame, how: str = "left", probe: DataFrame | None = None) -> DataFrame:
         """Join `rows` with the table: 'left', 'inner', 'left_semi' or 'left_anti'.
@@ -96,14 +118,21 @@ def attach(rows: DataFrame, *lookups: Lookup, probe: DataFrame | None = None) ->
     return joined
 
 
-def _varying_bytes(value: str, kind: DataType) -> str:
-    """A SQL formula for the bytes that a value takes beyond its fixed slot in a row."""
-    if isinstance(kind, StringType | BinaryType):
-        return f"coalesce(octet_length({value}), 0L)"
-    if isinstance(kind, StructType):
-        fields = (_varying_bytes(f"{value}.{field.name}", field.dataType) for field in kind)
-        return " + ".join(f"{_BYTES_PER_VALUE} + {field}" for field in fields)
-    if isinstance(kind, ArrayType):
-        element = f"{_BYTES_PER_VALUE} + {_varying_bytes('_element', kind.elementType)}"
-        return f"coalesce(aggregate({value}, 0L, (_bytes, _element) -> _bytes + {element}), 0L)"
-    return "0L"
+def _varying_bytes(value: str, kind: DataType) -> str | None:
+    """A SQL formula for the bytes that a value takes beyond its slot in a row, if it takes any."""
+
+    def with_slot(part: str, part_kind: DataType) -> str:
+        return f"{_BYTES_PER_VALUE}L + coalesce({_varying_bytes(part, part_kind) or 0}, 0)"
+
+    match kind:
+        case StringType() | BinaryType():
+            return f"octet_length({value})"
+        case StructType():
+            return " + ".join(with_slot(f"{value}.{part.name}", part.dataType) for part in kind)
+        case ArrayType(elementType=NumericType()):
+            return f"{_BYTES_PER_VALUE}L * (2 + array_size({value}))"
+        case ArrayType(elementType=element):
+            return f"aggregate({value}, 0L, (_sum, _part) -> _sum + {with_slot('_part', element)})"
+        case AtomicType():
+            return None
+    raise TypeError(f"Cannot measure {value} of type {kind.simpleString()}.")

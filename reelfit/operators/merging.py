@@ -15,8 +15,6 @@ Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 # An event that gives a rating.
 IS_RATING = "kind = 'rate' AND rating IS NOT NULL"
 
-_MOST_PARTS = 16
-
 
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the rows of a key by summing their other columns."""
@@ -45,6 +43,7 @@ class MergedTable:
     name: str
     keys: Sequence[str]
     merge: Merge
+    most_parts: int = 16
 
     def apply(
         self,
@@ -59,7 +58,7 @@ class MergedTable:
         if batch is not None and self.store.has_applied(batch):
             return
         replace, append = {}, dict(also_append or {})
-        if len(self.store.paths(self.name)) < _MOST_PARTS:
+        if len(self.store.paths(self.name)) < self.most_parts:
             append[self.name] = self.merge(changes, self.keys)
         else:
             everything = self.store.read(self.name).unionByName(changes)

@@ -29,18 +29,25 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -
 
 
 def with_position(
-    rows: DataFrame, group: Sequence[str], order: Order, weight: str = "1"
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    weight: str = "1",
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add `position`, the weight of the group's earlier rows, and `group_size`, that of all.
 
     Groups that fit a task go through a window. Larger ones are cut into ranges of the order,
     which are numbered side by side. With no `group`, the whole table is one. `rows` is read more
-    than once.
+    than once, unless `at_most`, a known bound on the rows of a group, shows that all groups fit.
     """
     if not group:
-        return with_position(rows.withColumn("_all", F.lit(0)), ["_all"], order, weight).drop("_all")
-    sizes = rows.groupBy(*group).count()
-    too_large = sizes.where(F.col("count") > slice_rows(rows.sparkSession)).select(*group)
+        as_one = rows.withColumn("_all", F.lit(0))
+        return with_position(as_one, ["_all"], order, weight, at_most).drop("_all")
+    limit = slice_rows(rows.sparkSession)
+    if at_most is not None and at_most <= limit:
+        return _position_by_window(rows, group, order, weight)
+    too_large = rows.groupBy(*group).count().where(F.col("count") > limit).select(*group)
     large = Lookup.build(too_large, *group)
     if large.n_rows == 0:
         return _position_by_window(rows, group, order, weight)

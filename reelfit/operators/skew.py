@@ -14,6 +14,7 @@ from reelfit.sources.scratch import checkpoint
 SALT = "_salt"
 
 _SAMPLED_ROWS_PER_SLICE = 50
+_KEYS_PER_SAMPLED_KEY = 32
 
 # Shuffling a row of input costs about as much as shuffling this many sums.
 _SUMS_PER_ROW = 8
@@ -83,8 +84,10 @@ def worth_gathering(
     spark = rows.sparkSession
     if n_sums <= _SUMS_PER_ROW or n_rows <= _SUMS_PER_ROW * slice_rows(spark):
         return None
-    partial_sums = rows.select(F.xxhash64(F.spark_partition_id(), *keys).alias("partial_sum"))
-    ((n_partial_sums,),) = partial_sums.agg(F.approx_count_distinct("partial_sum")).collect()
+    # A task sends one row of sums per key that it meets. A sample of the keys estimates how many.
+    some_keys = rows.where(F.xxhash64(*keys) % _KEYS_PER_SAMPLED_KEY == 0)
+    n_partial_sums = some_keys.select(F.spark_partition_id(), *keys).distinct().count()
+    n_partial_sums *= _KEYS_PER_SAMPLED_KEY
     return HotKeys.of(rows, keys) if n_partial_sums * n_sums > n_rows * _SUMS_PER_ROW else None
 
 

@@ -4,3 +4,32 @@ Those that write files also take an `output` folder; by default it is a new one
 shared folder. Beside each module, `<module>_sql.py` states the same results in plain DuckDB SQL,
 which the tests compare with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from reelfit.plans import (
+    effects,
+    end_to_end,
+    live,
+    loading,
+    models,
+    recommendations,
+    reports,
+    splits,
+    sweeps,
+)
+
+_MODULES = (end_to_end, loading, splits, effects, models, sweeps, reports, recommendations, live)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: query
+        for module in _MODULES
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -9,7 +9,7 @@ A folder has one writer at a time.
 import copy
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
@@ -25,10 +25,12 @@ class IncompleteOutputError(RuntimeError):
 
 
 class FileFormat(NamedTuple):
-    """A Spark data source and the options with which it is written and read."""
+    """A Spark data source, its options, and the options and folders that only writing uses."""
 
     name: str
-    options: Mapping[str, str]
+    options: Mapping[str, str] = {}
+    write_options: Mapping[str, str] = {}
+    partition_by: tuple[str, ...] = ()
 
 
 class Batch(NamedTuple):
@@ -38,7 +40,7 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-PARQUET = FileFormat("parquet", {})
+PARQUET = FileFormat("parquet")
 
 
 @dataclass
@@ -63,9 +65,7 @@ class Store:
 
     def pinned(self) -> "Store":
         """A view that stays at the current commit, for reading tables that belong together."""
-        view = copy.copy(self)
-        view._pinned = self._latest()
-        return view
+        return self._view(self._latest())
 
     def has(self, table: str) -> bool:
         """Whether a commit has written `table`."""
@@ -100,8 +100,12 @@ class Store:
         append: Mapping[str, DataFrame] | None = None,
         batch: Batch | None = None,
         details: Mapping[str, Any] | None = None,
+        check: Callable[["Store"], None] | None = None,
     ) -> None:
-        """Replace some tables and append to others as one step, and record `batch` as applied."""
+        """Replace some tables and append to others as one step, and record `batch` as applied.
+
+        `check` gets to read the new state first, and stops the commit by raising.
+        """
         replace, append = dict(replace or {}), dict(append or {})
         tables = replace | append
         commit = self._latest()
@@ -115,8 +119,15 @@ class Store:
         if batch is not None:
             commit.batches[batch.source] = batch.number
         commit.details.update(details or {})
+        if check is not None:
+            check(self._view(commit))
         self._publish(commit, name)
 
+    def _view(self, commit: _Commit) -> "Store":
+        view = copy.copy(self)
+        view._pinned = commit
+        return view
+
     def _open(self, table: str, schema: str | None) -> tuple[DataFrameReader, list[str]]:
         commit = self._latest()
         if table not in commit.parts:
@@ -138,8 +149,9 @@ class Store:
         return f"{self.folder}/{path}"
 
     def _write(self, rows: DataFrame, relative: str) -> dict[str, Any]:
-        writer = rows.write.format(self._format.name).options(**self._format.options)
-        writer.save(f"{self.folder}/{relative}")
+        name, options, write_options, partition_by = self._format
+        writer = rows.write.format(name).options(**options, **write_options)
+        writer.save(f"{self.folder}/{relative}", partitionBy=list(partition_by) or None)
         return {"path": relative, "size": self._size(relative)}
 
     def _latest(self) -> _Commit:

@@ -2,10 +2,14 @@
 
 import io
 import os
+import uuid
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -16,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelfit.sources.store import Store
 from reelfit.sources.tables import RATINGS, SCHEMAS
 
 TOLERANCE = 1e-9
@@ -56,6 +61,42 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*(columns or rows.columns)).collect()))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    group, context = uuid.uuid4().hex, spark.sparkContext
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setJobGroup("uncounted", "")
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+class Stopped(Exception):
+    """Stands for a job's process being ended."""
+
+
+@contextmanager
+def stopping(at_commit: int, published: bool = False) -> Iterator[None]:
+    """Stop a job at its n-th commit: with the files written, just before or after they count."""
+    publish, commits = Store._publish, count(1)
+
+    def publish_or_stop(*arguments) -> None:
+        stops = next(commits) == at_commit
+        if published or not stops:
+            publish(*arguments)
+        if stops:
+            raise Stopped
+
+    with patch.object(Store, "_publish", publish_or_stop):
+        yield
+
+
 def sql_result(data_dir: str, statement: str) -> pa.Table:
     """What DuckDB answers over the tables of a data folder."""
     with duckdb.connect() as database:
