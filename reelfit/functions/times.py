@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+FIRST_YEAR = 1970
 END_OF_2099 = 4_102_444_799
 
 

@@ -14,7 +14,8 @@ from reelfit.functions.numbers import sql_double
 from reelfit.jobs.serving import model_details
 from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, shrunk
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.merging import IS_RATING, add_up
+from reelfit.operators.merging import IS_RATING
+from reelfit.operators.sums import add_up
 from reelfit.sources.scratch import stage
 from reelfit.sources.store import Batch, Store
 

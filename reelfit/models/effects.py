@@ -14,14 +14,14 @@ more calls into the JVM than running a small job does.
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numbers import double, sql_double
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.operators.skew import sum_by_key, worth_gathering
+from reelfit.operators.skew import HotKeys
+from reelfit.operators.sums import stack, sum_by_key, worth_gathering
 
 Formula = str
 
@@ -97,8 +97,14 @@ class EffectModel:
         columns = {lam: f"_sum_{index}" for index, lam in enumerate(self.lams)}
         residuals = {name: f"rating - {self.prediction(lam)}" for lam, name in columns.items()}
         sums = {term.n: "1", **further_sums, **residuals}
-        gather = worth_gathering(train, term.keys, self.n_rows, len(sums)) if term.is_personal else None
-        totals = sum_by_key(self.attach(train), term.keys, sums, gather)
+        rows = self.attach(train)
+        reshuffled = not all(fitted.lookup.is_small for fitted in self.terms.values())
+        if term.is_personal and worth_gathering(
+            train, term.keys, self.n_rows, len(sums), reshuffled=reshuffled
+        ):
+            rows = HotKeys.of(train, term.keys).gather(rows)
+        totals = sum_by_key(rows, term.keys, sums)
+
         # A grid's effects travel as one array: joins then compile and run much faster than with
         # a column each.
         name, values = f"{term.name}_effects", [shrunk(columns[lam], term.n, lam) for lam in self.lams]
@@ -198,7 +204,7 @@ def stack_terms(tables: Mapping[Term, DataFrame]) -> DataFrame:
         table.withColumnRenamed(*term.keys, "key_id").select(F.lit(term.name).alias("term"), "*")
         for term, table in tables.items()
     )
-    return reduce(DataFrame.unionByName, labelled)
+    return stack(*labelled)
 
 
 def fit_effects(

@@ -5,8 +5,8 @@ combine before the shuffle, so a key with a third of all rows costs no more than
 ids may use all 64 bits. MLlib's ALS offers neither.
 """
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -20,12 +20,13 @@ from reelfit.functions.numbers import LIKE_STARS
 from reelfit.models.effects import EffectModel
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ranking import top_per_group
-from reelfit.operators.skew import HotKeys, sum_by_key, worth_gathering
-from reelfit.session import shuffle_partitions
+from reelfit.operators.skew import HotKeys
+from reelfit.operators.sums import sum_by_key, worth_gathering
+from reelfit.session import partitions_for
 from reelfit.sources.scratch import stage
 
-_USERS_PER_SHARD = 4096
-_USERS_PER_PRODUCT = 256
+_USERS_PER_SHARD = 8192
+_USERS_PER_PRODUCT = 64
 
 
 class Factors(NamedTuple):
@@ -47,7 +48,8 @@ def fit_rating_factors(
 ) -> Factors:
     """Factors whose product predicts what the baseline leaves of a rating."""
     residuals = baseline.predict(train).selectExpr("user_id", "item_id", "rating - pred AS target")
-    return _alternate(stage(residuals).withColumn("weight", F.lit(1.0)), rank, penalty, passes)
+    observed = stage(residuals).withColumn("weight", F.lit(1.0))
+    return _LeastSquares(observed, rank, penalty).alternate(passes)
 
 
 def fit_choice_factors(
@@ -62,7 +64,7 @@ def fit_choice_factors(
     weight = F.expr(f"if(max(rating) >= {LIKE_STARS}, 3, 1) * {trust}D AS weight")
     pairs = stage(train.groupBy("user_id", "item_id").agg(weight))
     observed = pairs.withColumn("target", F.col("weight") + 1)
-    return _alternate(observed, rank, penalty, passes, unrated_as_zero=True)
+    return _LeastSquares(observed, rank, penalty, unrated_as_zero=True).alternate(passes)
 
 
 def top_unseen_by_factors(
@@ -73,72 +75,85 @@ def top_unseen_by_factors(
     A task multiplies a shard of users with a block of items and keeps `k` per user, so scored
     pairs never become rows and neither side has to fit in memory.
     """
-    spark = seen.sparkSession
-    known = factors.items.table.join(candidates, "item_id", "left_semi")
-    items = Lookup.build(known, "item_id")
+    items = Lookup.build(factors.items.table.join(candidates, "item_id", "left_semi"), "item_id")
     n_blocks = items.n_rows // block_items + 1
     n_shards = factors.users.n_rows // _USERS_PER_SHARD + 1
-    block = F.expr(f"int(pmod(xxhash64(item_id), {n_blocks})) AS block")
-    shard = F.expr(f"int(pmod(xxhash64(user_id), {n_shards})) AS shard")
-
-    seen_per_block = (
-        items.select().join(seen, "left_semi")
-        .groupBy("user_id", block)
-        .agg(F.collect_set("item_id").alias("seen"))
+    own_block = F.expr(f"int(pmod(xxhash64(item_id), {n_blocks})) AS block")
+    own_shard = F.expr(f"int(pmod(xxhash64(user_id), {n_shards})) AS shard")
+    every_block = F.expr(f"explode(sequence(0, {n_blocks - 1})) AS block")
+    every_shard = F.expr(f"explode(sequence(0, {n_shards - 1})) AS shard")
+
+    seen_candidates = items.select().join(seen, "left_semi")
+    seen_per_block = seen_candidates.groupBy("user_id", own_block).agg(
+        F.collect_set("item_id").alias("seen")
     )
-    user_side = factors.users.table.select(
-        "*", shard, F.expr(f"explode(sequence(0, {n_blocks - 1})) AS block")
-    ).join(seen_per_block, ["user_id", "block"], "left")
-    item_side = items.table.select("*", block, F.expr(f"explode(sequence(0, {n_shards - 1})) AS shard"))
+    users = factors.users.table.select("*", own_shard, every_block)
+    user_side = users.join(seen_per_block, ["user_id", "block"], "left")
+    item_side = items.table.select("*", own_block, every_shard)
+    partitions = partitions_for(seen.sparkSession, n_shards * n_blocks)
     user_groups, item_groups = (
-        side.repartition(shuffle_partitions(spark), "shard", "block").groupBy("shard", "block")
+        side.repartition(partitions, "shard", "block").groupBy("shard", "block")
         for side in (user_side, item_side)
     )
     rank = factors.rank
     best = user_groups.cogroup(item_groups).applyInArrow(
-        lambda users, movies: _best_of_block(users, movies, rank, k),
+        lambda shard, block: _best_of_block(shard, block, rank, k),
         "user_id long, item_id long, score double",
     )
     ranked = top_per_group(best, ["user_id"], [F.desc("score"), "item_id"], k)
     return ranked.select("user_id", "place", "item_id", "score")
 
 
-def _alternate(
-    observed: DataFrame, rank: int, penalty: float, passes: int, unrated_as_zero: bool = False
-) -> Factors:
-    """Solve for users and items in turn. A row adds `weight` and `target` to its key's equations."""
-    if min(rank, passes) < 1 or penalty <= 0:
-        raise ValueError("The rank, the penalty and the number of passes must be positive.")
-    cells = list(combinations_with_replacement(range(rank), 2))
-    n_rows = observed.count()
-    gather: dict[str, HotKeys | None] = {
-        side: worth_gathering(observed, [f"{side}_id"], n_rows, len(cells) + rank)
-        for side in ("user", "item")
-    }
-
-    def solve(side: str, other: str, fixed: Lookup) -> Lookup:
-        products = {f"a_{j}_{k}": f"{other}_{j} * {other}_{k}" for j, k in cells}
-        shared = np.array([penalty * (j == k) for j, k in cells])
-        if unrated_as_zero:
-            everyone = fixed.table.selectExpr(*(f"coalesce(sum({p}), 0)" for p in products.values()))
-            shared += everyone.collect()[0]
-        sums = {name: f"weight * {product}" for name, product in products.items()}
-        sums |= {f"b_{k}": f"target * {other}_{k}" for k in range(rank)}
-        equations = sum_by_key(fixed.join(observed, "inner"), [f"{side}_id"], sums, gather[side])
-        names = [f"{side}_id", *(f"{side}_{k}" for k in range(rank))]
-        schema = ", ".join([f"{names[0]} long", *(f"{name} double" for name in names[1:])])
-        solved = equations.mapInArrow(partial(_solve, shared=shared, names=names), schema)
-        return Lookup.build(solved, names[0])
-
-    start = [f"xxhash64(item_id, {k}) / pow(2, 64) AS item_{k}" for k in range(rank)]
-    items = Lookup.build(observed.select("item_id").distinct(), "item_id").select(*start)
-    for _ in range(passes):
-        users = solve("user", "item", items)
-        items = solve("item", "user", users)
-    return Factors(users, items, rank)
-
-
-def _solve(
+@dataclass(frozen=True)
+class _LeastSquares:
+    """A fit to `observed` pairs, each of which has a `weight` and a `target`.
+
+    With y the partner's factors, a pair adds weight * y * y' to the left side of a key's equations
+    and target * y to the right. `unrated_as_zero` also adds y * y' for every possible partner.
+    """
+
+    observed: DataFrame
+    rank: int
+    penalty: float
+    unrated_as_zero: bool = False
+
+    def alternate(self, passes: int) -> Factors:
+        if min(self.rank, self.penalty, passes) <= 0:
+            raise ValueError("The rank, the penalty and the number of passes must be positive.")
+        start = [f"xxhash64(item_id, {k}) / pow(2, 64) AS item_{k}" for k in range(self.rank)]
+        counted = self.observed.groupBy("item_id").count()
+        items = Lookup.build(counted, "item_id", n="coalesce(sum(count), 0)").select(*start)
+        n_sums = self.rank * (self.rank + 3) // 2
+        rows, regather = self.observed, None
+        # A user's rows should share a task. Joins with a small item table leave them where they
+        # are, so they are gathered once; joins with a large one scatter them in every pass.
+        if not items.is_small:
+            regather = HotKeys.of(rows, ["user_id"])
+        elif worth_gathering(rows, ["user_id"], items.totals["n"], n_sums * passes):
+            rows = stage(HotKeys.of(rows, ["user_id"]).gather(rows))
+        for _ in range(passes):
+            with_items = items.join(rows, "inner")
+            users = self._solve("user", items, regather.gather(with_items) if regather else with_items)
+            items = self._solve("item", users, users.join(rows, "inner"))
+        return Factors(users, items, self.rank)
+
+    def _solve(self, side: str, fixed: Lookup, rows: DataFrame) -> Lookup:
+        """One side's factors, from `rows` that carry the `fixed` factors of the other side."""
+        other = "item" if side == "user" else "user"
+        key, cells = f"{side}_id", list(combinations_with_replacement(range(self.rank), 2))
+        products = [f"{other}_{j} * {other}_{k}" for j, k in cells]
+        shared = np.array([float(self.penalty) * (j == k) for j, k in cells])
+        if self.unrated_as_zero and fixed.n_rows:
+            shared += fixed.table.selectExpr(*(f"sum({cell})" for cell in products)).collect()[0]
+        sums = {f"left_{at}": f"weight * {product}" for at, product in enumerate(products)}
+        sums |= {f"right_{k}": f"target * {other}_{k}" for k in range(self.rank)}
+        names = [f"{side}_{k}" for k in range(self.rank)]
+        solve = partial(_solve_rows, shared=shared, names=[key, *names])
+        schema = ", ".join([f"{key} long", *(f"{name} double" for name in names)])
+        return Lookup.build(sum_by_key(rows, [key], sums).mapInArrow(solve, schema), key)
+
+
+def _solve_rows(
     batches: Iterator[pa.RecordBatch], shared: np.ndarray, names: list[str]
 ) -> Iterator[pa.RecordBatch]:
     """Solve one symmetric system per row: a key, the upper triangle, then the right-hand side."""
@@ -158,10 +173,10 @@ def _best_of_block(users: pa.Table, items: pa.Table, rank: int, k: int) -> pa.Ta
     item_factors = np.vstack([items[f"item_{j}"].to_numpy() for j in range(rank)])
     found = [_scored_pairs(item_ids[:0], item_ids[:0], np.empty(0))]
     for chunk in users.to_batches(_USERS_PER_PRODUCT) if len(items) else []:
-        scores = np.column_stack([chunk[f"user_{j}"].to_numpy() for j in range(rank)]) @ item_factors
-        seen = chunk["seen"]
-        seen_columns = np.searchsorted(item_ids, seen.flatten().to_numpy())
-        scores[seen.value_parent_indices().to_numpy(), seen_columns] = -math.inf
+        user_factors = np.column_stack([chunk[f"user_{j}"].to_numpy() for j in range(rank)])
+        scores = user_factors @ item_factors
+        seen_columns = np.searchsorted(item_ids, chunk["seen"].flatten().to_numpy())
+        scores[chunk["seen"].value_parent_indices().to_numpy(), seen_columns] = -np.inf
         best = np.argpartition(scores, -min(k, len(items)), axis=1)[:, -k:]
         best_scores = np.take_along_axis(scores, best, axis=1)
         unseen = np.isfinite(best_scores)

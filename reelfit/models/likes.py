@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from reelfit.functions.numbers import LIKE_STARS, sql_double
 from reelfit.models.effects import EffectModel, fit_baseline
-from reelfit.operators.skew import sum_by_key
+from reelfit.operators.sums import sum_by_key
 
 # Effects are learned from on a grid of this step and reach, which has at most 121 * 121 cells.
 _GRID_STEP = 0.05

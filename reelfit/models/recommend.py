@@ -1,7 +1,7 @@
 """Top lists: of all movies, per genre, and per user from one shared order of movies."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from reelfit.functions.texts import genre_names
 from reelfit.models.effects import ITEM, EffectModel
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.ranking import Order, best_first, top_per_group, with_position
+from reelfit.operators.sums import stack
 from reelfit.session import concurrently
 from reelfit.sources.scratch import checkpoint
 
@@ -116,4 +117,4 @@ def list_quality(
         return quality.select(F.lit(ranker).alias("ranker"), "*")
 
     results = concurrently(train.sparkSession, *(partial(measure, ranker) for ranker in rankers))
-    return reduce(DataFrame.unionByName, results)
+    return stack(*results)

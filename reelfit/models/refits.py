@@ -18,7 +18,7 @@ from reelfit.models.effects import (
 )
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.quantiles import exact_quantiles
-from reelfit.operators.skew import sum_by_key
+from reelfit.operators.sums import sum_by_key
 from reelfit.sources.scratch import checkpoint, stage
 
 

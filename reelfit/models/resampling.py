@@ -14,9 +14,10 @@ from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, EffectModel, rating_
 from reelfit.models.scoring import Curve, error_curve, rmse
 from reelfit.models.tuning import LAMBDA_GRID
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.skew import sum_by_key
-from reelfit.session import shuffle_partitions
-from reelfit.sources.scratch import checkpoint
+from reelfit.operators.skew import HotKeys
+from reelfit.operators.sums import sum_by_key, worth_gathering
+from reelfit.session import partitions_for
+from reelfit.sources.scratch import checkpoint, stage
 
 _ROWS_PER_BOOTSTRAP_BUCKET = 10_000
 
@@ -29,6 +30,9 @@ def cross_validate(
     A row's fold is its time modulo `folds`, so copies of a row never predict each other.
     """
     rows = ratings.withColumn("period", F.expr(f"int(coalesce(pmod(ts, {folds}), 0))"))
+    # Gathering a user's rows is cheaper now than after each is repeated for the other folds.
+    if worth_gathering(rows, USER.keys, rows.count(), folds * len(grid)):
+        rows = stage(HotKeys.of(rows, USER.keys).gather(rows.drop("ts")))
     every_fold = f"sequence(0, {folds - 1})"
     refits = _Refits(rows, learns_from="!=", lams=grid)
     model = refits.fit_users(rows.withColumn("periods", F.expr(every_fold)))
@@ -118,10 +122,10 @@ def bootstrap_rmse(
     errors = predictions.selectExpr("rint(abs(rating - pred) * 1e7) AS level", "*")
     levels = checkpoint(sum_by_key(errors, ["level"], {"n": "1", "total": "pow(rating - pred, 2)"}))
     ((n_levels, n, total),) = levels.selectExpr("count(*)", "sum(n)", "sum(total)").collect()
-    bucket = F.pmod(F.xxhash64("level"), F.lit(n_levels // _ROWS_PER_BOOTSTRAP_BUCKET + 1))
+    n_buckets = n_levels // _ROWS_PER_BOOTSTRAP_BUCKET + 1
     draws = (
-        levels.withColumn("bucket", bucket)
-        .repartition(shuffle_partitions(predictions.sparkSession), "bucket")
+        levels.withColumn("bucket", F.pmod(F.xxhash64("level"), F.lit(n_buckets)))
+        .repartition(partitions_for(predictions.sparkSession, n_buckets), "bucket")
         .groupBy("bucket")
         .applyInArrow(
             lambda table: _resample(table, resamples, seed), "resample long, n long, total double"

@@ -8,9 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numbers import sql_double
-from reelfit.models.effects import GENRES, ITEM, USER, EffectModel, Term, fit_effects, shrunk
+from reelfit.models.effects import (
+    GENRES,
+    ITEM,
+    USER,
+    EffectModel,
+    Formula,
+    Term,
+    fit_effects,
+    shrunk,
+)
 from reelfit.models.scoring import Candidate, Curve, choose_best, error_curve, rmse, score
+from reelfit.operators.lookup import attach
 from reelfit.operators.skew import HotKeys
+from reelfit.operators.sums import stack
 
 # The shrinkages that are tried: 0, 0.25, ..., 10.
 LAMBDA_GRID = tuple(step / 4 for step in range(41))
@@ -46,33 +57,38 @@ def tune_separately(
     size n answer every user shrinkage, and no rating is visited once per pair.
     """
     model = fit_effects(train, [ITEM, USER], grid)
+    errors = [f"(rating - {model.only(ITEM).prediction(lam)})" for lam in grid]
+    user_sums = [f"{model.effect(USER, lam)} * (user_n + {sql_double(lam)})" for lam in grid]
     lams = f"array({', '.join(map(sql_double, grid))})"
-    effects = f"array({', '.join(model.effect(USER, lam) for lam in grid)})"
-    scored = model.attach(held_out).where("item_n > 0 AND user_n > 0")
-    errors = (
-        scored.selectExpr("*", f"posexplode({effects}) AS (index, user_effect)")
-        .withColumn("lam_item", F.expr(f"{lams}[index]"))
-        .selectExpr(
-            "lam_item",
-            "user_n",
-            f"rating - {sql_double(model.mu)} - item_sum / (item_n + lam_item) AS e",
-            "user_effect * (user_n + lam_item) AS s",
-        )
+
+    def products(left: Sequence[Formula], right: Sequence[Formula]) -> str:
+        return f"array({', '.join(f'sum({a} * {b})' for a, b in zip(left, right, strict=True))})"
+
+    is_known = "item_n > 0 AND user_n > 0"
+    user_sizes = model.terms[USER].lookup.select(USER.n)
+    overall = (
+        attach(held_out, model.terms[ITEM].lookup, user_sizes)
+        .where(is_known)
+        .selectExpr("count(*) AS n", f"arrays_zip({lams}, {products(errors, errors)}) AS sums")
+        .selectExpr("n", "inline(sums) AS (lam_item, ee)")
     )
-    every_lam = F.expr(f"explode({lams})")
-    # A row without an error for each shrinkage keeps the grid whole when nothing can be scored.
-    placeholders = train.sparkSession.range(0, 1, 1, 1).select(every_lam.alias("lam_item"))
-    sums = ("count(e) AS n", "sum(e * e) AS ee", "sum(e * s) AS es", "sum(s * s) AS ss")
-    moments = (
-        errors.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("lam_item", "user_n")
-        .agg(*map(F.expr, sums))
+    mixed = f"arrays_zip({lams}, {products(errors, user_sums)}, {products(user_sums, user_sums)})"
+    by_user_size = (
+        model.attach(held_out)
+        .where(is_known)
+        .groupBy("user_n")
+        .agg(F.expr(f"{mixed} AS sums"))
+        .selectExpr("user_n", "inline(sums) AS (lam_item, es, ss)")
     )
-    total = "sum(ee - 2 * es / (user_n + lam_user) + ss / pow(user_n + lam_user, 2))"
+    user_share = "sum(ss / pow(user_n + lam_user, 2) - 2 * es / (user_n + lam_user))"
     surface = (
-        moments.withColumn("lam_user", every_lam)
+        stack(overall, by_user_size)
+        .withColumn("lam_user", F.expr(f"explode({lams})"))
         .groupBy("lam_item", "lam_user")
-        .agg(F.expr("sum(n) AS n_scored"), F.expr(f"sqrt(abs({total}) / sum(n)) AS rmse"))
+        .agg(
+            F.expr("sum(n) AS n_scored"),
+            F.expr(f"sqrt(abs(sum(ee) + {user_share}) / sum(n)) AS rmse"),
+        )
     )
     return choose_best(surface, "lam_item", "lam_user")
 

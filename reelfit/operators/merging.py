@@ -16,11 +16,6 @@ Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 IS_RATING = "kind = 'rate' AND rating IS NOT NULL"
 
 
-def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the rows of a key by summing their other columns."""
-    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
-
-
 def keep_greatest(*order: str) -> Merge:
     """A merge that keeps the row with the greatest `order` columns; null is the least."""
 

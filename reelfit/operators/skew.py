@@ -1,6 +1,6 @@
 """Finding keys that hold too many rows for one task, and spreading their rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -14,10 +14,6 @@ from reelfit.sources.scratch import checkpoint
 SALT = "_salt"
 
 _SAMPLED_ROWS_PER_SLICE = 50
-_KEYS_PER_SAMPLED_KEY = 32
-
-# Shuffling a row of input costs about as much as shuffling this many sums.
-_SUMS_PER_ROW = 8
 
 
 def join_on_keys(
@@ -57,7 +53,7 @@ class HotKeys:
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column `name` that tells whether the row's key is hot."""
-        return self._with_salts(rows).withColumn(name, F.expr("_salts IS NOT NULL")).drop("_salts")
+        return self._with(rows, name, "_salts IS NOT NULL")
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt of its key; other keys than the hot ones have only salt 0.
@@ -65,43 +61,16 @@ class HotKeys:
         The salt follows the row's partition. That parts even exact copies, and unlike a random
         number it comes out the same when a lost task runs again.
         """
-        salt = F.expr("spark_partition_id() % coalesce(_salts, 1)")
-        return self._with_salts(rows).withColumn(SALT, salt).drop("_salts")
+        return self._with(rows, SALT, "spark_partition_id() % coalesce(_salts, 1)")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
-        salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-        return self._with_salts(rows).withColumn(SALT, salt).drop("_salts")
-
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
-        return join_on_keys(rows, F.broadcast(self.table), self.keys, "left", nulls_match=True)
-
+        return self._with(rows, SALT, "explode(sequence(0, coalesce(_salts, 1) - 1))")
 
-def worth_gathering(
-    rows: DataFrame, keys: Sequence[str], n_rows: int, n_sums: int
-) -> HotKeys | None:
-    """The `gather` argument of `sum_by_key` for these rows: their hot keys, or None."""
-    spark = rows.sparkSession
-    if n_sums <= _SUMS_PER_ROW or n_rows <= _SUMS_PER_ROW * slice_rows(spark):
-        return None
-    # A task sends one row of sums per key that it meets. A sample of the keys estimates how many.
-    some_keys = rows.where(F.xxhash64(*keys) % _KEYS_PER_SAMPLED_KEY == 0)
-    n_partial_sums = some_keys.select(F.spark_partition_id(), *keys).distinct().count()
-    n_partial_sums *= _KEYS_PER_SAMPLED_KEY
-    return HotKeys.of(rows, keys) if n_partial_sums * n_sums > n_rows * _SUMS_PER_ROW else None
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each key into one task, and those of a hot key into several."""
+        return self.salt(rows).repartition(*self.keys, SALT).drop(SALT)
 
-
-def sum_by_key(
-    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, str], gather: HotKeys | None = None
-) -> DataFrame:
-    """Per key, the sum of each SQL formula in `sums`, under its name.
-
-    Spark adds up within each task before it shuffles. With dozens of sums and keys that rarely
-    repeat within a task, that makes the shuffle several times larger than the rows themselves.
-    Pass the hot keys as `gather` to bring the narrow rows of each key together first instead.
-    """
-    totals = [F.expr(f"sum({formula}) AS {name}") for name, formula in sums.items()]
-    if gather is None:
-        return rows.groupBy(*keys).agg(*totals)
-    per_salt = gather.salt(rows).repartition(*keys, SALT).groupBy(*keys, SALT).agg(*totals)
-    return sum_by_key(per_salt, keys, {name: name for name in sums})
+    def _with(self, rows: DataFrame, name: str, formula: str) -> DataFrame:
+        joined = join_on_keys(rows, F.broadcast(self.table), self.keys, "left", nulls_match=True)
+        return joined.withColumn(name, F.expr(formula)).drop("_salts")

@@ -1,5 +1,6 @@
 """Session settings that the library reads, and helpers for running work on a session."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +28,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, n_groups: int) -> int:
+    """How many partitions to hash slow groups into, so that few of them have to share a task.
+
+    Spark would size the partitions by their bytes and put small but slow groups together.
+    """
+    return max(1, 4 * min(n_groups, shuffle_partitions(spark)))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def local_session(
     cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

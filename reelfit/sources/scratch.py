@@ -1,11 +1,12 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelfit.session import is_local
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelfit-"))
     return context.getCheckpointDir()

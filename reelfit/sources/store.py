@@ -67,6 +67,10 @@ class Store:
         """A view that stays at the current commit, for reading tables that belong together."""
         return self._view(self._latest())
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return self._latest().version == 0
+
     def has(self, table: str) -> bool:
         """Whether a commit has written `table`."""
         return table in self._latest().parts

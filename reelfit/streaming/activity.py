@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from reelfit.functions.times import utc_date
 from reelfit.models.recommend import LIST_LENGTH
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.merging import IS_RATING, MergedTable, add_up, keep_greatest
+from reelfit.operators.merging import IS_RATING, MergedTable, keep_greatest
 from reelfit.operators.ranking import top_per_group
+from reelfit.operators.sums import add_up
 from reelfit.sources.store import Batch
 from reelfit.streaming.base import StreamingJob, new_ratings, timed
 from reelfit.streaming.effects import HistoryJob

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelfit.operators.merging import IS_RATING
-from reelfit.session import temporary_settings
+from reelfit.session import is_local, temporary_settings
 from reelfit.sources.store import Batch, Store
 
 # Used unless the session sets its own. State grows with the feed, so it is kept off the heap.
@@ -54,13 +54,15 @@ class StreamingJob(ABC):
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._apply_once)
         )
-        chosen = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-        with temporary_settings(self.spark, chosen):
+        with temporary_settings(self.spark, _state_settings(self.spark)):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work through everything that has arrived so far and return the result."""
         self.start(*streams).awaitTermination()
+        if self.store.is_empty():
+            nothing = self.spark.createDataFrame([], self.transform(*streams).schema)
+            self.apply(nothing, Batch("no input"))
         return self.result()
 
     def _apply_once(self, rows: DataFrame, number: int) -> None:
@@ -85,3 +87,11 @@ def new_ratings(events: DataFrame, *columns: str) -> DataFrame:
 def timed(events: DataFrame) -> DataFrame:
     """The events that say when the user acted."""
     return events.where("ts IS NOT NULL")
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition opens a state store, and one machine has no use for Spark's 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}

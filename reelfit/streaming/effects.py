@@ -12,7 +12,8 @@ from reelfit.functions.times import utc_date
 from reelfit.jobs.serving import has_model, load_model, save_model
 from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, Term, fit_effects, shrunk
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.merging import MergedTable, add_up, keep_greatest
+from reelfit.operators.merging import MergedTable, keep_greatest
+from reelfit.operators.sums import add_up
 from reelfit.sources.scratch import checkpoint
 from reelfit.sources.store import Batch
 from reelfit.streaming.base import StreamingJob, new_ratings, timed

@@ -7,7 +7,6 @@ import zipfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
-from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -82,14 +81,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping(at_commit: int, published: bool = False) -> Iterator[None]:
-    """Stop a job at its n-th commit: with the files written, just before or after they count."""
-    publish, commits = Store._publish, count(1)
+def stopping(at_folder: str | Path, published: bool = False) -> Iterator[None]:
+    """Stop a job at its commit to a folder: files written, just before or after they count."""
+    publish = Store._publish
 
-    def publish_or_stop(*arguments) -> None:
-        stops = next(commits) == at_commit
+    def publish_or_stop(store: Store, *arguments) -> None:
+        stops = store.folder == str(at_folder)
         if published or not stops:
-            publish(*arguments)
+            publish(store, *arguments)
         if stops:
             raise Stopped
 

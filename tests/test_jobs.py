@@ -14,7 +14,8 @@ from reelfit.jobs.prepare import read_deliveries
 from reelfit.jobs.refresh import refresh_model, start_model
 from reelfit.jobs.serving import load_model, save_model, score_requests
 from reelfit.models.effects import fit_baseline
-from reelfit.operators.merging import MergedTable, add_up
+from reelfit.operators.merging import MergedTable
+from reelfit.operators.sums import add_up
 from reelfit.plans import end_to_end, end_to_end_sql, loading, loading_sql
 from reelfit.sources.csv_splits import CSV, Splits, load_splits
 from reelfit.sources.store import Batch, IncompleteOutputError, Store
@@ -69,7 +70,7 @@ def test_ratings_are_described_by_their_own_archive(spark):
 
 def test_the_whole_study_from_zip_files(spark, small_dir, tmp_path):
     output = str(tmp_path / "study")
-    with stopping(at_commit=2), pytest.raises(Stopped):
+    with stopping(f"{output}/splits"), pytest.raises(Stopped):
         end_to_end.prepare_saved_splits(spark, small_dir, output)
     with pytest.raises(IncompleteOutputError):
         load_splits(spark, f"{output}/splits")
@@ -98,7 +99,7 @@ def test_the_whole_study_from_zip_files(spark, small_dir, tmp_path):
 
 
 def test_verification_goes_on_from_its_saved_splits(spark, odd_dir, tmp_path):
-    with stopping(at_commit=3), pytest.raises(Stopped):
+    with stopping(tmp_path / "results"), pytest.raises(Stopped):
         end_to_end.winning_model_end_to_end(spark, odd_dir, str(tmp_path))
     summary = end_to_end.winning_model_end_to_end(spark, odd_dir, str(tmp_path))
     assert_same_rows(summary, sql_result(odd_dir, end_to_end_sql.WINNING_MODEL_END_TO_END))
@@ -113,7 +114,7 @@ def test_a_model_is_published_whole_or_not_at_all(spark, odd_dir, tmp_path):
     with pytest.raises(IncompleteOutputError):
         load_model(spark, folder)
     save_model(first, folder)
-    with stopping(at_commit=1), pytest.raises(Stopped):
+    with stopping(folder), pytest.raises(Stopped):
         save_model(second, folder)
     assert_same_rows(load_model(spark, folder).listing(), first.listing())
     save_model(second, folder)
@@ -131,7 +132,7 @@ def test_refreshing_survives_overlaps_repeats_and_stops(spark, odd_dir, tmp_path
     folder, events = str(tmp_path), read_table(spark, odd_dir, "rating_events")
     start_model(read_rated(spark, odd_dir), folder)
     refresh_model(events.where("event_id > 6000"), folder)
-    with stopping(at_commit=1), pytest.raises(Stopped):
+    with stopping(folder), pytest.raises(Stopped):
         refresh_model(events.where("event_id < 7000"), folder)
     start_model(read_rated(spark, odd_dir), folder)
     for _ in range(2):
@@ -145,7 +146,7 @@ def test_rating_events_merge_alike_in_any_order(spark, odd_dir, tmp_path):
     table.apply(events.where("kind = 'retract'"))
     table.load(read_table(spark, odd_dir, "ratings"))
     before = bag(table.read())
-    with stopping(at_commit=1), pytest.raises(Stopped):
+    with stopping(tmp_path), pytest.raises(Stopped):
         table.apply(events)
     assert bag(table.read()) == before
     for _ in range(2):

@@ -12,7 +12,8 @@ from reelfit.operators.as_of import with_next_event
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.quantiles import exact_quantiles
 from reelfit.operators.ranking import top_per_group, with_position
-from reelfit.operators.skew import SALT, HotKeys, sum_by_key, worth_gathering
+from reelfit.operators.skew import SALT, HotKeys
+from reelfit.operators.sums import worth_gathering
 from reelfit.session import BROADCAST_BYTES, temporary_settings
 from tests.support import bag, frame, plan_of
 
@@ -56,9 +57,12 @@ def test_copies_of_a_hot_key_are_spread_over_salts(skewed, as_if_large):
     assert {salt for key, salt in sizes if key not in (7, None)} == {0}
 
 
-def test_gathered_sums_equal_plain_ones(skewed, as_if_large):
-    gathered = sum_by_key(skewed, ["key"], {"n": "x"}, HotKeys.of(skewed, ["key"]))
-    assert dict(gathered.collect()) == Counter(KEYS)
+def test_gathering_keeps_only_hot_keys_apart(skewed, as_if_large):
+    doubled = skewed.union(skewed)
+    gathered = HotKeys.of(doubled, ["key"]).gather(doubled)
+    assert bag(gathered) == bag(doubled)
+    tasks = Counter(key for key, _ in bag(gathered.select("key", F.spark_partition_id().alias("task"))))
+    assert {key for key, n in tasks.items() if n > 1} == {7, None}
 
 
 def test_rows_are_gathered_only_if_keys_are_scattered(spark, as_if_large):

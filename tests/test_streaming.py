@@ -40,7 +40,8 @@ def test_a_stream_resumes_with_nothing_lost_or_doubled(spark, odd_dir, tmp_path,
 
     # The first batch is stored but never confirmed to Spark; the second is written but not stored.
     for third, published in enumerate([True, False]):
-        with stopping(1, published=published), pytest.raises(StreamingQueryException, match="Stopped"):
+        stop = stopping(tmp_path / "job" / "tables", published)
+        with stop, pytest.raises(StreamingQueryException, match="Stopped"):
             run_after_delivering(third)
     assert_same_rows(run_after_delivering(2), sql_result(odd_dir, getattr(live_sql, name.upper())))
 
