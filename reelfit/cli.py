@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.jobs.analysis import analyse_deliveries, analyse_splits, verify_winning_model
 from reelfit.jobs.ingest import load_movies, load_ratings, unpack_deliveries
-from reelfit.jobs.prepare import prepare_splits
+from reelfit.jobs.prepare import prepare_deliveries
 from reelfit.jobs.serving import score_requests
 from reelfit.operators.splitting import DEFAULT_SEED
 from reelfit.plans import all_queries
+from reelfit.session import RECOMMENDED_SETTINGS
 from reelfit.sources.archives import read_zip_files
 from reelfit.sources.csv_splits import load_splits, read_split_files
+from reelfit.sources.scratch import removing_staged_tables
 from reelfit.sources.store import IncompleteOutputError, Store
 from reelfit.sources.tables import LINES, SCHEMAS
 from reelfit.sources.text_files import read_text_files
@@ -32,9 +34,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {inspect.getdoc(query)}")
         return
-    spark = SparkSession.builder.appName(f"reelfit {options.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"reelfit {options.command}")
+    spark = builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
     try:
-        options.run(spark, options).show(options.rows, truncate=False)
+        with removing_staged_tables(spark):
+            options.run(spark, options).show(options.rows, truncate=False)
     except IncompleteOutputError as error:
         parser.exit(1, f"reelfit: {error}\n")
 
@@ -56,8 +60,8 @@ def _load_movies(spark: SparkSession, options: Options) -> DataFrame:
 
 def _prepare(spark: SparkSession, options: Options) -> DataFrame:
     """Turn zipped deliveries into train, test, validation and dev CSV files."""
-    splits = prepare_splits(_archives(spark, options.input), options.output, options.seed)
-    return splits.labelled().groupBy("split").count()
+    rows = prepare_deliveries(_archives(spark, options.input), options.output, options.seed)
+    return rows.groupBy("split").count()
 
 
 def _leaderboard(spark: SparkSession, options: Options) -> DataFrame:

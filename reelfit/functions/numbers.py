@@ -16,6 +16,9 @@ LIKE_STARS = 4.0
 RMSE_FIGURES = 5
 GAP_FIGURES = 3
 
+# A variance or sum of squares up to this is only the noise of floating point.
+NO_VARIANCE = 1e-20
+
 # Scores are ranked at this precision, so that the order of summation cannot decide a tie.
 RANKING_DECIMALS = 9
 

@@ -8,59 +8,38 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reelfit.jobs.ingest import quarantined
-from reelfit.jobs.prepare import prepare_splits
+from reelfit.jobs.prepare import prepare_deliveries, prepare_lines
 from reelfit.models.study import for_display, leaderboard, winning_model_summary
-from reelfit.operators.parsing import parse_rating_lines
-from reelfit.operators.splitting import DEFAULT_SEED, split_three_ways_portably, validate_split
+from reelfit.operators.splitting import DEFAULT_SEED
 from reelfit.session import concurrently
-from reelfit.sources.csv_splits import CSV, Splits, has_splits, load_splits, origin, save_splits
+from reelfit.sources.csv_splits import Splits, csv_format
 from reelfit.sources.scratch import checkpoint, stage
 from reelfit.sources.store import Store
-from reelfit.sources.tables import RATING_COLUMNS, RATINGS
 
 
 def analyse_splits(splits: Splits, output: str) -> DataFrame:
     """Fit, tune and rank all twelve models on enriched splits, such as `load_splits` gives."""
-    return _publish(leaderboard(_for_fitting(splits, "genres", "rating_year")), output)
+    columns = ("user_id", "item_id", "rating", "genres", "rating_year")
+    # Fitting reads the rows several times, and text should be parsed only once.
+    copies = (partial(stage, rows.where("rating IS NOT NULL").select(*columns)) for rows in splits)
+    parsed = Splits(*concurrently(splits.train.sparkSession, *copies))
+    return _publish(leaderboard(parsed), output)
 
 
 def analyse_deliveries(archives: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The whole study: prepare splits from zipped deliveries, then rank all twelve models."""
-    return analyse_splits(prepare_splits(archives, output, seed), output)
+    splits = Splits.from_labelled(prepare_deliveries(archives, output, seed))
+    return _publish(leaderboard(splits), output)
 
 
 def verify_winning_model(lines: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """From raw rating lines to the winning model's summary, by splits that anyone can reproduce.
-
-    Bad lines go to `output/rejected`. A restart goes on from `output/splits`.
-    """
-    spark = lines.sparkSession
-    folder, details = f"{output}/splits", origin(lines, seed=seed)
-    if not has_splits(spark, folder, details):
-        parsed = parse_rating_lines(lines)
-        rejected = Store(spark, f"{output}/rejected")
-        ratings, _ = concurrently(
-            spark,
-            partial(stage, parsed.where("status = 'ok'").select(*RATING_COLUMNS)),
-            partial(rejected.commit, replace={"quarantine": quarantined(parsed)}),
-        )
-        labelled = stage(split_three_ways_portably(ratings, seed).select(*RATING_COLUMNS, "split"))
-        validate_split(ratings, labelled)
-        save_splits(Splits.from_labelled(labelled), folder, details)
-    splits = _for_fitting(load_splits(spark, folder, RATINGS))
+    """From raw rating lines to the winning model's summary, by splits that anyone can reproduce."""
+    splits = Splits.from_labelled(prepare_lines(lines, output, seed))
     return _publish(winning_model_summary(splits), output)
 
 
-def _for_fitting(splits: Splits, *further: str) -> Splits:
-    """Parse the CSV files once, since fitting reads the rated rows several times."""
-    columns = ("user_id", "item_id", "rating", *further)
-    rated = (rows.where("rating IS NOT NULL").select(*columns) for rows in splits)
-    return Splits(*concurrently(splits.train.sparkSession, *(partial(stage, r) for r in rated)))
-
-
 def _publish(results: DataFrame, output: str) -> DataFrame:
     results = checkpoint(results)
-    store = Store(results.sparkSession, f"{output}/results", CSV)
+    store = Store(results.sparkSession, f"{output}/results", csv_format())
     store.commit(replace={"results": for_display(results)})
     return results.orderBy("step")

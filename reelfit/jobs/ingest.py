@@ -22,7 +22,7 @@ QUARANTINE = f"{LINES}, status string"
 
 
 def unpack_deliveries(archives: DataFrame, output: str) -> DataFrame:
-    """Write the `lines` of all intact archives and list the `unreadable` ones. Returns the lines."""
+    """Write and return the `lines` of all intact archives, and list the `unreadable` ones."""
     store = Store(archives.sparkSession, output)
     store.commit(replace=unpack_archives(archives)._asdict())
     return store.read("lines")

@@ -28,7 +28,9 @@ class CurrentRatings:
     def load(self, history: DataFrame) -> None:
         """Take in the rating history, unless that has been done."""
         rated = history.where("rating IS NOT NULL")
-        self._table.apply(rated.selectExpr(*RATING_COLUMNS, "bigint(NULL) AS event_id"), _FIRST_LOAD)
+        self._table.apply(
+            rated.selectExpr(*RATING_COLUMNS, "bigint(NULL) AS event_id"), _FIRST_LOAD
+        )
 
     def apply(self, events: DataFrame) -> None:
         """Insert, update and delete ratings by a batch of events."""
@@ -56,7 +58,9 @@ class Catalogue:
     def apply(self, changes: DataFrame) -> None:
         """Apply the upserts and deletes of a log; its other kinds of entries change nothing."""
         edits = changes.where(F.col("kind").isin("upsert", "delete"))
-        self._table.apply(edits.select("item_id", "title", "genres", "kind", "change_id", "changed_at"))
+        self._table.apply(
+            edits.select("item_id", "title", "genres", "kind", "change_id", "changed_at")
+        )
 
     def read(self) -> DataFrame:
         """The current movies."""

@@ -67,7 +67,9 @@ def _take_in(store: Store, rows: DataFrame, batch: Batch | None, lam: float) ->
     store.commit(
         replace={
             "item_effects": items.select("n", "total", f"{item_effect} AS effect").table,
-            "user_effects": add_up(user_rows, ["user_id"]).selectExpr("*", f"{user_effect} AS effect"),
+            "user_effects": add_up(user_rows, ["user_id"]).selectExpr(
+                "*", f"{user_effect} AS effect"
+            ),
         },
         append={
             "links": rows.select("user_id", "item_id"),

@@ -21,7 +21,9 @@ def save_model(model: EffectModel, folder: str) -> None:
 
 def model_details(terms: Iterable[Term], mu: float | None, lam: float, n_rows: int) -> dict:
     """What is committed with the tables `<term>_effects` to make them a model."""
-    return {"terms": {term.name: term.keys for term in terms}, "mu": mu, "lam": lam, "n_rows": n_rows}
+    return {
+        "terms": {term.name: term.keys for term in terms}, "mu": mu, "lam": lam, "n_rows": n_rows
+    }
 
 
 def has_model(spark: SparkSession, folder: str) -> bool:

@@ -13,9 +13,14 @@ from reelfit.functions.texts import genre_names, release_year
 from reelfit.models.effects import DEFAULT_LAM
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.ranking import with_position
+from reelfit.operators.sums import one_row
 from reelfit.sources.scratch import checkpoint
 
 _ANY_VOCABULARY = 2**31 - 1
+_IS_RATED = "effect IS NOT NULL"
+
+# K-means has settled once no centre moves by more than this share of the profiles' spread.
+_SETTLED = 0.01
 
 
 def prior_item_effects(
@@ -30,16 +35,15 @@ def prior_item_effects(
     genres = F.coalesce(genre_names(F.col("genres")), F.array())
     tags = F.array_compact(F.array_append(genres, decade)).alias("tags")
     described = checkpoint(movies.select("item_id", tags).join(effects, "item_id", "left"))
-    ((n_rated, mean, spread, n_tags),) = (
-        described.where("effect IS NOT NULL")
-        .selectExpr("count(*)", "avg(effect)", "stddev_pop(effect)", "sum(size(tags))")
-        .collect()
+    rated = described.where(_IS_RATED)
+    n_rated, mean, spread, n_tags = one_row(
+        rated, "count(*)", "avg(effect)", "stddev_pop(effect)", "sum(size(tags))"
     )
     if not spread or not n_tags:
         predicted = described.withColumn("prediction", double(mean or 0))
     else:
         encoder = CountVectorizer(inputCol="tags", outputCol="features", vocabSize=_ANY_VOCABULARY)
-        encoded = encoder.fit(described.where("effect IS NOT NULL")).transform(described)
+        encoded = encoder.fit(rated).transform(described)
         # MLlib averages the squared errors and divides its penalty by the label's spread.
         regression = LinearRegression(
             labelCol="effect",
@@ -48,7 +52,7 @@ def prior_item_effects(
             maxIter=1000,
             tol=1e-12,
         )
-        predicted = regression.fit(encoded.where("effect IS NOT NULL")).transform(encoded)
+        predicted = regression.fit(encoded.where(_IS_RATED)).transform(encoded)
     return predicted.selectExpr(
         "item_id", "coalesce(n, 0) AS n", "effect", "prediction AS prior_effect"
     )
@@ -58,14 +62,19 @@ def genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user: `n_items` rated movies that have a genre, and as `profile` each genre's share."""
     tagged = movies.select("item_id", F.explode(genre_names(F.col("genres"))).alias("genre"))
     names = checkpoint(tagged.select("genre").distinct())
-    slots = Lookup.build(with_position(names, [], ["genre"]), "genre").select("int(position) AS slot")
+    slots = Lookup.build(with_position(names, [], ["genre"]), "genre").select("position AS slot")
     # Every movie also fills slot -1, which thereby counts the movies.
     filled = F.array_prepend(F.collect_list("slot"), -1).alias("slots")
     items = Lookup.build(slots.join(tagged).groupBy("item_id").agg(filled), "item_id")
-    rated = items.join(ratings.select("user_id", "item_id").distinct(), "inner", probe=ratings)
-    counts = rated.select("user_id", F.explode("slots").alias("slot")).groupBy("user_id", "slot").count()
-    users = counts.groupBy("user_id").agg(F.expr("map_from_entries(collect_list((slot, count))) AS n"))
-    shares = f"transform(sequence(0, {slots.n_rows - 1}), slot -> coalesce(n[slot], 0) / n[-1])"
+    users = (
+        items.join(ratings.select("user_id", "item_id").distinct(), "inner", probe=ratings)
+        .select("user_id", F.explode("slots").alias("slot"))
+        .groupBy("user_id", "slot")
+        .count()
+        .groupBy("user_id")
+        .agg(F.expr("map_from_entries(collect_list((slot, count))) AS n"))
+    )
+    shares = f"transform(sequence(0L, {slots.n_rows - 1}), slot -> coalesce(n[slot], 0) / n[-1])"
     return users.selectExpr("user_id", "n[-1] AS n_items", f"{shares} AS profile")
 
 
@@ -75,7 +84,9 @@ def segment_profiles(profiles: DataFrame, k: int = 8, seed: int = 1) -> DataFram
     points = checkpoint(profiles).withColumn("features", array_to_vector(F.col("profile")))
     if points.isEmpty():
         return points.selectExpr(*kept, "0 AS segment", "0D AS distance")
-    clustering = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment")
+    ((variances,),) = points.agg(Summarizer.variance(F.col("features"))).collect()
+    settled = _SETTLED * float(variances.toArray().sum()) ** 0.5
+    clustering = KMeans(k=k, seed=seed, maxIter=100, tol=settled, predictionCol="segment")
     assigned = clustering.fit(points).transform(points)
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     means = Lookup.build(assigned.groupBy("segment").agg(mean), "segment")

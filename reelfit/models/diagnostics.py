@@ -6,16 +6,24 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.numbers import MAX_STARS, MIN_STARS, STAR_STEP, double, sql_double
-from reelfit.models.effects import EffectModel, Term
+from reelfit.functions.numbers import (
+    MAX_STARS,
+    MIN_STARS,
+    NO_VARIANCE,
+    STAR_STEP,
+    double,
+    sql_double,
+)
+from reelfit.models.effects import DEFAULT_LAM, ITEM, EffectModel, Term, fit_effects, shrunk
 from reelfit.models.scoring import rmse, squared_error
+from reelfit.operators.lookup import Lookup
+from reelfit.operators.sums import one_row, sum_by_key
 from reelfit.session import concurrently
 
 # The normal quantile that leaves 2.5% above it.
 _Z_SIGNIFICANT = 1.96
 
-# Below these, a variance and the unshared part of two variances are rounding noise.
-_NO_VARIANCE = 1e-20
+# Two effects move as one if no more than this share of their variance is their own.
 _COLLINEAR = 1e-12
 
 
@@ -78,7 +86,9 @@ def gain_by_term(model: EffectModel, held_out: DataFrame) -> DataFrame:
         for index, term in enumerate(terms)
     )
     results = gains.selectExpr(f"array({tests}) AS tests").select(F.inline("tests"))
-    return results.withColumn("is_significant", F.expr(f"mean_gain > {_Z_SIGNIFICANT}D * std_error"))
+    return results.withColumn(
+        "is_significant", F.expr(f"mean_gain > {_Z_SIGNIFICANT}D * std_error")
+    )
 
 
 def variance_by_term(model: EffectModel, train: DataFrame) -> DataFrame:
@@ -89,7 +99,7 @@ def variance_by_term(model: EffectModel, train: DataFrame) -> DataFrame:
     """
 
     def explained_by(term: Term) -> float:
-        ((squares,),) = model.table(term, 0).selectExpr("sum(n * effect * effect)").collect()
+        (squares,) = one_row(model.table(term, 0), "sum(n * effect * effect)")
         return squares / model.n_rows if model.n_rows else 0.0
 
     drops = concurrently(train.sparkSession, *(partial(explained_by, term) for term in model.terms))
@@ -103,23 +113,34 @@ def variance_by_term(model: EffectModel, train: DataFrame) -> DataFrame:
     return total.selectExpr(f"stack({len(steps)}, {', '.join(steps)}) AS ({columns})")
 
 
+def shared_account_shifts(train: DataFrame, share: float = 0.005) -> DataFrame:
+    """Each item's shrunk effect with and without the users who hold `share` or more of all rows.
+
+    Gives item_id, n, n_shared, effect, effect_without and shift, for the items that these users
+    rated. Both effects are taken around the mean of all rows.
+    """
+    everyone = fit_effects(train, [ITEM], [DEFAULT_LAM])
+    sizes = train.groupBy("user_id").count()
+    accounts = Lookup.build(sizes.where(F.col("count") >= share * everyone.n_rows), "user_id")
+    sums = {"n_shared": "1", "shared_sum": f"rating - {sql_double(everyone.mu)}"}
+    theirs = sum_by_key(accounts.join(train, "left_semi"), ITEM.keys, sums)
+    effects = everyone.attach(theirs).selectExpr(
+        "item_id",
+        "item_n AS n",
+        "n_shared",
+        f"{everyone.effect(ITEM)} AS effect",
+        f"{shrunk('item_sum - shared_sum', 'item_n - n_shared', DEFAULT_LAM)} AS effect_without",
+    )
+    return effects.withColumn("shift", F.col("effect") - F.col("effect_without"))
+
+
 def blend_weights(tuning: DataFrame, held_out: DataFrame) -> DataFrame:
     """Least-squares weights for the item and user effects, and the blend's held-out error.
 
     Both tables come from `EffectModel.predict`. The weights are null if they are not unique.
     """
-    item, user = "item_effect", "user_effect"
-    pairs = [(item, item), (user, user), (item, user), (item, "rating"), (user, "rating")]
-    (moments,) = tuning.agg(
-        *(F.covar_pop(*pair) for pair in pairs), F.avg(item), F.avg(user), F.avg("rating")
-    ).collect()
-    ii, uu, iu, ir, ur, mean_item, mean_user, mean_rating = moments
-    intercept = item_weight = user_weight = None
-    if min(ii or 0, uu or 0) > _NO_VARIANCE and ii * uu - iu * iu > _COLLINEAR * ii * uu:
-        item_weight = (uu * ir - iu * ur) / (ii * uu - iu * iu)
-        user_weight = (ii * ur - iu * ir) / (ii * uu - iu * iu)
-        intercept = mean_rating - item_weight * mean_item - user_weight * mean_user
-    weights = {"intercept": intercept, "item_weight": item_weight, "user_weight": user_weight}
+    names = ("intercept", "item_weight", "user_weight")
+    weights = dict(zip(names, _least_squares(tuning) or (None, None, None), strict=True))
     blend = "{} + {} * item_effect + {} * user_effect".format(*map(sql_double, weights.values()))
     return held_out.agg(
         *(double(value).alias(name) for name, value in weights.items()),
@@ -127,3 +148,15 @@ def blend_weights(tuning: DataFrame, held_out: DataFrame) -> DataFrame:
         rmse("pred").alias("rmse_baseline"),
         rmse(blend).alias("rmse_blend"),
     )
+
+
+def _least_squares(rows: DataFrame) -> tuple[float, float, float] | None:
+    """Regress the rating r on the item effect i and the user effect u, from their moments."""
+    named = rows.selectExpr("item_effect AS i", "user_effect AS u", "rating AS r")
+    covariances = (f"covar_pop({a}, {b})" for a, b in ("ii", "uu", "iu", "ir", "ur"))
+    ii, uu, iu, ir, ur, i, u, r = one_row(named, *covariances, "avg(i)", "avg(u)", "avg(r)")
+    if ii is None or min(ii, uu) <= NO_VARIANCE or iu * iu >= (1 - _COLLINEAR) * ii * uu:
+        return None
+    item_weight = (uu * ir - iu * ur) / (ii * uu - iu * iu)
+    user_weight = (ii * ur - iu * ir) / (ii * uu - iu * iu)
+    return r - item_weight * i - user_weight * u, item_weight, user_weight

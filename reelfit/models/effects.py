@@ -107,7 +107,9 @@ class EffectModel:
 
         # A grid's effects travel as one array: joins then compile and run much faster than with
         # a column each.
-        name, values = f"{term.name}_effects", [shrunk(columns[lam], term.n, lam) for lam in self.lams]
+        name, values = f"{term.name}_effects", [
+            shrunk(columns[lam], term.n, lam) for lam in self.lams
+        ]
         if len(values) == 1:
             packed, effects = values[0], {self.lam: name}
         else:
@@ -154,9 +156,16 @@ class EffectModel:
         effect = self.terms[term].effects[self.lam if lam is None else lam]
         return effect if min_n is None else f"if({term.n} >= {min_n}, {effect}, 0D)"
 
+    def residual_sum(self, term: Term, lam: float | None = None) -> Formula:
+        """The sum of residuals that a row's effect was shrunk from."""
+        lam = self.lam if lam is None else lam
+        return f"({self.effect(term, lam)} * ({term.n} + {sql_double(lam)}))"
+
     def prediction(self, lam: float | None = None, *, unseen_as_zero: bool = False) -> Formula:
         """A row's prediction after `attach`. It is not clipped to the rating scale."""
-        effects = [self.effect(term, lam, min_n=1 if unseen_as_zero else None) for term in self.terms]
+        effects = [
+            self.effect(term, lam, min_n=1 if unseen_as_zero else None) for term in self.terms
+        ]
         return f"({' + '.join([sql_double(self.mu), *effects])})"
 
     def attach(self, rows: DataFrame) -> DataFrame:

@@ -133,7 +133,9 @@ class _LeastSquares:
             rows = stage(HotKeys.of(rows, ["user_id"]).gather(rows))
         for _ in range(passes):
             with_items = items.join(rows, "inner")
-            users = self._solve("user", items, regather.gather(with_items) if regather else with_items)
+            users = self._solve(
+                "user", items, regather.gather(with_items) if regather else with_items
+            )
             items = self._solve("item", users, users.join(rows, "inner"))
         return Factors(users, items, self.rank)
 

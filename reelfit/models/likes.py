@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from reelfit.functions.numbers import LIKE_STARS, sql_double
-from reelfit.models.effects import EffectModel, fit_baseline
+from reelfit.models.effects import ITEM, USER, EffectModel, fit_baseline, shrunk
 from reelfit.operators.sums import sum_by_key
 
 # Effects are learned from on a grid of this step and reach, which has at most 121 * 121 cells.
@@ -44,20 +44,19 @@ def fit_likes(train: DataFrame) -> LikeModel:
     Otherwise the row's own stars would leak into its features and make the model overconfident.
     """
     baseline = fit_baseline(train)
-    for_item = f"rating - {sql_double(baseline.mu)}"
-    own_share = {"item": for_item, "user": f"{for_item} - item_effect"}
+    centred = f"rating - {sql_double(baseline.mu)}"
+    own_residuals = {ITEM: centred, USER: f"{centred} - {baseline.effect(ITEM)}"}
     cells = []
-    for name, own in own_share.items():
-        weight = f"({name}_n + {sql_double(baseline.lam)})"
-        without_own = f"({name}_effect * {weight} - ({own})) / ({weight} - 1)"
-        step = _within(f"rint({without_own} / {_GRID_STEP}D)", _GRID_REACH)
-        cells.append(f"{step} * {_GRID_STEP}D AS {name}")
-    described = baseline.predict(train).selectExpr(*cells, "rating")
+    for term, own in own_residuals.items():
+        others = shrunk(f"{baseline.residual_sum(term)} - ({own})", f"{term.n} - 1", baseline.lam)
+        steps = _within(f"rint({others} / {_GRID_STEP}D)", _GRID_REACH)
+        cells.append(f"{steps} * {_GRID_STEP}D AS {term.name}")
+    described = baseline.attach(train).selectExpr(*cells, "rating")
     counts = {"n": "1", "likes": f"int(rating >= {LIKE_STARS}D)"}
-    grid = np.array(sorted(sum_by_key(described, list(own_share), counts).collect())).reshape(-1, 4)
-    features, n, likes = np.column_stack([np.ones(len(grid)), grid[:, :2]]), grid[:, 2], grid[:, 3]
-    base_rate = likes.sum() / n.sum() if len(grid) else None
-    return LikeModel(baseline, tuple(_logistic_weights(features, n, likes)), base_rate)
+    grid = sum_by_key(described, [ITEM.name, USER.name], counts).collect()
+    item, user, n, likes = np.array(sorted(grid)).reshape(-1, 4).T
+    weights = _logistic_weights(np.column_stack([np.ones(len(grid)), item, user]), n, likes)
+    return LikeModel(baseline, tuple(weights), likes.sum() / n.sum() if grid else None)
 
 
 def _logistic_weights(features: np.ndarray, n: np.ndarray, likes: np.ndarray) -> np.ndarray:

@@ -53,37 +53,9 @@ def first_unseen(
     is read from the gaps. The first page of positions settles nearly everyone. Only users who have
     seen most of it get their further pages, as many as they need.
     """
-    numbered = with_position(items, [], order).drop("group_size")
-    ranking = Lookup.build(numbered, "item_id")
-    positions = ranking.select(
-        f"position DIV {_PAGE} AS page", f"shiftleft(1L, int(position % {_PAGE})) AS mask"
-    )
-    marks = positions.join(seen.select("user_id", "item_id"), "inner")
-    merge_marks = F.bit_or("mask").alias("mask")
-
-    seen_first = marks.where("page = 0").groupBy("user_id").agg(merge_marks)
-    first_pages = checkpoint(users.table.join(seen_first, "user_id", "left").fillna({"mask": 0}))
-    crowded = Lookup.of(first_pages.where(f"bit_count(mask) > {_PAGE - k}").drop("mask"), "user_id")
-    pages = first_pages.withColumn("page", F.lit(0).cast("long"))
-    if crowded.n_rows:
-        further = crowded.join(marks.where("page > 0"), "inner", probe=seen)
-        pages = pages.unionByName(further.groupBy(*users.table.columns, "page").agg(merge_marks))
-
-    # A page stands for all positions up to the user's next page, as those hold nothing seen.
-    in_order = Window.partitionBy("user_id").orderBy("page")
-    seen_here, start = F.bit_count("mask"), F.col("page") * _PAGE
-    spans = pages.withColumns(
-        {
-            "free_before": start - F.sum(seen_here).over(in_order) + seen_here,
-            "span": F.lead(start).over(in_order) - start,
-        }
-    ).where(f"free_before < {k}")
-    offsets = f"sequence(0L, least(span, bit_count(mask) + {k}) - 1)"
-    free = f"filter({offsets}, at -> if(at < {_PAGE}, getbit(mask, int(at)) = 0, true))"
-    listed = spans.selectExpr("*", f"posexplode({free}) AS (nth, at)").selectExpr(
-        *users.table.columns, "int(free_before + nth + 1) AS place", f"page * {_PAGE} + at AS position"
-    )
-    return ranking.keyed_by("position").join(listed.where(f"place <= {k}"), "inner").drop("position")
+    ranking = Lookup.build(with_position(items, [], order).drop("group_size"), "item_id")
+    listed = _first_gaps(_seen_pages(users, seen, ranking, k), k)
+    return ranking.keyed_by("position").join(listed, "inner").drop("position")
 
 
 def list_quality(
@@ -98,17 +70,19 @@ def list_quality(
     A hit is a listed movie that the user liked in `held_out` and never rated in `train`. Only users
     who have such a movie count, whether or not they occur in training.
     """
-    pair = ("user_id", "item_id")
-    likes = Lookup.build(held_out.where(F.col("rating") >= LIKE_STARS).select(*pair).distinct(), *pair)
-    known = likes.join(train.select(*pair), "left_semi").distinct()
-    liked = Lookup.build(likes.table.join(known, list(pair), "left_anti"), *pair)
-    users = Lookup.build(liked.table.groupBy("user_id").agg(F.expr("count(*) AS n_liked")), "user_id")
+    liked = _new_likes(train, held_out)
+    per_user = liked.table.groupBy("user_id").agg(F.count("*").alias("n_liked"))
+    users = Lookup.build(per_user, "user_id")
     seen = users.select().join(train, "left_semi")
-    ideal = f"aggregate(sequence(1, least(n_liked, {k})), 0D, (gain, at) -> gain + 1 / log2(at + 1))"
-    shares = {"precision": f"1 / {k}", "recall": "1 / n_liked", "ndcg": f"1 / log2(place + 1) / {ideal}"}
+    ideal = f"aggregate(sequence(1, least(n_liked, {k})), 0D, (sum, at) -> sum + 1 / log2(at + 1))"
+    worth_of_a_hit = {
+        "precision": f"1 / {k}",
+        "recall": "1 / n_liked",
+        "ndcg": f"1 / log2(place + 1) / {ideal}",
+    }
     means = [
-        f"try_divide(coalesce(sum({share}), 0), {users.n_rows}) AS {name}_at_{k}"
-        for name, share in shares.items()
+        f"try_divide(coalesce(sum({worth}), 0), {users.n_rows}) AS {name}_at_{k}"
+        for name, worth in worth_of_a_hit.items()
     ]
 
     def measure(ranker: str) -> DataFrame:
@@ -116,5 +90,55 @@ def list_quality(
         quality = hits.selectExpr(f"{users.n_rows}L AS n_users", *means)
         return quality.select(F.lit(ranker).alias("ranker"), "*")
 
-    results = concurrently(train.sparkSession, *(partial(measure, ranker) for ranker in rankers))
-    return stack(*results)
+    return stack(*concurrently(train.sparkSession, *(partial(measure, name) for name in rankers)))
+
+
+def _new_likes(train: DataFrame, held_out: DataFrame) -> Lookup:
+    """The pairs that are liked in `held_out` and absent from `train`."""
+    pair = ["user_id", "item_id"]
+    liked = held_out.where(F.col("rating") >= LIKE_STARS).select(*pair)
+    likes = Lookup.build(liked.distinct(), *pair)
+    known = likes.join(train.select(*pair), "left_semi").distinct()
+    return Lookup.build(likes.table.join(known, pair, "left_anti"), *pair)
+
+
+def _seen_pages(users: Lookup, seen: DataFrame, ranking: Lookup, k: int) -> DataFrame:
+    """The users' rows with a `page` and its `mask` of seen positions. Everyone has page 0."""
+    positions = ranking.select(
+        f"position DIV {_PAGE} AS page", f"shiftleft(1L, int(position % {_PAGE})) AS mask"
+    )
+    marks = positions.join(seen.select("user_id", "item_id"), "inner")
+    all_marks = F.bit_or("mask").alias("mask")
+    seen_first = marks.where("page = 0").groupBy("user_id").agg(all_marks)
+    first = checkpoint(users.table.join(seen_first, "user_id", "left").fillna({"mask": 0}))
+    pages = first.withColumn("page", F.lit(0).cast("long"))
+    crowded = Lookup.of(first.where(f"bit_count(mask) > {_PAGE - k}").drop("mask"), "user_id")
+    if not crowded.n_rows:
+        return pages
+    further = crowded.join(marks.where("page > 0"), "inner", probe=seen)
+    return pages.unionByName(further.groupBy(*users.table.columns, "page").agg(all_marks))
+
+
+def _first_gaps(pages: DataFrame, k: int) -> DataFrame:
+    """Swap `page` and `mask` for the `place` and `position` of each user's first `k` gaps."""
+    # A page stands for all positions up to the user's next page, as those hold nothing seen.
+    in_order = Window.partitionBy("user_id").orderBy("page")
+    seen_here, start = F.bit_count("mask"), F.col("page") * _PAGE
+    spans = pages.withColumns(
+        {
+            "gaps_before": start - F.sum(seen_here).over(in_order) + seen_here,
+            "span": F.lead(start).over(in_order) - start,
+        }
+    )
+    offsets = f"sequence(0L, least(span, bit_count(mask) + {k}) - 1)"
+    gaps = f"filter({offsets}, at -> if(at < {_PAGE}, getbit(mask, int(at)) = 0, true))"
+    return (
+        spans.where(f"gaps_before < {k}")
+        .selectExpr("*", f"posexplode({gaps}) AS (nth, at)")
+        .selectExpr(
+            *pages.drop("page", "mask").columns,
+            "int(gaps_before + nth + 1) AS place",
+            f"page * {_PAGE} + at AS position",
+        )
+        .where(f"place <= {k}")
+    )

@@ -1,6 +1,5 @@
 """Errors from many refits or resamples of the same rows, all in one plan."""
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -9,13 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.numbers import sql_double
+from reelfit.functions.numbers import double, sql_double
 from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, EffectModel, rating_totals
 from reelfit.models.scoring import Curve, error_curve, rmse
 from reelfit.models.tuning import LAMBDA_GRID
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.skew import HotKeys
-from reelfit.operators.sums import sum_by_key, worth_gathering
+from reelfit.operators.sums import one_row, sum_by_key, worth_gathering
 from reelfit.session import partitions_for
 from reelfit.sources.scratch import checkpoint, stage
 
@@ -121,10 +120,11 @@ def bootstrap_rmse(
     # Errors are grouped at a precision that the order of summation in the model cannot disturb.
     errors = predictions.selectExpr("rint(abs(rating - pred) * 1e7) AS level", "*")
     levels = checkpoint(sum_by_key(errors, ["level"], {"n": "1", "total": "pow(rating - pred, 2)"}))
-    ((n_levels, n, total),) = levels.selectExpr("count(*)", "sum(n)", "sum(total)").collect()
+    n_levels, n, mean_square = one_row(levels, "count(*)", "sum(n)", "sum(total) / sum(n)")
     n_buckets = n_levels // _ROWS_PER_BOOTSTRAP_BUCKET + 1
     draws = (
-        levels.withColumn("bucket", F.pmod(F.xxhash64("level"), F.lit(n_buckets)))
+        levels.dropna()
+        .withColumn("bucket", F.pmod(F.xxhash64("level"), F.lit(n_buckets)))
         .repartition(partitions_for(predictions.sparkSession, n_buckets), "bucket")
         .groupBy("bucket")
         .applyInArrow(
@@ -135,7 +135,7 @@ def bootstrap_rmse(
     point = partial(F.percentile, F.expr("sqrt(total / n)"))
     return resampled.agg(
         F.lit(n or 0).cast("long").alias("n"),
-        F.lit(math.sqrt(total / n) if n else None).cast("double").alias("rmse"),
+        F.sqrt(double(mean_square)).alias("rmse"),
         point((1 - confidence) / 2).alias("low"),
         point((1 + confidence) / 2).alias("high"),
     )

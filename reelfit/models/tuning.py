@@ -21,7 +21,7 @@ from reelfit.models.effects import (
 from reelfit.models.scoring import Candidate, Curve, choose_best, error_curve, rmse, score
 from reelfit.operators.lookup import attach
 from reelfit.operators.skew import HotKeys
-from reelfit.operators.sums import stack
+from reelfit.operators.sums import one_row, stack
 
 # The shrinkages that are tried: 0, 0.25, ..., 10.
 LAMBDA_GRID = tuple(step / 4 for step in range(41))
@@ -58,7 +58,7 @@ def tune_separately(
     """
     model = fit_effects(train, [ITEM, USER], grid)
     errors = [f"(rating - {model.only(ITEM).prediction(lam)})" for lam in grid]
-    user_sums = [f"{model.effect(USER, lam)} * (user_n + {sql_double(lam)})" for lam in grid]
+    user_sums = [model.residual_sum(USER, lam) for lam in grid]
     lams = f"array({', '.join(map(sql_double, grid))})"
 
     def products(left: Sequence[Formula], right: Sequence[Formula]) -> str:
@@ -114,7 +114,9 @@ def tune_on_sample(
     hot = HotKeys.of(train, USER.keys)
     ticket = f"if(is_hot, xxhash64({seed}, user_id, item_id, ts), xxhash64({seed}, user_id))"
     in_sample = f"{ticket} / pow(2, 64) + 0.5 < {sql_double(fraction)}"
-    few_train, few_held_out = (hot.flag(rows, "is_hot").where(in_sample) for rows in (train, held_out))
+    few_train, few_held_out = (
+        hot.flag(rows, "is_hot").where(in_sample) for rows in (train, held_out)
+    )
     lam = error_curve(items.extend(few_train, USER), few_held_out).best.lam
     return items.at(lam).extend(train, USER)
 
@@ -125,7 +127,7 @@ def last_term_support_errors(
     """Per `min_n`, the error if only the `n_keys` keys with so many rows get the last effect."""
     *earlier, last = model.terms
     counts = (f"count_if(n >= {least})" for least in thresholds)
-    (n_keys,) = model.table(last).selectExpr(*counts).collect()
+    n_keys = one_row(model.table(last), *counts)
     candidates = [
         Candidate(
             {"min_n": least, "n_keys": F.lit(kept).cast("long")},
@@ -146,7 +148,9 @@ def min_support_errors(
     """
     model = fit_effects(train, [ITEM, USER])
     item_only = model.only(ITEM).prediction()
-    before_genres = {least: f"{item_only} + {model.effect(USER, min_n=least)}" for least in user_mins}
+    before_genres = {
+        least: f"{item_only} + {model.effect(USER, min_n=least)}" for least in user_mins
+    }
     left_over = {f"left_over_{least}": f"rating - ({sql})" for least, sql in before_genres.items()}
     model = model.extend(train, GENRES, **left_over)
     candidates = [

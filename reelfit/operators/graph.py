@@ -61,7 +61,9 @@ def component_roots(links: DataFrame) -> Lookup:
         links = checkpoint(ordered.where("node != other").distinct())
         if links.count() <= slice_rows(links.sparkSession):
             break
-        nearby = links.selectExpr("explode(array(node, other)) AS at", "array(node, other) AS names")
+        nearby = links.selectExpr(
+            "explode(array(node, other)) AS at", "array(node, other) AS names"
+        )
         nearby = nearby.selectExpr("at AS node", "explode(names) AS name")
         least = F.expr(f"min_by(name, xxhash64({len(steps)}, name)) AS name")
         names = Lookup.build(nearby.groupBy("node").agg(least), "node")

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 from reelfit.operators.skew import SALT, HotKeys, join_on_keys
+from reelfit.operators.sums import one_row
 from reelfit.session import broadcast_bytes, shuffle_partitions
 from reelfit.sources.scratch import checkpoint
 
@@ -49,7 +50,7 @@ class Lookup:
         }
         null_key = " OR ".join(f"{key} IS NULL" for key in keys)
         measures = ("count(*)", f"count_if({null_key}) > 0", *varying.values(), *totals.values())
-        ((n_rows, has_null_key, *values),) = table.selectExpr(*measures).collect()
+        n_rows, has_null_key, *values = one_row(table, *measures)
         sizes = dict(zip(varying, values[: len(varying)], strict=True))
         taken = dict(zip(totals, values[len(varying) :], strict=True))
         return cls(table, keys, n_rows, sizes, has_null_key, taken)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.ranking import top_per_group
+from reelfit.operators.sums import one_row
 from reelfit.sources.store import Batch, Store
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -74,15 +75,12 @@ class MergedTable:
 
 def batches_by_arrival(events: DataFrame, batches: int = 2) -> list[DataFrame]:
     """Cut a backlog of events into batches that cover equal spans of `received_at`."""
-    arrival = F.unix_micros("received_at")
-    ((first, last),) = events.agg(F.min(arrival), F.max(arrival)).collect()
+    first, last = one_row(events, "unix_micros(min(received_at))", "unix_micros(max(received_at))")
     if first is None:
         return []
     span = (last - first) // batches + 1
-    starts = range(first, last + 1, span)
-    received = F.col("received_at")
-    moments = ((F.timestamp_micros(F.lit(at)), F.timestamp_micros(F.lit(at + span))) for at in starts)
-    return [events.where((received >= start) & (received < end)) for start, end in moments]
+    in_span = "received_at >= timestamp_micros({}) AND received_at < timestamp_micros({})"
+    return [events.where(in_span.format(at, at + span)) for at in range(first, last + 1, span)]
 
 
 def rating_changes(events: DataFrame) -> DataFrame:

@@ -41,12 +41,12 @@ def with_position(
     which are numbered side by side. With no `group`, the whole table is one. `rows` is read more
     than once, unless `at_most`, a known bound on the rows of a group, shows that all groups fit.
     """
-    if not group:
-        as_one = rows.withColumn("_all", F.lit(0))
-        return with_position(as_one, ["_all"], order, weight, at_most).drop("_all")
     limit = slice_rows(rows.sparkSession)
     if at_most is not None and at_most <= limit:
         return _position_by_window(rows, group, order, weight)
+    if not group:
+        by = _position_by_window if rows.count() <= limit else _position_by_slices
+        return by(rows, group, order, weight)
     too_large = rows.groupBy(*group).count().where(F.col("count") > limit).select(*group)
     large = Lookup.build(too_large, *group)
     if large.n_rows == 0:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelfit.session import slice_rows
@@ -22,6 +22,12 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def one_row(rows: DataFrame, *aggregates: str) -> Row:
+    """The values of some SQL aggregates over a whole table."""
+    (values,) = rows.agg(*map(F.expr, aggregates)).collect()
+    return values
+
+
 def sum_by_key(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
     """Per key, the sum of each SQL formula in `sums`, under its name."""
     totals = (F.expr(f"sum({formula}) AS {name}") for name, formula in sums.items())

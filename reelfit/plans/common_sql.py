@@ -33,6 +33,7 @@ def _rated(table: str) -> str:
     return rf"""
     SELECT r.*, m.genres, year({nearest_new_year("ts")}) AS rating_year,
         regexp_extract(coalesce(m.title, ''), '\(([0-9]{{4}})\)$', 1) AS release_year,
+        year(make_timestamp(ts * 1000000)) - try_cast(release_year AS INT) AS age,
         coalesce(dayofweek(make_timestamp(ts * 1000000)) + 1, 0) AS weekday
     FROM {table} r LEFT JOIN movies m USING (item_id) WHERE rating IS NOT NULL"""
 
@@ -88,17 +89,20 @@ def model(
     """
     parts = [
         f"""{name}_grid AS (
-            SELECT unnest({lams})::DOUBLE AS lam, (SELECT avg(rating) FROM {mean_of or train}) AS mu)""",
+            SELECT unnest({lams})::DOUBLE AS lam,
+                (SELECT avg(rating) FROM {mean_of or train}) AS mu)""",
         f"{name}_left_0 AS (SELECT *, rating - mu AS residual FROM {train}, {name}_grid)",
     ]
     joins, columns = [], []
     for i, key in enumerate(keys, start=1):
-        join = f"LEFT JOIN {name}_{key} e{i} ON e{i}.lam = r.lam AND e{i}.{key} IS NOT DISTINCT FROM r.{key}"
+        join = f"""LEFT JOIN {name}_{key} e{i}
+            ON e{i}.lam = r.lam AND e{i}.{key} IS NOT DISTINCT FROM r.{key}"""
         parts.append(f"""{name}_{key} AS (
             SELECT lam, mu, {key}, count(*) AS n, fsum(residual) / (count(*) + lam) AS effect
             FROM {name}_left_{i - 1} GROUP BY lam, mu, {key})""")
         parts.append(f"""{name}_left_{i} AS (
-            SELECT r.* REPLACE (residual - effect AS residual) FROM {name}_left_{i - 1} r {join})""")
+            SELECT r.* REPLACE (residual - effect AS residual)
+            FROM {name}_left_{i - 1} r {join})""")
         joins.append(join)
         columns.append(f"e{i}.effect AS b{i}, e{i}.n AS n{i}")
     effects = [f"b{i + 1}" for i in range(len(keys))]

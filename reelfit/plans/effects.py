@@ -15,7 +15,9 @@ from reelfit.sources.tables import RATING_COLUMNS, read_rated, read_table
 def item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's distance from the mean, plain and shrunk, and the sum that gives any other."""
     model = fit_effects(read_rated(spark, data_dir), [ITEM], [0, DEFAULT_LAM])
-    table = model.table(ITEM, 0, residual_sum="item_sum", shrunk_effect=model.effect(ITEM, DEFAULT_LAM))
+    table = model.table(
+        ITEM, 0, residual_sum="item_sum", shrunk_effect=model.effect(ITEM, DEFAULT_LAM)
+    )
     return table.select("item_id", "n", "residual_sum", "effect", "shrunk_effect")
 
 
@@ -48,7 +50,9 @@ def year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every test row with each effect's share; null where a key is unseen."""
     movies = catalogue(read_table(spark, data_dir, "movies"), "genres")
-    train, test = movies.join(read_rated(spark, data_dir)), movies.join(read_table(spark, data_dir, TEST))
+    train, test = movies.join(read_rated(spark, data_dir)), movies.join(
+        read_table(spark, data_dir, TEST)
+    )
     model = fit_effects(train, [ITEM, USER, GENRES], [DEFAULT_LAM])
     return model.predict(test, unseen_as_zero=False).selectExpr(
         *RATING_COLUMNS, "item_effect", "user_effect", "genres_effect AS genre_effect", "pred"
@@ -59,7 +63,9 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more or less than the baseline predicts each user gives each single genre."""
     (train,) = described_sets(spark, data_dir, "genre_names", TRAIN)
     term = Term("affinity", ("user_id", "genre"))
-    model = baseline(spark, data_dir).extend(train.withColumn("genre", F.explode("genre_names")), term)
+    model = baseline(spark, data_dir).extend(
+        train.withColumn("genre", F.explode("genre_names")), term
+    )
     return model.table(term).withColumnRenamed("effect", "affinity")
 
 

@@ -44,7 +44,9 @@ FROM (SELECT *, unnest({genre_list("genres")}) AS genre FROM base_left_2) GROUP
 MEDIAN_EFFECTS = f"""
 WITH {SETS},
 centred AS (SELECT *, (SELECT median(rating) FROM train) AS center FROM train),
-items AS (SELECT item_id, count(*) AS n, median(rating - center) AS effect, center FROM centred GROUP BY ALL)
+items AS (
+    SELECT item_id, count(*) AS n, median(rating - center) AS effect, center
+    FROM centred GROUP BY ALL)
 SELECT 'item' AS term, item_id AS key_id, n, effect, center FROM items
 UNION ALL
 SELECT 'user', user_id, count(*), median(rating - center - effect), center

@@ -21,7 +21,8 @@ def _holdout(rows: str, salt: str, held_out: str, rest: str) -> str:
     """Named subqueries that part `rows` into a repaired, stratified tenth and the rest."""
     return f"""
     {rows}_breaks AS (
-        SELECT list_distinct(quantile_cont(rating, [0.25, 0.5, 0.75])) AS breaks, min(rating) AS least
+        SELECT list_distinct(quantile_cont(rating, [0.25, 0.5, 0.75])) AS breaks,
+            min(rating) AS least
         FROM {rows}),
     {rows}_strata AS (
         SELECT {rows}.*, len(list_filter(breaks, lambda b: b > least AND b < rating)) AS stratum
@@ -84,7 +85,9 @@ steps(step, method, lam, n_scored, rmse) AS (
 SELECT *, {GAP} FROM steps"""
 
 TRAIN_AND_PUBLISH_MODEL = f"""
-WITH {SETS}, {model("tuning", ITEM_USER, GRID)}, {model("fit", ITEM_USER, best_lam("tuning"), "dev")}
+WITH {SETS}, {model("tuning", ITEM_USER, GRID)}, {
+    model("fit", ITEM_USER, best_lam("tuning"), "dev")
+}
 FROM {listing("fit")}"""
 
 SCORE_REQUESTS_FROM_SAVED_MODEL = f"""

@@ -20,7 +20,9 @@ def rated_sets(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFra
     return [read_rated(spark, data_dir, name) for name in tables]
 
 
-def described_sets(spark: SparkSession, data_dir: str, column: str, *tables: str) -> list[DataFrame]:
+def described_sets(
+    spark: SparkSession, data_dir: str, column: str, *tables: str
+) -> list[DataFrame]:
     """The rated rows of each of `tables` with one `column` of their movie."""
     movies = catalogue(read_table(spark, data_dir, "movies"), column)
     return [movies.join(rows) for rows in rated_sets(spark, data_dir, *tables)]

@@ -57,7 +57,8 @@ days AS (SELECT DISTINCT received_on FROM received),
 known AS (
     SELECT received_on, item_id, rating FROM days, train
     UNION ALL
-    SELECT d.received_on, item_id, rating FROM days d JOIN received r ON r.received_on < d.received_on),
+    SELECT d.received_on, item_id, rating
+    FROM days d JOIN received r ON r.received_on < d.received_on),
 means AS (SELECT received_on, avg(rating) AS live_mu FROM known GROUP BY received_on),
 live AS (
     SELECT received_on, item_id, sum(rating - live_mu) / (count(*) + 3) AS effect

@@ -6,7 +6,8 @@ INGEST_RATING_LINES = f"""
 WITH {PARSED_LINES} SELECT line_id, status, user_id, item_id, rating, ts FROM parsed"""
 
 INGEST_MOVIE_LINES = r"""
-WITH cut AS (SELECT line_id, string_split(raw_line, '::') AS p, trim(p[1], ' ') AS id FROM movie_lines),
+WITH cut AS (
+    SELECT line_id, string_split(raw_line, '::') AS p, trim(p[1], ' ') AS id FROM movie_lines),
 read AS (
     SELECT *, CASE WHEN regexp_full_match(id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
         THEN try_cast(id AS DECIMAL(38, 18)) END AS number
@@ -45,7 +46,8 @@ WITH candidates AS (
     FROM rating_events WHERE kind = 'retract' OR (kind = 'rate' AND rating IS NOT NULL))
 SELECT user_id, item_id, rating, ts, origin FROM candidates
 QUALIFY kind = 'rate' AND 1 = row_number() OVER (
-    PARTITION BY user_id, item_id ORDER BY ts DESC NULLS LAST, origin, event_id DESC, rating DESC)"""
+    PARTITION BY user_id, item_id
+    ORDER BY ts DESC NULLS LAST, origin, event_id DESC, rating DESC)"""
 
 MERGE_MOVIE_CHANGES = """
 WITH latest AS (

@@ -1,6 +1,6 @@
 """The models of the study, each fitted on the history and scored on the test table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.functions.numbers import (
@@ -10,7 +10,7 @@ from reelfit.functions.numbers import (
     pct_vs_target,
     significant_figures,
 )
-from reelfit.functions.times import weekday
+from reelfit.functions.times import utc_date, weekday
 from reelfit.models.effects import DEFAULT_LAM, GENRES, ITEM, USER, YEAR, Term, fit_effects
 from reelfit.models.scoring import Candidate, error_curve, mean_only_error, rmse, score
 from reelfit.models.study import (
@@ -111,9 +111,19 @@ def model_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weekday's tuned effect beyond movies and users, with the error of that whole model."""
-    term = Term("weekday", ("weekday",))
     sets = rated_sets(spark, data_dir, TRAIN, TEST)
-    train, test = (rows.withColumn("weekday", weekday(F.col("ts"))) for rows in sets)
+    return _tuned_third_effect(sets, "weekday", weekday(F.col("ts")))
+
+
+def model_movie_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned effect of a movie's age in years when it was rated, and that model's error."""
+    sets = described_sets(spark, data_dir, "release_year", TRAIN, TEST)
+    return _tuned_third_effect(sets, "age", F.year(utc_date(F.col("ts"))) - F.col("release_year"))
+
+
+def _tuned_third_effect(sets: list[DataFrame], name: str, key: Column) -> DataFrame:
+    term = Term(name, (name,))
+    train, test = (rows.withColumn(name, key) for rows in sets)
     model, (_, best) = tune(train, test, [ITEM, USER, term])
     return model.table(term).select(
         "*",

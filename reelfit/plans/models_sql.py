@@ -56,7 +56,8 @@ def _with_least_support(min_n: int, table: str, n_keys: str, prediction: str) ->
 MODEL_MEAN = f"""
 WITH {SETS},
 scored AS (
-    SELECT count(*) AS n, avg(rating) AS mu, {rmse("SELECT avg(rating) FROM train")} AS rmse FROM train)
+    SELECT count(*) AS n, avg(rating) AS mu, {rmse("SELECT avg(rating) FROM train")} AS rmse
+    FROM train)
 SELECT *, {GAP}, {_figures("rmse", 5)} AS rmse_text, {_figures("pct_vs_target", 3)} AS pct_text
 FROM scored"""
 
@@ -108,3 +109,7 @@ MODEL_WEEKDAY = f"""
 WITH {SETS}, {model("fit", (*ITEM_USER, "weekday"), GRID)}
 SELECT weekday, n, effect, lam, n_scored, rmse
 FROM fit_weekday JOIN fit_curve USING (lam) WHERE is_best"""
+
+MODEL_MOVIE_AGE = f"""
+WITH {SETS}, {model("fit", (*ITEM_USER, "age"), GRID)}
+SELECT age, n, effect, lam, n_scored, rmse FROM fit_age JOIN fit_curve USING (lam) WHERE is_best"""

@@ -5,7 +5,8 @@ from reelfit.plans.common_sql import BASELINE, ITEM, ITEM_USER, SETS, genre_list
 BEST_AND_WORST_MOVIES = f"""
 WITH {SETS}, {model("fit", ITEM, "[0, 3]")}
 SELECT lam, side,
-    row_number() OVER (PARTITION BY lam, side ORDER BY sign * round(mu + effect, 9), item_id) AS place,
+    row_number() OVER (
+        PARTITION BY lam, side ORDER BY sign * round(mu + effect, 9), item_id) AS place,
     item_id, title, n, mu + effect AS score
 FROM fit_item_id LEFT JOIN movies USING (item_id), (VALUES ('best', -1), ('worst', 1)) s(side, sign)
 QUALIFY place <= 10"""
@@ -15,7 +16,8 @@ WITH {BASELINE},
 entries AS (
     SELECT *, mu + effect AS score, unnest({genre_list("genres")}) AS genre
     FROM base_item_id JOIN movies USING (item_id))
-SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY round(score, 9) DESC, item_id) AS place,
+SELECT genre,
+    row_number() OVER (PARTITION BY genre ORDER BY round(score, 9) DESC, item_id) AS place,
     item_id, title, n, score
 FROM entries QUALIFY place <= 10"""
 
@@ -60,12 +62,13 @@ similarities AS (
         n_common / (n_common + 100)
             * sum(a.r * b.r) / nullif(sqrt(sum(a.r ^ 2) * sum(b.r ^ 2)), 0) AS similarity
     FROM residuals a JOIN residuals b ON a.user_id = b.user_id AND a.item_id <> b.item_id
-    GROUP BY a.item_id, b.item_id HAVING n_common >= 5 AND similarity > 0)"""
+    GROUP BY a.item_id, b.item_id HAVING n_common >= 5 AND round(similarity, 9) > 0)"""
 
 SIMILAR_MOVIES = f"""
 WITH {BASELINE}, {_SIMILARITIES}
 SELECT item_id,
-    row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, neighbor_id) AS place,
+    row_number() OVER (
+        PARTITION BY item_id ORDER BY round(similarity, 9) DESC, neighbor_id) AS place,
     neighbor_id, n_common, similarity
 FROM similarities QUALIFY place <= 10"""
 

@@ -9,6 +9,18 @@ SELECT ['genres_year', 'genres', 'year', 'all'][grouping(genres, rating_year) +
     avg(rating) AS mean_rating, stddev_samp(rating) / sqrt(count(*)) AS std_error
 FROM train GROUP BY CUBE (genres, rating_year) HAVING count(*) > 0"""
 
+SHARED_ACCOUNT_INFLUENCE = f"""
+WITH {SETS},
+marked AS (
+    SELECT item_id, rating - avg(rating) OVER () AS residual,
+        count(*) OVER (PARTITION BY user_id) >= 0.005 * count(*) OVER () AS is_shared
+    FROM train)
+SELECT item_id, count(*) AS n, count(*) FILTER (is_shared) AS n_shared,
+    sum(residual) / (n + 3) AS effect,
+    sum(if(is_shared, 0, residual)) / (n - n_shared + 3) AS effect_without,
+    effect - effect_without AS shift
+FROM marked GROUP BY item_id HAVING n_shared > 0"""
+
 ERROR_BY_SUPPORT = f"""
 WITH {BASELINE}
 SELECT coalesce(length(n1::VARCHAR), 0) AS item_band, coalesce(length(n2::VARCHAR), 0) AS user_band,
@@ -19,7 +31,8 @@ FROM base GROUP BY ALL"""
 PREDICTION_CALIBRATION = f"""
 WITH {BASELINE},
 limited AS (
-    SELECT *, CASE WHEN pred0 < 0.5 THEN 0.5 WHEN pred0 > 5 THEN 5 ELSE pred0 END AS clipped FROM base)
+    SELECT *, CASE WHEN pred0 < 0.5 THEN 0.5 WHEN pred0 > 5 THEN 5 ELSE pred0 END AS clipped
+    FROM base)
 SELECT floor(clipped * 2 + 0.5) / 2 AS stars, count(*) AS n,
     count(*) FILTER (clipped <> pred0) AS n_clipped, avg(pred0) AS mean_pred,
     avg(rating) AS mean_rating, {rmse("pred0")} AS rmse, {rmse("clipped")} AS rmse_clipped
@@ -37,7 +50,8 @@ gains AS (
     UNION ALL SELECT 'genres', e2 ^ 2 - e3 ^ 2 FROM errors)
 SELECT term, count(gain) AS n, avg(gain) AS mean_gain, stddev_samp(gain) / sqrt(n) AS std_error,
     mean_gain > 1.96 * std_error AS is_significant
-FROM (SELECT unnest(['item', 'user', 'genres']) AS term) LEFT JOIN gains USING (term) GROUP BY term"""
+FROM (SELECT unnest(['item', 'user', 'genres']) AS term) LEFT JOIN gains USING (term)
+GROUP BY term"""
 
 BLEND_EFFECT_WEIGHTS = f"""
 WITH {BASELINE}, {model("checked", ITEM_USER, "[3]", held_out="validation")},
@@ -53,5 +67,6 @@ weights AS (
         mean_rating - item_weight * mean_i - user_weight * mean_u AS intercept
     FROM moments)
 SELECT intercept, item_weight, user_weight, count(rating) AS n, {rmse("pred0")} AS rmse_baseline,
-    {rmse("intercept + item_weight * coalesce(b1, 0) + user_weight * coalesce(b2, 0)")} AS rmse_blend
+    {rmse("intercept + item_weight * coalesce(b1, 0) + user_weight * coalesce(b2, 0)")}
+        AS rmse_blend
 FROM weights LEFT JOIN checked ON true GROUP BY ALL"""

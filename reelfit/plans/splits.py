@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfit.jobs.prepare import write_split_ratings
+from reelfit.jobs.prepare import prepare_ratings
 from reelfit.models.study import COMMON_GENRES_ROWS
 from reelfit.operators.enrich import with_group_size
 from reelfit.operators.graph import rating_components, support_core
 from reelfit.operators.profiling import audit_splits
-from reelfit.operators.splitting import draw_holdout, hold_out_latest, repair_coverage, train_or_test
+from reelfit.operators.splitting import (
+    draw_holdout,
+    hold_out_latest,
+    repair_coverage,
+    train_or_test,
+    uncovered_rows,
+)
 from reelfit.plans.inputs import TEST, TRAIN, described_sets, rated_sets, read_splits
 from reelfit.sources.scratch import fresh_folder
 from reelfit.sources.tables import RATING_COLUMNS, read_rated
@@ -22,14 +28,21 @@ def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move test ratings of users or movies that training has never seen into training."""
     train, test = rated_sets(spark, data_dir, TRAIN, TEST)
-    rows = train.withColumn("drawn", F.lit(False)).unionByName(test.withColumn("drawn", F.lit(True)))
+    rows = train.withColumn("drawn", F.lit(False)).unionByName(
+        test.withColumn("drawn", F.lit(True))
+    )
     moved = F.expr("drawn AND NOT held_out AS moved")
     return repair_coverage(rows).select(*RATING_COLUMNS, train_or_test(), moved)
 
 
+def unscorable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test ratings that a model's error leaves out, and which of their ids is unknown."""
+    return uncovered_rows(*rated_sets(spark, data_dir, TRAIN, TEST))
+
+
 def three_way_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the ratings into train, test and validation, check the split and write each set."""
-    return write_split_ratings(read_rated(spark, data_dir), output or fresh_folder(spark, "split"))
+    return prepare_ratings(read_rated(spark, data_dir), output or fresh_folder(spark, "split"))
 
 
 def latest_ratings_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

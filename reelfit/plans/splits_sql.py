@@ -8,9 +8,18 @@ SELECT user_id, item_id, rating, ts, 'train' AS split, false AS moved FROM train
 UNION ALL
 SELECT user_id, item_id, rating, ts, if(known, 'test', 'train'), NOT known
 FROM (
-    SELECT *, user_id IN (SELECT user_id FROM train) AND item_id IN (SELECT item_id FROM train) AS known
+    SELECT *,
+        user_id IN (SELECT user_id FROM train) AND item_id IN (SELECT item_id FROM train) AS known
     FROM test)"""
 
+UNSCORABLE_RATINGS = f"""
+WITH {SETS},
+covered AS (FROM test SEMI JOIN train USING (item_id) SEMI JOIN train again USING (user_id))
+SELECT user_id, item_id, rating, ts, CASE
+    WHEN item_id IN (SELECT item_id FROM train) THEN 'user'
+    WHEN user_id IN (SELECT user_id FROM train) THEN 'item' ELSE 'both' END AS unknown
+FROM test ANTI JOIN covered USING (user_id, item_id)"""
+
 LATEST_RATINGS_HOLDOUT = """
 WITH marked AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY user_id) AS n,
@@ -24,7 +33,8 @@ FROM marked"""
 
 def _audit(name: str, table: str, earlier: str | None) -> str:
     def against_earlier(join: str, keys: str) -> str:
-        return f"(SELECT count(*) FROM {name} {join} JOIN {earlier} USING ({keys}))" if earlier else "0"
+        counted = f"(SELECT count(*) FROM {name} {join} JOIN {earlier} USING ({keys}))"
+        return counted if earlier else "0"
 
     return f"""
     SELECT '{name}' AS split, (SELECT count(*) FROM {table} WHERE rating IS NULL) AS n_unrated,
@@ -72,6 +82,6 @@ labels AS (
         SELECT user_id, label, min(label) OVER (PARTITION BY item_id) AS of_item
         FROM labels JOIN rated USING (user_id) WHERE NOT is_final)
     GROUP BY user_id)
-SELECT label AS component_id, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items,
-    count(*) AS n_ratings, avg(rating) AS mean_rating
+SELECT label AS component_id, count(DISTINCT user_id) AS n_users,
+    count(DISTINCT item_id) AS n_items, count(*) AS n_ratings, avg(rating) AS mean_rating
 FROM rated JOIN labels USING (user_id) WHERE is_final GROUP BY label"""

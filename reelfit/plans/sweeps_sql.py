@@ -26,7 +26,8 @@ def _refits(period: str, learns_from: str, lams: str) -> str:
     rated AS (SELECT *, {period} AS period FROM ratings WHERE rating IS NOT NULL),
     learning AS (
         SELECT *, avg(rating) OVER (PARTITION BY target) AS mu
-        FROM rated, (SELECT DISTINCT period AS target FROM rated) WHERE period {learns_from} target),
+        FROM rated, (SELECT DISTINCT period AS target FROM rated)
+        WHERE period {learns_from} target),
     means AS (SELECT target, count(*) AS n_train, avg(rating) AS mu FROM learning GROUP BY target),
     items AS (
         SELECT target, lam, item_id, sum(rating - mu) / (count(*) + lam) AS b1
@@ -37,7 +38,8 @@ def _refits(period: str, learns_from: str, lams: str) -> str:
     scored AS (
         SELECT *, mu + coalesce(b1, 0) + coalesce(b2, 0) AS pred
         FROM (FROM rated JOIN means ON period = target, grid)
-        LEFT JOIN items USING (target, lam, item_id) LEFT JOIN users USING (target, lam, user_id))"""
+        LEFT JOIN items USING (target, lam, item_id)
+        LEFT JOIN users USING (target, lam, user_id))"""
 
 
 SWEEP_ITEM = _sweep(ITEM)
@@ -79,7 +81,8 @@ SWEEP_ITEM_DRIFT = f"""
 WITH {BASELINE},
 grid AS (SELECT unnest([0, 3, 10, 30, 100, 300])::DOUBLE AS lam),
 drift AS (
-    SELECT item_id, rating_year, count(*) AS n, sum(residual) AS total FROM base_left_2 GROUP BY ALL),
+    SELECT item_id, rating_year, count(*) AS n, sum(residual) AS total
+    FROM base_left_2 GROUP BY ALL),
 scored AS (
     SELECT rating, pred0, n, total FROM base t
     LEFT JOIN drift d ON d.item_id = t.item_id AND d.rating_year IS NOT DISTINCT FROM t.rating_year)

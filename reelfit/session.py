@@ -11,6 +11,16 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.reelfit.broadcastBytes"
 SLICE_ROWS = "spark.reelfit.sliceRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Settings that suit this library but can only be made when a session starts.
+RECOMMENDED_SETTINGS = {
+    # Iterative fits leave a checkpoint per step; Spark deletes those that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs are many and alike, so compiled code is kept and call sites are not recorded.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -24,8 +34,13 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to use where Spark cannot merge small ones later.
+
+    That is the session's setting, but one machine without one gets its cores instead of 200.
+    """
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def partitions_for(spark: SparkSession, n_groups: int) -> int:
@@ -47,17 +62,13 @@ def local_session(
     """A session on this machine, for trying the library out and for tests."""
     defaults = {
         "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_PARTITIONS: str(cores),
         "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Jobs here are many and short, so compiled code is kept and call sites are not recorded.
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("reelfit")
-    return builder.config(map=defaults | dict(settings or {})).getOrCreate()
+    return builder.config(map=RECOMMENDED_SETTINGS | defaults | dict(settings or {})).getOrCreate()
 
 
 @contextmanager

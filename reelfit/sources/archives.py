@@ -2,6 +2,7 @@
 
 import io
 import lzma
+import struct
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelfit.session import shuffle_partitions
 from reelfit.sources.scratch import checkpoint
 
 _CHUNK_BYTES = 1 << 20
@@ -32,6 +34,7 @@ _CHUNKS = pa.schema(
 # What the zip module and its codecs raise on cut, damaged, encrypted or foreign content.
 _DAMAGE = (
     zipfile.BadZipFile,
+    struct.error,
     zlib.error,
     lzma.LZMAError,
     EOFError,
@@ -69,7 +72,8 @@ def unpack_archives(archives: DataFrame, names: Collection[str] | None = None) -
     chunks = archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(
         partial(_unpack_batches, names=names), from_arrow_schema(_CHUNKS)
     )
-    chunks = checkpoint(chunks.repartition("archive_id", "member", "first_line_no"))
+    partitions = shuffle_partitions(archives.sparkSession)
+    chunks = checkpoint(chunks.repartition(partitions, "archive_id", "member", "first_line_no"))
     origin = ("archive_id", "file_name", "member")
     pieces = F.posexplode(F.split("text", "\n")).alias("offset", "raw_line")
     lines = chunks.select(*origin, "first_line_no", pieces)

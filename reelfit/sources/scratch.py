@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,9 @@ from reelfit.session import is_local
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# One list per open `removing_staged_tables` block, of the folders that `stage` has made in it.
+_open_scopes: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -39,4 +44,21 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, for large tables: as Parquet, each later pass reads only what it needs."""
     folder = fresh_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
+    for staged in _open_scopes:
+        staged.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def removing_staged_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, delete the tables that this process staged during it.
+
+    Put it around a whole job, as DataFrames that were built inside may not be used afterwards.
+    """
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_scopes.pop():
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

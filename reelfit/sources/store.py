@@ -25,10 +25,10 @@ class IncompleteOutputError(RuntimeError):
 
 
 class FileFormat(NamedTuple):
-    """A Spark data source, its options, and the options and folders that only writing uses."""
+    """A Spark data source, its options, and the columns whose values get folders of their own."""
 
     name: str
-    options: Mapping[str, str] = {}
+    read_options: Mapping[str, str] = {}
     write_options: Mapping[str, str] = {}
     partition_by: tuple[str, ...] = ()
 
@@ -71,9 +71,10 @@ class Store:
         """Whether nothing has been committed yet."""
         return self._latest().version == 0
 
-    def has(self, table: str) -> bool:
-        """Whether a commit has written `table`."""
-        return table in self._latest().parts
+    def has(self, table: str, details: Mapping[str, Any] | None = None) -> bool:
+        """Whether a commit has written `table`, and these `details` are the committed ones."""
+        commit = self._latest()
+        return table in commit.parts and (details or {}).items() <= commit.details.items()
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether a commit has recorded `batch`, or a later one of the same source."""
@@ -136,7 +137,7 @@ class Store:
         commit = self._latest()
         if table not in commit.parts:
             raise IncompleteOutputError(f"{self.folder} holds no complete table '{table}'.")
-        reader = self.spark.read.format(self._format.name).options(**self._format.options)
+        reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
         reader = reader.schema(schema or StructType.fromJson(commit.schemas[table]))
         return reader, [self._verified_path(**part) for part in commit.parts[table]]
 
@@ -153,9 +154,8 @@ class Store:
         return f"{self.folder}/{path}"
 
     def _write(self, rows: DataFrame, relative: str) -> dict[str, Any]:
-        name, options, write_options, partition_by = self._format
-        writer = rows.write.format(name).options(**options, **write_options)
-        writer.save(f"{self.folder}/{relative}", partitionBy=list(partition_by) or None)
+        writer = rows.write.format(self._format.name).options(**self._format.write_options)
+        writer.partitionBy(*self._format.partition_by).save(f"{self.folder}/{relative}")
         return {"path": relative, "size": self._size(relative)}
 
     def _latest(self) -> _Commit:

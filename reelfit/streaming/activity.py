@@ -1,16 +1,16 @@
 """What users are doing on the live feed: floods, trends and sittings."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelfit.functions.times import utc_date
 from reelfit.models.recommend import LIST_LENGTH
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.merging import IS_RATING, MergedTable, keep_greatest
+from reelfit.operators.merging import IS_RATING
 from reelfit.operators.ranking import top_per_group
 from reelfit.operators.sums import add_up
-from reelfit.sources.store import Batch
-from reelfit.streaming.base import StreamingJob, new_ratings, timed
+from reelfit.streaming.base import RunningAggregate, SummaryJob, new_ratings, timed
 from reelfit.streaming.effects import HistoryJob
 
 
@@ -20,67 +20,50 @@ class RatingBursts(HistoryJob):
     Gives item_id, rated_on, n, n_users, mean_rating and expected.
     """
 
+    keys = ("item_id", "rated_on")
     min_users = 5
     min_gap_stars = 1.0
 
-    @property
-    def _days(self) -> MergedTable:
-        return MergedTable(self.store, "item_days", ["item_id", "rated_on"], add_up)
-
     def transform(self, events: DataFrame) -> DataFrame:
         # An event is two facts, a rating and a visit, and each counts the first time it is seen.
         # That makes distinct users a sum, with no set of users that a flood could blow up.
-        ratings = timed(events).where(IS_RATING).withColumn("rated_on", utc_date(F.col("ts")))
-        facts = ratings.selectExpr(
-            "item_id",
-            "rated_on",
-            "stack(2, event_id, 1L, 0L, rating, user_id, 0L, 1L, 0D) AS (id, n, n_users, total)",
-        )
-        return facts.dropDuplicates(["item_id", "rated_on", "n", "id"]).drop("id")
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._days.apply(rows, batch)
+        rating, visit = "event_id, 1L, 0L, rating", "user_id, 0L, 1L, 0D"
+        both = f"stack(2, {rating}, {visit}) AS (id, n, n_users, total)"
+        facts = timed(events).where(IS_RATING).selectExpr(*self.keys, both)
+        return facts.dropDuplicates([*self.keys, "n", "id"]).drop("id")
 
     def result(self) -> DataFrame:
-        busy = self._days.read().where(F.col("n_users") >= self.min_users)
+        busy = self.summary.read().where(F.col("n_users") >= self.min_users)
         compared = self.frozen.predict(busy).selectExpr(
-            "item_id", "rated_on", "n", "n_users", "total / n AS mean_rating", "pred AS expected"
+            *self.keys, "n", "n_users", "total / n AS mean_rating", "pred AS expected"
         )
         return compared.where(F.expr("abs(mean_rating - expected)") > self.min_gap_stars)
 
 
-class TrendingMovies(StreamingJob):
+class TrendingMovies(RunningAggregate):
     """The most rated movies of the week from each UTC midnight.
 
     Gives week_start, place, item_id, n and mean_rating. The stream counts in windows of one day,
     which takes a seventh of the state of sliding weeks, and weeks are added up from these.
     """
 
-    output_mode = "update"
+    keys = ("rated_on", "item_id")
     window_days = 7
 
-    @property
-    def _days(self) -> MergedTable:
-        return MergedTable(self.store, "item_days", ["rated_on", "item_id"], keep_greatest("n"))
-
     def transform(self, events: DataFrame) -> DataFrame:
-        ratings = new_ratings(timed(events), "item_id", "ts")
-        days = ratings.groupBy(utc_date(F.col("ts")).alias("rated_on"), "item_id")
+        days = new_ratings(timed(events), *self.keys).groupBy(*self.keys)
         return days.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._days.apply(rows, batch)
-
     def result(self) -> DataFrame:
         offsets = f"explode(sequence(0, {self.window_days - 1})) AS days_before"
-        spread = self._days.read().selectExpr("*", offsets)
+        spread = self.summary.read().selectExpr("*", offsets)
         spread = spread.selectExpr("rated_on - days_before AS week_start", "item_id", "n", "total")
         weeks = add_up(spread, ["week_start", "item_id"])
         top = top_per_group(weeks, ["week_start"], [F.desc("n"), "item_id"], LIST_LENGTH)
         return top.selectExpr("week_start", "place", "item_id", "n", "total / n AS mean_rating")
 
 
-class RatingSessions(StreamingJob):
+class RatingSessions(SummaryJob):
     """Each user's sittings: user_id, first_ts, last_ts, n, n_items and mean_rating.
 
     Ratings are kept as totals per user, item and slot of time. A slot is as long as the gap that
@@ -89,12 +72,9 @@ class RatingSessions(StreamingJob):
     late event joins two sittings just by filling the slot between them.
     """
 
+    keys = ("user_id", "slot", "item_id")
     gap_seconds = 1800
 
-    @property
-    def _cells(self) -> MergedTable:
-        return MergedTable(self.store, "slots", ["user_id", "slot", "item_id"], _merge_spans)
-
     def transform(self, events: DataFrame) -> DataFrame:
         return new_ratings(timed(events), "user_id", "item_id", "ts").selectExpr(
             "user_id",
@@ -106,34 +86,27 @@ class RatingSessions(StreamingJob):
             "rating AS total",
         )
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._cells.apply(rows, batch)
+    def merge(self, rows: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("n").alias("n"),
+            F.sum("total").alias("total"),
+            *further,
+        )
 
     def result(self) -> DataFrame:
-        cells = self._cells.read()
+        cells = self.summary.read()
         in_time = Window.partitionBy("user_id").orderBy("slot")
         goes_on = F.col("first_ts") - F.lag("last_ts").over(in_time) <= self.gap_seconds
         slots = (
-            _merge_spans(cells, ["user_id", "slot"])
+            self.merge(cells, ["user_id", "slot"])
             .withColumn("opens", F.when(goes_on, 0).otherwise(1))
             .select("user_id", "slot", F.sum("opens").over(in_time).alias("session"))
         )
         placed = Lookup.build(slots, "user_id", "slot").join(cells)
-        items = _merge_spans(placed, ["user_id", "session", "item_id"])
-        sessions = items.groupBy("user_id", "session").agg(
-            F.expr("min(first_ts) AS first_ts"),
-            F.expr("max(last_ts) AS last_ts"),
-            F.expr("sum(n) AS n"),
-            F.expr("count(*) AS n_items"),
-            F.expr("sum(total) / sum(n) AS mean_rating"),
+        items = self.merge(placed, ["user_id", "session", "item_id"])
+        sessions = self.merge(items, ["user_id", "session"], F.count("*").alias("n_items"))
+        return sessions.selectExpr(
+            "user_id", "first_ts", "last_ts", "n", "n_items", "total / n AS mean_rating"
         )
-        return sessions.drop("session")
-
-
-def _merge_spans(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.expr("min(first_ts) AS first_ts"),
-        F.expr("max(last_ts) AS last_ts"),
-        F.expr("sum(n) AS n"),
-        F.expr("sum(total) AS total"),
-    )

@@ -1,13 +1,17 @@
 """What all streaming jobs share: checkpoints, exactly-once batches and event copies."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelfit.operators.merging import IS_RATING
-from reelfit.session import is_local, temporary_settings
+from reelfit.functions.times import utc_date
+from reelfit.operators.merging import IS_RATING, MergedTable, keep_greatest
+from reelfit.operators.sums import add_up
+from reelfit.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from reelfit.sources.store import Batch, Store
 
 # Used unless the session sets its own. State grows with the feed, so it is kept off the heap.
@@ -74,6 +78,37 @@ class StreamingJob(ABC):
             self.apply(rows, batch)
 
 
+class SummaryJob(StreamingJob):
+    """A job that keeps one table, `summary`, with a row per value of `keys`."""
+
+    keys: tuple[str, ...]
+
+    @property
+    def summary(self) -> MergedTable:
+        """The stored table."""
+        return MergedTable(self.store, "summary", self.keys, self.merge)
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        """Steps that need a whole batch, such as skew-safe joins; by default there are none."""
+        return rows
+
+    def merge(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Make the rows of each key one; by default they add up."""
+        return add_up(rows, keys)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        self.summary.apply(self.summarise(rows), batch)
+
+
+class RunningAggregate(SummaryJob):
+    """A job whose stream aggregates, with a count `n`. A key's row replaces its earlier ones."""
+
+    output_mode = "update"
+
+    def merge(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return keep_greatest("n")(rows, keys)
+
+
 def new_ratings(events: DataFrame, *columns: str) -> DataFrame:
     """`rating` and some more columns of the events that give a rating, each event once.
 
@@ -85,13 +120,10 @@ def new_ratings(events: DataFrame, *columns: str) -> DataFrame:
 
 
 def timed(events: DataFrame) -> DataFrame:
-    """The events that say when the user acted."""
-    return events.where("ts IS NOT NULL")
+    """The events that say when the user acted, with that UTC date as `rated_on`."""
+    return events.where("ts IS NOT NULL").withColumn("rated_on", utc_date(F.col("ts")))
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    defaults = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # Every partition opens a state store, and one machine has no use for Spark's 200.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
     return {name: spark.conf.get(name, value) for name, value in defaults.items()}

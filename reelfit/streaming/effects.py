@@ -1,30 +1,30 @@
-"""Effects and errors that follow the live feed.
-
-Each job fits what it needs of the rating history at its first start and keeps that in its folder,
-so a restart goes on with the same model even if the history has changed.
-"""
+"""Effects and errors that follow the live feed."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelfit.functions.numbers import TARGET_RMSE, double, sql_double
+from reelfit.functions.numbers import TARGET_RMSE, sql_double
 from reelfit.functions.times import utc_date
 from reelfit.jobs.serving import has_model, load_model, save_model
-from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, Term, fit_effects, shrunk
-from reelfit.operators.lookup import Lookup
-from reelfit.operators.merging import MergedTable, keep_greatest
+from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, Formula, Term, fit_effects, shrunk
+from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.sums import add_up
 from reelfit.sources.scratch import checkpoint
-from reelfit.sources.store import Batch
-from reelfit.streaming.base import StreamingJob, new_ratings, timed
+from reelfit.streaming.base import RunningAggregate, SummaryJob, new_ratings, timed
+
 
+class HistoryJob(SummaryJob):
+    """A job that starts from `frozen`, a model of the rated history with the given `terms`.
 
-class HistoryJob(StreamingJob):
-    """A streaming job that starts from `frozen`, a model of the rated history with these `terms`."""
+    The model is fitted at the first start and kept in the job's folder, so a restart goes on with
+    the same one even if the history has changed.
+    """
 
     terms: tuple[Term, ...] = (ITEM,)
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, lam: float = DEFAULT_LAM):
+    def __init__(
+        self, spark: SparkSession, folder: str, history: DataFrame, lam: float = DEFAULT_LAM
+    ):
         super().__init__(spark, folder)
         model_folder = f"{folder}/model"
         if not has_model(spark, model_folder):
@@ -33,37 +33,28 @@ class HistoryJob(StreamingJob):
 
     def history_totals(self) -> Lookup:
         """Per item, the number `old_n` and the sum `old_total` of its ratings in the history."""
-        weight, mu = f"(item_n + {sql_double(self.frozen.lam)})", sql_double(self.frozen.mu)
-        total = f"{self.frozen.effect(ITEM)} * {weight} + item_n * {mu}"
+        total = f"{self.frozen.residual_sum(ITEM)} + item_n * {sql_double(self.frozen.mu)}"
         return self.frozen.terms[ITEM].lookup.select("item_n AS old_n", f"{total} AS old_total")
 
 
-class LiveItemEffects(HistoryJob):
+class LiveItemEffects(HistoryJob, RunningAggregate):
     """Item effects over history and feed: item_id, n, n_new, effect and mu.
 
     The stream keeps counts and sums only. Every event moves the mean, and with it every effect, so
     effects are worked out when they are read.
     """
 
-    output_mode = "update"
-
-    @property
-    def _totals(self) -> MergedTable:
-        return MergedTable(self.store, "item_totals", ["item_id"], keep_greatest("n"))
+    keys = ("item_id",)
 
     def transform(self, events: DataFrame) -> DataFrame:
         per_item = new_ratings(events, "item_id").groupBy("item_id")
         return per_item.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._totals.apply(rows, batch)
-
     def result(self) -> DataFrame:
         old = self.history_totals().select("old_n AS n", "old_total AS total", "0L AS n_new").table
-        new = self._totals.read().withColumn("n_new", F.col("n"))
-        totals = Lookup.build(
-            add_up(old.unionByName(new), ["item_id"]), "item_id", mu="sum(total) / sum(n)"
-        )
+        new = self.summary.read().withColumn("n_new", F.col("n"))
+        both = add_up(old.unionByName(new), self.keys)
+        totals = Lookup.build(both, *self.keys, mu="sum(total) / sum(n)")
         mu = sql_double(totals.totals["mu"])
         effect = shrunk(f"total - n * {mu}", "n", self.frozen.lam)
         return totals.select("n", "n_new", f"{effect} AS effect", f"{mu} AS mu").table
@@ -73,103 +64,96 @@ class LiveUserEffects(HistoryJob):
     """Effects of the feed's users against frozen item effects: user_id, n, n_new and effect."""
 
     terms = (ITEM, USER)
-
-    @property
-    def _sums(self) -> MergedTable:
-        return MergedTable(self.store, "user_sums", ["user_id"], add_up)
+    keys = ("user_id",)
 
     def transform(self, events: DataFrame) -> DataFrame:
         return new_ratings(events, "user_id", "item_id")
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
+    def summarise(self, rows: DataFrame) -> DataFrame:
         predicted = self.frozen.only(ITEM).predict(checkpoint(rows))
-        self._sums.apply(predicted.selectExpr("user_id", "1L AS n_new", "rating - pred AS rest"), batch)
+        return predicted.selectExpr("user_id", "1L AS n_new", "rating - pred AS rest")
 
     def result(self) -> DataFrame:
-        lam = self.frozen.lam
-        users = self.frozen.only(USER).predict(self._sums.read()).fillna({USER.n: 0})
-        effect = shrunk(f"user_effect * (user_n + {sql_double(lam)}) + rest", "user_n + n_new", lam)
-        return users.selectExpr("user_id", "user_n + n_new AS n", "n_new", f"{effect} AS effect")
+        n = "coalesce(user_n, 0) + n_new"
+        effect = shrunk(f"coalesce({self.frozen.residual_sum(USER)}, 0) + rest", n, self.frozen.lam)
+        users = self.frozen.only(USER).attach(self.summary.read())
+        return users.selectExpr("user_id", f"{n} AS n", "n_new", f"{effect} AS effect")
 
 
 class DailyError(HistoryJob):
     """The frozen baseline's error per day: rated_on, n, n_cold, bias, rmse and meets_target."""
 
     terms = (ITEM, USER)
-
-    @property
-    def _days(self) -> MergedTable:
-        return MergedTable(self.store, "daily_errors", ["rated_on"], add_up)
+    keys = ("rated_on",)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        ratings = new_ratings(timed(events), "user_id", "item_id", "ts")
-        return ratings.withColumn("rated_on", utc_date(F.col("ts")))
+        return new_ratings(timed(events), "user_id", "item_id", "rated_on")
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        errors = self.frozen.predict(checkpoint(rows)).selectExpr(
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return self.frozen.predict(checkpoint(rows)).selectExpr(
             "rated_on",
             "1L AS n",
             "bigint(item_n IS NULL OR user_n IS NULL) AS n_cold",
             "rating - pred AS errors",
             "pow(rating - pred, 2) AS squares",
         )
-        self._days.apply(errors, batch)
 
     def result(self) -> DataFrame:
-        days = self._days.read().selectExpr(
+        days = self.summary.read().selectExpr(
             "rated_on", "n", "n_cold", "errors / n AS bias", "sqrt(squares / n) AS rmse"
         )
         return days.withColumn("meets_target", F.col("rmse") < TARGET_RMSE)
 
 
-class ScoreThenLearn(HistoryJob):
+class ScoreThenLearn(HistoryJob, RunningAggregate):
     """Each day's error of the item model as frozen, and as refitted on all days before.
 
-    Gives received_on, n, rmse_frozen and rmse_live. The stream keeps the count, mean and variance
+    Gives received_on, n, rmse_frozen and rmse_live. The stream keeps the count, sum and variance
     per day and item. These give the error of any prediction for that item, so a day may be spread
     over any batches, in any order.
     """
 
-    output_mode = "update"
-
-    @property
-    def _cells(self) -> MergedTable:
-        return MergedTable(self.store, "item_days", ["received_on", "item_id"], keep_greatest("n"))
+    keys = ("received_on", "item_id")
 
     def transform(self, events: DataFrame) -> DataFrame:
-        day = utc_date(F.unix_seconds("received_at")).alias("received_on")
-        cells = new_ratings(events, "item_id", "received_at").groupBy(day, "item_id")
-        return cells.agg(
-            F.expr("count(*) AS n"), F.expr("sum(rating) AS total"), F.expr("var_pop(rating) AS var")
+        dated = events.withColumn("received_on", utc_date(F.unix_seconds("received_at")))
+        return (
+            new_ratings(dated, *self.keys)
+            .groupBy(*self.keys)
+            .agg(
+                F.count("*").alias("n"),
+                F.sum("rating").alias("total"),
+                F.var_pop("rating").alias("variance"),
+            )
         )
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._cells.apply(rows, batch)
-
     def result(self) -> DataFrame:
-        cells, frozen = self._cells.read(), self.frozen
-        days = _with_earlier(add_up(cells.select("received_on", "n", "total"), ["received_on"]))
-        old_total = double((frozen.mu or 0) * frozen.n_rows)
-        mean = F.try_divide(F.col("earlier_total") + old_total, F.col("earlier_n") + frozen.n_rows)
-        means = Lookup.build(days.select("received_on", mean.alias("mu")), "received_on")
-        known = self.history_totals().join(_with_earlier(cells, "item_id"), probe=cells)
-        known = means.join(known.fillna(0, ["old_n", "old_total"]), probe=cells)
-
-        def rmse(mu: str, n: str, total: str) -> Column:
-            effect = f"if({n} > 0, {shrunk(f'{total} - ({n}) * {mu}', n, frozen.lam)}, 0)"
-            return F.expr(f"sqrt(sum(n * (var + pow(total / n - {mu} - {effect}, 2))) / sum(n))")
-
-        return known.groupBy("received_on").agg(
-            F.sum("n").alias("n"),
-            rmse(sql_double(frozen.mu), "old_n", "old_total").alias("rmse_frozen"),
-            rmse("mu", "old_n + earlier_n", "old_total + earlier_total").alias("rmse_live"),
+        cells = self.summary.read()
+        lookups = (self.history_totals(), self._mean_before_each_day(cells))
+        known = attach(_with_earlier(cells, "item_id"), *lookups, probe=cells)
+        frozen = self._rmse(sql_double(self.frozen.mu), "old_n", "old_total")
+        live = self._rmse("mu", "(old_n + earlier_n)", "(old_total + earlier_total)")
+        return (
+            known.fillna(0, ["old_n", "old_total"])
+            .groupBy("received_on")
+            .agg(F.sum("n").alias("n"), frozen.alias("rmse_frozen"), live.alias("rmse_live"))
         )
 
+    def _mean_before_each_day(self, cells: DataFrame) -> Lookup:
+        days = _with_earlier(add_up(cells.select("received_on", "n", "total"), ["received_on"]))
+        old_n, old_mean = self.frozen.n_rows, self.frozen.mu or 0.0
+        mean = F.try_divide(F.col("earlier_total") + old_mean * old_n, F.col("earlier_n") + old_n)
+        return Lookup.build(days.select("received_on", mean.alias("mu")), "received_on")
+
+    def _rmse(self, mu: Formula, n: Formula, total: Formula) -> Column:
+        """A day's error if each item is predicted from `n` ratings that add up to `total`."""
+        effect = f"if({n} > 0, {shrunk(f'{total} - {n} * {mu}', n, self.frozen.lam)}, 0)"
+        return F.expr(f"sqrt(sum(n * (variance + pow(total / n - {mu} - {effect}, 2))) / sum(n))")
+
 
 def _with_earlier(days: DataFrame, *keys: str) -> DataFrame:
     """Add `n` and `total` over the earlier days of the same keys, which have one row per day."""
-    so_far = Window.partitionBy(*keys).orderBy("received_on")
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    return days.withColumns(
-        {f"earlier_{name}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("n", "total")}
-    )
+    in_time = Window.partitionBy(*keys).orderBy("received_on")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    sums = {f"earlier_{name}": F.sum(name).over(earlier) for name in ("n", "total")}
+    return days.withColumns(sums).fillna(0, list(sums))

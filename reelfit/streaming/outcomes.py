@@ -46,9 +46,8 @@ class RequestOutcomes(StreamingJob):
         self._outcomes.apply(outcomes, batch, also_append={"answers": new_answers})
 
     def result(self) -> DataFrame:
-        return self._outcomes.read().selectExpr(
-            "request_id", *_PAIR, "answer.event_id", "answer.rating", "answer.ts - ts AS wait_seconds"
-        )
+        answer = ("answer.event_id", "answer.rating", "answer.ts - ts AS wait_seconds")
+        return self._outcomes.read().selectExpr("request_id", *_PAIR, *answer)
 
     def _stored_near(self, rows: DataFrame) -> list[DataFrame]:
         """The stored requests and answers of the batch's pairs, within reach of its times."""

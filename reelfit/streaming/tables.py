@@ -33,7 +33,7 @@ class RatingIngest(StreamingJob):
 
 
 class LiveRatings(StreamingJob):
-    """Each pair's current rating. The stored table is the only state: copies and late events lose."""
+    """Each pair's current rating. The stored table is the only state that this needs."""
 
     def transform(self, events: DataFrame) -> DataFrame:
         return rating_changes(events)

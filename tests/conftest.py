@@ -20,8 +20,13 @@ def pytest_collection_modifyitems(config, items):
 
 @pytest.fixture(scope="session")
 def spark():
-    # The zone is far from UTC, so any result that depends on it fails its test.
-    settings = {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.shuffle.partitions": "4"}
+    settings = {
+        # The zone is far from UTC, so any result that depends on it fails its test.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        # A join without a condition fails instead of pairing all rows.
+        "spark.sql.crossJoin.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+    }
     session = local_session(8, "4g", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -30,7 +35,9 @@ def spark():
 @pytest.fixture
 def as_if_large(spark):
     """Takes the code paths of a large input: nothing is broadcast and small groups count as hot."""
-    settings = {BROADCAST_BYTES: "0", SLICE_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {
+        BROADCAST_BYTES: "0", SLICE_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"
+    }
     settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
     with temporary_settings(spark, settings):
         yield
@@ -55,7 +62,17 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def no_history_dir(tmp_path_factory):
     unrated = [(1, 1, None, 0)]
-    return write_tables(tmp_path_factory.mktemp("no_history"), **odd_tables() | {"ratings": unrated})
+    return write_tables(
+        tmp_path_factory.mktemp("no_history"), **odd_tables() | {"ratings": unrated}
+    )
+
+
+@pytest.fixture(scope="session")
+def constant_dir(tmp_path_factory):
+    tables = odd_tables()
+    for name in ("ratings", "test_ratings", "validation_ratings"):
+        tables[name] = [(user, item, 3.0, ts) for user, item, _, ts in tables[name][:300]]
+    return write_tables(tmp_path_factory.mktemp("constant"), **tables)
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,9 @@ ITEMS = [*range(1, 90), -3, 2**62 + 1]
 FEED_START = 1_704_067_200
 
 # The edges and exact middles of a leap year and a common year, and the ends of the time range.
-ODD_TIMES = [None, 0, 962_495_999, 962_496_000, 978_307_200, 994_075_199, 994_075_200, 4_102_444_799]
+ODD_TIMES = [
+    None, 0, 962_495_999, 962_496_000, 978_307_200, 994_075_199, 994_075_200, 4_102_444_799
+]
 
 ODD_TITLES = [
     None,
@@ -47,7 +49,9 @@ BAD_RATING_LINES = [
     "١::2::3::4",
     "9223372036854775808::2::3::4",
 ]
-ODD_RATING_LINES = [" 007 :: 2 :: 04.50 :: 5 ", "-9223372036854775808::2::-1::-5", "2::3::10::4102444800"]
+ODD_RATING_LINES = [
+    " 007 :: 2 :: 04.50 :: 5 ", "-9223372036854775808::2::-1::-5", "2::3::10::4102444800"
+]
 
 MOVIE_LINES = [
     "",
@@ -88,7 +92,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         rows = [rating(strangers) for _ in range(n)]
         return rows + rng.choices(rows, k=n // 20)
 
-    club = [(500 + user, 500 + item, 1.0 + (user * item) % 5, 5) for user in range(6) for item in range(5)]
+    club = [
+        (500 + user, 500 + item, 1.0 + (user * item) % 5, 5)
+        for user in range(6)
+        for item in range(5)
+    ]
     loners = [(600, 600, 2.0, None), (601, 2, 4.0, 7), (602, 602, None, 7)]
     ratings = table(3000, strangers=False) + club + loners + [(3, 2, 5.0, 12 * 10**8)] * 60
     rng.shuffle(ratings)
@@ -121,15 +129,26 @@ def _moment(seconds: int) -> datetime:
 def _movies(rng: random.Random) -> list[tuple]:
     listed = [item for item in [*ITEMS, 700, 701] if item % 17 != 16]
     titles = [f"Film {item} ({rng.randrange(1960, 2020)})" for item in listed]
-    genres = ["Drama"] + ["|".join(rng.sample(["Drama", "Comedy", "Space", "Ghost"], rng.randint(1, 2))) for _ in listed[1:]]
+    genres = ["Drama"] + [
+        "|".join(rng.sample(["Drama", "Comedy", "Space", "Ghost"], rng.randint(1, 2)))
+        for _ in listed[1:]
+    ]
     titles[5 : 5 + len(ODD_TITLES)] = ODD_TITLES
     genres[10 : 10 + len(ODD_GENRES)] = ODD_GENRES
     return list(zip(listed, titles, genres, strict=True))
 
 
 def _archives(lines: list[str]) -> list[tuple]:
-    movies = "\n".join([*MOVIE_LINES, "2::Once (1990)::Drama", "3::First::Space", "3::Again::Ghost"])
-    first = zipped({"a/ratings.dat": "\n".join(lines[::2]), "a/movies.dat": movies, "a/old_ratings.dat": "8::8::1::8"})
+    movies = "\n".join(
+        [*MOVIE_LINES, "2::Once (1990)::Drama", "3::First::Space", "3::Again::Ghost"]
+    )
+    first = zipped(
+        {
+            "a/ratings.dat": "\n".join(lines[::2]),
+            "a/movies.dat": movies,
+            "a/old_ratings.dat": "8::8::1::8",
+        }
+    )
     second = zipped({"ratings.dat": "\r\n".join(lines[1::2]) + "\r\n"})
     contents = [first, second, first[:-30], None, b"no zip"]
     return [(i, f"delivery-{i}.zip", content) for i, content in enumerate(contents)]
@@ -144,8 +163,12 @@ def _events(rng: random.Random, rating) -> list[tuple]:
         offset = rng.randrange(9) * 86_400 + rng.randrange(-3, 20) * 1800 + rng.choice([0, 0, 1])
         ts = None if rng.random() < 0.03 else FEED_START + offset
         received = _moment(offset + rng.choice([-5, 3, 3, 3, 900_000]))
-        events.append((event_id, user, item, kind, None if kind == "retract" else stars, ts, received))
-    flood = [(20_000 + i, USERS[i % 6], 4, "rate", 0.5, FEED_START + i, _moment(i)) for i in range(9)]
+        events.append(
+            (event_id, user, item, kind, None if kind == "retract" else stars, ts, received)
+        )
+    flood = [
+        (20_000 + i, USERS[i % 6], 4, "rate", 0.5, FEED_START + i, _moment(i)) for i in range(9)
+    ]
     events += flood + rng.choices(events, k=80)
     rng.shuffle(events)
     return events
@@ -155,7 +178,9 @@ def _changes(rng: random.Random) -> list[tuple]:
     changes = []
     for change_id in rng.sample(range(1000), 120):
         kind = rng.choice(["upsert", "upsert", "delete", "review"])
-        entry = (rng.choice(ODD_TITLES), rng.choice(ODD_GENRES)) if kind == "upsert" else (None, None)
+        entry = (None, None)
+        if kind == "upsert":
+            entry = (rng.choice(ODD_TITLES), rng.choice(ODD_GENRES))
         changes.append((change_id, rng.randrange(60, 110), kind, *entry, _moment(rng.randrange(4))))
     return changes
 

@@ -61,7 +61,9 @@ def test_unseen_keys_go_unscored_or_count_as_zero(train, held_out):
 
 
 def test_effects_can_be_fitted_around_a_given_mean(train):
-    assert effects_of(fit_effects(train, [ITEM], [1], mu=3.0), ITEM) == {10: 3 / 4, 20: 1 / 3, 30: -1 / 2}
+    assert effects_of(fit_effects(train, [ITEM], [1], mu=3.0), ITEM) == {
+        10: 3 / 4, 20: 1 / 3, 30: -1 / 2
+    }
 
 
 def test_shrinkages_must_make_sense(train):
@@ -73,7 +75,9 @@ def test_shrinkages_must_make_sense(train):
 
 def test_a_grid_takes_no_more_jobs_than_two_points(spark, odd_dir):
     sets = rated_sets(spark, odd_dir, TRAIN, TEST)
-    assert count_jobs(spark, lambda: tune(*sets)) == count_jobs(spark, lambda: tune(*sets, grid=[0, 1]))
+    assert count_jobs(spark, lambda: tune(*sets)) == count_jobs(
+        spark, lambda: tune(*sets, grid=[0, 1])
+    )
 
 
 @pytest.mark.parametrize(
@@ -123,7 +127,12 @@ def test_joint_effects_leave_nothing_to_refit(spark, odd_dir, at_any_size):
 
 
 def test_joint_effects_converge_for_closed_clubs(spark):
-    clubs = [(c * 20 + u, c * 20 + i, 2.0 + 2 * c, 0) for c in (0, 1) for u in range(15) for i in range(15)]
+    clubs = [
+        (c * 20 + u, c * 20 + i, 2.0 + 2 * c, 0)
+        for c in (0, 1)
+        for u in range(15)
+        for i in range(15)
+    ]
     ratings = frame(spark, clubs).coalesce(1)
     assert_jointly_optimal(ratings.toPandas(), fit_jointly(ratings).listing().toPandas())
 

@@ -28,14 +28,19 @@ def test_audience_sizes_are_close(spark, medium_dir):
 
 
 def test_a_large_audience_is_not_counted_twice_over_the_years(spark):
-    rows = spark.range(300_000).selectExpr("'A' AS genres", "int(id % 3) AS rating_year", "id DIV 3 AS user_id")
-    assert [row.approx_users for row in audience_sizes(rows).collect()] == pytest.approx([100_000] * 4, rel=0.05)
+    rows = spark.range(300_000).selectExpr(
+        "'A' AS genres", "int(id % 3) AS rating_year", "id DIV 3 AS user_id"
+    )
+    estimates = [row.approx_users for row in audience_sizes(rows).collect()]
+    assert estimates == pytest.approx([100_000] * 4, rel=0.05)
 
 
 def test_heavy_keys_stand_out_from_more_ids_than_the_sketch_holds(spark):
     user = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 ELSE id END AS user_id"
     rows = spark.range(600_000).selectExpr(user, "if(id % 3 = 0, -1, id) AS item_id")
-    found = {(row.term, row.key_id, row.n_total): row.approx_n for row in heavy_keys(rows).collect()}
+    found = {
+        (row.term, row.key_id, row.n_total): row.approx_n for row in heavy_keys(rows).collect()
+    }
     expected = {("user", -1, 600_000): 3000, ("item", -1, 600_000): 200_000}
     assert found == pytest.approx(expected, abs=300)
 
@@ -53,7 +58,8 @@ def test_heavy_keys_of_odd_rows(spark, odd_dir):
 
 
 def test_error_quantiles_are_close_in_rank(spark, medium_dir):
-    statement = f"WITH {BASELINE} SELECT genres, list_sort(list(abs(rating - pred0))) FROM base GROUP BY ALL"
+    statement = f"""WITH {BASELINE}
+        SELECT genres, list_sort(list(abs(rating - pred0))) FROM base GROUP BY ALL"""
     errors = dict(zip(*sql_result(medium_dir, statement).to_pydict().values(), strict=True))
     rows = reports.approx_error_quantiles(spark, medium_dir).collect()
     assert {row.genres: row.n for row in rows} == {key: len(own) for key, own in errors.items()}
@@ -67,7 +73,9 @@ def assert_near_the_normal_interval(interval, squares):
     rmse = math.sqrt(squares.mean())
     se = squares.std(ddof=1) / (2 * rmse * math.sqrt(len(squares)))
     assert (interval.n, interval.rmse) == pytest.approx((len(squares), rmse), abs=1e-9)
-    assert (interval.low, interval.high) == pytest.approx((rmse - 1.96 * se, rmse + 1.96 * se), abs=se)
+    assert (interval.low, interval.high) == pytest.approx(
+        (rmse - 1.96 * se, rmse + 1.96 * se), abs=se
+    )
 
 
 def test_bootstrap_agrees_with_the_normal_interval(spark, small_dir):
@@ -88,4 +96,6 @@ def test_bootstrap_draws_copies_apart_and_ignores_the_layout(spark):
 
 
 def test_bootstrap_without_rows(spark, empty_dir):
-    assert bag(reports.bootstrap_rmse_interval(spark, empty_dir)) == {(0, None, None, None, None): 1}
+    assert bag(reports.bootstrap_rmse_interval(spark, empty_dir)) == {
+        (0, None, None, None, None): 1
+    }

@@ -70,7 +70,9 @@ def test_whole_numbers_are_read_exactly(spark):
         "1" + "0" * 60 + "e-60": 1,
     }
     rejected = ["", ".", "x", "7.5", "1e-1", "e5", "1e", "1e19", "1e2147483647", "1e99999999999"]
-    rejected += ["9223372036854775808", "7." + "0" * 60 + "1", "\t7", "7\n", "٧", "NaN", "0x7", None]
+    rejected += [
+        "9223372036854775808", "7." + "0" * 60 + "1", "\t7", "7\n", "٧", "NaN", "0x7", None
+    ]
     expected |= dict.fromkeys(rejected)
     assert answers(spark, whole_number, expected, "string") == expected
 

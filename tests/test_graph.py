@@ -15,8 +15,12 @@ def test_long_chains_are_one_component_each(spark, at_any_size):
     chains = [users[:300], users[300:399], users[399:]]
     # Each user rates the item of their own id, and that of the user before.
     pairs = [(user, user) for user in users]
-    pairs += [(user, before) for chain in chains for before, user in zip(chain, chain[1:], strict=False)]
-    expected = {(min(chain), len(chain), len(chain), 2 * len(chain) - 1, 3.0): 1 for chain in chains}
+    pairs += [
+        (user, before) for chain in chains for before, user in zip(chain, chain[1:], strict=False)
+    ]
+    expected = {
+        (min(chain), len(chain), len(chain), 2 * len(chain) - 1, 3.0): 1 for chain in chains
+    }
     assert bag(rating_components(ratings_of(spark, pairs))) == expected
 
 

@@ -17,11 +17,20 @@ from reelfit.models.effects import fit_baseline
 from reelfit.operators.merging import MergedTable
 from reelfit.operators.sums import add_up
 from reelfit.plans import end_to_end, end_to_end_sql, loading, loading_sql
-from reelfit.sources.csv_splits import CSV, Splits, load_splits
+from reelfit.sources.csv_splits import Splits, csv_format, load_splits
 from reelfit.sources.store import Batch, IncompleteOutputError, Store
 from reelfit.sources.tables import RATING_COLUMNS, SCHEMAS, read_rated, read_table
 from reelfit.sources.text_files import read_text_files
-from tests.support import Stopped, assert_same_rows, bag, frame, sql_result, stopping, write_tables, zipped
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    bag,
+    frame,
+    sql_result,
+    stopping,
+    write_tables,
+    zipped,
+)
 
 
 def published_rows(spark, output):
@@ -37,7 +46,9 @@ def test_a_file_that_comes_again_adds_nothing(spark, tmp_path):
     load_ratings(read_text_files(spark, str(inbox)), output)
     (inbox / "b.dat").write_bytes(b"1::2::3.5::4\r\n\r\n")
     lines = load_ratings(read_text_files(spark, str(inbox)), output)
-    assert bag(lines, "status", "rating") == {("ok", 3.5): 3, ("field_count", None): 1, ("blank", None): 1}
+    assert bag(lines, "status", "rating") == {
+        ("ok", 3.5): 3, ("field_count", None): 1, ("blank", None): 1
+    }
     quarantine = Store(spark, output).read("quarantine")
     kept = bag(quarantine.withColumn("file", F.substring("file_name", -5, 5)), "file", "raw_line")
     assert kept == Counter([("a.dat", "nonsense"), ("b.dat", "")])
@@ -54,11 +65,14 @@ def test_movies_without_an_id_are_quarantined(spark, tmp_path):
 def test_unreadable_archives_are_listed_apart(spark, odd_dir, tmp_path):
     lines = loading.read_archive_lines(spark, odd_dir, str(tmp_path))
     assert set(bag(lines, "archive_id")) == {(0,), (1,)}
-    assert set(bag(Store(spark, str(tmp_path)).read("unreadable"), "archive_id")) == {(2,), (3,), (4,)}
+    unreadable = Store(spark, str(tmp_path)).read("unreadable")
+    assert set(bag(unreadable, "archive_id")) == {(2,), (3,), (4,)}
 
 
 def test_ratings_are_described_by_their_own_archive(spark):
-    first = {"x/ratings.dat": "1::7::4::5\n1::8::4::5\nbad", "movies.dat": "7.0::A::B\n7::Twice\n::?"}
+    first = {
+        "x/ratings.dat": "1::7::4::5\n1::8::4::5\nbad", "movies.dat": "7.0::A::B\n7::Twice\n::?"
+    }
     second = {"ratings.dat": "2::7::4::5", "old_ratings.dat": "3::7::4::5"}
     rows = [(1, "a.zip", zipped(first)), (2, "b.zip", zipped(second)), (3, "c.zip", None)]
     ratings, rejected = read_deliveries(frame(spark, rows, SCHEMAS["rating_archives"]))
@@ -79,8 +93,8 @@ def test_the_whole_study_from_zip_files(spark, small_dir, tmp_path):
     delivered, _ = read_deliveries(read_table(spark, small_dir, "rating_archives"))
     assert_same_rows(rows.select(*delivered.columns), delivered)
     splits = Splits.from_labelled(rows)
-    saved = Store(spark, f"{output}/splits", CSV)
-    assert_same_rows(saved.read("dev"), splits.dev)
+    saved = Store(spark, f"{output}/splits", csv_format())
+    assert_same_rows(saved.read("dev"), splits.dev.replace("NA", None))
     for key in ("user_id", "item_id"):
         assert set(bag(rows, key)) == set(bag(splits.train, key))
 
@@ -90,9 +104,10 @@ def test_the_whole_study_from_zip_files(spark, small_dir, tmp_path):
     # Genres differ between deliveries, so they have no catalogue to check the genre steps with.
     sets = (rows.select(*RATING_COLUMNS).collect() for rows in splits)
     tables = dict(zip(("ratings", "test_ratings", "validation_ratings"), sets, strict=True))
-    statement = f"FROM ({end_to_end_sql.LEADERBOARD_FROM_SAVED_SPLITS}) WHERE step NOT IN (6, 7, 12)"
+    without_genres = "step NOT IN (6, 7, 12)"
+    statement = f"FROM ({end_to_end_sql.LEADERBOARD_FROM_SAVED_SPLITS}) WHERE {without_genres}"
     expected = sql_result(write_tables(tmp_path / "sets", **tables), statement)
-    assert_same_rows(results.where("step NOT IN (6, 7, 12)"), expected)
+    assert_same_rows(results.where(without_genres), expected)
     published = published_rows(spark, output)
     assert [row["rmse"] for row in published] == [f"{row.rmse:#.5g}" for row in results.collect()]
     assert [row["step"] for row in published] == [str(step) for step in range(1, 14)]
@@ -122,7 +137,8 @@ def test_a_model_is_published_whole_or_not_at_all(spark, odd_dir, tmp_path):
 
     requests = read_table(spark, odd_dir, "score_requests")
     for _ in range(2):
-        assert score_requests(requests, folder, str(tmp_path / "scores")).count() == requests.count()
+        scores = score_requests(requests, folder, str(tmp_path / "scores"))
+        assert scores.count() == requests.count()
     next(Path(Store(spark, folder).paths("user_effects")[0]).glob("*.parquet")).unlink()
     with pytest.raises(IncompleteOutputError):
         score_requests(requests, folder, str(tmp_path / "scores"))
@@ -142,7 +158,9 @@ def test_refreshing_survives_overlaps_repeats_and_stops(spark, odd_dir, tmp_path
 
 
 def test_rating_events_merge_alike_in_any_order(spark, odd_dir, tmp_path):
-    table, events = CurrentRatings(spark, str(tmp_path)), read_table(spark, odd_dir, "rating_events")
+    table, events = CurrentRatings(spark, str(tmp_path)), read_table(
+        spark, odd_dir, "rating_events"
+    )
     table.apply(events.where("kind = 'retract'"))
     table.load(read_table(spark, odd_dir, "ratings"))
     before = bag(table.read())
@@ -159,13 +177,17 @@ def test_catalogue_edits_merge_alike_in_any_order(spark, odd_dir, tmp_path):
     table.load(read_table(spark, odd_dir, "movies"))
     for log in (changes, changes.where("kind = 'upsert'"), changes):
         table.apply(log)
-    assert_same_rows(table.read(), sql_result(odd_dir, loading_sql.MERGE_MOVIE_CHANGES).drop("status"))
+    assert_same_rows(
+        table.read(), sql_result(odd_dir, loading_sql.MERGE_MOVIE_CHANGES).drop("status")
+    )
 
 
 def test_a_merged_table_is_compacted_and_counts_each_batch_once(spark, tmp_path):
     table = MergedTable(Store(spark, str(tmp_path)), "counts", ["key"], add_up, most_parts=3)
     for number in [0, 1, 1, 2, 3, 4, 2, 5, 6, 7]:
-        table.apply(frame(spark, [(None, 1), (number % 2, 1)], "key int, n bigint"), Batch("test", number))
+        table.apply(
+            frame(spark, [(None, 1), (number % 2, 1)], "key int, n bigint"), Batch("test", number)
+        )
         assert len(table.store.paths("counts")) <= 3
     assert dict(table.read().collect()) == {None: 8, 0: 4, 1: 4}
 

@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the rows that DuckDB gives."""
 
+import math
 from importlib import import_module
 
 import pytest
@@ -41,3 +42,18 @@ def test_on_empty_tables(check, empty_dir):
 @pytest.mark.exhaustive
 def test_without_a_history(check, no_history_dir):
     check(no_history_dir)
+
+
+@pytest.mark.exhaustive
+def test_when_all_ratings_are_equal(check, constant_dir):
+    check(constant_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("folder", ["empty_dir", "no_history_dir", "constant_dir", "odd_dir"])
+@pytest.mark.parametrize("query", [q for q in all_queries().values() if not statement_of(q)])
+def test_the_other_queries_give_finite_numbers(spark, request, query, folder):
+    if folder == "odd_dir":
+        request.getfixturevalue("as_if_large")
+    rows = query(spark, request.getfixturevalue(folder)).collect()
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))

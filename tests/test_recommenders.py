@@ -39,7 +39,11 @@ def test_lists_are_exact_for_users_who_have_seen_nearly_everything(spark, at_any
     } | {user: set(rng.sample(range(300), 280 + user)) for user in range(7, 15)}
     lists = first_unseen(
         Lookup.of(frame(spark, [(user,) for user in seen], "user_id bigint"), "user_id"),
-        frame(spark, [(u, i) for u in seen for i in [*seen[u], 777]] * 2, "user_id bigint, item_id bigint"),
+        frame(
+            spark,
+            [(u, i) for u in seen for i in [*seen[u], 777]] * 2,
+            "user_id bigint, item_id bigint",
+        ),
         spark.range(300).toDF("item_id"),
         ["item_id"],
     )
@@ -50,7 +54,9 @@ def test_lists_are_exact_for_users_who_have_seen_nearly_everything(spark, at_any
     }
 
 
-def test_neighborhoods_do_not_depend_on_tiles_shards_or_oversized_users(spark, odd_dir, at_any_size):
+def test_neighborhoods_do_not_depend_on_tiles_shards_or_oversized_users(
+    spark, odd_dir, at_any_size
+):
     train = read_rated(spark, odd_dir)
     fitted = fit_neighborhoods(fit_baseline(train), train, block_items=20)
     assert_same_rows(fitted.most_similar(), sql_result(odd_dir, recommendations_sql.SIMILAR_MOVIES))
@@ -75,9 +81,12 @@ def test_factors_beat_the_baseline_on_held_out_ratings(spark, medium_dir):
     assert len(predictions) == held_out_pairs(spark, medium_dir).count()
     train, test = (read_rated(spark, medium_dir, name).toPandas() for name in ("ratings", TEST))
     scored = test.merge(predictions, on=PAIR, validate="many_to_one")
-    errors = scored[["pred", "baseline_pred"]].sub(scored.rating, axis=0).pow(2).mean(skipna=False) ** 0.5
-    assert errors.pred <= 0.98 * errors.baseline_pred
-    cold = predictions[~(predictions.user_id.isin(train.user_id) & predictions.item_id.isin(train.item_id))]
+    errors = scored[["pred", "baseline_pred"]].sub(scored.rating, axis=0)
+    rmse = errors.pow(2).mean(skipna=False) ** 0.5
+    assert rmse.pred <= 0.98 * rmse.baseline_pred
+    cold = predictions[
+        ~(predictions.user_id.isin(train.user_id) & predictions.item_id.isin(train.item_id))
+    ]
     assert len(cold) > 0
     assert (cold.pred == cold.baseline_pred).all()
 
@@ -93,7 +102,9 @@ def test_factor_lists_equal_scoring_every_candidate(spark, odd_dir):
     expected = unseen.groupby("user_id").nlargest(10)
     lists = lists.sort_values(["user_id", "place"])
     assert lists.score.to_numpy() == pytest.approx(expected.to_numpy())
-    assert lists.score.to_numpy() == pytest.approx(unseen[pd.MultiIndex.from_frame(lists[PAIR])].to_numpy())
+    assert lists.score.to_numpy() == pytest.approx(
+        unseen[pd.MultiIndex.from_frame(lists[PAIR])].to_numpy()
+    )
 
 
 def test_factor_lists_are_personal_and_far_better_than_chance(spark, small_dir):
@@ -106,7 +117,9 @@ def test_factor_lists_are_personal_and_far_better_than_chance(spark, small_dir):
     for user, item, is_hit in lists[[*PAIR, "is_hit"]].itertuples(index=False):
         assert item in pool - seen[user]
         assert is_hit == (item in liked.get(user, ()))
-    by_chance = sum(10 * len(liked.get(u, set()) & (pool - seen[u])) / len(pool - seen[u]) for u in seen.index)
+    by_chance = sum(
+        10 * len(liked.get(u, set()) & (pool - seen[u])) / len(pool - seen[u]) for u in seen.index
+    )
     assert lists.is_hit.sum() >= 5 * by_chance
     both = lists.merge(lists, on="user_id").query("place_x < place_y")
     ahead = set(zip(both.item_id_x, both.item_id_y, strict=True))
@@ -117,10 +130,14 @@ def test_factor_lists_are_personal_and_far_better_than_chance(spark, small_dir):
 def test_prior_effects_equal_the_ridge_solution(spark, request, folder):
     folder = request.getfixturevalue(folder)
     movies = read_table(spark, folder, "movies").toPandas()
-    rows = movies.merge(recommendations.cold_start_item_effects(spark, folder).toPandas(), validate="1:1")
+    rows = movies.merge(
+        recommendations.cold_start_item_effects(spark, folder).toPandas(), validate="1:1"
+    )
     assert len(rows) == len(movies)
     tags = [
-        genres_of(genres) | {("decade", d) for d in re.findall(r"\(([0-9]{3})[0-9]\)\Z", title or "")}
+        genres_of(genres) | {
+            ("decade", d) for d in re.findall(r"\(([0-9]{3})[0-9]\)\Z", title or "")
+        }
         for title, genres in zip(rows.title, rows.genres, strict=True)
     ]
     names = list(set().union(*tags))
@@ -140,7 +157,9 @@ def test_prior_effects_are_zero_without_ratings(spark, no_history_dir):
 def test_like_probabilities_beat_the_base_rate(spark, request, folder):
     folder = request.getfixturevalue(folder)
     chances = recommendations.like_probability(spark, folder).toPandas()
-    scored = read_rated(spark, folder, TEST).toPandas().merge(chances, on=PAIR, validate="many_to_one")
+    scored = read_rated(spark, folder, TEST).toPandas().merge(
+        chances, on=PAIR, validate="many_to_one"
+    )
     liked = scored.rating >= 4
 
     def log_loss(chance):
@@ -161,9 +180,12 @@ def test_like_probabilities_stay_inside_the_unit_interval(spark, ratings):
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
 def test_segments_hold_the_users_nearest_to_their_means(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    segments = recommendations.taste_segments(spark, folder).toPandas().set_index("user_id").sort_index()
+    segments = recommendations.taste_segments(spark, folder).toPandas()
+    segments = segments.set_index("user_id").sort_index()
     movies = read_table(spark, folder, "movies").toPandas()
-    flags = pd.DataFrame([dict.fromkeys(genres_of(text), 1.0) for text in movies.genres], movies.item_id)
+    flags = pd.DataFrame(
+        [dict.fromkeys(genres_of(text), 1.0) for text in movies.genres], movies.item_id
+    )
     pairs = read_rated(spark, folder).select(PAIR).distinct().toPandas()
     per_user = pairs.join(flags.dropna(how="all").fillna(0), "item_id", "inner").groupby("user_id")
     profiles = per_user[list(flags.columns)].mean()
@@ -171,7 +193,9 @@ def test_segments_hold_the_users_nearest_to_their_means(spark, request, folder):
     assert set(segments.segment) == set(range(8))
     means = profiles.groupby(segments.segment).mean().to_numpy()
     distances = ((profiles.to_numpy()[:, None] - means) ** 2).sum(axis=2)
-    assert segments.distance.to_numpy() == pytest.approx(distances[range(len(segments)), segments.segment])
+    assert segments.distance.to_numpy() == pytest.approx(
+        distances[range(len(segments)), segments.segment]
+    )
     assert (distances.argmin(axis=1) == segments.segment).mean() >= 0.95
     assert segments.distance.sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).sum().sum()
 

@@ -1,4 +1,4 @@
-"""Joins, sums, ranks and quantiles give the same rows whether or not a key is too hot for a task."""
+"""Joins, sums, ranks and quantiles are the same whether or not a key is too hot for a task."""
 
 import random
 from collections import Counter
@@ -39,7 +39,9 @@ def test_lookup_joins_like_a_null_safe_join(spark, skewed, at_any_size, how, ent
 
 
 def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, skewed):
-    texts = frame(spark, [(1, "x" * 5000, ["y" * 5000])], "key bigint, text string, list array<string>")
+    texts = frame(
+        spark, [(1, "x" * 5000, ["y" * 5000])], "key bigint, text string, list array<string>"
+    )
     lookup = Lookup.of(texts, "key")
     with temporary_settings(spark, {BROADCAST_BYTES: "1000"}):
         assert not lookup.select("text").is_small
@@ -61,7 +63,9 @@ def test_gathering_keeps_only_hot_keys_apart(skewed, as_if_large):
     doubled = skewed.union(skewed)
     gathered = HotKeys.of(doubled, ["key"]).gather(doubled)
     assert bag(gathered) == bag(doubled)
-    tasks = Counter(key for key, _ in bag(gathered.select("key", F.spark_partition_id().alias("task"))))
+    tasks = Counter(
+        key for key, _ in bag(gathered.select("key", F.spark_partition_id().alias("task")))
+    )
     assert {key for key, n in tasks.items() if n > 1} == {7, None}
 
 

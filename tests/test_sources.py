@@ -7,14 +7,21 @@ from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelfit.sources.archives import read_zip_files, unpack_archives
-from reelfit.sources.csv_splits import CSV, Splits, load_splits, read_split_files, save_splits
-from reelfit.sources.scratch import SHARED_FOLDER, shared_folder
+from reelfit.sources.csv_splits import (
+    Splits,
+    csv_format,
+    load_splits,
+    read_split_files,
+    save_splits,
+)
+from reelfit.sources.scratch import SHARED_FOLDER, removing_staged_tables, shared_folder, stage
 from reelfit.sources.store import Batch, IncompleteOutputError, Store
 from reelfit.sources.tables import ENRICHED_RATINGS, SCHEMAS
 from tests.support import assert_same_rows, bag, frame, zipped
@@ -93,9 +100,13 @@ def test_a_folder_of_zip_files_reads_like_the_table(spark, tmp_path):
     assert unreadable.isEmpty()
 
 
-def save_texts(spark, folder, pairs):
-    rows = frame(spark, [(i, 2, 0.1 + 0.2, None, *texts, NEW_YEAR) for i, texts in enumerate(pairs)], ENRICHED_RATINGS)
-    save_splits(Splits(rows.coalesce(1), rows.limit(0), rows.limit(0)), str(folder))
+def save_texts(spark, folder, pairs, **options):
+    rows = frame(
+        spark,
+        [(i, 2, 0.1 + 0.2, None, *texts, NEW_YEAR) for i, texts in enumerate(pairs)],
+        ENRICHED_RATINGS,
+    )
+    save_splits(Splits(rows.coalesce(1), rows.limit(0), rows.limit(0)), str(folder), **options)
     return rows
 
 
@@ -108,24 +119,34 @@ def test_csv_files_follow_the_convention(spark, tmp_path):
     ]
 
 
-def test_any_text_survives_csv(spark, tmp_path):
+@pytest.mark.parametrize("null_text", ["NA", ""])
+def test_any_text_survives_csv(spark, tmp_path, null_text):
     rng = random.Random(1)
     alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "é", "🎬", "\0", "﻿", " ", "'"]
-    texts = ["".join(rng.choices(alphabet, k=rng.randrange(6))) for _ in range(8000)] + ["x" * 50_000] * 2
-    rows = save_texts(spark, tmp_path, zip(texts[::2], texts[1::2], strict=True))
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(6))) for _ in range(8000)]
+    texts += ["x" * 50_000, None, "NA", " NA"]
+    rows = save_texts(
+        spark, tmp_path, zip(texts[::2], texts[1::2], strict=True), null_text=null_text
+    )
+    if null_text:
+        rows = rows.replace(null_text, None)
     assert_same_rows(load_splits(spark, str(tmp_path)).train, rows)
 
 
 def test_saving_again_replaces_all_four_sets(spark, tmp_path):
     save_texts(spark, tmp_path, [("old", "")] * 3)
     save_texts(spark, tmp_path, [("new", "")])
-    assert bag(load_splits(spark, str(tmp_path)).labelled(), "split", "title") == {("train", "new"): 1}
-    assert bag(Store(spark, str(tmp_path), CSV).read("dev"), "title") == {("new",): 1}
+    loaded = load_splits(spark, str(tmp_path)).labelled()
+    assert bag(loaded, "split", "title") == {("train", "new"): 1}
+    assert bag(Store(spark, str(tmp_path), csv_format()).read("dev"), "title") == {("new",): 1}
 
 
 def test_split_files_of_another_tool_are_read_by_position(spark, tmp_path):
     for name in Splits._fields:
-        lines = ["who,what,stars,when,title,genres,date", f'1,2,3.5,4,"{name}, The",NA,2001-01-01T00:00:00Z']
+        lines = [
+            "who,what,stars,when,title,genres,date",
+            f'1,2,3.5,4,"{name}, The",NA,2001-01-01T00:00:00Z',
+        ]
         (tmp_path / f"{name}.csv").write_bytes("\r\n".join(lines).encode() + b"\r\n")
     expected = frame(spark, [(1, 2, 3.5, 4, "test, The", None, NEW_YEAR)], ENRICHED_RATINGS)
     assert_same_rows(read_split_files(spark, str(tmp_path)).test, expected)
@@ -167,6 +188,15 @@ def test_a_table_that_lost_a_file_is_refused(spark, tmp_path):
         store.read("a")
 
 
+def test_only_tables_staged_within_a_block_are_removed(spark):
+    before = stage(spark.range(3))
+    with removing_staged_tables(spark):
+        (file,) = stage(before.coalesce(1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+    assert before.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -116,4 +116,6 @@ def test_coverage_is_tested_once_and_per_key(spark):
 def test_a_wrong_split_is_refused(spark, labelled, complaint):
     pair = "user_id bigint, item_id bigint"
     with pytest.raises(SplitError, match=complaint):
-        validate_split(frame(spark, [(1, 1), (2, 1)], pair), frame(spark, labelled, f"{pair}, split string"))
+        validate_split(
+            frame(spark, [(1, 1), (2, 1)], pair), frame(spark, labelled, f"{pair}, split string")
+        )

@@ -11,6 +11,7 @@ from reelfit.plans import all_queries, live_sql
 from reelfit.sources.tables import MOVIES, SCHEMAS, stream_table
 from reelfit.sources.text_files import stream_text_files
 from reelfit.streaming.activity import RatingSessions
+from reelfit.streaming.effects import LiveItemEffects
 from reelfit.streaming.tables import RatingIngest
 from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_same_rows, bag, frame, sql_result, stopping
@@ -46,6 +47,13 @@ def test_a_stream_resumes_with_nothing_lost_or_doubled(spark, odd_dir, tmp_path,
     assert_same_rows(run_after_delivering(2), sql_result(odd_dir, getattr(live_sql, name.upper())))
 
 
+def test_a_job_has_a_result_before_any_file_has_come(spark, tmp_path):
+    (tmp_path / "rating_events.parquet").mkdir()
+    job = LiveItemEffects(spark, str(tmp_path / "job"), frame(spark, [(1, 7, 4.0, 0)]))
+    effects = job.catch_up(stream_table(spark, str(tmp_path), "rating_events"))
+    assert bag(effects) == {(7, 1, 0, 0.0, 4.0): 1}
+
+
 def test_a_late_event_joins_two_sittings(spark, tmp_path):
     job = RatingSessions(spark, str(tmp_path / "job"))
 
