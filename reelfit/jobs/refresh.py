@@ -32,8 +32,9 @@ def start_model(history: DataFrame, folder: str, lam: float = DEFAULT_LAM) -> No
 def refresh_model(events: DataFrame, folder: str) -> None:
     """Add each rating event as one more training row. Events taken in before are skipped."""
     store = Store(events.sparkSession, folder)
-    rated = events.where(IS_RATING).select("event_id", "user_id", "item_id", "rating").distinct()
-    fresh = stage(rated.join(store.read("event_ids"), "event_id", "left_anti"))
+    rated = events.where(IS_RATING).select("event_id", "user_id", "item_id", "rating")
+    known = Lookup.of(store.read("event_ids"), "event_id").for_keys_of(rated)
+    fresh = stage(known.join(rated, "left_anti").distinct())
     if not fresh.isEmpty():
         _take_in(store, fresh, None, store.details()["lam"])
 

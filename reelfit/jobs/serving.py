@@ -61,7 +61,7 @@ def score_requests(requests: DataFrame, model_folder: str, output: str) -> DataF
     spark = requests.sparkSession
     item, user = F.col(ITEM.n).isNotNull(), F.col(USER.n).isNotNull()
     basis = F.when(item & user, "both").when(item, "item").when(user, "user").otherwise("none")
-    scored = load_model(spark, model_folder).predict(requests)
+    scored = load_model(spark, model_folder).for_keys_of(requests).predict(requests)
     scores = scored.select("request_id", "user_id", "item_id", "pred", basis.alias("basis"))
     store = Store(spark, output)
     store.commit(replace={"scores": scores})

@@ -13,12 +13,13 @@ more calls into the JVM than running a small job does.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numbers import double, sql_double
+from reelfit.operators.enrich import catalogue
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.skew import HotKeys
 from reelfit.operators.sums import stack, sum_by_key, worth_gathering
@@ -31,10 +32,14 @@ DEFAULT_LAM = 3.0
 
 @dataclass(frozen=True)
 class Term:
-    """One kind of effect. `name` prefixes its columns; each value of `keys` gets an effect."""
+    """One kind of effect. `name` prefixes its columns; each value of `keys` gets an effect.
+
+    The keys are columns of the rows, unless a `source` is given to look them up in.
+    """
 
     name: str
     keys: tuple[str, ...]
+    source: Lookup | None = field(default=None, compare=False)
 
     @property
     def n(self) -> str:
@@ -48,7 +53,17 @@ class Term:
 
     def within(self, column: str) -> "Term":
         """The same term, fitted apart for each value of `column`."""
-        return Term(self.name, (column, *self.keys))
+        return replace(self, keys=(column, *self.keys))
+
+    def from_catalogue(self, movies: DataFrame) -> "Term":
+        """The same term with keys from a row's movie. Only passes that need them pay the join."""
+        return replace(self, source=catalogue(movies, *self.keys))
+
+    def with_keys(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the term's keys."""
+        if self.source is None or {*self.keys} <= {*rows.columns}:
+            return rows
+        return self.source.join(rows)
 
 
 ITEM = Term("item", ("item_id",))
@@ -97,6 +112,7 @@ class EffectModel:
         columns = {lam: f"_sum_{index}" for index, lam in enumerate(self.lams)}
         residuals = {name: f"rating - {self.prediction(lam)}" for lam, name in columns.items()}
         sums = {term.n: "1", **further_sums, **residuals}
+        train = term.with_keys(train)
         rows = self.attach(train)
         reshuffled = not all(fitted.lookup.is_small for fitted in self.terms.values())
         if term.is_personal and worth_gathering(
@@ -126,6 +142,14 @@ class EffectModel:
         """This model without its other terms."""
         return replace(self, terms={term: self.terms[term] for term in terms})
 
+    def for_keys_of(self, rows: DataFrame) -> "EffectModel":
+        """This model with its large tables cut down to what a small batch of `rows` needs."""
+        terms = {
+            term: replace(fitted, lookup=fitted.lookup.for_keys_of(term.with_keys(rows)))
+            for term, fitted in self.terms.items()
+        }
+        return replace(self, terms=terms)
+
     def at(self, *lams: float) -> "EffectModel":
         """This model at some of its shrinkages. It has narrower tables and its own formulas."""
         lams, terms = tuple(dict.fromkeys(lams)), {}
@@ -170,6 +194,8 @@ class EffectModel:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Join every term's table to `rows`, so that the model's formulas can be used on them."""
+        for term in self.terms:
+            rows = term.with_keys(rows)
         return attach(rows, *(fitted.lookup for fitted in self.terms.values()))
 
     def predict(self, rows: DataFrame, *, unseen_as_zero: bool = True) -> DataFrame:
@@ -221,7 +247,8 @@ def fit_effects(
 ) -> EffectModel:
     """Fit `terms` in order at each of `lams`, around the training mean unless `mu` is given."""
     first, *later = terms
-    model = EffectModel.from_totals(first, rating_totals(train, *first.keys), lams, mu)
+    totals = rating_totals(first.with_keys(train), *first.keys)
+    model = EffectModel.from_totals(first, totals, lams, mu)
     for term in later:
         model = model.extend(train, term)
     return model

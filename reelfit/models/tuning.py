@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.numbers import sql_double
 from reelfit.models.effects import (
-    GENRES,
     ITEM,
     USER,
     EffectModel,
@@ -139,7 +138,11 @@ def last_term_support_errors(
 
 
 def min_support_errors(
-    train: DataFrame, held_out: DataFrame, user_mins: Sequence[int], genre_mins: Sequence[int]
+    train: DataFrame,
+    held_out: DataFrame,
+    genres: Term,
+    user_mins: Sequence[int],
+    genre_mins: Sequence[int],
 ) -> DataFrame:
     """The error of plain item, user and genres effects for each pair of least supports.
 
@@ -152,12 +155,12 @@ def min_support_errors(
         least: f"{item_only} + {model.effect(USER, min_n=least)}" for least in user_mins
     }
     left_over = {f"left_over_{least}": f"rating - ({sql})" for least, sql in before_genres.items()}
-    model = model.extend(train, GENRES, **left_over)
+    model = model.extend(train, genres, **left_over)
     candidates = [
         Candidate(
             {"user_min": user_min, "genre_min": genre_min},
             f"{before_genres[user_min]}"
-            f" + if(genres_n >= {genre_min}, left_over_{user_min} / genres_n, 0D)",
+            f" + if({genres.n} >= {genre_min}, left_over_{user_min} / {genres.n}, 0D)",
         )
         for user_min, genre_min in product(user_mins, genre_mins)
     ]

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.operators.lookup import Lookup, attach
+from reelfit.operators.sums import stack, sum_by_key
 from reelfit.session import concurrently, slice_rows
 from reelfit.sources.scratch import checkpoint, stage
 
-_SIDES = ("user", "item")
+# Items come first: there are fewer of them, so their joins are the cheaper filter.
+_SIDES = ("item", "user")
 
 # A node with less than this multiple of the needed support may well lose it.
 _AT_RISK_MULTIPLE = 4
@@ -22,16 +24,16 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     """Per connected component: its least user as `component_id`, its sizes and its mean rating.
 
     Each item first merges into its least user, and each user into the least of those. That takes
-    three passes over the ratings and usually leaves very few links.
+    two passes over the ratings and usually leaves very few links.
     """
     items = Lookup.build(ratings.groupBy("item_id").agg(F.min("user_id").alias("hub")), "item_id")
-    with_hub = items.join(ratings)
-    totals = ("min(hub) AS node", "count(*) AS n", "sum(rating) AS total")
-    users = Lookup.build(with_hub.groupBy("user_id").agg(*map(F.expr, totals)), "user_id")
-    links = users.select("node").join(with_hub, probe=ratings).selectExpr("node", "hub AS other")
-    members = users.table.unionByName(
-        items.table.withColumnRenamed("hub", "node"), allowMissingColumns=True
+    visits = stage(
+        sum_by_key(items.join(ratings), ["user_id", "hub"], {"n": "1", "total": "rating"})
     )
+    totals = ("min(hub) AS node", "sum(n) AS n", "sum(total) AS total")
+    users = Lookup.build(visits.groupBy("user_id").agg(*map(F.expr, totals)), "user_id")
+    links = users.select("node").join(visits).selectExpr("node", "hub AS other")
+    members = stack(users.table, items.table.withColumnRenamed("hub", "node"))
     return (
         component_roots(links)
         .join(members)
@@ -85,43 +87,44 @@ def support_core(ratings: DataFrame, min_support: int = 5) -> DataFrame:
     next, in a chain of any length. Such chains run through nodes that are barely supported, so each
     pass hands the few pairs among those to tasks that follow a chain to its end.
     """
-    spark = ratings.sparkSession
-    all_pairs = stage(ratings.select("user_id", "item_id").distinct())
-    pairs, dropped = all_pairs, None
-
-    def supports_of(side: str) -> Lookup:
-        support = f"{side}_support"
-        counted = pairs.groupBy(f"{side}_id").agg(F.count("*").alias(support))
-        return Lookup.build(counted, f"{side}_id", n_weak=f"count_if({support} < {min_support})")
-
-    def without_dropped(rows: DataFrame, side: str) -> DataFrame:
-        ids = dropped.select(f"{side}_id").dropna()
-        return Lookup.of(ids, f"{side}_id").join(rows, "left_anti", probe=all_pairs)
-
+    pairs = stored = stage(ratings.select("user_id", "item_id").distinct())
+    dropped: list[DataFrame] = []
     while True:
-        supports = concurrently(spark, *(partial(supports_of, side) for side in _SIDES))
+        count_sides = (partial(_supports, pairs, side, min_support) for side in _SIDES)
+        supports = concurrently(ratings.sparkSession, *count_sides)
         if not any(support.totals["n_weak"] for support in supports):
-            core = attach(pairs, *supports, probe=all_pairs)
+            core = attach(pairs, *supports)
             return core.select("user_id", "item_id", "user_support", "item_support")
-        fallen = _fall_in_chains(pairs, supports, min_support)
-        for side, support in zip(_SIDES, supports, strict=True):
-            weak = support.table.where(f"{side}_support < {min_support}").select(f"{side}_id")
-            fallen = fallen.unionByName(weak, allowMissingColumns=True)
-        dropped = checkpoint(fallen if dropped is None else fallen.unionByName(dropped).distinct())
-        pairs = without_dropped(without_dropped(all_pairs, "item"), "user")
-
-
-def _fall_in_chains(pairs: DataFrame, supports: list[Lookup], min_support: int) -> DataFrame:
-    """Users and items, one per row, that are sure to end below the least support."""
-    at_risk = pairs
+        dropped = [
+            checkpoint(stack(*dropped, _sure_to_fall(pairs, supports, min_support)).distinct())
+        ]
+        users, items = (Lookup.of(dropped[0].select(key).dropna(), key) for key in stored.columns)
+        pairs = users.join(items.join(stored, "left_anti"), "left_anti", probe=stored)
+        # Few dropped nodes are just filtered out in every pass; many are worth a new table.
+        if not (users.is_small and items.is_small):
+            pairs = stored = stage(pairs.select(*stored.columns))
+            dropped = []
+
+
+def _supports(pairs: DataFrame, side: str, min_support: int) -> Lookup:
+    support = f"{side}_support"
+    counted = pairs.groupBy(f"{side}_id").agg(F.count("*").alias(support))
+    return Lookup.build(counted, f"{side}_id", n_weak=f"count_if({support} < {min_support})")
+
+
+def _sure_to_fall(pairs: DataFrame, supports: list[Lookup], min_support: int) -> DataFrame:
+    """Users and items, one per row, that are below the least support or bound to end there."""
+    at_risk, weak = pairs, []
     for side, support in zip(_SIDES, supports, strict=True):
+        weak.append(support.table.where(f"{side}_support < {min_support}").select(f"{side}_id"))
         barely = support.table.where(f"{side}_support < {_AT_RISK_MULTIPLE * min_support}")
         at_risk = Lookup.of(barely, f"{side}_id").join(at_risk, "inner")
     at_risk = checkpoint(at_risk)
     tasks = at_risk.count() // slice_rows(pairs.sparkSession) + 1
-    return at_risk.repartition(tasks, "user_id").mapInArrow(
+    in_chains = at_risk.repartition(tasks, "user_id").mapInArrow(
         partial(_peel, min_support=min_support), "user_id long, item_id long"
     )
+    return stack(*weak, in_chains)
 
 
 def _peel(batches: Iterator[pa.RecordBatch], min_support: int) -> Iterator[pa.RecordBatch]:
@@ -136,7 +139,7 @@ def _peel(batches: Iterator[pa.RecordBatch], min_support: int) -> Iterator[pa.Re
     for side in _SIDES:
         ids, first, node = np.unique(pairs[f"{side}_id"], return_index=True, return_inverse=True)
         sides.append((ids, node, pairs[f"{side}_support"].to_numpy()[first]))
-    (user_ids, user, user_support), (item_ids, item, item_support) = sides
+    (item_ids, item, item_support), (user_ids, user, user_support) = sides
     while (lost := (user_support[user] < min_support) | (item_support[item] < min_support)).any():
         np.subtract.at(user_support, user[lost], 1)
         np.subtract.at(item_support, item[lost], 1)

@@ -94,6 +94,18 @@ class Lookup:
         table = self.table.where(F.col(key).isNotNull())
         return replace(self, table=table, keys=(key,), has_null_key=False)
 
+    def for_keys_of(self, rows: DataFrame) -> "Lookup":
+        """A lookup that serves just `rows`, for when they are few and the table is large.
+
+        The table is then only scanned for their keys instead of being shuffled to meet them.
+        """
+        if self.is_small:
+            return self
+        wanted = Lookup.of(rows.select(*self.keys), *self.keys)
+        if not wanted.is_small:
+            return self
+        return Lookup.build(wanted.join(self.table, "left_semi"), *self.keys)
+
     def join(self, rows: DataFrame, how: str = "left", probe: DataFrame | None = None) -> DataFrame:
         """Join `rows` with the table: 'left', 'inner', 'left_semi' or 'left_anti'.
 

@@ -1,6 +1,6 @@
 """Stored tables that take in changes batch by batch, and the rules by which changes win."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.ranking import top_per_group
-from reelfit.operators.sums import one_row
+from reelfit.operators.sums import one_row, stack
 from reelfit.sources.store import Batch, Store
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -16,6 +16,9 @@ Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 # An event that gives a rating.
 IS_RATING = "kind = 'rate' AND rating IS NOT NULL"
 
+# A table's first part is rewritten once the changes to it have reached this share of its size.
+_REWRITE_SHARE = 0.25
+
 
 def keep_greatest(*order: str) -> Merge:
     """A merge that keeps the row with the greatest `order` columns; null is the least."""
@@ -30,9 +33,9 @@ def keep_greatest(*order: str) -> Merge:
 class MergedTable:
     """A stored table with one row per key.
 
-    A batch writes only its own changes, and readers merge them with the rows that they touch. Now
-    and then a batch rewrites the table as one part. `merge` must not care how rows are ordered or
-    grouped, which also makes the table independent of batch cuts and late arrivals.
+    A batch writes only its own changes, and readers merge them with the rows that they touch. When
+    there are `most_parts` parts, a batch makes them fewer. `merge` must not care how rows are
+    ordered or grouped, which also makes the table independent of batch cuts and late arrivals.
     """
 
     store: Store
@@ -41,25 +44,19 @@ class MergedTable:
     merge: Merge
     most_parts: int = 16
 
-    def apply(
-        self,
-        changes: DataFrame,
-        batch: Batch | None = None,
-        also_append: Mapping[str, DataFrame] | None = None,
-    ) -> None:
-        """Take in `changes`, unless they are a `batch` that has been applied before.
-
-        Rows for other tables of the store can be committed in the same step.
-        """
+    def apply(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Take in `changes`, unless they are a `batch` that has been applied before."""
         if batch is not None and self.store.has_applied(batch):
             return
-        replace, append = {}, dict(also_append or {})
-        if len(self.store.paths(self.name)) < self.most_parts:
-            append[self.name] = self.merge(changes, self.keys)
-        else:
-            everything = self.store.read(self.name).unionByName(changes)
-            replace[self.name] = self.merge(everything, self.keys)
-        self.store.commit(replace=replace, append=append, batch=batch)
+        sizes = self.store.sizes(self.name)
+        if len(sizes) < max(self.most_parts, 2):
+            self.store.commit(append={self.name: self.merge(changes, self.keys)}, batch=batch)
+            return
+        base, earlier = self.store.read_first_and_later(self.name)
+        keep_base = sum(sizes[1:]) < _REWRITE_SHARE * sizes[0]
+        rows = stack(earlier, changes) if keep_base else stack(base, earlier, changes)
+        compacted = {self.name: self.merge(rows, self.keys)}
+        self.store.commit(replace=compacted, keep_first=keep_base, batch=batch)
 
     def read(self) -> DataFrame:
         """The table after the last complete batch."""

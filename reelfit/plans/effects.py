@@ -7,8 +7,8 @@ from reelfit.models.diagnostics import variance_by_term
 from reelfit.models.effects import DEFAULT_LAM, GENRES, ITEM, USER, YEAR, Term, fit_effects
 from reelfit.models.refits import fit_jointly, fit_medians
 from reelfit.models.study import COMMON_GENRES_ROWS, SUPERUSER_ROWS
-from reelfit.operators.enrich import catalogue, with_rating_year
-from reelfit.plans.inputs import TEST, TRAIN, baseline, described_sets
+from reelfit.operators.enrich import with_rating_year
+from reelfit.plans.inputs import TEST, baseline, described, genres_term
 from reelfit.sources.tables import RATING_COLUMNS, read_rated, read_table
 
 
@@ -34,8 +34,7 @@ def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each genre combination adds beyond movies and users, and whether it is common."""
-    (train,) = described_sets(spark, data_dir, "genres", TRAIN)
-    model = fit_effects(train, [ITEM, USER, GENRES])
+    model = fit_effects(read_rated(spark, data_dir), [ITEM, USER, genres_term(spark, data_dir)])
     return model.table(GENRES, is_supported=f"{GENRES.n} >= {COMMON_GENRES_ROWS}")
 
 
@@ -49,11 +48,8 @@ def year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every test row with each effect's share; null where a key is unseen."""
-    movies = catalogue(read_table(spark, data_dir, "movies"), "genres")
-    train, test = movies.join(read_rated(spark, data_dir)), movies.join(
-        read_table(spark, data_dir, TEST)
-    )
-    model = fit_effects(train, [ITEM, USER, GENRES], [DEFAULT_LAM])
+    train, test = read_rated(spark, data_dir), read_table(spark, data_dir, TEST)
+    model = fit_effects(train, [ITEM, USER, genres_term(spark, data_dir)], [DEFAULT_LAM])
     return model.predict(test, unseen_as_zero=False).selectExpr(
         *RATING_COLUMNS, "item_effect", "user_effect", "genres_effect AS genre_effect", "pred"
     )
@@ -61,11 +57,9 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more or less than the baseline predicts each user gives each single genre."""
-    (train,) = described_sets(spark, data_dir, "genre_names", TRAIN)
+    train = described(spark, data_dir, "genre_names").withColumn("genre", F.explode("genre_names"))
     term = Term("affinity", ("user_id", "genre"))
-    model = baseline(spark, data_dir).extend(
-        train.withColumn("genre", F.explode("genre_names")), term
-    )
+    model = baseline(spark, data_dir).extend(train, term)
     return model.table(term).withColumnRenamed("effect", "affinity")
 
 
@@ -81,6 +75,6 @@ def joint_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variance_by_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the variation movies, users, genres and years explain, in this order."""
-    (train,) = described_sets(spark, data_dir, "genres", TRAIN)
-    train = with_rating_year(train)
-    return variance_by_term(fit_effects(train, [ITEM, USER, GENRES, YEAR]), train)
+    train = with_rating_year(read_rated(spark, data_dir))
+    model = fit_effects(train, [ITEM, USER, genres_term(spark, data_dir), YEAR])
+    return variance_by_term(model, train)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfit.models.effects import EffectModel, fit_baseline
+from reelfit.models.effects import GENRES, EffectModel, Term, fit_baseline
 from reelfit.operators.enrich import catalogue
 from reelfit.sources.csv_splits import Splits
 from reelfit.sources.tables import read_rated, read_table
@@ -20,12 +20,15 @@ def rated_sets(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFra
     return [read_rated(spark, data_dir, name) for name in tables]
 
 
-def described_sets(
-    spark: SparkSession, data_dir: str, column: str, *tables: str
-) -> list[DataFrame]:
-    """The rated rows of each of `tables` with one `column` of their movie."""
+def described(spark: SparkSession, data_dir: str, column: str, table: str = TRAIN) -> DataFrame:
+    """The rated rows of a table with one `column` of their movie."""
     movies = catalogue(read_table(spark, data_dir, "movies"), column)
-    return [movies.join(rows) for rows in rated_sets(spark, data_dir, *tables)]
+    return movies.join(read_rated(spark, data_dir, table))
+
+
+def genres_term(spark: SparkSession, data_dir: str) -> Term:
+    """The effect of the genre combination that the catalogue gives for a row's movie."""
+    return GENRES.from_catalogue(read_table(spark, data_dir, "movies"))
 
 
 def baseline(spark: SparkSession, data_dir: str) -> EffectModel:

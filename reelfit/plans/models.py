@@ -11,7 +11,7 @@ from reelfit.functions.numbers import (
     significant_figures,
 )
 from reelfit.functions.times import utc_date, weekday
-from reelfit.models.effects import DEFAULT_LAM, GENRES, ITEM, USER, YEAR, Term, fit_effects
+from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, YEAR, Term, fit_effects
 from reelfit.models.scoring import Candidate, error_curve, mean_only_error, rmse, score
 from reelfit.models.study import (
     COMMON_GENRES_ROWS,
@@ -21,9 +21,9 @@ from reelfit.models.study import (
 )
 from reelfit.models.tuning import LAMBDA_GRID, last_term_support_errors, tune
 from reelfit.operators.enrich import with_rating_year
-from reelfit.plans.inputs import TEST, TRAIN, VALIDATION, described_sets, rated_sets
+from reelfit.plans.inputs import TEST, TRAIN, VALIDATION, described, genres_term, rated_sets
 from reelfit.sources.csv_splits import Splits
-from reelfit.sources.tables import read_rated
+from reelfit.sources.tables import read_rated, read_table
 
 
 def model_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,8 @@ def model_superuser(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain movie, user and genre effects, for every genre combination and for common ones only."""
-    train, test = described_sets(spark, data_dir, "genres", TRAIN, TEST)
-    model = fit_effects(train, [ITEM, USER, GENRES])
+    train, test = rated_sets(spark, data_dir, TRAIN, TEST)
+    model = fit_effects(train, [ITEM, USER, genres_term(spark, data_dir)])
     errors = last_term_support_errors(model, test, [1, COMMON_GENRES_ROWS])
     return errors.withColumnRenamed("n_keys", "n_groups")
 
@@ -84,8 +84,8 @@ def model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_genre_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned movie, user and genre effects, as tuned and with the study's original refit."""
-    train, test = described_sets(spark, data_dir, "genres", TRAIN, TEST)
-    return third_term_variants(train, test, GENRES).drop("n_rows")
+    train, test = rated_sets(spark, data_dir, TRAIN, TEST)
+    return third_term_variants(train, test, genres_term(spark, data_dir)).drop("n_rows")
 
 
 def model_year_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +96,9 @@ def model_year_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the year in which a movie was made improves on movie and user effects."""
-    term = Term("release_year", ("release_year",))
-    train, test = described_sets(spark, data_dir, "release_year", TRAIN, TEST)
+    movies = read_table(spark, data_dir, "movies")
+    term = Term("release_year", ("release_year",)).from_catalogue(movies)
+    train, test = rated_sets(spark, data_dir, TRAIN, TEST)
     model = tune(train, test, [ITEM, USER, term]).model
     scored = model.attach(test).where(f"{model.prediction()} IS NOT NULL")
     return scored.agg(
@@ -117,7 +118,7 @@ def model_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_movie_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned effect of a movie's age in years when it was rated, and that model's error."""
-    sets = described_sets(spark, data_dir, "release_year", TRAIN, TEST)
+    sets = [described(spark, data_dir, "release_year", table) for table in (TRAIN, TEST)]
     return _tuned_third_effect(sets, "age", F.year(utc_date(F.col("ts"))) - F.col("release_year"))
 
 

@@ -15,7 +15,7 @@ from reelfit.operators.splitting import (
     train_or_test,
     uncovered_rows,
 )
-from reelfit.plans.inputs import TEST, TRAIN, described_sets, rated_sets, read_splits
+from reelfit.plans.inputs import TEST, TRAIN, described, rated_sets, read_splits
 from reelfit.sources.scratch import fresh_folder
 from reelfit.sources.tables import RATING_COLUMNS, read_rated
 
@@ -57,7 +57,7 @@ def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_in_common_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of genre combinations that are common enough for an effect, with their size."""
-    (ratings,) = described_sets(spark, data_dir, "genres", TRAIN)
+    ratings = described(spark, data_dir, "genres")
     common = with_group_size(ratings, "genres", "n_ratings", at_least=COMMON_GENRES_ROWS)
     return common.select(*RATING_COLUMNS, "genres", "n_ratings")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.functions.times import utc_date
-from reelfit.models.effects import GENRES, ITEM, USER, YEAR, Term
+from reelfit.models.effects import ITEM, USER, YEAR, Term
 from reelfit.models.resampling import backtest, cross_validate
 from reelfit.models.scoring import Candidate, Curve, score
 from reelfit.models.tuning import (
@@ -16,7 +16,7 @@ from reelfit.models.tuning import (
 )
 from reelfit.models.variance import estimate_item_shrinkage
 from reelfit.operators.enrich import with_rating_year
-from reelfit.plans.inputs import TEST, TRAIN, baseline, described_sets, rated_sets
+from reelfit.plans.inputs import TEST, TRAIN, baseline, genres_term, rated_sets
 from reelfit.sources.tables import read_rated
 
 # The least supports that are tried for users and for genre combinations.
@@ -39,8 +39,8 @@ def sweep_item_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of movie, user and genre effects at every shrinkage of the grid."""
-    train, test = described_sets(spark, data_dir, "genres", TRAIN, TEST)
-    return _points(tune(train, test, [ITEM, USER, GENRES]).curve)
+    train, test = rated_sets(spark, data_dir, TRAIN, TEST)
+    return _points(tune(train, test, [ITEM, USER, genres_term(spark, data_dir)]).curve)
 
 
 def sweep_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,9 @@ def sweep_separate_lambdas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep_min_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error by how many ratings a user and a genre combination need to get an effect."""
-    train, test = described_sets(spark, data_dir, "genres", TRAIN, TEST)
-    return min_support_errors(train, test, USER_SUPPORTS, GENRE_SUPPORTS).drop("n_rows")
+    train, test = rated_sets(spark, data_dir, TRAIN, TEST)
+    genres = genres_term(spark, data_dir)
+    return min_support_errors(train, test, genres, USER_SUPPORTS, GENRE_SUPPORTS).drop("n_rows")
 
 
 def sweep_item_drift(spark: SparkSession, data_dir: str) -> DataFrame:

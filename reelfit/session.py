@@ -64,6 +64,8 @@ def local_session(
         "spark.driver.memory": memory,
         SHUFFLE_PARTITIONS: str(cores),
         "spark.sql.session.timeZone": "UTC",
+        # A local file is cheap to open, so even a small table is shared out among the cores.
+        "spark.sql.files.openCostInBytes": str(256 << 10),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

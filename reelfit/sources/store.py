@@ -88,6 +88,10 @@ class Store:
         """The folders that make up `table` now, oldest first."""
         return [f"{self.folder}/{part['path']}" for part in self._latest().parts.get(table, [])]
 
+    def sizes(self, table: str) -> list[int]:
+        """The bytes in each of the table's `paths`."""
+        return [part["size"] for part in self._latest().parts.get(table, [])]
+
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """The table as last committed, by default with the schema that it was written with."""
         reader, paths = self._open(table, schema)
@@ -103,12 +107,14 @@ class Store:
         *,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
+        keep_first: bool = False,
         batch: Batch | None = None,
         details: Mapping[str, Any] | None = None,
         check: Callable[["Store"], None] | None = None,
     ) -> None:
         """Replace some tables and append to others as one step, and record `batch` as applied.
 
+        With `keep_first`, only what has been appended since a table's first part is replaced.
         `check` gets to read the new state first, and stops the commit by raising.
         """
         replace, append = dict(replace or {}), dict(append or {})
@@ -118,7 +124,8 @@ class Store:
         name = f"{commit.version:08d}-{uuid.uuid4().hex[:8]}"
         writes = [partial(self._write, rows, f"{table}/{name}") for table, rows in tables.items()]
         for table, part in zip(tables, concurrently(self.spark, *writes), strict=True):
-            kept = commit.parts.get(table, []) if table in append else []
+            earlier = commit.parts.get(table, [])
+            kept = earlier if table in append else earlier[: 1 if keep_first else 0]
             commit.parts[table] = [*kept, part]
             commit.schemas[table] = tables[table].schema.jsonValue()
         if batch is not None:

@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from reelfit.functions.numbers import TARGET_RMSE, sql_double
 from reelfit.functions.times import utc_date
 from reelfit.jobs.serving import has_model, load_model, save_model
-from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, Formula, Term, fit_effects, shrunk
+from reelfit.models.effects import (
+    DEFAULT_LAM,
+    ITEM,
+    USER,
+    EffectModel,
+    Formula,
+    Term,
+    fit_effects,
+    shrunk,
+)
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.sums import add_up
 from reelfit.sources.scratch import checkpoint
@@ -70,7 +79,7 @@ class LiveUserEffects(HistoryJob):
         return new_ratings(events, "user_id", "item_id")
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        predicted = self.frozen.only(ITEM).predict(checkpoint(rows))
+        predicted = _predict_batch(self.frozen.only(ITEM), rows)
         return predicted.selectExpr("user_id", "1L AS n_new", "rating - pred AS rest")
 
     def result(self) -> DataFrame:
@@ -90,7 +99,7 @@ class DailyError(HistoryJob):
         return new_ratings(timed(events), "user_id", "item_id", "rated_on")
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return self.frozen.predict(checkpoint(rows)).selectExpr(
+        return _predict_batch(self.frozen, rows).selectExpr(
             "rated_on",
             "1L AS n",
             "bigint(item_n IS NULL OR user_n IS NULL) AS n_cold",
@@ -151,6 +160,12 @@ class ScoreThenLearn(HistoryJob, RunningAggregate):
         return F.expr(f"sqrt(sum(n * (variance + pow(total / n - {mu} - {effect}, 2))) / sum(n))")
 
 
+def _predict_batch(model: EffectModel, rows: DataFrame) -> DataFrame:
+    # A batch is looked at several times, but must pass through the stream's state only once.
+    rows = checkpoint(rows)
+    return model.for_keys_of(rows).predict(rows)
+
+
 def _with_earlier(days: DataFrame, *keys: str) -> DataFrame:
     """Add `n` and `total` over the earlier days of the same keys, which have one row per day."""
     in_time = Window.partitionBy(*keys).orderBy("received_on")

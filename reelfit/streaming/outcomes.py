@@ -30,6 +30,10 @@ class RequestOutcomes(StreamingJob):
     def _outcomes(self) -> MergedTable:
         return MergedTable(self.store, "outcomes", _REQUEST, _keep_earliest_answer)
 
+    @property
+    def _answers(self) -> MergedTable:
+        return MergedTable(self.store, "answers", _ANSWER, lambda rows, _: rows.distinct())
+
     def transform(self, requests: DataFrame, events: DataFrame) -> DataFrame:
         answers = timed(events).where(IS_RATING).select(*_ANSWER)
         return requests.select(*_REQUEST).unionByName(answers, allowMissingColumns=True)
@@ -43,7 +47,9 @@ class RequestOutcomes(StreamingJob):
             requests = requests.unionByName(earlier_requests.select(*_REQUEST))
             answers = answers.unionByName(earlier_answers)
         outcomes = with_next_event(requests, answers, _PAIR, self.wait_seconds, "answer")
-        self._outcomes.apply(outcomes, batch, also_append={"answers": new_answers})
+        # Storing an answer twice changes nothing, so only the outcomes record the batch.
+        self._answers.apply(new_answers)
+        self._outcomes.apply(outcomes, batch)
 
     def result(self) -> DataFrame:
         answer = ("answer.event_id", "answer.rating", "answer.ts - ts AS wait_seconds")

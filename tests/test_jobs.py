@@ -182,14 +182,18 @@ def test_catalogue_edits_merge_alike_in_any_order(spark, odd_dir, tmp_path):
     )
 
 
-def test_a_merged_table_is_compacted_and_counts_each_batch_once(spark, tmp_path):
+@pytest.mark.parametrize("n_keys", [2, 100_000])
+def test_a_merged_table_is_compacted_and_counts_each_batch_once(spark, tmp_path, n_keys):
     table = MergedTable(Store(spark, str(tmp_path)), "counts", ["key"], add_up, most_parts=3)
-    for number in [0, 1, 1, 2, 3, 4, 2, 5, 6, 7]:
-        table.apply(
-            frame(spark, [(None, 1), (number % 2, 1)], "key int, n bigint"), Batch("test", number)
-        )
+    table.apply(spark.range(n_keys).selectExpr("int(id) AS key", "0L AS n"))
+    (first_part,) = table.store.paths("counts")
+    for number in [0, 1, 1, 2, 3, 4, 2, 5]:
+        changes = frame(spark, [(None, 1), (number % 2, 1)], "key int, n bigint")
+        table.apply(changes, Batch("test", number))
         assert len(table.store.paths("counts")) <= 3
-    assert dict(table.read().collect()) == {None: 8, 0: 4, 1: 4}
+    assert table.read().count() == n_keys + 1
+    assert dict(table.read().where("n > 0").collect()) == {None: 6, 0: 3, 1: 3}
+    assert (first_part in table.store.paths("counts")) == (n_keys > 2)
 
 
 def test_command_line_runs_jobs_and_queries(spark, odd_dir, tmp_path, capsys):

@@ -52,6 +52,15 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, skewed):
     assert SALT not in plan_of(lookup.join(skewed))
 
 
+def test_a_large_lookup_is_cut_down_for_a_few_rows(spark):
+    lookup = Lookup.of(spark.range(1000).selectExpr("nullif(id, 0) AS key", "-id AS value"), "key")
+    few = frame(spark, [(5,), (5,), (None,), (-1,)], "key bigint")
+    with temporary_settings(spark, {BROADCAST_BYTES: "1000"}):
+        cut = lookup.for_keys_of(few)
+        assert (cut.n_rows, cut.is_small) == (2, True)
+        assert bag(cut.join(few)) == bag(lookup.join(few))
+
+
 def test_copies_of_a_hot_key_are_spread_over_salts(skewed, as_if_large):
     sizes = bag(HotKeys.of(skewed, ["key"]).salt(skewed), "key", SALT)
     assert sum(sizes.values()) == len(KEYS)
