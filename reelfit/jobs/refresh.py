@@ -9,13 +9,14 @@ The folder can be read with `serving.load_model` after every batch.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelfit.functions.numbers import sql_double
 from reelfit.jobs.serving import model_details
 from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, shrunk
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.merging import IS_RATING
-from reelfit.operators.sums import add_up
+from reelfit.operators.sums import add_up, stack
 from reelfit.sources.scratch import stage
 from reelfit.sources.store import Batch, Store
 
@@ -40,42 +41,44 @@ def refresh_model(events: DataFrame, folder: str) -> None:
 
 
 def _take_in(store: Store, rows: DataFrame, batch: Batch | None, lam: float) -> None:
-    is_update = store.has("item_effects")
-    item_rows = rows.selectExpr("item_id", "1L AS n", "rating AS total", "0L AS n0", "0D AS total0")
-    if is_update:
-        before = store.read("item_effects").selectExpr("*", "n AS n0", "total AS total0")
-        item_rows = item_rows.unionByName(before.drop("effect"))
-    items = Lookup.build(
-        add_up(item_rows, ["item_id"]), "item_id", n="sum(n)", mu="sum(total) / sum(n)"
-    )
-    a, b = shrunk("total", "n", lam), shrunk("n", "n", lam)
-    user_rows = (
-        items.select(f"{a} AS a", f"{b} AS b")
-        .join(rows)
-        .selectExpr("user_id", "1L AS n", "rating AS total", "a", "b")
-    )
-    if is_update:
-        moved = Lookup.of(items.table.where("n > n0 AND n0 > 0"), "item_id").select(
-            f"{a} - {shrunk('total0', 'n0', lam)} AS a", f"{b} - {shrunk('n0', 'n0', lam)} AS b"
-        )
-        corrections = moved.join(store.read("links"), "inner")
-        user_rows = user_rows.unionByName(store.read("user_effects").drop("effect")).unionByName(
-            corrections.selectExpr("user_id", "0L AS n", "0D AS total", "a", "b")
-        )
-    mu = sql_double(items.totals["mu"])
-    item_effect = shrunk(f"total - n * {mu}", "n", lam)
-    user_effect = shrunk(f"total - a - (n - b) * {mu}", "n", lam)
+    items = _item_totals(store, rows)
+    mu, n_rows = items.totals["mu"], items.totals["n"]
+    item_effect = shrunk(f"total - n * {sql_double(mu)}", "n", lam)
+    user_effect = shrunk(f"total - a - (n - b) * {sql_double(mu)}", "n", lam)
+    users = _user_totals(store, rows, items, lam)
     store.commit(
         replace={
             "item_effects": items.select("n", "total", f"{item_effect} AS effect").table,
-            "user_effects": add_up(user_rows, ["user_id"]).selectExpr(
-                "*", f"{user_effect} AS effect"
-            ),
+            "user_effects": users.withColumn("effect", F.expr(user_effect)),
         },
         append={
             "links": rows.select("user_id", "item_id"),
             "event_ids": rows.select("event_id").where("event_id IS NOT NULL"),
         },
         batch=batch,
-        details=model_details([ITEM, USER], items.totals["mu"], lam, items.totals["n"] or 0),
+        details=model_details([ITEM, USER], mu, lam, n_rows),
     )
+
+
+def _item_totals(store: Store, rows: DataFrame) -> Lookup:
+    """Each item's `n` and `total` with the new rows, and its `old_n` and `old_total` if stored."""
+    parts = [rows.selectExpr("item_id", "1L AS n", "rating AS total")]
+    if not store.is_empty():
+        stored = store.read("item_effects").drop("effect")
+        parts.append(stored.selectExpr("*", "n AS old_n", "total AS old_total"))
+    totals = add_up(stack(*parts), ITEM.keys)
+    return Lookup.build(totals, *ITEM.keys, n="coalesce(sum(n), 0)", mu="sum(total) / sum(n)")
+
+
+def _user_totals(store: Store, rows: DataFrame, items: Lookup, lam: float) -> DataFrame:
+    """Each user's `n`, `total`, `a` and `b` with the new rows and the items as they are now."""
+    a, b = shrunk("total", "n", lam), shrunk("n", "n", lam)
+    described = items.select(f"{a} AS a", f"{b} AS b").join(rows)
+    parts = [described.selectExpr("user_id", "1L AS n", "rating AS total", "a", "b")]
+    if not store.is_empty():
+        old_a, old_b = shrunk("old_total", "old_n", lam), shrunk("old_n", "old_n", lam)
+        moved = Lookup.of(items.table.where("n > old_n"), *ITEM.keys)
+        moves = moved.select(f"{a} - {old_a} AS a", f"{b} - {old_b} AS b")
+        parts.append(moves.join(store.read("links"), "inner").drop("item_id"))
+        parts.append(store.read("user_effects").drop("effect"))
+    return add_up(stack(*parts), USER.keys)

@@ -1 +1 @@
-"""Fitting, tuning and judging rating models. Training rows must have a rating."""
+"""Fitting, tuning and judging rating models. Rows to learn from or to score need a rating."""

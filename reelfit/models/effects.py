@@ -112,7 +112,7 @@ class EffectModel:
         columns = {lam: f"_sum_{index}" for index, lam in enumerate(self.lams)}
         residuals = {name: f"rating - {self.prediction(lam)}" for lam, name in columns.items()}
         sums = {term.n: "1", **further_sums, **residuals}
-        train = term.with_keys(train)
+        train = term.with_keys(train.where("rating IS NOT NULL"))
         rows = self.attach(train)
         reshuffled = not all(fitted.lookup.is_small for fitted in self.terms.values())
         if term.is_personal and worth_gathering(
@@ -123,9 +123,8 @@ class EffectModel:
 
         # A grid's effects travel as one array: joins then compile and run much faster than with
         # a column each.
-        name, values = f"{term.name}_effects", [
-            shrunk(columns[lam], term.n, lam) for lam in self.lams
-        ]
+        name = f"{term.name}_effects"
+        values = [shrunk(columns[lam], term.n, lam) for lam in self.lams]
         if len(values) == 1:
             packed, effects = values[0], {self.lam: name}
         else:
@@ -140,7 +139,8 @@ class EffectModel:
 
     def only(self, *terms: Term) -> "EffectModel":
         """This model without its other terms."""
-        return replace(self, terms={term: self.terms[term] for term in terms})
+        kept = {term: fitted for term, fitted in self.terms.items() if term in terms}
+        return replace(self, terms=kept)
 
     def for_keys_of(self, rows: DataFrame) -> "EffectModel":
         """This model with its large tables cut down to what a small batch of `rows` needs."""
@@ -187,9 +187,8 @@ class EffectModel:
 
     def prediction(self, lam: float | None = None, *, unseen_as_zero: bool = False) -> Formula:
         """A row's prediction after `attach`. It is not clipped to the rating scale."""
-        effects = [
-            self.effect(term, lam, min_n=1 if unseen_as_zero else None) for term in self.terms
-        ]
+        min_n = 1 if unseen_as_zero else None
+        effects = [self.effect(term, lam, min_n=min_n) for term in self.terms]
         return f"({' + '.join([sql_double(self.mu), *effects])})"
 
     def attach(self, rows: DataFrame) -> DataFrame:
@@ -230,7 +229,7 @@ def shrunk(total: Formula, n: Formula, lam: float) -> Formula:
 
 def rating_totals(rows: DataFrame, *keys: str) -> DataFrame:
     """Per key, the number `n` and the sum `total` of its ratings."""
-    return sum_by_key(rows, keys, {"n": "1", "total": "rating"})
+    return sum_by_key(rows.where("rating IS NOT NULL"), keys, {"n": "1", "total": "rating"})
 
 
 def stack_terms(tables: Mapping[Term, DataFrame]) -> DataFrame:

@@ -20,9 +20,8 @@ from reelfit.functions.numbers import LIKE_STARS
 from reelfit.models.effects import EffectModel
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ranking import top_per_group
-from reelfit.operators.skew import HotKeys
-from reelfit.operators.sums import sum_by_key, worth_gathering
-from reelfit.session import partitions_for
+from reelfit.operators.skew import HotKeys, slow_groups
+from reelfit.operators.sums import one_row, sum_by_key, worth_gathering
 from reelfit.sources.scratch import stage
 
 _USERS_PER_SHARD = 8192
@@ -90,9 +89,8 @@ def top_unseen_by_factors(
     users = factors.users.table.select("*", own_shard, every_block)
     user_side = users.join(seen_per_block, ["user_id", "block"], "left")
     item_side = items.table.select("*", own_block, every_shard)
-    partitions = partitions_for(seen.sparkSession, n_shards * n_blocks)
     user_groups, item_groups = (
-        side.repartition(partitions, "shard", "block").groupBy("shard", "block")
+        slow_groups(side, ["shard", "block"], n_shards * n_blocks)
         for side in (user_side, item_side)
     )
     rank = factors.rank
@@ -133,9 +131,9 @@ class _LeastSquares:
             rows = stage(HotKeys.of(rows, ["user_id"]).gather(rows))
         for _ in range(passes):
             with_items = items.join(rows, "inner")
-            users = self._solve(
-                "user", items, regather.gather(with_items) if regather else with_items
-            )
+            if regather is not None:
+                with_items = regather.gather(with_items)
+            users = self._solve("user", items, with_items)
             items = self._solve("item", users, users.join(rows, "inner"))
         return Factors(users, items, self.rank)
 
@@ -146,7 +144,7 @@ class _LeastSquares:
         products = [f"{other}_{j} * {other}_{k}" for j, k in cells]
         shared = np.array([float(self.penalty) * (j == k) for j, k in cells])
         if self.unrated_as_zero and fixed.n_rows:
-            shared += fixed.table.selectExpr(*(f"sum({cell})" for cell in products)).collect()[0]
+            shared += one_row(fixed.table, *(f"sum({cell})" for cell in products))
         sums = {f"left_{at}": f"weight * {product}" for at, product in enumerate(products)}
         sums |= {f"right_{k}": f"target * {other}_{k}" for k in range(self.rank)}
         names = [f"{side}_{k}" for k in range(self.rank)]

@@ -36,12 +36,10 @@ def fit_jointly(train: DataFrame, lam: float = DEFAULT_LAM, tolerance: float = 5
         fitted = FittedTerm(items, {lam: "current"})
         model = model.with_term(ITEM, fitted).only(ITEM).extend(train, USER)
         users = model.only(USER)
-        sums = sum_by_key(
-            users.attach(train), ITEM.keys, {"rest": f"rating - {users.prediction()}"}
-        )
-        refitted = sums.join(items.table, "item_id").withColumn(
-            "refit", F.expr(shrunk("rest", "item_n", lam))
-        )
+        rest = f"rating - {users.prediction()}"
+        sums = sum_by_key(users.attach(train), ITEM.keys, {"rest": rest})
+        refit = F.expr(shrunk("rest", "item_n", lam))
+        refitted = sums.join(items.table, "item_id").withColumn("refit", refit)
         items = Lookup.build(refitted, "item_id", change="max(abs(refit - current))")
         if not (items.totals["change"] or 0) > tolerance:
             return model
@@ -60,9 +58,8 @@ def fit_medians(train: DataFrame) -> DataFrame:
     centred = F.col("rating") - double(center)
 
     item_counts = by_item.select("item_id", centred.alias("rest"), "n")
-    items = Lookup.build(
-        exact_quantiles(item_counts, ITEM.keys, "rest", {"effect": 0.5}), "item_id"
-    )
+    item_medians = exact_quantiles(item_counts, ITEM.keys, "rest", {"effect": 0.5})
+    items = Lookup.build(item_medians, "item_id")
     rests = items.join(train).withColumn("rest", centred - F.col("effect"))
     user_counts = stage(sum_by_key(rests, ["user_id", "rest"], {"n": "1"}))
     users = exact_quantiles(user_counts, USER.keys, "rest", {"effect": 0.5})

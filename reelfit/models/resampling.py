@@ -13,9 +13,8 @@ from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, EffectModel, rating_
 from reelfit.models.scoring import Curve, error_curve, rmse
 from reelfit.models.tuning import LAMBDA_GRID
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.skew import HotKeys
-from reelfit.operators.sums import one_row, sum_by_key, worth_gathering
-from reelfit.session import partitions_for
+from reelfit.operators.skew import HotKeys, slow_groups
+from reelfit.operators.sums import add_up, one_row, sum_by_key, worth_gathering
 from reelfit.sources.scratch import checkpoint, stage
 
 _ROWS_PER_BOOTSTRAP_BUCKET = 10_000
@@ -122,16 +121,11 @@ def bootstrap_rmse(
     levels = checkpoint(sum_by_key(errors, ["level"], {"n": "1", "total": "pow(rating - pred, 2)"}))
     n_levels, n, mean_square = one_row(levels, "count(*)", "sum(n)", "sum(total) / sum(n)")
     n_buckets = n_levels // _ROWS_PER_BOOTSTRAP_BUCKET + 1
-    draws = (
-        levels.dropna()
-        .withColumn("bucket", F.pmod(F.xxhash64("level"), F.lit(n_buckets)))
-        .repartition(partitions_for(predictions.sparkSession, n_buckets), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(
-            lambda table: _resample(table, resamples, seed), "resample long, n long, total double"
-        )
+    bucketed = levels.dropna().withColumn("bucket", F.pmod(F.xxhash64("level"), F.lit(n_buckets)))
+    draws = slow_groups(bucketed, ["bucket"], n_buckets).applyInArrow(
+        lambda bucket: _resample(bucket, resamples, seed), "resample long, n long, total double"
     )
-    resampled = sum_by_key(draws, ["resample"], {"n": "n", "total": "total"}).where("n > 0")
+    resampled = add_up(draws, ["resample"]).where("n > 0")
     point = partial(F.percentile, F.expr("sqrt(total / n)"))
     return resampled.agg(
         F.lit(n or 0).cast("long").alias("n"),

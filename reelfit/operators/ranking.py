@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.numbers import ranking_value
 from reelfit.operators.lookup import Lookup
-from reelfit.session import slice_rows
+from reelfit.session import most_slices, slice_rows
 from reelfit.sources.scratch import stage
 
 Order = Sequence[Column | str]
@@ -45,15 +45,16 @@ def with_position(
     if at_most is not None and at_most <= limit:
         return _position_by_window(rows, group, order, weight)
     if not group:
-        by = _position_by_window if rows.count() <= limit else _position_by_slices
-        return by(rows, group, order, weight)
-    too_large = rows.groupBy(*group).count().where(F.col("count") > limit).select(*group)
-    large = Lookup.build(too_large, *group)
+        if (n_rows := rows.count()) <= limit:
+            return _position_by_window(rows, group, order, weight)
+        return _position_by_slices(rows, group, order, weight, n_rows)
+    too_large = rows.groupBy(*group).count().where(F.col("count") > limit)
+    large = Lookup.build(too_large, *group, n_rows="sum(count)").select()
     if large.n_rows == 0:
         return _position_by_window(rows, group, order, weight)
-    ordinary = _position_by_window(large.join(rows, "left_anti"), group, order, weight)
-    sliced = _position_by_slices(large.join(rows, "left_semi"), group, order, weight)
-    return ordinary.unionByName(sliced)
+    ordinary, crowded = (large.join(rows, how) for how in ("left_anti", "left_semi"))
+    sliced = _position_by_slices(crowded, group, order, weight, large.totals["n_rows"])
+    return _position_by_window(ordinary, group, order, weight).unionByName(sliced)
 
 
 def _position_by_window(
@@ -69,11 +70,13 @@ def _position_by_window(
 
 
 def _position_by_slices(
-    rows: DataFrame, group: Sequence[str], order: Order, weight: str
+    rows: DataFrame, group: Sequence[str], order: Order, weight: str, n_rows: int
 ) -> DataFrame:
+    spark = rows.sparkSession
+    n_slices = min(n_rows // slice_rows(spark) + 1, most_slices(spark))
     # Rows that tie on the order are parted by where they came from, or copies would share a range.
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    ranges = tagged.repartitionByRange(*group, *order, "_origin").drop("_origin")
+    ranges = tagged.repartitionByRange(n_slices, *group, *order, "_origin").drop("_origin")
     # Range bounds come from a sample, so they are fixed by writing the slices out.
     sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()))
     slice_key = (*group, "_slice")

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelfit.session import shuffle_partitions, slice_rows
+from reelfit.session import most_slices, slice_rows
 from reelfit.sources.scratch import checkpoint
 
 SALT = "_salt"
@@ -27,6 +27,17 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def slow_groups(rows: DataFrame, keys: Sequence[str], n_groups: int) -> GroupedData:
+    """Group rows for Python work that takes long for its size, so that few groups share a task.
+
+    Spark would size the partitions by their bytes and put such groups together.
+    """
+    spark = rows.sparkSession
+    partitions = min(4 * max(n_groups, 1), most_slices(spark))
+    # Renaming gives the columns new identities, which two sides of a cogroup must not share.
+    return rows.toDF(*rows.columns).repartition(partitions, *keys).groupBy(*keys)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The heaviest keys of a table, each with the number of salts that it is spread over."""
@@ -43,7 +54,7 @@ class HotKeys:
         the list holds less than a quarter of a partition's fair share.
         """
         spark = rows.sparkSession
-        most = 4 * shuffle_partitions(spark)
+        most = most_slices(spark)
         sampled_per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows(spark))
         sample = rows.select(*keys).sample(sampled_per_slice / slice_rows(spark), seed=0)
         heavy = sample.groupBy(*keys).count().where(F.col("count") > sampled_per_slice)

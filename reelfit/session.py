@@ -43,12 +43,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def partitions_for(spark: SparkSession, n_groups: int) -> int:
-    """How many partitions to hash slow groups into, so that few of them have to share a task.
-
-    Spark would size the partitions by their bytes and put small but slow groups together.
-    """
-    return max(1, 4 * min(n_groups, shuffle_partitions(spark)))
+def most_slices(spark: SparkSession) -> int:
+    """Into how many slices a key is cut at most: several per partition, so hashing evens out."""
+    return 4 * shuffle_partitions(spark)
 
 
 def is_local(spark: SparkSession) -> bool:

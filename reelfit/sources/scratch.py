@@ -37,7 +37,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, so the copy can be joined with what it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -10,14 +10,15 @@ from reelfit.operators.lookup import Lookup
 from reelfit.operators.merging import IS_RATING
 from reelfit.operators.ranking import top_per_group
 from reelfit.operators.sums import add_up
-from reelfit.streaming.base import RunningAggregate, SummaryJob, new_ratings, timed
+from reelfit.streaming.base import RunningAggregate, SummaryJob, timed
 from reelfit.streaming.effects import HistoryJob
 
 
 class RatingBursts(HistoryJob):
     """Days on which many users rate a movie far from its usual level.
 
-    Gives item_id, rated_on, n, n_users, mean_rating and expected.
+    Gives item_id, rated_on, n, n_users, mean_rating and expected. A `horizon` must also be longer
+    than events are late, or a user who returns to a day is counted again.
     """
 
     keys = ("item_id", "rated_on")
@@ -29,8 +30,8 @@ class RatingBursts(HistoryJob):
         # That makes distinct users a sum, with no set of users that a flood could blow up.
         rating, visit = "event_id, 1L, 0L, rating", "user_id, 0L, 1L, 0D"
         both = f"stack(2, {rating}, {visit}) AS (id, n, n_users, total)"
-        facts = timed(events).where(IS_RATING).selectExpr(*self.keys, both)
-        return facts.dropDuplicates([*self.keys, "n", "id"]).drop("id")
+        facts = timed(events).where(IS_RATING).selectExpr(*self.keys, "received_at", both)
+        return self.first_seen(facts, *self.keys, "n", "id").drop("id")
 
     def result(self) -> DataFrame:
         busy = self.summary.read().where(F.col("n_users") >= self.min_users)
@@ -51,7 +52,7 @@ class TrendingMovies(RunningAggregate):
     window_days = 7
 
     def transform(self, events: DataFrame) -> DataFrame:
-        days = new_ratings(timed(events), *self.keys).groupBy(*self.keys)
+        days = self.new_ratings(timed(events), *self.keys).groupBy(*self.keys)
         return days.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
     def result(self) -> DataFrame:
@@ -76,7 +77,7 @@ class RatingSessions(SummaryJob):
     gap_seconds = 1800
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return new_ratings(timed(events), "user_id", "item_id", "ts").selectExpr(
+        return self.new_ratings(timed(events), "user_id", "item_id", "ts").selectExpr(
             "user_id",
             f"ts DIV {self.gap_seconds} AS slot",
             "item_id",

@@ -28,13 +28,18 @@ class StreamingJob(ABC):
 
     The tables record each batch's number with its rows. So a batch that Spark replays after a stop
     is not counted twice, and `result` is readable after every batch.
+
+    By default an event counts however late it is, so every event id has to be remembered. A
+    `horizon` such as '30 days' bounds that state by a watermark on `received_at`. It changes no
+    result as long as the feed is never read that far out of the order of `received_at`.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.horizon = horizon
         self.store = Store(spark, f"{folder}/tables")
 
     @abstractmethod
@@ -69,6 +74,18 @@ class StreamingJob(ABC):
             self.apply(nothing, Batch("no input"))
         return self.result()
 
+    def first_seen(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The first row of each key in a stream that has `received_at`, without that column."""
+        if self.horizon is None:
+            return rows.drop("received_at").dropDuplicates(list(keys))
+        watermarked = rows.withWatermark("received_at", self.horizon)
+        return watermarked.dropDuplicatesWithinWatermark(list(keys)).drop("received_at")
+
+    def new_ratings(self, events: DataFrame, *columns: str) -> DataFrame:
+        """`rating` and some more columns of the events that give a rating, each event once."""
+        rated = events.where(IS_RATING).select("event_id", "received_at", "rating", *columns)
+        return self.first_seen(rated, "event_id").drop("event_id")
+
     def _apply_once(self, rows: DataFrame, number: int) -> None:
         batch = Batch("stream", number)
         if self.store.has_applied(batch):
@@ -109,16 +126,6 @@ class RunningAggregate(SummaryJob):
         return keep_greatest("n")(rows, keys)
 
 
-def new_ratings(events: DataFrame, *columns: str) -> DataFrame:
-    """`rating` and some more columns of the events that give a rating, each event once.
-
-    There is no watermark: an event counts however late it is, so a copy must be recognised however
-    late it is too.
-    """
-    rated = events.where(IS_RATING).select("event_id", "rating", *columns)
-    return rated.dropDuplicates(["event_id"]).drop("event_id")
-
-
 def timed(events: DataFrame) -> DataFrame:
     """The events that say when the user acted, with that UTC date as `rated_on`."""
     return events.where("ts IS NOT NULL").withColumn("rated_on", utc_date(F.col("ts")))

@@ -19,7 +19,7 @@ from reelfit.models.effects import (
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.sums import add_up
 from reelfit.sources.scratch import checkpoint
-from reelfit.streaming.base import RunningAggregate, SummaryJob, new_ratings, timed
+from reelfit.streaming.base import RunningAggregate, SummaryJob, timed
 
 
 class HistoryJob(SummaryJob):
@@ -32,9 +32,14 @@ class HistoryJob(SummaryJob):
     terms: tuple[Term, ...] = (ITEM,)
 
     def __init__(
-        self, spark: SparkSession, folder: str, history: DataFrame, lam: float = DEFAULT_LAM
+        self,
+        spark: SparkSession,
+        folder: str,
+        history: DataFrame,
+        lam: float = DEFAULT_LAM,
+        horizon: str | None = None,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, horizon)
         model_folder = f"{folder}/model"
         if not has_model(spark, model_folder):
             save_model(fit_effects(history, self.terms, [lam]), model_folder)
@@ -56,7 +61,7 @@ class LiveItemEffects(HistoryJob, RunningAggregate):
     keys = ("item_id",)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        per_item = new_ratings(events, "item_id").groupBy("item_id")
+        per_item = self.new_ratings(events, "item_id").groupBy("item_id")
         return per_item.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
     def result(self) -> DataFrame:
@@ -76,7 +81,7 @@ class LiveUserEffects(HistoryJob):
     keys = ("user_id",)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return new_ratings(events, "user_id", "item_id")
+        return self.new_ratings(events, "user_id", "item_id")
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         predicted = _predict_batch(self.frozen.only(ITEM), rows)
@@ -96,7 +101,7 @@ class DailyError(HistoryJob):
     keys = ("rated_on",)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return new_ratings(timed(events), "user_id", "item_id", "rated_on")
+        return self.new_ratings(timed(events), "user_id", "item_id", "rated_on")
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         return _predict_batch(self.frozen, rows).selectExpr(
@@ -127,7 +132,7 @@ class ScoreThenLearn(HistoryJob, RunningAggregate):
     def transform(self, events: DataFrame) -> DataFrame:
         dated = events.withColumn("received_on", utc_date(F.unix_seconds("received_at")))
         return (
-            new_ratings(dated, *self.keys)
+            self.new_ratings(dated, *self.keys)
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("n"),

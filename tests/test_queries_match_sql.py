@@ -6,6 +6,7 @@ from importlib import import_module
 import pytest
 
 from reelfit.plans import all_queries
+from reelfit.session import temporary_settings
 from tests.support import assert_same_rows, sql_result
 
 
@@ -34,6 +35,13 @@ def test_with_salted_joins_and_sliced_groups(check, odd_dir, as_if_large):
     check(odd_dir)
 
 
+@pytest.mark.exhaustive
+def test_without_adaptive_plans_or_ansi_mode(spark, check, odd_dir):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}
+    with temporary_settings(spark, settings):
+        check(odd_dir)
+
+
 @pytest.mark.exhaustive
 def test_on_empty_tables(check, empty_dir):
     check(empty_dir)

@@ -54,6 +54,21 @@ def test_a_job_has_a_result_before_any_file_has_come(spark, tmp_path):
     assert bag(effects) == {(7, 1, 0, 0.0, 4.0): 1}
 
 
+def test_a_horizon_bounds_the_state_and_still_drops_copies(spark, tmp_path):
+    job = LiveItemEffects(spark, str(tmp_path / "job"), frame(spark, []), horizon="2 days")
+
+    def remembered_after(*days):
+        events = [(day, 1, 7, "rate", 4.0, 0, day * 86_400_000_000) for day in days]
+        deliver(tmp_path, "rating_events", events)
+        query = job.start(stream_table(spark, str(tmp_path), "rating_events"))
+        query.awaitTermination()
+        return max(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+    assert remembered_after(*range(1, 101)) <= 5
+    assert remembered_after(1, 100, 101) <= 5
+    assert bag(job.result(), "n") == {(101,): 1}
+
+
 def test_a_late_event_joins_two_sittings(spark, tmp_path):
     job = RatingSessions(spark, str(tmp_path / "job"))
 
