@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with removing_staged_tables(spark):
             options.run(spark, options).show(options.rows, truncate=False)
-    except IncompleteOutputError as error:
+    except (FileNotFoundError, IncompleteOutputError) as error:
         parser.exit(1, f"reelfit: {error}\n")
 
 
@@ -98,20 +98,22 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     return store.read(options.name)
 
 
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
 def _archives(spark: SparkSession, path: str) -> DataFrame:
-    if _is_table(path):
-        return spark.read.schema(SCHEMAS["rating_archives"]).parquet(path)
-    return read_zip_files(spark, path)
+    return _table_or_files(spark, path, SCHEMAS["rating_archives"], read_zip_files)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    if _is_table(path):
-        return spark.read.schema(LINES).parquet(path)
-    return read_text_files(spark, path)
+    return _table_or_files(spark, path, LINES, read_text_files)
+
+
+def _table_or_files(
+    spark: SparkSession, path: str, schema: str, read_files: Callable[..., DataFrame]
+) -> DataFrame:
+    is_table = path.rstrip("/").endswith(".parquet")
+    rows = spark.read.schema(schema).parquet(path) if is_table else read_files(spark, path)
+    if not rows.inputFiles():
+        raise FileNotFoundError(f"{path} holds no input files.")
+    return rows
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -206,3 +206,9 @@ def test_command_line_runs_jobs_and_queries(spark, odd_dir, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["leaderboard", str(tmp_path / "nothing"), str(tmp_path / "results")])
     assert "no complete table 'train'" in capsys.readouterr().err
+
+
+def test_command_line_refuses_a_folder_without_deliveries(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["study", str(tmp_path), str(tmp_path / "out")])
+    assert "no input files" in capsys.readouterr().err
