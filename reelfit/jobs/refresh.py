@@ -73,7 +73,7 @@ def _item_totals(store: Store, rows: DataFrame) -> Lookup:
 def _user_totals(store: Store, rows: DataFrame, items: Lookup, lam: float) -> DataFrame:
     """Each user's `n`, `total`, `a` and `b` with the new rows and the items as they are now."""
     a, b = shrunk("total", "n", lam), shrunk("n", "n", lam)
-    described = items.select(f"{a} AS a", f"{b} AS b").join(rows)
+    described = items.with_head("n").select(f"{a} AS a", f"{b} AS b").join(rows)
     parts = [described.selectExpr("user_id", "1L AS n", "rating AS total", "a", "b")]
     if not store.is_empty():
         old_a, old_b = shrunk("old_total", "old_n", lam), shrunk("old_n", "old_n", lam)

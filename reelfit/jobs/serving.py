@@ -41,6 +41,7 @@ def load_model(spark: SparkSession, folder: str) -> EffectModel:
     for name, keys in details["terms"].items():
         term, effect = Term(name, tuple(keys)), f"{name}_effect"
         table = Lookup.of(store.read(f"{name}_effects"), *keys)
+        table = table if term.is_personal else table.with_head("n")
         lookup = table.select(f"n AS {term.n}", f"effect AS {effect}")
         model = model.with_term(term, FittedTerm(lookup, {model.lam: effect}))
     return model

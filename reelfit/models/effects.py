@@ -103,7 +103,8 @@ class EffectModel:
             raise ValueError(f"Expected one or more shrinkages of at least 0, got {lams}.")
         lookup = Lookup.build(totals, *term.keys, n="sum(n)", mean="sum(total) / sum(n)")
         mu = lookup.totals["mean"] if mu is None else mu
-        lookup = lookup.select(f"n AS {term.n}", f"total - n * {sql_double(mu)} AS {term.name}_sum")
+        residual_sum = f"total - n * {sql_double(mu)} AS {term.name}_sum"
+        lookup = lookup.with_head("n").select(f"n AS {term.n}", residual_sum)
         effects = {lam: shrunk(f"{term.name}_sum", term.n, lam) for lam in lams}
         return cls(mu, lookup.totals["n"] or 0, lams, {term: FittedTerm(lookup, effects)})
 
@@ -114,7 +115,7 @@ class EffectModel:
         sums = {term.n: "1", **further_sums, **residuals}
         train = term.with_keys(train.where("rating IS NOT NULL"))
         rows = self.attach(train)
-        reshuffled = not all(fitted.lookup.is_small for fitted in self.terms.values())
+        reshuffled = not all(fitted.lookup.leaves_rows_in_place for fitted in self.terms.values())
         if term.is_personal and worth_gathering(
             train, term.keys, self.n_rows, len(sums), reshuffled=reshuffled
         ):

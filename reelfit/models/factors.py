@@ -22,6 +22,7 @@ from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ranking import top_per_group
 from reelfit.operators.skew import HotKeys, slow_groups
 from reelfit.operators.sums import one_row, sum_by_key, worth_gathering
+from reelfit.session import shuffle_partitions
 from reelfit.sources.scratch import stage
 
 _USERS_PER_SHARD = 8192
@@ -88,7 +89,8 @@ def top_unseen_by_factors(
     )
     users = factors.users.table.select("*", own_shard, every_block)
     user_side = users.join(seen_per_block, ["user_id", "block"], "left")
-    item_side = items.table.select("*", own_block, every_shard)
+    spread = items.table.repartition(shuffle_partitions(seen.sparkSession), "item_id")
+    item_side = spread.select("*", own_block, every_shard)
     user_groups, item_groups = (
         slow_groups(side, ["shard", "block"], n_shards * n_blocks)
         for side in (user_side, item_side)
@@ -119,13 +121,14 @@ class _LeastSquares:
         if min(self.rank, self.penalty, passes) <= 0:
             raise ValueError("The rank, the penalty and the number of passes must be positive.")
         start = [f"xxhash64(item_id, {k}) / pow(2, 64) AS item_{k}" for k in range(self.rank)]
-        counted = self.observed.groupBy("item_id").count()
-        items = Lookup.build(counted, "item_id", n="coalesce(sum(count), 0)").select(*start)
+        counted = sum_by_key(self.observed, ["item_id"], {"n": "1"})
+        items = Lookup.build(counted, "item_id", n="coalesce(sum(n), 0)")
+        items = items.select("n", *start).with_head("n")
         n_sums = self.rank * (self.rank + 3) // 2
         rows, regather = self.observed, None
-        # A user's rows should share a task. Joins with a small item table leave them where they
-        # are, so they are gathered once; joins with a large one scatter them in every pass.
-        if not items.is_small:
+        # A user's rows should share a task. They are gathered once, or in every pass if the join
+        # with the items scatters them.
+        if not items.leaves_rows_in_place:
             regather = HotKeys.of(rows, ["user_id"])
         elif worth_gathering(rows, ["user_id"], items.totals["n"], n_sums * passes):
             rows = stage(HotKeys.of(rows, ["user_id"]).gather(rows))
@@ -134,8 +137,12 @@ class _LeastSquares:
             if regather is not None:
                 with_items = regather.gather(with_items)
             users = self._solve("user", items, with_items)
-            items = self._solve("item", users, users.join(rows, "inner"))
-        return Factors(users, items, self.rank)
+            items = self._solve("item", users, users.join(rows, "inner")).with_head("n")
+        user_columns, item_columns = self._columns("user"), self._columns("item")
+        return Factors(users.select(*user_columns), items.select(*item_columns), self.rank)
+
+    def _columns(self, side: str) -> list[str]:
+        return [f"{side}_{k}" for k in range(self.rank)]
 
     def _solve(self, side: str, fixed: Lookup, rows: DataFrame) -> Lookup:
         """One side's factors, from `rows` that carry the `fixed` factors of the other side."""
@@ -145,26 +152,27 @@ class _LeastSquares:
         shared = np.array([float(self.penalty) * (j == k) for j, k in cells])
         if self.unrated_as_zero and fixed.n_rows:
             shared += one_row(fixed.table, *(f"sum({cell})" for cell in products))
-        sums = {f"left_{at}": f"weight * {product}" for at, product in enumerate(products)}
+        sums = {"n": "1"}
+        sums |= {f"left_{at}": f"weight * {product}" for at, product in enumerate(products)}
         sums |= {f"right_{k}": f"target * {other}_{k}" for k in range(self.rank)}
-        names = [f"{side}_{k}" for k in range(self.rank)]
-        solve = partial(_solve_rows, shared=shared, names=[key, *names])
-        schema = ", ".join([f"{key} long", *(f"{name} double" for name in names)])
+        names = self._columns(side)
+        solve = partial(_solve_rows, shared=shared, names=[key, "n", *names])
+        schema = ", ".join([f"{key} long, n long", *(f"{name} double" for name in names)])
         return Lookup.build(sum_by_key(rows, [key], sums).mapInArrow(solve, schema), key)
 
 
 def _solve_rows(
     batches: Iterator[pa.RecordBatch], shared: np.ndarray, names: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Solve one symmetric system per row: a key, the upper triangle, then the right-hand side."""
-    rank = len(names) - 1
+    """Solve one symmetric system per row: a key, its count, the upper triangle, the right side."""
+    rank = len(names) - 2
     rows, columns = np.triu_indices(rank)
     for batch in batches:
-        sums = np.column_stack([column.to_numpy() for column in batch.columns[1:]])
+        sums = np.column_stack([column.to_numpy() for column in batch.columns[2:]])
         left = np.empty((len(sums), rank, rank))
         left[:, rows, columns] = left[:, columns, rows] = sums[:, :-rank] + shared
         factors = np.linalg.solve(left, sums[:, -rank:, None])[:, :, 0]
-        yield pa.record_batch([batch.column(0), *map(pa.array, factors.T)], names=names)
+        yield pa.record_batch([*batch.columns[:2], *map(pa.array, factors.T)], names=names)
 
 
 def _best_of_block(users: pa.Table, items: pa.Table, rank: int, k: int) -> pa.Table:

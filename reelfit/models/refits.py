@@ -44,6 +44,7 @@ def fit_jointly(train: DataFrame, lam: float = DEFAULT_LAM, tolerance: float = 5
         if not (items.totals["change"] or 0) > tolerance:
             return model
         ahead = f"refit + {sql_double(turn / (turn + 3))} * (refit - earlier)"
+        items = items.with_head("item_n")
         items = items.select("item_n", f"{ahead} AS current", "refit AS earlier")
 
 
@@ -59,7 +60,7 @@ def fit_medians(train: DataFrame) -> DataFrame:
 
     item_counts = by_item.select("item_id", centred.alias("rest"), "n")
     item_medians = exact_quantiles(item_counts, ITEM.keys, "rest", {"effect": 0.5})
-    items = Lookup.build(item_medians, "item_id")
+    items = Lookup.build(item_medians, "item_id").with_head("n")
     rests = items.join(train).withColumn("rest", centred - F.col("effect"))
     user_counts = stage(sum_by_key(rests, ["user_id", "rest"], {"n": "1"}))
     users = exact_quantiles(user_counts, USER.keys, "rest", {"effect": 0.5})

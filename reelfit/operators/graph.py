@@ -26,7 +26,8 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     Each item first merges into its least user, and each user into the least of those. That takes
     two passes over the ratings and usually leaves very few links.
     """
-    items = Lookup.build(ratings.groupBy("item_id").agg(F.min("user_id").alias("hub")), "item_id")
+    hubs = ratings.groupBy("item_id").agg(F.min("user_id").alias("hub"), F.count("*").alias("n"))
+    items = Lookup.build(hubs, "item_id").with_head("n").select("hub")
     visits = stage(
         sum_by_key(items.join(ratings), ["user_id", "hub"], {"n": "1", "total": "rating"})
     )
@@ -93,7 +94,8 @@ def support_core(ratings: DataFrame, min_support: int = 5) -> DataFrame:
         count_sides = (partial(_supports, pairs, side, min_support) for side in _SIDES)
         supports = concurrently(ratings.sparkSession, *count_sides)
         if not any(support.totals["n_weak"] for support in supports):
-            core = attach(pairs, *supports)
+            by_item, by_user = supports
+            core = attach(pairs, by_item.with_head("item_support"), by_user)
             return core.select("user_id", "item_id", "user_support", "item_support")
         dropped = [
             checkpoint(stack(*dropped, _sure_to_fall(pairs, supports, min_support)).distinct())

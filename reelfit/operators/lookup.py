@@ -24,13 +24,17 @@ from reelfit.sources.scratch import checkpoint
 _BYTES_PER_VALUE = 8
 _BYTES_PER_HASH_ENTRY = 32
 
+# A head costs a second read of the rows, which pays once it spares this share of them a shuffle.
+_LEAST_HEAD_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class Lookup:
     """A keyed table of measured size, which decides how rows are joined with it.
 
     A small table is broadcast, so the rows are not shuffled at all. A large one is joined by a
-    shuffle in which the rows' hot keys are salted. A null key matches a null key.
+    shuffle in which the rows' hot keys are salted. If it has a `head`, a small part that most rows
+    ask for, that is broadcast and only the other rows are shuffled. A null key matches a null key.
     """
 
     table: DataFrame
@@ -39,6 +43,7 @@ class Lookup:
     varying_bytes: Mapping[str, int]
     has_null_key: bool
     totals: Mapping[str, Any]
+    head: "Lookup | None" = None
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str, **totals: str) -> "Lookup":
@@ -71,14 +76,31 @@ class Lookup:
         """Whether the table is within the size up to which it is broadcast."""
         return self.n_bytes <= broadcast_bytes(self.table.sparkSession)
 
+    @property
+    def leaves_rows_in_place(self) -> bool:
+        """Whether a join shuffles none or few of the rows."""
+        return self.is_small or self.head is not None
+
+    def with_head(self, popularity: str) -> "Lookup":
+        """Give a large table a head if it has one; the column `popularity` counts a key's rows."""
+        if self.is_small:
+            return self
+        keys_that_fit = self.n_rows * broadcast_bytes(self.table.sparkSession) // self.n_bytes
+        (total,) = one_row(self.table, f"sum({popularity})")
+        popular = self.table.where(F.col(popularity) > total / max(keys_that_fit, 1))
+        head = Lookup.build(popular, *self.keys, served=f"coalesce(sum({popularity}), 0)")
+        pays = head.is_small and head.totals["served"] >= _LEAST_HEAD_SHARE * total
+        return replace(self, head=head if pays else None)
+
     def select(self, *values: str) -> "Lookup":
         """The same keys with other value columns: existing ones, or SQL formulas."""
         table = self.table.selectExpr(*self.keys, *values)
+        head = self.head and self.head.select(*values)
         varying = [c.name for c in table.schema if _varying_bytes(c.name, c.dataType)]
         if not {*varying} <= {*self.keys, *values}:
-            return replace(Lookup.of(table, *self.keys), totals=self.totals)
+            return replace(Lookup.of(table, *self.keys), totals=self.totals, head=head)
         sizes = {name: self.varying_bytes[name] for name in varying}
-        return replace(self, table=table, varying_bytes=sizes)
+        return replace(self, table=table, varying_bytes=sizes, head=head)
 
     def rename(self, **names: str) -> "Lookup":
         """The same table with some columns, keys included, renamed from old to new."""
@@ -87,12 +109,13 @@ class Lookup:
             table=self.table.withColumnsRenamed(names),
             keys=tuple(names.get(key, key) for key in self.keys),
             varying_bytes={names.get(old, old): size for old, size in self.varying_bytes.items()},
+            head=self.head and self.head.rename(**names),
         )
 
     def keyed_by(self, key: str) -> "Lookup":
         """The rows that have a value in `key`, looked up by it. The old size stays as a bound."""
         table = self.table.where(F.col(key).isNotNull())
-        return replace(self, table=table, keys=(key,), has_null_key=False)
+        return replace(self, table=table, keys=(key,), has_null_key=False, head=None)
 
     def for_keys_of(self, rows: DataFrame) -> "Lookup":
         """A lookup that serves just `rows`, for when they are few and the table is large.
@@ -111,11 +134,20 @@ class Lookup:
 
         Hot keys are looked for in `probe`, if that is a cheaper table with the keys of `rows`.
         """
-        spark = self.table.sparkSession
         if self.is_small:
             table = F.broadcast(self.table)
             return join_on_keys(rows, table, self.keys, how, nulls_match=self.has_null_key)
-        hot = HotKeys.of(rows if probe is None else probe, self.keys)
+        probe = rows if probe is None else probe
+        if self.head is None:
+            return self._join_by_shuffle(rows, how, probe)
+        rest, probe = (self.head.join(table, "left_anti") for table in (rows, probe))
+        joined = self._join_by_shuffle(rest, how, probe)
+        if how == "left_anti":
+            return joined
+        return self.head.join(rows, "inner" if how == "left" else how).unionByName(joined)
+
+    def _join_by_shuffle(self, rows: DataFrame, how: str, probe: DataFrame) -> DataFrame:
+        spark, hot = rows.sparkSession, HotKeys.of(probe, self.keys)
         share_fits = self.n_bytes <= broadcast_bytes(spark) * shuffle_partitions(spark)
         table = hot.replicate(self.table).hint("shuffle_hash" if share_fits else "merge")
         keys = (*self.keys, SALT)

@@ -1,9 +1,10 @@
 """What all streaming jobs share: checkpoints, exactly-once batches and event copies."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,8 +78,8 @@ class StreamingJob(ABC):
     def first_seen(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The first row of each key in a stream that has `received_at`, without that column."""
         if self.horizon is None:
-            return rows.drop("received_at").dropDuplicates(list(keys))
-        watermarked = rows.withWatermark("received_at", self.horizon)
+            return _thin_copies(rows.drop("received_at")).dropDuplicates(list(keys))
+        watermarked = _thin_copies(rows).withWatermark("received_at", self.horizon)
         return watermarked.dropDuplicatesWithinWatermark(list(keys)).drop("received_at")
 
     def new_ratings(self, events: DataFrame, *columns: str) -> DataFrame:
@@ -131,6 +132,21 @@ def timed(events: DataFrame) -> DataFrame:
     return events.where("ts IS NOT NULL").withColumn("rated_on", utc_date(F.col("ts")))
 
 
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie near each other.
+
+    A stream's own deduplication does nothing before its shuffle, so an event that is delivered over
+    and over would flood one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
     return {name: spark.conf.get(name, value) for name, value in defaults.items()}

@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from reelfit.plans import all_queries
-from reelfit.session import temporary_settings
+from reelfit.session import BROADCAST_BYTES, temporary_settings
 from tests.support import assert_same_rows, sql_result
 
 
@@ -35,6 +35,12 @@ def test_with_salted_joins_and_sliced_groups(check, odd_dir, as_if_large):
     check(odd_dir)
 
 
+@pytest.mark.exhaustive
+def test_with_only_popular_items_broadcast(spark, check, small_dir):
+    with temporary_settings(spark, {BROADCAST_BYTES: "70000"}):
+        check(small_dir)
+
+
 @pytest.mark.exhaustive
 def test_without_adaptive_plans_or_ansi_mode(spark, check, odd_dir):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}

@@ -52,6 +52,18 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, skewed):
     assert SALT not in plan_of(lookup.join(skewed))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_the_popular_part_of_a_large_lookup_is_broadcast(spark, skewed, how):
+    counts = skewed.where("key IS NULL OR key < 80").groupBy("key").count()
+    lookup = Lookup.build(counts, "key")
+    expected = lookup.select("-count AS value").join(skewed, how)
+    with temporary_settings(spark, {BROADCAST_BYTES: "500"}):
+        assert lookup.select("1 AS even").with_head("even").head is None
+        headed = lookup.with_head("count").select("-count AS made").rename(made="value")
+        assert set(bag(headed.head.table, "key")) == {(7,), (None,)}
+        assert bag(headed.join(skewed, how), *expected.columns) == bag(expected)
+
+
 def test_a_large_lookup_is_cut_down_for_a_few_rows(spark):
     lookup = Lookup.of(spark.range(1000).selectExpr("nullif(id, 0) AS key", "-id AS value"), "key")
     few = frame(spark, [(5,), (5,), (None,), (-1,)], "key bigint")
@@ -98,6 +110,17 @@ def test_positions_add_up_weights_in_the_given_order(spark, at_any_size):
     assert dict(placed.select("x", "position").collect()) == dict(zip(values, starts, strict=False))
 
 
+def test_salted_and_sliced_results_survive_the_loss_of_all_shuffle_output(
+    spark, skewed, as_if_large
+):
+    lookup = Lookup.build(skewed.groupBy("key").count(), "key")
+    result = lookup.join(with_position(skewed, ["key"], ["x"]))
+    before = Counter(result.collect())
+    process = spark._jvm.org.apache.spark.SparkEnv.get()
+    process.mapOutputTracker().removeOutputsOnExecutor(process.executorId())
+    assert Counter(result.collect()) == before
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "Partial" in plan_of(top_per_group(skewed, ["key"], ["x"], 2)).split("Exchange")[1]
 
