@@ -15,13 +15,14 @@ from reelfit.session import concurrently
 from reelfit.sources.csv_splits import Splits, csv_format
 from reelfit.sources.scratch import checkpoint, stage
 from reelfit.sources.store import Store
+from reelfit.sources.tables import rated
 
 
 def analyse_splits(splits: Splits, output: str) -> DataFrame:
     """Fit, tune and rank all twelve models on enriched splits, such as `load_splits` gives."""
     columns = ("user_id", "item_id", "rating", "genres", "rating_year")
     # Fitting reads the rows several times, and text should be parsed only once.
-    copies = (partial(stage, rows.where("rating IS NOT NULL").select(*columns)) for rows in splits)
+    copies = (partial(stage, rated(rows).select(*columns)) for rows in splits)
     parsed = Splits(*concurrently(splits.train.sparkSession, *copies))
     return _publish(leaderboard(parsed), output)
 

@@ -14,7 +14,7 @@ from reelfit.operators.merging import (
     rating_changes,
 )
 from reelfit.sources.store import Batch, Store
-from reelfit.sources.tables import RATING_COLUMNS
+from reelfit.sources.tables import RATING_COLUMNS, rated
 
 _FIRST_LOAD = Batch("first load")
 
@@ -27,10 +27,8 @@ class CurrentRatings:
 
     def load(self, history: DataFrame) -> None:
         """Take in the rating history, unless that has been done."""
-        rated = history.where("rating IS NOT NULL")
-        self._table.apply(
-            rated.selectExpr(*RATING_COLUMNS, "bigint(NULL) AS event_id"), _FIRST_LOAD
-        )
+        entries = rated(history).selectExpr(*RATING_COLUMNS, "bigint(NULL) AS event_id")
+        self._table.apply(entries, _FIRST_LOAD)
 
     def apply(self, events: DataFrame) -> None:
         """Insert, update and delete ratings by a batch of events."""
@@ -39,7 +37,7 @@ class CurrentRatings:
     def read(self) -> DataFrame:
         """The current ratings, each with its `origin`: 'history' or 'event'."""
         origin = "if(event_id IS NULL, 'history', 'event') AS origin"
-        return self._table.read().where("rating IS NOT NULL").selectExpr(*RATING_COLUMNS, origin)
+        return rated(self._table.read()).selectExpr(*RATING_COLUMNS, origin)
 
 
 class Catalogue:

@@ -23,6 +23,7 @@ from reelfit.operators.enrich import catalogue
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.skew import HotKeys
 from reelfit.operators.sums import stack, sum_by_key, worth_gathering
+from reelfit.sources.tables import rated
 
 Formula = str
 
@@ -113,7 +114,7 @@ class EffectModel:
         columns = {lam: f"_sum_{index}" for index, lam in enumerate(self.lams)}
         residuals = {name: f"rating - {self.prediction(lam)}" for lam, name in columns.items()}
         sums = {term.n: "1", **further_sums, **residuals}
-        train = term.with_keys(train.where("rating IS NOT NULL"))
+        train = term.with_keys(rated(train))
         rows = self.attach(train)
         reshuffled = not all(fitted.lookup.leaves_rows_in_place for fitted in self.terms.values())
         if term.is_personal and worth_gathering(
@@ -230,7 +231,7 @@ def shrunk(total: Formula, n: Formula, lam: float) -> Formula:
 
 def rating_totals(rows: DataFrame, *keys: str) -> DataFrame:
     """Per key, the number `n` and the sum `total` of its ratings."""
-    return sum_by_key(rows.where("rating IS NOT NULL"), keys, {"n": "1", "total": "rating"})
+    return sum_by_key(rated(rows), keys, {"n": "1", "total": "rating"})
 
 
 def stack_terms(tables: Mapping[Term, DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Root mean squared errors on held-out rows, for many predictions in one pass."""
 
 from collections.abc import Mapping, Sequence
+from math import isnan
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from reelfit.functions.numbers import sql_double
 from reelfit.models.effects import EffectModel, Formula
 from reelfit.sources.scratch import checkpoint
+from reelfit.sources.tables import rated
 
 # Errors this close differ only by the order in which they were added up.
 _TIE = 1e-12
@@ -52,12 +54,14 @@ def score(rows: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
         )
         for labels, prediction in candidates
     ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return rated(rows).agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def mean_only_error(rows: DataFrame) -> DataFrame:
     """`n`, `mu` and the `rmse` of predicting `mu` for the very rows that it is the mean of."""
-    return rows.selectExpr("count(*) AS n", "avg(rating) AS mu", "stddev_pop(rating) AS rmse")
+    return rated(rows).selectExpr(
+        "count(*) AS n", "avg(rating) AS mu", "stddev_pop(rating) AS rmse"
+    )
 
 
 def error_curve(model: EffectModel, held_out: DataFrame, *, unseen_as_zero: bool = False) -> Curve:
@@ -69,7 +73,7 @@ def error_curve(model: EffectModel, held_out: DataFrame, *, unseen_as_zero: bool
         f"struct({sql_double(lam)} AS lam, sum({squared_error(prediction)}) AS total)"
         for lam, prediction in zip(model.lams, predictions, strict=True)
     )
-    totals = model.attach(held_out).selectExpr(
+    totals = model.attach(rated(held_out)).selectExpr(
         "count(*) AS n_rows", f"count({predictions[0]}) AS n_scored", f"array({points}) AS points"
     )
     errors = totals.selectExpr("*", "inline(points)").selectExpr(
@@ -82,7 +86,7 @@ def choose_best(errors: DataFrame, *settings: str) -> Curve:
     """Find the least `rmse` of a grid. On a tie, or without scores, the lowest settings win."""
     errors = checkpoint(errors)
     points = sorted(errors.collect(), key=lambda point: [point[name] for name in settings])
-    scored = [point for point in points if point.rmse is not None and point.rmse >= 0]
+    scored = [point for point in points if point.rmse is not None and not isnan(point.rmse)]
     least = min((point.rmse for point in scored), default=None)
     best = next((point for point in scored if point.rmse <= least + _TIE), points[0])
     is_best = " AND ".join(f"{name} = {sql_double(best[name])}" for name in settings)

@@ -37,9 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def rated(rows: DataFrame) -> DataFrame:
+    """The rows that have a rating; only these can be learned from or scored."""
+    return rows.where("rating IS NOT NULL")
+
+
 def read_rated(spark: SparkSession, data_dir: str, name: str = "ratings") -> DataFrame:
-    """The rows of a rating table that have a rating; only these can be learned from or scored."""
-    return read_table(spark, data_dir, name).where("rating IS NOT NULL")
+    """The rated rows of a rating table."""
+    return rated(read_table(spark, data_dir, name))
 
 
 def stream_table(

@@ -7,7 +7,7 @@ from reelfit.operators.enrich import catalogue, enrich
 from reelfit.operators.merging import current_ratings_table, rating_changes
 from reelfit.operators.parsing import parse_rating_lines
 from reelfit.sources.store import Batch
-from reelfit.sources.tables import RATING_COLUMNS
+from reelfit.sources.tables import RATING_COLUMNS, rated
 from reelfit.sources.text_files import with_line_ids
 from reelfit.streaming.base import StreamingJob
 
@@ -42,5 +42,5 @@ class LiveRatings(StreamingJob):
         current_ratings_table(self.store).apply(rows, batch)
 
     def result(self) -> DataFrame:
-        current = current_ratings_table(self.store).read().where("rating IS NOT NULL")
+        current = rated(current_ratings_table(self.store).read())
         return current.select("user_id", "item_id", "event_id", "rating", "ts")
