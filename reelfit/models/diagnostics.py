@@ -86,9 +86,8 @@ def gain_by_term(model: EffectModel, held_out: DataFrame) -> DataFrame:
         for index, term in enumerate(terms)
     )
     results = gains.selectExpr(f"array({tests}) AS tests").select(F.inline("tests"))
-    return results.withColumn(
-        "is_significant", F.expr(f"mean_gain > {_Z_SIGNIFICANT}D * std_error")
-    )
+    beyond_noise = F.col("mean_gain") > _Z_SIGNIFICANT * F.col("std_error")
+    return results.withColumn("is_significant", beyond_noise)
 
 
 def variance_by_term(model: EffectModel, train: DataFrame) -> DataFrame:

@@ -28,9 +28,8 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     """
     hubs = ratings.groupBy("item_id").agg(F.min("user_id").alias("hub"), F.count("*").alias("n"))
     items = Lookup.build(hubs, "item_id").with_head("n").select("hub")
-    visits = stage(
-        sum_by_key(items.join(ratings), ["user_id", "hub"], {"n": "1", "total": "rating"})
-    )
+    sums = {"n": "1", "total": "rating"}
+    visits = stage(sum_by_key(items.join(ratings), ["user_id", "hub"], sums))
     totals = ("min(hub) AS node", "sum(n) AS n", "sum(total) AS total")
     users = Lookup.build(visits.groupBy("user_id").agg(*map(F.expr, totals)), "user_id")
     links = users.select("node").join(visits).selectExpr("node", "hub AS other")
@@ -64,10 +63,8 @@ def component_roots(links: DataFrame) -> Lookup:
         links = checkpoint(ordered.where("node != other").distinct())
         if links.count() <= slice_rows(links.sparkSession):
             break
-        nearby = links.selectExpr(
-            "explode(array(node, other)) AS at", "array(node, other) AS names"
-        )
-        nearby = nearby.selectExpr("at AS node", "explode(names) AS name")
+        ends = links.selectExpr("array(node, other) AS ends").withColumn("node", F.explode("ends"))
+        nearby = ends.withColumn("name", F.explode("ends"))
         least = F.expr(f"min_by(name, xxhash64({len(steps)}, name)) AS name")
         names = Lookup.build(nearby.groupBy("node").agg(least), "node")
         steps.append(names)
@@ -89,7 +86,7 @@ def support_core(ratings: DataFrame, min_support: int = 5) -> DataFrame:
     pass hands the few pairs among those to tasks that follow a chain to its end.
     """
     pairs = stored = stage(ratings.select("user_id", "item_id").distinct())
-    dropped: list[DataFrame] = []
+    dropped = None
     while True:
         count_sides = (partial(_supports, pairs, side, min_support) for side in _SIDES)
         supports = concurrently(ratings.sparkSession, *count_sides)
@@ -97,15 +94,14 @@ def support_core(ratings: DataFrame, min_support: int = 5) -> DataFrame:
             by_item, by_user = supports
             core = attach(pairs, by_item.with_head("item_support"), by_user)
             return core.select("user_id", "item_id", "user_support", "item_support")
-        dropped = [
-            checkpoint(stack(*dropped, _sure_to_fall(pairs, supports, min_support)).distinct())
-        ]
-        users, items = (Lookup.of(dropped[0].select(key).dropna(), key) for key in stored.columns)
+        fallen = _sure_to_fall(pairs, supports, min_support).distinct()
+        dropped = checkpoint(fallen if dropped is None else stack(dropped, fallen))
+        users, items = (Lookup.of(dropped.select(key).dropna(), key) for key in stored.columns)
         pairs = users.join(items.join(stored, "left_anti"), "left_anti", probe=stored)
         # Few dropped nodes are just filtered out in every pass; many are worth a new table.
         if not (users.is_small and items.is_small):
             pairs = stored = stage(pairs.select(*stored.columns))
-            dropped = []
+            dropped = None
 
 
 def _supports(pairs: DataFrame, side: str, min_support: int) -> Lookup:

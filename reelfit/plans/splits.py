@@ -15,6 +15,7 @@ from reelfit.operators.splitting import (
     train_or_test,
     uncovered_rows,
 )
+from reelfit.operators.sums import stack
 from reelfit.plans.inputs import TEST, TRAIN, described, rated_sets, read_splits
 from reelfit.sources.scratch import fresh_folder
 from reelfit.sources.tables import RATING_COLUMNS, read_rated
@@ -28,9 +29,7 @@ def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move test ratings of users or movies that training has never seen into training."""
     train, test = rated_sets(spark, data_dir, TRAIN, TEST)
-    rows = train.withColumn("drawn", F.lit(False)).unionByName(
-        test.withColumn("drawn", F.lit(True))
-    )
+    rows = stack(train.withColumn("drawn", F.lit(False)), test.withColumn("drawn", F.lit(True)))
     moved = F.expr("drawn AND NOT held_out AS moved")
     return repair_coverage(rows).select(*RATING_COLUMNS, train_or_test(), moved)
 

@@ -26,10 +26,7 @@ def spark():
         # A join without a condition fails instead of pairing all rows.
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
-        # Test jobs are too short to earn back the time of the optimising compiler.
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     session = local_session(8, "4g", settings)
     session.sparkContext.setLogLevel("ERROR")
