@@ -9,14 +9,16 @@ END_OF_2099 = 4_102_444_799
 
 
 def utc_date(ts: Column) -> Column:
-    """The UTC date of `ts`; null outside 1970 to 2099, where a time can only be a mistake."""
-    day = F.floor(F.when(ts.between(0, END_OF_2099), ts) / SECONDS_PER_DAY)
-    return F.date_from_unix_date(day.cast("int"))
+    """The UTC date of `ts`."""
+    return F.date_from_unix_date(F.floor(ts / SECONDS_PER_DAY).try_cast("int"))
 
 
 def nearest_year(ts: Column) -> Column:
-    """The year whose 1 January is nearest to `ts`. The exact middle of a year goes up."""
-    year = F.year(utc_date(ts))
+    """The year whose 1 January is nearest to `ts`. The exact middle of a year goes up.
+
+    It is null for a time outside 1970 to 2099, which for a rating can only be a mistake.
+    """
+    year = F.year(utc_date(F.when(ts.between(0, END_OF_2099), ts)))
     middle = (_first_second(year) + _first_second(year + 1)) / 2
     return year + (ts >= middle).cast("int")
 

@@ -170,6 +170,7 @@ def _events(rng: random.Random, rating) -> list[tuple]:
         (20_000 + i, USERS[i % 6], 4, "rate", 0.5, FEED_START + i, _moment(i)) for i in range(9)
     ]
     events += flood + rng.choices(events, k=80)
+    events.append((30_000, 2, 2, "rate", 3.0, FEED_START, _moment(-FEED_START - 1)))
     rng.shuffle(events)
     return events
 
