@@ -1,5 +1,6 @@
 """Token ids of whole texts by a given `tokenizers` file, without encoding a common word twice."""
 
+import os
 from itertools import chain
 
 import numpy as np
@@ -11,7 +12,8 @@ from reelfit.llm.arrays import as_lists, flatten, numbers, offsets_of
 
 _REMEMBERED_WORDS = 2_000_000
 _REMEMBERED_BYTES = 96 << 20
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
+_MARKER = "~"
 
 # Words of every kind next to each other, with every kind of ASCII white space between them.
 _PROBE = " It's 12  o'clock,\tΟΔΟΣ Α \u0301e\n\n'll ... !? 3 4\r\nNew York\x0bcafé\x0c日本 語 a a \n"
@@ -26,10 +28,14 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already gives every core a task, so the library should start no threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        marker = self._ids(_MARKER)
+        self._marker = marker[0] if len(marker) == 1 else -1
         self._words = pa.array([], pa.large_string())
         self._word_ids = pa.array([], pa.list_(pa.int32()))
         probe = pa.array([_PROBE], pa.large_string())
@@ -43,8 +49,7 @@ class TextEncoder:
         return self._encode_by_word(texts) if self.is_wordwise else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        ids = [encode(text, add_special_tokens=False).ids for text in _strings(texts)]
+        ids = [self._ids(text) for text in _strings(texts)]
         return np.fromiter(chain(*ids), np.int32), np.fromiter(map(len, ids), np.int64)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +65,7 @@ class TextEncoder:
         is_new = np.ones(len(words), bool)
         is_new[known] = False
         new_words = words.filter(is_new)
-        new_ids = self._encode_words(_strings(new_words))
+        new_ids = self._encode_words(new_words)
         ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
         size = self._words.nbytes + self._word_ids.nbytes
         if len(self._words) < _REMEMBERED_WORDS and size < _REMEMBERED_BYTES:
@@ -68,15 +73,26 @@ class TextEncoder:
             self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         return ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            word_of_id = np.array(encoding.word_ids, np.int64)
-            lengths[start : start + len(some)] = np.bincount(word_of_id, minlength=len(some))
-        return as_lists(np.array(ids, np.int32), lengths)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words per call, with a marker between them that shows where each ends."""
+        cuts = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        groups = pa.LargeListArray.from_arrays(cuts, words)
+        lines = pc.binary_join(groups, pa.scalar(f" {_MARKER} ", words.type))
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for group, line in zip(groups, _strings(lines), strict=True):
+            marked = np.array(self._ids(line), np.int32)
+            is_marker = marked == self._marker
+            if is_marker.sum() == len(group) - 1:
+                bounds = np.diff(np.flatnonzero(is_marker), prepend=-1, append=len(marked))
+                own_ids, own_lengths = marked[~is_marker], bounds - 1
+            else:
+                own_ids, own_lengths = self._encode_whole(group.values)
+            ids.append(own_ids)
+            lengths.append(own_lengths)
+        return as_lists(np.concatenate(ids), np.concatenate(lengths))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _strings(texts: pa.Array) -> list[str]:
