@@ -4,7 +4,7 @@ A term is a whole word or a word's first few bytes, its *stem*, which carries wh
 one form of a word over to others. Here ASCII punctuation parts words too, and case is ignored.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from reelfit.llm.arrays import count_pairs, factorize, find, numbers, runs, sort
 from reelfit.llm.shards import CHUNKS, Shards, records
 from reelfit.llm.words import Words, small_batches
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 _BYTES_PER_RECORD = 24
 
 # Labels between 0 and 1 are added up as whole numbers of this many steps.
@@ -28,7 +28,7 @@ class Terms:
 
     def __init__(self, texts: pa.Array) -> None:
         words = Words(texts, drop_punctuation=True)
-        self._text = words.texts()
+        self._text, self._n_texts = words.texts(), len(texts)
         self._code, distinct = factorize(words.fingerprints())
         example = np.empty(len(distinct), np.int64)
         example[self._code] = np.arange(len(self._code))
@@ -39,7 +39,7 @@ class Terms:
         self._forms = [self.words]
         for width in _STEM_BYTES:
             stems = spellings.fingerprint_bytes(starts, np.minimum(lengths, width)) ^ width
-            self._forms.append(np.where(lengths >= width, stems, -1))
+            self._forms.append(np.where(lengths > width, stems, -1))
 
     def among(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct pairs of a text and the place in `wanted` of a term that it uses."""
@@ -51,6 +51,20 @@ class Terms:
             places.append(at[self._code[uses]])
         return count_pairs(np.concatenate(texts), np.concatenate(places))[:2]
 
+    def count_listed(self, lexicons: Sequence[np.ndarray]) -> np.ndarray:
+        """Per text and lexicon, how many distinct words it lists, whole or by a stem."""
+        listed = np.zeros((len(self.words), len(lexicons)), bool)
+        everything = np.unique(np.concatenate([self.words[:0], *lexicons]))
+        for forms in self._forms:
+            some = np.flatnonzero(find(forms, everything) >= 0)
+            for number, lexicon in enumerate(lexicons):
+                listed[some, number] |= find(forms[some], lexicon) >= 0
+        uses = np.flatnonzero(listed.any(axis=1)[self._code])
+        text, code, _ = count_pairs(self._text[uses], self._code[uses])
+        counts = np.zeros((self._n_texts, len(lexicons)), np.int64)
+        np.add.at(counts, text, listed[code])
+        return counts
+
     def tally(self, weights: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every term, the number of texts that use it, and the sum of their `weights`."""
         text, code, _ = count_pairs(self._text, self._code)

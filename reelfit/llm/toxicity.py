@@ -16,14 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.llm.arrays import as_lists, find, flatten, numbers, owners
+from reelfit.llm.arrays import as_lists, fingerprint, flatten, numbers, offsets_of, owners
 from reelfit.llm.corpus import label_lookup
 from reelfit.llm.label_model import LabelModel
 from reelfit.llm.terms import Labeller, Terms, telling_terms
-from reelfit.llm.words import per_text, small_batches
+from reelfit.llm.words import Words, per_text, phrase_fingerprints, small_batches
+from reelfit.operators.lookup import Lookup
 from reelfit.operators.sums import one_row
+from reelfit.sources.scratch import checkpoint
 
-# English words of abuse by kind; each list is one voter.
+# English words of abuse by kind; each list votes for itself.
 LEXICONS = {
     "insults": "cretin dimwit dumbass idiot idiots imbecile jerk loser losers moron morons".split(),
     "belittling": "brainless dumb idiotic incompetent pathetic stupid useless worthless".split(),
@@ -44,21 +46,26 @@ PATTERNS = {
 }
 
 _VALID_TEXT = "make_valid_utf8(string(text))"
+_N_BYTES = "coalesce(sum(octet_length(text)), 0)"
 
-_INDUCED_VOTERS = 8
+_SIGNATURE_WORDS = 5
+_SIGNATURE_HASHES = 3
+
+_FALSE_DISCOVERIES = {"induced_sure": 1e-4, "induced_likely": 0.2}
 _INDUCED_PRECISION = 0.7
 _FEATURE_PRECISION = 0.5
 
-# The expected number of terms that enter an induced list by chance.
-_CHANCE_TERMS = 0.5
-
 _L1_PENALTY = 0.1
+_L2_PENALTY = 0.03
 _STEP_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
 class Voters:
-    """Lexicons, as the fingerprints of their terms, and patterns, both by name."""
+    """Lexicons, as the fingerprints of their terms, and patterns, both by name.
+
+    A lexicon casts two votes: one if a text has any of its words, and one if it has several.
+    """
 
     lexicons: Mapping[str, np.ndarray]
     patterns: Mapping[str, str]
@@ -66,18 +73,14 @@ class Voters:
     @property
     def names(self) -> list[str]:
         """The voters in the order of their votes."""
-        return [*self.lexicons, *self.patterns]
+        return [*self.lexicons, *(f"{name}_twice" for name in self.lexicons), *self.patterns]
 
     def votes(self, texts: pa.Array, terms: Terms) -> np.ndarray:
         """For each text and voter, 1 if the voter fires and 0 if it abstains."""
-        votes = np.zeros((len(texts), len(self.names)), np.int8)
-        listed = np.unique(np.concatenate([np.zeros(0, np.int64), *self.lexicons.values()]))
-        text, term = terms.among(listed)
-        for voter, lexicon in enumerate(self.lexicons.values()):
-            votes[text[find(listed[term], lexicon) >= 0], voter] = 1
-        for voter, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
-            votes[:, voter] = pc.match_substring_regex(texts, pattern).fill_null(False)
-        return votes
+        n_listed = terms.count_listed(list(self.lexicons.values()))
+        matches = (pc.match_substring_regex(texts, pattern) for pattern in self.patterns.values())
+        votes = [n_listed > 0, n_listed > 1, *(found.fill_null(False) for found in matches)]
+        return np.column_stack(votes).astype(np.int8)
 
 
 @dataclass(frozen=True)
@@ -125,26 +128,21 @@ def fit_toxicity_model(
         marked = texts.withColumn("label", F.lit(None).cast("double"))
     else:
         marked = label_lookup(labels, column).join(texts)
-    n_bytes, n_labelled, n_positive = one_row(
-        marked, "coalesce(sum(octet_length(text)), 0)", "count(label)", "coalesce(sum(label), 0)"
-    )
     listed = {name: Terms(pa.array([" ".join(words)])).words for name, words in lexicons.items()}
-    if 0 < n_positive < n_labelled:
-        labelled = marked.where("label IS NOT NULL")
-        induced = _induce_terms(labelled, n_bytes, n_labelled - n_positive, max_terms, max_examples)
-        n_voters = min(_INDUCED_VOTERS, len(induced))
-        listed |= {f"induced_{n + 1}": induced[n::n_voters] for n in range(n_voters)}
+    listed |= _induce_lexicons(_without_copies(marked.where("label IS NOT NULL")), max_terms)
     voters = Voters(listed, patterns)
     if not 0 < len(voters.names) < 64:
         raise ValueError("There must be between 1 and 63 voters.")
     label_model = _fit_label_model(marked, voters)
 
     def posterior(batch: pa.RecordBatch, terms: Terms) -> np.ndarray:
-        return label_model.posterior(voters.votes(batch["text"], terms))
+        inferred = label_model.posterior(voters.votes(batch["text"], terms))
+        return np.asarray(pc.coalesce(batch["label"], inferred))
 
-    terms, _, _ = telling_terms(texts, posterior, n_bytes, _FEATURE_PRECISION, max_terms)
+    (n_bytes,) = one_row(texts, _N_BYTES)
+    terms, _, _ = telling_terms(marked, posterior, n_bytes, _FEATURE_PRECISION, max_terms)
     terms = np.unique(np.concatenate([terms, *listed.values()]))
-    examples = _Examples.collect(texts, posterior, terms, max_examples)
+    examples = _Examples.collect(marked, posterior, terms, max_examples)
     return ToxicityModel(voters, label_model, terms, *_fit_logistic(examples, len(terms)))
 
 
@@ -184,35 +182,47 @@ class _Examples:
         return cls(owners(lengths), term, n, n * np.asarray(drawn["share"]))
 
 
-def _induce_terms(
-    labelled: DataFrame, n_bytes: int, n_clean: float, max_terms: int, max_examples: int
-) -> np.ndarray:
-    """Terms that cover the toxic texts, each too telling on those still uncovered to be chance.
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """The texts that share no MinHash with one of a lower id, so that copies are one witness.
 
-    Covering keeps out the ordinary words of a much copied toxic text, which look just as precise.
+    Otherwise every rare word of a much copied toxic text would look like a word of abuse.
     """
-
-    def given(batch: pa.RecordBatch, terms: Terms) -> np.ndarray:
-        return np.asarray(batch["label"])
-
-    terms, positive, n = telling_terms(labelled, given, n_bytes, _INDUCED_PRECISION, max_terms)
-    if not len(terms):
-        return terms
-    examples = _Examples.collect(labelled.where("label > 0"), given, terms, max_examples)
-    uncovered, clean, chosen = examples.positive.copy(), n - positive, []
-    # So many terms would be tested if all that look precise were rare ones that do so by chance.
-    n_tested = len(terms) * (1 + n_clean / uncovered.sum()) ** 2
-    while uncovered.any():
-        rate = uncovered.sum() / (uncovered.sum() + n_clean)
-        hits = np.bincount(examples.term, uncovered[examples.row], len(terms))
-        precision = np.clip(hits / np.maximum(hits + clean, 1), 1e-12, 1 - 1e-12)
-        evidence = hits * np.log(precision / rate) + clean * np.log((1 - precision) / (1 - rate))
-        is_sound = (precision >= _INDUCED_PRECISION) & (evidence > np.log(n_tested / _CHANCE_TERMS))
-        if not is_sound.any():
-            break
-        chosen.append(np.where(is_sound, (hits + 1) / (hits + clean + 2), 0).argmax())
-        uncovered[examples.row[examples.term == chosen[-1]]] = 0
-    return terms[chosen]
+    hashes = per_text(_min_hashes, "array<long>")
+    signed = checkpoint(labelled.select("doc_id", hashes.alias("hashes")))
+    uses = signed.select("doc_id", F.explode("hashes").alias("hash"))
+    firsts = uses.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = Lookup.build(firsts.where("first < last"), "hash").join(uses).where("doc_id > first")
+    copies = Lookup.build(later.select("doc_id").distinct(), "doc_id")
+    return copies.join(labelled, "left_anti", probe=signed)
+
+
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    words = Words(texts)
+    starts, counts = words.window_starts(_SIGNATURE_WORDS)
+    shingles = phrase_fingerprints(words.fingerprints(), starts, _SIGNATURE_WORDS)
+    least = []
+    for _ in range(_SIGNATURE_HASHES):
+        shingles = fingerprint(shingles)
+        least.append(np.minimum.reduceat(shingles, offsets_of(counts)[:-1][counts > 0]))
+    return as_lists(np.column_stack(least).ravel(), (counts > 0) * _SIGNATURE_HASHES)
+
+
+def _induce_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, np.ndarray]:
+    """The terms that go with the toxic label, once for each accepted share of false discoveries."""
+    n_bytes, rate = one_row(labelled, _N_BYTES, "coalesce(avg(label), 0)")
+    if not 0 < rate < 1:
+        return {}
+    terms, toxic, n = telling_terms(
+        labelled, lambda batch, _: np.asarray(batch["label"]), n_bytes, _INDUCED_PRECISION, max_terms
+    )
+    precision = np.minimum(toxic / n, 1 - 1e-12)
+    surprise = toxic * np.log(precision / rate) + (n - toxic) * np.log((1 - precision) / (1 - rate))
+    order = np.argsort(-surprise, kind="stable")
+    # Most candidates are terms of two texts that are both toxic by chance, which tells how many
+    # terms were in the running. The rest is the procedure of Benjamini and Hochberg (1995).
+    by_chance = len(terms) / rate**2 * np.exp(-surprise[order]) / np.arange(1, len(terms) + 1)
+    false_share = np.minimum.accumulate(by_chance[::-1])[::-1]
+    return {name: terms[order[false_share <= most]] for name, most in _FALSE_DISCOVERIES.items()}
 
 
 def _fit_label_model(marked: DataFrame, voters: Voters) -> LabelModel:
@@ -230,7 +240,7 @@ def _fit_label_model(marked: DataFrame, voters: Voters) -> LabelModel:
 
 
 def _fit_logistic(examples: _Examples, n_terms: int) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a lasso logistic regression, by coordinate descent.
+    """Weights and intercept of an elastic-net logistic regression, by coordinate descent.
 
     No weight is negative, so a text cannot be made to look harmless by adding words to it.
     """
@@ -255,7 +265,8 @@ def _fit_logistic(examples: _Examples, n_terms: int) -> tuple[np.ndarray, float]
             rows = users[term]
             chances = _sigmoid(margins[rows])
             slope = (n[rows] * chances - positive[rows]).sum() + _L1_PENALTY
-            curvature = (n[rows] * chances * (1 - chances)).sum() + 1e-12
+            slope += _L2_PENALTY * weights[term]
+            curvature = (n[rows] * chances * (1 - chances)).sum() + _L2_PENALTY
             step = max(min(-slope / curvature, limits[term]), -limits[term], -weights[term])
             limits[term] = min(1.0, max(2 * abs(step), limits[term] / 2, 1e-3))
             weights[term] += step
