@@ -1,6 +1,9 @@
 """NumPy idioms for sorted runs and ragged rows, shared by the code that runs inside tasks."""
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -55,35 +58,43 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def sort_order(*columns: np.ndarray) -> np.ndarray:
     """The stable order of rows by non-negative 64-bit columns, the first being the major one.
 
-    NumPy sorts values several times faster than it sorts indexes, so each pass keeps the index in
-    the low bits of the value.
+    NumPy sorts values several times faster than it sorts indexes, so each pass of this radix sort
+    keeps the index in the low bits of the value.
     """
     order = index = np.arange(len(columns[0]))
     index_bits = len(index).bit_length()
-    digit_bits = 63 - index_bits
-    for column in reversed(columns):
-        for shift in range(0, int(column.max(initial=0)).bit_length(), digit_bits):
-            keys = (column if order is index else column[order]) >> shift
-            keys &= (1 << digit_bits) - 1
-            keys <<= index_bits
-            keys |= index
+    for digit, n_bits in _digits(columns, 63 - index_bits):
+        keys = digit if order is index else digit[order]
+        if n_bits <= 16:
+            keys = np.argsort(keys.astype(np.uint16), kind="stable")
+        else:
+            keys = keys << index_bits | index
             keys.sort()
             keys &= (1 << index_bits) - 1
-            order = keys if order is index else order[keys]
+        order = keys if order is index else order[keys]
     return order
 
 
+def sum_equal(keys: Sequence[np.ndarray], *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The index of one of each distinct row of `keys`, in their order, and its sums of `values`."""
+    order = sort_order(*keys)
+    starts, _ = runs(*(column[order] for column in keys))
+    return order[starts], *(np.add.reduceat(column[order], starts) for column in values)
+
+
 def find(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """The position of each wanted value among some others, or -1."""
+    """The first position of each wanted value among some others, or -1."""
     if not len(among):
         return np.full(len(wanted), -1)
-    return numbers(pc.index_in(wanted, value_set=pa.array(among)).fill_null(-1))
+    if (index := pd.Index(among)).is_unique:
+        return index.get_indexer(wanted)
+    first = np.flatnonzero(~index.duplicated())
+    return np.append(first, -1)[index[first].get_indexer(wanted)]
 
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A code from 0 for each value, and the distinct values in the order of their codes."""
-    encoded = pc.dictionary_encode(pa.array(values))
-    return numbers(encoded.indices), encoded.dictionary.to_numpy()
+    return pd.factorize(values, size_hint=len(values) // 4)
 
 
 def count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,3 +130,15 @@ def as_binary(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
     content = pa.py_buffer(np.ascontiguousarray(values).reshape(-1))
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], content])
+
+
+def _digits(columns: Sequence[np.ndarray], most_bits: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The bits that the columns use, from the least, in digits of up to `most_bits`."""
+    digit, n_bits = 0, 0
+    for column in reversed(columns):
+        unread = int(column.max(initial=0)).bit_length()
+        while unread > (room := most_bits - n_bits):
+            yield (column & (1 << room) - 1) << n_bits | digit, most_bits
+            column, unread, digit, n_bits = column >> room, unread - room, 0, 0
+        digit, n_bits = column << n_bits | digit if n_bits else column, n_bits + unread
+    yield digit, n_bits

@@ -12,12 +12,13 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelfit.llm.workspace import Workspace
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.sums import one_row, stack
+from reelfit.operators.sums import one_row
 from reelfit.sources.scratch import checkpoint
 
-# Anything but ASCII controls, punctuation and capitals.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII letters, digits and everything beyond ASCII. Java tests listed characters faster than ranges.
+WORD = rf"[{string.ascii_letters}{string.digits}\x{{80}}-\x{{10FFFF}}]+"
 
 # Rows that share an id are told apart by a hash of their text.
 _ROW = ("doc_id", "_version")
@@ -28,7 +29,8 @@ def find_contamination(
 ) -> DataFrame:
     """Add to `docs` (doc_id, text) what they share with `benchmark` (item_id, text).
 
-    A window is `window_words` consecutive words of an item, or all words of a shorter item. The new
+    Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A window
+    is `window_words` consecutive words of an item, or all words of a shorter item. The new
     columns replace any of the same name: `n_words`; `n_hit`, the words inside an occurrence of any
     window; `items`, the ids of the items with such a window as sorted strings; and `contaminated`.
 
@@ -40,7 +42,8 @@ def find_contamination(
     docs = docs.withColumn("_version", F.xxhash64(_text()))
     texts = docs.select(*_ROW, "text")
     windows = checkpoint(_windows(benchmark, window_words))
-    places = _candidate_places(texts, windows, shingle_words)
+    with Workspace(docs.sparkSession) as work:
+        places = _candidate_places(work, texts, windows, shingle_words)
     hits = Lookup.build(_verified_hits(texts, places, windows), *_ROW)
     findings = {
         "n_words": F.size(_words()).cast("long"),
@@ -56,39 +59,55 @@ def _text() -> Column:
 
 
 def _words() -> Column:
-    folded = F.translate(_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(WORD), 0)
+    return F.regexp_extract_all(_text(), F.lit(WORD), 0)
+
+
+def _phrase(start: Column, length: Column | int) -> Column:
+    """Some of the `words` from a start counted from 0, with A to Z in lower case."""
+    joined = F.array_join(F.slice("words", start + 1, length), " ")
+    return F.translate(joined, string.ascii_uppercase, string.ascii_lowercase).alias("phrase")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The distinct pairs of `item` and `phrase`, a window's words with spaces between them."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), _words().alias("words"))
-    last_start = F.greatest(F.size("words") - window_words + 1, F.lit(1))
-    starts = items.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-    phrase = F.array_join(F.slice("words", F.col("start"), window_words), " ")
-    return starts.select("item", phrase.alias("phrase")).where("phrase != ''").distinct()
+    last_start = F.greatest(F.size("words") - window_words, F.lit(0))
+    starts = items.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+    windows = starts.select("item", _phrase(F.col("start"), window_words))
+    return windows.where("phrase != ''").distinct()
+
 
+def _shingles(rows: DataFrame, widths: Column, widest: int) -> DataFrame:
+    """Replace `words` by `n_words` and the `position` and hash of each `shingle` of these widths.
 
-def _shingles(rows: DataFrame, width: int) -> DataFrame:
-    """Replace `words` by the hash `shingle` and the `position` of every `width` of them in a row."""
+    The hash ignores all case, which is faster than folding just A to Z and can only add candidates.
+    """
+    hashed = rows.withColumn("words", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
     # The outer form keeps the optimizer from adding a filter that splits each text once more.
-    spread = rows.select("*", F.posexplode_outer("words").alias("position", "word"))
-    following = (F.get("words", F.col("position") + step) for step in range(1, width))
-    shingle = F.xxhash64(F.lit(width), "word", *following)
-    hashed = spread.withColumns({"shingle": shingle, "n_words": F.size("words")})
-    return hashed.where(F.col("position") + width <= F.col("n_words")).drop("words", "word")
+    spread = hashed.select("*", F.posexplode_outer("words").alias("position", "word"))
+    following = (F.expr(f"if(width > {n}, get(words, position + {n}), 0)") for n in range(1, widest))
+    return (
+        spread.withColumn("width", F.explode_outer(widths))
+        .withColumns({"shingle": F.xxhash64("word", *following), "n_words": F.size("words")})
+        .where("position + width <= n_words")
+        .drop("words", "word", "width")
+    )
 
 
-def _candidate_places(texts: DataFrame, windows: DataFrame, shingle_words: int) -> Lookup:
+def _candidate_places(
+    work: Workspace, texts: DataFrame, windows: DataFrame, shingle_words: int
+) -> Lookup:
     """Per document, the `places` (start, length) at which it has the rarest shingle of a window."""
     phrases = windows.select("phrase").distinct().withColumn("words", F.split("phrase", " "))
-    width = f"least(size(words), {shingle_words})"
-    widths = one_row(phrases, f"collect_set({width})")[0] or [shingle_words]
-    in_windows = stack(*(_shingles(phrases.where(f"{width} = {n}"), n) for n in widths))
-    words = texts.select(*_ROW, _words().alias("words"))
-    in_texts = stack(*(_shingles(words, n) for n in widths))
-
-    matches = _prefixes(checkpoint(in_windows), in_texts).join(in_texts, "inner")
+    own_width = f"least(size(words), {shingle_words})"
+    widths = one_row(phrases, f"collect_set({own_width})")[0] or [shingle_words]
+    in_windows = checkpoint(_shingles(phrases, F.array(F.expr(own_width)), shingle_words))
+    in_texts = _shingles(texts.select(*_ROW, _words().alias("words")), F.lit(widths), shingle_words)
+    # Shingles that no window has are in no overlap, so the corpus is reduced to the others once.
+    wanted = Lookup.of(in_windows.select("shingle"), "shingle")
+    in_texts = work.stage(wanted.join(in_texts, "left_semi"))
+
+    matches = _prefixes(in_windows, in_texts).join(in_texts, "inner")
     fitting = matches.withColumn("start", F.expr("position - offset")).where(
         "length <= n_words AND start BETWEEN 0 AND n_words - length"
     )
@@ -98,11 +117,9 @@ def _candidate_places(texts: DataFrame, windows: DataFrame, shingle_words: int)
 
 def _prefixes(in_windows: DataFrame, in_texts: DataFrame) -> Lookup:
     """Each window's rarest `shingle`, with its `offset` in the window and the window's `length`."""
-    wanted = Lookup.build(in_windows.select("shingle").distinct(), "shingle")
-    counts = wanted.join(in_texts.select("shingle"), "left_semi").groupBy("shingle").count()
-    counted = Lookup.build(counts, "shingle").join(in_windows).fillna(0, "count")
+    counted = in_windows.join(in_texts.groupBy("shingle").count(), "shingle", "left")
     rarest = F.min(F.struct("count", "shingle", "position", "n_words")).alias("rarest")
-    # A window with a shingle that no document has cannot occur.
+    # A window with a shingle that no document has cannot occur; that null count sorts first.
     prefixes = counted.groupBy("phrase").agg(rarest).select("rarest.*").where("count > 0")
     described = prefixes.selectExpr("shingle", "position AS offset", "n_words AS length")
     return Lookup.build(described.distinct(), "shingle")
@@ -111,8 +128,8 @@ def _prefixes(in_windows: DataFrame, in_texts: DataFrame) -> Lookup:
 def _verified_hits(texts: DataFrame, places: Lookup, windows: DataFrame) -> DataFrame:
     """Per document with a window at one of its places, `_hit`: the words covered and the items."""
     suspects = places.join(texts, "inner").select(*_ROW, "places", _words().alias("words"))
-    phrases = suspects.select(*_ROW, "words", F.inline("places")).selectExpr(
-        *_ROW, "start", "length", "array_join(slice(words, start + 1, length), ' ') AS phrase"
+    phrases = suspects.select(*_ROW, "words", F.inline("places")).select(
+        *_ROW, "start", "length", _phrase(F.col("start"), F.col("length"))
     )
     # A phrase meets its items once per document, however often the document repeats it.
     distinct = phrases.groupBy(*_ROW, "phrase").agg(

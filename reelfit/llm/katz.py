@@ -9,25 +9,28 @@ text with A to Z in lower case, and then one boundary.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelfit.llm.arrays import factorize, find, fingerprint, flatten, numbers, owners, ranges, runs
+from reelfit.llm.arrays import factorize, find, fingerprint, flatten, numbers, owners, ranges, runs, sum_equal
 from reelfit.llm.ngram_tables import (
+    COUNTED,
     N_CLASSES,
+    TABLE,
     Discounts,
     Layout,
     Shard,
     ShardIndex,
     Weighting,
     count_class,
-    merge_equal,
-    pack_shard,
+    counted_shard,
+    pack_weights,
 )
 from reelfit.llm.shards import CHUNKS, Shards, grouped, portions, records, shard_records, unpack
 from reelfit.llm.vocabulary import BOUNDARY, Frequencies, Vocabulary, split_into_blocks
@@ -36,10 +39,7 @@ from reelfit.operators.lookup import Lookup
 from reelfit.operators.ranking import with_position
 from reelfit.operators.sums import one_row
 
-_COUNTED = (
-    f"{CHUNKS}, n_tokens long, classes array<long>, frequent array<struct<key: long, n: long>>, "
-    "crowded array<struct<key: long, total: long, lower: double, classes: array<long>>>"
-)
+_REPLIES = f"{CHUNKS}, is_term boolean"
 
 # A context is crowded if it occurs more often than this share of a shard's records.
 _CROWDED_SHARE = 0.125
@@ -87,26 +87,28 @@ class Order:
     weighting: Weighting
     lanes: Lookup
 
-    def serve(self, chunks: DataFrame, answer: Callable, schema: str) -> list[DataFrame]:
-        """Per wave, what `answer(index, *columns)` yields for the records dealt to this order."""
+    def waves(self, most: int) -> list["Order"]:
+        """The order in parts, each of which serves just some shards."""
+        layouts = (replace(self.layout, shards=wave) for wave in self.layout.shards.waves(most))
+        return [replace(self, layout=layout) for layout in layouts]
+
+    def serve(self, chunks: DataFrame, answer: Callable, schema: str) -> DataFrame:
+        """What `answer(index, *columns)` yields for the records that were dealt by the layout."""
         weighting, shards = self.weighting, self.layout.shards
 
         def serve_lane(requests: pa.Table, rows: pa.Table) -> pa.Table:
-            index = ShardIndex(rows, weighting) if len(requests) else None
-            replies = [reply for some in portions(requests) for reply in answer(index, *records(some))]
-            return pa.Table.from_batches(replies) if replies else pa.table({})
+            if not len(requests):
+                return pa.table({})
+            index = ShardIndex(rows, weighting)
+            replies = (answer(index, *records(some)) for some in portions(requests))
+            return pa.Table.from_batches(chain.from_iterable(replies))
 
-        def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+        def in_lanes(rows: DataFrame, lane: str) -> GroupedData:
             return grouped(self.lanes.join(rows).withColumn("lane", F.expr(lane)), "shard", "lane")
 
-        return [
-            in_lanes(shards.route(requests), "crc32(data) % coalesce(n_lanes, 1)")
-            .cogroup(in_lanes(table, "explode(sequence(0L, coalesce(n_lanes, 1) - 1))"))
-            .applyInArrow(serve_lane, schema)
-            for requests, table in zip(
-                shards.waves(chunks, _WAVES), shards.waves(self.table, _WAVES), strict=True
-            )
-        ]
+        requests = in_lanes(shards.route(chunks), "nvl2(n_lanes, crc32(data) % n_lanes, 0)")
+        table = in_lanes(shards.select(self.table), "explode(sequence(0L, nvl(n_lanes, 1) - 1))")
+        return requests.cogroup(table).applyInArrow(serve_lane, schema)
 
 
 @dataclass(frozen=True)
@@ -130,9 +132,12 @@ class KatzModel:
 
     def _score(self, work: Workspace, blocks: DataFrame) -> DataFrame:
         (n_tokens,) = one_row(blocks, "coalesce(sum(aggregate(lengths, 0L, (a, b) -> a + b)), 0)")
-        homes, top = Shards.holding(blocks.sparkSession, n_tokens), self.orders[-1]
-        ask = partial(_token_requests, layout=top.layout, depth=top.depth)
-        terms = self._evaluate(work, blocks.mapInArrow(ask, CHUNKS), top.depth, homes)
+        homes, depth = Shards.holding(blocks.sparkSession, n_tokens), len(self.orders)
+
+        def all_tokens(layout: Layout) -> DataFrame:
+            return blocks.mapInArrow(partial(_token_requests, layout=layout, depth=depth), CHUNKS)
+
+        terms = self._evaluate(work, all_tokens, depth, homes)
         sums = homes.gather(terms).applyInArrow(_add_terms, "row long, score double")
         texts = blocks.mapInArrow(
             partial(_describe_texts, frequencies=self.unigrams.frequencies),
@@ -140,14 +145,19 @@ class KatzModel:
         )
         return work.keep(texts.join(sums, "row").drop("row"))
 
-    def _evaluate(self, work: Workspace, requests: DataFrame, depth: int, homes: Shards) -> DataFrame:
+    def _evaluate(
+        self, work: Workspace, requests: Callable[[Layout], DataFrame], depth: int, homes: Shards
+    ) -> DataFrame:
         """The terms of the texts' scores. Tokens that one order has not seen go on to the next."""
-        lower = self.orders[depth - 2].layout if depth > 1 else self.unigrams
         order = self.orders[depth - 1]
+        lower = self.orders[depth - 2].layout if depth > 1 else self.unigrams
         step = partial(_back_off, discounts=order.weighting.discounts, lower=lower, homes=homes)
-        replies = work.stage(*order.serve(requests, step, f"{CHUNKS}, is_term boolean"))
+        waves = order.waves(_WAVES if depth == len(self.orders) else 1)
+        replies = work.stage(*(wave.serve(requests(wave.layout), step, _REPLIES) for wave in waves))
         terms, unseen = (replies.where(f"is_term = {x}").drop("is_term") for x in (True, False))
-        return terms.union(self._evaluate(work, unseen, depth - 1, homes)) if depth > 1 else terms
+        if depth == 1:
+            return terms
+        return terms.union(self._evaluate(work, lambda _: unseen, depth - 1, homes))
 
 
 def train_and_score(
@@ -189,11 +199,12 @@ def _train_orders(
     crowded, sizes = fingerprint(common_ids), frequencies.of(common_ids)
     orders: list[Order] = []
     for depth in range(1, top_order):
-        layout = Layout(shards, crowded, sizes // limit + 1)
-        counted = _count_order(work, blocks, layout, orders[-1] if orders else unigrams, limit)
+        layout = Layout(shards, limit, crowded, sizes)
+        lower = orders[-1] if orders else unigrams
+        counted = _count_order(work, blocks, layout, lower, len(common_ids))
         weighting = _weighting(counted)
         finish = partial(_finish_shards, weighting=weighting)
-        table = work.keep(counted.select("shard", "data").mapInArrow(finish, CHUNKS))
+        table = work.keep(counted.mapInArrow(finish, TABLE))
         lanes = counted.selectExpr("shard", f"n_tokens DIV {2 * shard_records(spark)} AS n_lanes")
         orders.append(
             Order(depth, table, layout, weighting, Lookup.build(lanes.where("n_lanes > 1"), "shard"))
@@ -208,19 +219,23 @@ def _train_orders(
 
 
 def _count_order(
-    work: Workspace, blocks: DataFrame, layout: Layout, lower: Order | Unigrams, limit: int
+    work: Workspace, blocks: DataFrame, layout: Layout, lower: Order | Unigrams, n_common: int
 ) -> DataFrame:
     """Count the n-grams above `lower`. On the way to its shard, each gets its lower probability."""
+
+    def dealt(depth: int, to: Layout, to_depth: int) -> DataFrame:
+        grams = partial(_training_grams, depth=depth, to=to, to_depth=to_depth, n_common=n_common)
+        return blocks.mapInArrow(grams, CHUNKS)
+
+    def count(grams: GroupedData, weigh: Discounts | Unigrams) -> DataFrame:
+        return grams.applyInArrow(lambda chunks: _count_shard(chunks, layout, weigh), COUNTED)
+
     if isinstance(lower, Unigrams):
-        grams = blocks.mapInArrow(partial(_training_grams, depth=1, to=layout, to_depth=1), CHUNKS)
-        count = partial(_count_shard, layout=layout, lower=lower, limit=limit)
-        return work.stage(layout.shards.gather(grams).applyInArrow(lambda x: count(x), _COUNTED))
-    ask = partial(_training_grams, depth=lower.depth + 1, to=lower.layout, to_depth=lower.depth)
+        return work.stage(count(layout.shards.gather(dealt(1, layout, 1)), lower))
     forward = partial(_with_lower_counts, to=layout)
-    grams = work.stage(*lower.serve(blocks.mapInArrow(ask, CHUNKS), forward, CHUNKS))
-    count = partial(_count_shard, layout=layout, lower=lower.weighting.discounts, limit=limit)
-    waves = map(layout.shards.gather, layout.shards.waves(grams, 2 * _WAVES))
-    counted = work.stage(*(wave.applyInArrow(lambda x: count(x), _COUNTED) for wave in waves))
+    grams = work.stage(lower.serve(dealt(lower.depth + 1, lower.layout, lower.depth), forward, CHUNKS))
+    discounts, waves = lower.weighting.discounts, layout.shards.waves(_WAVES)
+    counted = work.stage(*(count(wave.gather(grams), discounts) for wave in waves))
     work.discard(grams)
     return counted
 
@@ -230,7 +245,7 @@ def _weighting(counted: DataFrame) -> Weighting:
     tallies = (f"coalesce(sum(classes[{n}]), 0)" for n in range(N_CLASSES))
     discounts = Discounts.good_turing(np.array(one_row(counted, *tallies)))
     given_up = (F.sum(F.col("classes")[n]) * float(x) for n, x in enumerate(discounts.given_up))
-    backoff = reduce(lambda a, b: a + b, given_up) / F.sum("total") / (1 - F.sum("lower"))
+    backoff = sum(given_up) / F.sum("total") / (1 - F.sum("lower"))
     sums = counted.select(F.inline("crowded")).groupBy("key").agg(F.sum("total"), backoff)
     return Weighting(discounts, *map(np.asarray, sums.toArrow().columns))
 
@@ -249,72 +264,45 @@ def _blocks_with_grams(
 
 
 def _training_grams(
-    batches: Iterator[pa.RecordBatch], depth: int, to: Layout, to_depth: int
+    batches: Iterator[pa.RecordBatch], depth: int, to: Layout, to_depth: int, n_common: int
 ) -> Iterator[pa.RecordBatch]:
-    """Records (word, context, count), with each n-gram once per block."""
+    """Records (word, context, count). Only n-grams of common words are worth adding up here."""
     for block, lengths, columns in _blocks_with_grams(batches, depth):
         trains = np.repeat(flatten(block["trains"])[0], lengths)
-        word, *context = columns = [column[trains] for column in columns]
-        by = [*context[:to_depth], word, *context[to_depth:]]
-        distinct, counts = merge_equal(by, np.ones_like(word))
-        yield to.deal(to_depth, *(column[distinct] for column in columns), counts)
+        common = np.flatnonzero(trains & (reduce(np.maximum, columns) < n_common))
+        counts = trains.astype(np.int64)
+        distinct, sums = sum_equal([column[common] for column in columns], counts[common])
+        counts[common], counts[common[distinct]] = 0, sums
+        kept = np.flatnonzero(counts)
+        yield to.deal(to_depth, *(column[kept] for column in (*columns, counts)))
 
 
 def _with_lower_counts(index: ShardIndex, *columns: np.ndarray, to: Layout) -> list[pa.RecordBatch]:
     """Append the count and the context's total of the n-gram without its oldest word."""
-    word, *context, counts = columns
-    distinct, counts = merge_equal([*context[:-1], word, context[-1]], counts)
-    gram = [column[distinct] for column in (word, *context)]
-    _, lower_counts, lower_totals, _ = index.look_up(*gram[:-1])
-    return [to.deal(len(context), *gram, counts, lower_counts, lower_totals)]
+    at = index.find(*columns[:-2])
+    # In this order most columns repeat their values, and so pack well.
+    order = sort_order(at)
+    lower = (index.counts[at := at[order]], index.totals[at])
+    return [to.deal(len(columns) - 2, *(column[order] for column in columns), *lower)]
 
 
-def _count_shard(chunks: pa.Table, layout: Layout, lower: Discounts | Unigrams, limit: int) -> pa.Table:
+def _count_shard(chunks: pa.Table, layout: Layout, lower: Discounts | Unigrams) -> pa.Table:
+    columns = records(chunks)
+    word, *context, counts = columns if isinstance(lower, Unigrams) else columns[:-2]
+    distinct, counts = sum_equal([*context, word], counts)
+    gram = [column[distinct] for column in (word, *context)]
     if isinstance(lower, Unigrams):
-        word, *context, counts = records(chunks)
-        distinct, counts = merge_equal([*context, word], counts)
-        probability = lower.probabilities(word[distinct])
+        probabilities = lower.probabilities(gram[0])
     else:
-        word, *context, counts, lower_counts, lower_totals = records(chunks)
-        distinct, counts = merge_equal([*context, word], counts)
-        probability = lower.apply(lower_counts[distinct]) / lower_totals[distinct]
-    word, *context = (column[distinct] for column in (word, *context))
-    often = counts > limit
-    frequent = [fingerprint(*(column[often] for column in (word, *context))), counts[often]]
-
-    starts, n_words = runs(*context)
-    context, mass = [column[starts] for column in context], np.add.reduceat(probability, starts)
-    keys, classes = fingerprint(*context), count_class(counts)
-    crowded = [
-        {
-            "key": keys[at],
-            "total": counts[(own := slice(starts[at], starts[at] + n_words[at]))].sum(),
-            "lower": mass[at],
-            "classes": np.bincount(classes[own], minlength=N_CLASSES),
-        }
-        for at in np.flatnonzero(find(keys, layout.crowded) >= 0)
-    ]
-    sums = {"key": pa.int64(), "total": pa.int64(), "lower": pa.float64()}
-    return pa.table(
-        {
-            "shard": chunks["shard"][:1],
-            "data": [pack_shard(word, counts, n_words, mass, context)],
-            "n_tokens": [counts.sum()],
-            "classes": [np.bincount(classes, minlength=N_CLASSES)],
-            "frequent": pa.ListArray.from_arrays(
-                [0, often.sum()], pa.StructArray.from_arrays(frequent, ["key", "n"])
-            ),
-            "crowded": pa.array(
-                [crowded], pa.list_(pa.struct(sums | {"classes": pa.list_(pa.int64())}))
-            ),
-        }
-    )
+        probabilities = (lower.apply(columns[-2]) / columns[-1])[distinct]
+    return pa.table({"shard": chunks["shard"][:1]} | counted_shard(gram, counts, probabilities, layout))
 
 
 def _finish_shards(batches: Iterator[pa.RecordBatch], weighting: Weighting) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for shard, cell in zip(numbers(batch["shard"]), batch["data"], strict=True):
-            yield pa.record_batch({"shard": [shard], "data": [Shard(cell).with_backoffs(weighting)]})
+        for row in (batch.slice(at, 1) for at in range(len(batch))):
+            weights = pack_weights(Shard(row, weighting).backoff_weights())
+            yield row.select(["shard", "grams", "counts"]).append_column("weights", [weights])
 
 
 def _token_requests(
@@ -334,15 +322,18 @@ def _back_off(
 ) -> Iterator[pa.RecordBatch]:
     """One step of the recursion: a term for every token, and shorter requests for unseen ones."""
     word, *context, row = columns
-    seen, counts, totals, backoffs = index.look_up(word, *context)
+    at = index.find(word, *context)
+    unseen = np.flatnonzero(at < 0)
+    factors = np.append(discounts.apply(index.counts) / index.totals, 0)[at]
+    factors[unseen] = index.backoffs(*(column[unseen] for column in context))
     if isinstance(lower, Unigrams):
-        backoffs = backoffs * lower.probabilities(word[~seen])
+        factors[unseen] *= lower.probabilities(word[unseen])
     else:
-        shorter = (column[~seen] for column in (word, *context[:-1], row))
+        shorter = (column[unseen] for column in (word, *context[:-1], row))
         yield _flagged(lower.deal(len(context) - 1, *shorter), is_term=False)
-    factors = np.empty(len(word))
-    factors[seen], factors[~seen] = discounts.apply(counts) / totals, backoffs
-    distinct, terms = merge_equal([row], np.rint(-np.log10(factors) / _UNIT).astype(np.int64))
+    # A text's tokens arrive side by side, so adding up runs leaves one term per text.
+    distinct, _ = runs(row)
+    terms = np.add.reduceat(np.rint(-np.log10(factors) / _UNIT).astype(np.int64), distinct)
     row, sizes, is_gain = row[distinct], np.abs(terms), (terms < 0).astype(np.int64)
     yield _flagged(homes.deal(row % homes.count, row, sizes, is_gain), is_term=True)
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from reelfit.llm.arrays import factorize, find, fingerprint, offsets_of, owners, runs, sort_order
+from reelfit.llm.arrays import as_lists, factorize, find, fingerprint, offsets_of, owners, ranges, runs
 from reelfit.llm.shards import Shards, pack, unpack
 
 # Good-Turing estimates replace the counts up to this one; greater counts are trusted.
@@ -24,6 +24,14 @@ _RESERVE = 0.1
 # Counts are tallied in classes: each up to one past the last discounted, and all greater ones.
 N_CLASSES = LAST_DISCOUNTED + 3
 
+TABLE = "shard long, grams binary, counts binary, weights binary"
+
+# An unfinished table, with what each shard adds to the discounts and to the crowded contexts.
+COUNTED = (
+    f"{TABLE}, n_tokens long, classes array<long>, frequent array<struct<key: long, n: long>>, "
+    "crowded array<struct<key: long, total: long, lower: double, classes: array<long>>>"
+)
+
 
 @dataclass(frozen=True)
 class Discounts:
@@ -52,19 +60,24 @@ class Discounts:
 
 @dataclass(frozen=True)
 class Layout:
-    """Which shard holds an n-gram. `crowded` contexts, by fingerprint, have `n_slices` each."""
+    """Which shard holds an n-gram.
+
+    `crowded` lists the fingerprints of all contexts that occur over `crowded_count` times, and
+    `sizes` how often. Each is cut into slices of about that count.
+    """
 
     shards: Shards
+    crowded_count: int
     crowded: np.ndarray
-    n_slices: np.ndarray
+    sizes: np.ndarray
 
     def deal(self, depth: int, word: np.ndarray, *rest: np.ndarray) -> pa.RecordBatch:
         """Chunks that take records to their n-gram: `word` and the next `depth` columns."""
         context = fingerprint(*rest[:depth])
         shard, at = self.shards.by_range(context), find(context, self.crowded)
         sliced = np.flatnonzero(at >= 0)
-        shard[sliced] += fingerprint(word[sliced]) % self.n_slices[at[sliced]]
-        shard[sliced] %= self.shards.count
+        n_slices = (self.sizes // self.crowded_count + 1)[at[sliced]]
+        shard[sliced] = (shard[sliced] + fingerprint(word[sliced]) % n_slices) % self.shards.count
         return self.shards.deal(shard, word, *rest)
 
 
@@ -79,60 +92,58 @@ class Weighting:
 
 
 class Shard:
-    """The n-grams of one shard in the order of their contexts.
+    """A row of an order's table: the n-grams of one shard, in the order of their contexts.
 
-    Per n-gram there are `word` and `count`; per context `context`, `n_words` and a `weight`. That
-    is the backoff weight in a finished table. Before, it is the probability that the next lower
-    order gives to the context's words together.
+    Its cell `grams` holds the words and the contexts, `counts` the n-grams' counts and how many
+    each context has, and `weights` a number per context. In a finished table that is the backoff
+    weight. Before, it is what the next lower order gives to the context's words together.
     """
 
-    def __init__(self, cell: pa.BinaryScalar) -> None:
-        self.word, self.count, self.n_words, weight, weights, *self.context = unpack(cell)
-        self.weight = weights.view(np.float64)[weight]
-        self.keys = fingerprint(*self.context)
-
-    def per_context(self, values: np.ndarray) -> np.ndarray:
-        """The sums of one value per n-gram."""
+    def __init__(self, row: pa.Table | pa.RecordBatch, weighting: Weighting) -> None:
+        self._weighting = weighting
+        self.counts, self.n_words, self._crowded, keys = unpack(row["counts"][0])
+        self._at_crowded = find(keys, weighting.crowded)
+        codes, distinct = unpack(row["weights"][0])
+        self.weights = distinct.view(np.float64)[codes]
+        self.totals = self._per_context(self.counts)
+        self.totals[self._crowded] = weighting.totals[self._at_crowded]
+
+    def backoff_weights(self) -> np.ndarray:
+        """The weights that make every context's probabilities add up to one."""
+        given_up = self._per_context(self._weighting.discounts.given_up[count_class(self.counts)])
+        backoffs = given_up / self.totals / (1 - self.weights)
+        backoffs[self._crowded] = self._weighting.backoffs[self._at_crowded]
+        return backoffs
+
+    def _per_context(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets_of(self.n_words)[:-1])
 
-    def totals(self, weighting: Weighting) -> np.ndarray:
-        """How often each context occurs in training."""
-        totals, at = self.per_context(self.count), find(self.keys, weighting.crowded)
-        totals[at >= 0] = weighting.totals[at[at >= 0]]
-        return totals
-
-    def with_backoffs(self, weighting: Weighting) -> bytes:
-        """The finished cell, whose weights make every context's probabilities add up to one."""
-        given_up = self.per_context(weighting.discounts.given_up[count_class(self.count)])
-        backoff = given_up / self.totals(weighting) / (1 - self.weight)
-        at = find(self.keys, weighting.crowded)
-        backoff[at >= 0] = weighting.backoffs[at[at >= 0]]
-        return pack_shard(self.word, self.count, self.n_words, backoff, self.context)
-
 
 class ShardIndex:
-    """Finds n-grams in the finished shard in `rows`, which has no row if the shard is empty."""
+    """Finds n-grams in the finished shard in `rows`, which has no row if the shard is empty.
+
+    `counts` and `totals` say how often each n-gram and its context occur in training.
+    """
 
     def __init__(self, rows: pa.Table, weighting: Weighting) -> None:
-        self._keys, self._backoffs = weighting.crowded, weighting.backoffs
-        self._grams = self._counts = self._totals = np.zeros(0, np.int64)
+        self._weighting, self._backoffs = weighting, np.ones(1)
+        self._contexts = self._grams = self.counts = self.totals = np.zeros(0, np.int64)
         if len(rows):
-            shard = Shard(rows["data"][0])
-            self._keys = np.concatenate([shard.keys, self._keys])
-            self._backoffs = np.concatenate([shard.weight, self._backoffs])
-            self._grams = _gram_keys(owners(shard.n_words), shard.word)
-            self._counts, self._totals = shard.count, shard.totals(weighting)
+            shard, (word, *context) = Shard(rows, weighting), unpack(rows["grams"][0])
+            self._contexts, self._backoffs = fingerprint(*context), np.append(shard.weights, 1.0)
+            self._grams = fingerprint(word) ^ np.repeat(self._contexts, shard.n_words) >> 1
+            self.counts, self.totals = shard.counts, np.repeat(shard.totals, shard.n_words)
 
-    def look_up(self, word: np.ndarray, *context: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Which n-grams were seen; their counts and contexts' totals; the others' backoff weights.
+    def find(self, word: np.ndarray, *context: np.ndarray) -> np.ndarray:
+        """The place of each n-gram in `counts` and `totals`, or -1 if training has not seen it."""
+        return find(fingerprint(word) ^ fingerprint(*context) >> 1, self._grams)
 
-        An unseen context passes all of its probability on, so its weight is one.
-        """
-        at_context = find(fingerprint(*context), self._keys)
-        at_gram = find(_gram_keys(at_context, word), self._grams)
-        seen = at_gram >= 0
-        backoffs = np.append(self._backoffs, 1.0)[at_context[~seen]]
-        return seen, self._counts[at_gram[seen]], self._totals[at_context[seen]], backoffs
+    def backoffs(self, *context: np.ndarray) -> np.ndarray:
+        """The backoff weights of contexts. An unseen one passes all its probability on."""
+        keys = fingerprint(*context)
+        backoffs, at = self._backoffs[find(keys, self._contexts)], find(keys, self._weighting.crowded)
+        backoffs[at >= 0] = self._weighting.backoffs[at[at >= 0]]
+        return backoffs
 
 
 def count_class(counts: np.ndarray) -> np.ndarray:
@@ -140,23 +151,36 @@ def count_class(counts: np.ndarray) -> np.ndarray:
     return np.minimum(counts, N_CLASSES - 1)
 
 
-def merge_equal(columns: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index of one of each distinct row, in the order of the rows, and its summed count."""
-    order = sort_order(*columns)
-    starts, _ = runs(*(column[order] for column in columns))
-    return order[starts], np.add.reduceat(counts[order], starts)
-
-
-def pack_shard(
-    word: np.ndarray,
-    count: np.ndarray,
-    n_words: np.ndarray,
-    weight: np.ndarray,
-    context: Sequence[np.ndarray],
-) -> bytes:
-    """The cell that `Shard` reads. Weights repeat a lot, so each is stored once, in full."""
-    return pack(word, count, n_words, *factorize(weight.view(np.int64)), *context)
-
-
-def _gram_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return context << 38 | word
+def pack_weights(weights: np.ndarray) -> bytes:
+    """Weights repeat a lot, so each is stored once, in full precision."""
+    return pack(*factorize(weights.view(np.int64)))
+
+
+def counted_shard(
+    gram: Sequence[np.ndarray], counts: np.ndarray, lower: np.ndarray, layout: Layout
+) -> dict[str, object]:
+    """The `COUNTED` columns of a shard's distinct, sorted n-grams and their `lower` probabilities."""
+    word, *context = gram
+    often, classes = counts > layout.crowded_count, count_class(counts)
+    frequent = [fingerprint(*(column[often] for column in gram)), counts[often]]
+    starts, n_words = runs(*context)
+    context, lower = [column[starts] for column in context], np.add.reduceat(lower, starts)
+    keys = fingerprint(*context)
+    crowded = np.flatnonzero(find(keys, layout.crowded) >= 0)
+    own, owner = ranges(starts[crowded], n_words[crowded]), owners(n_words[crowded])
+    tallies = np.bincount(owner * N_CLASSES + classes[own], minlength=len(crowded) * N_CLASSES)
+    sums = {
+        "key": keys[crowded],
+        "total": np.bincount(owner, counts[own]).astype(np.int64),
+        "lower": lower[crowded],
+        "classes": as_lists(tallies, np.full(len(crowded), N_CLASSES)),
+    }
+    return {
+        "grams": [pack(word, *context)],
+        "counts": [pack(counts, n_words, crowded, keys[crowded])],
+        "weights": [pack_weights(lower)],
+        "n_tokens": [counts.sum()],
+        "classes": [np.bincount(classes, minlength=N_CLASSES)],
+        "frequent": as_lists(pa.StructArray.from_arrays(frequent, ["key", "n"]), [often.sum()]),
+        "crowded": as_lists(pa.record_batch(sums).to_struct_array(), [len(crowded)]),
+    }

@@ -6,8 +6,8 @@ of thirty, and the JVM handles thousands of them at a time.
 """
 
 import struct
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,7 @@ CHUNKS = "shard long, data binary"
 
 _SLICES_PER_SHARD = 3
 _PORTION_BYTES = 3 << 20
-_COLUMN_HEADER = "<IB?"
+_COLUMN_HEADER = "<IB?q"
 
 
 def shard_records(spark: SparkSession) -> int:
@@ -34,40 +34,30 @@ def shard_records(spark: SparkSession) -> int:
 
 def pack(*columns: np.ndarray) -> bytes:
     """Compress 64-bit integer columns byte plane by byte plane, rising ones as differences."""
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=8, min_match=7
-    )
-    stream, output = zstandard.ZstdCompressor(compression_params=settings).compressobj(), []
-    for column in columns:
-        values = np.array(column, "<i8")
-        if rising := bool((values[1:] >= values[:-1]).all()):
-            values[1:] -= column[:-1]
-        width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
-        output.append(stream.compress(struct.pack(_COLUMN_HEADER, len(values), width, rising)))
-        for plane in values.view(np.uint8).reshape(-1, 8).T[:width]:
-            output.append(stream.compress(plane.copy()))
-            output.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*output, stream.flush()])
-
-
-def unpack(cell: pa.BinaryScalar) -> list[np.ndarray]:
-    """The columns that `pack` has put into a cell."""
-    content = zstandard.ZstdDecompressor().decompressobj().decompress(cell.as_buffer())
-    columns, at = [], 0
-    while at < len(content):
-        length, width, rising = struct.unpack_from(_COLUMN_HEADER, content, at)
-        at += struct.calcsize(_COLUMN_HEADER)
-        values = np.zeros(length, "<i8")
-        for plane in values.view(np.uint8).reshape(-1, 8).T[:width]:
-            plane[:] = np.frombuffer(content, np.uint8, length, at)
-            at += length
-        columns.append(np.cumsum(values) if rising else values)
+    return _cells([_Planes(column, slice(None), [0, len(column)]) for column in columns], 1)[0]
+
+
+def unpack(*cells: pa.BinaryScalar) -> list[np.ndarray]:
+    """The columns that `pack` has put into some cells, one cell's rows after the other's."""
+    decompressor = zstandard.ZstdDecompressor()
+    contents = (decompressor.decompressobj().decompress(cell.as_buffer()) for cell in cells)
+    columns = []
+    for parts in zip(*map(_read_planes, contents), strict=True):
+        column, at = np.zeros(sum(planes.shape[1] for planes, _, _ in parts), "<i8"), 0
+        column_bytes = column.view(np.uint8).reshape(-1, 8)
+        for planes, rising, first in parts:
+            own = slice(at, at := at + planes.shape[1])
+            for place, plane in enumerate(planes):
+                column_bytes[own, place] = plane
+            if rising:
+                column[own] = first + np.cumsum(column[own]) if len(planes) else first
+        columns.append(column)
     return columns
 
 
 def records(chunks: pa.Table) -> list[np.ndarray]:
-    """The columns of all records in some chunks of one shard."""
-    return _joined(unpack(cell)[1:] for cell in chunks["data"])
+    """The columns of all records in some chunks."""
+    return unpack(*chunks["data"])
 
 
 def portions(chunks: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
@@ -83,10 +73,13 @@ class Shards:
 
     A task makes at most `fan_out` chunks from its records, so that chunks stay large. Where there
     are more shards, a chunk goes to a range of them and is divided again in a further shuffle.
+    To save disk space, a shuffle can be run in `waves`, each of which serves just some shards.
     """
 
     count: int
     fan_out: int = 512
+    wave: int = 0
+    n_waves: int = 1
 
     @classmethod
     def holding(cls, spark: SparkSession, n_records: int) -> "Shards":
@@ -103,11 +96,15 @@ class Shards:
 
     def deal(self, shard: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         """Inside a task: the chunks that take records to their shards, in their present order."""
-        return _chunks(shard, columns, self._first_span())
+        span = self._first_span()
+        if self.n_waves > 1:
+            own = np.flatnonzero(shard // span % self.n_waves == self.wave)
+            shard, *columns = (column[own] for column in (shard, *columns))
+        return _chunks(shard, columns, span)
 
     def route(self, chunks: DataFrame) -> DataFrame:
         """Divide dealt chunks until each holds the records of just the shard that it names."""
-        span = self._first_span()
+        span, chunks = self._first_span(), self.select(chunks)
         while span > 1:
             spread = chunks.repartition("shard", F.crc32("data") % span)
             span //= self.fan_out
@@ -119,11 +116,15 @@ class Shards:
         """Dealt chunks, grouped by shard."""
         return grouped(self.route(chunks), "shard")
 
-    def waves(self, rows: DataFrame, n_waves: int) -> list[DataFrame]:
-        """Chunks or other rows with a `shard`, in up to `n_waves` parts that share no shard."""
-        span = self._first_span()
-        n_waves = min(n_waves, -(-self.count // span))
-        return [rows.where(f"(shard DIV {span}) % {n_waves} = {wave}") for wave in range(n_waves)]
+    def waves(self, most: int) -> list["Shards"]:
+        """The shards in up to `most` parts."""
+        n_waves = min(most, -(-self.count // self._first_span()))
+        return [replace(self, wave=wave, n_waves=n_waves) for wave in range(n_waves)]
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `shard` belongs to this wave."""
+        in_wave = f"(shard DIV {self._first_span()}) % {self.n_waves} = {self.wave}"
+        return rows.where(in_wave) if self.n_waves > 1 else rows
 
     def _first_span(self) -> int:
         span = 1
@@ -137,24 +138,65 @@ def grouped(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.toDF(*rows.columns).groupBy(*keys)
 
 
+class _Planes:
+    """The rows `order` of a column as byte planes, for cells that begin and end at `bounds`."""
+
+    def __init__(self, column: np.ndarray, order: np.ndarray | slice, bounds: list[int]) -> None:
+        values = np.array(column[order], "<i8")
+        self._bounds, self._firsts = bounds, [0] * len(bounds)
+        self._rising = len(column) > 0 and bool((column[1:] >= column[:-1]).all())
+        if self._rising:
+            self._firsts = values[bounds[:-1]].tolist()
+            values[1:] = np.diff(values)
+            values[bounds[:-1]] = 0
+        width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
+        self._planes = [plane.copy().data for plane in values.view(np.uint8).reshape(-1, 8).T[:width]]
+
+    def of_cell(self, cell: int) -> tuple[bytes, list[memoryview]]:
+        start, stop = self._bounds[cell : cell + 2]
+        about = (stop - start, len(self._planes), self._rising, self._firsts[cell])
+        return struct.pack(_COLUMN_HEADER, *about), [plane[start:stop] for plane in self._planes]
+
+
+def _cells(columns: Sequence[_Planes], n_cells: int) -> list[bytes]:
+    # Planes hold few long repeats, so the search for those is cut short. What pays is that every
+    # plane is a block with its own Huffman code.
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=8, min_match=7
+    )
+    compressor, cells = zstandard.ZstdCompressor(compression_params=settings), []
+    for cell in range(n_cells):
+        stream, output = compressor.compressobj(), []
+        for header, planes in (column.of_cell(cell) for column in columns):
+            output.append(stream.compress(header))
+            for plane in planes:
+                output += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        cells.append(b"".join([*output, stream.flush()]))
+    return cells
+
+
+def _read_planes(content: bytes) -> Iterator[tuple[np.ndarray, bool, int]]:
+    at = 0
+    while at < len(content):
+        length, width, rising, first = struct.unpack_from(_COLUMN_HEADER, content, at)
+        at += struct.calcsize(_COLUMN_HEADER)
+        yield np.ndarray((width, length), np.uint8, content, at), rising, first
+        at += width * length
+
+
 def _chunks(shard: np.ndarray, columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
-    """One chunk per `span` shards. Its first column says how far past its label a record goes."""
-    label = shard if span == 1 else shard // span * span
+    """One chunk per `span` shards. If those are several, a first column names a record's own."""
+    label, columns = (shard, columns) if span == 1 else (shard // span * span, [shard, *columns])
     order = sort_order(label)
-    starts, lengths = runs(label[order])
-    columns = [shard - label, *columns]
-    picks = (order[start : start + length] for start, length in zip(starts, lengths, strict=True))
-    cells = [pack(*(column[pick] for column in columns)) for pick in picks]
-    return pa.record_batch({"shard": label[order[starts]], "data": pa.array(cells, pa.binary())})
+    starts, _ = runs(label[order])
+    bounds = [*starts.tolist(), len(order)]
+    planes = [_Planes(column, order, bounds) for column in columns]
+    cells = pa.array(_cells(planes, len(starts)), pa.binary())
+    return pa.record_batch({"shard": label[order[starts]], "data": cells})
 
 
 def _divide(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunks in portions(batch):
-            labelled = zip(numbers(chunks["shard"]), map(unpack, chunks["data"]), strict=True)
-            shard, *columns = _joined([label + past, *rest] for label, (past, *rest) in labelled)
+            shard, *columns = records(chunks)
             yield _chunks(shard, columns, span)
-
-
-def _joined(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    return [np.concatenate(pieces) for pieces in zip(*parts, strict=True)]

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.llm.arrays import count_pairs, factorize, find, numbers, runs, sort_order
+from reelfit.llm.arrays import count_pairs, factorize, find, numbers, sum_equal
 from reelfit.llm.shards import CHUNKS, Shards, records
 from reelfit.llm.words import Words, small_batches
 
@@ -99,11 +99,9 @@ def telling_terms(
 
     def select(chunks: pa.Table) -> pa.Table:
         terms, *counts = records(chunks)
-        order = sort_order(terms)
-        starts, _ = runs(terms[order])
-        n, steps = (np.add.reduceat(column[order], starts) for column in counts)
+        distinct, n, steps = sum_equal([terms], *counts)
         positive = steps / _LABEL_STEPS
-        counted = pa.table({"term": terms[order[starts]], "positive": positive, "n": n})
+        counted = pa.table({"term": terms[distinct], "positive": positive, "n": n})
         return counted.filter((positive > 1.5) & (positive >= least_share * n))
 
     dealt = shards.gather(rows.mapInArrow(by_term, CHUNKS))

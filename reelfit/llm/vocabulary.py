@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelfit.llm.arrays import factorize, find, flatten, numbers, offsets_of, ranges, runs, sort_order
+from reelfit.llm.arrays import factorize, find, flatten, numbers, offsets_of, ranges, sort_order, sum_equal
 from reelfit.llm.shards import CHUNKS, Shards, grouped, pack, portions, records, unpack
 from reelfit.llm.words import Words, small_batches
 from reelfit.llm.workspace import Workspace
@@ -50,7 +50,12 @@ class Frequencies:
 
     def of(self, ids: np.ndarray) -> np.ndarray:
         """How often each id occurs in training."""
-        return self.counts[np.searchsorted(np.cumsum(self.n_ids), ids, side="right")]
+        ends = np.cumsum(self.n_ids)
+        # Most tokens have low ids, for which a list is faster than a search.
+        listed = self.counts[np.searchsorted(ends, np.arange(len(ids) // 8 + 1), side="right")]
+        counts, rare = listed.take(ids, mode="clip"), np.flatnonzero(ids >= len(listed))
+        counts[rare] = self.counts[np.searchsorted(ends, ids[rare], side="right")]
+        return counts
 
     def first_id(self, counts: np.ndarray) -> np.ndarray:
         """The least id of a word with each of these counts."""
@@ -177,11 +182,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_words(chunks: pa.Table) -> pa.Table:
     words, counts = records(chunks)
-    order = sort_order(words)
-    starts, _ = runs(words[order])
-    words, counts = words[order[starts]], np.add.reduceat(counts[order], starts)
+    distinct, counts = sum_equal([words], counts)
     classes, n_ids = np.unique(counts, return_counts=True)
-    packed = {"data": [pack(words, counts)], "counts": [classes], "n_ids": [n_ids]}
+    packed = {"data": [pack(words[distinct], counts)], "counts": [classes], "n_ids": [n_ids]}
     return pa.table({"shard": chunks["shard"][:1], **packed})
 
 
