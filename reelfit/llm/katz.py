@@ -18,7 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelfit.llm.arrays import factorize, find, fingerprint, flatten, numbers, owners, ranges, runs, sum_equal
+from reelfit.llm.arrays import (
+    factorize,
+    fingerprint,
+    flatten,
+    numbers,
+    owners,
+    ranges,
+    runs,
+    sort_order,
+    sum_equal,
+)
 from reelfit.llm.ngram_tables import (
     COUNTED,
     N_CLASSES,
