@@ -32,7 +32,7 @@ from reelfit.llm.words import Words, per_text, phrase_fingerprints, small_batche
 from reelfit.llm.workspace import Workspace
 from reelfit.operators.graph import component_roots
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.operators.sums import one_row
+from reelfit.operators.sums import add_up, one_row
 from reelfit.sources.scratch import checkpoint
 
 # A row takes at least this many entries' room in a block, which bounds the rows of a tile.
@@ -45,7 +45,11 @@ _CROWDED_FREQUENCY = 1 << 40
 
 
 def jaccard_components(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_rows: int = 1024
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    block_rows: int = 1024,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per document of `docs` (doc_id, text): doc_id, `n_shingles` and `component_id`.
 
@@ -54,6 +58,9 @@ def jaccard_components(
     `threshold` of their union, compared in whole numbers. `component_id` is the least doc_id that
     links reach. `block_rows` sizes the tiles and does not change the result.
 
+    `count_links` adds `n_links`, the number of other documents that a document links with. That
+    has to multiply a group of near copies with all of itself, so its work grows with their square.
+
     A null or wordless text has an empty set and links with nothing. Rows that share an id are one
     document, with the greatest text; a row without an id is none. Other columns are ignored.
     """
@@ -67,12 +74,17 @@ def jaccard_components(
         members = checkpoint(_with_representatives(sets))
         rows = _matrix_rows(work, texts, members, least, shingle_words)
         capacity = block_rows * _LEAST_WEIGHT
-        likely = work.stage(_multiply(_diagonal_tiles(rows, capacity), least))
+        # Rows that the diagonal connects are not compared again, so a count does without it.
+        diagonal = _diagonal_tiles(rows.limit(0) if count_links else rows, capacity)
+        likely = work.stage(_multiply(diagonal, least))
         tiles = _remaining_tiles(work, rows, _components(likely), least, capacity)
-        components = _components(likely.union(work.stage(_multiply(tiles, least))))
-    return components.join(members).selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(component, node) AS component_id"
-    )
+        remaining = work.stage(_multiply(tiles, least))
+        found = _components(likely.union(remaining)).join(members)
+        columns = ["doc_id", "size AS n_shingles", "coalesce(component, node) AS component_id"]
+        if count_links:
+            found = Lookup.build(add_up(remaining.drop("other"), ["node"]), "node").join(found)
+            columns.append("n_copies - 1 + coalesce(n_links, 0) AS n_links")
+    return found.selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
@@ -102,18 +114,18 @@ def _describe_sets(texts: pa.Array, width: int) -> pa.StructArray:
 
 
 def _with_representatives(sets: DataFrame) -> DataFrame:
-    """doc_id, size and `node`: the least doc_id with the same set, unless that is empty."""
+    """doc_id, size, and as `node` the least of the `n_copies` documents with the same set."""
     least = (F.min("doc_id").alias("node"), F.count("*").alias("n"))
-    copied = sets.where("size > 0").groupBy("digest").agg(*least).where("n > 1").drop("n")
+    copied = sets.where("size > 0").groupBy("digest").agg(*least).where("n > 1")
     joined = Lookup.build(copied, "digest").join(sets)
-    return joined.selectExpr("doc_id", "size", "coalesce(node, doc_id) AS node")
+    return joined.selectExpr("doc_id", "size", "nvl(node, doc_id) AS node", "nvl(n, 1) AS n_copies")
 
 
 def _matrix_rows(
     work: Workspace, texts: DataFrame, members: DataFrame, least: Fraction, width: int
 ) -> DataFrame:
     """The rows that may link: node, size, and its `n_shared` shared `columns`, rarest first."""
-    nodes = members.where("doc_id = node").select("node", "size")
+    nodes = members.where("doc_id = node").select("node", "size", "n_copies")
     copies = Lookup.of(members.where("doc_id != node").select("doc_id"), "doc_id")
     texts = copies.join(texts, "left_anti", probe=members)
     shards = Shards.holding(texts.sparkSession, *one_row(nodes, "coalesce(sum(size), 0)"))
@@ -230,11 +242,11 @@ def _multiply(tiles: DataFrame, least: Fraction) -> DataFrame:
         return tile_links(tile, least)
 
     sides = tiles.selectExpr(
-        "node", "size", "columns",
+        "node", "size", "n_copies", "columns",
         "least(block, other_block) AS low", "greatest(block, other_block) AS high",
         "block <= other_block AS is_left", "block >= other_block AS is_right",
     )
-    return sides.groupBy("low", "high").applyInArrow(links, "node long, other long")
+    return sides.groupBy("low", "high").applyInArrow(links, "node long, other long, n_links long")
 
 
 def _components(links: DataFrame) -> Lookup:

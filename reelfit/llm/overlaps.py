@@ -17,17 +17,22 @@ def tile_links(tile: pa.Table, least: Fraction) -> pa.Table:
     """A forest (node, other) that spans the links between a tile's left and right rows.
 
     A row has its node, its `size`, the `columns` that others may share, `is_left` and `is_right`.
+    It stands for `n_copies` documents, and `n_links` counts those that a node links with here.
     """
-    left, right = (np.flatnonzero(np.asarray(tile[side])) for side in ("is_left", "is_right"))
-    nodes, sizes = numbers(tile["node"]), numbers(tile["size"])
+    is_left, is_right = (np.asarray(tile[side]) for side in ("is_left", "is_right"))
+    left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
+    nodes, sizes, n_copies = (numbers(tile[name]) for name in ("node", "size", "n_copies"))
     overlap = overlap_counts(tile["columns"].take(left), tile["columns"].take(right))
-    at_left, at_right = np.nonzero(overlap)
-    one, other = left[at_left], right[at_right]
     # The similarity reaches t just when the overlap reaches t / (1 + t) of the two sizes.
-    needed = (sizes[one] + sizes[other]) * least.numerator
-    linked = overlap[at_left, at_right] * (least.numerator + least.denominator) >= needed
-    roots = nodes[_roots(len(tile), one[linked], other[linked])]
-    return pa.table({"node": nodes[nodes != roots], "other": roots[nodes != roots]})
+    needed = (sizes[left, None] + sizes[right]) * least.numerator
+    at_left, at_right = np.nonzero(overlap * (least.numerator + least.denominator) >= needed)
+    one, other = left[at_left], right[at_right]
+    once = (one < other) | ~(is_right[one] & is_left[other])
+    one, other = one[once], other[once]
+    ends, partners = np.append(one, other), np.append(other, one)
+    n_links = np.bincount(ends, n_copies[partners], len(tile)).astype(np.int64)
+    roots = nodes[_roots(len(tile), one, other)]
+    return pa.table({"node": nodes, "other": roots, "n_links": n_links}).filter(n_links > 0)
 
 
 def overlap_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
