@@ -22,8 +22,9 @@ _BATCH_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class Record:
-    """Header `fields` as pairs of name and value, in their order, and the content `block`."""
+    """The bytes of a record's `head`, its `fields` as pairs of name and value, and its `block`."""
 
+    head: bytes
     fields: tuple[tuple[str, str], ...]
     block: bytes
 
@@ -34,9 +35,11 @@ class Record:
         Fields without a value are left out, and a line break in a value becomes a space.
         """
         given = [(name, " ".join(value.splitlines()).strip()) for name, value in fields if value]
-        content = [*given, ("WARC-Block-Digest", digest(block)), ("Content-Length", str(len(block)))]
-        record_id = uuid.uuid5(uuid.NAMESPACE_URL, repr((kind, content)))
-        return cls((("WARC-Type", kind), ("WARC-Record-ID", f"<{record_id.urn}>"), *content), block)
+        given += [("WARC-Block-Digest", digest(block)), ("Content-Length", str(len(block)))]
+        record_id = uuid.uuid5(uuid.NAMESPACE_URL, repr((kind, given)))
+        whole = (("WARC-Type", kind), ("WARC-Record-ID", f"<{record_id.urn}>"), *given)
+        lines = "".join(f"{name}: {value}\r\n" for name, value in whole)
+        return cls(f"WARC/1.1\r\n{lines}\r\n".encode(), whole, block)
 
     @classmethod
     def read(cls, stream: BinaryIO) -> "Record | None":
@@ -47,13 +50,16 @@ class Record:
             return None
         if not version.startswith(b"WARC/"):
             raise ValueError("no WARC version line")
-        header = cls(read_fields(stream), b"")
-        length = header.get("Content-Length") or ""
+        lines = [version]
+        while lines[-1].rstrip(b"\r\n"):
+            lines.append(stream.readline())
+        fields = read_fields(io.BytesIO(b"".join(lines[1:])))
+        length = field(fields, "Content-Length") or ""
         if not length.isascii() or not length.isdigit() or len(length) > 10:
             raise ValueError("no valid Content-Length")
         if len(block := stream.read(int(length))) < int(length):
             raise ValueError("the block is cut off")
-        return cls(header.fields, block)
+        return cls(b"".join(lines), fields, block)
 
     def get(self, name: str) -> str | None:
         """The value of the first field of this name, in any case."""
@@ -61,8 +67,7 @@ class Record:
 
     def to_bytes(self) -> bytes:
         """The record without the two line ends that follow it in a file."""
-        lines = "".join(f"{name}: {value}\r\n" for name, value in self.fields)
-        return f"WARC/1.1\r\n{lines}\r\n".encode() + self.block
+        return self.head + self.block
 
 
 def digest(content: bytes) -> str:
