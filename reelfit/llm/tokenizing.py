@@ -1,6 +1,7 @@
 """Token ids of whole texts by a given `tokenizers` file, without encoding a common word twice."""
 
 import os
+import string
 from itertools import chain
 
 import numpy as np
@@ -15,16 +16,19 @@ _REMEMBERED_BYTES = 96 << 20
 _WORDS_PER_CALL = 256
 _MARKER = "~"
 
+# Latin letters with nothing but punctuation after them.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
+
 # Words of every kind next to each other, with every kind of ASCII white space between them.
-_PROBE = " It's 12  o'clock,\tΟΔΟΣ Α \u0301e\n\n'll ... !? 3 4\r\nNew York\x0bcafé\x0c日本 語 a a \n"
+_PROBE = " It's 12  o'clock,\tΟΔΟΣ Α \u0301e\n\n'll ... !? 3 4\r\nNew York!\x0bCafé.'\x0c日本 語 a a \n"
 
 
 class TextEncoder:
     """Encodes texts without adding special tokens. A null text has no ids.
 
-    A tokenizer that drops white space encodes every word on its own. For such a tokenizer the ids
-    of the words met so far are remembered, up to a fixed size, which makes encoding several times
-    faster and changes no id. Any other tokenizer is given the whole texts.
+    Some tokenizers encode a word alike whatever its case and whatever white space or punctuation
+    follows it. For those, the ids of the words met so far are remembered, up to a fixed size, which
+    makes encoding several times faster and changes no id. Any other is given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -55,7 +59,9 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = pc.dictionary_encode(split.flatten())
-        ids, lengths = flatten(self._ids_of(words.dictionary).take(words.indices))
+        halves = pc.dictionary_encode(_halves(words.dictionary))
+        ids, lengths = flatten(self._ids_of(halves.dictionary).take(halves.indices))
+        ids, lengths = flatten(as_lists(ids, lengths[0::2] + lengths[1::2]).take(words.indices))
         return ids, np.diff(offsets_of(lengths)[numbers(split.offsets)])
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
@@ -95,6 +101,16 @@ class TextEncoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _halves(words: pa.Array) -> pa.Array:
+    """For each plain word its letters in lower case and its punctuation; for others, it and ''."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    letters = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), words)
+    folded = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    first, both = (numbers(pc.binary_length(own)) for own in (letters, words))
+    offsets = pa.py_buffer(offsets_of(np.column_stack([first, both - first]).ravel()))
+    return pa.LargeStringArray.from_buffers(2 * len(words), offsets, folded.buffers()[2])
+
+
 def _strings(texts: pa.Array) -> list[str]:
     """Spark lets a string hold bytes that are no UTF-8; those become U+FFFD."""
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
