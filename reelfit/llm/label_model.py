@@ -1,8 +1,8 @@
 """A generative model of voters that are unreliable and depend on each other.
 
 Each voter fires or abstains on a document. Given the document's hidden class, the votes follow a
-tree of pairwise dependencies (Chow and Liu, 1968), so two voters that say the same thing are not
-believed twice. Expectation maximisation fits the tree and the rates together. It needs only how
+forest of pairwise dependencies (Chow and Liu, 1968), so two voters that say the same thing are not
+believed twice. Expectation maximisation fits the forest and the rates together. It needs only how
 often each pattern of votes occurs, and uses a document's label where there is one.
 """
 
@@ -23,7 +23,7 @@ class LabelModel:
     """The class prior, each voter's parent, and `rates[class, voter, parent's vote]` of firing.
 
     `accuracies` are the chances of the positive class when a voter fires. `correlations` are those
-    between voters that remain once the class is known. The root of the tree is its own parent.
+    between voters that remain once the class is known. The root of a tree is its own parent.
     """
 
     prior: float
@@ -74,12 +74,14 @@ class LabelModel:
         pairs = pairs.reshape(2, n_voters, 2, n_voters, 2)
         own, other = pairs.sum(axis=4, keepdims=True), pairs.sum(axis=2, keepdims=True)
         if_independent = own * other / own.sum(axis=2, keepdims=True)
-        parents = _spanning_tree((pairs * np.log(pairs / if_independent)).sum(axis=(0, 2, 4)))
+        evidence = (pairs * np.log(pairs / if_independent)).sum(axis=(0, 2, 4))
+        voter, parents = np.arange(n_voters), _spanning_tree(evidence)
+        # A dependency stays only if it pays for its two parameters by Schwarz's criterion.
+        parents = np.where(evidence[voter, parents] > np.log1p(weights.sum()), parents, voter)
 
-        voter = np.arange(n_voters)
+        fired, is_root = own[:, :, 1, 0, 0], parents == voter
         rates = (pairs[:, :, 1] / other[:, :, 0])[:, voter, parents]
-        rates[:, 0] = own[:, 0, 1, 0] / own[:, 0, :, 0].sum(axis=1)
-        fired = own[:, :, 1, 0, 0]
+        rates[:, is_root] = (fired / own[:, :, :, 0, 0].sum(axis=2))[:, is_root, None]
         covariances = (pairs - if_independent)[:, :, 1, :, 1].sum(axis=0)
         spreads = np.sqrt(np.maximum(covariances.diagonal(), 1e-12))
         correlations = covariances / np.outer(spreads, spreads)

@@ -2,6 +2,9 @@
 
 A term is a whole word or a word's first few bytes, its *stem*, which carries what was learned about
 one form of a word over to others. Here ASCII punctuation parts words too, and case is ignored.
+
+A long text has almost any term somewhere by chance. So a term's *strength* in a text is how often
+it occurs per passage of ordinary length, and at most 1.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,17 +21,22 @@ from reelfit.llm.words import Words, small_batches
 
 _STEM_BYTES = (4, 5, 6, 7)
 _BYTES_PER_RECORD = 24
+_PASSAGE_WORDS = 300
 
-# Labels between 0 and 1 are added up as whole numbers of this many steps.
-_LABEL_STEPS = 256
+# Strengths are added up as whole numbers of this many steps.
+_STEPS = 64
 
 
 class Terms:
-    """The terms of a batch of texts. `words` are the fingerprints of its distinct whole words."""
+    """The terms of a batch of texts.
+
+    `words` are the fingerprints of its distinct whole words. `forms` has these and then their stems
+    of each length, with -1 for a word that is too short.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
         words = Words(texts, drop_punctuation=True)
-        self._text, self._n_texts = words.texts(), len(texts)
+        self._text, self._lengths = words.texts(), words.counts
         self._code, distinct = factorize(words.fingerprints())
         example = np.empty(len(distinct), np.int64)
         example[self._code] = np.arange(len(self._code))
@@ -36,46 +44,53 @@ class Terms:
         spellings = Words(pc.utf8_lower(words.spellings(example)))
         starts, lengths = spellings.starts, spellings.ends - spellings.starts
         self.words = spellings.fingerprints()
-        self._forms = [self.words]
+        self.forms = [self.words]
         for width in _STEM_BYTES:
             stems = spellings.fingerprint_bytes(starts, np.minimum(lengths, width)) ^ width
-            self._forms.append(np.where(lengths > width, stems, -1))
+            self.forms.append(np.where(lengths > width, stems, -1))
 
-    def among(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted, distinct pairs of a text and the place in `wanted` of a term that it uses."""
+    def among(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted pairs of a text and the place in `wanted` of a term of it, with strengths."""
         texts, places = [], []
-        for forms in self._forms:
+        for forms in self.forms:
             at = find(forms, wanted)
             uses = np.flatnonzero((at >= 0)[self._code])
             texts.append(self._text[uses])
             places.append(at[self._code[uses]])
-        return count_pairs(np.concatenate(texts), np.concatenate(places))[:2]
+        text, place, n_uses = count_pairs(np.concatenate(texts), np.concatenate(places))
+        return text, place, self._strengths(text, n_uses)
 
-    def count_listed(self, lexicons: Sequence[np.ndarray]) -> np.ndarray:
-        """Per text and lexicon, how many distinct words it lists, whole or by a stem."""
+    def count_listed(self, lexicons: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Per text and lexicon, the number and the total strength of the words that it lists."""
         listed = np.zeros((len(self.words), len(lexicons)), bool)
         everything = np.unique(np.concatenate([self.words[:0], *lexicons]))
-        for forms in self._forms:
+        for forms in self.forms:
             some = np.flatnonzero(find(forms, everything) >= 0)
             for number, lexicon in enumerate(lexicons):
                 listed[some, number] |= find(forms[some], lexicon) >= 0
         uses = np.flatnonzero(listed.any(axis=1)[self._code])
-        text, code, _ = count_pairs(self._text[uses], self._code[uses])
-        counts = np.zeros((self._n_texts, len(lexicons)), np.int64)
+        text, code, n_uses = count_pairs(self._text[uses], self._code[uses])
+        counts, strengths = np.zeros((2, len(self._lengths), len(lexicons)))
         np.add.at(counts, text, listed[code])
-        return counts
+        np.add.at(strengths, text, listed[code] * self._strengths(text, n_uses)[:, None])
+        return counts, strengths
 
-    def tally(self, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every term, the number of texts that use it, and the sum of their `weights`."""
-        text, code, _ = count_pairs(self._text, self._code)
+    def tally(self, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every term, with its strength added up over all texts and weighted by their `labels`."""
         tallies = []
-        for forms in self._forms:
+        for forms in self.forms:
             form, terms = factorize(forms)
-            user, used, _ = count_pairs(text, form[code])
-            totals = np.bincount(used, weights[user], len(terms)).astype(np.int64)
-            tallies.append(np.stack([terms, np.bincount(used), totals])[:, terms >= 0])
+            uses = np.flatnonzero((forms >= 0)[self._code])
+            text, used, n_uses = count_pairs(self._text[uses], form[self._code[uses]])
+            steps = np.ceil(self._strengths(text, n_uses) * _STEPS)
+            weights = steps, np.rint(steps * labels[text])
+            sums = (np.bincount(used, own, len(terms)).astype(np.int64) for own in weights)
+            tallies.append(np.stack([terms, *sums])[:, terms >= 0])
         return tuple(np.concatenate(tallies, axis=1))
 
+    def _strengths(self, text: np.ndarray, n_uses: np.ndarray) -> np.ndarray:
+        return np.minimum(n_uses * _PASSAGE_WORDS / self._lengths[text], 1)
+
 
 Labeller = Callable[[pa.RecordBatch, Terms], np.ndarray]
 
@@ -86,25 +101,26 @@ def telling_terms(
     """The terms with the most positive texts, of those with two or more and `least_share` of them.
 
     Every term of all `rows`, whose texts have about `n_bytes`, is counted. `labels_of` gives a
-    batch's labels from 0 to 1. Returns the terms and their numbers of positive and of all texts.
+    batch's labels from 0 to 1. Returns the terms and their numbers of positive and of all texts,
+    in which a text counts by the term's strength.
     """
     shards = Shards.holding(rows.sparkSession, n_bytes // _BYTES_PER_RECORD)
 
     def by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             terms = Terms(batch["text"])
-            tallies = terms.tally(np.rint(labels_of(batch, terms) * _LABEL_STEPS))
+            tallies = terms.tally(labels_of(batch, terms))
             order = np.argsort(tallies[0])
             yield shards.deal(shards.by_range(tallies[0][order]), *(x[order] for x in tallies))
 
     def select(chunks: pa.Table) -> pa.Table:
         terms, *counts = records(chunks)
-        distinct, n, steps = sum_equal([terms], *counts)
-        positive = steps / _LABEL_STEPS
+        distinct, *steps = sum_equal([terms], *counts)
+        n, positive = np.divide(steps, _STEPS)
         counted = pa.table({"term": terms[distinct], "positive": positive, "n": n})
         return counted.filter((positive > 1.5) & (positive >= least_share * n))
 
     dealt = shards.gather(rows.mapInArrow(by_term, CHUNKS))
-    telling = dealt.applyInArrow(select, "term long, positive double, n long")
+    telling = dealt.applyInArrow(select, "term long, positive double, n double")
     best = telling.orderBy(F.desc("positive"), "term").limit(most_terms).toArrow()
-    return numbers(best["term"]), np.asarray(best["positive"]), numbers(best["n"])
+    return numbers(best["term"]), np.asarray(best["positive"]), np.asarray(best["n"])

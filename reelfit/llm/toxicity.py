@@ -3,12 +3,13 @@
 1. Voters look at each text: word lists, patterns, and word lists induced from what labels there are.
 2. A generative `LabelModel` learns from the votes on the whole corpus how accurate the voters are
    and how they depend on each other, and gives every text a posterior label.
-3. A logistic regression on the presence of terms is trained on those posterior labels. It needs no
-   voter to score a text, and it picks up terms that no voter knows.
+3. A logistic regression on the strengths of terms is trained on those posterior labels. It picks
+   up terms that no voter knows, and it alone scores new texts.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from reelfit.llm.arrays import as_lists, fingerprint, flatten, numbers, offsets_of, owners
 from reelfit.llm.corpus import label_lookup
 from reelfit.llm.label_model import LabelModel
+from reelfit.llm.logistic import Examples, fit_logistic, sigmoid
 from reelfit.llm.terms import Labeller, Terms, telling_terms
 from reelfit.llm.words import Words, per_text, phrase_fingerprints, small_batches
 from reelfit.operators.lookup import Lookup
@@ -51,45 +53,72 @@ _N_BYTES = "coalesce(sum(octet_length(text)), 0)"
 _SIGNATURE_WORDS = 5
 _SIGNATURE_HASHES = 3
 
-_FALSE_DISCOVERIES = {"induced_sure": 1e-4, "induced_likely": 0.2}
-_INDUCED_PRECISION = 0.7
-_FEATURE_PRECISION = 0.5
-
-_L1_PENALTY = 0.1
-_L2_PENALTY = 0.03
-_STEP_TOLERANCE = 1e-3
+_FALSE_DISCOVERIES = {"induced_sure": 1e-3, "induced_likely": 0.1, "induced_doubtful": 0.5}
+_LEAST_PRECISION = 0.5
 
 
 @dataclass(frozen=True)
 class Voters:
     """Lexicons, as the fingerprints of their terms, and patterns, both by name.
 
-    A lexicon casts two votes: one if a text has any of its words, and one if it has several.
+    A lexicon casts two votes: one if a text has any of its words, and one if it has several. Words
+    of the `given` lexicons count in full however long the text is, `induced` ones by strength.
     """
 
-    lexicons: Mapping[str, np.ndarray]
+    given: Mapping[str, np.ndarray]
+    induced: Mapping[str, np.ndarray]
     patterns: Mapping[str, str]
 
     @property
     def names(self) -> list[str]:
         """The voters in the order of their votes."""
-        return [*self.lexicons, *(f"{name}_twice" for name in self.lexicons), *self.patterns]
+        lexicons = [*self.given, *self.induced]
+        return [*lexicons, *(f"{name}_twice" for name in lexicons), *self.patterns]
 
     def votes(self, texts: pa.Array, terms: Terms) -> np.ndarray:
         """For each text and voter, 1 if the voter fires and 0 if it abstains."""
-        n_listed = terms.count_listed(list(self.lexicons.values()))
+        counts, strengths = terms.count_listed([*self.given.values(), *self.induced.values()])
+        n_listed = np.where(np.arange(counts.shape[1]) < len(self.given), counts, strengths)
         matches = (pc.match_substring_regex(texts, pattern) for pattern in self.patterns.values())
-        votes = [n_listed > 0, n_listed > 1, *(found.fill_null(False) for found in matches)]
+        votes = [n_listed > 0.5, n_listed > 1.5, *(found.fill_null(False) for found in matches)]
         return np.column_stack(votes).astype(np.int8)
 
 
+@dataclass(frozen=True)
+class Features:
+    """What the classifier sees: each of `terms`, and whether a text has one or two of a pool.
+
+    The pools are all `given` words together and each `induced` lexicon. Through them, a rare word
+    shares what is learned about its kind. No amount of padding dilutes a given word.
+    """
+
+    terms: np.ndarray
+    given: np.ndarray
+    induced: Sequence[np.ndarray]
+
+    def __len__(self) -> int:
+        return len(self.terms) + 2 * (1 + len(self.induced))
+
+    def of(self, terms: Terms) -> list[np.ndarray]:
+        """Sparse entries (text, feature, value), in the order of the texts."""
+        text, term, strength = terms.among(self.terms)
+        strength[np.isin(self.terms, self.given)[term]] = 1
+        counts, strengths = terms.count_listed([self.given, *self.induced])
+        totals = np.column_stack([counts[:, 0], strengths[:, 1:]])
+        pools = np.column_stack([totals, totals - 1]).clip(0, 1)
+        user, pool = np.nonzero(pools)
+        text, feature = np.append(text, user), np.append(term, len(self.terms) + pool)
+        value, order = np.append(strength, pools[user, pool]), np.argsort(text, kind="stable")
+        return [column[order] for column in (text, feature, value.astype(np.float32))]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The linear classifier, with the voters and the label model that taught it."""
 
     voters: Voters
     label_model: LabelModel
-    terms: np.ndarray
+    features: Features
     weights: np.ndarray
     intercept: float
 
@@ -101,8 +130,9 @@ class ToxicityModel:
         return docs.withColumn("score", per_text(self._probabilities, "double", _VALID_TEXT))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        text, term = Terms(texts).among(self.terms)
-        return pa.array(_sigmoid(self.intercept + np.bincount(text, self.weights[term], len(texts))))
+        text, feature, value = self.features.of(Terms(texts))
+        margins = np.bincount(text, self.weights[feature] * value, len(texts))
+        return pa.array(sigmoid(self.intercept + margins))
 
 
 def fit_toxicity_model(
@@ -117,7 +147,7 @@ def fit_toxicity_model(
     """Learn from all `docs` (doc_id, text); `labels` (doc_id, `column`) may mark some 0 or 1.
 
     Votes and term counts cover every document. The classifier has the `max_terms` terms that occur
-    in the most toxic texts, of those that mostly do. Texts with the same terms are one weighted
+    in the most toxic texts, of those that mostly do. Texts with equal features are one weighted
     example, and where there are more than `max_examples`, a random sample of that size is fitted.
 
     Null ids and marks teach nothing, several marks of an id are averaged, and repeated documents
@@ -128,9 +158,9 @@ def fit_toxicity_model(
         marked = texts.withColumn("label", F.lit(None).cast("double"))
     else:
         marked = label_lookup(labels, column).join(texts)
-    listed = {name: Terms(pa.array([" ".join(words)])).words for name, words in lexicons.items()}
-    listed |= _induce_lexicons(_without_copies(marked.where("label IS NOT NULL")), max_terms)
-    voters = Voters(listed, patterns)
+    given = {name: _terms_of(words).words for name, words in lexicons.items()}
+    induced = _induce_lexicons(_without_copies(marked.where("label IS NOT NULL")), max_terms)
+    voters = Voters(given, induced, patterns)
     if not 0 < len(voters.names) < 64:
         raise ValueError("There must be between 1 and 63 voters.")
     label_model = _fit_label_model(marked, voters)
@@ -140,46 +170,43 @@ def fit_toxicity_model(
         return np.asarray(pc.coalesce(batch["label"], inferred))
 
     (n_bytes,) = one_row(texts, _N_BYTES)
-    terms, _, _ = telling_terms(marked, posterior, n_bytes, _FEATURE_PRECISION, max_terms)
-    terms = np.unique(np.concatenate([terms, *listed.values()]))
-    examples = _Examples.collect(marked, posterior, terms, max_examples)
-    return ToxicityModel(voters, label_model, terms, *_fit_logistic(examples, len(terms)))
-
-
-@dataclass(frozen=True)
-class _Examples:
-    """Groups of `n` texts, `positive` of them toxic, as sparse entries (`row`, `term`)."""
-
-    row: np.ndarray
-    term: np.ndarray
-    n: np.ndarray
-    positive: np.ndarray
-
-    @classmethod
-    def collect(
-        cls, rows: DataFrame, labels_of: Labeller, wanted: np.ndarray, most: int
-    ) -> "_Examples":
-        """A priority sample (Duffield, Lund and Thorup, 2007), whose weights keep sums unbiased."""
-
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
-                terms = Terms(batch["text"])
-                text, term = terms.among(wanted)
-                used = as_lists(term.astype(np.int32), np.bincount(text, minlength=len(batch)))
-                yield pa.record_batch({"terms": used, "label": labels_of(batch, terms)})
-
-        described = rows.mapInArrow(describe, "terms array<int>, label double")
-        groups = described.groupBy("terms").agg(
-            F.count("*").alias("n"), F.round(F.avg("label"), 9).alias("share")
-        )
-        priority = F.expr("n / ((shiftrightunsigned(xxhash64(terms), 11) + 1) / pow(2, 53))")
-        drawn = groups.withColumn("priority", priority).orderBy(F.desc("priority")).limit(most + 1)
-        drawn = drawn.toArrow()
-        least_weight = drawn["priority"][most].as_py() if len(drawn) > most else 0.0
-        drawn = drawn.slice(0, most)
-        term, lengths = flatten(drawn["terms"])
-        n = np.maximum(numbers(drawn["n"]), least_weight)
-        return cls(owners(lengths), term, n, n * np.asarray(drawn["share"]))
+    terms, _, _ = telling_terms(marked, posterior, n_bytes, _LEAST_PRECISION, max_terms)
+    # A given word counts as just that, or its stems would take a share of its weight.
+    known = _terms_of(chain(*lexicons.values()))
+    terms, *pools = (np.setdiff1d(own, known.forms) for own in (terms, *induced.values()))
+    features = Features(np.unique(np.concatenate([terms, known.words, *pools])), known.words, pools)
+    examples = _sample_examples(marked, posterior, features, max_examples)
+    return ToxicityModel(voters, label_model, features, *fit_logistic(examples, len(features)))
+
+
+def _terms_of(words: Iterable[str]) -> Terms:
+    return Terms(pa.array([" ".join(words)]))
+
+
+def _sample_examples(
+    rows: DataFrame, labels_of: Labeller, features: Features, most: int
+) -> Examples:
+    """A priority sample (Duffield, Lund and Thorup, 2007), whose weights keep sums unbiased."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            terms = Terms(batch["text"])
+            text, *entries = features.of(terms)
+            lists = (as_lists(own, np.bincount(text, minlength=len(batch))) for own in entries)
+            yield pa.record_batch([*lists, labels_of(batch, terms)], ["used", "values", "label"])
+
+    described = rows.mapInArrow(describe, "used array<long>, values array<float>, label double")
+    groups = described.groupBy("used", "values").agg(
+        F.count("*").alias("n"), F.round(F.avg("label"), 9).alias("share")
+    )
+    priority = F.expr("n / ((shiftrightunsigned(xxhash64(used, `values`), 11) + 1) / pow(2, 53))")
+    drawn = groups.withColumn("priority", priority).orderBy(F.desc("priority")).limit(most + 1)
+    drawn = drawn.toArrow()
+    least_weight = drawn["priority"][most].as_py() if len(drawn) > most else 0.0
+    drawn = drawn.slice(0, most)
+    (feature, lengths), (value, _) = flatten(drawn["used"]), flatten(drawn["values"])
+    n = np.maximum(numbers(drawn["n"]), least_weight)
+    return Examples(owners(lengths), feature, value, n, n * np.asarray(drawn["share"]))
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
@@ -213,7 +240,7 @@ def _induce_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, np.ndarra
     if not 0 < rate < 1:
         return {}
     terms, toxic, n = telling_terms(
-        labelled, lambda batch, _: np.asarray(batch["label"]), n_bytes, _INDUCED_PRECISION, max_terms
+        labelled, lambda batch, _: np.asarray(batch["label"]), n_bytes, _LEAST_PRECISION, max_terms
     )
     precision = np.minimum(toxic / n, 1 - 1e-12)
     surprise = toxic * np.log(precision / rate) + (n - toxic) * np.log((1 - precision) / (1 - rate))
@@ -237,44 +264,3 @@ def _fit_label_model(marked: DataFrame, voters: Voters) -> LabelModel:
     patterns, n, n_labelled, n_positive = map(np.asarray, counts.toArrow().sort_by("votes").columns)
     by_label = np.stack([n_labelled - n_positive, n_positive])
     return LabelModel.fit(patterns[:, None] >> bits & 1, n - n_labelled, by_label)
-
-
-def _fit_logistic(examples: _Examples, n_terms: int) -> tuple[np.ndarray, float]:
-    """Weights and intercept of an elastic-net logistic regression, by coordinate descent.
-
-    No weight is negative, so a text cannot be made to look harmless by adding words to it.
-    """
-    n, positive = examples.n, examples.positive
-    order = np.argsort(examples.term, kind="stable")
-    users = np.split(examples.row[order], np.cumsum(np.bincount(examples.term, minlength=n_terms)))
-    weights, intercept, margins = np.zeros(n_terms), 0.0, np.zeros(len(n))
-    # A step may at most double its last length (Genkin, Lewis and Madigan, 2007).
-    limits = np.ones(n_terms)
-    while True:
-        chances = _sigmoid(margins)
-        # Half an example of each class keeps the intercept finite when one class is absent.
-        at_intercept = _sigmoid(intercept)
-        slope = (n * chances - positive).sum() + at_intercept - 0.5
-        curvature = (n * chances * (1 - chances)).sum() + at_intercept * (1 - at_intercept)
-        step = np.clip(-slope / curvature, -1, 1)
-        intercept, margins, gain = intercept + step, margins + step, -slope * step
-        errors = n * _sigmoid(margins) - positive
-        slopes = np.bincount(examples.term, errors[examples.row], n_terms) + _L1_PENALTY
-        active = np.flatnonzero((weights > 0) | (slopes < 0))
-        for term in active[np.argsort(slopes[active], kind="stable")]:
-            rows = users[term]
-            chances = _sigmoid(margins[rows])
-            slope = (n[rows] * chances - positive[rows]).sum() + _L1_PENALTY
-            slope += _L2_PENALTY * weights[term]
-            curvature = (n[rows] * chances * (1 - chances)).sum() + _L2_PENALTY
-            step = max(min(-slope / curvature, limits[term]), -limits[term], -weights[term])
-            limits[term] = min(1.0, max(2 * abs(step), limits[term] / 2, 1e-3))
-            weights[term] += step
-            margins[rows] += step
-            gain -= slope * step
-        if gain < _STEP_TOLERANCE * max(1.0, np.sqrt(len(n)) / 10):
-            return weights, float(intercept)
-
-
-def _sigmoid(margins: np.ndarray | float) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
