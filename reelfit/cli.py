@@ -15,8 +15,9 @@ from reelfit.plans import all_queries
 from reelfit.session import RECOMMENDED_SETTINGS
 from reelfit.sources.archives import read_zip_files
 from reelfit.sources.csv_splits import load_splits, read_split_files
+from reelfit.sources.folders import IncompleteOutputError
 from reelfit.sources.scratch import removing_staged_tables
-from reelfit.sources.store import IncompleteOutputError, Store
+from reelfit.sources.store import Store
 from reelfit.sources.tables import LINES, SCHEMAS
 from reelfit.sources.text_files import read_text_files
 
@@ -32,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if options.command == "list":
         for name, query in sorted(all_queries().items()):
-            print(f"{name}: {inspect.getdoc(query)}")
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
     builder = SparkSession.builder.appName(f"reelfit {options.command}")
     spark = builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
@@ -145,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     add_job("leaderboard", _leaderboard, "a folder of saved splits").add_argument(
         "--plain-files",
         action="store_true",
-        help="read train.csv, test.csv and validation.csv as written by another tool",
+        help="read sets that another tool has written, as folders or as train.csv and so on",
     )
     add_job("score", _score, "a Parquet table of requests").add_argument(
         "--model", required=True, help="the folder of a published model"

@@ -1,7 +1,8 @@
 """Loading deliveries into typed tables.
 
 A load's folder holds `loaded`, the good rows; `quarantine`, the other lines with their file, text
-and status; and `files`, the names already taken in. A file that comes again adds nothing.
+and status; and `files`, the names already taken in. A file that comes again adds nothing. Lines
+without ids are numbered on from the greatest id of the earlier loads.
 """
 
 from collections.abc import Callable
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelfit.operators.lookup import Lookup
+from reelfit.operators.merging import MergedTable, apply_together
 from reelfit.operators.parsing import parse_movie_lines, parse_rating_lines
 from reelfit.sources.archives import unpack_archives
 from reelfit.sources.store import Store
 from reelfit.sources.tables import LINES, MOVIES, RATINGS
+from reelfit.sources.text_files import next_line_id, with_line_ids
 
 LOADED_RATINGS = f"line_id bigint, file_name string, {RATINGS}"
 LOADED_MOVIES = f"line_id bigint, file_name string, {MOVIES}"
@@ -49,14 +52,15 @@ def _load(
     store = Store(lines.sparkSession, output)
     if store.has("files"):
         lines = Lookup.of(store.read("files"), "file_name").join(lines, "left_anti")
+    first_id = store.details().get("next_line_id", 0)
+    lines = with_line_ids(lines, first_id)
     parsed = parse(lines)
-    store.commit(
-        append={
-            "loaded": parsed.where("status = 'ok'").to(StructType.fromDDL(schema)),
-            "quarantine": quarantined(parsed),
-            "files": lines.select("file_name").distinct(),
-        }
-    )
+    tables = {
+        MergedTable(store, "loaded"): parsed.where("status = 'ok'").to(StructType.fromDDL(schema)),
+        MergedTable(store, "quarantine"): quarantined(parsed),
+        MergedTable(store, "files"): lines.select("file_name").distinct(),
+    }
+    apply_together(tables, details={"next_line_id": next_line_id(lines, first_id)})
     loaded = store.read("loaded", schema).withColumn("status", F.lit("ok"))
     rejected = parse(store.read("quarantine", QUARANTINE).drop("status"))
     return loaded.unionByName(rejected.drop("raw_line"))

@@ -3,82 +3,101 @@
 New ratings move the mean and so every effect. But an item's effect is `a - mean * b`, with
 a = total / (n + lam) and b = n / (n + lam), and these two change only for items in the batch. Each
 user keeps the sums of a and b over their ratings. A batch corrects those sums through the stored
-links of its own items, and the new mean is then a formula on the two tables.
+links of its own items and writes only the corrections. The effects are formulas on the sums.
 
-The folder can be read with `serving.load_model` after every batch.
+Links lie in folders by a bucket of their item, and event ids by the day of their receipt, so a
+batch reads just the folders that it touches. `serving.load_model` reads the model after any batch.
 """
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numbers import sql_double
-from reelfit.jobs.serving import model_details
-from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, shrunk
+from reelfit.functions.times import utc_date
+from reelfit.jobs.serving import effect_table, model_details
+from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, rating_totals, shrunk
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.merging import IS_RATING
-from reelfit.operators.sums import add_up, stack
+from reelfit.operators.merging import IS_RATING, MergedTable, apply_together
+from reelfit.operators.sums import add_up, one_row, stack
+from reelfit.session import slice_rows
 from reelfit.sources.scratch import stage
-from reelfit.sources.store import Batch, Store
+from reelfit.sources.store import FileFormat, Store
+
+_IN_FOLDERS = FileFormat("parquet", partition_by=("bucket", "received_on"))
+_MOST_BUCKETS = 4096
 
-_HISTORY = Batch("history")
 
+def start_model(
+    history: DataFrame, folder: str, lam: float = DEFAULT_LAM, n_buckets: int | None = None
+) -> None:
+    """Fit and store the model of the rated `history`, unless `folder` has one already.
 
-def start_model(history: DataFrame, folder: str, lam: float = DEFAULT_LAM) -> None:
-    """Fit and store the model of the rated `history`, unless `folder` has one already."""
-    store = Store(history.sparkSession, folder)
-    if not store.has_applied(_HISTORY):
-        _take_in(store, history.selectExpr("*", "bigint(NULL) AS event_id"), _HISTORY, lam)
+    By default there is a bucket of items for every slice of the history's rows.
+    """
+    store = Store(history.sparkSession, folder, _IN_FOLDERS)
+    if store.is_empty():
+        n_buckets = n_buckets or min(history.count() // slice_rows(store.spark) + 1, _MOST_BUCKETS)
+        no_events = history.selectExpr("*", "bigint(NULL) AS event_id", "date(NULL) AS received_on")
+        _take_in(store, no_events, {"lam": lam, "n_buckets": n_buckets, "n_rows": 0, "total": 0.0})
 
 
 def refresh_model(events: DataFrame, folder: str) -> None:
     """Add each rating event as one more training row. Events taken in before are skipped."""
-    store = Store(events.sparkSession, folder)
-    rated = events.where(IS_RATING).select("event_id", "user_id", "item_id", "rating")
-    known = Lookup.of(store.read("event_ids"), "event_id").for_keys_of(rated)
-    fresh = stage(known.join(rated, "left_anti").distinct())
-    if not fresh.isEmpty():
-        _take_in(store, fresh, None, store.details()["lam"])
-
-
-def _take_in(store: Store, rows: DataFrame, batch: Batch | None, lam: float) -> None:
-    items = _item_totals(store, rows)
-    mu, n_rows = items.totals["mu"], items.totals["n"]
-    item_effect = shrunk(f"total - n * {sql_double(mu)}", "n", lam)
-    user_effect = shrunk(f"total - a - (n - b) * {sql_double(mu)}", "n", lam)
-    users = _user_totals(store, rows, items, lam)
-    store.commit(
-        replace={
-            "item_effects": items.select("n", "total", f"{item_effect} AS effect").table,
-            "user_effects": users.withColumn("effect", F.expr(user_effect)),
-        },
-        append={
-            "links": rows.select("user_id", "item_id"),
-            "event_ids": rows.select("event_id").where("event_id IS NOT NULL"),
-        },
-        batch=batch,
-        details=model_details([ITEM, USER], mu, lam, n_rows),
-    )
-
-
-def _item_totals(store: Store, rows: DataFrame) -> Lookup:
-    """Each item's `n` and `total` with the new rows, and its `old_n` and `old_total` if stored."""
-    parts = [rows.selectExpr("item_id", "1L AS n", "rating AS total")]
-    if not store.is_empty():
-        stored = store.read("item_effects").drop("effect")
-        parts.append(stored.selectExpr("*", "n AS old_n", "total AS old_total"))
-    totals = add_up(stack(*parts), ITEM.keys)
-    return Lookup.build(totals, *ITEM.keys, n="coalesce(sum(n), 0)", mu="sum(total) / sum(n)")
+    store = Store(events.sparkSession, folder, _IN_FOLDERS)
+    day = utc_date(F.unix_seconds("received_at")).alias("received_on")
+    rated = events.where(IS_RATING).select("event_id", "user_id", "item_id", "rating", day)
+    (days,) = one_row(rated, "collect_set(received_on)")
+    known = store.read("event_ids").where(F.col("received_on").isin(days))
+    fresh = rated.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti")
+    _take_in(store, stage(fresh), store.details())
+
+
+def _take_in(store: Store, rows: DataFrame, earlier: Mapping[str, Any]) -> None:
+    lam, bucket = earlier["lam"], f"int(pmod(xxhash64(item_id), {earlier['n_buckets']}))"
+    sums = {name: f"coalesce(sum({name}), 0)" for name in ("n", "total")}
+    totals = rating_totals(rows, "item_id")
+    added = Lookup.build(totals, "item_id", **sums, buckets=f"collect_set({bucket})")
+    if not added.n_rows and not store.is_empty():
+        return
+    n_rows, total = earlier["n_rows"] + added.totals["n"], earlier["total"] + added.totals["total"]
+    mu = total / n_rows if n_rows else None
+    formulas = {
+        ITEM: shrunk(f"total - n * {sql_double(mu)}", "n", lam),
+        USER: shrunk(f"total - a - (n - b) * {sql_double(mu)}", "n", lam),
+    }
+    links = MergedTable(store, "links", ("user_id", "item_id", "bucket"), _add_up_by_bucket)
+    changes = {
+        effect_table(store, ITEM): added.table,
+        effect_table(store, USER): _user_changes(store, rows, added, lam),
+        links: rows.selectExpr("user_id", "item_id", f"{bucket} AS bucket", "1L AS n"),
+        MergedTable(store, "event_ids"): rows.select("event_id", "received_on").dropna(),
+    }
+    details = {**earlier, **model_details(formulas, mu, lam, n_rows), "total": total}
+    apply_together(changes, details=details)
 
 
-def _user_totals(store: Store, rows: DataFrame, items: Lookup, lam: float) -> DataFrame:
-    """Each user's `n`, `total`, `a` and `b` with the new rows and the items as they are now."""
+def _user_changes(store: Store, rows: DataFrame, added: Lookup, lam: float) -> DataFrame:
+    """What the new rows, which add `added` to the items, add to `n`, `total`, `a` and `b`."""
     a, b = shrunk("total", "n", lam), shrunk("n", "n", lam)
-    described = items.with_head("n").select(f"{a} AS a", f"{b} AS b").join(rows)
-    parts = [described.selectExpr("user_id", "1L AS n", "rating AS total", "a", "b")]
+    items, corrections = added, []
     if not store.is_empty():
+        stored = added.select().join(store.read("item_effects"), "left_semi")
+        both = stack(added.table, stored.selectExpr("*", "n AS old_n", "total AS old_total"))
+        items = Lookup.build(add_up(both, ITEM.keys), "item_id")
         old_a, old_b = shrunk("old_total", "old_n", lam), shrunk("old_n", "old_n", lam)
-        moved = Lookup.of(items.table.where("n > old_n"), *ITEM.keys)
-        moves = moved.select(f"{a} - {old_a} AS a", f"{b} - {old_b} AS b")
-        parts.append(moves.join(store.read("links"), "inner").drop("item_id"))
-        parts.append(store.read("user_effects").drop("effect"))
-    return add_up(stack(*parts), USER.keys)
+        links = store.read("links").where(F.col("bucket").isin(added.totals["buckets"]))
+        moved = items.select(f"{a} - {old_a} AS a", f"{b} - {old_b} AS b").join(links, "inner")
+        corrections.append(
+            moved.selectExpr("user_id", "0L AS n", "0D AS total", "n * a AS a", "n * b AS b")
+        )
+    described = items.with_head("n").select(f"{a} AS a", f"{b} AS b").join(rows)
+    own = described.selectExpr("user_id", "1L AS n", "rating AS total", "a", "b")
+    return stack(own, *corrections)
+
+
+def _add_up_by_bucket(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Rebalancing gives a bucket few files, and a hot one several writers."""
+    return add_up(rows, keys).hint("rebalance", "bucket")

@@ -1,31 +1,51 @@
 """Publishing a fitted model, and scoring requests with the published copy."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfit.models.effects import ITEM, USER, EffectModel, FittedTerm, Term, fit_baseline
+from reelfit.models.effects import ITEM, USER, EffectModel, FittedTerm, Formula, Term, fit_baseline
 from reelfit.models.tuning import tune
 from reelfit.operators.lookup import Lookup
-from reelfit.sources.store import IncompleteOutputError, Store
+from reelfit.operators.merging import MergedTable
+from reelfit.operators.sums import add_up
+from reelfit.sources.folders import IncompleteOutputError
+from reelfit.sources.store import Store
 
 
 def save_model(model: EffectModel, folder: str) -> None:
     """Publish the effect tables with the mean and the shrinkage, replacing any earlier model."""
+    tables, details = model_content(model)
+    Store(next(iter(tables.values())).sparkSession, folder).commit(replace=tables, details=details)
+
+
+def model_content(model: EffectModel) -> tuple[dict[str, DataFrame], dict[str, Any]]:
+    """The tables and the details of the commit that publishes a model."""
     tables = {f"{term.name}_effects": model.table(term) for term in model.terms}
-    spark = next(iter(tables.values())).sparkSession
-    details = model_details(model.terms, model.mu, model.lam, model.n_rows)
-    Store(spark, folder).commit(replace=tables, details=details)
+    formulas = dict.fromkeys(model.terms, "effect")
+    return tables, model_details(formulas, model.mu, model.lam, model.n_rows)
 
 
-def model_details(terms: Iterable[Term], mu: float | None, lam: float, n_rows: int) -> dict:
-    """What is committed with the tables `<term>_effects` to make them a model."""
+def model_details(
+    formulas: Mapping[Term, Formula], mu: float | None, lam: float, n_rows: int
+) -> dict[str, Any]:
+    """What makes the terms' tables a model. Each formula reads an effect from a row of one."""
     return {
-        "terms": {term.name: term.keys for term in terms}, "mu": mu, "lam": lam, "n_rows": n_rows
+        "terms": {term.name: term.keys for term in formulas},
+        "formulas": {term.name: formula for term, formula in formulas.items()},
+        "mu": mu,
+        "lam": lam,
+        "n_rows": n_rows,
     }
 
 
+def effect_table(store: Store, term: Term) -> MergedTable:
+    """The stored table of a term. What a refresh has appended to it adds up."""
+    return MergedTable(store, f"{term.name}_effects", term.keys, add_up)
+
+
 def has_model(spark: SparkSession, folder: str) -> bool:
     """Whether a model has been published in `folder`."""
     return "terms" in Store(spark, folder).details()
@@ -40,9 +60,10 @@ def load_model(spark: SparkSession, folder: str) -> EffectModel:
     model = EffectModel(details["mu"], details["n_rows"], (details["lam"],), {})
     for name, keys in details["terms"].items():
         term, effect = Term(name, tuple(keys)), f"{name}_effect"
-        table = Lookup.of(store.read(f"{name}_effects"), *keys)
+        table = Lookup.of(effect_table(store, term).read(), *keys)
         table = table if term.is_personal else table.with_head("n")
-        lookup = table.select(f"n AS {term.n}", f"effect AS {effect}")
+        formula = details.get("formulas", {}).get(name, "effect")
+        lookup = table.select(f"n AS {term.n}", f"{formula} AS {effect}")
         model = model.with_term(term, FittedTerm(lookup, {model.lam: effect}))
     return model
 

@@ -13,7 +13,7 @@ from reelfit.sources.scratch import checkpoint
 from reelfit.sources.tables import rated
 
 # Errors this close differ only by the order in which they were added up.
-_TIE = 1e-12
+TIE = 1e-12
 
 
 class Candidate(NamedTuple):
@@ -88,6 +88,6 @@ def choose_best(errors: DataFrame, *settings: str) -> Curve:
     points = sorted(errors.collect(), key=lambda point: [point[name] for name in settings])
     scored = [point for point in points if point.rmse is not None and not isnan(point.rmse)]
     least = min((point.rmse for point in scored), default=None)
-    best = next((point for point in scored if point.rmse <= least + _TIE), points[0])
+    best = next((point for point in scored if point.rmse <= least + TIE), points[0])
     is_best = " AND ".join(f"{name} = {sql_double(best[name])}" for name in settings)
     return Curve(errors.withColumn("is_best", F.expr(is_best)), best)

@@ -1,7 +1,8 @@
 """Stored tables that take in changes batch by batch, and the rules by which changes win."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,6 @@ Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 # An event that gives a rating.
 IS_RATING = "kind = 'rate' AND rating IS NOT NULL"
 
-# A table's first part is rewritten once the changes to it have reached this share of its size.
-_REWRITE_SHARE = 0.25
-
 
 def keep_greatest(*order: str) -> Merge:
     """A merge that keeps the row with the greatest `order` columns; null is the least."""
@@ -29,46 +27,63 @@ def keep_greatest(*order: str) -> Merge:
     return merge
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class MergedTable:
-    """A stored table with one row per key.
+    """A stored table with one row per key, or without a `merge` one that is only appended to.
 
     A batch writes only its own changes, and readers merge them with the rows that they touch. When
-    there are `most_parts` parts, a batch makes them fewer. `merge` must not care how rows are
-    ordered or grouped, which also makes the table independent of batch cuts and late arrivals.
+    there are `most_parts` parts, a batch folds the newest into its own. `merge` must not care how
+    rows are ordered or grouped, which makes the table independent of batch cuts and late arrivals.
     """
 
     store: Store
     name: str
-    keys: Sequence[str]
-    merge: Merge
+    keys: Sequence[str] = ()
+    merge: Merge | None = None
     most_parts: int = 16
 
     def apply(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Take in `changes`, unless they are a `batch` that has been applied before."""
-        if batch is not None and self.store.has_applied(batch):
-            return
-        sizes = self.store.sizes(self.name)
-        if len(sizes) < max(self.most_parts, 2):
-            self.store.commit(append={self.name: self.merge(changes, self.keys)}, batch=batch)
-            return
-        base, earlier = self.store.read_first_and_later(self.name)
-        keep_base = sum(sizes[1:]) < _REWRITE_SHARE * sizes[0]
-        rows = stack(earlier, changes) if keep_base else stack(base, earlier, changes)
-        compacted = {self.name: self.merge(rows, self.keys)}
-        self.store.commit(replace=compacted, keep_first=keep_base, batch=batch)
+        apply_together({self: changes}, batch)
 
     def read(self) -> DataFrame:
         """The table after the last complete batch."""
-        base, changes = self.store.read_first_and_later(self.name)
-        if changes is None:
-            return base
+        store = self.store.pinned()
+        if self.merge is None or len(store.sizes(self.name)) < 2:
+            return store.read(self.name)
+        base, changes = (store.read(self.name, parts=own) for own in (slice(1), slice(1, None)))
         changed = Lookup.of(changes.select(*self.keys), *self.keys)
         if not changed.is_small:
             return self.merge(base.unionByName(changes), self.keys)
         merged = self.merge(changed.join(base, "left_semi").unionByName(changes), self.keys)
         return changed.join(base, "left_anti").unionByName(merged)
 
+    def next_part(self, changes: DataFrame) -> tuple[DataFrame, int]:
+        """The part that takes in `changes`, and how many of the oldest parts stay before it.
+
+        A part stays while it is larger than all later ones together, so rows are seldom rewritten.
+        """
+        n_kept = len(sizes := self.store.sizes(self.name))
+        if n_kept >= self.most_parts:
+            outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            n_kept = next(outgrown, n_kept - 1)
+            changes = stack(changes, self.store.read(self.name, parts=slice(n_kept, None)))
+        return changes if self.merge is None else self.merge(changes, self.keys), n_kept
+
+
+def apply_together(
+    changes: Mapping[MergedTable, DataFrame],
+    batch: Batch | None = None,
+    details: Mapping[str, Any] | None = None,
+) -> None:
+    """Change several tables of one store in a single commit, unless `batch` has been applied."""
+    (store,) = {table.store for table in changes}
+    if batch is None or not store.has_applied(batch):
+        parts, n_kept = {}, {}
+        for table, rows in changes.items():
+            parts[table.name], n_kept[table.name] = table.next_part(rows)
+        store.commit(replace=parts, keep=n_kept, batch=batch, details=details)
+
 
 def batches_by_arrival(events: DataFrame, batches: int = 2) -> list[DataFrame]:
     """Cut a backlog of events into batches that cover equal spans of `received_at`."""

@@ -39,6 +39,22 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sum_by_key(rows, keys, {name: name for name in rows.columns if name not in keys})
 
 
+def checksum_terms(columns: Sequence[str]) -> dict[str, str]:
+    """Formulas whose sums tell a table's rows from any others, in whatever order they lie.
+
+    They are 1 and three short pieces of a row's hash, which cannot overflow when added up.
+    """
+    digest = f"xxhash64({', '.join(f'`{name}`, `{name}` IS NULL' for name in columns)})"
+    pieces = {f"bits_{at}": f"pmod(shiftright({digest}, {at}), {1 << 20})" for at in (0, 20, 40)}
+    return {"n": "1", **pieces}
+
+
+def checksum(rows: DataFrame) -> list[int]:
+    """The sums of the `checksum_terms` of all columns, starting with the number of rows."""
+    terms = checksum_terms(rows.columns).values()
+    return list(one_row(rows, *(f"coalesce(sum({term}), 0)" for term in terms)))
+
+
 def worth_gathering(
     rows: DataFrame, keys: Sequence[str], n_rows: int, n_sums: int, *, reshuffled: bool = False
 ) -> bool:

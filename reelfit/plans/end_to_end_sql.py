@@ -30,7 +30,7 @@ def _holdout(rows: str, salt: str, held_out: str, rest: str) -> str:
     {rows}_drawn AS MATERIALIZED (
         SELECT *, ceil(count(*) OVER (PARTITION BY stratum) / 10) >= row_number() OVER (
             PARTITION BY stratum
-            ORDER BY md5(concat_ws(':', '{salt}', user_id, item_id, ts)), rating) AS drawn
+            ORDER BY md5(concat('{salt}:', user_id, ':', item_id, ':', ts)), rating) AS drawn
         FROM {rows}_strata),
     {rows}_held AS (
         SELECT *, drawn
@@ -41,6 +41,25 @@ def _holdout(rows: str, salt: str, held_out: str, rest: str) -> str:
     {rest} AS (SELECT user_id, item_id, rating, ts FROM {rows}_held WHERE NOT is_held)"""
 
 
+def _winning_model(seed: int) -> str:
+    """Named subqueries that split the rows `good` and fit the models `tuned` and `validated`."""
+    return f"""
+    {_holdout("good", f"{seed}:outer", "validation", "dev")},
+    {_holdout("dev", f"{seed}:inner", "test", "train")},
+    {model("tuned", ITEM_USER, GRID)},
+    {model("validated", ITEM_USER, GRID, "dev", "validation", mean_of="train")}"""
+
+
+def _trial(seed: int) -> str:
+    return f"""(
+    WITH {_winning_model(seed)}
+    SELECT {seed} AS seed, (SELECT count(*) FROM train) AS n_train,
+        (SELECT count(*) FROM test) AS n_test, (SELECT count(*) FROM validation) AS n_validation,
+        if(t.rmse IS NULL, NULL, t.lam) AS test_lam, t.rmse AS test_rmse,
+        if(v.rmse IS NULL, NULL, v.lam) AS validation_lam, v.rmse AS validation_rmse
+    FROM tuned_curve t, validated_curve v WHERE t.is_best AND v.is_best)"""
+
+
 LEADERBOARD_FROM_SAVED_SPLITS = f"""
 WITH {SETS},
 {model("plain", ITEM_USER_GENRES, "[0]")},
@@ -72,10 +91,7 @@ SELECT *, {GAP} FROM steps"""
 WINNING_MODEL_END_TO_END = f"""
 WITH {PARSED_LINES},
 good AS (SELECT user_id, item_id, rating, ts FROM parsed WHERE status = 'ok'),
-{_holdout("good", "1:outer", "validation", "dev")},
-{_holdout("dev", "1:inner", "test", "train")},
-{model("tuned", ITEM_USER, GRID)},
-{model("validated", ITEM_USER, GRID, "dev", "validation", mean_of="train")},
+{_winning_model(seed=1)},
 steps(step, method, lam, n_scored, rmse) AS (
     SELECT 1, 'Target RMSE', NULL::DOUBLE, NULL::BIGINT, 0.8649::DOUBLE
     UNION ALL SELECT 2, 'Just the average', NULL, count(*), stddev_pop(rating) FROM train
@@ -84,6 +100,12 @@ steps(step, method, lam, n_scored, rmse) AS (
     FROM validated_curve WHERE is_best)
 SELECT *, {GAP} FROM steps"""
 
+SPLIT_SEED_STABILITY = f"""
+WITH good AS (FROM ratings WHERE rating IS NOT NULL)
+SELECT *, validation_rmse < 0.8649 AS beats_target, avg(validation_rmse) OVER () AS mean_rmse,
+    stddev_samp(validation_rmse) OVER () AS sd_rmse
+FROM ({" UNION ALL ".join(map(_trial, range(1, 6)))})"""
+
 TRAIN_AND_PUBLISH_MODEL = f"""
 WITH {SETS}, {model("tuning", ITEM_USER, GRID)}, {
     model("fit", ITEM_USER, best_lam("tuning"), "dev")
@@ -104,3 +126,47 @@ everything AS (
     UNION ALL SELECT user_id, item_id, rating FROM new_ratings),
 {model("fit", ITEM_USER, "[3]", "everything")}
 SELECT * EXCLUDE (lam) FROM {listing("fit")}"""
+
+RETRAIN_AND_PROMOTE_MODEL = f"""
+WITH RECURSIVE {SETS}, {NEW_RATINGS},
+events AS (
+    SELECT *, date_trunc('week', make_timestamp(epoch_us(received_at)))::DATE AS own_week
+    FROM new_ratings),
+weeks AS (
+    SELECT own_week AS week, count(*) AS n_scored, row_number() OVER (ORDER BY own_week) AS turn
+    FROM events GROUP BY own_week),
+known AS (
+    SELECT week, user_id, item_id, rating FROM weeks, train
+    UNION ALL SELECT week, user_id, item_id, rating FROM weeks JOIN events ON own_week < week),
+grid AS (
+    SELECT week, count(*) AS n_train, avg(rating) AS mu, unnest({GRID})::DOUBLE AS lam
+    FROM known GROUP BY week),
+items AS (
+    SELECT week, lam, mu, item_id, fsum(rating - mu) / (count(*) + lam) AS b1
+    FROM known JOIN grid USING (week) GROUP BY week, lam, mu, item_id),
+users AS (
+    SELECT week, lam, user_id, fsum(rating - mu - b1) / (count(*) + lam) AS b2
+    FROM known JOIN items USING (week, item_id) GROUP BY week, lam, user_id),
+curves AS (
+    SELECT week, lam, {rmse("mu + b1 + b2")} AS rmse
+    FROM test JOIN items USING (item_id) JOIN users USING (week, lam, user_id) GROUP BY week, lam),
+candidates AS (
+    SELECT grid.* FROM grid LEFT JOIN curves USING (week, lam)
+    QUALIFY row_number() OVER (PARTITION BY week ORDER BY round(rmse, 12) NULLS LAST, lam) = 1),
+trials AS MATERIALIZED (
+    SELECT week AS fitted, own_week, {rmse("c.mu + coalesce(b1, 0) + coalesce(b2, 0)")} AS rmse
+    FROM (FROM candidates, events) c
+    LEFT JOIN items USING (week, lam, item_id) LEFT JOIN users USING (week, lam, user_id)
+    GROUP BY week, own_week),
+decisions(turn, week, candidate_rmse, live_week, live_rmse, promoted) AS (
+    SELECT 0::BIGINT, NULL::DATE, NULL::DOUBLE, NULL::DATE, NULL::DOUBLE, false
+    UNION ALL
+    SELECT w.turn, w.week, own.rmse, live.fitted, live.rmse,
+        own.rmse IS NOT NULL AND coalesce(own.rmse < live.rmse - 1e-12, true)
+    FROM decisions d JOIN weeks w ON w.turn = d.turn + 1
+    LEFT JOIN trials own ON own.own_week = w.week AND own.fitted = w.week
+    LEFT JOIN trials live
+        ON live.own_week = w.week AND live.fitted = if(d.promoted, d.week, d.live_week))
+SELECT week AS week_start, coalesce(n_train, 0) AS n_train, n_scored, lam, candidate_rmse,
+    live_week, live_rmse, promoted
+FROM weeks JOIN decisions USING (week) LEFT JOIN candidates USING (week)"""

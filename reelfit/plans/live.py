@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.sources.scratch import fresh_folder
 from reelfit.sources.tables import read_rated, read_table, stream_table
-from reelfit.streaming.activity import RatingBursts, RatingSessions, TrendingMovies
+from reelfit.streaming.activity import RatingBursts, TrendingMovies
 from reelfit.streaming.effects import DailyError, LiveItemEffects, LiveUserEffects, ScoreThenLearn
 from reelfit.streaming.outcomes import RequestOutcomes
+from reelfit.streaming.sessions import RatingSessions
 from reelfit.streaming.tables import LiveRatings, RatingIngest
 
 _FEED = "rating_events"

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in `loading`."""
 
-from reelfit.plans.common_sql import PARSED_LINES, nearest_new_year
+from reelfit.plans.common_sql import NEW_RATINGS, PARSED_LINES, nearest_new_year
 
 INGEST_RATING_LINES = f"""
 WITH {PARSED_LINES} SELECT line_id, status, user_id, item_id, rating, ts FROM parsed"""
@@ -37,6 +37,22 @@ FROM (
     UNION ALL SELECT 'validation', * FROM validation_ratings) r
 LEFT JOIN movies USING (item_id)"""
 
+PUBLISH_PLAIN_SPLITS = f"""
+WITH {NEW_RATINGS},
+records(first_release, sets, user_id, item_id, rating) AS (
+    SELECT 1, ['train', 'dev'], user_id, item_id, rating FROM ratings
+    UNION ALL SELECT 1, ['test', 'dev'], user_id, item_id, rating FROM test_ratings
+    UNION ALL SELECT 1, ['validation'], user_id, item_id, rating FROM validation_ratings
+    UNION ALL SELECT 2, ['train', 'dev'], user_id, item_id, rating FROM new_ratings),
+folders AS (
+    FROM (SELECT unnest([1, 2]) AS release_no),
+        (SELECT unnest(['train', 'test', 'validation', 'dev']) AS split))
+SELECT release_no, split, count(user_id) AS n_rows, count(rating) AS n_rated,
+    count(*) FILTER (title NOT IN ('', 'NA')) AS n_titled, count(DISTINCT user_id) AS n_users,
+    count(DISTINCT item_id) AS n_items, avg(rating) AS mean_rating
+FROM folders LEFT JOIN records ON first_release <= release_no AND list_contains(sets, split)
+LEFT JOIN movies USING (item_id) GROUP BY release_no, split"""
+
 MERGE_RATING_EVENTS = """
 WITH candidates AS (
     SELECT user_id, item_id, rating, ts, 'history' AS origin, 'rate' AS kind, NULL AS event_id

@@ -13,6 +13,8 @@ BROADCAST_BYTES = "spark.reelfit.broadcastBytes"
 SLICE_ROWS = "spark.reelfit.sliceRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_MOST_ACTIONS_AT_ONCE = 8
+
 # Settings that suit this library but can only be made when a session starts.
 RECOMMENDED_SETTINGS = {
     # Iterative fits leave a checkpoint per step; Spark deletes those that are no longer in use.
@@ -20,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     # Jobs are many and alike, so compiled code is kept and call sites are not recorded.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job opens no web page; the event log tells what it did.
+    "spark.ui.enabled": "false",
 }
 
 
@@ -63,7 +67,6 @@ def local_session(
         "spark.sql.session.timeZone": "UTC",
         # A local file is cheap to open, so even a small table is shared out among the cores.
         "spark.sql.files.openCostInBytes": str(256 << 10),
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("reelfit")
@@ -93,6 +96,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """
     if len(steps) < 2:
         return [step() for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -8,16 +8,20 @@ import zlib
 from collections.abc import Collection, Iterator
 from functools import partial
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelfit.operators.lookup import Lookup
+from reelfit.operators.sums import stack
 from reelfit.session import shuffle_partitions
 from reelfit.sources.scratch import checkpoint
 
 _CHUNK_BYTES = 1 << 20
+_LARGEST_CELL = 2_000_000_000
 
 # A row is a run of whole lines of one member, or the reason why its archive cannot be read.
 _CHUNKS = pa.schema(
@@ -56,9 +60,17 @@ class Unpacked(NamedTuple):
 
 
 def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The zip files under `folder` in the shape of `rating_archives`; an id hashes the path."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    return files.selectExpr(
+    """Every file under `folder` in the shape of `rating_archives`; an id hashes the path.
+
+    Whether a file is a zip is decided by its content, not its name. One of no bytes or of over 2 GB
+    has null content. As always in Spark, names that start with '.' or '_' are hidden.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    read = files.where(F.col("length") <= _LARGEST_CELL).select("path", "content")
+    # Spark lists empty files, as escaped URIs, but gives no rows for them.
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return stack(read, listed.join(read, "path", "left_anti")).selectExpr(
         "xxhash64(path) AS archive_id", "path AS file_name", "content AS zip_bytes"
     )
 
@@ -66,21 +78,21 @@ def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
 def unpack_archives(archives: DataFrame, names: Collection[str] | None = None) -> Unpacked:
     """The text lines of all members, or of those called one of `names` in whatever folder.
 
-    An archive with any damage gives no lines at all. Text leaves Python in chunks of a megabyte,
-    which are spread over the cluster, so that one huge delivery is still parsed by many tasks.
+    Text leaves Python in chunks of a megabyte, which are spread over the cluster, so that one huge
+    delivery is still parsed by many tasks. Damage may show only at an archive's end; the chunks
+    before it are then withdrawn, so that such an archive gives no lines at all.
     """
-    chunks = archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(
-        partial(_unpack_batches, names=names), from_arrow_schema(_CHUNKS)
-    )
     partitions = shuffle_partitions(archives.sparkSession)
+    spread = archives.select("archive_id", "file_name", "zip_bytes").hint("rebalance", "archive_id")
+    chunks = spread.mapInArrow(partial(_unpack_batches, names=names), from_arrow_schema(_CHUNKS))
     chunks = checkpoint(chunks.repartition(partitions, "archive_id", "member", "first_line_no"))
+    reasons = chunks.where("reason IS NOT NULL").select("archive_id", "file_name", "reason")
+    unreadable = Lookup.build(reasons, "archive_id")
     origin = ("archive_id", "file_name", "member")
     pieces = F.posexplode(F.split("text", "\n")).alias("offset", "raw_line")
-    lines = chunks.select(*origin, "first_line_no", pieces)
-    return Unpacked(
-        lines.selectExpr(*origin, "first_line_no + offset AS line_no", "raw_line"),
-        chunks.where("reason IS NOT NULL").select("archive_id", "file_name", "reason"),
-    )
+    lines = unreadable.select().join(chunks, "left_anti").select(*origin, "first_line_no", pieces)
+    numbered = lines.selectExpr(*origin, "first_line_no + offset AS line_no", "raw_line")
+    return Unpacked(numbered, unreadable.table)
 
 
 def _unpack_batches(
@@ -103,30 +115,22 @@ def _unpack_batches(
 def _chunks_of_archive(
     content: bytes | None, names: Collection[str] | None
 ) -> Iterator[dict[str, Any]]:
+    """Every member is inflated once, wanted or not, as that is what tests its checksum."""
     try:
-        archive = _open_intact(content)
+        if content is None:
+            raise zipfile.BadZipFile("No content")
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        last_of_each_name = {entry.filename: entry for entry in archive.infolist()}
+        for entry in archive.infolist():
+            member, line_no = entry.filename, 1
+            is_named = names is None or member.rpartition("/")[2] in names
+            is_wanted = is_named and not entry.is_dir() and last_of_each_name[member] is entry
+            with archive.open(entry) as stream:
+                while block := stream.read(_CHUNK_BYTES):
+                    if is_wanted:
+                        text = (block + stream.readline()).decode("utf-8", "replace")
+                        text = text.replace("\r\n", "\n").removesuffix("\n")
+                        yield {"member": member, "first_line_no": line_no, "text": text}
+                        line_no += text.count("\n") + 1
     except _DAMAGE as error:
         yield {"reason": str(error) or type(error).__name__}
-        return
-    last_of_each_name = {entry.filename: entry for entry in archive.infolist()}
-    for member, entry in last_of_each_name.items():
-        if entry.is_dir() or (names is not None and member.rpartition("/")[2] not in names):
-            continue
-        line_no = 1
-        with archive.open(entry) as stream:
-            while block := stream.read(_CHUNK_BYTES) + stream.readline():
-                text = block.decode("utf-8", "replace").replace("\r\n", "\n").removesuffix("\n")
-                yield {"member": member, "first_line_no": line_no, "text": text}
-                line_no += text.count("\n") + 1
-
-
-def _open_intact(content: bytes | None) -> zipfile.ZipFile:
-    """Open an archive and run every member through its checksum, without keeping the text."""
-    if content is None:
-        raise zipfile.BadZipFile("No content")
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    for entry in archive.infolist():
-        with archive.open(entry) as stream:
-            while stream.read(_CHUNK_BYTES):
-                pass
-    return archive

@@ -7,31 +7,42 @@ A folder has one writer at a time.
 """
 
 import copy
-import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelfit.session import concurrently
-
-
-class IncompleteOutputError(RuntimeError):
-    """A folder was never completed, or has lost files since."""
+from reelfit.sources.folders import Folder, IncompleteOutputError
 
 
 class FileFormat(NamedTuple):
-    """A Spark data source, its options, and the columns whose values get folders of their own."""
+    """A Spark data source and its options.
+
+    The values of a column in `partition_by` get folders of their own, in the tables that have it.
+    """
 
     name: str
     read_options: Mapping[str, str] = {}
     write_options: Mapping[str, str] = {}
     partition_by: tuple[str, ...] = ()
 
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write `rows` to a new folder."""
+        writer = rows.write.format(self.name).options(**self.write_options)
+        writer.partitionBy([name for name in self.partition_by if name in rows.columns]).save(path)
+
+    def read(self, spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+        """The rows in some folders that `write` has made."""
+        reader = spark.read.format(self.name).options(**self.read_options).schema(schema)
+        # Spark discovers partition folders under only one path at a time.
+        groups = paths if self.partition_by else [list(paths)]
+        return reduce(DataFrame.unionByName, map(reader.load, groups))
+
 
 class Batch(NamedTuple):
     """Names a unit of input, so that it is applied once. Numbers rise within a source."""
@@ -57,11 +68,11 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str, file_format: FileFormat = PARQUET):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self._folder = Folder(spark, folder)
         self._format = file_format
-        self._pinned: _Commit | None = None
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path("_commits").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_pinned = False
+        last = self._folder.last_match("_commits/*.json")
+        self._head = _Commit(**self._folder.read_json(f"_commits/{last}")) if last else _Commit()
 
     def pinned(self) -> "Store":
         """A view that stays at the current commit, for reading tables that belong together."""
@@ -82,50 +93,50 @@ class Store:
 
     def details(self) -> dict[str, Any]:
         """The plain values that were committed with the tables."""
-        return self._latest().details
+        return dict(self._latest().details)
 
     def paths(self, table: str) -> list[str]:
         """The folders that make up `table` now, oldest first."""
-        return [f"{self.folder}/{part['path']}" for part in self._latest().parts.get(table, [])]
+        parts = self._latest().parts.get(table, [])
+        return [f"{self._folder.path}/{part['path']}" for part in parts]
 
     def sizes(self, table: str) -> list[int]:
         """The bytes in each of the table's `paths`."""
         return [part["size"] for part in self._latest().parts.get(table, [])]
 
-    def read(self, table: str, schema: str | None = None) -> DataFrame:
-        """The table as last committed, by default with the schema that it was written with."""
-        reader, paths = self._open(table, schema)
-        return reader.load(paths)
-
-    def read_first_and_later(self, table: str) -> tuple[DataFrame, DataFrame | None]:
-        """What the table started with, and what has been appended since, if anything."""
-        reader, (first, *later) = self._open(table, None)
-        return reader.load([first]), reader.load(later) if later else None
+    def read(self, table: str, schema: str | None = None, parts: slice = slice(None)) -> DataFrame:
+        """The table, or some of its `parts`, by default with the schema it was written with."""
+        commit = self._latest()
+        if table not in commit.parts:
+            raise IncompleteOutputError(f"{self._folder.path} holds no complete table '{table}'.")
+        paths = (self._folder.verified(x["path"], x["size"]) for x in commit.parts[table][parts])
+        columns = schema or StructType.fromJson(commit.schemas[table])
+        return self._format.read(self.spark, columns, *paths)
 
     def commit(
         self,
         *,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
-        keep_first: bool = False,
+        keep: Mapping[str, int] | None = None,
         batch: Batch | None = None,
         details: Mapping[str, Any] | None = None,
-        check: Callable[["Store"], None] | None = None,
+        check: Callable[["Store"], object] | None = None,
     ) -> None:
         """Replace some tables and append to others as one step, and record `batch` as applied.
 
-        With `keep_first`, only what has been appended since a table's first part is replaced.
-        `check` gets to read the new state first, and stops the commit by raising.
+        `keep` says how many of a replaced table's oldest parts stay. `check` gets to read the new
+        state first, and stops the commit by raising.
         """
-        replace, append = dict(replace or {}), dict(append or {})
+        replace, append, keep = dict(replace or {}), dict(append or {}), keep or {}
         tables = replace | append
-        commit = self._latest()
+        commit = copy.deepcopy(self._latest())
         commit.version += 1
         name = f"{commit.version:08d}-{uuid.uuid4().hex[:8]}"
         writes = [partial(self._write, rows, f"{table}/{name}") for table, rows in tables.items()]
         for table, part in zip(tables, concurrently(self.spark, *writes), strict=True):
             earlier = commit.parts.get(table, [])
-            kept = earlier if table in append else earlier[: 1 if keep_first else 0]
+            kept = earlier if table in append else earlier[: keep.get(table, 0)]
             commit.parts[table] = [*kept, part]
             commit.schemas[table] = tables[table].schema.jsonValue()
         if batch is not None:
@@ -133,57 +144,23 @@ class Store:
         commit.details.update(details or {})
         if check is not None:
             check(self._view(commit))
-        self._publish(commit, name)
+        self._folder.write_json(_file_of(commit.version), asdict(commit))
 
     def _view(self, commit: _Commit) -> "Store":
         view = copy.copy(self)
-        view._pinned = commit
+        view._head, view._is_pinned = commit, True
         return view
 
-    def _open(self, table: str, schema: str | None) -> tuple[DataFrameReader, list[str]]:
-        commit = self._latest()
-        if table not in commit.parts:
-            raise IncompleteOutputError(f"{self.folder} holds no complete table '{table}'.")
-        reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
-        reader = reader.schema(schema or StructType.fromJson(commit.schemas[table]))
-        return reader, [self._verified_path(**part) for part in commit.parts[table]]
-
-    def _path(self, relative: str) -> Any:
-        return self._hadoop_path(f"{self.folder}/{relative}")
+    def _write(self, rows: DataFrame, name: str) -> dict[str, Any]:
+        self._format.write(rows, f"{self._folder.path}/{name}")
+        return {"path": name, "size": self._folder.size(name)}
 
-    def _size(self, relative: str) -> int | None:
-        path = self._path(relative)
-        return self._files.getContentSummary(path).getLength() if self._files.exists(path) else None
-
-    def _verified_path(self, path: str, size: int) -> str:
-        if self._size(path) != size:
-            raise IncompleteOutputError(f"{self.folder}/{path} is not as it was committed.")
-        return f"{self.folder}/{path}"
+    def _latest(self) -> _Commit:
+        """Commits are listed only when the store is opened; later ones are found by number."""
+        while not self._is_pinned and self._folder.exists(name := _file_of(self._head.version + 1)):
+            self._head = _Commit(**self._folder.read_json(name))
+        return self._head
 
-    def _write(self, rows: DataFrame, relative: str) -> dict[str, Any]:
-        writer = rows.write.format(self._format.name).options(**self._format.write_options)
-        writer.partitionBy(*self._format.partition_by).save(f"{self.folder}/{relative}")
-        return {"path": relative, "size": self._size(relative)}
 
-    def _latest(self) -> _Commit:
-        if self._pinned is not None:
-            return copy.deepcopy(self._pinned)
-        found = self._files.globStatus(self._path("_commits/*.json"))
-        if not found:
-            return _Commit()
-        stream = self._files.open(found[len(found) - 1].getPath())
-        try:
-            return _Commit(**json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
-
-    def _publish(self, commit: _Commit, name: str) -> None:
-        draft = self._path(f"_commits/{name}.draft")
-        final = self._path(f"_commits/{commit.version:08d}.json")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(asdict(commit)).encode())
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"Another job wrote to {self.folder} at the same time.")
+def _file_of(version: int) -> str:
+    return f"_commits/{version:08d}.json"

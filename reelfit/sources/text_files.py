@@ -1,14 +1,17 @@
-"""Folders of headerless text files, in the shape of the `rating_lines` and `movie_lines` tables."""
+"""Folders of headerless text files, in the shape of the tables of rating and movie lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelfit.operators.sums import one_row
+from reelfit.sources.scratch import checkpoint
+
 _LINE_AND_FILE = ("_metadata.file_path AS file_name", "value AS raw_line")
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line: `line_id`, `file_name` (the full path) and `raw_line`."""
-    return with_line_ids(spark.read.text(folder).selectExpr(*_LINE_AND_FILE))
+    """One row per line: `file_name` (the full path) and `raw_line`. A loader numbers them."""
+    return spark.read.text(folder).selectExpr(*_LINE_AND_FILE)
 
 
 def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -17,8 +20,18 @@ def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int = 1
     return reader.text(folder).selectExpr(*_LINE_AND_FILE)
 
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Give lines that have no `line_id` one that is unique among the lines read with them."""
+def with_line_ids(lines: DataFrame, first_id: int = 0) -> DataFrame:
+    """Give lines that have no `line_id` unique ones from `first_id` on, with gaps.
+
+    The numbers depend on how the files are read, so they are fixed by a checkpoint.
+    """
     if "line_id" in lines.columns:
         return lines
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    line_id = (F.monotonically_increasing_id() + first_id).alias("line_id")
+    return checkpoint(lines.select(line_id, "*"))
+
+
+def next_line_id(lines: DataFrame, first_id: int) -> int:
+    """The `first_id` for the lines that come after these, which were numbered from `first_id`."""
+    (greatest,) = one_row(lines, "coalesce(max(line_id), -1)")
+    return max(first_id, greatest + 1)

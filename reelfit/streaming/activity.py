@@ -1,16 +1,13 @@
-"""What users are doing on the live feed: floods, trends and sittings."""
+"""What users are doing on the live feed: floods and trends."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.models.recommend import LIST_LENGTH
-from reelfit.operators.lookup import Lookup
 from reelfit.operators.merging import IS_RATING
 from reelfit.operators.ranking import top_per_group
 from reelfit.operators.sums import add_up
-from reelfit.streaming.base import RunningAggregate, SummaryJob, timed
+from reelfit.streaming.base import RunningAggregate, timed
 from reelfit.streaming.effects import HistoryJob
 
 
@@ -62,52 +59,3 @@ class TrendingMovies(RunningAggregate):
         weeks = add_up(spread, ["week_start", "item_id"])
         top = top_per_group(weeks, ["week_start"], [F.desc("n"), "item_id"], LIST_LENGTH)
         return top.selectExpr("week_start", "place", "item_id", "n", "total / n AS mean_rating")
-
-
-class RatingSessions(SummaryJob):
-    """Each user's sittings: user_id, first_ts, last_ts, n, n_items and mean_rating.
-
-    Ratings are kept as totals per user, item and slot of time. A slot is as long as the gap that
-    ends a sitting, so it is never split, and sittings are stitched from at most one row per user
-    and slot. A shared account whose sitting never ends thus stays spread over the cluster, and a
-    late event joins two sittings just by filling the slot between them.
-    """
-
-    keys = ("user_id", "slot", "item_id")
-    gap_seconds = 1800
-
-    def transform(self, events: DataFrame) -> DataFrame:
-        return self.new_ratings(timed(events), "user_id", "item_id", "ts").selectExpr(
-            "user_id",
-            f"ts DIV {self.gap_seconds} AS slot",
-            "item_id",
-            "ts AS first_ts",
-            "ts AS last_ts",
-            "1L AS n",
-            "rating AS total",
-        )
-
-    def merge(self, rows: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("n").alias("n"),
-            F.sum("total").alias("total"),
-            *further,
-        )
-
-    def result(self) -> DataFrame:
-        cells = self.summary.read()
-        in_time = Window.partitionBy("user_id").orderBy("slot")
-        goes_on = F.col("first_ts") - F.lag("last_ts").over(in_time) <= self.gap_seconds
-        slots = (
-            self.merge(cells, ["user_id", "slot"])
-            .withColumn("opens", F.when(goes_on, 0).otherwise(1))
-            .select("user_id", "slot", F.sum("opens").over(in_time).alias("session"))
-        )
-        placed = Lookup.build(slots, "user_id", "slot").join(cells)
-        items = self.merge(placed, ["user_id", "session", "item_id"])
-        sessions = self.merge(items, ["user_id", "session"], F.count("*").alias("n_items"))
-        return sessions.selectExpr(
-            "user_id", "first_ts", "last_ts", "n", "n_items", "total / n AS mean_rating"
-        )

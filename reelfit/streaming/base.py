@@ -1,5 +1,6 @@
 """What all streaming jobs share: checkpoints, exactly-once batches and event copies."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from typing import Any
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelfit.functions.times import utc_date
+from reelfit.functions.times import SECONDS_PER_DAY, utc_date
 from reelfit.operators.merging import IS_RATING, MergedTable, keep_greatest
 from reelfit.operators.sums import add_up
 from reelfit.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
-from reelfit.sources.store import Batch, Store
+from reelfit.sources.store import Batch, FileFormat, Store
+
+_log = logging.getLogger(__name__)
 
 # Used unless the session sets its own. State grows with the feed, so it is kept off the heap.
 _STATE_SETTINGS = {
@@ -32,16 +35,26 @@ class StreamingJob(ABC):
 
     By default an event counts however late it is, so every event id has to be remembered. A
     `horizon` such as '30 days' bounds that state by a watermark on `received_at`. It changes no
-    result as long as the feed is never read that far out of the order of `received_at`.
+    result as long as the feed is never read that far out of the order of `received_at`. Rows that
+    come even later are logged, and counted per batch in `too_late`.
     """
 
     output_mode = "append"
 
+    # The columns whose values get folders of their own in the job's tables.
+    partition_by: tuple[str, ...] = ()
+
+    # Set this for a feed that delivers single events very many times. It costs a trip to Python.
+    thins_copies = False
+
     def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
         self.spark = spark
         self.folder = folder
         self.horizon = horizon
-        self.store = Store(spark, f"{folder}/tables")
+        self.too_late: dict[int, int] = {}
+        tables = FileFormat("parquet", partition_by=self.partition_by)
+        self.store = Store(spark, f"{folder}/tables", tables)
+        self._query: StreamingQuery | None = None
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -65,11 +78,13 @@ class StreamingJob(ABC):
             .foreachBatch(self._apply_once)
         )
         with temporary_settings(self.spark, _state_settings(self.spark)):
-            return writer.start()
+            self._query = writer.start()
+        return self._query
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work through everything that has arrived so far and return the result."""
         self.start(*streams).awaitTermination()
+        self._report_late_rows()
         if self.store.is_empty():
             nothing = self.spark.createDataFrame([], self.transform(*streams).schema)
             self.apply(nothing, Batch("no input"))
@@ -77,9 +92,10 @@ class StreamingJob(ABC):
 
     def first_seen(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The first row of each key in a stream that has `received_at`, without that column."""
+        rows = _thin_copies(rows) if self.thins_copies else rows
         if self.horizon is None:
-            return _thin_copies(rows.drop("received_at")).dropDuplicates(list(keys))
-        watermarked = _thin_copies(rows).withWatermark("received_at", self.horizon)
+            return rows.drop("received_at").dropDuplicates(list(keys))
+        watermarked = rows.withWatermark("received_at", self.horizon)
         return watermarked.dropDuplicatesWithinWatermark(list(keys)).drop("received_at")
 
     def new_ratings(self, events: DataFrame, *columns: str) -> DataFrame:
@@ -87,7 +103,15 @@ class StreamingJob(ABC):
         rated = events.where(IS_RATING).select("event_id", "received_at", "rating", *columns)
         return self.first_seen(rated, "event_id").drop("event_id")
 
+    def _report_late_rows(self) -> None:
+        for progress in self._query.recentProgress if self.horizon and self._query else ():
+            n_rows = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if n_rows and progress.batchId not in self.too_late:
+                self.too_late[progress.batchId] = n_rows
+                _log.warning("%s left out %d rows from beyond its horizon.", self.folder, n_rows)
+
     def _apply_once(self, rows: DataFrame, number: int) -> None:
+        self._report_late_rows()
         batch = Batch("stream", number)
         if self.store.has_applied(batch):
             # The rows are stored already, but the query's state only advances if they are read.
@@ -132,11 +156,16 @@ def timed(events: DataFrame) -> DataFrame:
     return events.where("ts IS NOT NULL").withColumn("rated_on", utc_date(F.col("ts")))
 
 
+def with_day(rows: DataFrame, seconds: str) -> DataFrame:
+    """Add `day`, the number of the UTC day of the column `seconds`."""
+    return rows.withColumn("day", F.floor(F.col(seconds) / SECONDS_PER_DAY))
+
+
 def _thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies that lie near each other.
 
-    A stream's own deduplication does nothing before its shuffle, so an event that is delivered over
-    and over would flood one task.
+    A stream's own deduplication does nothing before its shuffle, so all copies of an event go to
+    one task.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

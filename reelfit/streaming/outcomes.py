@@ -6,25 +6,26 @@ from pyspark.sql import functions as F
 from reelfit.functions.times import SECONDS_PER_DAY
 from reelfit.operators.as_of import with_next_event
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.merging import IS_RATING, MergedTable
+from reelfit.operators.merging import IS_RATING, MergedTable, apply_together
+from reelfit.operators.sums import stack
 from reelfit.sources.scratch import checkpoint
 from reelfit.sources.store import Batch
-from reelfit.streaming.base import StreamingJob, timed
+from reelfit.streaming.base import StreamingJob, timed, with_day
 
 _PAIR = ("user_id", "item_id")
-_REQUEST = ("request_id", *_PAIR, "ts")
-_ANSWER = (*_PAIR, "ts", "event_id", "rating")
+_REQUEST = ("request_id", *_PAIR, "ts", "day")
+_ANSWER = (*_PAIR, "ts", "event_id", "rating", "day")
 
 
 class RequestOutcomes(StreamingJob):
     """Per request: request_id, user_id, item_id, and event_id, rating and wait_seconds or nulls.
 
     Spark's outer join of two streams needs watermarks, which drop late events and hold back open
-    requests. Instead both sides are stored, and each batch is matched with the stored rows that
-    are near it in time. A request is readable at once and improves when an earlier answer comes.
+    requests. Instead both sides are stored by day, and a batch reads just the days next to its
+    own. A request is readable at once and improves when an earlier answer comes.
     """
 
-    wait_seconds = SECONDS_PER_DAY
+    partition_by = ("day",)
 
     @property
     def _outcomes(self) -> MergedTable:
@@ -35,8 +36,8 @@ class RequestOutcomes(StreamingJob):
         return MergedTable(self.store, "answers", _ANSWER, lambda rows, _: rows.distinct())
 
     def transform(self, requests: DataFrame, events: DataFrame) -> DataFrame:
-        answers = timed(events).where(IS_RATING).select(*_ANSWER)
-        return requests.select(*_REQUEST).unionByName(answers, allowMissingColumns=True)
+        answers = with_day(timed(events).where(IS_RATING), "ts").select(*_ANSWER)
+        return stack(with_day(requests, "ts").select(*_REQUEST), answers)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         rows = checkpoint(rows)
@@ -46,23 +47,20 @@ class RequestOutcomes(StreamingJob):
             earlier_requests, earlier_answers = self._stored_near(rows)
             requests = requests.unionByName(earlier_requests.select(*_REQUEST))
             answers = answers.unionByName(earlier_answers)
-        outcomes = with_next_event(requests, answers, _PAIR, self.wait_seconds, "answer")
-        # Storing an answer twice changes nothing, so only the outcomes record the batch.
-        self._answers.apply(new_answers)
-        self._outcomes.apply(outcomes, batch)
+        outcomes = with_next_event(requests, answers.drop("day"), _PAIR, SECONDS_PER_DAY, "answer")
+        apply_together({self._answers: new_answers, self._outcomes: outcomes}, batch)
 
     def result(self) -> DataFrame:
         answer = ("answer.event_id", "answer.rating", "answer.ts - ts AS wait_seconds")
         return self._outcomes.read().selectExpr("request_id", *_PAIR, *answer)
 
     def _stored_near(self, rows: DataFrame) -> list[DataFrame]:
-        """The stored requests and answers of the batch's pairs, within reach of its times."""
-        spans = rows.groupBy(*_PAIR).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-        pairs = Lookup.build(spans.dropna(), *_PAIR, first="min(first)", last="max(last)")
-        first, last = (F.lit(pairs.totals[end]).cast("long") for end in ("first", "last"))
-        in_reach = F.col("ts").between(first - self.wait_seconds, last + self.wait_seconds)
-        stored = (self.store.read(table).where(in_reach) for table in ("outcomes", "answers"))
-        return [pairs.select().join(table, "left_semi") for table in stored]
+        """The stored requests and answers of the batch's pairs, within a day of its days."""
+        uses = rows.select(*_PAIR, "day").dropna().distinct()
+        pairs = Lookup.build(uses, *_PAIR, days="collect_set(day)")
+        days = sorted({day + step for day in pairs.totals["days"] for step in (-1, 0, 1)})
+        stored = map(self.store.read, ("outcomes", "answers"))
+        return [pairs.select().join(x.where(F.col("day").isin(days)), "left_semi") for x in stored]
 
 
 def _keep_earliest_answer(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:

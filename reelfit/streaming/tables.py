@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelfit.jobs.ingest import quarantined
 from reelfit.operators.enrich import catalogue, enrich
-from reelfit.operators.merging import current_ratings_table, rating_changes
+from reelfit.operators.merging import (
+    MergedTable,
+    apply_together,
+    current_ratings_table,
+    rating_changes,
+)
 from reelfit.operators.parsing import parse_rating_lines
 from reelfit.sources.store import Batch
 from reelfit.sources.tables import RATING_COLUMNS, rated
-from reelfit.sources.text_files import with_line_ids
+from reelfit.sources.text_files import next_line_id, with_line_ids
 from reelfit.streaming.base import StreamingJob
 
 
@@ -23,10 +28,14 @@ class RatingIngest(StreamingJob):
         return parse_rating_lines(lines)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        parsed = with_line_ids(rows)
+        first_id = self.store.details().get("next_line_id", 0)
+        parsed = with_line_ids(rows, first_id)
         good = parsed.where("status = 'ok'").select("line_id", "file_name", *RATING_COLUMNS)
-        tables = {"loaded": enrich(good, self._genres), "quarantine": quarantined(parsed)}
-        self.store.commit(append=tables, batch=batch)
+        tables = {
+            MergedTable(self.store, "loaded"): enrich(good, self._genres),
+            MergedTable(self.store, "quarantine"): quarantined(parsed),
+        }
+        apply_together(tables, batch, {"next_line_id": next_line_id(parsed, first_id)})
 
     def result(self) -> DataFrame:
         return self.store.read("loaded")

@@ -2,6 +2,7 @@
 
 import io
 import os
+import threading
 import uuid
 import zipfile
 from collections import Counter
@@ -15,11 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelfit.sources.store import Store
+from reelfit.sources.folders import Folder
+from reelfit.sources.store import FileFormat
 from reelfit.sources.tables import RATINGS, SCHEMAS
 
 TOLERANCE = 1e-9
@@ -27,6 +30,8 @@ TOLERANCE = 1e-9
 
 def supplied(scale: str) -> str:
     """The data folder of the supplied tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -76,6 +81,24 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all tables that are committed or checkpointed within the block."""
+    plans, kind, one_at_a_time = [], type(spark.range(0)), threading.Lock()
+    write, checkpoint = FileFormat.write, kind.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        with one_at_a_time:
+            plans.append(plan_of(rows))
+        return rows
+
+    with (
+        patch.object(FileFormat, "write", lambda own, rows, path: write(own, noted(rows), path)),
+        patch.object(kind, "checkpoint", lambda rows: checkpoint(noted(rows))),
+    ):
+        yield plans
+
+
 class Stopped(Exception):
     """Stands for a job's process being ended."""
 
@@ -83,16 +106,16 @@ class Stopped(Exception):
 @contextmanager
 def stopping(at_folder: str | Path, published: bool = False) -> Iterator[None]:
     """Stop a job at its commit to a folder: files written, just before or after they count."""
-    publish = Store._publish
+    publish = Folder.write_json
 
-    def publish_or_stop(store: Store, *arguments) -> None:
-        stops = store.folder == str(at_folder)
+    def publish_or_stop(folder: Folder, *arguments) -> None:
+        stops = folder.path == str(at_folder)
         if published or not stops:
-            publish(store, *arguments)
+            publish(folder, *arguments)
         if stops:
             raise Stopped
 
-    with patch.object(Store, "_publish", publish_or_stop):
+    with patch.object(Folder, "write_json", publish_or_stop):
         yield
 
 

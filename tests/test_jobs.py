@@ -1,7 +1,9 @@
 """Batch jobs write what they promise, and can be stopped and run again."""
 
 import csv
+import re
 from collections import Counter
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,22 +12,26 @@ from pyspark.sql import functions as F
 from reelfit.cli import main
 from reelfit.jobs.ingest import load_movies, load_ratings
 from reelfit.jobs.merge import Catalogue, CurrentRatings
-from reelfit.jobs.prepare import read_deliveries
+from reelfit.jobs.prepare import prepare_lines, read_deliveries
+from reelfit.jobs.promotion import release_weekly
 from reelfit.jobs.refresh import refresh_model, start_model
 from reelfit.jobs.serving import load_model, save_model, score_requests
 from reelfit.models.effects import fit_baseline
 from reelfit.operators.merging import MergedTable
 from reelfit.operators.sums import add_up
 from reelfit.plans import end_to_end, end_to_end_sql, loading, loading_sql
-from reelfit.sources.csv_splits import Splits, csv_format, load_splits
-from reelfit.sources.store import Batch, IncompleteOutputError, Store
-from reelfit.sources.tables import RATING_COLUMNS, SCHEMAS, read_rated, read_table
+from reelfit.plans.common_sql import SETS
+from reelfit.sources.csv_splits import RELEASE_FILE, Splits, csv_format, load_splits
+from reelfit.sources.folders import IncompleteOutputError
+from reelfit.sources.store import Batch, Store
+from reelfit.sources.tables import ENRICHED_RATINGS, LINES, SCHEMAS, read_rated, read_table
 from reelfit.sources.text_files import read_text_files
 from tests.support import (
     Stopped,
     assert_same_rows,
     bag,
     frame,
+    recorded_plans,
     sql_result,
     stopping,
     write_tables,
@@ -49,6 +55,7 @@ def test_a_file_that_comes_again_adds_nothing(spark, tmp_path):
     assert bag(lines, "status", "rating") == {
         ("ok", 3.5): 3, ("field_count", None): 1, ("blank", None): 1
     }
+    assert len(bag(lines, "line_id")) == 5
     quarantine = Store(spark, output).read("quarantine")
     kept = bag(quarantine.withColumn("file", F.substring("file_name", -5, 5)), "file", "raw_line")
     assert kept == Counter([("a.dat", "nonsense"), ("b.dat", "")])
@@ -60,6 +67,9 @@ def test_movies_without_an_id_are_quarantined(spark, tmp_path):
     store = Store(spark, str(tmp_path / "out"))
     assert bag(store.read("loaded"), "item_id", "title", "genres") == {(10, "A", "B::C"): 1}
     assert bag(store.read("quarantine"), "raw_line", "status") == {("x::D", "bad_id"): 1}
+    (tmp_path / "a.dat").write_text("2::E\n")
+    lines = load_movies(read_text_files(spark, f"{tmp_path}/*.dat"), str(tmp_path / "out"))
+    assert len(bag(lines, "line_id")) == lines.count() == 3
 
 
 def test_unreadable_archives_are_listed_apart(spark, odd_dir, tmp_path):
@@ -75,39 +85,40 @@ def test_ratings_are_described_by_their_own_archive(spark):
     }
     second = {"ratings.dat": "2::7::4::5", "old_ratings.dat": "3::7::4::5"}
     rows = [(1, "a.zip", zipped(first)), (2, "b.zip", zipped(second)), (3, "c.zip", None)]
-    ratings, rejected = read_deliveries(frame(spark, rows, SCHEMAS["rating_archives"]))
+    delivered = read_deliveries(frame(spark, rows, SCHEMAS["rating_archives"]))
+    ratings, rejected = delivered.described(delivered.ratings), delivered.rejected
     expected = [(1, 7, "A", "B"), (1, 7, "Twice", ""), (1, 8, None, None), (2, 7, None, None)]
-    assert bag(ratings.drop("rating", "ts")) == Counter(expected)
+    assert bag(ratings.drop("rating", "ts", "rating_year")) == Counter(expected)
     reasons = [("a.zip", 3, "field_count"), ("a.zip", 3, "bad_id"), ("c.zip", None, "No content")]
     assert bag(rejected, "file_name", "line_no", "reason") == Counter(reasons)
 
 
 def test_the_whole_study_from_zip_files(spark, small_dir, tmp_path):
     output = str(tmp_path / "study")
-    with stopping(f"{output}/splits"), pytest.raises(Stopped):
+    with stopping(f"{output}/splits"), pytest.raises(Stopped), recorded_plans(spark) as plans:
         end_to_end.prepare_saved_splits(spark, small_dir, output)
+    assert not re.search(r"FileScan parquet \[[^]]*title[^]]*_copies", "".join(plans))
     with pytest.raises(IncompleteOutputError):
         load_splits(spark, f"{output}/splits")
 
     rows = end_to_end.prepare_saved_splits(spark, small_dir, output)
-    delivered, _ = read_deliveries(read_table(spark, small_dir, "rating_archives"))
-    assert_same_rows(rows.select(*delivered.columns), delivered)
+    delivered = read_deliveries(read_table(spark, small_dir, "rating_archives"))
+    assert_same_rows(rows.drop("split"), delivered.described(delivered.ratings))
     splits = Splits.from_labelled(rows)
-    saved = Store(spark, f"{output}/splits", csv_format())
-    assert_same_rows(saved.read("dev"), splits.dev.replace("NA", None))
+    saved = csv_format().read(spark, ENRICHED_RATINGS, f"{output}/splits/dev")
+    assert_same_rows(saved, splits.dev.replace("NA", None))
     for key in ("user_id", "item_id"):
         assert set(bag(rows, key)) == set(bag(splits.train, key))
 
-    paths = saved.paths("train")
+    release = Path(output, "splits", RELEASE_FILE).read_text()
     results = end_to_end.full_analysis_end_to_end(spark, small_dir, output)
-    assert saved.paths("train") == paths
-    # Genres differ between deliveries, so they have no catalogue to check the genre steps with.
-    sets = (rows.select(*RATING_COLUMNS).collect() for rows in splits)
-    tables = dict(zip(("ratings", "test_ratings", "validation_ratings"), sets, strict=True))
-    without_genres = "step NOT IN (6, 7, 12)"
-    statement = f"FROM ({end_to_end_sql.LEADERBOARD_FROM_SAVED_SPLITS}) WHERE {without_genres}"
-    expected = sql_result(write_tables(tmp_path / "sets", **tables), statement)
-    assert_same_rows(results.where(without_genres), expected)
+    assert Path(output, "splits", RELEASE_FILE).read_text() == release
+    # Genres differ between deliveries, so the statement takes them from the sets themselves.
+    (written,) = Store(spark, output).paths("ratings")
+    sets = [f"{name} AS (FROM '{written}/split={name}/*.parquet')" for name in Splits._fields]
+    sets.append("dev AS (FROM train UNION ALL FROM test)")
+    statement = end_to_end_sql.LEADERBOARD_FROM_SAVED_SPLITS.replace(SETS, ", ".join(sets))
+    assert_same_rows(results, sql_result(small_dir, statement))
     published = published_rows(spark, output)
     assert [row["rmse"] for row in published] == [f"{row.rmse:#.5g}" for row in results.collect()]
     assert [row["step"] for row in published] == [str(step) for step in range(1, 14)]
@@ -118,11 +129,53 @@ def test_verification_goes_on_from_its_saved_splits(spark, odd_dir, tmp_path):
         end_to_end.winning_model_end_to_end(spark, odd_dir, str(tmp_path))
     summary = end_to_end.winning_model_end_to_end(spark, odd_dir, str(tmp_path))
     assert_same_rows(summary, sql_result(odd_dir, end_to_end_sql.WINNING_MODEL_END_TO_END))
-    assert len(list(tmp_path.glob("splits/train/*"))) == 1
+    assert not (tmp_path / "splits" / "_replaced").exists()
     assert published_rows(spark, tmp_path)[0]["rmse"] == "0.86490"
     assert not Store(spark, f"{tmp_path}/rejected").read("quarantine").isEmpty()
 
 
+def test_new_content_under_the_same_name_is_split_anew(spark, tmp_path):
+    for n_lines, stars in ((100, 1.0), (300, 5.0)):
+        text = "".join(f"{i % 7}::{i % 5}::{stars}::{i}\n" for i in range(n_lines))
+        archives = [(1, "a.zip", zipped({"ratings.dat": text}))]
+        data_dir = write_tables(tmp_path / "data", rating_archives=archives)
+        rows = end_to_end.prepare_saved_splits(spark, data_dir, str(tmp_path / "out"))
+        published = spark.read.csv(f"{tmp_path}/out/splits/{{dev,validation}}", header=True)
+        assert bag(rows, "rating") == {(stars,): n_lines}
+        assert bag(published, "rating") == {(str(stars),): n_lines}
+
+
+def test_a_filtered_frame_is_another_input(spark, tmp_path):
+    lines = frame(spark, [(i, "a.dat", f"1::1::3::{i}") for i in range(40)], LINES)
+    assert prepare_lines(lines, str(tmp_path)).count() == 40
+    assert prepare_lines(lines.where("line_id < 25"), str(tmp_path)).count() == 25
+
+
+def test_a_model_goes_live_only_if_it_is_better(spark, tmp_path):
+    # One user rates one movie, so every model predicts the mean of its rows.
+    weeks = {1: [1.0, 1.0], 8: [5.0, 5.0], 15: [1.0], 22: [4.0]}
+    rows = [
+        (10 * day + i, 1, 1, "rate", stars, 0, datetime(2024, 1, day + 6 * i, 23, tzinfo=UTC))
+        for day, ratings in weeks.items()
+        for i, stars in enumerate(ratings)
+    ]
+    nothing, events = frame(spark, []), frame(spark, rows * 2, SCHEMAS["rating_events"])
+    release_weekly(nothing, nothing, events.where("event_id < 200"), str(tmp_path))
+    with stopping(tmp_path), pytest.raises(Stopped):
+        release_weekly(nothing, nothing, events, str(tmp_path))
+    assert load_model(spark, str(tmp_path)).mu == 1
+    decisions = sorted(release_weekly(nothing, nothing, events, str(tmp_path)).collect())
+    first = date(2024, 1, 8)
+    assert [(row.week_start.day, *row[1:]) for row in decisions] == [
+        (1, 0, 2, None, None, None, None, False),
+        (8, 2, 2, 0, 4, None, None, True),
+        (15, 4, 1, 0, 2, first, 0, False),
+        (22, 5, 1, 0, pytest.approx(1.4), first, 3, True),
+    ]
+    assert load_model(spark, str(tmp_path)).mu == 2.6
+    assert load_model(spark, f"{tmp_path}/candidates/2024-01-15").mu == 3
+
+
 def test_a_model_is_published_whole_or_not_at_all(spark, odd_dir, tmp_path):
     train, folder = read_rated(spark, odd_dir), str(tmp_path / "model")
     first, second = fit_baseline(train, 1.0), fit_baseline(train, 2.0)
@@ -146,8 +199,11 @@ def test_a_model_is_published_whole_or_not_at_all(spark, odd_dir, tmp_path):
 
 def test_refreshing_survives_overlaps_repeats_and_stops(spark, odd_dir, tmp_path):
     folder, events = str(tmp_path), read_table(spark, odd_dir, "rating_events")
-    start_model(read_rated(spark, odd_dir), folder)
+    start_model(read_rated(spark, odd_dir), folder, n_buckets=8)
     refresh_model(events.where("event_id > 6000"), folder)
+    with recorded_plans(spark) as plans:
+        refresh_model(events.where("item_id = 1"), folder)
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = \d", "".join(plans))
     with stopping(folder), pytest.raises(Stopped):
         refresh_model(events.where("event_id < 7000"), folder)
     start_model(read_rated(spark, odd_dir), folder)
@@ -205,7 +261,7 @@ def test_command_line_runs_jobs_and_queries(spark, odd_dir, tmp_path, capsys):
     assert Store(spark, str(tmp_path / "report")).read("model_mean").count() == 1
     with pytest.raises(SystemExit):
         main(["leaderboard", str(tmp_path / "nothing"), str(tmp_path / "results")])
-    assert "no complete table 'train'" in capsys.readouterr().err
+    assert "no complete release" in capsys.readouterr().err
 
 
 def test_command_line_refuses_a_folder_without_deliveries(spark, tmp_path, capsys):

@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -15,16 +16,19 @@ from pyspark.sql import functions as F
 
 from reelfit.sources.archives import read_zip_files, unpack_archives
 from reelfit.sources.csv_splits import (
+    RELEASE_FILE,
     Splits,
-    csv_format,
+    has_splits,
     load_splits,
+    origin,
     read_split_files,
     save_splits,
 )
+from reelfit.sources.folders import Folder, IncompleteOutputError
 from reelfit.sources.scratch import SHARED_FOLDER, removing_staged_tables, shared_folder, stage
-from reelfit.sources.store import Batch, IncompleteOutputError, Store
+from reelfit.sources.store import Batch, Store
 from reelfit.sources.tables import ENRICHED_RATINGS, SCHEMAS
-from tests.support import assert_same_rows, bag, frame, zipped
+from tests.support import Stopped, assert_same_rows, bag, frame, zipped
 
 NEW_YEAR = datetime(2001, 1, 1, tzinfo=UTC)
 
@@ -90,14 +94,16 @@ def test_a_long_member_is_numbered_through_and_shared_out(spark):
     assert len(per_task) > 1
 
 
-def test_a_folder_of_zip_files_reads_like_the_table(spark, tmp_path):
+def test_every_file_of_a_folder_is_read_or_listed_as_unreadable(spark, tmp_path):
     (tmp_path / "deep").mkdir()
-    (tmp_path / "deep" / "a.zip").write_bytes(zipped({"m": "x"}))
-    (tmp_path / "b.zip").write_bytes(zipped({"m": "x"}))
+    for name in ("deep/a.zip", "b.zip", "UP.ZIP", "50% of é+.zip"):
+        (tmp_path / name).write_bytes(zipped({"m": "x"}))
     (tmp_path / "notes.txt").write_text("no delivery")
+    (tmp_path / "no bytes.zip").touch()
     lines, unreadable = unpack_archives(read_zip_files(spark, str(tmp_path)))
-    assert len(bag(lines, "archive_id")) == 2
-    assert unreadable.isEmpty()
+    assert len(bag(lines, "archive_id")) == lines.count() == 4
+    listed = sorted(Path(row.file_name).name for row in unreadable.collect() if row.reason)
+    assert listed == ["no bytes.zip", "notes.txt"]
 
 
 def save_texts(spark, folder, pairs, **options):
@@ -112,7 +118,7 @@ def save_texts(spark, folder, pairs, **options):
 
 def test_csv_files_follow_the_convention(spark, tmp_path):
     save_texts(spark, tmp_path, [('A, "B" (1990)', None)])
-    (file,) = tmp_path.glob("train/*/*.csv")
+    (file,) = tmp_path.glob("train/*.csv")
     assert file.read_text().splitlines() == [
         "user_id,item_id,rating,ts,title,genres,rating_year",
         '0,2,0.30000000000000004,NA,"A, ""B"" (1990)",NA,2001-01-01T00:00:00Z',
@@ -133,12 +139,42 @@ def test_any_text_survives_csv(spark, tmp_path, null_text):
     assert_same_rows(load_splits(spark, str(tmp_path)).train, rows)
 
 
+def titles_under(spark, folder):
+    """What a reader finds who knows nothing of this library."""
+    return bag(spark.read.csv(str(folder), header=True, recursiveFileLookup=True), "title")
+
+
 def test_saving_again_replaces_all_four_sets(spark, tmp_path):
     save_texts(spark, tmp_path, [("old", "")] * 3)
     save_texts(spark, tmp_path, [("new", "")])
-    loaded = load_splits(spark, str(tmp_path)).labelled()
-    assert bag(loaded, "split", "title") == {("train", "new"): 1}
-    assert bag(Store(spark, str(tmp_path), csv_format()).read("dev"), "title") == {("new",): 1}
+    for read in (load_splits, read_split_files):
+        assert bag(read(spark, str(tmp_path)).labelled(), "split", "title") == {("train", "new"): 1}
+    assert [titles_under(spark, tmp_path / x) for x in ("train", "dev")] == [{("new",): 1}] * 2
+    assert titles_under(spark, *tmp_path.glob("_replaced/*-train")) == {("old",): 3}
+
+
+@pytest.mark.parametrize("stops_at", ["train", "dev", RELEASE_FILE])
+def test_a_stopped_release_shows_as_incomplete_and_doubles_nothing(spark, tmp_path, stops_at):
+    def move_or_stop(folder, name, new_name, move=Folder.move):
+        if new_name == stops_at:
+            raise Stopped
+        move(folder, name, new_name)
+
+    save_texts(spark, tmp_path, [("old", "")])
+    with patch.object(Folder, "move", move_or_stop), pytest.raises(Stopped):
+        save_texts(spark, tmp_path, [("new", "")])
+    assert not has_splits(spark, str(tmp_path))
+    save_texts(spark, tmp_path, [("new", "")])
+    assert has_splits(spark, str(tmp_path))
+    assert [titles_under(spark, tmp_path / x) for x in ("train", "dev")] == [{("new",): 1}] * 2
+
+
+def test_an_origin_follows_the_rows_and_not_their_layout(spark):
+    rows = [(1, 2, 3.0, None), (4, 5, 1.0, 6)]
+    others = [rows[:1], rows * 3, [(1, 2, 3.0, 0), rows[1]], [(None, 1, 3.0, 2), rows[1]], []]
+    own = origin(frame(spark, rows))
+    assert origin(frame(spark, rows[::-1]).repartition(3)) == own
+    assert all(origin(frame(spark, other)) != own for other in others)
 
 
 def test_split_files_of_another_tool_are_read_by_position(spark, tmp_path):

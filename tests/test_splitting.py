@@ -19,7 +19,7 @@ from reelfit.operators.splitting import (
 )
 from reelfit.plans.splits import stratified_holdout, three_way_split
 from reelfit.sources.tables import RATING_COLUMNS, read_rated
-from tests.support import assert_same_rows, bag, frame
+from tests.support import assert_same_rows, bag, count_jobs, frame
 
 
 def strata_of(ratings):
@@ -87,6 +87,10 @@ def test_three_way_split_is_two_repaired_draws(spark, odd_dir, tmp_path, at_any_
     assert spark.read.parquet(str(test_folder)).count() == (rows.split == "test").sum()
 
 
+def test_a_checked_and_written_split_takes_few_jobs(spark, odd_dir):
+    assert count_jobs(spark, lambda: three_way_split(spark, odd_dir)) <= 32
+
+
 def test_rows_that_were_put_back_are_not_favoured_by_the_second_draw(spark):
     loners = frame(spark, [(user, 1, 3.0, 0) for user in range(5000)])
     rows = split_three_ways(loners).toPandas()

@@ -1,6 +1,7 @@
 """Streams end with the batch answer, however they are cut, ordered, stopped or replayed."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +11,20 @@ from pyspark.errors import StreamingQueryException
 from reelfit.plans import all_queries, live_sql
 from reelfit.sources.tables import MOVIES, SCHEMAS, stream_table
 from reelfit.sources.text_files import stream_text_files
-from reelfit.streaming.activity import RatingSessions
 from reelfit.streaming.effects import LiveItemEffects
+from reelfit.streaming.outcomes import RequestOutcomes
+from reelfit.streaming.sessions import RatingSessions
 from reelfit.streaming.tables import RatingIngest
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, assert_same_rows, bag, frame, sql_result, stopping
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    bag,
+    frame,
+    recorded_plans,
+    sql_result,
+    stopping,
+)
 
 FEEDS = ("rating_events", "score_requests", "rating_lines")
 
@@ -56,6 +66,7 @@ def test_a_job_has_a_result_before_any_file_has_come(spark, tmp_path):
 
 def test_a_horizon_bounds_the_state_and_still_drops_copies(spark, tmp_path):
     job = LiveItemEffects(spark, str(tmp_path / "job"), frame(spark, []), horizon="2 days")
+    job.thins_copies = True
 
     def remembered_after(*days):
         events = [(day, 1, 7, "rate", 4.0, 0, day * 86_400_000_000) for day in days]
@@ -67,6 +78,7 @@ def test_a_horizon_bounds_the_state_and_still_drops_copies(spark, tmp_path):
     assert remembered_after(*range(1, 101)) <= 5
     assert remembered_after(1, 100, 101) <= 5
     assert bag(job.result(), "n") == {(101,): 1}
+    assert sum(job.too_late.values()) == 1
 
 
 def test_a_late_event_joins_two_sittings(spark, tmp_path):
@@ -78,7 +90,23 @@ def test_a_late_event_joins_two_sittings(spark, tmp_path):
         return set(bag(sittings, "first_ts", "last_ts", "n_items"))
 
     assert sittings_after(100, 3700, 5501) == {(100, 100, 1), (3700, 3700, 1), (5501, 5501, 1)}
-    assert sittings_after(1900) == {(100, 3700, 1), (5501, 5501, 1)}
+    with recorded_plans(spark) as plans:
+        assert sittings_after(1900) == {(100, 3700, 1), (5501, 5501, 1)}
+    assert len(re.findall(r"PartitionFilters: \[[^]]*day#\w+ >= ", "".join(plans))) == 2
+    changes = job.store.read("sessions", parts=slice(1, None))
+    assert set(bag(changes, "first_ts", "n")) == {(100, -1), (3700, -1), (100, 3)}
+
+
+def test_a_batch_of_answers_reads_only_the_requests_of_nearby_days(spark, tmp_path):
+    job, day = RequestOutcomes(spark, str(tmp_path / "job")), 86_400
+    deliver(tmp_path, "score_requests", [(n, 1, 7, n * day + 100) for n in range(10)])
+    for events in ([], [(1, 1, 7, "rate", 4.0, 6 * day + 50, 0)]):
+        deliver(tmp_path, "rating_events", events)
+        with recorded_plans(spark) as plans:
+            feeds = (stream_table(spark, str(tmp_path), name) for name in FEEDS[1::-1])
+            outcomes = job.catch_up(*feeds)
+    assert re.search(r"PartitionFilters: \[day#\w+ IN \(5,6,7\)", "".join(plans))
+    assert bag(outcomes.dropna(), "request_id", "wait_seconds") == {(5, day - 50): 1}
 
 
 def test_text_files_are_loaded_as_they_land(spark, tmp_path):
@@ -91,3 +119,12 @@ def test_text_files_are_loaded_as_they_land(spark, tmp_path):
     assert bag(loaded, "item_id", "genres") == {(2, "Drama"): 2}
     quarantine = job.store.read("quarantine").collect()
     assert sorted(Path(row.file_name).name for row in quarantine) == ["a.dat", "b.dat"]
+
+
+def test_many_batches_leave_few_parts_and_unique_ids(spark, tmp_path):
+    for number in range(18):
+        (tmp_path / f"{number}.dat").write_text("1::2::3::4\n" * 2)
+    job = RatingIngest(spark, str(tmp_path / "_job"), frame(spark, [], MOVIES))
+    loaded = job.catch_up(stream_text_files(spark, f"{tmp_path}/*.dat", files_per_batch=1))
+    assert len(bag(loaded, "line_id")) == loaded.count() == 36
+    assert len(job.store.paths("loaded")) < 8
