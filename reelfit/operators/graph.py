@@ -1,11 +1,12 @@
 """The graph in which every rating links a user and an item."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfit.operators.lookup import Lookup, attach
@@ -19,6 +20,9 @@ _SIDES = ("item", "user")
 # A node with less than this multiple of the needed support may well lose it.
 _AT_RISK_MULTIPLE = 4
 
+# Pairs are much lighter than rows, so a task follows chains through several slices of them.
+_SLICES_PER_CHAIN_TASK = 16
+
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """Per connected component: its least user as `component_id`, its sizes and its mean rating.
@@ -57,6 +61,11 @@ def component_roots(links: DataFrame) -> Lookup:
     number of them (Boegeholz, Brand and Todor, ICDE 2020). A rest that is no larger than a slice
     is finished by one task.
     """
+    return _label_merged_nodes(links, _roots)
+
+
+def _label_merged_nodes(links: DataFrame, label: Callable) -> Lookup:
+    """Merge neighbors until a slice of links is left; `label` gives those nodes their `root`."""
     steps: list[Lookup] = []
     while True:
         ordered = links.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
@@ -71,7 +80,7 @@ def component_roots(links: DataFrame) -> Lookup:
         renamed = attach(links, names, names.rename(node="other", name="other_name"))
         links = renamed.selectExpr("name AS node", "other_name AS other")
 
-    roots = Lookup.build(links.repartition(1).mapInArrow(_roots, "node long, root long"), "node")
+    roots = Lookup.build(links.repartition(1).mapInArrow(label, "node long, root long"), "node")
     for names in reversed(steps):
         followed = roots.rename(node="name").join(names.table)
         roots = Lookup.build(followed.selectExpr("node", "coalesce(root, name) AS root"), "node")
@@ -82,8 +91,8 @@ def support_core(ratings: DataFrame, min_support: int = 5) -> DataFrame:
     """The largest set of distinct pairs in which each user and item has `min_support` partners.
 
     Returns user_id, item_id, user_support and item_support. Dropping one node can pull down the
-    next, in a chain of any length. Such chains run through nodes that are barely supported, so each
-    pass hands the few pairs among those to tasks that follow a chain to its end.
+    next, in a chain of any length. Such chains run through nodes that are barely supported, so they
+    are followed to their ends on just the pairs among those, before all pairs are counted again.
     """
     pairs = stored = stage(ratings.select("user_id", "item_id").distinct())
     dropped = None
@@ -117,16 +126,39 @@ def _sure_to_fall(pairs: DataFrame, supports: list[Lookup], min_support: int) ->
         weak.append(support.table.where(f"{side}_support < {min_support}").select(f"{side}_id"))
         barely = support.table.where(f"{side}_support < {_AT_RISK_MULTIPLE * min_support}")
         at_risk = Lookup.of(barely, f"{side}_id").join(at_risk, "inner")
-    at_risk = checkpoint(at_risk)
-    tasks = at_risk.count() // slice_rows(pairs.sparkSession) + 1
-    in_chains = at_risk.repartition(tasks, "user_id").mapInArrow(
-        partial(_peel, min_support=min_support), "user_id long, item_id long"
-    )
-    return stack(*weak, in_chains)
+    return stack(*weak, *_follow_chains(checkpoint(at_risk), min_support))
+
+
+def _follow_chains(pairs: DataFrame, min_support: int) -> Iterator[DataFrame]:
+    """Tables of the nodes that fall. Tasks swap what they found only where a chain leaves one."""
+    room = _SLICES_PER_CHAIN_TASK * slice_rows(pairs.sparkSession)
+    peel, columns = partial(_peel, min_support=min_support), pairs.columns
+    schema = ", ".join([*(f"{name} long" for name in columns), "lost boolean"])
+    # No node here has more than a few pairs, so none is too hot for a window.
+    losses = {side: F.count_if("lost").over(Window.partitionBy(f"{side}_id")) for side in _SIDES}
+    supports = {f"{side}_support": F.col(f"{side}_support") - n for side, n in losses.items()}
+    while True:
+        n_tasks = pairs.count() // room + 1
+        peeled = _in_connected_runs(pairs, n_tasks).select(*columns).mapInArrow(peel, schema)
+        peeled = checkpoint(peeled.withColumns(supports))
+        for side in _SIDES:
+            yield peeled.where(f"{side}_support < {min_support}").select(f"{side}_id")
+        if n_tasks == 1 or peeled.where("lost").isEmpty():
+            return
+        pairs = peeled.where("NOT lost")
+
+
+def _in_connected_runs(pairs: DataFrame, n_tasks: int) -> DataFrame:
+    """Pairs in equal partitions that follow a walk through their graph, so few chains are cut."""
+    if n_tasks == 1:
+        return pairs.repartition(1)
+    ends = pairs.selectExpr("*", "xxhash64(0, user_id) AS node", "xxhash64(1, item_id) AS other")
+    steps = _label_merged_nodes(ends.select("node", "other"), _walk)
+    return steps.join(ends).repartitionByRange(n_tasks, "root", "node")
 
 
 def _peel(batches: Iterator[pa.RecordBatch], min_support: int) -> Iterator[pa.RecordBatch]:
-    """Take away the pairs of nodes below the least support until no more nodes fall.
+    """Mark the pairs of nodes below the least support as `lost`, until no more nodes fall.
 
     A task sees only some pairs, but it starts from the true supports, so it never drops too much.
     """
@@ -135,16 +167,37 @@ def _peel(batches: Iterator[pa.RecordBatch], min_support: int) -> Iterator[pa.Re
     pairs = pa.Table.from_batches(batches)
     sides = []
     for side in _SIDES:
-        ids, first, node = np.unique(pairs[f"{side}_id"], return_index=True, return_inverse=True)
-        sides.append((ids, node, pairs[f"{side}_support"].to_numpy()[first]))
-    (item_ids, item, item_support), (user_ids, user, user_support) = sides
-    while (lost := (user_support[user] < min_support) | (item_support[item] < min_support)).any():
-        np.subtract.at(user_support, user[lost], 1)
-        np.subtract.at(item_support, item[lost], 1)
-        user, item = user[~lost], item[~lost]
-    users, items = user_ids[user_support < min_support], item_ids[item_support < min_support]
-    yield pa.record_batch({"user_id": users, "item_id": pa.nulls(len(users), pa.int64())})
-    yield pa.record_batch({"user_id": pa.nulls(len(items), pa.int64()), "item_id": items})
+        _, first, node = np.unique(pairs[f"{side}_id"], return_index=True, return_inverse=True)
+        pairs_of_node = np.split(np.argsort(node), np.cumsum(np.bincount(node)))
+        sides.append((node, pairs[f"{side}_support"].to_numpy()[first], pairs_of_node))
+    lost = np.any([support[node] < min_support for node, support, _ in sides], axis=0)
+    newly_lost = np.flatnonzero(lost)
+    while len(newly_lost):
+        reached = [newly_lost]
+        for node, support, pairs_of_node in sides:
+            weakened, n_lost = np.unique(node[newly_lost], return_counts=True)
+            support[weakened] -= n_lost
+            reached += [pairs_of_node[x] for x in weakened[support[weakened] < min_support]]
+        reached = np.unique(np.concatenate(reached))
+        newly_lost = reached[~lost[reached]]
+        lost[newly_lost] = True
+    yield from pairs.append_column("lost", [lost]).to_batches()
+
+
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the nodes in the order in which a depth-first walk meets them."""
+    neighbors, steps = defaultdict(list), {}
+    for batch in batches:
+        for node, other in zip(*batch.to_pydict().values(), strict=True):
+            neighbors[node].append(other)
+            neighbors[other].append(node)
+    pending = list(neighbors)
+    while pending:
+        if (node := pending.pop()) not in steps:
+            steps[node] = len(steps)
+            pending += neighbors[node]
+    if steps:
+        yield pa.record_batch({"node": list(steps), "root": list(steps.values())})
 
 
 def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,9 @@
 """Components and cores of graphs whose answer takes many steps to find."""
 
 import random
+from unittest.mock import patch
 
+from reelfit.operators import graph
 from reelfit.operators.graph import rating_components, support_core
 from tests.support import bag, frame
 
@@ -40,6 +42,14 @@ def test_a_long_cascade_is_followed_to_its_end(spark):
     assert bag(core) == {(user, item, 4, 3): 1 for user, item in block}
 
 
+def test_a_chain_through_several_tasks_takes_one_pass_over_all_pairs(spark, as_if_large):
+    block = [(user, item) for user in range(3) for item in range(4)]
+    with patch.object(graph, "_sure_to_fall", wraps=graph._sure_to_fall) as full_pass:
+        core = support_core(ratings_of(spark, block + band(300, 100)), min_support=3)
+    assert bag(core) == {(user, item, 4, 3): 1 for user, item in block}
+    assert full_pass.call_count == 1
+
+
 def test_a_cascade_across_tasks_and_a_ring_that_holds(spark, as_if_large):
     ring = [(user, (user + step) % 5) for user in range(5) for step in range(3)]
     core = support_core(ratings_of(spark, ring + band(6, 100)), min_support=3)
