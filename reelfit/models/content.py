@@ -2,10 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numbers import double
@@ -78,17 +78,35 @@ def genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return users.selectExpr("user_id", "n[-1] AS n_items", f"{shares} AS profile")
 
 
-def segment_profiles(profiles: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
-    """Swap `profile` for a k-means `segment` and the squared `distance` to that segment's mean."""
+def segment_profiles(
+    profiles: DataFrame, k: int = 8, seed: int = 1, nearest_share: float = 0.97
+) -> DataFrame:
+    """Swap `profile` for a k-means `segment` and the squared `distance` to that segment's mean.
+
+    MLlib finds the segments. Rows are then moved to their nearest mean for as long as it takes
+    until no other mean is nearer for a measured `nearest_share` of them.
+    """
     kept = [name for name in profiles.columns if name != "profile"]
     points = checkpoint(profiles).withColumn("features", array_to_vector(F.col("profile")))
     if points.isEmpty():
         return points.selectExpr(*kept, "0 AS segment", "0D AS distance")
     ((variances,),) = points.agg(Summarizer.variance(F.col("features"))).collect()
     settled = _SETTLED * float(variances.toArray().sum()) ** 0.5
-    clustering = KMeans(k=k, seed=seed, maxIter=100, tol=settled, predictionCol="segment")
+    clustering = KMeans(k=k, seed=seed, tol=settled, predictionCol="segment")
     assigned = clustering.fit(points).transform(points)
-    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
-    means = Lookup.build(assigned.groupBy("segment").agg(mean), "segment")
-    distance = "aggregate(zip_with(profile, mean, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"
-    return means.join(assigned).selectExpr(*kept, "segment", f"{distance} AS distance")
+    while True:
+        means = assigned.groupBy("segment").agg(Summarizer.mean(F.col("features"))).collect()
+        segments = F.lit([segment for segment, _ in means])
+        distances = F.array(*(_squared_distance(mean.toArray().tolist()) for _, mean in means))
+        own = F.expr("distances")[F.array_position(segments, F.col("segment")).cast("int") - 1]
+        measured = assigned.withColumn("distances", distances).withColumn("distance", own)
+        (share,) = one_row(measured, "avg(int(distance <= array_min(distances) + 1e-12))")
+        if share >= nearest_share:
+            return measured.select(*kept, "segment", "distance")
+        nearest = F.array_min(F.arrays_zip(distances, segments.alias("segment")))["segment"]
+        assigned = points.withColumn("segment", nearest)
+
+
+def _squared_distance(mean: list[float]) -> Column:
+    gaps = F.zip_with("profile", F.lit(mean), lambda own, other: own - other)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)

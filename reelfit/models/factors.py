@@ -3,6 +3,9 @@
 Each half step is a grouped sum of normal equations followed by one small solve per key. The sums
 combine before the shuffle, so a key with a third of all rows costs no more than the others, and
 ids may use all 64 bits. MLlib's ALS offers neither.
+
+A fit ends with the first pass, from the second on, that lowers the penalised squared error by less
+than the share `tolerance`. That loss follows from the solved equations and takes no further pass.
 """
 
 from collections.abc import Iterator
@@ -19,22 +22,26 @@ from pyspark.sql import functions as F
 from reelfit.functions.numbers import LIKE_STARS
 from reelfit.models.effects import EffectModel
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.operators.ranking import top_per_group
-from reelfit.operators.skew import HotKeys, slow_groups
+from reelfit.operators.skew import HotKeys
 from reelfit.operators.sums import one_row, sum_by_key, worth_gathering
-from reelfit.session import shuffle_partitions
 from reelfit.sources.scratch import stage
 
-_USERS_PER_SHARD = 8192
-_USERS_PER_PRODUCT = 64
+DEFAULT_TOLERANCE = 0.01
+
+# About how many passes a fit takes, for deciding whether to rearrange its rows first.
+_USUAL_PASSES = 5
 
 
 class Factors(NamedTuple):
-    """`rank` factors per user and per item, in the columns `user_0`, ... and `item_0`, ..."""
+    """`rank` factors per user and per item, in the columns `user_0`, ... and `item_0`, ...
+
+    `losses` has the penalised squared error after each pass of the fit.
+    """
 
     users: Lookup
     items: Lookup
     rank: int
+    losses: tuple[float, ...] = ()
 
     def with_affinity(self, rows: DataFrame) -> DataFrame:
         """Add `affinity`, the product of user and item factors; 0 if either is unknown."""
@@ -44,16 +51,24 @@ class Factors(NamedTuple):
 
 
 def fit_rating_factors(
-    baseline: EffectModel, train: DataFrame, rank: int = 8, penalty: float = 10.0, passes: int = 5
+    baseline: EffectModel,
+    train: DataFrame,
+    rank: int = 8,
+    penalty: float = 10.0,
+    tolerance: float = DEFAULT_TOLERANCE,
 ) -> Factors:
     """Factors whose product predicts what the baseline leaves of a rating."""
     residuals = baseline.predict(train).selectExpr("user_id", "item_id", "rating - pred AS target")
     observed = stage(residuals).withColumn("weight", F.lit(1.0))
-    return _LeastSquares(observed, rank, penalty).alternate(passes)
+    return _LeastSquares(observed, rank, penalty).alternate(tolerance)
 
 
 def fit_choice_factors(
-    train: DataFrame, rank: int = 8, penalty: float = 10.0, passes: int = 4, trust: float = 4.0
+    train: DataFrame,
+    rank: int = 8,
+    penalty: float = 10.0,
+    tolerance: float = DEFAULT_TOLERANCE,
+    trust: float = 4.0,
 ) -> Factors:
     """Factors whose product tells how likely a user is to pick a movie and like it.
 
@@ -64,44 +79,7 @@ def fit_choice_factors(
     weight = F.expr(f"if(max(rating) >= {LIKE_STARS}, 3, 1) * {trust}D AS weight")
     pairs = stage(train.groupBy("user_id", "item_id").agg(weight))
     observed = pairs.withColumn("target", F.col("weight") + 1)
-    return _LeastSquares(observed, rank, penalty, unrated_as_zero=True).alternate(passes)
-
-
-def top_unseen_by_factors(
-    factors: Factors, candidates: DataFrame, seen: DataFrame, k: int, block_items: int = 16_384
-) -> DataFrame:
-    """Each user's `k` unseen candidates with the highest affinity: user_id, place, item_id, score.
-
-    A task multiplies a shard of users with a block of items and keeps `k` per user, so scored
-    pairs never become rows and neither side has to fit in memory.
-    """
-    items = Lookup.build(factors.items.table.join(candidates, "item_id", "left_semi"), "item_id")
-    n_blocks = items.n_rows // block_items + 1
-    n_shards = factors.users.n_rows // _USERS_PER_SHARD + 1
-    own_block = F.expr(f"int(pmod(xxhash64(item_id), {n_blocks})) AS block")
-    own_shard = F.expr(f"int(pmod(xxhash64(user_id), {n_shards})) AS shard")
-    every_block = F.expr(f"explode(sequence(0, {n_blocks - 1})) AS block")
-    every_shard = F.expr(f"explode(sequence(0, {n_shards - 1})) AS shard")
-
-    seen_candidates = items.select().join(seen, "left_semi")
-    seen_per_block = seen_candidates.groupBy("user_id", own_block).agg(
-        F.collect_set("item_id").alias("seen")
-    )
-    users = factors.users.table.select("*", own_shard, every_block)
-    user_side = users.join(seen_per_block, ["user_id", "block"], "left")
-    spread = items.table.repartition(shuffle_partitions(seen.sparkSession), "item_id")
-    item_side = spread.select("*", own_block, every_shard)
-    user_groups, item_groups = (
-        slow_groups(side, ["shard", "block"], n_shards * n_blocks)
-        for side in (user_side, item_side)
-    )
-    rank = factors.rank
-    best = user_groups.cogroup(item_groups).applyInArrow(
-        lambda shard, block: _best_of_block(shard, block, rank, k),
-        "user_id long, item_id long, score double",
-    )
-    ranked = top_per_group(best, ["user_id"], [F.desc("score"), "item_id"], k)
-    return ranked.select("user_id", "place", "item_id", "score")
+    return _LeastSquares(observed, rank, penalty, unrated_as_zero=True).alternate(tolerance)
 
 
 @dataclass(frozen=True)
@@ -117,12 +95,14 @@ class _LeastSquares:
     penalty: float
     unrated_as_zero: bool = False
 
-    def alternate(self, passes: int) -> Factors:
-        if min(self.rank, self.penalty, passes) <= 0:
-            raise ValueError("The rank, the penalty and the number of passes must be positive.")
+    def alternate(self, tolerance: float) -> Factors:
+        if min(self.rank, self.penalty, tolerance) <= 0:
+            raise ValueError("The rank, the penalty and the tolerance must be positive.")
         start = [f"xxhash64(item_id, {k}) / pow(2, 64) AS item_{k}" for k in range(self.rank)]
-        counted = sum_by_key(self.observed, ["item_id"], {"n": "1"})
-        items = Lookup.build(counted, "item_id", n="coalesce(sum(n), 0)")
+        sums = {"n": "1", "loss": f"target * target / (weight + {int(self.unrated_as_zero)})"}
+        totals = {name: f"coalesce(sum({name}), 0)" for name in sums}
+        items = Lookup.build(sum_by_key(self.observed, ["item_id"], sums), "item_id", **totals)
+        loss_without_factors = items.totals["loss"]
         items = items.select("n", *start).with_head("n")
         n_sums = self.rank * (self.rank + 3) // 2
         rows, regather = self.observed, None
@@ -130,16 +110,19 @@ class _LeastSquares:
         # with the items scatters them.
         if not items.leaves_rows_in_place:
             regather = HotKeys.of(rows, ["user_id"])
-        elif worth_gathering(rows, ["user_id"], items.totals["n"], n_sums * passes):
+        elif worth_gathering(rows, ["user_id"], items.totals["n"], n_sums * _USUAL_PASSES):
             rows = stage(HotKeys.of(rows, ["user_id"]).gather(rows))
-        for _ in range(passes):
+        losses: list[float] = []
+        while len(losses) < 2 or losses[-2] - losses[-1] > tolerance * abs(losses[-2]):
             with_items = items.join(rows, "inner")
             if regather is not None:
                 with_items = regather.gather(with_items)
             users = self._solve("user", items, with_items)
             items = self._solve("item", users, users.join(rows, "inner")).with_head("n")
-        user_columns, item_columns = self._columns("user"), self._columns("item")
-        return Factors(users.select(*user_columns), items.select(*item_columns), self.rank)
+            user_penalty = self.penalty * users.totals["squares"]
+            losses.append(loss_without_factors - items.totals["gain"] + user_penalty)
+        users, items = users.select(*self._columns("user")), items.select(*self._columns("item"))
+        return Factors(users, items, self.rank, tuple(losses))
 
     def _columns(self, side: str) -> list[str]:
         return [f"{side}_{k}" for k in range(self.rank)]
@@ -156,42 +139,26 @@ class _LeastSquares:
         sums |= {f"left_{at}": f"weight * {product}" for at, product in enumerate(products)}
         sums |= {f"right_{k}": f"target * {other}_{k}" for k in range(self.rank)}
         names = self._columns(side)
-        solve = partial(_solve_rows, shared=shared, names=[key, "n", *names])
-        schema = ", ".join([f"{key} long, n long", *(f"{name} double" for name in names)])
-        return Lookup.build(sum_by_key(rows, [key], sums).mapInArrow(solve, schema), key)
+        solve = partial(_solve_rows, shared=shared, names=[key, "n", "gain", *names])
+        schema = ", ".join([f"{key} long, n long, gain double", *(f"{x} double" for x in names)])
+        totals = {"gain": "gain", "squares": " + ".join(f"{name} * {name}" for name in names)}
+        totals = {name: f"coalesce(sum({formula}), 0)" for name, formula in totals.items()}
+        return Lookup.build(sum_by_key(rows, [key], sums).mapInArrow(solve, schema), key, **totals)
 
 
 def _solve_rows(
     batches: Iterator[pa.RecordBatch], shared: np.ndarray, names: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Solve one symmetric system per row: a key, its count, the upper triangle, the right side."""
-    rank = len(names) - 2
+    """Solve one symmetric system per row: a key, its count, the upper triangle, the right side.
+
+    A solution's gain is how much it lowers the key's penalised squared error.
+    """
+    rank = len(names) - 3
     rows, columns = np.triu_indices(rank)
     for batch in batches:
         sums = np.column_stack([column.to_numpy() for column in batch.columns[2:]])
         left = np.empty((len(sums), rank, rank))
         left[:, rows, columns] = left[:, columns, rows] = sums[:, :-rank] + shared
         factors = np.linalg.solve(left, sums[:, -rank:, None])[:, :, 0]
-        yield pa.record_batch([*batch.columns[:2], *map(pa.array, factors.T)], names=names)
-
-
-def _best_of_block(users: pa.Table, items: pa.Table, rank: int, k: int) -> pa.Table:
-    items = items.sort_by("item_id")
-    item_ids = items["item_id"].to_numpy()
-    item_factors = np.vstack([items[f"item_{j}"].to_numpy() for j in range(rank)])
-    found = [_scored_pairs(item_ids[:0], item_ids[:0], np.empty(0))]
-    for chunk in users.to_batches(_USERS_PER_PRODUCT) if len(items) else []:
-        user_factors = np.column_stack([chunk[f"user_{j}"].to_numpy() for j in range(rank)])
-        scores = user_factors @ item_factors
-        seen_columns = np.searchsorted(item_ids, chunk["seen"].flatten().to_numpy())
-        scores[chunk["seen"].value_parent_indices().to_numpy(), seen_columns] = -np.inf
-        best = np.argpartition(scores, -min(k, len(items)), axis=1)[:, -k:]
-        best_scores = np.take_along_axis(scores, best, axis=1)
-        unseen = np.isfinite(best_scores)
-        user_ids = np.repeat(chunk["user_id"].to_numpy(), unseen.sum(axis=1))
-        found.append(_scored_pairs(user_ids, item_ids[best[unseen]], best_scores[unseen]))
-    return pa.concat_tables(found)
-
-
-def _scored_pairs(user_ids: np.ndarray, item_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
-    return pa.table({"user_id": user_ids, "item_id": item_ids, "score": scores})
+        gains = (factors * sums[:, -rank:]).sum(axis=1)
+        yield pa.record_batch([*batch.columns[:2], *map(pa.array, [gains, *factors.T])], names)

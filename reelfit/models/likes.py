@@ -1,73 +1,95 @@
 """The chance that a user likes a movie, as a logistic function of the baseline's two effects."""
 
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from reelfit.functions.numbers import LIKE_STARS, sql_double
-from reelfit.models.effects import ITEM, USER, EffectModel, fit_baseline, shrunk
-from reelfit.operators.sums import sum_by_key
-
-# Effects are learned from on a grid of this step and reach, which has at most 121 * 121 cells.
-_GRID_STEP = 0.05
-_GRID_REACH = 60
+from reelfit.models.effects import ITEM, USER, EffectModel, Formula, fit_baseline, shrunk
+from reelfit.operators.sums import one_row
+from reelfit.sources.scratch import stage
 
+_FEATURES = ("1D", "item_effect", "user_effect")
 _PENALTY = 1.0
-_NEWTON_STEPS = 50
 
-# Keeps a chance strictly between 0 and 1.
-_MAX_LOG_ODDS = 12
+# The fit ends when a further step would lower the loss by less than this share.
+_TOLERANCE = 1e-8
+
+# Keeps a chance strictly between 0 and 1 in floating point.
+_LEAST_CHANCE = 1e-12
 
 
 class LikeModel(NamedTuple):
     """`weights` are the log odds of a like at no effect, and per unit of item and user effect."""
 
     baseline: EffectModel
-    weights: tuple[float, float, float]
+    weights: np.ndarray
     base_rate: float | None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `base_rate`, the share of likes in training, and the row's own chance `p_like`."""
-        log_odds = "{} + {} * item_effect + {} * user_effect".format(*map(sql_double, self.weights))
+        chance = _chance(_log_odds(self.weights))
         return self.baseline.predict(rows).selectExpr(
             *rows.columns,
             f"{sql_double(self.base_rate)} AS base_rate",
-            f"1 / (1 + exp(-{_within(log_odds, _MAX_LOG_ODDS)})) AS p_like",
+            f"least(greatest({chance}, {_LEAST_CHANCE}), 1 - {_LEAST_CHANCE}) AS p_like",
         )
 
 
 def fit_likes(train: DataFrame) -> LikeModel:
-    """Fit the baseline, then the logistic weights in one more pass.
+    """Fit the baseline, and then the logistic weights on all of its rows.
 
-    A training row is described by the effects that its item and user would have without it.
-    Otherwise the row's own stars would leak into its features and make the model overconfident.
+    A training row is described by the effects that its item and user would have without it, as a
+    row to be predicted is. Otherwise its own stars would leak in and make the model overconfident.
     """
     baseline = fit_baseline(train)
     centred = f"rating - {sql_double(baseline.mu)}"
-    own_residuals = {ITEM: centred, USER: f"{centred} - {baseline.effect(ITEM)}"}
-    cells = []
-    for term, own in own_residuals.items():
-        others = shrunk(f"{baseline.residual_sum(term)} - ({own})", f"{term.n} - 1", baseline.lam)
-        steps = _within(f"rint({others} / {_GRID_STEP}D)", _GRID_REACH)
-        cells.append(f"{steps} * {_GRID_STEP}D AS {term.name}")
-    described = baseline.attach(train).selectExpr(*cells, "rating")
-    counts = {"n": "1", "likes": f"int(rating >= {LIKE_STARS}D)"}
-    grid = sum_by_key(described, [ITEM.name, USER.name], counts).collect()
-    item, user, n, likes = np.array(sorted(grid)).reshape(-1, 4).T
-    weights = _logistic_weights(np.column_stack([np.ones(len(grid)), item, user]), n, likes)
-    return LikeModel(baseline, tuple(weights), likes.sum() / n.sum() if grid else None)
-
-
-def _logistic_weights(features: np.ndarray, n: np.ndarray, likes: np.ndarray) -> np.ndarray:
-    weights = np.zeros(features.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        chance = (1 + np.tanh(features @ weights / 2)) / 2
-        slope = features.T @ (likes - n * chance) - _PENALTY * weights
-        curvature = (features.T * n * chance * (1 - chance)) @ features
-        weights += np.linalg.solve(curvature + _PENALTY * np.eye(len(weights)), slope)
-    return weights
-
-
-def _within(formula: str, limit: int) -> str:
-    return f"greatest(least({formula}, {limit}), {-limit})"
+    effects = (
+        shrunk(f"{baseline.residual_sum(term)} - ({own})", f"{term.n} - 1", baseline.lam)
+        + f" AS {term.name}_effect"
+        for term, own in ((ITEM, centred), (USER, f"{centred} - {baseline.effect(ITEM)}"))
+    )
+    liked = f"int(rating >= {LIKE_STARS}D) AS liked"
+    examples = stage(baseline.attach(train).selectExpr(*effects, liked))
+    return LikeModel(baseline, _logistic_weights(examples), *one_row(examples, "avg(liked)"))
+
+
+def _logistic_weights(examples: DataFrame) -> np.ndarray:
+    """Newton's method with one aggregate per step. A step that raises the loss is halved."""
+    weights, step, reached = np.zeros(len(_FEATURES)), np.zeros(len(_FEATURES)), np.inf
+    while True:
+        loss, slope, curvature = _measure(examples, weights + step)
+        if loss > reached:
+            step /= 2
+            continue
+        weights, step, reached = weights + step, -np.linalg.solve(curvature, slope), loss
+        if not -slope @ step > _TOLERANCE * loss:
+            return weights + step
+
+
+def _measure(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The penalised log loss of all examples, with its first and second derivatives."""
+    log_odds = _log_odds(weights)
+    judged = examples.selectExpr("*", f"{log_odds} AS z", f"{_chance(log_odds)} AS p")
+    terms = [
+        "greatest(z, 0) - z * liked + log1p(exp(-abs(z)))",
+        *(f"(p - liked) * {x}" for x in _FEATURES),
+        *(f"p * (1 - p) * {x} * {y}" for x, y in product(_FEATURES, repeat=2)),
+    ]
+    sums = np.array(one_row(judged, *(f"coalesce(sum({term}), 0)" for term in terms)))
+    (loss,), slope, curvature = np.split(sums, [1, 1 + len(weights)])
+    return (
+        loss + _PENALTY * weights @ weights / 2,
+        slope + _PENALTY * weights,
+        curvature.reshape(len(weights), -1) + _PENALTY * np.eye(len(weights)),
+    )
+
+
+def _log_odds(weights: np.ndarray) -> Formula:
+    return " + ".join(f"{sql_double(w)} * {x}" for w, x in zip(weights, _FEATURES, strict=True))
+
+
+def _chance(log_odds: Formula) -> Formula:
+    return f"1 / (1 + exp(-({log_odds})))"

@@ -85,3 +85,21 @@ nearest AS (
 SELECT user_id, item_id, count(similarity) AS n_neighbors,
     pred0 + coalesce(sum(similarity * r) / (1 + sum(similarity)), 0) AS pred
 FROM base LEFT JOIN nearest USING (user_id, item_id) GROUP BY user_id, item_id, pred0"""
+
+RECOMMEND_WITH_REASONS = f"""
+WITH neighbors AS ({SIMILAR_MOVIES}),
+offers AS (
+    SELECT user_id, neighbor_id AS item_id, item_id AS because_id, similarity
+    FROM (SELECT DISTINCT user_id, item_id FROM ratings WHERE rating >= 4)
+    JOIN neighbors USING (item_id)),
+scored AS (
+    SELECT user_id, item_id, sum(similarity) OVER (PARTITION BY user_id, item_id) AS score,
+        because_id, similarity AS because_similarity
+    FROM offers SEMI JOIN movies USING (item_id)
+    ANTI JOIN (FROM ratings WHERE rating IS NOT NULL) USING (user_id, item_id)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY user_id, item_id ORDER BY round(similarity, 9) DESC, because_id))
+SELECT user_id,
+    row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS place,
+    item_id, score, because_id, because_similarity
+FROM scored QUALIFY place <= 10"""

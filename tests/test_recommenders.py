@@ -9,7 +9,8 @@ import pytest
 
 from reelfit.models.content import genre_profiles, segment_profiles
 from reelfit.models.effects import fit_baseline
-from reelfit.models.factors import fit_choice_factors, fit_rating_factors, top_unseen_by_factors
+from reelfit.models.factor_lists import further_visits, top_unseen_by_factors
+from reelfit.models.factors import Factors, fit_choice_factors, fit_rating_factors
 from reelfit.models.likes import fit_likes
 from reelfit.models.neighbors import fit_neighborhoods
 from reelfit.models.recommend import first_unseen
@@ -64,10 +65,35 @@ def test_neighborhoods_do_not_depend_on_tiles_shards_or_oversized_users(
     assert_same_rows(fitted.predict(held_out_pairs(spark, odd_dir)), expected)
 
 
+def test_many_large_accounts_cause_no_pair_rows_that_cannot_count(spark):
+    rng = random.Random(1)
+    # Each of eight accounts rates 600 movies of its own five times, and shares 200 with the others.
+    items = {user: range(1000 * user, 1000 * user + 600) for user in range(1, 9)}
+    raters = {item: set(rng.sample(sorted(items), 5)) for item in range(200)}
+    pairs = [(user, item) for user in items for item in items[user]] * 5
+    pairs += [(user, item) for item in raters for user in raters[item]]
+    train = frame(spark, [(*pair, rng.randint(1, 5), 0) for pair in pairs])
+    sums, _ = fit_neighborhoods(fit_baseline(train), train, block_items=64).tile_sums()
+    emitted = sorted(sorted(pair) for pair in sums.select("item_id", "neighbor_id").collect())
+    assert emitted == [[a, b] for a in raters for b in raters if a < b and raters[a] == raters[b]]
+
+
+def test_factors_are_trained_until_their_true_loss_settles(spark, odd_dir):
+    train = read_rated(spark, odd_dir)
+    baseline = fit_baseline(train)
+    factors = fit_rating_factors(baseline, train, rank=2, penalty=2.0, tolerance=0.02)
+    falls = -np.diff(factors.losses) / factors.losses[:-1]
+    assert min(falls[:-1]) > 0.02 >= falls[-1] >= 0
+    rows = factors.with_affinity(baseline.predict(train)).toPandas()
+    squares = sum((x.table.toPandas().iloc[:, 1:] ** 2).sum().sum() for x in factors[:2])
+    loss = ((rows.rating - rows.pred - rows.affinity) ** 2).sum() + 2 * squares
+    assert factors.losses[-1] == pytest.approx(loss)
+
+
 def test_item_factors_solve_their_least_squares(spark, odd_dir, as_if_large):
     train = read_rated(spark, odd_dir)
     baseline = fit_baseline(train)
-    factors = fit_rating_factors(baseline, train, rank=4, penalty=2.0, passes=1)
+    factors = fit_rating_factors(baseline, train, rank=4, penalty=2.0, tolerance=1.0)
     users = factors.users.table.toPandas().set_index("user_id")
     items = factors.items.table.toPandas().set_index("item_id")
     for item_id, rows in baseline.predict(train).toPandas().groupby("item_id"):
@@ -93,7 +119,7 @@ def test_factors_beat_the_baseline_on_held_out_ratings(spark, medium_dir):
 
 def test_factor_lists_equal_scoring_every_candidate(spark, odd_dir):
     train, movies = read_rated(spark, odd_dir), read_table(spark, odd_dir, "movies")
-    factors = fit_choice_factors(train, rank=3, penalty=1.0, passes=1)
+    factors = fit_choice_factors(train, rank=3, penalty=1.0, tolerance=1.0)
     lists = top_unseen_by_factors(factors, movies, train, k=10, block_items=16).toPandas()
     users = factors.users.table.toPandas().set_index("user_id")
     items = factors.items.table.join(movies, "item_id", "left_semi").toPandas().set_index("item_id")
@@ -107,6 +133,14 @@ def test_factor_lists_equal_scoring_every_candidate(spark, odd_dir):
     )
 
 
+def test_a_user_visits_only_the_blocks_that_could_improve_their_list(spark):
+    users = frame(spark, [(user, 2.0) for user in range(4)], "user_id bigint, user_0 double")
+    items = spark.range(8).selectExpr("id AS block", "1 / (id + 1) AS length")
+    lists = frame(spark, [(0, 1.5), (1, 0.7), (2, 0.5)], "user_id bigint, score double")
+    visits = further_visits(Factors(Lookup.of(users, "user_id"), None, 1), items, lists, k=1)
+    assert bag(visits, "user_id") == {(1,): 1, (2,): 3, (3,): 7}
+
+
 def test_factor_lists_are_personal_and_far_better_than_chance(spark, small_dir):
     lists = recommendations.factor_model_recommendations(spark, small_dir).toPandas()
     train, test = (read_rated(spark, small_dir, name).toPandas() for name in ("ratings", TEST))
@@ -170,6 +204,18 @@ def test_like_probabilities_beat_the_base_rate(spark, request, folder):
     assert scored.p_like.mean() == pytest.approx(liked.mean(), abs=0.05)
 
 
+def test_like_weights_are_optimal_for_the_exact_effects(spark, odd_dir):
+    rows = read_rated(spark, odd_dir).toPandas()
+    features, rest = [np.ones(len(rows))], rows.rating - rows.rating.mean()
+    for key in (rows.item_id, rows.user_id):
+        total, n = (rest.groupby(key).transform(how) for how in ("sum", "size"))
+        features.append((total - rest) / (n - 1 + 3))
+        rest = rest - total / (n + 3)
+    x, weights = np.column_stack(features), fit_likes(read_rated(spark, odd_dir)).weights
+    errors = (rows.rating >= 4) - 1 / (1 + np.exp(-x @ weights))
+    assert x.T @ errors == pytest.approx(weights, abs=1e-4)
+
+
 @pytest.mark.parametrize("ratings", [[], [5.0] * 50, [1e6, -1e6]])
 def test_like_probabilities_stay_inside_the_unit_interval(spark, ratings):
     model = fit_likes(frame(spark, [(i, i, rating, 0) for i, rating in enumerate(ratings)]))
@@ -200,6 +246,14 @@ def test_segments_hold_the_users_nearest_to_their_means(spark, request, folder):
     assert segments.distance.sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
+def test_segments_are_refined_until_the_wanted_share_is_nearest(spark):
+    points = np.random.default_rng(1).random((600, 2))
+    profiles = frame(spark, enumerate(points.tolist()), "user_id bigint, profile array<double>")
+    found = segment_profiles(profiles, nearest_share=1.0).toPandas().sort_values("user_id")
+    means = pd.DataFrame(points).groupby(found.segment.to_numpy()).mean().to_numpy()
+    assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == found.segment).all()
+
+
 def test_fewer_tastes_than_segments(spark):
     ratings = frame(spark, [(1, 1, 3.0, 0), (2, 1, 3.0, 0), (3, 2, 3.0, 0)])
     profiles = genre_profiles(ratings, frame(spark, [(1, "", "A|B"), (2, "", "|")], MOVIES))
