@@ -1,6 +1,7 @@
 """Choosing the shrinkage and the least support of effects by their error on held-out rows."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -21,10 +22,14 @@ from reelfit.models.scoring import Candidate, Curve, choose_best, error_curve, r
 from reelfit.operators.lookup import attach
 from reelfit.operators.skew import HotKeys
 from reelfit.operators.sums import one_row, stack
+from reelfit.session import concurrently
 
 # The shrinkages that are tried: 0, 0.25, ..., 10.
 LAMBDA_GRID = tuple(step / 4 for step in range(41))
 
+# The error is flat around the best shrinkage, so this many held-out rows find a nearly best one.
+SAMPLE_ROWS = 25_000
+
 
 class Tuned(NamedTuple):
     """A model at its best shrinkage, and the curve from which that was chosen."""
@@ -96,7 +101,7 @@ def tune_on_sample(
     train: DataFrame,
     held_out: DataFrame,
     grid: Sequence[float] = LAMBDA_GRID,
-    sample_rows: int = 100_000,
+    sample_rows: int = SAMPLE_ROWS,
     seed: int = 1,
 ) -> EffectModel:
     """Choose the shrinkage on about `sample_rows` held-out rows, then fit it on all of `train`.
@@ -105,14 +110,15 @@ def tune_on_sample(
     sampled instead, and item effects come from all rows. Only users too large for the shrinkage to
     matter are sampled row by row, so that one of them can neither flood nor miss the sample.
     """
-    items = fit_effects(train, [ITEM], grid)
-    fraction = sample_rows / max(held_out.count(), 1)
-    if fraction >= 1:
-        model = items.extend(train, USER)
-        return model.at(error_curve(model, held_out).best.lam)
-    hot = HotKeys.of(train, USER.keys)
+    items, n_held_out, hot = concurrently(
+        train.sparkSession,
+        partial(fit_effects, train, [ITEM], grid),
+        held_out.count,
+        partial(HotKeys.of, train, USER.keys),
+    )
+    fraction = sample_rows / max(n_held_out, 1)
     ticket = f"if(is_hot, xxhash64({seed}, user_id, item_id, ts), xxhash64({seed}, user_id))"
-    in_sample = f"{ticket} / pow(2, 64) + 0.5 < {sql_double(fraction)}"
+    in_sample = f"{ticket} / pow(2, 64) + 0.5 <= {sql_double(fraction)}"
     few_train, few_held_out = (
         hot.flag(rows, "is_hot").where(in_sample) for rows in (train, held_out)
     )

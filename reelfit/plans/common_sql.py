@@ -33,7 +33,8 @@ def _rated(table: str) -> str:
     return rf"""
     SELECT r.*, m.genres, year({nearest_new_year("ts")}) AS rating_year,
         regexp_extract(coalesce(m.title, ''), '\(([0-9]{{4}})\)$', 1) AS release_year,
-        year(make_timestamp(ts * 1000000)) - try_cast(release_year AS INT) AS age,
+        year(make_timestamp(ts * 1000000)) - try_cast(release_year AS INT) AS years_since,
+        if(years_since >= 0, years_since, NULL) AS age,
         coalesce(dayofweek(make_timestamp(ts * 1000000)) + 1, 0) AS weekday
     FROM {table} r LEFT JOIN movies m USING (item_id) WHERE rating IS NOT NULL"""
 

@@ -11,7 +11,7 @@ from reelfit.functions.numbers import (
     significant_figures,
 )
 from reelfit.functions.times import utc_date, weekday
-from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, YEAR, Term, fit_effects
+from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, YEAR, EffectModel, Term, fit_effects
 from reelfit.models.scoring import Candidate, error_curve, mean_only_error, rmse, score
 from reelfit.models.study import (
     COMMON_GENRES_ROWS,
@@ -98,39 +98,46 @@ def model_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the year in which a movie was made improves on movie and user effects."""
     movies = read_table(spark, data_dir, "movies")
     term = Term("release_year", ("release_year",)).from_catalogue(movies)
-    train, test = rated_sets(spark, data_dir, TRAIN, TEST)
-    model = tune(train, test, [ITEM, USER, term]).model
-    scored = model.attach(test).where(f"{model.prediction()} IS NOT NULL")
-    return scored.agg(
-        F.lit(model.lam).alias("lam"),
-        F.lit(model.n_keys(term)).cast("long").alias("n_groups"),
-        F.count("*").alias("n_scored"),
-        rmse(model.prediction()).alias("rmse"),
-        rmse(model.only(ITEM, USER).prediction()).alias("rmse_without"),
-    )
+    model, errors = _with_and_without(term, *rated_sets(spark, data_dir, TRAIN, TEST))
+    n_groups = f"{model.n_keys(term)}L AS n_groups"
+    return errors.selectExpr("lam", n_groups, "n_scored", "rmse", "rmse_without")
 
 
 def model_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weekday's tuned effect beyond movies and users, with the error of that whole model."""
     sets = rated_sets(spark, data_dir, TRAIN, TEST)
-    return _tuned_third_effect(sets, "weekday", weekday(F.col("ts")))
+    return _tuned_third_effect(sets, "weekday", weekday(F.col("ts"))).drop("rmse_without")
 
 
 def model_movie_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tuned effect of a movie's age in years when it was rated, and that model's error."""
+    """The effect of a movie's age in years when rated, and the error with and without it.
+
+    An age that is unknown, or negative and so impossible, is the one key null.
+    """
     sets = [described(spark, data_dir, "release_year", table) for table in (TRAIN, TEST)]
-    return _tuned_third_effect(sets, "age", F.year(utc_date(F.col("ts"))) - F.col("release_year"))
+    age = F.year(utc_date(F.col("ts"))) - F.col("release_year")
+    return _tuned_third_effect(sets, "age", F.when(age >= 0, age))
 
 
 def _tuned_third_effect(sets: list[DataFrame], name: str, key: Column) -> DataFrame:
     term = Term(name, (name,))
-    train, test = (rows.withColumn(name, key) for rows in sets)
-    model, (_, best) = tune(train, test, [ITEM, USER, term])
-    return model.table(term).select(
-        "*",
-        F.lit(best.lam).alias("lam"),
-        F.lit(best.n_scored).cast("long").alias("n_scored"),
-        double(best.rmse).alias("rmse"),
+    model, errors = _with_and_without(term, *(rows.withColumn(name, key) for rows in sets))
+    values = errors.first()
+    constants = {x.name: F.lit(values[x.name]).cast(x.dataType) for x in errors.schema}
+    return model.table(term).withColumns(constants)
+
+
+def _with_and_without(
+    term: Term, train: DataFrame, test: DataFrame
+) -> tuple[EffectModel, DataFrame]:
+    """A tuned model with a third term, and its errors on the same rows with and without it."""
+    model = tune(train, test, [ITEM, USER, term]).model
+    scored = model.attach(test).where(f"{model.prediction()} IS NOT NULL")
+    return model, scored.agg(
+        F.lit(model.lam).alias("lam"),
+        F.count("*").alias("n_scored"),
+        rmse(model.prediction()).alias("rmse"),
+        rmse(model.only(ITEM, USER).prediction()).alias("rmse_without"),
     )
 
 

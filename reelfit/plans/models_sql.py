@@ -112,4 +112,6 @@ FROM fit_weekday JOIN fit_curve USING (lam) WHERE is_best"""
 
 MODEL_MOVIE_AGE = f"""
 WITH {SETS}, {model("fit", (*ITEM_USER, "age"), GRID)}
-SELECT age, n, effect, lam, n_scored, rmse FROM fit_age JOIN fit_curve USING (lam) WHERE is_best"""
+SELECT age, n, effect, lam, n_scored, rmse,
+    (SELECT {rmse("mu + b1 + b2")} FROM fit WHERE pred IS NOT NULL AND lam = c.lam) AS rmse_without
+FROM fit_age JOIN fit_curve c USING (lam) WHERE is_best"""

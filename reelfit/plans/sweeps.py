@@ -8,6 +8,7 @@ from reelfit.models.effects import ITEM, USER, YEAR, Term
 from reelfit.models.resampling import backtest, cross_validate
 from reelfit.models.scoring import Candidate, Curve, score
 from reelfit.models.tuning import (
+    SAMPLE_ROWS,
     added_term_errors,
     min_support_errors,
     tune,
@@ -84,10 +85,12 @@ def estimate_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_item_shrinkage(read_rated(spark, data_dir))
 
 
-def sampled_lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_lambda_search(
+    spark: SparkSession, data_dir: str, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
     """A shrinkage chosen cheaply on a sample of users, and its exact error on the whole tables."""
     train, test = rated_sets(spark, data_dir, TRAIN, TEST)
-    model = tune_on_sample(train, test)
+    model = tune_on_sample(train, test, sample_rows=sample_rows)
     candidate = Candidate({"lam": model.lam}, model.prediction())
     return score(model.attach(test), [candidate]).drop("n_rows")
 

@@ -84,3 +84,8 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return supplied("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return supplied("sf0.1")

@@ -9,7 +9,7 @@ from reelfit.models.diagnostics import blend_weights
 from reelfit.models.effects import GENRES, ITEM, USER, fit_baseline, fit_effects
 from reelfit.models.refits import fit_jointly
 from reelfit.models.scoring import Candidate, choose_best, score
-from reelfit.models.tuning import LAMBDA_GRID, tune, tune_on_sample
+from reelfit.models.tuning import LAMBDA_GRID, SAMPLE_ROWS, tune, tune_on_sample
 from reelfit.models.variance import estimate_item_shrinkage
 from reelfit.plans.effects import joint_effects_fit
 from reelfit.plans.inputs import TEST, TRAIN, rated_sets
@@ -106,6 +106,14 @@ def test_a_sample_finds_a_nearly_best_shrinkage(spark, medium_dir):
     assert tuple(whole) == pytest.approx((curve.best.lam, curve.best.n_scored, curve.best.rmse))
 
 
+def test_the_default_sample_is_enough_for_a_larger_table(spark, large_dir):
+    best = tune(*rated_sets(spark, large_dir, TRAIN, TEST)).curve.best
+    assert best.n_rows > 3 * SAMPLE_ROWS
+    found = sampled_lambda_search(spark, large_dir).first()
+    assert found.n_scored == best.n_scored
+    assert found.rmse <= 1.001 * best.rmse
+
+
 def test_a_sample_copes_with_a_hot_user(spark, odd_dir, as_if_large):
     model = tune_on_sample(*rated_sets(spark, odd_dir, TRAIN, TEST), sample_rows=200)
     assert model.lam in LAMBDA_GRID

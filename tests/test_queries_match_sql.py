@@ -30,6 +30,15 @@ def test_on_the_supplied_tables(check, small_dir):
     check(small_dir)
 
 
+@pytest.mark.parametrize(
+    "check",
+    ["leaderboard_from_saved_splits", "model_genre_tuned", "winning_model_end_to_end"],
+    indirect=True,
+)
+def test_the_main_studies_with_salted_joins_and_sliced_groups(check, odd_dir, as_if_large):
+    check(odd_dir)
+
+
 @pytest.mark.exhaustive
 def test_with_salted_joins_and_sliced_groups(check, odd_dir, as_if_large):
     check(odd_dir)
