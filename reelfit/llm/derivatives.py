@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelfit.llm.markup import Element, decode_references, parse, text_of
+from reelfit.llm.markup import Element, decode_references, parse, text_of, title_of
 from reelfit.llm.warc import Record, digest, field, in_batches, read_fields
 
 _COLUMNS = (
@@ -29,7 +29,6 @@ _COLUMNS = (
 )
 
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?\s*([\w.:-]+)""", re.IGNORECASE)
-_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
 _CHARSET_WITHIN_BYTES = 1024
 
 # Inflating stops here and the record says so, as a small response may inflate to any size.
@@ -120,8 +119,8 @@ def _derivatives(raw: bytes | None) -> list[dict]:
         "payload_length": len(payload),
     }
     block = json.dumps(description | page).encode()
-    derived.insert(0, Record.build("metadata", [*links, ("Content-Type", "application/json")], block))
-    return [about | _summary(record) | {"error": error} for record in derived]
+    metadata = Record.build("metadata", [*links, ("Content-Type", "application/json")], block)
+    return [about | _summary(record) | {"error": error} for record in (metadata, *derived)]
 
 
 def _summary(record: Record) -> dict:
@@ -171,19 +170,17 @@ def _content(entity: bytes, content_type: str) -> tuple[str | None, dict]:
     is_html = media_type in ("text/html", "application/xhtml+xml")
     if not is_html and not media_type.startswith("text/"):
         return None, {}
-    declared = _CHARSET.search(content_type.encode() + b" " + entity[:_CHARSET_WITHIN_BYTES] * is_html)
+    opening = entity[:_CHARSET_WITHIN_BYTES] if is_html else b""
+    declared = _CHARSET.search(content_type.encode() + b" " + opening)
     try:
         text = entity.decode(declared[1].decode() if declared else "utf-8-sig", errors="replace")
     except (LookupError, UnicodeError):
         text = entity.decode("utf-8-sig", errors="replace")
     if not is_html:
         return text, {}
-    elements, title = parse(text), _TITLE.search(text)
-    page = {
-        "title": title and " ".join(decode_references(title[1]).split()),
-        "links": [link for element in elements if element.tag == "a" and (link := _link(element))],
-    }
-    return text_of(elements[0]), page
+    elements = parse(text)
+    links = [link for element in elements if element.tag == "a" and (link := _link(element))]
+    return text_of(elements[0]), {"title": title_of(text), "links": links}
 
 
 def _link(anchor: Element) -> dict | None:

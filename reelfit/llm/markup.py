@@ -14,7 +14,9 @@ BLOCK_TAGS = frozenset(
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that have no content, and elements whose content is no text of the page.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 
 # The open elements that a start tag ends, where their own end tag may be left out.
@@ -37,6 +39,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#(\d{9,})")
 
 
@@ -103,6 +106,12 @@ def text_of(root: Element, without: Container[Element] = ()) -> str:
     return "\n".join(filter(None, (" ".join(line.split()) for line in lines)))
 
 
+def title_of(page: str) -> str | None:
+    """The text of a page's title element, if it has one."""
+    title = _TITLE.search(page)
+    return title and " ".join(decode_references(title[1]).split())
+
+
 def _pieces(root: Element, without: Container[Element]) -> Iterator[str]:
     """Texts in page order, and a NUL, which no text holds, at every edge of a block."""
     pending: list[Element | str | None] = root.children[::-1]

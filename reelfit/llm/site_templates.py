@@ -2,11 +2,9 @@
 
 Every element subtree is hashed by its tags and text (after Bar-Yossef and Rajagopalan, WWW 2002).
 Spark counts on how many of a host's pages each hash occurs, and subtrees that recur are deleted.
-What recurrence cannot reveal, such as a rotating advert, a reader's comment or anything on a host
-with a single page, is then told from the article by its markup.
+`articles` then finds the article in what is left.
 """
 
-import re
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
@@ -14,34 +12,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.llm.markup import BLOCK_TAGS, HEADING_TAGS, Element, parse, text_of
+from reelfit.llm.articles import PROSE_TAGS, Page
+from reelfit.llm.markup import BLOCK_TAGS, Element, text_of
 from reelfit.llm.workspace import Workspace
 from reelfit.operators.lookup import Lookup
 
-# Tags, ARIA roles and words in classes or ids that mark something around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disqus footer masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply respond share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-# First words of classes that describe a page, such as has-sidebar, and not the element itself.
-_DESCRIBING_NAMES = frozenset("category has is layout no tag with without".split())
-
-# Elements that an author writes. Many articles may quote the same paragraph.
-_PROSE_TAGS = HEADING_TAGS | set(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td th thead tr ul".split()
-)
-
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LINK_LIST_SHARE = 0.7
 
 
 def extract_main_text(
@@ -75,7 +51,8 @@ def _site_templates(
     """
     with Workspace(pages.sparkSession) as work:
         hashed = pages.mapInArrow(_hash_pages, "_host string, article long, subtrees array<long>")
-        distinct = work.stage(hashed.groupBy("_host", "article").agg(F.min("subtrees").alias("all")))
+        copies = hashed.groupBy("_host", "article")
+        distinct = work.stage(copies.agg(F.min("subtrees").alias("all")))
         # The null subtree is on every page, so the same aggregate counts a host's pages.
         uses = distinct.selectExpr("_host", "explode(array_append(`all`, NULL)) AS subtree")
         counts = work.stage(uses.groupBy("_host", "subtree").count().where(f"count >= {min_pages}"))
@@ -93,9 +70,9 @@ def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         articles, subtrees = [], []
         for html in batch["html"]:
-            page = _Page(html.as_py())
-            articles.append(_hash(page.main_text((), ())))
-            subtrees.append(sorted(set(page.hashes.values())))
+            page = Page(html.as_py())
+            articles.append(_hash(text_of(*page.article())))
+            subtrees.append(sorted(set(_subtree_hashes(page).values())))
         lists = pa.array(subtrees, pa.list_(pa.int64()))
         yield pa.record_batch({"_host": batch["_host"], "article": articles, "subtrees": lists})
 
@@ -104,144 +81,37 @@ def _main_texts(htmls: pa.Array, templates: pa.Array) -> pa.Array:
     texts = []
     for html, template in zip(htmls, templates, strict=True):
         recurring, sitewide = (template.as_py() or {"recurring": (), "sitewide": ()}).values()
-        texts.append(_Page(html.as_py()).main_text(set(recurring), set(sitewide)))
+        texts.append(_main_text(Page(html.as_py()), set(recurring), set(sitewide)))
     return pa.array(texts, pa.string())
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text) >> 1
+def _main_text(page: Page, recurring: Collection[int], sitewide: Collection[int]) -> str:
+    template = {x: own for x, own in _subtree_hashes(page).items() if own in recurring}
+    article, left_out = page.article(template)
+    # Many articles may quote one paragraph, which can also be one of a row of plain blocks.
+    rows = {(x.parent, x.tag) for x in page.elements if x not in template and not x.attributes()}
+    deleted = {
+        x
+        for x, own in template.items()
+        if own in sitewide
+        or not (x.tag in PROSE_TAGS or ((x.parent, x.tag) in rows and not x.attributes()))
+    }
+    text = text_of(article, deleted | left_out)
+    return text or (text_of(article, left_out) if article.parent else "")
+
+
+def _subtree_hashes(page: Page) -> dict[Element, int]:
+    """A hash of the tags and texts under each block that has any text."""
+    hashes: dict[Element, int] = {}
+    for element in reversed(page.elements):
+        if page.size[element]:
+            parts = [
+                x.strip() if isinstance(x, str) else f"<{hashes[x]}>" if x in hashes else ""
+                for x in element.children
+            ]
+            hashes[element] = _hash("\0".join([element.tag, *filter(None, parts)]))
+    return {element: own for element, own in hashes.items() if element.tag in BLOCK_TAGS}
 
 
-class _Page:
-    """A page's elements with the hash of each block subtree, its text's size and that of its links."""
-
-    def __init__(self, html: str | None) -> None:
-        self.elements = parse(html)
-        self.hashes: dict[Element, int] = {}
-        self._size: dict[Element, int] = {}
-        self._links: dict[Element, tuple[int, int]] = {}
-        forms: dict[Element, int] = {}
-        for element in reversed(self.elements):
-            parts, size, n_links, linked = [element.tag], 0, 0, 0
-            for child in element.children:
-                if isinstance(child, str):
-                    if text := child.strip():
-                        parts.append(text)
-                        size += len(text)
-                elif self._size[child]:
-                    parts.append(f"<{forms[child]}>")
-                    size += self._size[child]
-                    n_links, linked = n_links + self._links[child][0], linked + self._links[child][1]
-            forms[element], self._size[element] = _hash("\0".join(parts)), size
-            self._links[element] = (1, size) if element.tag == "a" else (n_links, linked)
-            if size and element.tag in BLOCK_TAGS:
-                self.hashes[element] = forms[element]
-
-    def main_text(self, recurring: Collection[int], sitewide: Collection[int]) -> str:
-        """The article without the template of its site and without other furniture."""
-        template = {element for element, own in self.hashes.items() if own in recurring}
-        furniture = self._furniture()
-        article = self._article(template, furniture)
-        deleted = {
-            element
-            for element in template
-            if self.hashes[element] in sitewide or not self._is_prose(element, template)
-        }
-        text = text_of(article, deleted | furniture)
-        return text or (text_of(article, furniture) if article.parent else "")
-
-    def _is_prose(self, element: Element, template: Collection[Element]) -> bool:
-        """Whether an element is running text, by its tag or as one of a row of plain blocks."""
-        if element.tag in _PROSE_TAGS or element.parent is None:
-            return True
-        return not element.attributes() and any(
-            isinstance(other, Element)
-            and other.tag == element.tag
-            and other not in template
-            and not other.attributes()
-            for other in element.parent.children
-        )
-
-    def _furniture(self) -> set[Element]:
-        """What is marked as no part of an article, unless it wraps the article and most of the page."""
-        page_size = self._size[self.elements[0]] - self._links[self.elements[0]][1]
-        in_article, has_landmark, furniture = set(), set(), set()
-        for element in self.elements:
-            if element.tag in ("article", "main") or element.parent in in_article:
-                in_article.add(element)
-        for element in reversed(self.elements[1:]):
-            (n_links, linked), size = self._links[element], self._size[element]
-            is_marked = size and (
-                _is_marked_furniture(element)
-                or (element.tag == "header" and element not in in_article)
-                or (n_links > 1 and linked > _LINK_LIST_SHARE * size and _may_list_links(element))
-            )
-            if is_marked and not (element in has_landmark and 2 * (size - linked) > page_size):
-                furniture.add(element)
-            elif element in has_landmark or element.tag in ("h1", "main"):
-                has_landmark.add(element.parent)
-        return furniture
-
-    def _article(self, template: Collection[Element], furniture: Collection[Element]) -> Element:
-        """The element that is marked as the article, or else the one where the page's own text is."""
-        shown = [self.elements[0]]
-        for element in shown:
-            shown += (x for x in element.children if isinstance(x, Element) and x not in furniture)
-        own, in_paragraphs = dict.fromkeys(shown, 0), dict.fromkeys(shown, 0)
-        for element in reversed(shown):
-            direct = sum(len(text.strip()) for text in element.children if isinstance(text, str))
-            own[element] = 0 if element in template or element.tag == "a" else own[element] + direct
-            if element.parent is not None:
-                own[element.parent] += own[element]
-                if element.tag in _PROSE_TAGS or direct * 2 > own[element]:
-                    in_paragraphs[element.parent] += own[element]
-
-        headline = next((x for x in self.elements if x.tag == "h1" and own.get(x)), None)
-        lineage = []
-        while headline is not None:
-            lineage.append(headline)
-            headline = headline.parent
-        if articles := [x for x in shown if x.tag == "article" and self._size[x]]:
-            around_headline = set(lineage)
-            best = max(articles, key=lambda x: (x in around_headline, own[x], self._size[x]))
-            if best in around_headline or 4 * own[best] >= max(in_paragraphs.values()):
-                return best
-        body = max(shown, key=in_paragraphs.__getitem__)
-        for around in lineage[1:]:
-            if 2 * (own[around] - own[lineage[0]]) >= in_paragraphs[body]:
-                return around
-        # The text may go on in further sections beside the largest one.
-        while body.parent is not None and (body.tag in _PROSE_TAGS or _has_twin(body, own)):
-            body = body.parent
-        return body
-
-
-def _has_twin(element: Element, own: dict[Element, int]) -> bool:
-    kind = (element.tag, element.attributes().get("class"))
-    return any(
-        other is not element and (other.tag, other.attributes().get("class")) == kind
-        for other in element.parent.children
-        if isinstance(other, Element) and own.get(other)
-    )
-
-
-def _may_list_links(element: Element) -> bool:
-    return element.tag in ("div", "ol", "section", "table", "td", "ul")
-
-
-def _is_marked_furniture(element: Element) -> bool:
-    if element.tag in _FURNITURE_TAGS:
-        return True
-    if element.tag == "main" or not (attributes := element.attributes()):
-        return False
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    if attributes.get("role") in _FURNITURE_ROLES or _HIDDEN_STYLE.search(attributes.get("style", "")):
-        return True
-    # A heading's or section's id is often just its title, such as related-work.
-    has_title_id = element.tag in HEADING_TAGS
-    for name in f"{attributes.get('class', '')} {'' if has_title_id else attributes.get('id', '')}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if _DESCRIBING_NAMES.isdisjoint(words[:-1]) and not _FURNITURE_NAMES.isdisjoint(words):
-            return True
-    return False
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1

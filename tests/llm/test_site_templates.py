@@ -12,6 +12,7 @@ from tests.llm.corpora import new_words, with_columns_named
 from tests.support import bag, frame
 
 PAGES = "page_id bigint, url string, html string"
+TAGS = "p div a li ul td tr h1 h2 b br table".split()
 
 
 def sentences(seed, n):
@@ -43,7 +44,7 @@ def test_what_a_host_repeats_goes_and_what_articles_share_stays(spark, at_any_si
     pages = [(f"https://One.example/{i}", unmarked_page(own)) for i, own in enumerate(articles)]
     *on_site, alone = extracted(spark, [*pages, ("http://two.example", pages[0][1])])
     assert on_site == ["\n".join(blocks) for blocks in articles]
-    assert alone.startswith("Welcome to our site\n")
+    assert alone == "\n".join([*articles[0], "All our stories are free to read."])
 
 
 def test_furniture_that_differs_from_page_to_page_goes_by_its_markup(spark):
@@ -60,6 +61,33 @@ def test_furniture_that_differs_from_page_to_page_goes_by_its_markup(spark):
     assert extracted(spark, pages) == [f"{title}\n{first}\n{second}"] * len(wrappers)
 
 
+def test_articles_are_found_in_layouts_whose_names_tell_nothing(spark):
+    layouts = [
+        "<div>{menu}</div><div><div><h1>{title}</h1>{text}</div><div>{comments}</div></div>",
+        "<div><div><h1><a href=/>{title}</a></h1></div><div>{text}</div>{comments}</div>",
+        "<div>{advert}</div><h1>{title}</h1>{text}<div>{comments}</div>",
+        "<div><h1>{title}</h1><div><a href=/>{advert}</a></div>{text}</div>{menu}",
+        "<title>{title} - Site</title><h1>Site</h1><div><h2>{title}</h2>{text}</div>{comments}",
+        "<table><tr><td>{menu}<td><h2>{title}</h2>{text}<td>{advert}</table>",
+        "<div><h1>{title}</h1>{lines}</div><div>{advert}</div>",
+        "<main><h1>{title}</h1>{sections}</main><article><p>{advert}</article>",
+        "<article><h1>{title}</h1>{text}<article><p>{advert}</article></article>",
+        "<form><div><h1>{title}</h1>{text}</div><div>{advert}</div></form>",
+    ]
+    title, advert, *blocks = sentences(3, 5)
+    parts = {
+        "title": title,
+        "advert": advert,
+        "menu": "<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul>",
+        "comments": "<h3>Replies</h3>" + f"<div class=k><b>Name</b><p>{advert}</div>" * 6,
+        "text": "".join(f"<p>{block}</p>" for block in blocks),
+        "lines": "<br><br>".join(blocks),
+        "sections": "".join(f"<section><p>{block}</section>" for block in blocks),
+    }
+    texts = extracted(spark, [(None, layout.format(**parts)) for layout in layouts])
+    assert texts == ["\n".join([title, *blocks])] * len(layouts)
+
+
 def test_very_long_and_very_deep_pages_stay_whole(spark):
     blocks = sentences(2, 5000)
     pages = ["".join(f"<p>{text}" for text in blocks), "<div>" * 20_000 + blocks[0]]
@@ -72,7 +100,8 @@ def test_odd_rows_and_clashing_columns(spark):
     rows += [(None, "http://a.example", "<p>plain")] * 4
     pages = with_columns_named(frame(spark, rows, PAGES), "text _host _template article count")
     result = extract_main_text(pages)
-    assert bag(result, "page_id", "text") == {(1, ""): 1, (2, ""): 1, (3, ""): 1, (None, "plain"): 4}
+    expected = {(1, ""): 1, (2, ""): 1, (3, ""): 1, (None, "plain"): 4}
+    assert bag(result, "page_id", "text") == expected
     assert result.first().article == {"kept": True}
     assert extract_main_text(pages.limit(0)).isEmpty()
 
@@ -93,7 +122,7 @@ def test_visible_text(html, text):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.sampled_from("p div a li ul td tr h1 h2 b br table".split()), max_size=30), st.randoms())
+@given(st.lists(st.sampled_from(TAGS), max_size=30), st.randoms())
 def test_no_order_of_tags_loses_text(tags, rng):
     html = "".join(f"<{rng.choice(['', '/'])}{tag}> {number} " for number, tag in enumerate(tags))
     assert text_of(parse(html)[0]).split() == [str(number) for number in range(len(tags))]
