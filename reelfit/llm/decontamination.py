@@ -17,7 +17,7 @@ from reelfit.operators.lookup import Lookup
 from reelfit.operators.sums import one_row
 from reelfit.sources.scratch import checkpoint
 
-# ASCII letters, digits and everything beyond ASCII. Java tests listed characters faster than ranges.
+# ASCII letters, digits and everything beyond ASCII. Java tests a list faster than ranges.
 WORD = rf"[{string.ascii_letters}{string.digits}\x{{80}}-\x{{10FFFF}}]+"
 
 # Rows that share an id are told apart by a hash of their text.
@@ -85,10 +85,11 @@ def _shingles(rows: DataFrame, widths: Column, widest: int) -> DataFrame:
     hashed = rows.withColumn("words", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
     # The outer form keeps the optimizer from adding a filter that splits each text once more.
     spread = hashed.select("*", F.posexplode_outer("words").alias("position", "word"))
-    following = (F.expr(f"if(width > {n}, get(words, position + {n}), 0)") for n in range(1, widest))
+    following = (f"if(width > {n}, get(words, position + {n}), 0)" for n in range(1, widest))
+    shingle = F.xxhash64("word", *map(F.expr, following))
     return (
         spread.withColumn("width", F.explode_outer(widths))
-        .withColumns({"shingle": F.xxhash64("word", *following), "n_words": F.size("words")})
+        .withColumns({"shingle": shingle, "n_words": F.size("words")})
         .where("position + width <= n_words")
         .drop("words", "word", "width")
     )
@@ -133,7 +134,7 @@ def _verified_hits(texts: DataFrame, places: Lookup, windows: DataFrame) -> Data
     )
     # A phrase meets its items once per document, however often the document repeats it.
     distinct = phrases.groupBy(*_ROW, "phrase").agg(
-        F.expr("flatten(collect_list(sequence(start, start + length - 1))) AS covered")
+        F.expr("flatten(collect_set(sequence(start, start + length - 1))) AS covered")
     )
     found = Lookup.of(windows, "phrase").join(checkpoint(distinct), "inner")
     n_hit = F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).cast("long")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reelfit.llm.arrays import as_lists, find, numbers, offsets_of, ranges, runs, sort_order
 from reelfit.llm.corpus import HEAVY_SHARE, one_per_id, with_blocks
 from reelfit.llm.overlaps import tile_links
-from reelfit.llm.shards import CHUNKS, Shards, records, shard_records
+from reelfit.llm.shards import CHUNKS, MOST_CROWDED_KEYS, Shards, records, shard_records
 from reelfit.llm.words import Words, per_text, phrase_fingerprints, small_batches
 from reelfit.llm.workspace import Workspace
 from reelfit.operators.graph import component_roots
@@ -158,7 +158,7 @@ def _matrix_rows(
 
 
 def _crowded_columns(texts: DataFrame, width: int) -> np.ndarray:
-    """The shingles in so many texts that they would swamp a shard; a few per shard at most.
+    """The shingles in so many texts that they would swamp a shard, up to a fixed number.
 
     They are dealt by row and taken as shared without being counted. A sample finds them, as no
     result depends on which are named.
@@ -172,7 +172,7 @@ def _crowded_columns(texts: DataFrame, width: int) -> np.ndarray:
     rate = min(1.0, _SAMPLED_PER_CROWDED_COLUMN / limit)
     sampled = texts.sample(rate, seed=0).mapInArrow(shingles, "shingle long")
     crowded = sampled.groupBy("shingle").count().where(F.col("count") > rate * limit)
-    return numbers(crowded.toArrow()["shingle"])
+    return numbers(crowded.orderBy(F.desc("count")).limit(MOST_CROWDED_KEYS).toArrow()["shingle"])
 
 
 def _rarest_first(chunks: pa.Table) -> pa.Table:
@@ -215,7 +215,9 @@ def _remaining_tiles(
         F.expr("min(component) AS low"), F.expr("max(component) AS high"),
         F.expr("min(size) AS least_size"), F.expr("max(reach) AS most_reach"),
     ]
-    may_link = "(component != low OR component != high) AND least_size <= reach AND size <= most_reach"
+    may_link = (
+        "(component != low OR component != high) AND least_size <= reach AND size <= most_reach"
+    )
 
     contested = entries.groupBy("shingle").agg(*extremes).where("low != high")
     joined = Lookup.build(contested, "shingle").join(entries, "inner")

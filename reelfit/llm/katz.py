@@ -42,7 +42,16 @@ from reelfit.llm.ngram_tables import (
     counted_shard,
     pack_weights,
 )
-from reelfit.llm.shards import CHUNKS, Shards, grouped, portions, records, shard_records, unpack
+from reelfit.llm.shards import (
+    CHUNKS,
+    MOST_CROWDED_KEYS,
+    Shards,
+    grouped,
+    portions,
+    records,
+    shard_records,
+    unpack,
+)
 from reelfit.llm.vocabulary import BOUNDARY, Frequencies, Vocabulary, split_into_blocks
 from reelfit.llm.workspace import Workspace
 from reelfit.operators.lookup import Lookup
@@ -74,7 +83,8 @@ class Unigrams:
         """Discount the counts of a vocabulary."""
         classes = np.bincount(count_class(frequencies.counts), frequencies.n_ids, N_CLASSES)
         discounts, n_tokens = Discounts.good_turing(classes), frequencies.n_tokens
-        return cls(frequencies, discounts, classes @ discounts.given_up / n_tokens if n_tokens else 1)
+        unknown = classes @ discounts.given_up / n_tokens if n_tokens else 1
+        return cls(frequencies, discounts, unknown)
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """The probability of each token without any context."""
@@ -151,7 +161,8 @@ class KatzModel:
         sums = homes.gather(terms).applyInArrow(_add_terms, "row long, score double")
         texts = blocks.mapInArrow(
             partial(_describe_texts, frequencies=self.unigrams.frequencies),
-            "row long, doc_id long, trained boolean, n_tokens long, n_known long, base_score double",
+            "row long, doc_id long, trained boolean, n_tokens long, n_known long, "
+            "base_score double",
         )
         return work.keep(texts.join(sums, "row").drop("row"))
 
@@ -204,7 +215,8 @@ def _train_orders(
 ) -> tuple[Order, ...]:
     spark, frequencies = blocks.sparkSession, unigrams.frequencies
     shards = Shards.holding(spark, frequencies.n_tokens)
-    limit = int(_CROWDED_SHARE * shard_records(spark)) + 1
+    limit = int(_CROWDED_SHARE * shard_records(spark))
+    limit = max(limit, frequencies.n_tokens // MOST_CROWDED_KEYS) + 1
     common_ids = np.arange(2 + frequencies.n_ids[2:][frequencies.counts[2:] > limit].sum())
     crowded, sizes = fingerprint(common_ids), frequencies.of(common_ids)
     orders: list[Order] = []
@@ -216,9 +228,8 @@ def _train_orders(
         finish = partial(_finish_shards, weighting=weighting)
         table = work.keep(counted.mapInArrow(finish, TABLE))
         lanes = counted.selectExpr("shard", f"n_tokens DIV {2 * shard_records(spark)} AS n_lanes")
-        orders.append(
-            Order(depth, table, layout, weighting, Lookup.build(lanes.where("n_lanes > 1"), "shard"))
-        )
+        busy = Lookup.build(lanes.where("n_lanes > 1"), "shard")
+        orders.append(Order(depth, table, layout, weighting, busy))
         # A frequent n-gram is a crowded context of the next order, and so is the start of a text.
         frequent = counted.select(F.inline("frequent")).toArrow()
         start = fingerprint(*np.full((depth + 1, 1), BOUNDARY))
@@ -243,7 +254,8 @@ def _count_order(
     if isinstance(lower, Unigrams):
         return work.stage(count(layout.shards.gather(dealt(1, layout, 1)), lower))
     forward = partial(_with_lower_counts, to=layout)
-    grams = work.stage(lower.serve(dealt(lower.depth + 1, lower.layout, lower.depth), forward, CHUNKS))
+    at_lower = dealt(lower.depth + 1, lower.layout, lower.depth)
+    grams = work.stage(lower.serve(at_lower, forward, CHUNKS))
     discounts, waves = lower.weighting.discounts, layout.shards.waves(_WAVES)
     counted = work.stage(*(count(wave.gather(grams), discounts) for wave in waves))
     work.discard(grams)
@@ -251,7 +263,7 @@ def _count_order(
 
 
 def _weighting(counted: DataFrame) -> Weighting:
-    """Add up the shards' tallies. The crowded contexts are at most a few for each shard."""
+    """Add up the shards' tallies. Only those of the crowded contexts are fetched."""
     tallies = (f"coalesce(sum(classes[{n}]), 0)" for n in range(N_CLASSES))
     discounts = Discounts.good_turing(np.array(one_row(counted, *tallies)))
     given_up = (F.sum(F.col("classes")[n]) * float(x) for n, x in enumerate(discounts.given_up))
@@ -305,10 +317,13 @@ def _count_shard(chunks: pa.Table, layout: Layout, lower: Discounts | Unigrams)
         probabilities = lower.probabilities(gram[0])
     else:
         probabilities = (lower.apply(columns[-2]) / columns[-1])[distinct]
-    return pa.table({"shard": chunks["shard"][:1]} | counted_shard(gram, counts, probabilities, layout))
+    counted = counted_shard(gram, counts, probabilities, layout)
+    return pa.table({"shard": chunks["shard"][:1], **counted})
 
 
-def _finish_shards(batches: Iterator[pa.RecordBatch], weighting: Weighting) -> Iterator[pa.RecordBatch]:
+def _finish_shards(
+    batches: Iterator[pa.RecordBatch], weighting: Weighting
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in (batch.slice(at, 1) for at in range(len(batch))):
             weights = pack_weights(Shard(row, weighting).backoff_weights())

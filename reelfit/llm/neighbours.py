@@ -46,7 +46,7 @@ class LearnedIndex:
     def search(
         self, queries: DataFrame, k: int = 20, recall: float = 0.95, block_rows: int = 16_384
     ) -> DataFrame:
-        """For `queries` (vec_id, embedding), the `k` best matches found: query_id, rank, vec_id, score.
+        """The `k` best matches of `queries` (vec_id, embedding): query_id, rank, vec_id, score.
 
         Enough parts are probed for the given `recall`, and always enough to return `k` matches if
         the index has them. A query never matches its own id, and of equal scores the lower vec_id
@@ -91,8 +91,8 @@ def build_index(
 ) -> LearnedIndex:
     """Index all `embeddings` (vec_id, embedding), by default in a quarter of sqrt(rows) parts.
 
-    Graph and classifier are fitted on at most `sample_rows` random vectors. Recall at `k` is measured
-    by searching all rows by brute force for at most `trial_queries` others.
+    Graph and classifier are fitted on at most `sample_rows` random vectors. Recall at `k` is
+    measured by searching all rows by brute force for at most `trial_queries` others.
 
     A vector takes no part if it is null, zero, holds a null or a non-finite number, or has another
     length than most have. Of rows that share an id the greatest vector counts, and a row without an
@@ -103,8 +103,8 @@ def build_index(
     if not (commonest := lengths.orderBy(F.desc("count"), "length").first()):
         return LearnedIndex(vectors, None, np.zeros(0, np.int64), np.ones(1))
     vectors = vectors.where(F.size("embedding") == commonest["length"])
-    drawn = vectors.orderBy(F.xxhash64("vec_id", F.lit("sample"))).limit(sample_rows + trial_queries)
-    drawn = drawn.toArrow().combine_chunks()
+    drawn = vectors.orderBy(F.xxhash64("vec_id", F.lit("sample")))
+    drawn = drawn.limit(sample_rows + trial_queries).toArrow().combine_chunks()
     n_trials = min(trial_queries, len(drawn) // 4)
     trials, sample = drawn.slice(0, n_trials), drawn.slice(n_trials, sample_rows)
 
@@ -213,8 +213,10 @@ def _recall_by_probes(vectors: DataFrame, trials: pa.Table, router: Router, k: i
     return np.maximum.accumulate(recall)
 
 
-def _probes(vectors: pa.Array, router: Router, sizes: np.ndarray, n_probes: int, k: int) -> pa.Array:
-    """Each query's most probable parts: `n_probes` of them, or more until they hold over `k` rows."""
+def _probes(
+    vectors: pa.Array, router: Router, sizes: np.ndarray, n_probes: int, k: int
+) -> pa.Array:
+    """Each query's `n_probes` most probable parts, or more until they hold over `k` rows."""
     parts = np.argsort(-router.logits(_matrix(vectors)), kind="stable")
     rows_before = sizes[parts].cumsum(axis=1) - sizes[parts]
     probed = ((np.arange(len(sizes)) < n_probes) | (rows_before <= k)) & (sizes[parts] > 0)

@@ -11,7 +11,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from reelfit.llm.arrays import as_lists, factorize, find, fingerprint, offsets_of, owners, ranges, runs
+from reelfit.llm.arrays import (
+    as_lists,
+    factorize,
+    find,
+    fingerprint,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+)
 from reelfit.llm.shards import Shards, pack, unpack
 
 # Good-Turing estimates replace the counts up to this one; greater counts are trusted.
@@ -141,7 +150,8 @@ class ShardIndex:
     def backoffs(self, *context: np.ndarray) -> np.ndarray:
         """The backoff weights of contexts. An unseen one passes all its probability on."""
         keys = fingerprint(*context)
-        backoffs, at = self._backoffs[find(keys, self._contexts)], find(keys, self._weighting.crowded)
+        backoffs = self._backoffs[find(keys, self._contexts)]
+        at = find(keys, self._weighting.crowded)
         backoffs[at >= 0] = self._weighting.backoffs[at[at >= 0]]
         return backoffs
 
@@ -159,7 +169,7 @@ def pack_weights(weights: np.ndarray) -> bytes:
 def counted_shard(
     gram: Sequence[np.ndarray], counts: np.ndarray, lower: np.ndarray, layout: Layout
 ) -> dict[str, object]:
-    """The `COUNTED` columns of a shard's distinct, sorted n-grams and their `lower` probabilities."""
+    """The `COUNTED` columns of a shard's sorted n-grams and their `lower` probabilities."""
     word, *context = gram
     often, classes = counts > layout.crowded_count, count_class(counts)
     frequent = [fingerprint(*(column[often] for column in gram)), counts[often]]

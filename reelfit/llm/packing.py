@@ -1,6 +1,6 @@
 """Packing documents into training sequences in which neighbours are about the same thing.
 
-Documents are tokenized and dealt into shards by the MinHash of their tokens, so those with a similar
+Documents are tokenized and dealt into shards by the MinHash of their tokens, so those with a like
 vocabulary tend to meet. Each shard builds a BM25 inverted index, with the document frequencies of
 the whole corpus. A window starts with a seed, and the index's best unused matches for the seed fill
 it. The match that does not fit is cut, and its rest is the next seed. So only the last sequence of
@@ -140,7 +140,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

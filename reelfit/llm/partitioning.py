@@ -1,4 +1,4 @@
-"""Learning a partition of vector space from a sample: a balanced graph cut and a small classifier."""
+"""Learning a partition of vector space from a sample: a balanced graph cut and a classifier."""
 
 from dataclasses import dataclass
 
@@ -62,8 +62,8 @@ def directions(vectors: np.ndarray) -> np.ndarray:
 def balanced_parts(vectors: np.ndarray, neighbours: np.ndarray, n_parts: int) -> np.ndarray:
     """A part for each node of a graph with `neighbours[node]`, so that few edges join two parts.
 
-    The start is a recursive bisection of the vectors. Size-constrained label propagation (Meyerhenke,
-    Sanders and Schulz, 2014) then moves nodes to where their neighbours are, while that helps.
+    The start is a recursive bisection of the vectors. Size-constrained label propagation
+    (Meyerhenke, Sanders and Schulz, 2014) then moves nodes to their neighbours, while that helps.
     """
     n_nodes, degree = neighbours.shape
     parts = np.zeros(n_nodes, np.int64)
@@ -97,7 +97,7 @@ def _bisect(unit: np.ndarray, members: np.ndarray, names: range, parts: np.ndarr
 
 
 def _fill_parts(pull: np.ndarray, capacity: int) -> np.ndarray:
-    """Give each node the part that pulls it most and has room; the more strongly pulled go first."""
+    """Give each node the part that pulls it most and has room; stronger pulls go first."""
     parts, room = np.full(len(pull), -1), np.full(pull.shape[1], capacity)
     while len(waiting := np.flatnonzero(parts < 0)):
         wish = np.where(room > 0, pull[waiting], -1).argmax(axis=1)

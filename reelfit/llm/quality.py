@@ -1,4 +1,4 @@
-"""A quality classifier: kernel ridge regression on document statistics, calibrated to a probability.
+"""A quality classifier: kernel ridge regression on document statistics, then calibration.
 
 Random Fourier features stand in for a Gaussian kernel (Rahimi and Recht, NIPS 2007), so the fit
 needs only their normal equations. Each partition sums its own, and Spark adds those up. Isotonic
@@ -136,7 +136,7 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def isotonic_fit(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The rising sequence nearest to `values` in weighted squares, by pooling adjacent violators."""
+    """The rising sequence nearest to `values` in weighted squares; adjacent violators pool."""
     pools: list[tuple[float, float, int]] = []
     for mean, weight in zip(values, weights, strict=True):
         size = 1
@@ -237,8 +237,8 @@ def _normal_equations(
         cells = np.ravel_multi_index(np.triu_indices(size), gram.shape)
         yield pa.record_batch({"cell": cells, "value": gram.flat[cells]})
 
-    sums = examples.mapInArrow(partition_sum, "cell long, value double").groupBy("cell").sum("value")
-    cells, values = map(np.asarray, sums.toArrow().columns)
+    sums = examples.mapInArrow(partition_sum, "cell long, value double")
+    cells, values = map(np.asarray, sums.groupBy("cell").sum("value").toArrow().columns)
     upper = np.zeros((size, size))
     upper.flat[cells] = values
     return upper + np.triu(upper, 1).T

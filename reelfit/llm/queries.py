@@ -22,8 +22,8 @@ LEAST_TOXICITY = 0.5
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with its ids' CRC-32."""
     pieces = pack_by_retrieval(_documents(spark, data_dir))
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

@@ -22,6 +22,9 @@ from reelfit.session import slice_rows
 
 CHUNKS = "shard long, data binary"
 
+# Every task is told the keys that are too frequent for one shard, so their number has this bound.
+MOST_CROWDED_KEYS = 1 << 20
+
 _SLICES_PER_SHARD = 3
 _PORTION_BYTES = 3 << 20
 _COLUMN_HEADER = "<IB?q"
@@ -150,7 +153,8 @@ class _Planes:
             values[1:] = np.diff(values)
             values[bounds[:-1]] = 0
         width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
-        self._planes = [plane.copy().data for plane in values.view(np.uint8).reshape(-1, 8).T[:width]]
+        planes = values.view(np.uint8).reshape(-1, 8).T
+        self._planes = [plane.copy().data for plane in planes[:width]]
 
     def of_cell(self, cell: int) -> tuple[bytes, list[memoryview]]:
         start, stop = self._bounds[cell : cell + 2]

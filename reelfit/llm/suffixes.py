@@ -1,8 +1,8 @@
 """Removing passages that repeat across documents, with a sparse suffix array over words.
 
 Of every `min_words` consecutive words, the position whose following *key* words have the least hash
-is the minimiser (Grabowski and Raniszewski, "Sampling the suffix array with minimizers", 2015). That
-depends on content alone, so all copies of a passage retain the same suffixes, about one in thirteen.
+is the minimiser (Grabowski and Raniszewski, "Sampling the suffix array with minimizers", 2015).
+That depends on content alone, so all copies of a passage retain the same suffixes, one in thirteen.
 
 Suffixes whose key occurs in several documents are sorted in buckets of keys, by the words that
 follow and by those that precede. Comparing neighbours in the two orders tells how far each match
@@ -48,10 +48,11 @@ _BUCKETS_PER_SLICE = 4
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut from each text all runs of `min_words` words or more that a lower doc_id has too.
 
-    Words are compared exactly, whatever white space lies between them, and the first document with
-    a passage keeps it. `text` is replaced; a text without repeats stays as it is, also if it is null
-    or only repeats itself. Two columns are added or replaced: `removed`, the cut spans as `start`
-    and `stop` in words of the original text, and `n_removed`, their words.
+    Words are compared by hashes of their exact spelling, whatever white space lies between them,
+    and the first document with a passage keeps it. `text` is replaced; a text without repeats stays
+    as it is, also if it is null, empty or only repeats itself. Two columns are added or replaced:
+    `removed`, the cut spans as `start` and `stop` in words of the original text, and `n_removed`,
+    their words. Other columns stay, and an empty table gives an empty one.
 
     Rows that share an id are one document, with the greatest text; a row without an id is none.
     """
@@ -227,7 +228,8 @@ def _repeated_spans(texts: DataFrame, sampling: _Sampling) -> Lookup:
             lists = work.stage(uses.groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
             return Lookup.of(lists, "doc_id").join(texts, "inner", probe=lists)
 
-        suffixes = texts_with_keys(f"total <= {bucket_rows}").mapInArrow(sampling.suffixes, _SUFFIXES)
+        ordinary = texts_with_keys(f"total <= {bucket_rows}")
+        suffixes = ordinary.mapInArrow(sampling.suffixes, _SUFFIXES)
         bucket = F.col("key") % (shared.totals["n_suffixes"] // bucket_rows + 1)
         buckets = suffixes.withColumn("bucket", bucket).groupBy("bucket")
         spans = buckets.applyInArrow(lambda rows: sampling.repeats(rows), _SPANS)

@@ -20,7 +20,9 @@ _MARKER = "~"
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
 
 # Words of every kind next to each other, with every kind of ASCII white space between them.
-_PROBE = " It's 12  o'clock,\tΟΔΟΣ Α \u0301e\n\n'll ... !? 3 4\r\nNew York!\x0bCafé.'\x0c日本 語 a a \n"
+_PROBE = (
+    " It's 12  o'clock,\tΟΔΟΣ Α \u0301e\n\n'll ... !? 3 4\r\nNew York!\x0bCafé.'\x0c日本 語 a a \n"
+)
 
 
 class TextEncoder:

@@ -1,6 +1,6 @@
 """A toxicity classifier trained by weak supervision (Ratner and others, VLDB 2018).
 
-1. Voters look at each text: word lists, patterns, and word lists induced from what labels there are.
+1. Voters look at each text: word lists, patterns, and word lists induced from any labels.
 2. A generative `LabelModel` learns from the votes on the whole corpus how accurate the voters are
    and how they depend on each other, and gives every text a posterior label.
 3. A logistic regression on the strengths of terms is trained on those posterior labels. It picks

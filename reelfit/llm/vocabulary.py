@@ -12,7 +12,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelfit.llm.arrays import factorize, find, flatten, numbers, offsets_of, ranges, sort_order, sum_equal
+from reelfit.llm.arrays import (
+    factorize,
+    find,
+    flatten,
+    numbers,
+    offsets_of,
+    ranges,
+    sort_order,
+    sum_equal,
+)
 from reelfit.llm.shards import CHUNKS, Shards, grouped, pack, portions, records, unpack
 from reelfit.llm.words import Words, small_batches
 from reelfit.llm.workspace import Workspace
@@ -87,8 +96,8 @@ class Vocabulary:
         schema = f"{CHUNKS}, counts array<long>, n_ids array<long>"
         counted = work.stage(dealt.applyInArrow(_count_words, schema))
         classes = counted.select("shard", F.inline(F.arrays_zip("counts", "n_ids")))
-        totals = classes.groupBy("counts").sum("n_ids").toArrow().sort_by([("counts", "descending")])
-        counts, n_ids = map(numbers, totals.columns)
+        totals = classes.groupBy("counts").sum("n_ids").toArrow()
+        counts, n_ids = map(numbers, totals.sort_by([("counts", "descending")]).columns)
         frequencies = Frequencies(np.append([n_texts, 0], counts), np.append([1, 1], n_ids))
 
         def number(shard: pa.Table, starts: pa.Table) -> pa.Table:
@@ -99,8 +108,8 @@ class Vocabulary:
             ids[sort_order(counts)] = ranges(first, numbers(starts["n_ids"]))
             return pa.table({"shard": shard["shard"], "data": [pack(words, ids)]})
 
-        earlier = F.sum("n_ids").over(Window.partitionBy("counts").orderBy("shard")) - F.col("n_ids")
-        starts = grouped(classes.withColumn("earlier", earlier), "shard")
+        so_far = F.sum("n_ids").over(Window.partitionBy("counts").orderBy("shard"))
+        starts = grouped(classes.withColumn("earlier", so_far - F.col("n_ids")), "shard")
         numbered = grouped(counted.select("shard", "data"), "shard").cogroup(starts)
         table = work.keep(numbered.applyInArrow(number, CHUNKS))
         work.discard(counted)

@@ -73,7 +73,8 @@ class Words:
     ) -> None:
         cells = texts.cast(pa.binary()).fill_null(b"")
         padded = pa.concat_arrays([cells, pa.array([b" " * 8])])
-        content = pc.binary_join(pa.ListArray.from_arrays([0, len(padded)], padded), b"\n")[0].as_py()
+        as_one_list = pa.ListArray.from_arrays([0, len(padded)], padded)
+        content = pc.binary_join(as_one_list, b"\n")[0].as_py()
         if drop_punctuation:
             content = content.translate(_PUNCTUATION_TO_SPACES)
         self.data = np.frombuffer(content.lower() if fold_case else content, np.uint8)

@@ -70,7 +70,7 @@ def test_derivatives_name_their_response_and_keep_its_headers_and_digests(spark)
 
 def test_payloads_are_decoded_as_their_headers_say(spark):
     packed = gzip.compress(b"<p>packed")
-    chunked = b"5\r\n" + packed[:5] + b"\r\n%x;x=y\r\n" % len(packed[5:]) + packed[5:] + b"\r\n0\r\n"
+    chunked = b"5\r\n%b\r\n%x;x=y\r\n%b\r\n0\r\n" % (packed[:5], len(packed[5:]), packed[5:])
     expected = {
         response(chunked, "Transfer-Encoding: chunked\r\nContent-Encoding: gzip"): "packed",
         response(b"caf\xe9", "Content-Type: text/html; charset=ISO-8859-1"): "café",
@@ -81,7 +81,7 @@ def test_payloads_are_decoded_as_their_headers_say(spark):
         response(b"<p>word" * 200_000): "\n".join(["word"] * 200_000),
     }
     rows = derived(spark, *expected)
-    texts = [record_of(rows[number, "conversion"]).block.decode() for number in range(len(expected))]
+    texts = [record_of(rows[at, "conversion"]).block.decode() for at in range(len(expected))]
     assert texts == list(expected.values())
 
 

@@ -23,8 +23,10 @@ from tests.support import bag, frame
 
 def by_all_pairs(texts, least=Fraction(4, 5), width=5):
     """Per text: its place, set size, component and number of links."""
-    split = [words_of(text) for text in texts]
-    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width, 0) + 1) if w} for w in split]
+    sets = [
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1) if words}
+        for words in map(words_of, texts)
+    ]
     component, n_links = list(range(len(texts))), [0] * len(texts)
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]):
@@ -89,7 +91,7 @@ def test_settings_must_make_sense(spark):
 
 def test_a_tile_adds_up_sparse_and_dense_columns():
     rng = random.Random(1)
-    sets = [{int(rng.paretovariate(0.3)) % 5000 for _ in range(rng.randrange(60))} for _ in range(150)]
+    sets = [{int(rng.paretovariate(0.3)) % 5000 for _ in range(n % 60)} for n in range(150)]
     left, right = (pa.chunked_array([list(map(list, side))]) for side in (sets[:80], sets[80:]))
     expected = [[len(one & other) for other in sets[80:]] for one in sets[:80]]
     assert np.array_equal(overlap_counts(left, right), expected)

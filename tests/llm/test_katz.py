@@ -91,8 +91,8 @@ def test_a_model_scores_other_texts(spark, order):
     texts = zipf_texts(50)
     docs = with_columns_named(documents(spark, texts[:40]), "trains block row shard score")
     model, _ = train_and_score(docs, order=order)
-    others = texts[40:] + ODD_TEXTS
-    assert_scored_like(model.score(documents(spark, others)), others, DirectModel(texts[:40], order))
+    others, direct = texts[40:] + ODD_TEXTS, DirectModel(texts[:40], order)
+    assert_scored_like(model.score(documents(spark, others)), others, direct)
 
 
 def test_the_recursion_is_normalised_in_every_context():

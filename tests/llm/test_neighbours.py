@@ -55,7 +55,7 @@ def test_a_crowd_of_equal_vectors_ranks_by_id(spark, as_if_large):
 
 
 def test_unusable_vectors_take_no_part(spark):
-    rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [-1.0, 0.0]), (3, [-1.0, 0.0]), (None, [9.0, 9.0])]
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (None, [9.0, 9.0])] + [(3, [-1.0, 0.0])] * 2
     unusable = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [1.0, -np.inf], [1.0, 1.0, 1.0]]
     table = frame(spark, [*rows, *enumerate(unusable, start=10)], EMBEDDINGS)
     table = with_columns_named(table, "part parts score rank query_id")

@@ -38,7 +38,7 @@ def test_a_query_gives_the_rows_of_its_statement(spark, medium_dir, query, state
 @pytest.mark.parametrize(
     ("query", "column"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 )
-def test_classifiers_predict_labels_that_they_never_read(spark, medium_dir, tmp_path, query, column):
+def test_classifiers_predict_labels_they_never_read(spark, medium_dir, tmp_path, query, column):
     scores = query(spark, medium_dir)
     labels = table(medium_dir, "labels")
     judged = scores.toPandas().merge(labels, validate="1:1")
@@ -47,14 +47,16 @@ def test_classifiers_predict_labels_that_they_never_read(spark, medium_dir, tmp_
 
     labels.loc[remainders(labels.doc_id, 5) == 0, column] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
-    table(medium_dir, "documents").assign(lang="", source="").to_parquet(tmp_path / "documents.parquet")
+    texts_only = table(medium_dir, "documents").assign(lang="", source="")
+    texts_only.to_parquet(tmp_path / "documents.parquet")
     assert_same_rows(query(spark, str(tmp_path)), scores)
 
 
 def test_nearest_vectors_reach_their_recall(spark, medium_dir):
     embeddings = table(medium_dir, "embeddings").set_index("vec_id").embedding
     vectors = pd.DataFrame(np.stack(embeddings).astype(float), embeddings.index)
-    found = queries.nearest_vectors(spark, medium_dir).toPandas().groupby("query_id").vec_id.agg(set)
+    found = queries.nearest_vectors(spark, medium_dir).toPandas()
+    found = found.groupby("query_id").vec_id.agg(set)
     assert set(found.index) == {vec_id for vec_id in vectors.index if vec_id % 20 == 0}
     recalls = [
         len(own & set((vectors @ vectors.loc[query]).drop(query).nlargest(20).index)) / 20
