@@ -6,17 +6,20 @@ those of the operators: the first stage judges every row by its text, and from t
 is one row per doc_id. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm.corpus import columns_of, read_corpus_table
 from reelfit.llm.decontamination import find_contamination
 from reelfit.llm.jaccard import drop_near_duplicates
-from reelfit.llm.packing import pack_by_retrieval
+from reelfit.llm.packing import assemble_sequences, pack_by_retrieval
 from reelfit.llm.quality import fit_quality_model
 from reelfit.llm.queries import LEAST_QUALITY, training_labels
 from reelfit.llm.suffixes import remove_repeated_passages
 from reelfit.llm.workspace import Workspace
+from reelfit.session import RECOMMENDED_SETTINGS
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -71,10 +74,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Turn a data folder's documents into a Parquet table of training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder to write to")
+    options = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline").config(map=RECOMMENDED_SETTINGS)
+    assemble_sequences(run(builder.getOrCreate(), options.input)).write.parquet(options.output)
+
+
 def _wrap(docs: DataFrame) -> DataFrame:
-    """Put all columns but the text in one, where those that an operator adds cannot replace them."""
+    """Put all columns but the text in one, where an operator's own cannot replace them."""
     return docs.select("doc_id", "text", F.struct(*columns_of(docs.drop("text"))).alias("rest"))
 
 
 def _unwrap(rows: DataFrame, like: DataFrame) -> DataFrame:
     return rows.select("text", "rest.*").select(*columns_of(like))
+
+
+if __name__ == "__main__":
+    main()
