@@ -1,6 +1,8 @@
 """Every query that SQL can state gives the rows that DuckDB gives."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 from importlib import import_module
 
 import pytest
@@ -14,20 +16,41 @@ def statement_of(query):
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-@pytest.fixture(params=[name for name, query in all_queries().items() if statement_of(query)])
+STATED = [name for name, query in all_queries().items() if statement_of(query)]
+AT_ONCE = 4
+
+
+def compare(spark, name, folder):
+    query = all_queries()[name]
+    assert_same_rows(query(spark, folder), sql_result(folder, statement_of(query)))
+
+
+@pytest.fixture(params=STATED)
 def check(request, spark):
-    query = all_queries()[request.param]
-    return lambda folder: assert_same_rows(
-        query(spark, folder), sql_result(folder, statement_of(query))
-    )
+    return partial(compare, spark, request.param)
 
 
-def test_on_odd_rows(check, odd_dir):
-    check(odd_dir)
+@pytest.fixture(scope="module")
+def check_ahead(spark):
+    """Compares a query and starts on the next few, as one small query leaves most cores idle."""
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        start = cache(partial(pool.submit, compare, spark))
+
+        def wait_for(name, folder):
+            own, *_ = (start(x, folder) for x in STATED[STATED.index(name) :][: 3 * AT_ONCE])
+            own.result()
+
+        yield wait_for
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows(check_ahead, name, odd_dir):
+    check_ahead(name, odd_dir)
 
 
-def test_on_the_supplied_tables(check, small_dir):
-    check(small_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_supplied_tables(check_ahead, name, small_dir):
+    check_ahead(name, small_dir)
 
 
 @pytest.mark.parametrize(
