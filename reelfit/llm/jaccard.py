@@ -28,7 +28,7 @@ from reelfit.llm.arrays import as_lists, find, numbers, offsets_of, ranges, runs
 from reelfit.llm.corpus import HEAVY_SHARE, one_per_id, with_blocks
 from reelfit.llm.overlaps import tile_links
 from reelfit.llm.shards import CHUNKS, MOST_CROWDED_KEYS, Shards, records, shard_records
-from reelfit.llm.words import Words, per_text, phrase_fingerprints, small_batches
+from reelfit.llm.words import LARGE_BATCH_BYTES, Words, per_text, phrase_fingerprints, small_batches
 from reelfit.llm.workspace import Workspace
 from reelfit.operators.graph import component_roots
 from reelfit.operators.lookup import Lookup, attach
@@ -132,7 +132,7 @@ def _matrix_rows(
     crowded = _crowded_columns(texts, width)
 
     def by_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=LARGE_BATCH_BYTES):
             columns, sizes = _shingle_sets(batch["text"], width)
             order = sort_order(columns)
             columns, node = columns[order], np.repeat(numbers(batch["doc_id"]), sizes)[order]

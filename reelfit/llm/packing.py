@@ -32,7 +32,7 @@ from reelfit.llm.arrays import (
 )
 from reelfit.llm.corpus import one_per_id, with_blocks
 from reelfit.llm.tokenizing import TextEncoder
-from reelfit.llm.words import small_batches
+from reelfit.llm.words import LARGE_BATCH_BYTES, small_batches
 from reelfit.llm.workspace import Workspace
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.ranking import with_position
@@ -157,7 +157,7 @@ def _passages(
     encoder = tokenizer.value["encoder"]
     lottery = fingerprint(np.arange(max(encoder.n_ids, end_id + 1)))
     lottery[end_id] = np.iinfo(np.int64).max
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, limit=LARGE_BATCH_BYTES):
         ids, counts = encoder.encode(batch["text"])
         ids, counts = np.insert(ids.astype(id_type), np.cumsum(counts), end_id), counts + 1
         n_passages = -(-counts // window)

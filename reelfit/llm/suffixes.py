@@ -61,7 +61,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     marked = spans.join(docs, probe=docs.select("doc_id"))
     no_spans = F.array().cast(marked.schema["removed"].dataType)
     affected = F.when(F.isnotnull("removed"), F.col("text").cast("binary"))
-    shortened = F.arrow_udf(_cut, "binary")(affected, "removed").cast("string")
+    # Marked so that a later filter on the text does not repeat the call in a second worker.
+    shortened = F.arrow_udf(_cut, "binary").asNondeterministic()(affected, "removed").cast("string")
     n_removed = "aggregate(removed, 0L, (total, span) -> total + span.stop - span.start)"
     return marked.withColumns(
         {
@@ -136,7 +137,7 @@ class _Sampling:
     def suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The suffixes with one of a row's `keys`, and 32-bit hashes of the words on both sides."""
         steps = np.arange(self.margin)
-        for batch in small_batches(batches, limit=1 << 20):
+        for batch in small_batches(batches):
             retained = self.retain(batch["text"], flatten(batch["keys"])[0])
             words, at = retained.words.astype("<u4"), retained.at[:, None]
             lengths = np.full(len(at), self.margin)

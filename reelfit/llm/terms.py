@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelfit.llm.arrays import count_pairs, factorize, find, numbers, sum_equal
 from reelfit.llm.shards import CHUNKS, Shards, records
-from reelfit.llm.words import Words, small_batches
+from reelfit.llm.words import LARGE_BATCH_BYTES, Words, small_batches
 
 _STEM_BYTES = (4, 5, 6, 7)
 _BYTES_PER_RECORD = 24
@@ -107,7 +107,7 @@ def telling_terms(
     shards = Shards.holding(rows.sparkSession, n_bytes // _BYTES_PER_RECORD)
 
     def by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=LARGE_BATCH_BYTES):
             terms = Terms(batch["text"])
             tallies = terms.tally(labels_of(batch, terms))
             order = np.argsort(tallies[0])

@@ -22,7 +22,7 @@ from reelfit.llm.corpus import label_lookup
 from reelfit.llm.label_model import LabelModel
 from reelfit.llm.logistic import Examples, fit_logistic, sigmoid
 from reelfit.llm.terms import Labeller, Terms, telling_terms
-from reelfit.llm.words import Words, per_text, phrase_fingerprints, small_batches
+from reelfit.llm.words import LARGE_BATCH_BYTES, Words, per_text, phrase_fingerprints, small_batches
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.sums import one_row
 from reelfit.sources.scratch import checkpoint
@@ -189,7 +189,7 @@ def _sample_examples(
     """A priority sample (Duffield, Lund and Thorup, 2007), whose weights keep sums unbiased."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=LARGE_BATCH_BYTES):
             terms = Terms(batch["text"])
             text, *entries = features.of(terms)
             lists = (as_lists(own, np.bincount(text, minlength=len(batch))) for own in entries)

@@ -23,7 +23,7 @@ from reelfit.llm.arrays import (
     sum_equal,
 )
 from reelfit.llm.shards import CHUNKS, Shards, grouped, pack, portions, records, unpack
-from reelfit.llm.words import Words, small_batches
+from reelfit.llm.words import LARGE_BATCH_BYTES, Words, small_batches
 from reelfit.llm.workspace import Workspace
 from reelfit.operators.sums import one_row
 
@@ -171,7 +171,7 @@ def split_into_blocks(work: Workspace, docs: DataFrame, trains: Column) -> DataF
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, limit=LARGE_BATCH_BYTES):
         words = Words(batch["text"])
         codes, distinct = factorize(words.fingerprints())
         order = np.argsort(distinct)

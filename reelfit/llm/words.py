@@ -27,7 +27,10 @@ from reelfit.llm.arrays import (
 )
 
 # Arrays over the words of a batch take some twenty times its bytes.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
+
+# For steps that pay per batch, by a chunk for every shard or a lookup of every distinct word.
+LARGE_BATCH_BYTES = 4 << 20
 
 _PUNCTUATION_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * 32)
 _LONGEST_SHORT_WORD = 32
@@ -40,6 +43,9 @@ def small_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into even parts of at most `limit` bytes of `column` plus a row."""
     for batch in batches:
+        # Spark reuses its Python workers, whose allocators would keep all they ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         offsets = offsets_of(numbers(pc.binary_length(batch[column]).fill_null(0)))
         part_bytes = offsets[-1] // (offsets[-1] // limit + 1) + 1
         for start, length in zip(*runs(offsets[:-1] // part_bytes), strict=True):
