@@ -104,9 +104,12 @@ def fit_quality_model(
     ids and marks teach nothing, several marks of an id are averaged, and repeated documents each
     count. Without labels every score is 0.5, and with one kind of label it is that label.
     """
-    described = docs.select("doc_id", per_text(_statistic_lists, "array<double>").alias("x"))
+    marks = label_lookup(labels, column)
+    # Unlabelled texts are skipped where that takes no shuffle; otherwise only statistics move.
+    texts = marks.join(docs, "left_semi") if marks.is_small else docs
+    described = texts.select("doc_id", per_text(_statistic_lists, "array<double>").alias("x"))
     with Workspace(docs.sparkSession) as work:
-        labelled = label_lookup(labels, column).join(described, "inner", docs.select("doc_id"))
+        labelled = marks.join(described, "inner", docs.select("doc_id"))
         examples = work.stage(labelled.select("x", "label"))
         n_rows, means, spreads = _moments(examples)
         if not n_rows or not spreads[-1]:
