@@ -32,6 +32,7 @@ from reelfit.llm.arrays import (
 from reelfit.llm.ngram_tables import (
     COUNTED,
     N_CLASSES,
+    NGRAMS,
     TABLE,
     Discounts,
     Layout,
@@ -40,6 +41,7 @@ from reelfit.llm.ngram_tables import (
     Weighting,
     count_class,
     counted_shard,
+    list_ngrams,
     pack_weights,
 )
 from reelfit.llm.shards import (
@@ -107,6 +109,11 @@ class Order:
     weighting: Weighting
     lanes: Lookup
 
+    def ngrams(self) -> DataFrame:
+        """The table unpacked: word, context, count, probability and the context's `backoff`."""
+        listing = partial(list_ngrams, weighting=self.weighting)
+        return self.table.mapInArrow(listing, NGRAMS)
+
     def waves(self, most: int) -> list["Order"]:
         """The order in parts, each of which serves just some shards."""
         layouts = (replace(self.layout, shards=wave) for wave in self.layout.shards.waves(most))
@@ -144,7 +151,8 @@ class KatzModel:
 
         The columns are doc_id, `trained` (false here), `n_tokens`, `n_known` (tokens seen in
         training), `score` (the text's log10 probability) and `base_score` (the same by add-one
-        unigrams). A null or empty text is the boundary alone. Other columns are ignored.
+        unigrams). A text of any length is scored whole, and a null or empty one is the boundary
+        alone. Other columns are ignored, and an empty table gives an empty one.
         """
         with Workspace(docs.sparkSession) as work:
             blocks = split_into_blocks(work, docs, F.lit(False))

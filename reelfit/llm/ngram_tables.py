@@ -5,7 +5,7 @@ n-grams of a context lie in one shard, where its total and its backoff weight fo
 *crowded* context is spread over several shards by word instead, and its sums are kept apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +34,7 @@ _RESERVE = 0.1
 N_CLASSES = LAST_DISCOUNTED + 3
 
 TABLE = "shard long, grams binary, counts binary, weights binary"
+NGRAMS = "word long, context array<long>, count long, probability double, backoff double"
 
 # An unfinished table, with what each shard adds to the discounts and to the crowded contexts.
 COUNTED = (
@@ -156,6 +157,25 @@ class ShardIndex:
         return backoffs
 
 
+def list_ngrams(
+    batches: Iterator[pa.RecordBatch], weighting: Weighting
+) -> Iterator[pa.RecordBatch]:
+    """The `NGRAMS` rows of some finished shards."""
+    for batch in batches:
+        for row in (batch.slice(at, 1) for at in range(len(batch))):
+            shard, (word, *context) = Shard(row, weighting), unpack(row["grams"][0])
+            own, depths = owners(shard.n_words), np.full(len(word), len(context))
+            yield pa.record_batch(
+                {
+                    "word": word,
+                    "context": as_lists(np.column_stack(context)[own].ravel(), depths),
+                    "count": shard.counts,
+                    "probability": weighting.discounts.apply(shard.counts) / shard.totals[own],
+                    "backoff": shard.weights[own],
+                }
+            )
+
+
 def count_class(counts: np.ndarray) -> np.ndarray:
     """The class of each count."""
     return np.minimum(counts, N_CLASSES - 1)

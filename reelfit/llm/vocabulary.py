@@ -61,7 +61,8 @@ class Frequencies:
         """How often each id occurs in training."""
         ends = np.cumsum(self.n_ids)
         # Most tokens have low ids, for which a list is faster than a search.
-        listed = self.counts[np.searchsorted(ends, np.arange(len(ids) // 8 + 1), side="right")]
+        low_ids = np.arange(min(len(ids) // 8 + 1, ends[-1]))
+        listed = self.counts[np.searchsorted(ends, low_ids, side="right")]
         counts, rare = listed.take(ids, mode="clip"), np.flatnonzero(ids >= len(listed))
         counts[rare] = self.counts[np.searchsorted(ends, ids[rare], side="right")]
         return counts

@@ -78,12 +78,24 @@ def assert_scored_like(scores, texts, direct):
     np.testing.assert_allclose(sorted(described.collect()), expected, rtol=0, atol=1e-7)
 
 
-def test_scores_equal_the_recursion(spark, at_any_size):
+def assert_normalised(model):
+    """In every stored context, the probabilities of all words and the unknown one add up to one."""
+    ids = np.arange(model.vocabulary.frequencies.n_ids.sum())
+    distributions = {(): model.unigrams.probabilities(ids)}
+    for order in model.orders:
+        for word, context, _, probability, backoff in order.ngrams().collect():
+            backed_off = backoff * distributions[tuple(context[:-1])]
+            distributions.setdefault(tuple(context), backed_off)[word] = probability
+    np.testing.assert_allclose([own.sum() for own in distributions.values()], 1, rtol=1e-12)
+
+
+def test_scores_equal_the_recursion_and_the_tables_are_normalised(spark, at_any_size):
     texts = zipf_texts(60) + ODD_TEXTS + ["much copied text"] * 40
-    _, scores = train_and_score(documents(spark, texts), F.col("doc_id") % 4 != 0)
+    model, scores = train_and_score(documents(spark, texts), F.col("doc_id") % 4 != 0)
     direct = DirectModel([text for doc_id, text in enumerate(texts) if doc_id % 4], order=3)
     assert_scored_like(scores, texts, direct)
     assert all(row.trained == bool(row.doc_id % 4) for row in scores.collect())
+    assert_normalised(model)
 
 
 @pytest.mark.parametrize("order", [2, 4])
@@ -95,23 +107,16 @@ def test_a_model_scores_other_texts(spark, order):
     assert_scored_like(model.score(documents(spark, others)), others, direct)
 
 
-def test_the_recursion_is_normalised_in_every_context():
-    direct = DirectModel(zipf_texts(30), order=3)
-    words = [*direct.followers[()], "unknown"]
-    for context in [(END, END), (END, "w1"), ("w1", "w1"), ("w2", "unknown"), ("w3",), ()]:
-        assert sum(direct.probability(context, word) for word in words) == pytest.approx(1)
-
-
 def test_rare_counts_give_up_the_number_of_singletons():
     n_with_count = np.array([0, 1000, 300, 140, 80, 50, 35, 200])
     given_up = Discounts.good_turing(n_with_count).given_up
     assert given_up[:6] @ n_with_count[:6] == pytest.approx(1000)
 
 
-def test_null_and_repeated_ids_are_scored_row_by_row(spark):
-    rows = [(None, "a b"), (1, "a b"), (1, "a b"), (1, "c")]
+def test_every_row_is_scored_whole_whatever_its_id(spark):
+    rows = [(None, "a b"), (1, "a b"), (1, "a b"), (1, "very long " * 500_000)]
     _, scores = train_and_score(frame(spark, rows, DOCUMENTS))
-    assert bag(scores, "doc_id", "n_tokens") == {(None, 3): 1, (1, 3): 2, (1, 2): 1}
+    assert bag(scores, "doc_id", "n_tokens") == {(None, 3): 1, (1, 3): 2, (1, 1_000_001): 1}
 
 
 def test_without_training_texts_and_without_any(spark):
