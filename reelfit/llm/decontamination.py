@@ -34,8 +34,9 @@ def find_contamination(
     columns replace any of the same name: `n_words`; `n_hit`, the words inside an occurrence of any
     window; `items`, the ids of the items with such a window as sorted strings; and `contaminated`.
 
-    Every row is judged by its own text, also if its id is null or repeats. A null or empty text has
-    no words, in either table. An item without an id causes hits but is not listed.
+    Every row is judged by its whole text, also if its id is null or repeats, and keeps its other
+    columns. A null or empty text has no words, in either table. A repeated item counts once, and
+    one without an id causes hits but is not listed. Without items, no row is contaminated.
     """
     if min(window_words, shingle_words) < 1:
         raise ValueError("Windows and shingles need at least one word.")

@@ -46,7 +46,8 @@ def derive_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Records of other types yield nothing. A null or damaged record yields one row with just an
     `error`, and a payload that cannot be decoded a metadata row with one. An empty payload gives an
-    empty text, and repeated responses give the same rows again.
+    empty text, and repeated responses give the same rows again. A kept column gives way to a new
+    one of its name, and an empty table gives an empty one.
     """
     carried = F.struct(*keep, F.lit(0).alias("_filler")).alias("_kept")
     sources = records.select(F.col("record").cast("binary"), carried)

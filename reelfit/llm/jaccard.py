@@ -61,8 +61,9 @@ def jaccard_components(
     `count_links` adds `n_links`, the number of other documents that a document links with. That
     has to multiply a group of near copies with all of itself, so its work grows with their square.
 
-    A null or wordless text has an empty set and links with nothing. Rows that share an id are one
-    document, with the greatest text; a row without an id is none. Other columns are ignored.
+    A text of any length counts whole. A null or wordless one has an empty set and links with
+    nothing. Rows that share an id are one document, with the greatest text; a row without an id is
+    none. Other columns are ignored, and an empty table gives an empty one.
     """
     if not 0 < threshold <= 1 or min(shingle_words, block_rows) < 1:
         raise ValueError("The threshold must lie in (0, 1], and sizes must be positive.")

@@ -96,7 +96,7 @@ def build_index(
 
     A vector takes no part if it is null, zero, holds a null or a non-finite number, or has another
     length than most have. Of rows that share an id the greatest vector counts, and a row without an
-    id does not. Other columns are ignored.
+    id does not. Other columns are ignored. The index of an empty table finds nothing.
     """
     vectors, work = _usable(embeddings), Workspace(embeddings.sparkSession)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()

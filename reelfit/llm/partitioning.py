@@ -75,7 +75,7 @@ def balanced_parts(vectors: np.ndarray, neighbours: np.ndarray, n_parts: int) ->
     while True:
         pull = np.bincount(ends * n_parts + parts[others], minlength=n_nodes * n_parts)
         pull = pull.reshape(n_nodes, n_parts).astype(float)
-        # Half of the nodes stay in each round, so that neighbours do not just trade places.
+        # Half of the nodes stay in each step, so that neighbours do not just trade places.
         pull[np.arange(n_nodes), parts] += np.where(random.random(n_nodes) < 0.5, len(ends), 0.5)
         moved = _fill_parts(pull, capacity)
         gain = (moved[ends] == moved[others]).sum() - inside

@@ -75,7 +75,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `score`, the chance of being good, which depends on `text` alone.
 
-        Every row is scored by its whole text, and a null text like an empty one.
+        Every row is scored by its whole text, however long, and a null text like an empty one. So
+        equal texts tie, whatever their ids. Other columns stay; an empty table gives an empty one.
         """
         if self.features is None:
             return docs.withColumn("score", F.lit(self.base_rate))

@@ -31,7 +31,8 @@ def extract_main_text(
     stays. Character references are decoded and white space within a block becomes one space.
 
     Every row gets a text, which is empty if html is null or shows no article. A page whose url is
-    null or names no host belongs to no site and is judged by its markup alone.
+    null or names no host belongs to no site and is judged by its markup alone. No page is too long
+    or too deeply nested. Other columns stay, and an empty table gives an empty one.
     """
     host = F.nullif(F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1)), F.lit(""))
     pages = pages.drop("_template").withColumn("_host", host)

@@ -67,12 +67,13 @@ def test_texts_in_which_every_shingle_is_common(spark):
 
 
 def test_rows_are_judged_one_by_one_and_keep_their_columns(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (1, "x a b"), (1, "x"), (None, "a b")]
+    rows = [(1, "a b c"), (1, "a b c"), (1, "x a b"), (1, "x"), (None, "x " * 300_000 + "a b")]
     names = "words places start length phrase item position n_hit _hit _version"
     docs = with_columns_named(frame(spark, rows, DOCUMENTS), names)
     items = with_columns_named(frame(spark, [(1, "a b")], BENCHMARK), f"doc_id {names}")
     found = find_contamination(docs, items)
-    assert bag(found, "doc_id", "n_words", "n_hit") == {(1, 3, 2): 3, (1, 1, 0): 1, (None, 2, 2): 1}
+    expected = {(1, 3, 2): 3, (1, 1, 0): 1, (None, 300_002, 2): 1}
+    assert bag(found, "doc_id", "n_words", "n_hit") == expected
     assert found.first().phrase == {"kept": True}
 
 

@@ -65,11 +65,14 @@ def test_links_are_counted_at_another_threshold(spark):
     assert sorted(map(tuple, found.collect())) == by_all_pairs(texts, Fraction(7, 10), 3)
 
 
-def test_exactly_the_threshold_links(spark):
+def test_exactly_the_threshold_links_in_short_and_very_long_texts(spark):
+    long = [str(number) for number in range(200_004)]
     first, second = (new_words(random.Random(seed), 105) for seed in (1, 2))
     texts = [" ".join(words) for words in (first[:104], first[:84], second, second[:84])]
-    found = jaccard_components(documents(spark, texts))
-    assert sorted(map(tuple, found.collect())) == [(0, 100, 0), (1, 80, 0), (2, 101, 2), (3, 80, 3)]
+    found = jaccard_components(documents(spark, [*texts, " ".join(long), " ".join(long[40_000:])]))
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 100, 0), (1, 80, 0), (2, 101, 2), (3, 80, 3), (4, 200_000, 4), (5, 160_000, 4)
+    ]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
