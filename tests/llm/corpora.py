@@ -45,6 +45,19 @@ def prose(rng: random.Random, n_words: int) -> str:
     return "".join(sentences).strip()
 
 
+def junk(rng: random.Random, n_words: int) -> str:
+    """Prose that is deliberately spoilt in one of several ways."""
+    words = prose(rng, n_words).split()
+    return rng.choice(
+        [
+            " ".join(word.upper() + "!!" for word in words),
+            " ".join(word + rng.choice("$#*") * 3 for word in words),
+            " ".join(word for word in words[::6] for _ in range(6)),
+            " ".join(str(rng.randrange(10**6)) for _ in words),
+        ]
+    )
+
+
 def words_of(text: str | None, word: str = r"[^\x20\x09-\x0D]+") -> list[str]:
     """The words of a text with A to Z in lower case."""
     return re.findall(word, (text or "").translate(_FOLD_CASE))

@@ -6,8 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_TEXTS, prose, with_columns_named
-from tests.llm.test_quality import junk
+from tests.llm.corpora import ODD_TEXTS, junk, prose, with_columns_named
 from tests.support import arrow_table, bag, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"

@@ -12,25 +12,12 @@ from reelfit.llm.quality import (
     fit_quality_model,
     isotonic_fit,
 )
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, with_columns_named
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, junk, prose, with_columns_named
 from tests.support import bag, frame
 
 LABELS = "doc_id bigint, quality int"
 
 
-def junk(rng, n_words):
-    """Prose that is deliberately spoilt in one of several ways."""
-    words = prose(rng, n_words).split()
-    return rng.choice(
-        [
-            " ".join(word.upper() + "!!" for word in words),
-            " ".join(word + rng.choice("$#*") * 3 for word in words),
-            " ".join(word for word in words[::6] for _ in range(6)),
-            " ".join(str(rng.randrange(10**6)) for _ in words),
-        ]
-    )
-
-
 @pytest.fixture(scope="module")
 def marked():
     rng = random.Random(1)
