@@ -103,8 +103,9 @@ def pack_by_retrieval(
 
     A null or empty text is the end id alone, and a long text first fills whole windows by itself.
     Of equal matches the lower doc_id comes first. Rows that share an id are one document, with the
-    greatest text; a row without an id is none. Other columns are ignored. The tokenizer file is
-    read where the job is submitted, by default from the folder that TOKENIZER_DIR names.
+    greatest text; a row without an id is none. Other columns are ignored, and an empty table has
+    no pieces. The tokenizer file is read where the job is submitted, by default from the folder
+    that TOKENIZER_DIR names.
     """
     if min(window, query_terms, shard_tokens) < 1 or end_id < 0:
         raise ValueError("Sizes must be positive, and the end id may not be negative.")
@@ -155,8 +156,8 @@ def _passages(
     if "encoder" not in tokenizer.value:
         tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
     encoder = tokenizer.value["encoder"]
-    lottery = fingerprint(np.arange(max(encoder.n_ids, end_id + 1)))
-    lottery[end_id] = np.iinfo(np.int64).max
+    lottery = np.argsort(fingerprint(np.arange(max(encoder.n_ids, end_id + 1)))).astype(id_type)
+    lottery[end_id] = lottery.max()
     for batch in small_batches(batches, limit=LARGE_BATCH_BYTES):
         ids, counts = encoder.encode(batch["text"])
         ids, counts = np.insert(ids.astype(id_type), np.cumsum(counts), end_id), counts + 1
@@ -169,7 +170,7 @@ def _passages(
                 "start": start,
                 "length": lengths,
                 "doc_tokens": counts[doc],
-                "topic": np.minimum.reduceat(lottery[ids], offsets_of(lengths)[:-1]),
+                "topic": numbers(np.minimum.reduceat(lottery[ids], offsets_of(lengths)[:-1])),
                 "ids": as_binary(ids, lengths),
             }
         )

@@ -9,10 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reelfit.llm.arrays import as_lists, flatten, numbers, offsets_of
+from reelfit.llm.arrays import as_binary, as_lists, flatten, numbers, offsets_of
 
-_REMEMBERED_WORDS = 2_000_000
-_REMEMBERED_BYTES = 96 << 20
+_REMEMBERED_BYTES = 40 << 20
 _WORDS_PER_CALL = 256
 _MARKER = "~"
 
@@ -40,23 +39,24 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        self.id_type = "<u2" if self.n_ids <= 1 << 16 else "<u4"
         marker = self._ids(_MARKER)
         self._marker = marker[0] if len(marker) == 1 else -1
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
-        probe = pa.array([_PROBE], pa.large_string())
+        self._words = pa.array([], pa.string())
+        self._word_ids = self._encode_words(self._words)
+        probe = pa.array([_PROBE])
         self.is_wordwise = self._tokenizer.pre_tokenizer is not None and np.array_equal(
             self._encode_whole(probe)[0], self._encode_by_word(probe)[0]
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        texts = texts.cast(pa.large_string()).fill_null("")
+        texts = texts.cast(pa.string()).fill_null("")
         return self._encode_by_word(texts) if self.is_wordwise else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._ids(text) for text in _strings(texts)]
-        return np.fromiter(chain(*ids), np.int32), np.fromiter(map(len, ids), np.int64)
+        return np.fromiter(chain(*ids), self.id_type), np.fromiter(map(len, ids), np.int64)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
@@ -75,8 +75,7 @@ class TextEncoder:
         new_words = words.filter(is_new)
         new_ids = self._encode_words(new_words)
         ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
-        size = self._words.nbytes + self._word_ids.nbytes
-        if len(self._words) < _REMEMBERED_WORDS and size < _REMEMBERED_BYTES:
+        if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
             self._words = pa.concat_arrays([self._words, new_words])
             self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         return ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
@@ -84,11 +83,11 @@ class TextEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words per call, with a marker between them that shows where each ends."""
         cuts = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
-        groups = pa.LargeListArray.from_arrays(cuts, words)
-        lines = pc.binary_join(groups, pa.scalar(f" {_MARKER} ", words.type))
-        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        groups = pa.ListArray.from_arrays(cuts, words)
+        lines = pc.binary_join(groups, f" {_MARKER} ")
+        ids, lengths = [np.zeros(0, self.id_type)], [np.zeros(0, np.int64)]
         for group, line in zip(groups, _strings(lines), strict=True):
-            marked = np.array(self._ids(line), np.int32)
+            marked = np.array(self._ids(line), self.id_type)
             is_marker = marked == self._marker
             if is_marker.sum() == len(group) - 1:
                 bounds = np.diff(np.flatnonzero(is_marker), prepend=-1, append=len(marked))
@@ -109,8 +108,8 @@ def _halves(words: pa.Array) -> pa.Array:
     letters = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), words)
     folded = pc.if_else(is_plain, pc.ascii_lower(words), words)
     first, both = (numbers(pc.binary_length(own)) for own in (letters, words))
-    offsets = pa.py_buffer(offsets_of(np.column_stack([first, both - first]).ravel()))
-    return pa.LargeStringArray.from_buffers(2 * len(words), offsets, folded.buffers()[2])
+    lengths = np.column_stack([first, both - first]).ravel()
+    return as_binary(np.frombuffer(folded.buffers()[2], np.uint8), lengths).view(pa.string())
 
 
 def _strings(texts: pa.Array) -> list[str]:
