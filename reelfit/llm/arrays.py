@@ -11,6 +11,11 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# Many steps over this many rows stay in the processor's cache.
+_CACHED_ROWS = 1 << 14
+
+_FEW_VALUES = 1 << 14
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit values."""
@@ -23,10 +28,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def fingerprint(*columns: np.ndarray) -> np.ndarray:
     """One evenly spread, non-negative 63-bit number for each row of some 64-bit columns."""
-    mixed = np.uint64(0)
-    for column in columns:
-        mixed = scramble(column.view(np.uint64) + GOLDEN + mixed)
-    return (mixed >> 1).view(np.int64)
+    result = np.empty(len(columns[0]), np.uint64)
+    for start in range(0, len(result), _CACHED_ROWS):
+        own, mixed = slice(start, start + _CACHED_ROWS), np.uint64(0)
+        for column in columns:
+            mixed = scramble(column[own].view(np.uint64) + (GOLDEN + mixed))
+        np.right_shift(mixed, 1, out=result[own])
+    return result.view(np.int64)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -66,7 +74,7 @@ def sort_order(*columns: np.ndarray) -> np.ndarray:
     for digit, n_bits in _digits(columns, 63 - index_bits):
         keys = digit if order is index else digit[order]
         if n_bits <= 16:
-            keys = np.argsort(keys.astype(np.uint16), kind="stable")
+            keys = np.argsort(keys.astype(np.uint8 if n_bits <= 8 else np.uint16), kind="stable")
         else:
             keys = keys << index_bits | index
             keys.sort()
@@ -84,12 +92,18 @@ def sum_equal(keys: Sequence[np.ndarray], *values: np.ndarray) -> tuple[np.ndarr
 
 def find(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
     """The first position of each wanted value among some others, or -1."""
-    if not len(among):
-        return np.full(len(wanted), -1)
+    found, possible = np.full(len(wanted), -1), slice(None)
+    if len(among) < _FEW_VALUES:
+        # The low bits rule out most of the wanted values much faster than hashing would.
+        occurs = np.zeros(1 << 16, bool)
+        occurs[among.astype(np.uint16)] = True
+        possible = np.flatnonzero(occurs[wanted & 0xFFFF])
     if (index := pd.Index(among)).is_unique:
-        return index.get_indexer(wanted)
-    first = np.flatnonzero(~index.duplicated())
-    return np.append(first, -1)[index[first].get_indexer(wanted)]
+        found[possible] = index.get_indexer(wanted[possible])
+    else:
+        first = np.flatnonzero(~index.duplicated())
+        found[possible] = np.append(first, -1)[index[first].get_indexer(wanted[possible])]
+    return found
 
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

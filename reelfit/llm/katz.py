@@ -23,8 +23,8 @@ from reelfit.llm.arrays import (
     fingerprint,
     flatten,
     numbers,
+    offsets_of,
     owners,
-    ranges,
     runs,
     sort_order,
     sum_equal,
@@ -288,9 +288,11 @@ def _blocks_with_grams(
         for row in range(len(batch)):
             block = batch.slice(row, 1)
             (ids,), (lengths, _) = unpack(block["ids"][0]), flatten(block["lengths"])
-            place = ranges(0, lengths)
-            before = [np.where(place > n, np.roll(ids, n + 1), BOUNDARY) for n in range(depth)]
-            yield block, lengths, [ids, *before]
+            columns = [ids]
+            for _ in range(depth):
+                columns.append(np.roll(columns[-1], 1))
+                columns[-1][offsets_of(lengths)[:-1]] = BOUNDARY
+            yield block, lengths, columns
 
 
 def _training_grams(
@@ -303,7 +305,7 @@ def _training_grams(
         counts = trains.astype(np.int64)
         distinct, sums = sum_equal([column[common] for column in columns], counts[common])
         counts[common], counts[common[distinct]] = 0, sums
-        kept = np.flatnonzero(counts)
+        kept = np.flatnonzero(counts > 0)
         yield to.deal(to_depth, *(column[kept] for column in (*columns, counts)))
 
 

@@ -101,7 +101,8 @@ class Shards:
         """Inside a task: the chunks that take records to their shards, in their present order."""
         span = self._first_span()
         if self.n_waves > 1:
-            own = np.flatnonzero(shard // span % self.n_waves == self.wave)
+            is_served = np.arange(self.fan_out) % self.n_waves == self.wave
+            own = np.flatnonzero(is_served[shard // span])
             shard, *columns = (column[own] for column in (shard, *columns))
         return _chunks(shard, columns, span)
 
@@ -145,16 +146,17 @@ class _Planes:
     """The rows `order` of a column as byte planes, for cells that begin and end at `bounds`."""
 
     def __init__(self, column: np.ndarray, order: np.ndarray | slice, bounds: list[int]) -> None:
-        values = np.array(column[order], "<i8")
         self._bounds, self._firsts = bounds, [0] * len(bounds)
         self._rising = len(column) > 0 and bool((column[1:] >= column[:-1]).all())
         if self._rising:
-            self._firsts = values[bounds[:-1]].tolist()
-            values[1:] = np.diff(values)
-            values[bounds[:-1]] = 0
-        width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
-        planes = values.view(np.uint8).reshape(-1, 8).T
-        self._planes = [plane.copy().data for plane in planes[:width]]
+            column, order = column[order], slice(None)
+            self._firsts = column[bounds[:-1]].tolist()
+            column = np.diff(column, prepend=0)
+            column[bounds[:-1]] = 0
+        greatest = int(column.view("<u8").max(initial=0))
+        values = column.astype(np.min_scalar_type(greatest))[order]
+        planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+        self._planes = [plane.copy().data for plane in planes[: (greatest.bit_length() + 7) // 8]]
 
     def of_cell(self, cell: int) -> tuple[bytes, list[memoryview]]:
         start, stop = self._bounds[cell : cell + 2]

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelfit.llm.arrays import numbers, sort_order
+from reelfit.llm.arrays import find, numbers, sort_order
 from reelfit.llm.corpus import with_blocks
 from reelfit.llm.shards import CHUNKS, Shards, pack, records, unpack
 from reelfit.llm.words import Words, small_batches
@@ -46,6 +46,14 @@ def test_the_sort_order_is_stable(rows):
     assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
 
 
+@pytest.mark.parametrize("n_among", [0, 50, 50_000])
+def test_values_are_found_at_their_first_place(n_among):
+    values = np.random.default_rng(1).integers(-20_000, 20_000, 5000 + n_among) << 10
+    wanted, among = values[:5000], values[5000:]
+    first = {value: place for place, value in reversed(list(enumerate(among)))}
+    assert find(wanted, among).tolist() == [first.get(value, -1) for value in wanted]
+
+
 @repeatable
 @given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300)))
 def test_any_integers_survive_packing(values):
