@@ -21,6 +21,12 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def part_name(part: Column | str | None) -> Column:
+    """A column's value as the string `part`. Null is the empty one, and so is having no column."""
+    value = F.lit("") if part is None else F.col(part) if isinstance(part, str) else part
+    return F.ifnull(value.cast("string"), F.lit("")).alias("part")
+
+
 def label_lookup(labels: DataFrame, column: str) -> Lookup:
     """Per `doc_id`, the mean of its 0/1 marks in `column` as `label`. Nulls mark nothing."""
     known = labels.select("doc_id", F.col(column).cast("double").alias("label")).dropna()

@@ -1,5 +1,6 @@
 """Large intermediate tables that take disk space only for as long as an operator needs them."""
 
+import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,20 @@ class Workspace:
         self._folders[table] = folder
         return table
 
+    def stage_in_buckets(self, rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+        """Like `stage`, in buckets of `key`. Tables with equal buckets join without a shuffle.
+
+        Each task writes a file for every bucket that it has rows of, so repartition them first.
+        """
+        folder, name = fresh_folder(self._spark, "corpus"), f"reelfit_{uuid.uuid4().hex}"
+        writer = rows.write.format("parquet").options(path=folder, **_PARQUET_OPTIONS)
+        writer.bucketBy(n_buckets, key).sortBy(key).saveAsTable(name)
+        # Only a catalogue entry can declare buckets, and the DataFrame remembers them without it.
+        table = self._spark.table(name)
+        self._spark.sql(f"DROP TABLE {name}")
+        self._folders[table] = folder
+        return table
+
     def keep(self, *parts: DataFrame) -> DataFrame:
         """Like `stage`, for a table that is part of the result and outlives the block."""
         table = self.stage(*parts)
