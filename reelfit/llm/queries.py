@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelfit.llm import filters
+from reelfit.llm.collocations import mine_collocations
 from reelfit.llm.corpus import in_fold, read_corpus_table
 from reelfit.llm.decontamination import find_contamination
+from reelfit.llm.filter_audit import audit_filters
 from reelfit.llm.jaccard import jaccard_components
 from reelfit.llm.katz import train_and_score
+from reelfit.llm.languages import UNDETERMINED, fit_language_model
 from reelfit.llm.neighbours import build_index
 from reelfit.llm.packing import pack_by_retrieval
 from reelfit.llm.quality import fit_quality_model
@@ -91,6 +95,34 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_removed", "removed", "text")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five common filters remove and cost at each step of all their orders."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    rules = {
+        "A": filters.has_few_words(100),
+        "B": filters.is_repetitive(80),
+        "C": filters.has_many_capitals(10),
+        "D": filters.has_any_of("#$%&*|"),
+        "E": filters.later_copies,
+    }
+    labelled = {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")}
+    return audit_filters(read_corpus_table(spark, data_dir, "documents"), rules, "lang", labelled)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by its text. One document in four is held out of learning."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    predicted = fit_language_model(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two to four words that hold together best."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    language = F.ifnull("lang", F.lit(UNDETERMINED))
+    return mine_collocations(docs, language).withColumnRenamed("part", "lang")
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that classifiers may learn from."""
     return read_corpus_table(spark, data_dir, "labels").where(~in_fold(0, 5))

@@ -1,4 +1,4 @@
-"""DuckDB statements that compute the results of two queries by brute force, for the tests."""
+"""DuckDB statements that compute the results of some queries by brute force, for the tests."""
 
 _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -60,3 +60,85 @@ SELECT doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit,
     count(place) > 0 AS contaminated
 FROM split LEFT JOIN hits USING (doc_id) GROUP BY doc_id, len(words)
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE
+split AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part, quality, toxic, [
+        if(len(words) < 100, 'A', NULL),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', NULL),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', NULL),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', NULL),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', NULL)
+    ].list_distinct() AS fails
+    FROM split LEFT JOIN labels USING (doc_id)
+),
+kinds AS (SELECT *, count(*) AS n FROM judged GROUP BY ALL),
+orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || name FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS names(name)
+    WHERE NOT contains(filter_order, name)
+),
+fates AS (
+    SELECT *, filter_order[step] AS own, list_contains(fails, own) AS fails_here,
+        coalesce(list_min([strpos(filter_order, name) FOR name IN fails]), 6) AS gone_at
+    FROM kinds, orders, range(1, 6) AS steps(step) WHERE length(filter_order) = 5
+),
+counts AS (
+    SELECT part, filter_order, step, own,
+        sum(if(gone_at > step, n, 0))::BIGINT AS kept,
+        sum(if(gone_at = step, n, 0))::BIGINT AS removed,
+        sum(if(gone_at < step AND fails_here, n, 0))::BIGINT AS redundant,
+        sum(if(fails = [own], n, 0))::BIGINT AS unique_fails,
+        sum(if(gone_at = step AND quality = 1, n, 0))::BIGINT AS good_lost,
+        sum(if(gone_at = step AND toxic = 1, n, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE (own), (sum(removed) OVER (PARTITION BY part, own))::BIGINT AS shapley,
+    own AS "filter"
+FROM counts
+"""
+
+TOP_COLLOCATIONS = rf"""
+WITH
+pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+'
+    ) AS words
+    FROM documents
+),
+occurrences AS (
+    SELECT lang, unnest([words[i : i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS words
+    FROM pieces, range(1, 5) AS widths(n)
+),
+counts AS MATERIALIZED (SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL),
+sizes AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY ALL),
+candidates AS MATERIALIZED (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a
+    FROM counts WHERE len(words) > 1 AND f >= 30
+),
+scored AS (
+    SELECT own.lang, phrase, a, head.f AS l, rest.f AS r,
+        (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) own
+    JOIN counts head ON head.lang = own.lang AND head.words = own.words[:k]
+    JOIN counts rest ON rest.lang = own.lang AND rest.words = own.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY own.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN sizes USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates longer
+    WHERE longer.lang = scored.lang AND longer.phrase != scored.phrase
+        AND contains(' ' || longer.phrase || ' ', ' ' || scored.phrase || ' ')
+        AND 100 * longer.a >= 80 * scored.a
+)
+QUALIFY rank <= 2000
+"""
