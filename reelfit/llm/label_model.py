@@ -13,10 +13,6 @@ import numpy as np
 _TOLERANCE = 1e-9
 _SMOOTHING = 0.1
 
-# Unlabelled documents together weigh at most this many times the labelled ones. Otherwise their
-# mass could turn the hidden class into whatever else makes voters fire together.
-_MOST_UNLABELLED_WEIGHT = 4
-
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -40,9 +36,6 @@ class LabelModel:
 
         It runs until the likelihood no longer rises.
         """
-        if n_labelled := n_by_label.sum():
-            allowed = _MOST_UNLABELLED_WEIGHT * n_labelled
-            n_unlabelled = n_unlabelled * min(1.0, allowed / max(n_unlabelled.sum(), 1))
         belief, reached = 1 - 0.5 ** votes.sum(axis=1), -np.inf
         while True:
             model = cls._estimate(votes, n_by_label + n_unlabelled * np.stack([1 - belief, belief]))

@@ -1,59 +1,93 @@
 """A sparse logistic regression on soft labels, for a bounded number of examples."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-_L1_PENALTY = 0.1
-_L2_PENALTY = 0.03
-_STEP_TOLERANCE = 1e-3
+L1_PENALTY = 0.1
+L2_PENALTY = 0.03
+
+_TOLERANCE = 1e-10
 
 
 class Examples(NamedTuple):
-    """Groups of `n` texts, `positive` of them marked, as sparse entries (row, feature, value)."""
+    """Groups of `n` texts, `positive` of them marked, whose features are the pairs (row, feature).
+
+    `offset` is a fixed part of each group's log odds.
+    """
 
     row: np.ndarray
     feature: np.ndarray
-    value: np.ndarray
+    offset: np.ndarray
     n: np.ndarray
     positive: np.ndarray
 
 
 def fit_logistic(examples: Examples, n_features: int) -> tuple[np.ndarray, float]:
-    """Weights, none of them negative, and an intercept, by elastic-net coordinate descent."""
-    row, feature, value, n, positive = examples
-    order = np.argsort(feature, kind="stable")
-    ends = np.cumsum(np.bincount(feature, minlength=n_features))
-    columns = list(zip(np.split(row[order], ends), np.split(value[order], ends), strict=True))
-    weights, intercept, margins = np.zeros(n_features), 0.0, np.zeros(len(n))
-    # A step may at most double its last length (Genkin, Lewis and Madigan, 2007).
-    limits = np.ones(n_features)
-    while True:
-        chances = sigmoid(margins)
-        # Half an example of each class keeps the intercept finite when one class is absent.
-        at_intercept = sigmoid(intercept)
-        slope = (n * chances - positive).sum() + at_intercept - 0.5
-        curvature = (n * chances * (1 - chances)).sum() + at_intercept * (1 - at_intercept)
-        step = np.clip(-slope / curvature, -1, 1)
-        intercept, margins, gain = intercept + step, margins + step, -slope * step
-        errors = n * sigmoid(margins) - positive
-        slopes = np.bincount(feature, errors[row] * value, n_features) + _L1_PENALTY
-        active = np.flatnonzero((weights > 0) | (slopes < 0))
-        for at in active[np.argsort(slopes[active], kind="stable")]:
-            rows, values = columns[at]
-            chances = sigmoid(margins[rows])
-            slope = (n[rows] * chances - positive[rows]) @ values
-            slope += _L1_PENALTY + _L2_PENALTY * weights[at]
-            curvature = (n[rows] * chances * (1 - chances)) @ values**2 + _L2_PENALTY
-            step = max(min(-slope / curvature, limits[at]), -limits[at], -weights[at])
-            limits[at] = min(1.0, max(2 * abs(step), limits[at] / 2, 1e-3))
-            weights[at] += step
-            margins[rows] += step * values
-            gain -= slope * step
-        if gain < _STEP_TOLERANCE * max(1.0, np.sqrt(len(n)) / 10):
-            return weights, float(intercept)
+    """Weights, none of them negative, and an intercept under an elastic-net penalty.
+
+    The method is Newton's with projection (Bertsekas, 1982), and a step costs a few passes over the
+    entries however many features there are.
+    """
+    # Half an example of each class keeps the intercept, the last feature, finite without a class.
+    offset, n, positive = map(np.append, examples[2:], (0, 1, 0.5))
+    row = np.append(examples.row, np.arange(len(n)))
+    feature = np.append(examples.feature, np.full(len(n), n_features))
+    used, feature = np.unique(feature, return_inverse=True)
+    is_weight = used < n_features
+    floor = np.where(is_weight, 0, -np.inf)
+
+    def per_row(values: np.ndarray) -> np.ndarray:
+        return np.bincount(row, values[feature], len(n))
+
+    def per_feature(values: np.ndarray) -> np.ndarray:
+        return np.bincount(feature, values[row], len(used))
+
+    def loss(weights: np.ndarray) -> float:
+        margins, penalised = offset + per_row(weights), weights[:-1]
+        penalty = L1_PENALTY * penalised.sum() + L2_PENALTY / 2 * (penalised**2).sum()
+        return (n * np.logaddexp(0, margins) - positive * margins).sum() + penalty
+
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        chances = sigmoid(offset + per_row(weights))
+        slope = per_feature(n * chances - positive)
+        slope += is_weight * (L1_PENALTY + L2_PENALTY * weights)
+        spread = n * chances * (1 - chances)
+        diagonal = per_feature(spread) + L2_PENALTY
+        is_free = weights - slope / diagonal > floor
+        step = _solve(
+            lambda x: is_free * (per_feature(spread * per_row(x)) + L2_PENALTY * x),
+            is_free * -slope,
+            diagonal,
+        )
+        return np.where(is_free, step, -slope / diagonal)
+
+    weights = np.zeros(len(used))
+    reached, gain = loss(weights), np.inf
+    while gain > _TOLERANCE * reached:
+        step = newton_step(weights)
+        while (trial := loss(np.maximum(weights + step, floor))) > reached:
+            step /= 2
+        weights, reached, gain = np.maximum(weights + step, floor), trial, reached - trial
+    return np.bincount(used[:-1], weights[:-1], n_features).astype(float), float(weights[-1])
 
 
 def sigmoid(margins: np.ndarray | float) -> np.ndarray:
     """The chance that goes with some log odds."""
     return np.exp(-np.logaddexp(0, -margins))
+
+
+def _solve(
+    times_matrix: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """A rough solution of positive definite equations, by preconditioned conjugate gradients."""
+    solution, direction = np.zeros(len(target)), target / diagonal
+    error = first_error = (target * direction).sum()
+    while error > 1e-4 * first_error:
+        image = times_matrix(direction)
+        length = error / (direction * image).sum()
+        solution, target = solution + length * direction, target - length * image
+        error, earlier = (target**2 / diagonal).sum(), error
+        direction = target / diagonal + error / earlier * direction
+    return solution

@@ -1,13 +1,15 @@
-"""The terms that documents use, and which of them go with a label.
+"""The terms that the passages of documents use, and which terms go with a label.
 
 A term is a whole word or a word's first few bytes, its *stem*, which carries what was learned about
 one form of a word over to others. Here ASCII punctuation parts words too, and case is ignored.
 
-A long text has almost any term somewhere by chance. So a term's *strength* in a text is how often
-it occurs per passage of ordinary length, and at most 1.
+A text is read in *passages* that overlap by half, so words that stand close together share one
+wherever they are. What a passage has does not depend on how much text surrounds it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +17,82 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.llm.arrays import count_pairs, factorize, find, numbers, sum_equal
+from reelfit.llm.arrays import count_pairs, factorize, numbers, offsets_of, sum_equal
 from reelfit.llm.shards import CHUNKS, Shards, records
 from reelfit.llm.words import LARGE_BATCH_BYTES, Words, small_batches
 
+PASSAGE_WORDS = 100
+
+# The size of the hashed space of terms. A set of any number of them takes at most 64 MB.
+N_SLOTS = 1 << 22
+
+# Where a term's fingerprint holds the numbers of the bits that it sets in its slot.
+_BIT_FIELDS = (32, 38, 44, 50, 56)
+
 _STEM_BYTES = (4, 5, 6, 7)
 _BYTES_PER_RECORD = 24
-_PASSAGE_WORDS = 300
 
-# Strengths are added up as whole numbers of this many steps.
+# Weights of texts are added up as whole numbers of this many steps.
 _STEPS = 64
 
 
+@dataclass(frozen=True)
+class TermSet:
+    """Any number of terms, as the sorted `slots` that they hash to and a Bloom filter for each.
+
+    No term is ever left out. The `masks` keep other terms from passing for members: with a million
+    members, about one in 100,000 does.
+    """
+
+    slots: np.ndarray
+    masks: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray) -> "TermSet":
+        """The set of some fingerprints."""
+        slots, place = np.unique(terms % N_SLOTS, return_inverse=True)
+        masks = np.zeros(len(slots), np.int64)
+        np.bitwise_or.at(masks, place, _bits(terms))
+        return cls(slots, masks)
+
+    @classmethod
+    def of_table(cls, terms: DataFrame) -> "TermSet":
+        """The set of a column `term`, which Spark reduces to at most one row per slot."""
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(term, {at}) & 63))" for at in _BIT_FIELDS)
+        filled = terms.groupBy((F.col("term") % N_SLOTS).alias("slot")).agg(F.bit_or(F.expr(bits)))
+        return cls(*map(numbers, filled.toArrow().sort_by("slot").columns))
+
+    def __len__(self) -> int:
+        return len(self.slots)
+
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some fingerprints are members, and the places of their slots."""
+        members = np.flatnonzero(self._occurs[terms & len(self._occurs) - 1] & (terms >= 0))
+        slots, bits = terms[members] % N_SLOTS, _bits(terms[members])
+        places = np.searchsorted(self.slots[:-1], slots)
+        passes = (self.slots[places] == slots) & (self.masks[places] & bits == bits)
+        return members[passes], places[passes]
+
+    @cached_property
+    def _occurs(self) -> np.ndarray:
+        """The low bits of the slots, which rule out most other terms faster than a search."""
+        occurs = np.zeros(min(64 << len(self).bit_length(), N_SLOTS), bool)
+        occurs[self.slots % len(occurs)] = True
+        return occurs
+
+
 class Terms:
     """The terms of a batch of texts.
 
     `words` are the fingerprints of its distinct whole words. `forms` has these and then their stems
-    of each length, with -1 for a word that is too short.
+    of each length, with -1 for a word that is too short. `lengths` are the words per text. Passages
+    are numbered through the batch, and text i has those from `passages[i]` to `passages[i + 1]`.
     """
 
     def __init__(self, texts: pa.Array) -> None:
         words = Words(texts, drop_punctuation=True)
-        self._text, self._lengths = words.texts(), words.counts
+        self._text, self._first, self.lengths = words.texts(), words.first, words.counts
+        self.passages = offsets_of(np.maximum((self.lengths - 1) // (PASSAGE_WORDS // 2), 1))
         self._code, distinct = factorize(words.fingerprints())
         example = np.empty(len(distinct), np.int64)
         example[self._code] = np.arange(len(self._code))
@@ -44,72 +100,74 @@ class Terms:
         spellings = Words(pc.utf8_lower(words.spellings(example)))
         starts, lengths = spellings.starts, spellings.ends - spellings.starts
         self.words = spellings.fingerprints()
-        self.forms = [self.words]
+        forms = [self.words]
         for width in _STEM_BYTES:
             stems = spellings.fingerprint_bytes(starts, np.minimum(lengths, width)) ^ width
-            self.forms.append(np.where(lengths > width, stems, -1))
+            forms.append(np.where(lengths > width, stems, -1))
+        self.forms = np.stack(forms)
 
-    def among(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted pairs of a text and the place in `wanted` of a term of it, with strengths."""
-        texts, places = [], []
+    def among(self, wanted: TermSet) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted pairs of a passage and the place in `wanted` of a term that it has."""
+        pairs = []
         for forms in self.forms:
-            at = find(forms, wanted)
-            uses = np.flatnonzero((at >= 0)[self._code])
-            texts.append(self._text[uses])
-            places.append(at[self._code[uses]])
-        text, place, n_uses = count_pairs(np.concatenate(texts), np.concatenate(places))
-        return text, place, self._strengths(text, n_uses)
-
-    def count_listed(self, lexicons: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text and lexicon, the number and the total strength of the words that it lists."""
+            members, places = wanted.find(forms)
+            passage, code = self._uses(members)
+            pairs.append(np.stack([passage, places[np.searchsorted(members, code)]]))
+        return count_pairs(*np.concatenate(pairs, axis=1))[:2]
+
+    def listed_in(self, lexicons: Sequence[TermSet]) -> np.ndarray:
+        """Per distinct word and lexicon, whether the lexicon has the word or a stem of it."""
         listed = np.zeros((len(self.words), len(lexicons)), bool)
-        everything = np.unique(np.concatenate([self.words[:0], *lexicons]))
-        for forms in self.forms:
-            some = np.flatnonzero(find(forms, everything) >= 0)
-            for number, lexicon in enumerate(lexicons):
-                listed[some, number] |= find(forms[some], lexicon) >= 0
-        uses = np.flatnonzero(listed.any(axis=1)[self._code])
-        text, code, n_uses = count_pairs(self._text[uses], self._code[uses])
-        counts, strengths = np.zeros((2, len(self._lengths), len(lexicons)))
-        np.add.at(counts, text, listed[code])
-        np.add.at(strengths, text, listed[code] * self._strengths(text, n_uses)[:, None])
-        return counts, strengths
-
-    def tally(self, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every term, with its strength added up over all texts and weighted by their `labels`."""
+        for number, lexicon in enumerate(lexicons):
+            listed[lexicon.find(self.forms.ravel())[0] % max(len(self.words), 1), number] = True
+        return listed
+
+    def count(self, listed: np.ndarray) -> np.ndarray:
+        """Per passage, how many different words it has of each column of `listed_in`."""
+        passage, code = self._uses(np.flatnonzero(listed.any(axis=1)))
+        counts = np.zeros((self.passages[-1], listed.shape[1]), np.int64)
+        np.add.at(counts, passage, listed[code])
+        return counts
+
+    def per_text(self, of_passages: np.ndarray) -> np.ndarray:
+        """For each text, the greatest of the values of its passages."""
+        return np.maximum.reduceat(of_passages, self.passages[:-1])
+
+    def tally(self, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every term, with the sums of some whole-number `weights` of the texts that have it."""
         tallies = []
         for forms in self.forms:
             form, terms = factorize(forms)
             uses = np.flatnonzero((forms >= 0)[self._code])
-            text, used, n_uses = count_pairs(self._text[uses], form[self._code[uses]])
-            steps = np.ceil(self._strengths(text, n_uses) * _STEPS)
-            weights = steps, np.rint(steps * labels[text])
-            sums = (np.bincount(used, own, len(terms)).astype(np.int64) for own in weights)
+            text, used, _ = count_pairs(self._text[uses], form[self._code[uses]])
+            sums = (np.bincount(used, own[text], len(terms)).astype(np.int64) for own in weights)
             tallies.append(np.stack([terms, *sums])[:, terms >= 0])
         return tuple(np.concatenate(tallies, axis=1))
 
-    def _strengths(self, text: np.ndarray, n_uses: np.ndarray) -> np.ndarray:
-        return np.minimum(n_uses * _PASSAGE_WORDS / self._lengths[text], 1)
-
+    def _uses(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a passage and one of these words that stands in it."""
+        is_wanted = np.zeros(len(self.words), bool)
+        is_wanted[codes] = True
+        uses = np.flatnonzero(is_wanted[self._code])
+        text = self._text[uses]
+        first, last = self.passages[text], self.passages[text + 1] - 1
+        half = first + (uses - self._first[text]) // (PASSAGE_WORDS // 2)
+        passages = np.clip([half - 1, half], first, last).ravel()
+        return count_pairs(passages, np.tile(self._code[uses], 2))[:2]
 
-Labeller = Callable[[pa.RecordBatch, Terms], np.ndarray]
 
+def telling_terms(rows: DataFrame, n_bytes: int, least_share: float) -> DataFrame:
+    """Each `term` that is in two or more positive texts, if those are `least_share` of its texts.
 
-def telling_terms(
-    rows: DataFrame, labels_of: Labeller, n_bytes: int, least_share: float, most_terms: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms with the most positive texts, of those with two or more and `least_share` of them.
-
-    Every term of all `rows`, whose texts have about `n_bytes`, is counted. `labels_of` gives a
-    batch's labels from 0 to 1. Returns the terms and their numbers of positive and of all texts,
-    in which a text counts by the term's strength.
+    Every term of all `rows` (text, n, positive), whose texts have about `n_bytes`, is counted. A
+    row stands for `n` texts of which `positive` are so, and the result has these sums per term.
     """
     shards = Shards.holding(rows.sparkSession, n_bytes // _BYTES_PER_RECORD)
 
     def by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=LARGE_BATCH_BYTES):
-            terms = Terms(batch["text"])
-            tallies = terms.tally(labels_of(batch, terms))
+            steps = (np.rint(_STEPS * np.asarray(batch[name])) for name in ("n", "positive"))
+            tallies = Terms(batch["text"]).tally(*steps)
             order = np.argsort(tallies[0])
             yield shards.deal(shards.by_range(tallies[0][order]), *(x[order] for x in tallies))
 
@@ -117,10 +175,12 @@ def telling_terms(
         terms, *counts = records(chunks)
         distinct, *steps = sum_equal([terms], *counts)
         n, positive = np.divide(steps, _STEPS)
-        counted = pa.table({"term": terms[distinct], "positive": positive, "n": n})
+        counted = pa.table({"term": terms[distinct], "n": n, "positive": positive})
         return counted.filter((positive > 1.5) & (positive >= least_share * n))
 
-    dealt = shards.gather(rows.mapInArrow(by_term, CHUNKS))
-    telling = dealt.applyInArrow(select, "term long, positive double, n double")
-    best = telling.orderBy(F.desc("positive"), "term").limit(most_terms).toArrow()
-    return numbers(best["term"]), np.asarray(best["positive"]), np.asarray(best["n"])
+    dealt = shards.gather(rows.select("text", "n", "positive").mapInArrow(by_term, CHUNKS))
+    return dealt.applyInArrow(select, "term long, n double, positive double")
+
+
+def _bits(terms: np.ndarray) -> np.ndarray:
+    return np.bitwise_or.reduce([1 << (terms >> at & 63) for at in _BIT_FIELDS])

@@ -3,8 +3,10 @@
 1. Voters look at each text: word lists, patterns, and word lists induced from any labels.
 2. A generative `LabelModel` learns from the votes on the whole corpus how accurate the voters are
    and how they depend on each other, and gives every text a posterior label.
-3. A logistic regression on the strengths of terms is trained on those posterior labels. It picks
-   up terms that no voter knows, and it alone scores new texts.
+3. A logistic regression on the terms of passages is trained on those posterior labels. It picks up
+   terms that no voter knows, and it alone scores new texts.
+
+A text is as toxic as its worst passage, so harmless text around abuse does not hide it.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -21,8 +23,9 @@ from reelfit.llm.arrays import as_lists, fingerprint, flatten, numbers, offsets_
 from reelfit.llm.corpus import label_lookup
 from reelfit.llm.label_model import LabelModel
 from reelfit.llm.logistic import Examples, fit_logistic, sigmoid
-from reelfit.llm.terms import Labeller, Terms, telling_terms
+from reelfit.llm.terms import Terms, TermSet, telling_terms
 from reelfit.llm.words import LARGE_BATCH_BYTES, Words, per_text, phrase_fingerprints, small_batches
+from reelfit.llm.workspace import Workspace
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.sums import one_row
 from reelfit.sources.scratch import checkpoint
@@ -59,57 +62,55 @@ _LEAST_PRECISION = 0.5
 
 @dataclass(frozen=True)
 class Voters:
-    """Lexicons, as the fingerprints of their terms, and patterns, both by name.
+    """Lexicons and patterns by name.
 
-    A lexicon casts two votes: one if a text has any of its words, and one if it has several. Words
-    of the `given` lexicons count in full however long the text is, `induced` ones by strength.
+    A lexicon casts two votes: one if a text has any of its words, and one if a passage has several.
     """
 
-    given: Mapping[str, np.ndarray]
-    induced: Mapping[str, np.ndarray]
+    lexicons: Mapping[str, TermSet]
     patterns: Mapping[str, str]
 
     @property
     def names(self) -> list[str]:
         """The voters in the order of their votes."""
-        lexicons = [*self.given, *self.induced]
-        return [*lexicons, *(f"{name}_twice" for name in lexicons), *self.patterns]
+        return [*self.lexicons, *(f"{name}_twice" for name in self.lexicons), *self.patterns]
 
-    def votes(self, texts: pa.Array, terms: Terms) -> np.ndarray:
+    def votes(self, texts: pa.Array) -> np.ndarray:
         """For each text and voter, 1 if the voter fires and 0 if it abstains."""
-        counts, strengths = terms.count_listed([*self.given.values(), *self.induced.values()])
-        n_listed = np.where(np.arange(counts.shape[1]) < len(self.given), counts, strengths)
+        terms = Terms(texts)
+        n_listed = terms.per_text(terms.count(terms.listed_in(list(self.lexicons.values()))))
         matches = (pc.match_substring_regex(texts, pattern) for pattern in self.patterns.values())
-        votes = [n_listed > 0.5, n_listed > 1.5, *(found.fill_null(False) for found in matches)]
+        votes = [n_listed > 0, n_listed > 1, *(found.fill_null(False) for found in matches)]
         return np.column_stack(votes).astype(np.int8)
 
 
 @dataclass(frozen=True)
 class Features:
-    """What the classifier sees: each of `terms`, and whether a text has one or two of a pool.
+    """What the classifier sees of a passage: its `terms`, and if it has one or two of a pool.
 
-    The pools are all `given` words together and each `induced` lexicon. Through them, a rare word
-    shares what is learned about its kind. No amount of padding dilutes a given word.
+    The `pools` are all given words together, and the other words of each induced lexicon. Through
+    them, a rare word shares what is learned about its kind.
     """
 
-    terms: np.ndarray
-    given: np.ndarray
-    induced: Sequence[np.ndarray]
+    terms: TermSet
+    pools: Sequence[TermSet]
+    chance_words: int
 
     def __len__(self) -> int:
-        return len(self.terms) + 2 * (1 + len(self.induced))
+        return len(self.terms) + 2 * len(self.pools)
+
+    def of(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a passage and a feature that it has."""
+        passage, term = terms.among(self.terms)
+        listed = terms.listed_in(self.pools)
+        listed[listed[:, 0], 1:] = False
+        counts = terms.count(listed)
+        user, pool = np.nonzero(np.hstack([counts > 0, counts > 1]))
+        return np.append(passage, user), np.append(term, len(self.terms) + pool)
 
-    def of(self, terms: Terms) -> list[np.ndarray]:
-        """Sparse entries (text, feature, value), in the order of the texts."""
-        text, term, strength = terms.among(self.terms)
-        strength[np.isin(self.terms, self.given)[term]] = 1
-        counts, strengths = terms.count_listed([self.given, *self.induced])
-        totals = np.column_stack([counts[:, 0], strengths[:, 1:]])
-        pools = np.column_stack([totals, totals - 1]).clip(0, 1)
-        user, pool = np.nonzero(pools)
-        text, feature = np.append(text, user), np.append(term, len(self.terms) + pool)
-        value, order = np.append(strength, pools[user, pool]), np.argsort(text, kind="stable")
-        return [column[order] for column in (text, feature, value.astype(np.float32))]
+    def length_offsets(self, terms: Terms) -> np.ndarray:
+        """What each text's log odds lose because more passages hold more chance findings."""
+        return -np.log1p(terms.lengths / self.chance_words)
 
 
 @dataclass(frozen=True)
@@ -125,15 +126,16 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `score`, the chance of being toxic, which depends on `text` alone.
 
-        Every row is scored by its whole text, however long, and a null text like an empty one. So
+        Every passage of every row is scored, however long the text, and null counts as empty. So
         equal texts tie, whatever their ids. Other columns stay; an empty table gives an empty one.
         """
         return docs.withColumn("score", per_text(self._probabilities, "double", _VALID_TEXT))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        text, feature, value = self.features.of(Terms(texts))
-        margins = np.bincount(text, self.weights[feature] * value, len(texts))
-        return pa.array(sigmoid(self.intercept + margins))
+        terms = Terms(texts)
+        passage, feature = self.features.of(terms)
+        worst = terms.per_text(np.bincount(passage, self.weights[feature], terms.passages[-1]))
+        return pa.array(sigmoid(self.intercept + worst + self.features.length_offsets(terms)))
 
 
 def fit_toxicity_model(
@@ -142,41 +144,47 @@ def fit_toxicity_model(
     column: str = "toxic",
     lexicons: Mapping[str, Sequence[str]] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
-    max_terms: int = 4096,
+    unlabelled_weight: float = 1.0,
+    chance_words: int = 5000,
     max_examples: int = 100_000,
 ) -> ToxicityModel:
     """Learn from all `docs` (doc_id, text); `labels` (doc_id, `column`) may mark some 0 or 1.
 
-    Votes and term counts cover every document. The classifier has the `max_terms` terms that occur
-    in the most toxic texts, of those that mostly do. Texts with equal features are one weighted
-    example, and where there are more than `max_examples`, a random sample of that size is fitted.
+    Votes and term counts cover every document, and every term that occurs mostly in toxic texts
+    becomes a feature, however many there are. In the label model, a text without a label counts as
+    `unlabelled_weight` labelled ones; lower it if voters also fire together for other reasons than
+    toxicity. A text's odds are those of its worst passage, divided by 1 + words / `chance_words`.
+
+    The classifier learns from each text's passage with the most features. Texts that agree in those
+    are one weighted example, and it is fitted on a random sample of at most `max_examples`.
 
     Null ids and marks teach nothing, several marks of an id are averaged, and repeated documents
-    each count. Without any document every score is 0.5.
+    each count. Without any document there is no evidence, and an empty text scores 0.5.
     """
     texts = docs.selectExpr("doc_id", f"{_VALID_TEXT} AS text")
     if labels is None:
         marked = texts.withColumn("label", F.lit(None).cast("double"))
     else:
         marked = label_lookup(labels, column).join(texts)
-    given = {name: _terms_of(words).words for name, words in lexicons.items()}
-    induced = _induce_lexicons(_without_copies(marked.where("label IS NOT NULL")), max_terms)
-    voters = Voters(given, induced, patterns)
-    if not 0 < len(voters.names) < 64:
-        raise ValueError("There must be between 1 and 63 voters.")
-    label_model = _fit_label_model(marked, voters)
-
-    def posterior(batch: pa.RecordBatch, terms: Terms) -> np.ndarray:
-        inferred = label_model.posterior(voters.votes(batch["text"], terms))
-        return np.asarray(pc.coalesce(batch["label"], inferred))
-
-    (n_bytes,) = one_row(texts, _N_BYTES)
-    terms, _, _ = telling_terms(marked, posterior, n_bytes, _LEAST_PRECISION, max_terms)
-    # A given word counts as just that, or its stems would take a share of its weight.
     known = _terms_of(chain(*lexicons.values()))
-    terms, *pools = (np.setdiff1d(own, known.forms) for own in (terms, *induced.values()))
-    features = Features(np.unique(np.concatenate([terms, known.words, *pools])), known.words, pools)
-    examples = _sample_examples(marked, posterior, features, max_examples)
+    # A given word counts as just that, or its stems would take a share of its weight.
+    known_stems, known_words = (
+        docs.sparkSession.createDataFrame(pa.table({"term": terms.ravel()}))
+        for terms in (known.forms[1:], known.words)
+    )
+    with Workspace(docs.sparkSession) as work:
+        witnesses = _without_copies(marked.where("label IS NOT NULL"))
+        induced = _induce_lexicons(work, witnesses, known_stems)
+        given = {name: TermSet.of(_terms_of(words).words) for name, words in lexicons.items()}
+        voters = Voters(given | induced, patterns)
+        voted = work.stage(_vote(marked, voters))
+        label_model = _fit_label_model(voted, len(voters.names), unlabelled_weight)
+        taught = _with_posteriors(marked, voted, label_model)
+        (n_bytes,) = one_row(voted, "coalesce(sum(n_bytes), 0)")
+        telling = telling_terms(taught, n_bytes, _LEAST_PRECISION).select("term")
+        terms = TermSet.of_table(telling.join(known_stems, "term", "left_anti").union(known_words))
+        features = Features(terms, [TermSet.of(known.words), *induced.values()], chance_words)
+        examples = _sample_examples(taught, features, max_examples)
     return ToxicityModel(voters, label_model, features, *fit_logistic(examples, len(features)))
 
 
@@ -184,32 +192,6 @@ def _terms_of(words: Iterable[str]) -> Terms:
     return Terms(pa.array([" ".join(words)]))
 
 
-def _sample_examples(
-    rows: DataFrame, labels_of: Labeller, features: Features, most: int
-) -> Examples:
-    """A priority sample (Duffield, Lund and Thorup, 2007), whose weights keep sums unbiased."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, limit=LARGE_BATCH_BYTES):
-            terms = Terms(batch["text"])
-            text, *entries = features.of(terms)
-            lists = (as_lists(own, np.bincount(text, minlength=len(batch))) for own in entries)
-            yield pa.record_batch([*lists, labels_of(batch, terms)], ["used", "values", "label"])
-
-    described = rows.mapInArrow(describe, "used array<long>, values array<float>, label double")
-    groups = described.groupBy("used", "values").agg(
-        F.count("*").alias("n"), F.round(F.avg("label"), 9).alias("share")
-    )
-    priority = F.expr("n / ((shiftrightunsigned(xxhash64(used, `values`), 11) + 1) / pow(2, 53))")
-    drawn = groups.withColumn("priority", priority).orderBy(F.desc("priority")).limit(most + 1)
-    drawn = drawn.toArrow()
-    least_weight = drawn["priority"][most].as_py() if len(drawn) > most else 0.0
-    drawn = drawn.slice(0, most)
-    (feature, lengths), (value, _) = flatten(drawn["used"]), flatten(drawn["values"])
-    n = np.maximum(numbers(drawn["n"]), least_weight)
-    return Examples(owners(lengths), feature, value, n, n * np.asarray(drawn["share"]))
-
-
 def _without_copies(labelled: DataFrame) -> DataFrame:
     """The texts that share no MinHash with one of a lower id, so that copies are one witness.
 
@@ -235,33 +217,99 @@ def _min_hashes(texts: pa.Array) -> pa.Array:
     return as_lists(np.column_stack(least).ravel(), (counts > 0) * _SIGNATURE_HASHES)
 
 
-def _induce_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, np.ndarray]:
+def _induce_lexicons(work: Workspace, labelled: DataFrame, never: DataFrame) -> dict[str, TermSet]:
     """The terms that go with the toxic label, once for each accepted share of false discoveries."""
     n_bytes, rate = one_row(labelled, _N_BYTES, "coalesce(avg(label), 0)")
     if not 0 < rate < 1:
         return {}
-    terms, toxic, n = telling_terms(
-        labelled, lambda batch, _: np.asarray(batch["label"]), n_bytes, _LEAST_PRECISION, max_terms
+    rows = labelled.selectExpr("text", "1.0D AS n", "label AS positive")
+    counted = telling_terms(rows, n_bytes, _LEAST_PRECISION).join(never, "term", "left_anti")
+    # How much likelier a term's labels are at its own rate than at that of all texts, as a log.
+    surprise = " + ".join(
+        f"ifnull({count} * ln({count} / n / {expected}), 0)"
+        for count, expected in (("positive", rate), ("(n - positive)", 1 - rate))
     )
-    precision = np.minimum(toxic / n, 1 - 1e-12)
-    surprise = toxic * np.log(precision / rate) + (n - toxic) * np.log((1 - precision) / (1 - rate))
-    order = np.argsort(-surprise, kind="stable")
+    # There are at most 10,001 grades, so their counts can be collected whatever the terms number.
+    graded = work.stage(counted.selectExpr("term", f"round(least({surprise}, 100), 2) AS grade"))
+    histogram = graded.groupBy("grade").count().toArrow().sort_by([("grade", "descending")])
+    grades, counts = map(np.asarray, histogram.columns)
     # Most candidates are terms of two texts that are both toxic by chance, which tells how many
     # terms were in the running. The rest is the procedure of Benjamini and Hochberg (1995).
-    by_chance = len(terms) / rate**2 * np.exp(-surprise[order]) / np.arange(1, len(terms) + 1)
-    false_share = np.minimum.accumulate(by_chance[::-1])[::-1]
-    return {name: terms[order[false_share <= most]] for name, most in _FALSE_DISCOVERIES.items()}
+    false_share = counts.sum() / rate**2 * np.exp(-grades) / counts.cumsum()
+    bars = (grades[false_share <= most].min(initial=np.inf) for most in _FALSE_DISCOVERIES.values())
+    lexicons = (TermSet.of_table(graded.where(F.col("grade") >= float(bar))) for bar in bars)
+    return dict(zip(_FALSE_DISCOVERIES, lexicons, strict=True))
 
 
-def _fit_label_model(marked: DataFrame, voters: Voters) -> LabelModel:
-    """Count the patterns of votes. Their number depends on the voters and not on the corpus."""
-    bits = np.arange(len(voters.names))
+def _vote(marked: DataFrame, voters: Voters) -> DataFrame:
+    """Each row's `votes` as bits, its label and size, and its text if the votes will label it."""
+    if not 0 < len(voters.names) < 64:
+        raise ValueError("There must be between 1 and 63 voters.")
+    bits = 1 << np.arange(len(voters.names))
+    voted = marked.withColumn("votes", per_text(lambda x: pa.array(voters.votes(x) @ bits), "long"))
+    suspect = "if(votes != 0 AND label IS NULL, text, NULL) AS text"
+    return voted.selectExpr("votes", "label", "octet_length(text) AS n_bytes", suspect)
 
-    def vote(texts: pa.Array) -> pa.Array:
-        return pa.array(voters.votes(texts, Terms(texts)) @ (1 << bits))
 
-    voted = marked.select(per_text(vote, "long").alias("votes"), "label").groupBy("votes")
-    counts = voted.agg(F.count("*"), F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0)))
-    patterns, n, n_labelled, n_positive = map(np.asarray, counts.toArrow().sort_by("votes").columns)
+def _fit_label_model(voted: DataFrame, n_voters: int, unlabelled_weight: float) -> LabelModel:
+    """Count the patterns of votes. Their number depends on the voters and not on the corpus."""
+    sums = F.count("*"), F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))
+    counts = voted.groupBy("votes").agg(*sums).toArrow().sort_by("votes")
+    patterns, n, n_labelled, n_positive = map(np.asarray, counts.columns)
     by_label = np.stack([n_labelled - n_positive, n_positive])
-    return LabelModel.fit(patterns[:, None] >> bits & 1, n - n_labelled, by_label)
+    votes = _unpacked(patterns, n_voters)
+    return LabelModel.fit(votes, unlabelled_weight * (n - n_labelled), by_label)
+
+
+def _unpacked(votes: np.ndarray, n_voters: int) -> np.ndarray:
+    return votes[:, None] >> np.arange(n_voters) & 1
+
+
+def _with_posteriors(marked: DataFrame, voted: DataFrame, model: LabelModel) -> DataFrame:
+    """Rows (text, n, positive) that add up, per text, to 1 and to its label or its posterior.
+
+    Every text comes once as if no voter had fired on it. The few on which one did come again with
+    the difference. So no text is voted on twice, and none is shuffled to meet its votes.
+    """
+
+    def posterior(votes: pa.Array) -> pa.Array:
+        return pa.array(model.posterior(_unpacked(numbers(votes), len(model.parents))))
+
+    if_silent = F.lit(posterior(pa.array([0]))[0].as_py())
+    everything = marked.select("text", F.lit(1.0), F.coalesce("label", if_silent))
+    difference = F.arrow_udf(posterior, "double")("votes") - if_silent
+    suspects = voted.where("text IS NOT NULL").select("text", F.lit(0.0), difference)
+    return everything.union(suspects).toDF("text", "n", "positive")
+
+
+def _sample_examples(taught: DataFrame, features: Features, most: int) -> Examples:
+    """A priority sample (Duffield, Lund and Thorup, 2007), whose weights keep sums unbiased."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, limit=LARGE_BATCH_BYTES):
+            terms = Terms(batch["text"])
+            used, offset = _fullest_passages(terms, features), features.length_offsets(terms)
+            columns = [used, offset.round(1), batch["n"], batch["positive"]]
+            yield pa.record_batch(columns, ["used", "offset", "n", "positive"])
+
+    schema = "used array<long>, offset double, n double, positive double"
+    groups = taught.mapInArrow(describe, schema).groupBy("used", "offset")
+    groups = groups.agg(F.sum("n").alias("n"), F.expr("round(sum(positive) / sum(n), 9) AS share"))
+    priority = F.expr("n / ((shiftrightunsigned(xxhash64(used, offset), 11) + 1) / pow(2, 53))")
+    drawn = groups.withColumn("priority", priority).orderBy(F.desc("priority")).limit(most + 1)
+    drawn = drawn.toArrow()
+    least_weight = drawn["priority"][most].as_py() if len(drawn) > most else 0.0
+    drawn = drawn.slice(0, most)
+    (feature, lengths), n = flatten(drawn["used"]), np.maximum(drawn["n"], least_weight)
+    offset, share = np.asarray(drawn["offset"]), np.asarray(drawn["share"])
+    return Examples(owners(lengths), feature, offset, n, n * share)
+
+
+def _fullest_passages(terms: Terms, features: Features) -> pa.ListArray:
+    """For each text, the sorted features of the first of its passages that has the most."""
+    passage, feature = features.of(terms)
+    text = owners(np.diff(terms.passages))
+    fullest = np.lexsort((-np.bincount(passage, minlength=len(text)), text))[terms.passages[:-1]]
+    chosen = fullest[text[passage]] == passage
+    text, feature = text[passage[chosen]], feature[chosen]
+    return as_lists(feature[np.lexsort((feature, text))], np.bincount(text, minlength=len(fullest)))

@@ -1,12 +1,18 @@
 """Weak supervision on made-up texts, into which words of abuse are put for the tests."""
 
 import random
+import re
+import string
+from itertools import chain, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelfit.llm.label_model import LabelModel
-from reelfit.llm.toxicity import fit_toxicity_model
+from reelfit.llm.logistic import L1_PENALTY, L2_PENALTY, Examples, fit_logistic
+from reelfit.llm.terms import PASSAGE_WORDS, Terms, TermSet
+from reelfit.llm.toxicity import LEXICONS, PATTERNS, fit_toxicity_model
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, with_columns_named
 from tests.support import bag, frame
 
@@ -56,6 +62,77 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert flags_of(model, spark, [clean, f"{clean} stupid idiot"]).tolist() == [False, True]
 
 
+@pytest.mark.parametrize("n_before", [0, 1475, 3000])
+def test_harmless_text_around_a_learned_insult_does_not_hide_it(spark, model, n_before):
+    texts, toxic = corpus(INVENTED, n_insults=2)
+    padding = prose(random.Random(3), 3000).split()
+    padded = [" ".join([*padding[:n_before], text, *padding[n_before:]]) for text in texts[600:]]
+    assert (flags_of(model, spark, padded) == toxic[600:]).all()
+
+
+def test_thousands_of_words_are_all_learned_from_a_sample_of_examples(spark):
+    rng = random.Random(4)
+    abuse = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(3000)]
+    texts = [f"{prose(rng, 6)} {word}" for word in abuse for _ in range(8)]
+    texts += [prose(rng, 7) for _ in range(2 * len(texts))]
+    labels = frame(spark, ((at, int(3 * at < len(texts))) for at in range(len(texts))), LABELS)
+    learned = fit_toxicity_model(documents(spark, texts), labels, max_examples=1000)
+    assert len(learned.features.terms) > 4 * len(abuse)
+    assert flags_of(learned, spark, [f"{word} {prose(rng, 20)}" for word in abuse]).all()
+    assert flags_of(learned, spark, [prose(rng, 20) for _ in range(1000)]).mean() <= 0.002
+
+
+def test_votes_equal_those_of_reading_each_text(model):
+    texts, _ = corpus([*LISTED, "YOU ARE SO ", "f**k", "what?!?"], n_insults=3)
+    far_apart = [f"idiot {'so ' * n} moron" for n in (PASSAGE_WORDS - 2, PASSAGE_WORDS - 1)]
+    texts, half = [*texts[:300], *far_apart, *ODD_TEXTS], PASSAGE_WORDS // 2
+    votes = dict(zip(model.voters.names, model.voters.votes(pa.array(texts)).T, strict=True))
+    for at, text in enumerate(text or "" for text in texts):
+        words = re.findall(r"\w+", text.lower())
+        passages = [{*words[start : start + 2 * half]} for start in range(0, len(words) + 1, half)]
+        for name, lexicon in LEXICONS.items():
+            most = max(len(passage & {*lexicon}) for passage in passages)
+            assert (votes[name][at], votes[f"{name}_twice"][at]) == (most > 0, most > 1)
+        for name, pattern in PATTERNS.items():
+            assert votes[name][at] == bool(re.search(pattern, text))
+    assert votes["insults_twice"][300:302].tolist() == [1, 0]
+
+
+def test_posteriors_follow_from_the_rates_by_the_rule_of_bayes():
+    rng, votes = np.random.default_rng(2), np.array(list(product([0, 1], repeat=4)))
+    counts = rng.integers(100, size=16) * np.where(votes[:, 0] == votes[:, 1], 50, 1)
+    fitted = LabelModel.fit(votes, counts, rng.integers(9, size=(2, 16)))
+    joint = np.tile([[1 - fitted.prior], [fitted.prior]], len(votes))
+    for label, (at, own), voter in product(range(2), enumerate(votes), range(4)):
+        rate = fitted.rates[label, voter, own[fitted.parents[voter]]]
+        joint[label, at] *= rate if own[voter] else 1 - rate
+    assert joint.sum() == pytest.approx(1)
+    assert fitted.posterior(votes) == pytest.approx(joint[1] / joint.sum(axis=0))
+
+
+def test_the_classifier_is_the_optimum_of_its_loss():
+    rng = np.random.default_rng(3)
+    has, n, offset = rng.random((500, 40)) < 0.1, rng.integers(1, 50, 500), -rng.random(500)
+    positive = n / (1 + np.exp(1 - has @ rng.normal(size=40)))
+    weights, intercept = fit_logistic(Examples(*np.nonzero(has), offset, n, positive), 41)
+    errors = n / (1 + np.exp(-intercept - offset - has @ weights[:40])) - positive
+    slopes = np.append(errors @ has, 0) + L1_PENALTY + L2_PENALTY * weights
+    assert 10 < (weights > 0).sum() < 30 and weights.min() == 0
+    assert slopes[weights > 0] == pytest.approx(0, abs=1e-3)
+    assert (slopes[weights == 0] > 0).all()
+    assert errors.sum() + 1 / (1 + np.exp(-intercept)) == pytest.approx(0.5, abs=1e-3)
+
+
+def test_a_term_set_has_all_of_a_million_terms_and_hardly_any_other(spark):
+    members, others = np.random.default_rng(4).integers(1 << 63, size=(2, 1_000_000))
+    terms = TermSet.of(members)
+    assert len(terms.find(members)[0]) == len(members)
+    assert len(terms.find(np.append(others, -1))[0]) < 30
+    words = Terms(pa.array([" ".join(chain(*LEXICONS.values()))])).words
+    in_spark = TermSet.of_table(spark.createDataFrame(pa.table({"term": words})))
+    assert np.array_equal(in_spark.masks, TermSet.of(words).masks)
+
+
 def test_every_row_is_scored_by_its_text_alone(spark, model):
     rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in ODD_TEXTS]
     scored = model.score(with_columns_named(frame(spark, rows, DOCUMENTS), "score"))
@@ -64,9 +141,10 @@ def test_every_row_is_scored_by_its_text_alone(spark, model):
     assert all(0 < score < 0.5 for _, score in per_text)
 
 
-def test_without_documents_every_score_is_a_half(spark):
+def test_without_documents_there_is_no_evidence(spark):
     untaught = fit_toxicity_model(documents(spark, []), frame(spark, [], LABELS))
-    assert bag(untaught.score(documents(spark, ["idiot", None])), "score") == {(0.5,): 2}
+    scores = untaught.score(documents(spark, ["idiot", None])).toPandas().score
+    assert scores.tolist() == pytest.approx([0.5, 0.5], abs=1e-4)
     assert untaught.score(documents(spark, [])).isEmpty()
 
 
