@@ -9,9 +9,7 @@ import base64
 import hashlib
 import io
 import json
-import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelfit.llm.markup import Element, decode_references, parse, text_of, title_of
+from reelfit.llm.payloads import PlainText
 from reelfit.llm.warc import Record, digest, field, in_batches, read_fields
 
 _COLUMNS = (
@@ -28,14 +26,13 @@ _COLUMNS = (
     "source_intact boolean, content_length long, record binary, error string"
 )
 
-_CHARSET = re.compile(rb"""charset\s*=\s*["']?\s*([\w.:-]+)""", re.IGNORECASE)
-_CHARSET_WITHIN_BYTES = 1024
 
-# Inflating stops here and the record says so, as a small response may inflate to any size.
-_MOST_INFLATED_BYTES = 256 << 20
-
-
-def derive_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def derive_records(
+    records: DataFrame,
+    keep: tuple[str, ...] = (),
+    segment_bytes: int = 16 << 20,
+    max_payload_bytes: int | None = None,
+) -> DataFrame:
     """For each response in the column `record`, a `metadata` row and a `conversion` row.
 
     The metadata block is JSON with all WARC and HTTP headers of the response in their order, its
@@ -44,11 +41,18 @@ def derive_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     `record`, a row shows its chief header fields, the response's digests, `source_intact` (whether
     the digests that the response states are true), and the columns named in `keep`.
 
+    A payload of any length is converted whole, as a stream. Text beyond `segment_bytes` goes on in
+    `continuation` records, whose blocks follow each other byte by byte. `max_payload_bytes` is off
+    by default; set it to stop at that many inflated bytes where servers may send compression bombs.
+
     Records of other types yield nothing. A null or damaged record yields one row with just an
-    `error`, and a payload that cannot be decoded a metadata row with one. An empty payload gives an
-    empty text, and repeated responses give the same rows again. A kept column gives way to a new
-    one of its name, and an empty table gives an empty one.
+    `error`. A payload that is damaged or stopped has an `error` in its metadata row, and any text
+    before that point is converted and marked WARC-Truncated. An empty payload gives an empty text,
+    and repeated responses give the same rows again. A kept column gives way to a new one of its
+    name, and an empty table gives an empty one.
     """
+    if segment_bytes < 1:
+        raise ValueError("A segment must hold at least one byte.")
     carried = F.struct(*keep, F.lit(0).alias("_filler")).alias("_kept")
     sources = records.select(F.col("record").cast("binary"), carried)
     own = StructType.fromDDL(_COLUMNS)
@@ -59,7 +63,7 @@ def derive_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             rows = (
                 row | {"_source": source}
                 for source, record in enumerate(batch["record"])
-                for row in _derivatives(record.as_py())
+                for row in _derivatives(record.as_py(), segment_bytes, max_payload_bytes)
             )
             for derived in in_batches(rows, schema):
                 kept = batch["_kept"].take(derived["_source"])
@@ -70,7 +74,7 @@ def derive_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return derived.select(*kept, *own.names)
 
 
-def _derivatives(raw: bytes | None) -> list[dict]:
+def _derivatives(raw: bytes | None, segment_bytes: int, max_bytes: int | None) -> Iterable[dict]:
     try:
         source = Record.read(io.BytesIO(raw or b""))
     except ValueError as damage:
@@ -79,7 +83,10 @@ def _derivatives(raw: bytes | None) -> list[dict]:
         return [{"error": "no record"}]
     if (source.get("WARC-Type") or "").lower() != "response":
         return []
+    return _of_response(source, segment_bytes, max_bytes)
+
 
+def _of_response(source: Record, segment_bytes: int, max_bytes: int | None) -> Iterator[dict]:
     stream = io.BytesIO(source.block)
     is_http = source.block.startswith(b"HTTP/")
     status = stream.readline().decode("latin-1").strip() if is_http else None
@@ -100,17 +107,12 @@ def _derivatives(raw: bytes | None) -> list[dict]:
         ("WARC-Refers-To", about["refers_to"]),
         ("WARC-Warcinfo-ID", source.get("WARC-Warcinfo-ID")),
     ]
-    try:
-        content_type = field(headers, "Content-Type") if is_http else source.get("Content-Type")
-        (text, page), error = _content(_entity(payload, headers), content_type or "text/html"), None
-    except (ValueError, zlib.error) as damage:
-        (text, page), error = (None, {}), str(damage)
-
-    derived = []
-    if text is not None:
-        plain = [*links, ("Content-Type", "text/plain; charset=utf-8")]
-        derived.append(Record.build("conversion", plain, text.encode(errors="replace")))
-        links.append(("WARC-Concurrent-To", derived[0].get("WARC-Record-ID")))
+    content_type = field(headers, "Content-Type") if is_http else source.get("Content-Type")
+    text = PlainText(payload, headers, content_type or "text/html", max_bytes)
+    conversion_id = None
+    for record in _text_records(text, links, segment_bytes):
+        yield (row := about | _summary(record) | {"error": text.error})
+        conversion_id = conversion_id or row["record_id"]
     description = {
         "warc_headers": source.fields,
         "http_status": status,
@@ -119,9 +121,40 @@ def _derivatives(raw: bytes | None) -> list[dict]:
         "payload_digest": about["source_payload_digest"],
         "payload_length": len(payload),
     }
-    block = json.dumps(description | page).encode()
-    metadata = Record.build("metadata", [*links, ("Content-Type", "application/json")], block)
-    return [about | _summary(record) | {"error": error} for record in (metadata, *derived)]
+    links += [("WARC-Concurrent-To", conversion_id), ("Content-Type", "application/json")]
+    metadata = Record.build("metadata", links, json.dumps(description | text.page).encode())
+    yield about | _summary(metadata) | {"error": text.error}
+
+
+def _text_records(
+    text: PlainText, links: list[tuple[str, str | None]], segment_bytes: int
+) -> Iterator[Record]:
+    """A conversion record, and continuation records for what does not fit in it."""
+    origin, total = None, 0
+    for number, (block, is_last) in enumerate(_segments(text, segment_bytes), start=1):
+        if not (total := total + len(block)) and (text.error or not text.is_text):
+            return
+        fields = [
+            *links,
+            ("Content-Type", None if origin else "text/plain; charset=utf-8"),
+            ("WARC-Truncated", "unspecified" if is_last and text.error else None),
+        ]
+        if origin or not is_last:
+            fields += [("WARC-Segment-Origin-ID", origin), ("WARC-Segment-Number", str(number))]
+            fields += [("WARC-Segment-Total-Length", str(total) if is_last else None)]
+        yield (record := Record.build("continuation" if origin else "conversion", fields, block))
+        origin = origin or record.get("WARC-Record-ID")
+
+
+def _segments(pieces: Iterable[bytes], size: int) -> Iterator[tuple[bytes, bool]]:
+    """The same bytes in segments of this size and a rest, each with whether it is the last."""
+    pending = bytearray()
+    for piece in pieces:
+        pending += piece
+        while len(pending) > size:
+            yield bytes(pending[:size]), False
+            del pending[:size]
+    yield bytes(pending), True
 
 
 def _summary(record: Record) -> dict:
@@ -143,47 +176,3 @@ def _agrees(stated: str | None, content: bytes) -> bool:
     actual = hashlib.new(algorithm, content).digest()
     forms = (actual.hex().upper(), base64.b32encode(actual).decode().rstrip("="))
     return value.upper().rstrip("=") in forms
-
-
-def _entity(payload: bytes, headers: tuple[tuple[str, str], ...]) -> bytes:
-    """The payload without the chunking and the compression of its transfer."""
-    if "chunked" in (field(headers, "Transfer-Encoding") or "").lower() and payload:
-        stream, chunks = io.BytesIO(payload), []
-        while (size := int(stream.readline().partition(b";")[0].strip() or b"0", 16)) > 0:
-            chunks.append(stream.read(min(size, len(payload))))
-            stream.readline()
-        payload = b"".join(chunks)
-    encoding = (field(headers, "Content-Encoding") or "identity").lower()
-    if encoding == "identity" or not payload:
-        return payload
-    if encoding not in ("gzip", "x-gzip", "deflate"):
-        raise ValueError(f"unsupported content encoding {encoding}")
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    payload = inflater.decompress(payload, _MOST_INFLATED_BYTES)
-    if not inflater.eof:
-        raise ValueError("the compressed payload is cut off or inflates beyond the limit")
-    return payload
-
-
-def _content(entity: bytes, content_type: str) -> tuple[str | None, dict]:
-    """The plain text of a payload, if it has one, and what the metadata says about a page."""
-    media_type = content_type.partition(";")[0].strip().lower()
-    is_html = media_type in ("text/html", "application/xhtml+xml")
-    if not is_html and not media_type.startswith("text/"):
-        return None, {}
-    opening = entity[:_CHARSET_WITHIN_BYTES] if is_html else b""
-    declared = _CHARSET.search(content_type.encode() + b" " + opening)
-    try:
-        text = entity.decode(declared[1].decode() if declared else "utf-8-sig", errors="replace")
-    except (LookupError, UnicodeError):
-        text = entity.decode("utf-8-sig", errors="replace")
-    if not is_html:
-        return text, {}
-    elements = parse(text)
-    links = [link for element in elements if element.tag == "a" and (link := _link(element))]
-    return text_of(elements[0]), {"title": title_of(text), "links": links}
-
-
-def _link(anchor: Element) -> dict | None:
-    target = anchor.attributes().get("href")
-    return {"url": decode_references(target), "text": text_of(anchor)} if target else None

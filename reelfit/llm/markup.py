@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterable, Iterator
 
 # Elements that begin a new block of text.
 BLOCK_TAGS = frozenset(
@@ -54,8 +54,10 @@ class Element:
 
     def attributes(self) -> dict[str, str]:
         """The element's attributes by their names in lower case."""
-        found = _ATTRIBUTE.findall(self._attributes) if self._attributes else ()
-        return {name.lower(): "".join(value) for name, *value in found}
+        if isinstance(self._attributes, str):
+            found = _ATTRIBUTE.findall(self._attributes) if self._attributes else ()
+            self._attributes = {name.lower(): "".join(value) for name, *value in found}
+        return self._attributes
 
 
 def parse(page: str | None) -> list[Element]:
@@ -100,6 +102,30 @@ def parse(page: str | None) -> list[Element]:
     return elements
 
 
+def cut_between_blocks(chunks: Iterable[str]) -> Iterator[str]:
+    """A page that arrives in chunks, as parts of about that size that can be parsed one by one."""
+    pending, n_uncut = "", 0
+    for chunk in filter(None, chunks):
+        # A block that is longer than a chunk is searched again only when it has doubled.
+        if len(pending) > 2 * n_uncut:
+            cut = _last_block_start(pending)
+            yield pending[:cut]
+            pending, n_uncut = pending[cut:], len(pending) - cut
+        pending += chunk
+    yield pending
+
+
+def _last_block_start(page: str) -> int:
+    start, n_unseen = 0, 0
+    for found in _MARKUP.finditer(page):
+        _, is_end, tag, attributes = found.groups("")
+        if (tag := tag.lower()) in _UNSEEN_TAGS and not attributes.endswith("/"):
+            n_unseen = max(n_unseen + (-1 if is_end else 1), 0)
+        elif tag in BLOCK_TAGS and not is_end and not n_unseen:
+            start = found.start()
+    return start
+
+
 def text_of(root: Element, without: Container[Element] = ()) -> str:
     """The blocks of text under `root`, a line each, with runs of white space as one space."""
     lines = "".join(_pieces(root, without)).split("\0")

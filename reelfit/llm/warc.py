@@ -1,21 +1,17 @@
-"""WARC records (ISO 28500) as DataFrame rows, and WARC files that Spark writes and reads.
+"""WARC records (ISO 28500) as DataFrame rows.
 
 A row holds one whole `record` as bytes: version line, header fields, blank line and block.
 """
 
 import base64
-import gzip
 import hashlib
 import io
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _BATCH_BYTES = 8 << 20
 
@@ -54,10 +50,8 @@ class Record:
         while lines[-1].rstrip(b"\r\n"):
             lines.append(stream.readline())
         fields = read_fields(io.BytesIO(b"".join(lines[1:])))
-        length = field(fields, "Content-Length") or ""
-        if not length.isascii() or not length.isdigit() or len(length) > 10:
-            raise ValueError("no valid Content-Length")
-        if len(block := stream.read(int(length))) < int(length):
+        length = block_length(fields)
+        if len(block := stream.read(length)) < length:
             raise ValueError("the block is cut off")
         return cls(b"".join(lines), fields, block)
 
@@ -81,6 +75,14 @@ def field(fields: Iterable[tuple[str, str]], name: str) -> str | None:
     return next((value for own, value in fields if own.lower() == name), None)
 
 
+def block_length(fields: Iterable[tuple[str, str]]) -> int:
+    """The length of a record's block by its fields. Raises ValueError if they give none."""
+    length = field(fields, "Content-Length") or ""
+    if not length.isascii() or not length.isdigit() or len(length) > 10:
+        raise ValueError("no valid Content-Length")
+    return int(length)
+
+
 def read_fields(stream: BinaryIO) -> tuple[tuple[str, str], ...]:
     """Header fields up to a blank line. A line that is no UTF-8 is read as Latin-1."""
     fields: list[tuple[str, str]] = []
@@ -97,26 +99,6 @@ def read_fields(stream: BinaryIO) -> tuple[tuple[str, str], ...]:
     return tuple(fields)
 
 
-def write_warc(records: DataFrame, folder: str) -> None:
-    """Write the column `record` to a new folder, as one gzipped WARC file per partition.
-
-    Null records are left out. Spark's text writer passes the bytes on as they are, and commits the
-    files only once all tasks have succeeded.
-    """
-    content = records.where("record IS NOT NULL").select(F.col("record").cast("string"))
-    content.write.text(folder, compression="gzip", lineSep="\r\n\r\n")
-
-
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of plain or gzipped WARC files of up to 2 GB each: file, position, record, error.
-
-    A damaged file gives the records before the damage and then one row with an `error` instead of
-    a record.
-    """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_files, "file string, position long, record binary, error string")
-
-
 def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Rows in Arrow batches that hold a few megabytes of `record` each."""
     pending, size = [], 0
@@ -128,24 +110,3 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
             pending, size = [], 0
     if pending:
         yield pa.RecordBatch.from_pylist(pending, schema)
-
-
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(
-        {"file": pa.string(), "position": pa.int64(), "record": pa.binary(), "error": pa.string()}
-    )
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            numbered = enumerate(_records_of(content.as_buffer()))
-            yield from in_batches(({"file": path, "position": n} | x for n, x in numbered), schema)
-
-
-def _records_of(content: pa.Buffer) -> Iterator[dict]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        while record := Record.read(stream):
-            yield {"record": record.to_bytes()}
-    except (ValueError, EOFError, OSError, zlib.error) as error:
-        yield {"error": str(error)}

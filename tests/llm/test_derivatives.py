@@ -5,10 +5,16 @@ import gzip
 import hashlib
 import io
 import json
+import zlib
 from collections import Counter
 
+import pytest
+import zstandard
+
 from reelfit.llm.derivatives import derive_records
-from reelfit.llm.warc import Record, read_warc, write_warc
+from reelfit.llm.payloads import CHUNK_BYTES
+from reelfit.llm.warc import Record
+from reelfit.llm.warc_files import read_warc, split_file, write_warc
 from tests.llm.corpora import with_columns_named
 from tests.support import bag, frame
 
@@ -43,6 +49,20 @@ def record_of(row):
     return Record.read(io.BytesIO(row.record))
 
 
+def parsed(content):
+    """The fields and blocks of an archive, read strictly and without the library."""
+    records = []
+    while content:
+        head, _, rest = content.partition(b"\r\n\r\n")
+        version, *lines = head.decode().replace("\r\n ", "").split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        length = int(fields["Content-Length"])
+        assert version in ("WARC/1.0", "WARC/1.1") and rest[length : length + 4] == b"\r\n\r\n"
+        records.append((fields, rest[:length]))
+        content = rest[length + 4 :]
+    return records
+
+
 def test_derivatives_name_their_response_and_keep_its_headers_and_digests(spark):
     raw = response(PAGE, "Content-Type: text/html\r\nVary: a\r\nVary: b")
     source, rows = Record.read(io.BytesIO(raw)), derived(spark, raw)
@@ -73,6 +93,10 @@ def test_payloads_are_decoded_as_their_headers_say(spark):
     chunked = b"5\r\n%b\r\n%x;x=y\r\n%b\r\n0\r\n" % (packed[:5], len(packed[5:]), packed[5:])
     expected = {
         response(chunked, "Transfer-Encoding: chunked\r\nContent-Encoding: gzip"): "packed",
+        response(zlib.compress(b"<p>wrapped"), "Content-Encoding: deflate"): "wrapped",
+        response(zlib.compress(b"<p>raw", wbits=-15), "Content-Encoding: deflate"): "raw",
+        response(zstandard.compress(b"<p>newer"), "Content-Encoding: zstd"): "newer",
+        response(b"41", "Content-Type: text/plain; charset=hex"): "41",
         response(b"caf\xe9", "Content-Type: text/html; charset=ISO-8859-1"): "café",
         response(b"<meta charset=koi8-r>\xc4\xc1"): "да",
         response(b"\xff", "Content-Type: text/html; charset=unheard-of"): "�",
@@ -117,14 +141,108 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark):
     assert derive_records(table_of(spark)).isEmpty()
 
 
+def test_a_payload_that_inflates_to_hundreds_of_megabytes_is_converted_whole(spark):
+    line, n_megabytes = b"x" * 1023 + b"\n", 260
+    headers = "Content-Type: text/plain\r\nContent-Encoding: gzip"
+    huge = response(gzip.compress(line * 1024) * n_megabytes, headers)
+    rows = derive_records(table_of(spark, huge)).drop("record").toPandas()
+    texts = rows[rows.warc_type != "metadata"]
+    assert texts.warc_type.tolist() == ["conversion"] + ["continuation"] * 16
+    assert texts.content_length.sum() == n_megabytes << 20
+    assert set(texts.block_digest) == {sha1(line * 1024 * 16), sha1(line * 1024 * 4)}
+    assert rows.error.isna().all()
+
+
+def test_a_long_page_is_read_in_parts_and_goes_on_in_continuation_records(spark):
+    block = "<li>é &amp; {0}<script>'<p>'</script><svg><p>{1}</svg><!--<p>{1}--><a href=/>link</a>"
+    page = "<title>T</title>" + "".join(block.format(n, "unseen " * 20) for n in range(9000))
+    packed = response(zlib.compress(page.encode()), "Content-Encoding: deflate")
+    rows = derive_records(table_of(spark, packed), segment_bytes=50_001).collect()
+    *segments, (about, description) = (parsed(row.record + b"\r\n\r\n")[0] for row in rows)
+    text = "\n".join(f"é & {n}link" for n in range(9000)).encode()
+    assert len(page) > 3 * CHUNK_BYTES
+    assert b"".join(block for _, block in segments) == text
+    origin, *later = (fields for fields, _ in segments)
+    assert [fields["WARC-Segment-Number"] for fields in (origin, *later)] == ["1", "2", "3"]
+    assert {fields["WARC-Segment-Origin-ID"] for fields in later} == {origin["WARC-Record-ID"]}
+    assert later[-1]["WARC-Segment-Total-Length"] == str(len(text))
+    assert about["WARC-Concurrent-To"] == origin["WARC-Record-ID"]
+    assert (json.loads(description)["title"], len(json.loads(description)["links"])) == ("T", 9000)
+
+
+def test_text_before_a_limit_or_a_cut_is_kept_and_marked(spark):
+    headers, text = "Content-Type: text/plain\r\nContent-Encoding: gzip", b"0123456789" * 10
+    payloads = gzip.compress(text * 9), gzip.compress(text)[:-4], gzip.compress(text)
+    table = table_of(spark, *(response(payload, headers) for payload in payloads))
+    rows = derive_records(table, max_payload_bytes=100).where("warc_type = 'conversion'").collect()
+    found = [(record_of(x).block, record_of(x).get("WARC-Truncated"), bool(x.error)) for x in rows]
+    assert found == [(text, "unspecified", True)] * 2 + [(text, None, False)]
+
+
 def test_files_give_back_their_records(spark, tmp_path):
     records = [response(bytes(range(256)) + b"\r\n\r\nWARC/1.0\r\n" * n) for n in range(5)]
-    write_warc(table_of(spark, *records, None), str(tmp_path / "out"))
+    records.insert(2, response(bytes(17 << 20)))
+    write_warc(table_of(spark, *records, None).coalesce(2), str(tmp_path / "out"))
     read = read_warc(spark, str(tmp_path / "out"))
     assert bag(read, "record", "error") == Counter((record, None) for record in records)
 
 
+def test_another_reader_finds_each_derivative_at_its_offset(spark, tmp_path):
+    pages = [response(f"<p>{'page ' * n}".encode()) for n in range(1, 5)]
+    write_warc(derive_records(table_of(spark, *pages)).coalesce(1), str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("*.warc.gz")
+    records = parsed(gzip.decompress(file.read_bytes()))
+    texts = {x["WARC-Refers-To"]: block for x, block in records if x["WARC-Type"] == "conversion"}
+    sources = (parsed(page + b"\r\n\r\n")[0][0]["WARC-Record-ID"] for page in pages)
+    assert texts == {source: b" ".join([b"page"] * n) for n, source in enumerate(sources, start=1)}
+    assert all(fields["WARC-Block-Digest"] == sha1(block) for fields, block in records)
+    offsets = (row.offset for row in read_warc(spark, str(file)).collect())
+    members = (zlib.decompressobj(31).decompress(file.read_bytes()[at:]) for at in offsets)
+    assert [parsed(member) for member in members] == [[record] for record in records]
+
+
 def test_a_file_that_is_cut_off_gives_the_records_before_the_cut(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(((response(PAGE) + b"\r\n\r\n") * 2)[:-20])
     read = read_warc(spark, str(tmp_path))
     assert bag(read, "position", "error") == {(0, None): 1, (1, "the block is cut off"): 1}
+
+
+# Ways to spoil a record, made up for the tests.
+DAMAGES = {
+    "stray line": lambda record: b"a stray line\r\n",
+    "no version": lambda record: record[3:],
+    "cut head": lambda record: record[:70],
+    "cut block": lambda record: record[:-30],
+    "no length": lambda record: record.replace(b"Content-Length: ", b"Content-Length: x"),
+    "far too long": lambda record: record.replace(b"Content-Length: ", b"Content-Length: 999"),
+    "too short": lambda record: record.replace(b"<h1>", b"<h1>more than the length says"),
+}
+PACKINGS = {
+    "plain": b"".join,
+    "gzipped whole": lambda records: gzip.compress(b"".join(records)),
+    "gzipped apart": lambda records: b"".join(map(gzip.compress, records)),
+}
+RECORDS = [response(PAGE + b"." * n) for n in range(6)]
+
+
+def assert_all_but_the_damage(content, place):
+    rows = list(split_file(content))
+    assert [row.get("record") for row in rows] == [*RECORDS[:place], None, *RECORDS[place:]]
+    assert rows[place]["error"]
+
+
+@pytest.mark.parametrize("packing", PACKINGS)
+@pytest.mark.parametrize("damage", DAMAGES)
+def test_reading_goes_on_after_a_damaged_record(damage, packing):
+    for place in (0, 2, len(RECORDS)):
+        records = [record + b"\r\n\r\n" for record in RECORDS]
+        records.insert(place, DAMAGES[damage](records[0]))
+        assert_all_but_the_damage(PACKINGS[packing](records), place)
+
+
+def test_reading_goes_on_after_a_damaged_gzip_member():
+    members = [gzip.compress(record + b"\r\n\r\n", mtime=0) for record in RECORDS]
+    sound = members[0]
+    for spoilt in (b"no gzip", sound[:60], sound[:-6] + bytes(6), sound[:99] + b"?" + sound[100:]):
+        for place in (0, 2, len(RECORDS)):
+            assert_all_but_the_damage(b"".join([*members[:place], spoilt, *members[place:]]), place)
