@@ -1,242 +1,186 @@
-"""Telling a page's article from what surrounds it, by the markup of that page alone.
+"""Where the article of a page lies, as far as that page alone can tell.
 
-This covers what a site's template cannot reveal: a rotating advert, a reader's comment, or anything
-on a host with a single page.
+The article runs from its headline through the longest body of text near it, and on through the
+blocks that continue that body. A block between those ends stays unless something speaks against it.
 """
 
-import re
 from collections import Counter
-from collections.abc import Collection, Iterator
-
-from reelfit.llm.markup import BLOCK_TAGS, HEADING_TAGS, Element, parse, text_of, title_of
-
-# Elements that an author writes.
-PROSE_TAGS = HEADING_TAGS | set(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td th thead tr "
-    "ul".split()
-)
-_BOX_TAGS = BLOCK_TAGS - PROSE_TAGS | {"td"}
-
-# Tags, ARIA roles and words in classes or ids that mark something around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disqus footer masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply respond share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-# First words of classes that describe a page, such as has-sidebar, and not the element itself.
-_DESCRIBING_NAMES = frozenset("category has is layout no tag with without".split())
-
-_LINK_LIST_TAGS = frozenset("div ol section table td ul".split())
-_LINK_LIST_SHARE = 0.7
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from collections.abc import Collection, Iterator, Sequence
+from itertools import takewhile
+
+from reelfit.llm.furniture import is_furniture, is_header, is_hidden, is_hidden_or_inline_advert
+from reelfit.llm.markup import HEADING_TAGS
+from reelfit.llm.outline import PROSE_TAGS, Block, Outline
+
+_LIST_TAGS = frozenset("ol table td ul".split())
+_TITLE_TAGS = frozenset("h1 h2 h3".split())
+
+# The longest line that is taken for the name or the date of an entry, such as a reader's comment.
+_LONGEST_LABEL = 48
 
 # Each heading or other text between the headline and a candidate for the body counts this much
 # against that candidate's length.
 _COST_OF_DISTANCE = 3
 
 
-class Page:
-    """A page's `elements` in their order, with the `size` of the text under each."""
-
-    def __init__(self, html: str | None) -> None:
-        self.elements, self._title = parse(html), title_of(html or "") or ""
-        self.size: dict[Element, int] = {}
-        self._links: dict[Element, tuple[int, int]] = {}
-        for element in reversed(self.elements):
-            size = n_links = linked = 0
-            for child in element.children:
-                if isinstance(child, str):
-                    size += len(child.strip())
-                else:
-                    size += self.size[child]
-                    n_links += self._links[child][0]
-                    linked += self._links[child][1]
-            self.size[element] = size
-            self._links[element] = (size > 0, size) if element.tag == "a" else (n_links, linked)
-
-    def article(self, template: Collection[Element] = ()) -> tuple[Element, set[Element]]:
-        """An element that holds the article, and those that are no part of it.
-
-        The article runs from its headline to the end of the longest body of text near that. Text in
-        the `template` of the site does not count in finding either.
-        """
-        left_out = self._furniture()
-        own_text = self._own_text(template, left_out)
-        headline = self._headline(own_text)
-        body, masses = _body(own_text, headline)
-        if body is None:
-            articles = (x for x in own_text if x.tag == "article")
-            return max(articles, key=self.size.get, default=self.elements[0]), left_out
+class Page(Outline):
+    """An outline that can point out its article.
+
+    With `markup_rules` it trusts what elements call themselves, such as nav, article or a class of
+    comments. Without, it goes only by where headings, paragraphs and links lie.
+    """
 
-        if marked := next((x for x in _lineage(body) if x.tag == "article"), None):
-            body = marked
+    def __init__(self, html: str | None, markup_rules: bool = True) -> None:
+        super().__init__(html, is_hidden_or_inline_advert if markup_rules else is_hidden)
+        self._markup_rules = markup_rules
+
+    def article(self, deleted: Collection[Block] = ()) -> list[Block]:
+        """The lines of the article, among those that are left when some blocks are `deleted`."""
+        left_out = {*deleted, *self._furniture(self.lines(deleted))}
+        lines = self.lines(left_out)
+        headline = self._headline(lines)
+        body = self._declared("article", headline)
+        if body is None or all(x.tag in HEADING_TAGS for x in lines if body.holds(x)):
+            body = self._body(lines, headline) or body
+        if body is None:
+            return [line for line in lines if headline is None or line.start >= headline.start]
+        if declared := self._declared("article", body):
             # An article within an article is a comment on it.
-            left_out |= {x for x in own_text if x.tag == "article"} - set(_lineage(body))
-        elif twins := self._twins(body):
-            left_out |= set(_after(twins[-1]))
-            body = body.parent
+            within = self.blocks[declared.start + 1 : declared.end]
+            lines = self.lines(left_out | {x for x in within if x.tag == "article"})
+            start, end = min(declared.start, (headline or declared).start), declared.end
         else:
-            left_out |= set(self._trailing_boxes(body, masses, left_out))
-        if headline is None:
-            return body, left_out
-
-        around_headline = set(_lineage(headline))
-        while body not in around_headline:
-            left_out |= set(_after(body))
-            body = body.parent
-        while headline is not body and headline.parent is not marked:
-            left_out |= set(_siblings(headline)) - {headline, *_after(headline)}
-            headline = headline.parent
-        return body, left_out
-
-    def _furniture(self) -> set[Element]:
-        """What is marked as no part of an article, unless it wraps one and most of the page."""
-        page_size = self.size[self.elements[0]] - self._links[self.elements[0]][1]
-        in_article, has_landmark, furniture = set(), set(), set()
-        for element in self.elements:
-            if element.tag in ("article", "main") or element.parent in in_article:
-                in_article.add(element)
-        for element in reversed(self.elements[1:]):
-            (n_links, linked), size = self._links[element], self.size[element]
-            lists_links = (
-                linked > _LINK_LIST_SHARE * size
-                and (element.tag == "div" or (n_links > 1 and element.tag in _LINK_LIST_TAGS))
-                and element not in has_landmark
-            )
-            is_site_header = element not in in_article and _is_header(element)
-            is_marked = size and (lists_links or is_site_header or _is_marked_furniture(element))
-            if is_marked and not (element in has_landmark and 2 * (size - linked) > page_size):
-                furniture.add(element)
-            elif element in has_landmark or element.tag in ("h1", "main"):
-                has_landmark.add(element.parent)
-        return furniture
-
-    def _own_text(
-        self, template: Collection[Element], furniture: Collection[Element]
-    ) -> dict[Element, int]:
-        """The blocks outside the furniture in page order, with the size of their very own text."""
-        own_text, pending = {}, [(self.elements[0], None, False)]
-        while pending:
-            node, block, recurs = pending.pop()
-            if isinstance(node, str):
-                own_text[block] += 0 if recurs else len(node.strip())
-            elif node not in furniture:
-                if node.tag in BLOCK_TAGS:
-                    block, own_text[node], recurs = node, 0, recurs or node in template
-                pending += ((child, block, recurs) for child in reversed(node.children))
-        return own_text
-
-    def _headline(self, own_text: dict[Element, int]) -> Element | None:
-        """The longest heading that the title repeats, or else the longest of the first rank."""
-        headings = [x for x, size in own_text.items() if size and x.tag in HEADING_TAGS]
-        first_rank = [heading for heading in headings if heading.tag == "h1"]
-        titled = [x for x in headings if 3 * own_text[x] > len(self._title) and self._names(x)]
-        return max(titled or first_rank, key=own_text.get, default=None)
-
-    def _names(self, heading: Element) -> bool:
-        return self.size[heading] <= 2 * len(self._title) and text_of(heading) in self._title
-
-    def _twins(self, element: Element) -> list[Element]:
-        """The sections of one kind beside an element, itself included, if there are several."""
-        kind = _kind(element)
-        if element.parent is None or not (element.tag == "section" or kind[1]):
-            return []
-        twins = [x for x in _siblings(element) if self.size[x] and _kind(x) == kind]
-        return twins if len(twins) > 1 else []
-
-    def _trailing_boxes(
-        self, body: Element, masses: Counter[Element], furniture: Collection[Element]
-    ) -> Iterator[Element]:
-        """The boxes after the body's last paragraph that list entries or that end the page."""
-        tags = {child.tag for child in body.children if isinstance(child, Element)}
-        ends_page = body.parent is None and "p" in tags
-        for box in reversed(body.children):
-            if isinstance(box, str) or box in furniture or not self.size[box]:
+            start, end = self._extent(headline, body, left_out)
+        lines = [line for line in lines if start <= line.start < end]
+        # A last heading that has blocks below it is the title of something that was left out.
+        while lines[1:2] and lines[-1].tag in HEADING_TAGS and lines[-1].end < lines[-1].outer.end:
+            lines.pop()
+        return lines
+
+    def _furniture(self, lines: Sequence[Block]) -> Iterator[Block]:
+        """Lists of links and declared furniture, unless they wrap the headline and the page."""
+        page, content_end = self.blocks[0], 0
+        headings = [line for line in lines if line.tag in HEADING_TAGS]
+        headline = self._headline(lines)
+        landmark = headline or min(headings, key=lambda heading: heading.tag, default=page)
+        for block in self.blocks[1:]:
+            if block.tag in ("article", "main"):
+                content_end = max(content_end, block.end)
+            is_list = block.n_links > 1 if block.tag in _LIST_TAGS else block.tag not in PROSE_TAGS
+            if is_list and block.is_links and not (headline and block.holds(headline)):
+                yield block
+            elif self._markup_rules and block.start >= content_end and is_header(block):
+                if not (headline and block.holds(headline) and self._is_titled(headline, True)):
+                    yield block
+            elif self._markup_rules and is_furniture(block):
+                is_most = 2 * (block.size - block.linked) > page.size - page.linked
+                is_wrapper = block.tag == "form" and not headings and len(block.inner) > 1
+                if not (is_most and (is_wrapper or block.holds(landmark))):
+                    yield block
+
+    def _headline(self, lines: Sequence[Block]) -> Block | None:
+        """The longest heading that the title repeats, or else the first h1 that has text below."""
+        if titled := [x for x in lines if x.tag in HEADING_TAGS and self._is_titled(x)]:
+            return max(titled, key=lambda heading: heading.size)
+        below, heading = Counter(), None
+        for line in lines:
+            heading = line if line.tag == "h1" else heading
+            below[heading] += line.size - line.linked
+        below.pop(None, None)
+        most = max(below.values(), default=0)
+        return next((x for x, size in below.items() if 4 * size >= most), None)
+
+    def _is_titled(self, heading: Block, as_its_start: bool = False) -> bool:
+        if as_its_start:
+            return self.title.startswith(heading.text) and self.title != heading.text
+        return 3 * heading.size > len(self.title) and heading.text in self.title
+
+    def _declared(self, tag: str, block: Block | None) -> Block | None:
+        around = block.lineage() if block and self._markup_rules else ()
+        return next((outer for outer in around if outer.tag == tag), None)
+
+    def _body(self, lines: Sequence[Block], headline: Block | None) -> Block | None:
+        """The likeliest box to hold the article's paragraphs."""
+        boxes = [self.blocks[0]]
+        for block in self.blocks[1:]:
+            is_box = block.inner and (block.tag == "td" or block.tag not in PROSE_TAGS)
+            boxes.append(block if is_box or block.tag == "article" else boxes[block.outer.start])
+        masses, distances, distance = Counter(), {}, 0
+        for line in lines[lines.index(headline) + 1 if headline else 0 :]:
+            if line.tag in HEADING_TAGS:
+                distance += bool(masses)
                 continue
-            if box.tag != "div":
-                return
-            parts = [x for x in box.children if isinstance(x, Element) and x.tag in BLOCK_TAGS]
-            if ends_page or (not masses[box] and sum(self.size[part] > 0 for part in parts) > 1):
-                yield box
-
-
-def _body(
-    own_text: dict[Element, int], headline: Element | None
-) -> tuple[Element | None, Counter[Element]]:
-    """The likeliest holder of the article's paragraphs, and how much text each holder has."""
-    masses, distances, distance = Counter(), {}, 0
-    blocks = [block for block, size in own_text.items() if size]
-    if headline is not None:
-        blocks = [x for x in blocks if x is headline.parent] + blocks[blocks.index(headline) + 1 :]
-    for block in blocks:
+            if (box := boxes[line.start]) not in masses:
+                distances[box], distance = distance, distance + 1
+            masses[box] += line.size
+        cost = _COST_OF_DISTANCE if headline else 1 / _COST_OF_DISTANCE
+        return max(masses, key=lambda x: masses[x] / (1 + cost * distances[x]), default=None)
+
+    def _extent(
+        self, headline: Block | None, body: Block, left_out: Collection[Block]
+    ) -> tuple[int, int]:
+        """From which block to which an article runs that no element declares."""
+        story = next(x for x in body.lineage() if x.holds(headline or body))
+        frame = self._declared("main", story) or story
+
+        def reach(edge: Block, blocks: Sequence[Block]) -> list[Block]:
+            """Those of the blocks beside `edge`, from the nearest on, that go on with the text."""
+            entries = _entries(blocks)
+            near = takewhile(lambda x: x not in entries and not self._has_entries(x), blocks)
+            return [x for x in near if x not in left_out and self._continues(x, edge, body, frame)]
+
+        own = [x for x in body.inner if x not in left_out]
+        prose = [x for x in own if x.tag in PROSE_TAGS - HEADING_TAGS and not _entries(x.inner)]
+        if 2 * sum(x.size for x in prose) < sum(x.size for x in own if x.text):
+            prose = [x for x in own if x.text]
+        last = (prose or own or [body])[-1]
+        edges = [x for x in takewhile(frame.holds, last.lineage()) if x.outer]
+        end = max([last.end, *(x.end for edge in edges for x in reach(edge, _following(edge)))])
+        if headline is None:
+            around = (edge for edge in edges if edge.holds(body))
+            before = (x.start for edge in around for x in reach(edge, _preceding(edge)))
+            return min([body.start, *before]), end
+        # A headline may be just the best known of several chapter headings.
+        prelude = list(takewhile(lambda x: x.tag in PROSE_TAGS, _preceding(headline)))
+        chapters = [x for x in prelude[1:] if x.tag == headline.tag and x not in left_out]
+        return (chapters or [headline])[-1].start, end
+
+    def _continues(self, block: Block, edge: Block, body: Block, frame: Block) -> bool:
+        """Whether a block beside `edge`, which has text of the article, has more of it."""
+        is_enclosed = block.outer.outer is not None
+        if frame.holds(block) and (block.tag in PROSE_TAGS or (is_enclosed and body.holds(block))):
+            return True
         if block.tag in HEADING_TAGS:
-            distance += bool(masses)
-            continue
-        if (holder := _holder(block)) not in masses:
-            distances[holder], distance = distance, distance + 1
-        masses[holder] += own_text[block]
-    cost = _COST_OF_DISTANCE if headline else 1 / _COST_OF_DISTANCE
-    return max(masses, key=lambda x: masses[x] / (1 + cost * distances[x]), default=None), masses
-
-
-def _holder(paragraph: Element) -> Element:
-    """The box that a block of text belongs to, which is the block itself if it holds others."""
-    has_blocks = any(isinstance(x, Element) and x.tag in BLOCK_TAGS for x in paragraph.children)
-    for element in _lineage(paragraph):
-        is_around = element is not paragraph or has_blocks or element.tag == "article"
-        if is_around and element.tag in _BOX_TAGS:
-            break
-    return element
-
-
-def _lineage(element: Element | None) -> Iterator[Element]:
-    while element is not None:
-        yield element
-        element = element.parent
+            return block.end == edge.start
+        if not any(x.tag == "p" for x in self.blocks[block.start : block.end]):
+            return is_enclosed and frame.holds(block) and block.kind == edge.kind
+        if frame.holds(block):
+            return is_enclosed or block.kind == edge.kind
+        is_part = block.tag == "section" or block.kind != block.tag
+        return block.kind == edge.kind and (is_part or (is_enclosed and block.inner[0].tag == "p"))
 
+    def _has_entries(self, block: Block) -> bool:
+        return any(_entries(x.inner) for x in self.blocks[block.start : block.end] if x.inner)
 
-def _siblings(element: Element) -> list[Element]:
-    return [child for child in element.parent.children if isinstance(child, Element)]
 
+def _entries(siblings: Sequence[Block]) -> set[Block]:
+    """Blocks of one kind that each have a label and a text, as comments and teasers do."""
+    labelled = [x for x in siblings if x.tag in ("article", "div", "li") and _has_label(x)]
+    kinds = Counter(block.kind for block in labelled)
+    return {block for block in labelled if kinds[block.kind] > 1}
 
-def _after(element: Element) -> list[Element]:
-    siblings = _siblings(element)
-    return siblings[siblings.index(element) + 1 :]
 
-
-def _kind(element: Element) -> tuple[str, str | None]:
-    return element.tag, element.attributes().get("class")
+def _has_label(block: Block) -> bool:
+    if len(block.inner) < 2:
+        return False
+    first, last = block.inner[0], block.inner[-1]
+    is_signed = last.size <= _LONGEST_LABEL and last.kind not in PROSE_TAGS - {""}
+    return first.tag not in _TITLE_TAGS and (is_signed or first.size <= _LONGEST_LABEL)
 
 
-def _is_header(element: Element) -> bool:
-    names = element.attributes().values() if element.tag == "div" else [element.tag]
-    return not {"header", "site-header"}.isdisjoint(names)
+def _following(block: Block) -> list[Block]:
+    return [x for x in block.outer.inner if x.start > block.start]
 
 
-def _is_marked_furniture(element: Element) -> bool:
-    if element.tag in _FURNITURE_TAGS:
-        return True
-    if element.tag == "main" or not (attributes := element.attributes()):
-        return False
-    if (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in _FURNITURE_ROLES
-        or _HIDDEN_STYLE.search(attributes.get("style", ""))
-    ):
-        return True
-    # A heading's id is often just its title, such as related-work.
-    own_id = "" if element.tag in HEADING_TAGS else attributes.get("id", "")
-    for name in f"{attributes.get('class', '')} {own_id}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if _DESCRIBING_NAMES.isdisjoint(words[:-1]) and not _FURNITURE_NAMES.isdisjoint(words):
-            return True
-    return False
+def _preceding(block: Block) -> list[Block]:
+    return [x for x in reversed(block.outer.inner) if x.start < block.start]

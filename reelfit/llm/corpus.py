@@ -54,6 +54,14 @@ def columns_of(rows: DataFrame) -> list[str]:
     return ["`" + name.replace("`", "``") + "`" for name in rows.columns]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name like this one for a working column, which replaces none that `rows` have."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_blocks(
     rows: DataFrame, key: str, weight: str, capacity: int, scatter: Column
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 # Elements that begin a new block of text.
 BLOCK_TAGS = frozenset(
@@ -126,9 +126,9 @@ def _last_block_start(page: str) -> int:
     return start
 
 
-def text_of(root: Element, without: Container[Element] = ()) -> str:
+def text_of(root: Element) -> str:
     """The blocks of text under `root`, a line each, with runs of white space as one space."""
-    lines = "".join(_pieces(root, without)).split("\0")
+    lines = "".join(_pieces(root)).split("\0")
     return "\n".join(filter(None, (" ".join(line.split()) for line in lines)))
 
 
@@ -138,7 +138,7 @@ def title_of(page: str) -> str | None:
     return title and " ".join(decode_references(title[1]).split())
 
 
-def _pieces(root: Element, without: Container[Element]) -> Iterator[str]:
+def _pieces(root: Element) -> Iterator[str]:
     """Texts in page order, and a NUL, which no text holds, at every edge of a block."""
     pending: list[Element | str | None] = root.children[::-1]
     while pending:
@@ -151,8 +151,7 @@ def _pieces(root: Element, without: Container[Element]) -> Iterator[str]:
             if node.tag in BLOCK_TAGS:
                 yield "\0"
                 pending.append(None)
-            if node not in without:
-                pending += node.children[::-1]
+            pending += node.children[::-1]
 
 
 def decode_references(text: str) -> str:

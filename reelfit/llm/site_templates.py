@@ -1,118 +1,206 @@
 """The main text of web pages, by removing what their site repeats around it.
 
-Every element subtree is hashed by its tags and text (after Bar-Yossef and Rajagopalan, WWW 2002).
-Spark counts on how many of a host's pages each hash occurs, and subtrees that recur are deleted.
-`articles` then finds the article in what is left.
+Every element subtree gets two hashes, both of which include its place in the page (after Bar-Yossef
+and Rajagopalan, WWW 2002). One is of its *content*, which a fixed footer shares with other pages.
+The other is of its *structure* without any text, which rotating menus, adverts and reader comments
+share too. Spark counts on how many of a host's pages each hash occurs, and those that recur are the
+host's template, whose subtrees are deleted.
+
+The slot of the article recurs like any other. So each page also says which of its subtrees seem to
+hold its own prose, and a hash is spared if half of its pages say so. A page that misjudges itself,
+say for a comment that is longer than its article, is outvoted by the rest of its site.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Container, Iterator, Sequence
+from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from reelfit.llm.articles import PROSE_TAGS, Page
-from reelfit.llm.markup import BLOCK_TAGS, Element, text_of
+from reelfit.llm.articles import Page
+from reelfit.llm.corpus import unused_name
+from reelfit.llm.markup import HEADING_TAGS
+from reelfit.llm.outline import PROSE_TAGS, Block
 from reelfit.llm.workspace import Workspace
 from reelfit.operators.lookup import Lookup
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
+_HASHED = "host string, article long, spared array<long>, others array<long>"
+_EXTRACTED = {"text": "string", "template_chars": "long", "markup_chars": "long"}
+
+# Parts of a list or a table. Within an article they stay or go with the whole.
+_PART_TAGS = frozenset("caption dd dt li tbody td tfoot th thead tr".split())
+
 
 def extract_main_text(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.1, sitewide_share: float = 0.7
+    pages: DataFrame,
+    min_pages: int = 3,
+    min_share: float = 0.1,
+    sitewide_share: float = 0.7,
+    markup_rules: bool = True,
 ) -> DataFrame:
     """Add or replace `text` in `pages` (url, html): the article's blocks, a line each.
 
-    A subtree is template if it occurs on `min_pages` and `min_share` of its host's pages. Running
-    text within the article is spared unless it occurs on `sitewide_share` of them, and an article
-    is never deleted whole. Copies of a page count once, so an article served under many addresses
-    stays. Character references are decoded and white space within a block becomes one space.
+    A subtree is template if it occurs on `min_pages` and `min_share` of its host's pages and is not
+    spared as prose. Even prose goes if its very words are on `sitewide_share` of them, but an
+    article is never deleted whole. `template_chars` is how much text these counts removed.
 
-    Every row gets a text, which is empty if html is null or shows no article. A page whose url is
-    null or names no host belongs to no site and is judged by its markup alone. No page is too long
-    or too deeply nested. Other columns stay, and an empty table gives an empty one.
+    Counts say nothing of a rare box, of a host with few pages, or of a page whose url is null or
+    names no host. With `markup_rules`, what they leave is judged by the page's own markup, which
+    removes `markup_chars` more. Without, no name of a tag or class marks anything as furniture.
+
+    Character references are decoded and white space within a block becomes one space. Every row
+    gets a text, also a repeated one, and it is empty if html is null or shows no article. No page
+    is too long or too deeply nested. Other columns stay, and an empty table gives an empty one.
     """
-    host = F.nullif(F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1)), F.lit(""))
-    pages = pages.drop("_template").withColumn("_host", host)
-    html = F.make_valid_utf8(F.col("html").cast("string"))
-    on_sites = pages.where("_host IS NOT NULL").select("_host", html.alias("html"))
-    templates = _site_templates(on_sites, min_pages, min_share, sitewide_share)
-    text = F.arrow_udf(_main_texts, "string").asNondeterministic()(html, "_template")
-    return templates.join(pages).withColumn("text", text).drop("_host", "_template")
+    with Workspace(pages.sparkSession) as work:
+        counts = work.stage(count_subtrees(pages, markup_rules).where(f"n_pages >= {min_pages}"))
+        templates = _site_templates(counts, min_share, sitewide_share)
+    host, found = unused_name(pages, "host"), unused_name(pages, "template")
+    joined = templates.rename(host=host, template=found).join(pages.withColumn(host, _host()))
 
+    def extract(htmls: pa.Array, hashes: pa.Array) -> pa.Array:
+        return _main_texts(htmls, hashes, markup_rules)
 
-def _site_templates(
-    pages: DataFrame, min_pages: int, min_share: float, sitewide_share: float
-) -> Lookup:
-    """Per host, `_template`: the hashes that are `recurring` and those that are `sitewide`.
+    schema = ", ".join(map(" ".join, _EXTRACTED.items()))
+    extracted = F.arrow_udf(extract, schema).asNondeterministic()(_html(), found)
+    columns = {name: F.col(found)[name] for name in _EXTRACTED}
+    return joined.withColumn(found, extracted).withColumns(columns).drop(host, found)
+
+
+def count_subtrees(pages: DataFrame, markup_rules: bool = True) -> DataFrame:
+    """Per `host` and `subtree` hash, on how many pages it occurs and is spared as prose.
+
+    Pages with the same title and article are one, so an article served under many addresses does
+    not recur. The null subtree is on every page, which makes its `n_pages` the size of the host.
+    """
+    on_sites = pages.select(_host().alias("host"), _html().alias("html")).dropna(subset="host")
+    hashed = on_sites.mapInArrow(partial(_hash_pages, markup_rules=markup_rules), _HASHED)
+    distinct = hashed.groupBy("host", "article").agg(F.expr("min((spared, others)) AS own"))
+    uses = distinct.selectExpr(
+        "host",
+        "size(own.spared) AS n_spared",
+        "posexplode(array_append(own.spared || own.others, NULL)) AS (place, subtree)",
+    )
+    sums = F.count("*").alias("n_pages"), F.expr("count_if(place < n_spared) AS n_spared")
+    return uses.groupBy("host", "subtree").agg(*sums)
+
+
+def subtree_hashes(page: Page) -> list[tuple[int, int]]:
+    """For each block of a page, an even hash of its content and an odd one of its structure."""
+    places, sides = [0] * len(page.blocks), [0] * len(page.blocks)
+    for outer in page.blocks:
+        prose = [x.start for x in outer.inner if x.text and x.tag in PROSE_TAGS]
+        for block in outer.inner:
+            places[block.start] = xxh3_64_intdigest(block.tag, places[outer.start])
+            if prose and block.tag not in PROSE_TAGS:
+                sides[block.start] = (block.start > prose[0]) + (block.start > prose[-1])
+    contents, structures = places.copy(), places.copy()
+    for block in reversed(page.blocks):
+        at, inner = block.start, [x.start for x in block.inner]
+        content = block.text or str([contents[x] for x in inner])
+        # A menu of five items and one of six have the same structure.
+        parts = sorted({structures[x] for x in inner})
+        structure = f"{block.kind} {sides[at]} {block.is_links} {parts}"
+        contents[at] = xxh3_64_intdigest(content, places[at]) >> 2 << 1
+        structures[at] = xxh3_64_intdigest(structure, places[at]) >> 1 | 1
+    return list(zip(contents, structures, strict=True))
+
+
+def _host() -> Column:
+    return F.nullif(F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1)), F.lit(""))
+
+
+def _html() -> Column:
+    return F.make_valid_utf8(F.col("html").cast("string"))
+
+
+def _site_templates(counts: DataFrame, min_share: float, sitewide_share: float) -> Lookup:
+    """Per host, the hashes of its `template`.
 
     However many pages a host has, its list is at most 1 / `min_share` times as long as a page's.
     """
-    with Workspace(pages.sparkSession) as work:
-        hashed = pages.mapInArrow(_hash_pages, "_host string, article long, subtrees array<long>")
-        copies = hashed.groupBy("_host", "article")
-        distinct = work.stage(copies.agg(F.min("subtrees").alias("all")))
-        # The null subtree is on every page, so the same aggregate counts a host's pages.
-        uses = distinct.selectExpr("_host", "explode(array_append(`all`, NULL)) AS subtree")
-        counts = work.stage(uses.groupBy("_host", "subtree").count().where(f"count >= {min_pages}"))
-        sizes = counts.where("subtree IS NULL").selectExpr("_host", "count AS n_pages")
-        shares = Lookup.of(sizes, "_host").join(counts, "inner")
-        sitewide = F.when(F.expr(f"count >= {sitewide_share} * n_pages"), F.col("subtree"))
-        template = F.struct(
-            F.collect_list("subtree").alias("recurring"), F.collect_list(sitewide).alias("sitewide")
-        )
-        recurring = shares.where(f"count >= {min_share} * n_pages")
-        return Lookup.build(recurring.groupBy("_host").agg(template.alias("_template")), "_host")
-
-
-def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        articles, subtrees = [], []
-        for html in batch["html"]:
-            page = Page(html.as_py())
-            articles.append(_hash(text_of(*page.article())))
-            subtrees.append(sorted(set(_subtree_hashes(page).values())))
-        lists = pa.array(subtrees, pa.list_(pa.int64()))
-        yield pa.record_batch({"_host": batch["_host"], "article": articles, "subtrees": lists})
+    sizes = counts.where("subtree IS NULL").selectExpr("host", "n_pages AS host_pages")
+    shares = Lookup.of(sizes, "host").join(counts.dropna(subset="subtree"), "inner")
+    recurring = shares.where(f"n_pages >= {min_share} * host_pages").where(
+        f"2 * n_spared < n_pages OR (subtree % 2 = 0 AND n_pages >= {sitewide_share} * host_pages)"
+    )
+    template = F.collect_list("subtree").alias("template")
+    return Lookup.build(recurring.groupBy("host").agg(template), "host")
 
 
-def _main_texts(htmls: pa.Array, templates: pa.Array) -> pa.Array:
-    texts = []
+def _hash_pages(batches: Iterator[pa.RecordBatch], markup_rules: bool) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        articles, spared, others = [], [], []
+        for html in batch["html"]:
+            page = Page(html.as_py(), markup_rules)
+            opinions = _opinions(page, article := page.article())
+            articles.append(xxh3_64_intdigest(f"{page.title}\n{_text(article)}") >> 1)
+            spared.append([own for own, is_prose in opinions.items() if is_prose])
+            others.append([own for own, is_prose in opinions.items() if not is_prose])
+        lists = (pa.array(hashes, pa.list_(pa.int64())) for hashes in (spared, others))
+        columns = [batch["host"], pa.array(articles, pa.int64()), *lists]
+        yield pa.record_batch(columns, ["host", "article", "spared", "others"])
+
+
+def _opinions(page: Page, article: Sequence[Block]) -> dict[int, bool]:
+    """The hashes of a page's subtrees, each with whether it seems to be the page's own prose."""
+    sizes = [0] * (len(page.blocks) + 1)
+    for line in article:
+        sizes[line.end] = line.size
+    before, opinions = list(accumulate(sizes)), {}
+    for block, (content, structure) in zip(page.blocks[1:], subtree_hashes(page)[1:], strict=True):
+        share = before[block.end] - before[block.start]
+        opinions[structure] = opinions.get(structure, False) or share > 0
+        heads_prose = block.tag in HEADING_TAGS and 0 < before[block.start] < before[-1] - share
+        if not (share and (heads_prose or block.tag in _PART_TAGS)):
+            # Many articles may quote one paragraph, which can also be one of a row of plain boxes.
+            is_plain = block.tag in PROSE_TAGS or not (block.inner or block.attributes)
+            is_prose = share > 0 and (is_plain or 2 * share > before[-1])
+            opinions[content] = opinions.get(content, False) or is_prose
+    return opinions
+
+
+def _main_texts(htmls: pa.Array, templates: pa.Array, markup_rules: bool) -> pa.StructArray:
+    texts, by_counts, by_markup = [], [], []
     for html, template in zip(htmls, templates, strict=True):
-        recurring, sitewide = (template.as_py() or {"recurring": (), "sitewide": ()}).values()
-        texts.append(_main_text(Page(html.as_py()), set(recurring), set(sitewide)))
-    return pa.array(texts, pa.string())
-
-
-def _main_text(page: Page, recurring: Collection[int], sitewide: Collection[int]) -> str:
-    template = {x: own for x, own in _subtree_hashes(page).items() if own in recurring}
-    article, left_out = page.article(template)
-    # Many articles may quote one paragraph, which can also be one of a row of plain blocks.
-    rows = {(x.parent, x.tag) for x in page.elements if x not in template and not x.attributes()}
-    deleted = {
-        x
-        for x, own in template.items()
-        if own in sitewide
-        or not (x.tag in PROSE_TAGS or ((x.parent, x.tag) in rows and not x.attributes()))
-    }
-    text = text_of(article, deleted | left_out)
-    return text or (text_of(article, left_out) if article.parent else "")
-
-
-def _subtree_hashes(page: Page) -> dict[Element, int]:
-    """A hash of the tags and texts under each block that has any text."""
-    hashes: dict[Element, int] = {}
-    for element in reversed(page.elements):
-        if page.size[element]:
-            parts = [
-                x.strip() if isinstance(x, str) else f"<{hashes[x]}>" if x in hashes else ""
-                for x in element.children
-            ]
-            hashes[element] = _hash("\0".join([element.tag, *filter(None, parts)]))
-    return {element: own for element, own in hashes.items() if element.tag in BLOCK_TAGS}
-
-
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text) >> 1
+        page = Page(html.as_py(), markup_rules)
+        hashes = set(template.values.to_numpy().tolist()) if template.is_valid else ()
+        lines = page.lines(deleted := _template_blocks(page, hashes) if hashes else ())
+        article = page.article(deleted) if markup_rules else lines
+        texts.append(_text(article))
+        by_counts.append(page.blocks[0].size - _size(lines))
+        by_markup.append(_size(lines) - _size(article))
+    sizes = (pa.array(removed, pa.int64()) for removed in (by_counts, by_markup))
+    return pa.StructArray.from_arrays([pa.array(texts, pa.string()), *sizes], list(_EXTRACTED))
+
+
+def _template_blocks(page: Page, template: Container[int]) -> set[Block]:
+    """The blocks with a hash in the `template`, as far as deleting them leaves an article."""
+    hashed = list(zip(page.blocks, subtree_hashes(page), strict=True))
+    fixed = {block for block, (content, _) in hashed if content in template}
+    deleted = fixed | {block for block, (_, structure) in hashed if structure in template}
+    if any(line.tag not in HEADING_TAGS for line in page.lines(deleted)):
+        return deleted
+    article = page.article(fixed)
+    if not article and len(whole := page.article()) > 1 and whole[0].tag in HEADING_TAGS:
+        article = whole
+    holders: set[Block] = set()
+    for line in article:
+        for block in line.lineage():
+            if block in holders:
+                break
+            holders.add(block)
+    return deleted - holders
+
+
+def _text(lines: Sequence[Block]) -> str:
+    return "\n".join(line.text for line in lines)
+
+
+def _size(lines: Sequence[Block]) -> int:
+    return sum(line.size for line in lines)

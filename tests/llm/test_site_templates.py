@@ -1,13 +1,16 @@
 """Main texts of made-up web pages."""
 
 import random
+import time
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelfit.llm.articles import Page
 from reelfit.llm.markup import parse, text_of
-from reelfit.llm.site_templates import extract_main_text
+from reelfit.llm.site_templates import count_subtrees, extract_main_text, subtree_hashes
 from tests.llm.corpora import new_words, with_columns_named
 from tests.support import bag, frame
 
@@ -20,9 +23,9 @@ def sentences(seed, n):
     return [" ".join(new_words(rng, 25)) for _ in range(n)]
 
 
-def extracted(spark, pages):
+def extracted(spark, pages, **settings):
     rows = [(page_id, *page) for page_id, page in enumerate(pages)]
-    result = extract_main_text(frame(spark, rows, PAGES)).select("page_id", "text")
+    result = extract_main_text(frame(spark, rows, PAGES), **settings).select("page_id", "text")
     return [text for _, text in sorted(result.collect())]
 
 
@@ -88,6 +91,108 @@ def test_articles_are_found_in_layouts_whose_names_tell_nothing(spark):
     assert texts == ["\n".join([title, *blocks])] * len(layouts)
 
 
+WHOLE_ARTICLES = [
+    "<main><h1>{0}</h1><div><p>{1}</div><div><p>{2}<p>{3}</div></main>",
+    "<main><h1>{0}</h1><div class=lead><p>{1}<p>{2}</div><div class=more><p>{3}</div></main>",
+    "<main><div><h1>{0}</h1><p>{1}</div><div><p>{2}<p>{3}</div></main>",
+    "<article><h1>{0}</h1><p>{1}<section id=related-work><p>{2}</section><p>{3}</article>",
+    "<article><h1>{0}</h1><p>{1}<p>{2}<section id=social-life><p>{3}</section></article>",
+    "<h1>{0}</h1><article class='post comments-open'><p>{1}<p>{2}<p>{3}</article>",
+    "<div><h1>{0}</h1><p>{1}<h1>{2}</h1><p>{3}</div>",
+    "<h1>{0}</h1><p>{1}<h1>{2}</h1><p>{3}</p>",
+    "<form><h2>{0}</h2><p>{1}<p>{2}<p>{3}</form>",
+    "<form><h2>{0}</h2><div><p>{1}<p>{2}<p>{3}</div></form>",
+    "<div><h1>{0}</h1><p>{1}<pre><span class=hljs-comment>{2}</span></pre><p>{3}</div>",
+    "<div><h1>{0}</h1><div>{1}</div><div>{2}</div><div>{3}</div></div>",
+    "<div><h1>{0}</h1><p>{1}<ul><li>{2}</ul><div class=note>{3}</div></div>",
+]
+
+
+def menu(rng):
+    links = (f"<li><a href=/{word}>{word}</a>" for word in new_words(rng, rng.randint(3, 7)))
+    return f"<div><ul>{''.join(links)}</ul></div>"
+
+
+@pytest.mark.parametrize("markup_rules", [True, False])
+def test_articles_come_back_whole_from_sites_of_many_layouts(spark, markup_rules):
+    rng, pages, expected = random.Random(4), [], []
+    for site, layout in enumerate(WHOLE_ARTICLES):
+        for _ in range(12):
+            blocks = [" ".join(new_words(rng, n)) for n in (4, 40, 20, 30)]
+            html = f"{menu(rng)}{layout.format(*blocks)}<div class=z>Printed by site {site}</div>"
+            pages.append((f"http://site{site}.example/", html))
+            expected.append("\n".join(blocks))
+    assert extracted(spark, pages, markup_rules=markup_rules) == expected
+
+
+@pytest.mark.parametrize("layout", WHOLE_ARTICLES)
+def test_a_page_without_a_site_keeps_its_article_whole(layout):
+    blocks = ["Short title", *sentences(5, 3)]
+    assert [line.text for line in Page(layout.format(*blocks)).article()] == blocks
+
+
+def rotating_page(rng, blocks, comments):
+    """Nothing around the article has the same words twice, and no name tells what it is."""
+    title, *body = blocks
+    advert, footer = (" ".join(new_words(rng, 12)) for _ in range(2))
+    entries = "".join(f"<div class=k><b>{new_words(rng, 1)[0]}</b><p>{x}</div>" for x in comments)
+    return (
+        f"{menu(rng)}<div class=a{rng.randrange(99)}>{advert}</div><div><h1>{title}</h1>"
+        f"<div>{''.join(f'<p>{text}' for text in body)}</div><div class=c>{entries}</div></div>"
+        f"<div class=f>{footer}</div>"
+    )
+
+
+@pytest.mark.parametrize("markup_rules", [True, False])
+def test_a_site_outvotes_pages_that_mistake_a_comment_for_their_article(spark, markup_rules):
+    rng = random.Random(6)
+    articles = [["Brief", "A few words."], *(sentences(seed, 4) for seed in range(9))]
+    comments = [[" ".join(sentences(20, 9))], *(sentences(30 + n, 2 + n % 3) for n in range(9))]
+    htmls = [rotating_page(rng, *page) for page in zip(articles, comments, strict=True)]
+    pages = [*(("http://a.example", html) for html in htmls), ("http://b.example", htmls[0])]
+    *on_site, alone = extracted(spark, pages, markup_rules=markup_rules)
+    assert on_site == ["\n".join(blocks) for blocks in articles]
+    assert comments[0][0] in alone
+
+
+def test_headings_and_cells_that_all_articles_of_a_site_have_stay(spark):
+    layout = "<div><h1>{}</h1><p>{}<h2>{}</h2><table><tr><th>{}<tr><td>{}</table></div>"
+    articles = [[*sentences(n, 2), "Ingredients", "Amount", f"{n} grams"] for n in range(6)]
+    pages = [("http://a.example", layout.format(*blocks)) for blocks in articles]
+    assert extracted(spark, pages) == ["\n".join(blocks) for blocks in articles]
+
+
+def test_spark_counts_the_subtrees_that_plain_python_counts(spark, at_any_size):
+    def spelled(block):
+        return block.tag, block.text, tuple(map(spelled, block.inner))
+
+    rng, rows, by_spelling, by_hash, hash_of = random.Random(7), [], Counter(), Counter(), {}
+    for page_id in range(40):
+        host = rng.choice(["a.example", "a.example", "b.example"])
+        notices = "".join(f"<div><p>Notice {rng.randrange(4)}</div>" for _ in range(2))
+        html = notices + rotating_page(rng, sentences(page_id, 3), sentences(-page_id - 1, 2))
+        rows += [(page_id, f"http://{host}/{copy}", html) for copy in range(1 + page_id % 2)]
+        blocks, hashes = Page(html).blocks[1:], subtree_hashes(Page(html))[1:]
+        spellings = [(tuple(x.tag for x in own.lineage()), spelled(own)) for own in blocks]
+        hash_of |= {own: content for own, (content, _) in zip(spellings, hashes, strict=True)}
+        by_spelling.update({(host, own) for own in spellings})
+        by_hash.update({(host, None), *((host, structure) for _, structure in hashes)})
+    expected = by_hash | Counter({(x, hash_of[own]): n for (x, own), n in by_spelling.items()})
+    counts = count_subtrees(frame(spark, rows, PAGES)).collect()
+    assert {(row.host, row.subtree): row.n_pages for row in counts} == expected
+    assert len(set(hash_of.values())) == len(hash_of)
+
+
+@pytest.mark.parametrize("piece", ["<b>word<p>text</p>", "<div><p>text", "<h2>title</h2>"])
+def test_unclosed_and_repeated_tags_take_linear_time(piece):
+    def seconds(n):
+        start = time.process_time()
+        Page(f"<h1>Title</h1><p>{'Lead. ' * 9}</p>{piece * n}<nav>menu</nav>").article()
+        return time.process_time() - start
+
+    assert min(seconds(16_000) for _ in range(2)) < 30 * seconds(2000)
+
+
 def test_very_long_and_very_deep_pages_stay_whole(spark):
     blocks = sentences(2, 5000)
     pages = ["".join(f"<p>{text}" for text in blocks), "<div>" * 20_000 + blocks[0]]
@@ -98,11 +203,11 @@ def test_very_long_and_very_deep_pages_stay_whole(spark):
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, None), (2, "no address", ""), (3, "http://a.example", "<nav>menu</nav>")]
     rows += [(None, "http://a.example", "<p>plain")] * 4
-    pages = with_columns_named(frame(spark, rows, PAGES), "text _host _template article count")
+    pages = with_columns_named(frame(spark, rows, PAGES), "text host _host Template article")
     result = extract_main_text(pages)
     expected = {(1, ""): 1, (2, ""): 1, (3, ""): 1, (None, "plain"): 4}
     assert bag(result, "page_id", "text") == expected
-    assert result.first().article == {"kept": True}
+    assert result.select("host", "_host", "Template", "article").first() == ({"kept": True},) * 4
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
@@ -126,3 +231,6 @@ def test_visible_text(html, text):
 def test_no_order_of_tags_loses_text(tags, rng):
     html = "".join(f"<{rng.choice(['', '/'])}{tag}> {number} " for number, tag in enumerate(tags))
     assert text_of(parse(html)[0]).split() == [str(number) for number in range(len(tags))]
+    page = Page(html)
+    assert "\n".join(line.text for line in page.lines()) == text_of(parse(html)[0])
+    assert set(page.article()) <= set(page.lines())
