@@ -5,6 +5,9 @@ document can only contain a window if it has all of them, so with shingles order
 in the corpus, the necessary prefix is the single rarest one (Chaudhuri, Ganti and Kaushik, ICDE
 2006). Only that is joined. Length and position bound where the window could lie, and the words at
 that place are then compared exactly.
+
+A filter of bounded size first drops the corpus's shingles that no window has, where they are read.
+So what is stored and shuffled grows with the overlap and not with the corpus.
 """
 
 import string
@@ -12,6 +15,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelfit.llm.corpus import unused_name
+from reelfit.llm.key_filter import KeyFilter, join_findings
 from reelfit.llm.workspace import Workspace
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.sums import one_row
@@ -21,11 +26,11 @@ from reelfit.sources.scratch import checkpoint
 WORD = rf"[{string.ascii_letters}{string.digits}\x{{80}}-\x{{10FFFF}}]+"
 
 # Rows that share an id are told apart by a hash of their text.
-_ROW = ("doc_id", "_version")
+_ROW = ("doc_id", "version")
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 5
 ) -> DataFrame:
     """Add to `docs` (doc_id, text) what they share with `benchmark` (item_id, text).
 
@@ -40,19 +45,21 @@ def find_contamination(
     """
     if min(window_words, shingle_words) < 1:
         raise ValueError("Windows and shingles need at least one word.")
-    docs = docs.withColumn("_version", F.xxhash64(_text()))
-    texts = docs.select(*_ROW, "text")
+    version, hit = unused_name(docs, "version"), unused_name(docs, "hit")
+    docs = docs.withColumn(version, F.xxhash64(_text()))
+    texts = docs.select("doc_id", F.col(version).alias("version"), "text")
     windows = checkpoint(_windows(benchmark, window_words))
     with Workspace(docs.sparkSession) as work:
         places = _candidate_places(work, texts, windows, shingle_words)
     hits = Lookup.build(_verified_hits(texts, places, windows), *_ROW)
     findings = {
         "n_words": F.size(_words()).cast("long"),
-        "n_hit": F.coalesce("_hit.n_hit", F.lit(0)),
-        "items": F.coalesce("_hit.items", F.array().cast("array<string>")),
-        "contaminated": F.col("_hit").isNotNull(),
+        "n_hit": F.coalesce(f"{hit}.n_hit", F.lit(0)),
+        "items": F.coalesce(f"{hit}.items", F.array().cast("array<string>")),
+        "contaminated": F.col(hit).isNotNull(),
     }
-    return hits.join(docs.drop("_hit")).withColumns(findings).drop("_version", "_hit")
+    joined = join_findings(hits.rename(version=version, hit=hit), docs)
+    return joined.withColumns(findings).drop(version, hit)
 
 
 def _text() -> Column:
@@ -102,12 +109,12 @@ def _candidate_places(
     """Per document, the `places` (start, length) at which it has the rarest shingle of a window."""
     phrases = windows.select("phrase").distinct().withColumn("words", F.split("phrase", " "))
     own_width = f"least(size(words), {shingle_words})"
-    widths = one_row(phrases, f"collect_set({own_width})")[0] or [shingle_words]
-    in_windows = checkpoint(_shingles(phrases, F.array(F.expr(own_width)), shingle_words))
-    in_texts = _shingles(texts.select(*_ROW, _words().alias("words")), F.lit(widths), shingle_words)
-    # Shingles that no window has are in no overlap, so the corpus is reduced to the others once.
-    wanted = Lookup.of(in_windows.select("shingle"), "shingle")
-    in_texts = work.stage(wanted.join(in_texts, "left_semi"))
+    in_windows = work.stage(_shingles(phrases, F.array(F.expr(own_width)), shingle_words))
+    all_widths = f"collect_set(least(n_words, {shingle_words}))"
+    widths, n_shingles = one_row(in_windows, all_widths, "approx_count_distinct(shingle)")
+    split = texts.select(*_ROW, _words().alias("words"))
+    in_texts = _shingles(split, F.lit(widths or [shingle_words]), shingle_words)
+    in_texts = work.stage(KeyFilter.of(in_windows.select("shingle"), n_shingles).passed(in_texts))
 
     matches = _prefixes(in_windows, in_texts).join(in_texts, "inner")
     fitting = matches.withColumn("start", F.expr("position - offset")).where(
@@ -128,8 +135,8 @@ def _prefixes(in_windows: DataFrame, in_texts: DataFrame) -> Lookup:
 
 
 def _verified_hits(texts: DataFrame, places: Lookup, windows: DataFrame) -> DataFrame:
-    """Per document with a window at one of its places, `_hit`: the words covered and the items."""
-    suspects = places.join(texts, "inner").select(*_ROW, "places", _words().alias("words"))
+    """Per document with a window at one of its places, `hit`: the words covered and the items."""
+    suspects = join_findings(places, texts, "inner").withColumn("words", _words())
     phrases = suspects.select(*_ROW, "words", F.inline("places")).select(
         *_ROW, "start", "length", _phrase(F.col("start"), F.col("length"))
     )
@@ -140,4 +147,4 @@ def _verified_hits(texts: DataFrame, places: Lookup, windows: DataFrame) -> Data
     found = Lookup.of(windows, "phrase").join(checkpoint(distinct), "inner")
     n_hit = F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).cast("long")
     hit = F.struct(n_hit.alias("n_hit"), F.sort_array(F.collect_set("item")).alias("items"))
-    return found.groupBy(*_ROW).agg(hit.alias("_hit"))
+    return found.groupBy(*_ROW).agg(hit.alias("hit"))

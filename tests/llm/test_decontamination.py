@@ -1,8 +1,13 @@
 """The prefix-filtered join finds what trying every window at every place finds."""
 
 import random
+from unittest.mock import patch
+
+import pytest
+from pyspark.sql import functions as F
 
 from reelfit.llm.decontamination import find_contamination
+from reelfit.llm.workspace import Workspace
 from tests.llm.corpora import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -66,15 +71,39 @@ def test_texts_in_which_every_shingle_is_common(spark):
     assert_found_like_every_place(spark, texts, items, width=6)
 
 
-def test_rows_are_judged_one_by_one_and_keep_their_columns(spark):
+def test_rows_are_judged_one_by_one_and_keep_their_columns(spark, at_any_size):
     rows = [(1, "a b c"), (1, "a b c"), (1, "x a b"), (1, "x"), (None, "x " * 300_000 + "a b")]
-    names = "words places start length phrase item position n_hit _hit _version"
+    names = "words places start length phrase item position n_hit hit _hit Version _slot"
     docs = with_columns_named(frame(spark, rows, DOCUMENTS), names)
     items = with_columns_named(frame(spark, [(1, "a b")], BENCHMARK), f"doc_id {names}")
     found = find_contamination(docs, items)
     expected = {(1, 3, 2): 3, (1, 1, 0): 1, (None, 300_002, 2): 1}
     assert bag(found, "doc_id", "n_words", "n_hit") == expected
-    assert found.first().phrase == {"kept": True}
+    own = found.select("phrase", "hit", "_hit", "Version", "_slot").first()
+    assert own == ({"kept": True},) * 5
+
+
+@pytest.mark.parametrize("n_items", [6000, pytest.param(60_000, marks=pytest.mark.exhaustive)])
+def test_of_a_large_corpus_only_what_meets_a_large_benchmark_is_shuffled(spark, n_items):
+    def text(seed):
+        words = f"transform(sequence(1, 50), n -> hex(xxhash64({seed}, n) & 16777215))"
+        return f"array_join({words}, ' ') AS text"
+
+    items = spark.range(n_items).selectExpr("id AS item_id", text("id"))
+    docs = spark.range(20_000).selectExpr("id AS doc_id", text("if(id < 200, id, -id)"))
+    staged, stage = {}, Workspace.stage
+
+    def count_and_stage(work, rows):
+        staged["doc_id" in rows.columns] = plan_of(rows), (table := stage(work, rows)).count()
+        return table
+
+    with patch.object(Workspace, "stage", count_and_stage):
+        found = find_contamination(docs, items)
+    plan, n_rows = staged[True]
+    assert "Exchange hashpartitioning" not in plan and "Python" not in plan
+    assert 200 * 46 <= n_rows <= 1.05 * 200 * 46
+    hits = bag(found.where("contaminated").withColumn("item", F.explode("items")), "n_hit", "item")
+    assert hits == {(50, str(item_id)): 1 for item_id in range(200)}
 
 
 def test_empty_tables(spark):
