@@ -2,121 +2,143 @@
 
 The method is that of Dong, Indyk, Razenshteyn and Wagner (ICLR 2020). The nearest-neighbour graph
 of a sample is cut into balanced parts, and a small classifier learns in which parts a vector's
-neighbours lie. Every vector is stored in its most probable part. A query goes to its several most
-probable parts, where candidates are ranked by their exact inner product. How many parts that takes
-depends on the data, so it is set from the recall that is measured against brute force.
+neighbours lie. Every vector goes to its most probable part. A part that is still large is cut in
+the same way, so the parts of a table of any size are the small leaves of a tree of classifiers.
+
+A query descends the tree along its most probable paths, and the candidates in its several most
+probable parts are ranked by their exact inner product. How many parts that takes depends on the
+data, so it is set from the recall that is measured against brute force.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelfit.llm.arrays import as_lists, flatten, numbers, ranges, runs
+from reelfit.llm.arrays import fingerprint, flatten, numbers, ranges, runs
 from reelfit.llm.corpus import one_per_id
 from reelfit.llm.partitioning import Router, balanced_parts
-from reelfit.llm.shards import grouped
 from reelfit.llm.workspace import Workspace
+from reelfit.operators.lookup import Lookup
 from reelfit.operators.ranking import top_per_group
-from reelfit.session import shuffle_partitions
+from reelfit.operators.skew import slow_groups
+from reelfit.sources.scratch import checkpoint
 
 _MATCHES = "query_id long, vec_id long, score double"
+_PATHS = "vec_id long, part long, log_p double"
+_ROUTERS = "part long, weights array<double>, intercepts array<double>"
+
+# A number between 0 and 1 that puts the vectors in a fixed random order.
+_TICKET = "shiftrightunsigned(xxhash64(vec_id, 'sample'), 11) / pow(2, 53)"
+
 _GRAPH_DEGREE = 10
-_LEAST_SAMPLED_PER_PART = 32
+_MOST_BRANCHES = 128
+_SAMPLED_PER_BRANCH = range(32, 513)
+
+# A part is cut if it is this much too large, unless it kept that share of the part it was cut from,
+# as a crowd of equal vectors does.
+_MOST_EXCESS = 2
+_STUBBORN_SHARE = 0.9
+
+_FIRST_BEAM = 32
+_BLOCK_ROWS = 16_384
 _PRODUCTS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
 class LearnedIndex:
-    """`vectors` (vec_id, embedding, part) and the `router` that placed them.
+    """`vectors` (vec_id, embedding, part), the `size` of all `parts`, and `routers` level by level.
 
     `recall[n]` is the measured share of true neighbours that lie in a query's n + 1 most probable
-    parts, less two standard errors.
+    parts, less two standard errors. `n_probes` parts gave the recall that was asked for.
     """
 
     vectors: DataFrame
-    router: Router | None
-    part_sizes: np.ndarray
+    parts: Lookup
+    routers: tuple[Lookup, ...]
     recall: np.ndarray
+    n_probes: int
 
-    def search(
-        self, queries: DataFrame, k: int = 20, recall: float = 0.95, block_rows: int = 16_384
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 20, block_rows: int = _BLOCK_ROWS) -> DataFrame:
         """The `k` best matches of `queries` (vec_id, embedding): query_id, rank, vec_id, score.
 
-        Enough parts are probed for the given `recall`, and always enough to return `k` matches if
-        the index has them. A query never matches its own id, and of equal scores the lower vec_id
-        ranks first. Queries follow the rules of `build_index`. A task meets about `block_rows`
-        queries with as many vectors, however large or popular a part is.
+        A query never matches its own id, and of equal scores the lower vec_id ranks first. Queries
+        follow the rules of `build_index`. A task meets about `block_rows` queries with as many
+        vectors, however large or popular a part is.
         """
-        if self.router is None:
-            schema = "query_id long, rank int, vec_id long, score double"
-            return queries.sparkSession.createDataFrame([], schema)
-        n_probes = int(np.searchsorted(self.recall, recall)) + 1
-        probe = partial(_probes, router=self.router, sizes=self.part_sizes, n_probes=n_probes, k=k)
-        routed = _usable(queries, len(self.router.mean)).withColumn(
-            "parts", F.arrow_udf(lambda vectors: probe(vectors), "array<int>")("embedding")
-        )
-        probes = Workspace(queries.sparkSession).keep(routed).select(
-            "vec_id", "embedding", F.explode("parts").alias("part")
-        )
-        n_slices, n_lanes = (
-            F.lit(counts // block_rows + 1)[F.col("part")]
-            for counts in (self.part_sizes, _count_by_part(probes, len(self.part_sizes)))
-        )
-        scatter = F.xxhash64("vec_id")
-        probes = probes.withColumn("lane", F.pmod(scatter, n_lanes)).withColumn(
-            "slice", F.explode(F.sequence(F.lit(0).cast("long"), n_slices - 1))
-        )
-        stored = self.vectors.withColumn("slice", F.pmod(scatter, n_slices)).withColumn(
-            "lane", F.explode(F.sequence(F.lit(0).cast("long"), n_lanes - 1))
-        )
-        tile = ("part", "slice", "lane")
-        matches = grouped(probes, *tile).cogroup(grouped(stored, *tile)).applyInArrow(
-            lambda asking, held: best_matches(asking, held, k), _MATCHES
-        )
+        queries = checkpoint(_usable(queries))
+        probes = self._probes(queries, k)
+        shape = f"count DIV {block_rows} + 1 AS n_lanes", f"size DIV {block_rows} + 1 AS n_slices"
+        tiles = probes.groupBy("part", "size").count().selectExpr("part", *shape)
+        asking = probes.select("vec_id", "part").join(queries.drop("part"), "vec_id")
+        matches = _in_tiles(asking, self.vectors, tiles, partial(best_matches, k=k), _MATCHES)
         return _ranked(matches, k).select("query_id", "rank", "vec_id", "score")
 
+    def probes(self, queries: DataFrame, k: int = 20) -> DataFrame:
+        """What a search costs: per query's vec_id, each `part` that it visits, with its `size`.
+
+        They are its `n_probes` most probable parts, or more until they hold over `k` vectors.
+        """
+        return self._probes(checkpoint(_usable(queries)), k)
+
+    def _probes(self, queries: DataFrame, k: int) -> DataFrame:
+        likeliest = self._descend(queries, max(len(self.recall), k + 1))
+        earlier = F.sum("size").over(Window.partitionBy("vec_id").orderBy("place")) - F.col("size")
+        visits = self.parts.join(likeliest, "inner").withColumn("earlier", earlier)
+        needed = visits.where(f"place <= {self.n_probes} OR earlier <= {k}")
+        return checkpoint(needed.select("vec_id", "part", "size"))
+
+    def _descend(self, queries: DataFrame, beam: int) -> DataFrame:
+        """Each query's `beam` most probable parts, with their `place` from 1."""
+        paths = queries.selectExpr("vec_id", "part", "0D AS log_p", "1 AS place")
+        for routers in self.routers:
+            going_on, ended = (routers.select().join(paths, x) for x in ("left_semi", "left_anti"))
+            asking = going_on.join(queries.drop("part"), "vec_id")
+            branch = partial(_likeliest_branches, most=beam)
+            longer = _in_tiles(asking, routers.table, _lanes(going_on), branch, _PATHS)
+            both = longer.unionByName(ended.drop("place"))
+            paths = checkpoint(top_per_group(both, ["vec_id"], [F.desc("log_p"), "part"], beam))
+        return paths
+
 
 def build_index(
     embeddings: DataFrame,
     n_parts: int | None = None,
+    part_rows: int = 1024,
     k: int = 20,
+    recall: float = 0.95,
     sample_rows: int = 16_384,
     trial_queries: int = 500,
 ) -> LearnedIndex:
-    """Index all `embeddings` (vec_id, embedding), by default in a quarter of sqrt(rows) parts.
+    """Index all `embeddings` (vec_id, embedding) in about `n_parts` parts.
 
-    Graph and classifier are fitted on at most `sample_rows` random vectors. Recall at `k` is
-    measured by searching all rows by brute force for at most `trial_queries` others.
+    By default a part has about `part_rows` vectors, or four times the root of the table's rows if
+    that is less. Each cut is fitted by one task on at most `sample_rows` random vectors of the part
+    that it cuts. `recall` at `k` is measured by searching all rows by brute force for at most
+    `trial_queries` vectors that no fit has seen.
 
-    A vector takes no part if it is null, zero, holds a null or a non-finite number, or has another
-    length than most have. Of rows that share an id the greatest vector counts, and a row without an
-    id does not. Other columns are ignored. The index of an empty table finds nothing.
+    A vector takes no part if it is null, zero, or holds a null or a non-finite number. Vectors of
+    each length get a tree of their own, as they have no inner product with others. Of rows that
+    share an id the greatest vector counts, and a row without an id does not. Other columns are
+    ignored. The index of an empty table finds nothing.
     """
-    vectors, work = _usable(embeddings), Workspace(embeddings.sparkSession)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    if not (commonest := lengths.orderBy(F.desc("count"), "length").first()):
-        return LearnedIndex(vectors, None, np.zeros(0, np.int64), np.ones(1))
-    vectors = vectors.where(F.size("embedding") == commonest["length"])
-    drawn = vectors.orderBy(F.xxhash64("vec_id", F.lit("sample")))
-    drawn = drawn.limit(sample_rows + trial_queries).toArrow().combine_chunks()
-    n_trials = min(trial_queries, len(drawn) // 4)
-    trials, sample = drawn.slice(0, n_trials), drawn.slice(n_trials, sample_rows)
-
-    n_parts = n_parts or round(commonest["count"] ** 0.5 / 4)
-    n_parts = max(1, min(n_parts, len(sample) // _LEAST_SAMPLED_PER_PART))
-    router = _learn_router(embeddings, sample, n_parts)
-    place = F.arrow_udf(
-        lambda rows: pa.array(router.logits(_matrix(rows)).argmax(axis=1), pa.int32()), "int"
-    )
-    vectors = work.keep(vectors.withColumn("part", place("embedding")))
-    recall = _recall_by_probes(vectors, trials, router, k)
-    return LearnedIndex(vectors, router, _count_by_part(vectors, n_parts), recall)
+    if min(n_parts or 1, part_rows, k) < 1 or sample_rows < 2 * _SAMPLED_PER_BRANCH[0]:
+        raise ValueError("Sizes must be positive, and a sample must be enough for two parts.")
+    vectors = _usable(embeddings)
+    n_rows = vectors.count()
+    part_rows = max(n_rows / n_parts if n_parts else min(part_rows, 4 * math.sqrt(n_rows)), 1)
+    drawn = vectors.orderBy(F.expr(_TICKET)).limit(min(trial_queries, n_rows // 4))
+    trials = Lookup.build(drawn, "vec_id", last_ticket=f"coalesce(max({_TICKET}), 0)")
+    vectors, routers = _grow_tree(vectors, part_rows, sample_rows, trials.totals["last_ticket"])
+    parts = Lookup.build(vectors.groupBy("part").agg(F.count("*").alias("size")), "part")
+    exhaustive = LearnedIndex(vectors, parts, routers, np.ones(1), parts.n_rows)
+    return _with_fewest_probes(exhaustive, trials.table, k, recall) if routers else exhaustive
 
 
 def best_matches(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
@@ -129,10 +151,12 @@ def best_matches(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: in
     found = [(query_ids[:0], ids[:0], np.zeros(0))]
     if len(queries) and len(candidates):
         asking, held = _matrix(queries["embedding"]), _matrix(candidates["embedding"])
+        first_copies = _first_copies(held, ids, k + 1)
+        held, ids = held[first_copies], ids[first_copies]
         slack = 1e-12 * np.abs(asking).sum(axis=1) * np.abs(held).max()
         n_blocks = len(asking) * len(held) // _PRODUCTS_AT_ONCE + 1
         for block in np.array_split(np.arange(len(asking)), n_blocks):
-            products = np.nan_to_num(asking[block] @ held.T)
+            products = np.nan_to_num(asking[block] @ held.T, copy=False)
             place = max(len(held) - k - 1, 0)
             bar = np.partition(products, place, axis=1)[:, place] - slack[block]
             query, match = np.nonzero((products >= bar[:, None]) & (query_ids[block, None] != ids))
@@ -146,17 +170,25 @@ def best_matches(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: in
     return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
-def _usable(rows: DataFrame, length: int | None = None) -> DataFrame:
-    vectors = rows.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)").where(
+def _first_copies(vectors: np.ndarray, ids: np.ndarray, most: int) -> np.ndarray:
+    """The places of all vectors, but of equal ones just those with the `most` least ids."""
+    _, kind = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, kind))
+    return order[ranges(0, runs(kind[order])[1]) < most]
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    """vec_id, embedding, and as `part` its length, which names the root of its tree."""
+    kind = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
+    vectors = rows.selectExpr("bigint(vec_id)", f"CAST(embedding AS array<{kind}>)").where(
         "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     )
-    if length is not None:
-        vectors = vectors.where(F.size("embedding") == length)
-    return one_per_id(vectors, "vec_id", "embedding")
+    root = F.size("embedding").cast("long")
+    return one_per_id(vectors, "vec_id", "embedding").withColumn("part", root)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return flatten(vectors)[0].reshape(len(vectors), -1)
+    return flatten(vectors)[0].astype(float).reshape(len(vectors), -1)
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
@@ -164,60 +196,155 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return best.withColumnRenamed("place", "rank")
 
 
-def _count_by_part(rows: DataFrame, n_parts: int) -> np.ndarray:
-    parts, counts = map(numbers, rows.groupBy("part").count().toArrow().columns)
-    return np.bincount(parts, counts, n_parts).astype(np.int64)
+def _lanes(rows: DataFrame) -> DataFrame:
+    """Tiles in which `rows` meet the single router of their part."""
+    counts = rows.groupBy("part").count()
+    return counts.selectExpr("part", f"count DIV {_BLOCK_ROWS} + 1 AS n_lanes", "1L AS n_slices")
+
+
+def _in_tiles(
+    asking: DataFrame,
+    held: DataFrame,
+    tiles: DataFrame,
+    meet: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Per part, let each of `n_lanes` shares of one table meet each of `n_slices` of another."""
+    shapes = Lookup.build(tiles, "part", n_tiles="coalesce(sum(n_lanes * n_slices), 0)")
+    sides = []
+    for rows, own, other in ((asking, "lane", "slice"), (held, "slice", "lane")):
+        scatter = "xxhash64(vec_id)" if "vec_id" in rows.columns else "0"
+        dealt = shapes.join(rows, "inner").selectExpr(
+            *rows.columns,
+            f"pmod({scatter}, n_{own}s) AS {own}",
+            f"explode(sequence(0L, n_{other}s - 1)) AS {other}",
+        )
+        sides.append(slow_groups(dealt, ("part", "lane", "slice"), shapes.totals["n_tiles"]))
+
+    def meet_if_asked(left: pa.Table, right: pa.Table) -> pa.Table:
+        return meet(left, right) if len(left) and len(right) else pa.table({})
+
+    return sides[0].cogroup(sides[1]).applyInArrow(meet_if_asked, schema)
+
+
+def _grow_tree(
+    vectors: DataFrame, part_rows: float, sample_rows: int, first_ticket: float
+) -> tuple[DataFrame, tuple[Lookup, ...]]:
+    """Cut parts level by level until all are small. Returns the placed vectors and the routers."""
+    schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, part long, parent long"
+    sizes = vectors.groupBy("part").count().withColumn("share", F.lit(0))
+    placed, levels = [], []
+    with Workspace(vectors.sparkSession) as work:
+        while True:
+            is_large = f"count > {_MOST_EXCESS * part_rows} AND share < {_STUBBORN_SHARE}"
+            large = Lookup.build(sizes.where(is_large).select("part", "count"), "part")
+            if not large.n_rows:
+                return work.keep(*placed, vectors), tuple(levels)
+            levels.append(_fit_routers(vectors, large, part_rows, sample_rows, first_ticket))
+            moved = _in_tiles(vectors, levels[-1].table, _lanes(vectors), _place, schema)
+            placed.append(levels[-1].select().join(vectors, "left_anti").select(vectors.columns))
+            vectors = (moved := work.stage(moved)).drop("parent")
+            share = F.col("count") / F.sum("count").over(Window.partitionBy("parent"))
+            sizes = moved.groupBy("parent", "part").count().withColumn("share", share)
+
+
+def _fit_routers(
+    vectors: DataFrame, large: Lookup, part_rows: float, sample_rows: int, first_ticket: float
+) -> Lookup:
+    """A router for each large part, with as many branches as give its levels about equally many."""
+    most = min(sample_rows // _SAMPLED_PER_BRANCH[0], _MOST_BRANCHES)
+    n_leaves = f"round(count / {float(part_rows)}D)"
+    n_branches = f"round(pow({n_leaves}, 1 / ceil(log({most}, {n_leaves}))))"
+    # A few more are drawn than wanted, as the number that a rate gives varies.
+    rate = f"1.1 * least({_SAMPLED_PER_BRANCH[-1]} * {n_branches}, {sample_rows}) / count"
+    sampled = large.select(f"int({n_branches}) AS n_branches", f"{rate} AS rate").join(vectors)
+    sampled = sampled.where(f"{_TICKET} > {first_ticket}D AND {_TICKET} <= {first_ticket}D + rate")
+
+    def fit(sample: pa.Table) -> pa.Table:
+        return _fit_router(sample.sort_by("ticket").slice(0, sample_rows))
+
+    by_part = slow_groups(sampled.withColumn("ticket", F.expr(_TICKET)), ["part"], large.n_rows)
+    routers = Workspace(vectors.sparkSession).keep(by_part.applyInArrow(fit, _ROUTERS))
+    return Lookup.of(routers, "part")
+
+
+def _fit_router(sample: pa.Table) -> pa.Table:
+    """Cut a sample's exact neighbour graph. A node's target is its part and its neighbours'."""
+    n_parts = min(sample["n_branches"][0].as_py(), len(sample) // _SAMPLED_PER_BRANCH[0])
+    if n_parts < 2:
+        return pa.table({})
+    nodes = pa.table({"vec_id": np.arange(len(sample)), "embedding": sample["embedding"]})
+    edges = best_matches(nodes, nodes, _GRAPH_DEGREE)
+    neighbours = numbers(edges["vec_id"]).reshape(len(nodes), -1)
+    parts = balanced_parts(vectors := _matrix(sample["embedding"]), neighbours, n_parts)
+    around = np.column_stack([parts, parts[neighbours]]) + n_parts * np.arange(len(parts))[:, None]
+    targets = np.bincount(around.ravel(), minlength=len(parts) * n_parts) / around.shape[1]
+    router = Router.fit(vectors, targets.reshape(len(parts), n_parts)).without_unused(vectors)
+    described = {"weights": [router.weights.ravel()], "intercepts": [router.intercepts]}
+    return pa.table({"part": sample["part"][:1], **described})
+
 
+def _branches(rows: pa.Table, stored: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The parts below a stored router, and each row's log probability of each."""
+    (weights, _), (intercepts, _) = flatten(stored["weights"]), flatten(stored["intercepts"])
+    router, numbered = Router(weights.reshape(-1, len(intercepts)), intercepts), len(intercepts)
+    parts = fingerprint(np.full(numbered, stored["part"][0].as_py()), np.arange(numbered))
+    return parts, router.log_probabilities(_matrix(rows["embedding"]))
 
-def _learn_router(embeddings: DataFrame, sample: pa.Table, n_parts: int) -> Router:
-    """Tasks find the sample's exact neighbours; the parts of a node and of those are its target."""
-    spark, vectors = embeddings.sparkSession, _matrix(sample["embedding"])
-    nodes = pa.table({"vec_id": np.arange(len(sample)), "embedding": sample["embedding"]})
-    shared = spark.sparkContext.broadcast(nodes)
 
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(rows: pa.Table, router: pa.Table) -> pa.Table:
+    parts, log_p = _branches(rows, router)
+    columns = [rows["vec_id"], rows["embedding"], parts[log_p.argmax(axis=1)], rows["part"]]
+    return pa.table(columns, ["vec_id", "embedding", "part", "parent"])
+
+
+def _likeliest_branches(paths: pa.Table, router: pa.Table, most: int) -> pa.Table:
+    parts, log_p = _branches(paths, router)
+    best = np.argsort(-log_p, kind="stable")[:, :most]
+    log_p = np.take_along_axis(log_p, best, axis=1) + np.asarray(paths["log_p"])[:, None]
+    ids = np.repeat(numbers(paths["vec_id"]), best.shape[1])
+    return pa.table({"vec_id": ids, "part": parts[best].ravel(), "log_p": log_p.ravel()})
+
+
+def _with_fewest_probes(
+    index: LearnedIndex, trials: DataFrame, k: int, wanted: float
+) -> LearnedIndex:
+    """Widen the trial queries' beam until their parts hold enough of their true neighbours."""
+    truth, beam = checkpoint(_true_neighbours(index.vectors, trials.toArrow(), k)), _FIRST_BEAM
+    while True:
+        beam = min(beam, index.parts.n_rows)
+        reached = index._descend(trials, beam).selectExpr("vec_id AS query_id", "part", "place")
+        found = truth.join(reached, ["query_id", "part"], "left").fillna(beam + 1).toArrow()
+        recall = _recall_by_probes(numbers(found["query_id"]), numbers(found["place"]), beam)
+        if beam == index.parts.n_rows:
+            recall[-1] = 1
+        if recall[-1] >= min(wanted, 1):
+            return replace(index, recall=recall, n_probes=int(np.searchsorted(recall, wanted)) + 1)
+        beam *= 4
+
+
+def _true_neighbours(vectors: DataFrame, trials: pa.Table, k: int) -> DataFrame:
+    """The `part` of each of the `k` best matches of each trial's query_id, by brute force."""
+
+    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lengths = pc.list_value_length(trials["embedding"])
         for batch in batches:
-            own = shared.value.take(batch["id"])
-            yield from best_matches(own, shared.value, _GRAPH_DEGREE).to_batches()
-
-    n_tasks = min(shuffle_partitions(spark), len(sample) // 1024 + 1)
-    graph = spark.range(0, len(sample), 1, n_tasks).mapInArrow(edges, _MATCHES).toArrow()
-    shared.destroy()
-    neighbours = numbers(graph.sort_by("query_id")["vec_id"]).reshape(len(sample), -1)
-    parts = balanced_parts(vectors, neighbours, n_parts)
-    around = np.column_stack([parts, parts[neighbours]]) + n_parts * np.arange(len(parts))[:, None]
-    targets = np.bincount(around.ravel(), minlength=len(parts) * n_parts) / around.shape[1]
-    return Router.fit(vectors, targets.reshape(len(parts), n_parts))
-
-
-def _recall_by_probes(vectors: DataFrame, trials: pa.Table, router: Router, k: int) -> np.ndarray:
-    n_parts = len(router.intercepts)
-    recall = np.zeros(n_parts)
-    if n_parts > 1 and len(trials):
-        trials = trials.sort_by("vec_id")
-
-        def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                parts = pa.table(batch.select(["vec_id", "part"]))
-                matches = best_matches(trials, batch, k).join(parts, "vec_id", use_threads=False)
-                yield from matches.to_batches()
-
-        truth = _ranked(vectors.mapInArrow(brute_force, f"{_MATCHES}, part int"), k).toArrow()
-        trial = np.searchsorted(numbers(trials["vec_id"]), numbers(truth["query_id"]))
-        turn = np.argsort(np.argsort(-router.logits(_matrix(trials["embedding"])), kind="stable"))
-        found = np.zeros((len(trials), n_parts))
-        np.add.at(found, (trial, turn[trial, numbers(truth["part"])]), 1)
-        shares = found.cumsum(axis=1) / found.sum(axis=1, keepdims=True)
-        recall = shares.mean(axis=0) - 2 * shares.std(axis=0) / np.sqrt(len(trials))
-    recall[-1] = 1
-    return np.maximum.accumulate(recall)
-
-
-def _probes(
-    vectors: pa.Array, router: Router, sizes: np.ndarray, n_probes: int, k: int
-) -> pa.Array:
-    """Each query's `n_probes` most probable parts, or more until they hold over `k` rows."""
-    parts = np.argsort(-router.logits(_matrix(vectors)), kind="stable")
-    rows_before = sizes[parts].cumsum(axis=1) - sizes[parts]
-    probed = ((np.arange(len(sizes)) < n_probes) | (rows_before <= k)) & (sizes[parts] > 0)
-    return as_lists(parts[probed].astype(np.int32), probed.sum(axis=1))
+            parts = pa.table(batch.select(["vec_id", "part"]))
+            for length in lengths.unique():
+                alike = batch.filter(pc.equal(pc.list_value_length(batch["embedding"]), length))
+                matches = best_matches(trials.filter(pc.equal(lengths, length)), alike, k)
+                yield from matches.join(parts, "vec_id", use_threads=False).to_batches()
+
+    matches = vectors.mapInArrow(brute_force, f"{_MATCHES}, part long")
+    return _ranked(matches, k).select("query_id", "part")
+
+
+def _recall_by_probes(query_ids: np.ndarray, places: np.ndarray, beam: int) -> np.ndarray:
+    """From the place of each true neighbour's part among its query's, the recall of 1 to `beam`."""
+    queries, trial = np.unique(query_ids, return_inverse=True)
+    if not len(queries):
+        return np.zeros(beam)
+    found = np.zeros((len(queries), beam + 1))
+    np.add.at(found, (trial, places - 1), 1)
+    shares = found.cumsum(axis=1)[:, :beam] / found.sum(axis=1, keepdims=True)
+    return np.maximum.accumulate(shares.mean(axis=0) - 2 * shares.std(axis=0) / len(queries) ** 0.5)

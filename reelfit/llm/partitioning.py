@@ -16,7 +16,6 @@ _RIDGE = 1e-5
 class Router:
     """A softmax regression from a vector's direction to the parts that hold its neighbours."""
 
-    mean: np.ndarray
     weights: np.ndarray
     intercepts: np.ndarray
 
@@ -46,11 +45,23 @@ class Router:
                 weights, loss, slope, rate = trial, trial_loss, trial_slope, 1.25 * rate
             else:
                 rate /= 2
-        return cls(mean, whitening @ weights[:-1], weights[-1])
+        slopes = whitening @ weights[:-1]
+        return cls(slopes, weights[-1] - mean @ slopes)
 
     def logits(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector, a number for each part that rises with the part's probability."""
-        return (directions(vectors) - self.mean) @ self.weights + self.intercepts
+        return directions(vectors) @ self.weights + self.intercepts
+
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        """Per vector, the logarithm of each part's probability."""
+        logits = self.logits(vectors)
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+    def without_unused(self, vectors: np.ndarray) -> "Router":
+        """The router of just those parts that are the most probable one of any of `vectors`."""
+        used = np.unique(self.logits(vectors).argmax(axis=1))
+        return Router(self.weights[:, used], self.intercepts[used])
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:

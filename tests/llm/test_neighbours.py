@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from reelfit.llm.neighbours import build_index
-from reelfit.llm.partitioning import Router, balanced_parts
+from reelfit.llm.partitioning import Router, balanced_parts, directions
 from tests.llm.corpora import with_columns_named
 from tests.support import frame
 
@@ -29,7 +29,7 @@ def test_a_few_parts_hold_nearly_all_neighbours(spark):
     vectors = clustered(3000)
     table = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
     index = build_index(table, n_parts=16, sample_rows=1500, trial_queries=200)
-    assert index.part_sizes.sum() == len(vectors)
+    assert index.parts.table.toPandas()["size"].sum() == len(vectors)
     assert index.recall[5] >= 0.95
     lists = lists_of(index.search(table.where("vec_id % 20 = 0"), block_rows=100))
     assert sorted(lists) == list(range(0, 3000, 20))
@@ -44,6 +44,37 @@ def test_a_few_parts_hold_nearly_all_neighbours(spark):
     assert n_found >= 0.93 * 20 * len(lists)
 
 
+def test_four_times_the_rows_cost_a_query_about_as_many_candidates(spark):
+    rng, n_candidates = np.random.default_rng(2), []
+    centres, axes = rng.normal(size=(8, 32)), rng.normal(size=(8, 2, 32))
+    for n_rows in (3000, 12_000):
+        cluster = np.arange(n_rows) % 8
+        spread = np.einsum("ij,ijk->ik", rng.uniform(-0.5, 0.5, (n_rows, 2)), axes[cluster])
+        vectors = directions(centres[cluster] + spread)
+        table = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+        queries = table.where("vec_id % 21 = 0")
+        index = build_index(table, part_rows=100, sample_rows=512, trial_queries=200)
+        assert len(index.routers) > 1
+        assert index.parts.table.toPandas()["size"].max() <= 200
+        assert sorted(index.vectors.toPandas().vec_id) == list(range(n_rows))
+        recalls = []
+        for query_id, matches in lists_of(index.search(queries)).items():
+            best = np.argsort(-vectors @ vectors[query_id])[1:21]
+            recalls.append(len({vec_id for vec_id, _ in matches} & set(best)) / 20)
+        assert len(recalls) == queries.count() and np.mean(recalls) >= 0.9
+        n_candidates.append(index.probes(queries).toPandas()["size"].sum() / len(recalls))
+    assert n_candidates[1] <= 1.25 * n_candidates[0] <= 500
+
+
+def test_vectors_of_each_length_are_searched_among_their_like(spark, at_any_size):
+    short, long = clustered(300, length=4), clustered(30, length=6)
+    table = frame(spark, enumerate([*short.tolist(), *long.tolist()]), EMBEDDINGS)
+    lists = lists_of(build_index(table, recall=1).search(table.where("vec_id IN (0, 300)"), 3))
+    for first, vectors in ((0, short), (300, long)):
+        best = 1 + np.argsort(-vectors[1:] @ vectors[0])[:3]
+        assert [vec_id - first for vec_id, _ in lists[first]] == best.tolist()
+
+
 def test_a_crowd_of_equal_vectors_ranks_by_id(spark, as_if_large):
     vectors = clustered(600)
     vectors[::3] = 3 * vectors[0]
