@@ -4,8 +4,9 @@
              = backoff(h) * p(w | h')   otherwise, where h' is h without its oldest word
 
 c* is the Good-Turing discounted count, and backoff(h) is exactly what makes p(. | h) add up to one.
-What single words give up goes to the unknown word. No n-gram is pruned. Tokens are the words of a
-text with A to Z in lower case, and then one boundary.
+What single words give up is shared among the words that training has not seen, so each of those
+is at most as likely as a word seen once. No n-gram is pruned. Tokens are the words of a text with
+A to Z in lower case, and then one boundary.
 """
 
 from collections.abc import Callable, Iterator
@@ -74,19 +75,28 @@ _UNIT = 2.0**-32
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The lowest order, which every task can evaluate from the ids alone."""
+    """The lowest order, which every task can evaluate from the ids alone.
+
+    The unknown id stands for any of `n_unseen` words, each with the probability `unknown`.
+    """
 
     frequencies: Frequencies
     discounts: Discounts
     unknown: float
+    n_unseen: float
 
     @classmethod
     def of(cls, frequencies: Frequencies) -> "Unigrams":
         """Discount the counts of a vocabulary."""
         classes = np.bincount(count_class(frequencies.counts), frequencies.n_ids, N_CLASSES)
         discounts, n_tokens = Discounts.good_turing(classes), frequencies.n_tokens
-        unknown = classes @ discounts.given_up / n_tokens if n_tokens else 1
-        return cls(frequencies, discounts, unknown)
+        if not n_tokens:
+            return cls(frequencies, discounts, 1, 1)
+        given_up, (once, twice) = classes @ discounts.given_up, classes[1:3]
+        # The estimate of Chao (1984), or as many as keep an unseen word below a word seen once.
+        estimate = once * (once - 1) / (2 * twice + 2)
+        n_unseen = max(estimate, given_up / (1 - discounts.given_up[1]), 1)
+        return cls(frequencies, discounts, given_up / n_tokens / n_unseen, n_unseen)
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """The probability of each token without any context."""

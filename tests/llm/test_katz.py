@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelfit.llm.katz import train_and_score
 from reelfit.llm.ngram_tables import Discounts
+from reelfit.llm.vocabulary import UNKNOWN
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, with_columns_named, words_of
 from tests.support import bag, frame
 
@@ -51,7 +53,9 @@ class DirectModel:
             return seen[word]
         left_over = 1 - sum(seen.values())
         if not context:
-            return left_over
+            once, twice = (self.n_with_count[0][n] for n in (1, 2))
+            n_unseen = max(once * (once - 1) / 2 / (twice + 1), 1)
+            return min(left_over / n_unseen, self.discounted(1, 0) / counts.total())
         unseen_below = 1 - sum(self.probability(context[1:], other) for other in seen)
         return left_over / unseen_below * self.probability(context[1:], word)
 
@@ -79,14 +83,15 @@ def assert_scored_like(scores, texts, direct):
 
 
 def assert_normalised(model):
-    """In every stored context, the probabilities of all words and the unknown one add up to one."""
+    """In every stored context, the probabilities of all words, seen or not, add up to one."""
     ids = np.arange(model.vocabulary.frequencies.n_ids.sum())
     distributions = {(): model.unigrams.probabilities(ids)}
     for order in model.orders:
         for word, context, _, probability, backoff in order.ngrams().collect():
             backed_off = backoff * distributions[tuple(context[:-1])]
             distributions.setdefault(tuple(context), backed_off)[word] = probability
-    np.testing.assert_allclose([own.sum() for own in distributions.values()], 1, rtol=1e-12)
+    n_words = np.where(ids == UNKNOWN, model.unigrams.n_unseen, 1)
+    np.testing.assert_allclose([own @ n_words for own in distributions.values()], 1, rtol=1e-12)
 
 
 def test_scores_equal_the_recursion_and_the_tables_are_normalised(spark, at_any_size):
@@ -107,6 +112,17 @@ def test_a_model_scores_other_texts(spark, order):
     assert_scored_like(model.score(documents(spark, others)), others, direct)
 
 
+def test_random_letters_score_below_ordinary_held_out_texts(spark):
+    rng, texts = random.Random(2), zipf_texts(600)
+    texts.append(" ".join("".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(200)))
+    model, scores = train_and_score(documents(spark, texts), F.col("doc_id") < 500)
+    per_token = scores.where("NOT trained").selectExpr("doc_id", "score / n_tokens").collect()
+    *ordinary, gibberish = (score for _, score in sorted(per_token))
+    assert gibberish < min(ordinary)
+    ids = np.arange(model.vocabulary.frequencies.n_ids.sum())
+    assert model.unigrams.unknown == pytest.approx(model.unigrams.probabilities(ids).min())
+
+
 def test_rare_counts_give_up_the_number_of_singletons():
     n_with_count = np.array([0, 1000, 300, 140, 80, 50, 35, 200])
     given_up = Discounts.good_turing(n_with_count).given_up
