@@ -45,7 +45,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a trigram model of six in seven of them."""
+    """Every document's log10 probability and perplexity under a trigram model of six in seven."""
     model, scores = train_and_score(_documents(spark, data_dir), trains=~in_fold(2, 7))
     return scores.selectExpr(
         "doc_id",
@@ -55,6 +55,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{model.vocabulary.frequencies.n_tokens}L AS train_tokens",
         "base_score",
         "score",
+        "pow(10, -score / n_tokens) AS perplexity",
     )
 
 
@@ -66,9 +67,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article of every web page, without the template of its site."""
-    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+    """The article of every web page, and how much text its site's template and its markup cut."""
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", n_chars, "template_chars", "markup_chars"
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
