@@ -1,10 +1,12 @@
 """Packing documents into training sequences in which neighbours are about the same thing.
 
-Documents are tokenized and dealt into shards by the MinHash of their tokens, so those with a like
-vocabulary tend to meet. Each shard builds a BM25 inverted index, with the document frequencies of
-the whole corpus. A window starts with a seed, and the index's best unused matches for the seed fill
-it. The match that does not fit is cut, and its rest is the next seed. So only the last sequence of
-a shard needs padding.
+Documents are tokenized and dealt into shards by their `topics`. Each shard builds a BM25 inverted
+index, with the document frequencies of the whole corpus. A window starts with a seed, and the best
+unused matches in the seed's shard fill it. The match that does not fit is cut, and its rest is the
+next seed. So only the last sequence of a shard needs padding.
+
+A seed's best matches in the whole corpus lie in its shard as far as the corpus has topics that fit
+one. Larger shards find more of them, and the work per seed grows with a shard's size.
 """
 
 import os
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 from reelfit.llm.arrays import (
     as_binary,
     count_pairs,
-    fingerprint,
     from_binary,
     numbers,
     offsets_of,
@@ -30,17 +31,16 @@ from reelfit.llm.arrays import (
     ranges,
     sort_order,
 )
-from reelfit.llm.corpus import one_per_id, with_blocks
+from reelfit.llm.corpus import one_per_id
 from reelfit.llm.tokenizing import TextEncoder
+from reelfit.llm.topics import Lottery, with_shards
 from reelfit.llm.words import LARGE_BATCH_BYTES, small_batches
 from reelfit.llm.workspace import Workspace
-from reelfit.operators.lookup import Lookup
-from reelfit.operators.ranking import with_position
 from reelfit.operators.sums import one_row
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_PASSAGES = "doc_id long, start long, length long, doc_tokens long, topic long, ids binary"
+_PASSAGES = "doc_id long, start long, length long, doc_tokens long, sketch array<int>, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -120,17 +120,15 @@ def pack_by_retrieval(
     passages = Workspace(spark).keep(texts.mapInArrow(cut, _PASSAGES))
     shared.unpersist()
 
-    weight = f"greatest(length, {min(_LEAST_WEIGHT, window)})"
-    placed = with_blocks(passages, "topic", weight, shard_tokens, F.xxhash64("doc_id", "start"))
-    block = ["family", "slice"]
-    numbered = with_position(placed.select(*block).distinct(), [], block)
-    shards = Lookup.build(numbered.select(*block, F.col("position").alias("shard")), *block)
     weighting = _corpus_weighting(passages, n_ids, id_type)
+    weight = f"greatest(length, {min(_LEAST_WEIGHT, window)})"
+    scatter = F.xxhash64("doc_id", "start")
+    placed = with_shards(passages, weighting.idf, weight, shard_tokens, scatter)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, weighting, window, query_terms, id_type)
 
-    return shards.join(placed, "inner").groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    return placed.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -156,8 +154,7 @@ def _passages(
     if "encoder" not in tokenizer.value:
         tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
     encoder = tokenizer.value["encoder"]
-    lottery = np.argsort(fingerprint(np.arange(max(encoder.n_ids, end_id + 1)))).astype(id_type)
-    lottery[end_id] = lottery.max()
+    lottery = Lottery(max(encoder.n_ids, end_id + 1))
     for batch in small_batches(batches, limit=LARGE_BATCH_BYTES):
         ids, counts = encoder.encode(batch["text"])
         ids, counts = np.insert(ids.astype(id_type), np.cumsum(counts), end_id), counts + 1
@@ -170,7 +167,7 @@ def _passages(
                 "start": start,
                 "length": lengths,
                 "doc_tokens": counts[doc],
-                "topic": numbers(np.minimum.reduceat(lottery[ids], offsets_of(lengths)[:-1])),
+                "sketch": lottery.sketches(ids, lengths),
                 "ids": as_binary(ids, lengths),
             }
         )

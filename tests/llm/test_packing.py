@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -81,6 +81,34 @@ def test_a_window_holds_one_topic_however_the_rows_lie(spark):
     assert bag(pack_by_retrieval(docs.repartition(5), window=64)) == bag(pieces)
 
 
+def test_most_of_the_best_matches_in_the_corpus_lie_in_the_shard_of_a_seed(spark):
+    vocabulary = Tokenizer.from_file(str(tokenizer_file())).get_vocab()
+    words = sorted(x[:-4] for x in vocabulary if x.endswith("</w>") and x[:-4].encode().isalpha())
+    rng = random.Random(3)
+    common, *topics = (rng.sample(words, 60) for _ in range(61))
+    texts = [rng.choices(own, k=30) + rng.choices(common, k=40) for own in topics * 25]
+    pieces = pack_by_retrieval(documents(spark, map(" ".join, texts)), shard_tokens=14_000)
+    shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces.collect()}
+    sizes = Counter(shard_of.values()).values()
+    assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
+
+    terms = sorted({word for text in texts for word in text})
+    uses = np.array([[own[term] for term in terms] for own in map(Counter, texts)])
+    frequency = (uses > 0).sum(axis=0)
+    idf = np.log1p((len(texts) - frequency + 0.5) / (frequency + 0.5))
+    scores = (uses > 0) @ (idf * uses * 2.2 / (uses + 1.2)).T
+    np.fill_diagonal(scores, -1)
+    shards = np.array([shard_of[doc_id] for doc_id in range(len(texts))])
+    assert (shards[np.argsort(-scores)[:, :10]] == shards[:, None]).mean() >= 0.9
+
+
+def test_a_text_that_is_a_third_of_the_corpus_is_spread_over_shards(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, 30) for _ in range(400)] + [prose(rng, 30)] * 200
+    pieces = pack_by_retrieval(documents(spark, texts), shard_tokens=6000).toPandas()
+    assert pieces.groupby(pieces.sequence_id // 2**32).length.sum().max() < 1.4 * 6000
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(1, "apple"), (1, "apple"), (1, "pear pear"), (None, "plum"), (2, None)]
     docs = with_columns_named(frame(spark, rows, DOCUMENTS), "start length ids shard topic")
