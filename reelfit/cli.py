@@ -15,7 +15,8 @@ from reelfit.plans import all_queries
 from reelfit.session import RECOMMENDED_SETTINGS
 from reelfit.sources.archives import read_zip_files
 from reelfit.sources.csv_splits import load_splits, read_split_files
-from reelfit.sources.folders import IncompleteOutputError
+from reelfit.sources.folders import ChangedInputError, IncompleteOutputError
+from reelfit.sources.retention import superseded_outputs
 from reelfit.sources.scratch import removing_staged_tables
 from reelfit.sources.store import Store
 from reelfit.sources.tables import LINES, SCHEMAS
@@ -40,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with removing_staged_tables(spark):
             options.run(spark, options).show(options.rows, truncate=False)
-    except (FileNotFoundError, IncompleteOutputError) as error:
+    except (ChangedInputError, FileNotFoundError, IncompleteOutputError) as error:
         parser.exit(1, f"reelfit: {error}\n")
 
 
@@ -87,6 +88,11 @@ def _score(spark: SparkSession, options: Options) -> DataFrame:
     return score_requests(requests, options.model, options.output)
 
 
+def _superseded(spark: SparkSession, options: Options) -> DataFrame:
+    """List what an output folder no longer needs. Nothing is removed."""
+    return superseded_outputs(spark, options.output)
+
+
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made query on a data folder."""
     query = all_queries()[options.name]
@@ -151,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     add_job("score", _score, "a Parquet table of requests").add_argument(
         "--model", required=True, help="the folder of a published model"
     )
+    add_command("superseded", _superseded).add_argument("output", help="the folder of any job")
     query = add_command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see 'list'")
     query.add_argument("input", help="a data folder")

@@ -2,10 +2,13 @@
 
 In the job's folder, `candidates/<week>` keeps each week's model. The folder itself holds the live
 model, for `serving.load_model`, and the table `decisions`. A decision and the model that it
-promotes are one commit, so a stop can neither part them nor have a week decided twice.
+promotes are one commit, so a stop can neither part them nor have a week decided twice. The commit
+also holds checksums of the input so far, which tell a later run whether it may go on from there.
 """
 
-from datetime import date
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,9 @@ from reelfit.models.effects import EffectModel
 from reelfit.models.scoring import TIE, rmse
 from reelfit.models.tuning import tune
 from reelfit.operators.merging import IS_RATING
+from reelfit.operators.sums import checksum_terms, sum_by_key
+from reelfit.sources.csv_splits import origin
+from reelfit.sources.folders import ChangedInputError
 from reelfit.sources.scratch import stage
 from reelfit.sources.store import Batch, Store
 from reelfit.sources.tables import rated
@@ -29,28 +35,48 @@ _RATING = ("user_id", "item_id", "rating")
 
 
 def release_weekly(
-    history: DataFrame, test: DataFrame, events: DataFrame, folder: str
+    history: DataFrame, test: DataFrame, events: DataFrame, folder: str, as_of: date | None = None
 ) -> DataFrame:
     """Decide every week of `events` after the last one decided, and return all decisions.
 
     Weeks start on UTC Mondays and go by `received_at`. A week's candidate is fitted on `history`
     and the earlier weeks' rating events, with its shrinkage tuned on `test`. It is promoted if it
-    is the first, or if it predicts that week's events strictly better than the live model.
+    is the first, or if it predicts that week's events strictly better than the live model. A week
+    that is not over at the start of the UTC day `as_of` is left for a later run.
+
+    Decisions are final. If the history, the test ratings or the events up to the last decided week
+    are not those that they were made on, this raises `ChangedInputError` and changes nothing.
     """
     spark, store = history.sparkSession, Store(history.sparkSession, folder)
     monday = F.trunc(utc_date(F.unix_seconds("received_at")), "week").alias("week")
     dated = events.where(IS_RATING).select("event_id", *_RATING, monday)
     feed = stage(dated.distinct().drop("event_id"))
-    for week, n_events in sorted(feed.groupBy("week").count().collect()):
-        if not store.has_applied(_batch_of(week)):
-            earlier = feed.where(F.col("week") < week).select(*_RATING)
-            candidate = tune(rated(history).select(*_RATING).union(earlier), test).model
-            _decide(folder, week, candidate, feed.where(F.col("week") == week), n_events)
+    history, test = (rated(rows).select(*_RATING) for rows in (history, test))
+    by_week = sum_by_key(feed, ["week"], checksum_terms(feed.columns)).collect()
+    checksums, fixed = {week: sums for week, *sums in sorted(by_week)}, origin(history, test)
+
+    decided = [week for week in checksums if store.has_applied(_batch_of(week))]
+    if not store.is_empty() and not store.has("decisions", fixed):
+        raise ChangedInputError(f"{folder} was decided on another history or other test ratings.")
+    if not store.is_empty() and not store.has("decisions", _events_of(decided, checksums)):
+        raise ChangedInputError(f"The events of weeks that {folder} has decided have changed.")
+    for week in list(checksums)[len(decided) :]:
+        if as_of is not None and week + timedelta(weeks=1) > as_of:
+            break
+        earlier = feed.where(F.col("week") < week).select(*_RATING)
+        candidate = tune(history.union(earlier), test).model
+        decided.append(week)
+        details = fixed | _events_of(decided, checksums)
+        _decide(folder, week, candidate, feed.where(F.col("week") == week), details)
     return spark.createDataFrame([], DECISIONS) if store.is_empty() else store.read("decisions")
 
 
+def _events_of(weeks: Iterable[date], checksums: Mapping[date, Sequence[int]]) -> dict[str, Any]:
+    return {"events": [sum(terms) for terms in zip(*map(checksums.get, weeks), strict=True)]}
+
+
 def _decide(
-    folder: str, week: date, candidate: EffectModel, ratings: DataFrame, n_ratings: int
+    folder: str, week: date, candidate: EffectModel, ratings: DataFrame, about: Mapping[str, Any]
 ) -> None:
     spark, store = ratings.sparkSession, Store(ratings.sparkSession, folder)
     lam = error = live_week = live_error = None
@@ -66,11 +92,10 @@ def _decide(
     if promoted:
         tables, details = model_content(candidate)
         details["live_week"] = week.isoformat()
-    decision = (week, candidate.n_rows, n_ratings, lam, error, live_week, live_error, promoted)
-    decisions = spark.createDataFrame([decision], DECISIONS).repartition(1)
-    store.commit(
-        replace=tables, append={"decisions": decisions}, batch=_batch_of(week), details=details
-    )
+    sizes = candidate.n_rows, ratings.count()
+    decision = (week, *sizes, lam, error, live_week, live_error, promoted)
+    decisions = {"decisions": spark.createDataFrame([decision], DECISIONS).repartition(1)}
+    store.commit(replace=tables, append=decisions, batch=_batch_of(week), details=details | about)
 
 
 def _error(model: EffectModel, ratings: DataFrame) -> float:

@@ -20,39 +20,71 @@ from reelfit.functions.times import utc_date
 from reelfit.jobs.serving import effect_table, model_details
 from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, rating_totals, shrunk
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.merging import IS_RATING, MergedTable, apply_together
-from reelfit.operators.sums import add_up, one_row, stack
+from reelfit.operators.merging import IS_RATING, MergedTable, apply_together, batches_by_arrival
+from reelfit.operators.sums import add_up, checksum, one_row, stack
 from reelfit.session import slice_rows
+from reelfit.sources.csv_splits import origin
+from reelfit.sources.folders import ChangedInputError
 from reelfit.sources.scratch import stage
 from reelfit.sources.store import FileFormat, Store
 
 _IN_FOLDERS = FileFormat("parquet", partition_by=("bucket", "received_on"))
 _MOST_BUCKETS = 4096
 
+_RATING = ("user_id", "item_id", "rating")
+_EVENT = ("event_id", *_RATING, "received_on")
+
+
+def catch_up(history: DataFrame, feed: DataFrame, folder: str, lam: float = DEFAULT_LAM) -> None:
+    """Bring the model in `folder` to one fit of the rated `history` and the whole `feed` so far.
+
+    Ratings can only be added. If the model was started from another history, or has taken in events
+    that the feed now lacks or tells differently, this raises `ChangedInputError`.
+    """
+    start_model(history, folder, lam)
+    store = Store(feed.sparkSession, folder, _IN_FOLDERS)
+    if any(taken_in := store.details()["events"]):
+        again = _rating_events(feed).join(store.read("event_ids"), "event_id", "left_semi")
+        if checksum(again.distinct()) != taken_in:
+            raise ChangedInputError(f"The model in {folder} has events that the feed does not.")
+    for batch in batches_by_arrival(feed):
+        refresh_model(batch, folder)
+
 
 def start_model(
     history: DataFrame, folder: str, lam: float = DEFAULT_LAM, n_buckets: int | None = None
 ) -> None:
-    """Fit and store the model of the rated `history`, unless `folder` has one already.
+    """Fit and store the model of the rated `history`, unless `folder` has it already.
 
-    By default there is a bucket of items for every slice of the history's rows.
+    A model of another history or shrinkage raises `ChangedInputError`. By default there is a bucket
+    of items for every slice of the history's rows.
     """
     store = Store(history.sparkSession, folder, _IN_FOLDERS)
+    started_from = origin(history.select(*_RATING), lam=lam)
     if store.is_empty():
-        n_buckets = n_buckets or min(history.count() // slice_rows(store.spark) + 1, _MOST_BUCKETS)
+        ((n_rows, *_),) = started_from["inputs"]
+        n_buckets = n_buckets or min(n_rows // slice_rows(store.spark) + 1, _MOST_BUCKETS)
         no_events = history.selectExpr("*", "bigint(NULL) AS event_id", "date(NULL) AS received_on")
-        _take_in(store, no_events, {"lam": lam, "n_buckets": n_buckets, "n_rows": 0, "total": 0.0})
+        nothing = {"n_rows": 0, "total": 0.0, "events": checksum(no_events.limit(0))}
+        _take_in(store, no_events, started_from | nothing | {"n_buckets": n_buckets})
+    elif not store.has("links", started_from):
+        raise ChangedInputError(f"The model in {folder} is of another history or shrinkage.")
 
 
 def refresh_model(events: DataFrame, folder: str) -> None:
     """Add each rating event as one more training row. Events taken in before are skipped."""
     store = Store(events.sparkSession, folder, _IN_FOLDERS)
-    day = utc_date(F.unix_seconds("received_at")).alias("received_on")
-    rated = events.where(IS_RATING).select("event_id", "user_id", "item_id", "rating", day)
+    rated = _rating_events(events)
     (days,) = one_row(rated, "collect_set(received_on)")
     known = store.read("event_ids").where(F.col("received_on").isin(days))
-    fresh = rated.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti")
-    _take_in(store, stage(fresh), store.details())
+    fresh = stage(rated.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti"))
+    terms = zip(store.details()["events"], checksum(fresh), strict=True)
+    _take_in(store, fresh, store.details() | {"events": list(map(sum, terms))})
+
+
+def _rating_events(events: DataFrame) -> DataFrame:
+    day = utc_date(F.unix_seconds("received_at"))
+    return events.where(IS_RATING).withColumn("received_on", day).select(*_EVENT)
 
 
 def _take_in(store: Store, rows: DataFrame, earlier: Mapping[str, Any]) -> None:

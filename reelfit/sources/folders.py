@@ -11,6 +11,10 @@ class IncompleteOutputError(RuntimeError):
     """A folder was never completed, or has lost files since."""
 
 
+class ChangedInputError(RuntimeError):
+    """A job was asked to go on from a stored state that other input has led to."""
+
+
 class Folder:
     """The folder at `path`. Names are relative to it. Nothing here deletes or overwrites."""
 
@@ -28,6 +32,11 @@ class Folder:
         found = self._files.globStatus(self._at(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders right inside this one."""
+        found = self._files.listStatus(self._at("")) if self.exists("") else []
+        return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
+
     def size(self, name: str) -> int:
         """The bytes in all files under a name."""
         return self._files.getContentSummary(self._at(name)).getLength()

@@ -14,15 +14,16 @@ from reelfit.jobs.ingest import load_movies, load_ratings
 from reelfit.jobs.merge import Catalogue, CurrentRatings
 from reelfit.jobs.prepare import prepare_lines, read_deliveries
 from reelfit.jobs.promotion import release_weekly
-from reelfit.jobs.refresh import refresh_model, start_model
+from reelfit.jobs.refresh import catch_up, refresh_model, start_model
 from reelfit.jobs.serving import load_model, save_model, score_requests
 from reelfit.models.effects import fit_baseline
 from reelfit.operators.merging import MergedTable
 from reelfit.operators.sums import add_up
 from reelfit.plans import end_to_end, end_to_end_sql, loading, loading_sql
 from reelfit.plans.common_sql import SETS
-from reelfit.sources.csv_splits import RELEASE_FILE, Splits, csv_format, load_splits
-from reelfit.sources.folders import IncompleteOutputError
+from reelfit.sources.csv_splits import RELEASE_FILE, Splits, csv_format, load_splits, save_splits
+from reelfit.sources.folders import ChangedInputError, IncompleteOutputError
+from reelfit.sources.retention import superseded_outputs
 from reelfit.sources.store import Batch, Store
 from reelfit.sources.tables import ENRICHED_RATINGS, LINES, SCHEMAS, read_rated, read_table
 from reelfit.sources.text_files import read_text_files
@@ -176,6 +177,62 @@ def test_a_model_goes_live_only_if_it_is_better(spark, tmp_path):
     assert load_model(spark, f"{tmp_path}/candidates/2024-01-15").mu == 3
 
 
+def daily_events(spark, days, stars=4.0):
+    rows = [(day, 1, 1, "rate", stars, 0, datetime(2024, 1, day, tzinfo=UTC)) for day in days]
+    return frame(spark, rows, SCHEMAS["rating_events"])
+
+
+def test_decided_weeks_are_not_passed_off_as_those_of_other_input(spark, tmp_path):
+    history, other = (frame(spark, [(1, 1, stars, 0)] * n) for stars, n in ((1.0, 100), (5.0, 300)))
+    folder, events = str(tmp_path), daily_events(spark, range(8, 17))
+    first = release_weekly(history, history, events, folder, as_of=date(2024, 1, 21))
+    assert bag(first, "n_train", "n_scored") == {(100, 7): 1}
+    changed_inputs = [
+        (other, history, events),
+        (history, other, events),
+        (history, history, daily_events(spark, range(9, 17))),
+        (history, history, daily_events(spark, range(7, 17))),
+        (history, history, daily_events(spark, range(8, 17), stars=3.0)),
+        (history, history, events.limit(0)),
+    ]
+    for inputs in changed_inputs:
+        with pytest.raises(ChangedInputError):
+            release_weekly(*inputs, folder)
+    longer = daily_events(spark, [*range(8, 23), 8]).repartition(3)
+    second = release_weekly(history, history, longer, folder, as_of=date(2024, 1, 22))
+    assert bag(second, "n_train", "n_scored") == {(100, 7): 1, (107, 7): 1}
+
+
+def test_a_refreshed_model_is_not_passed_off_as_that_of_other_input(spark, tmp_path):
+    history, other = (frame(spark, [(1, 1, stars, 0)] * n) for stars, n in ((1.0, 6), (5.0, 300)))
+    folder, events = str(tmp_path), daily_events(spark, [1])
+    catch_up(history, events, folder)
+    retold = daily_events(spark, [1], stars=2.0)
+    for inputs in [(other, events), (history, events.limit(0)), (history, retold)]:
+        with pytest.raises(ChangedInputError):
+            catch_up(*inputs, folder)
+    with pytest.raises(ChangedInputError):
+        start_model(history, folder, lam=1)
+    catch_up(history.repartition(2), daily_events(spark, [1, 1, 2, 3]), folder)
+    assert load_model(spark, folder).mu == 2
+
+
+def test_only_what_no_reader_needs_is_listed_as_superseded(spark, tmp_path):
+    rows, store = frame(spark, [(1, 1, 3.0, 0)]), Store(spark, f"{tmp_path}/job/model")
+    store.commit(replace={"effects": rows}, append={"log": rows})
+    (replaced,) = store.paths("effects")
+    store.commit(replace={"effects": rows}, append={"log": rows})
+    with stopping(f"{tmp_path}/job/model"), pytest.raises(Stopped):
+        store.commit(replace={"effects": rows})
+    for _ in range(2):
+        save_splits(Splits(rows, rows, rows), f"{tmp_path}/splits")
+    listed = dict(superseded_outputs(spark, str(tmp_path)).collect())
+    old_sets = [str(path) for path in tmp_path.glob("splits/_replaced/*") if path.is_dir()]
+    assert set(listed) == {replaced, *old_sets} and len(old_sets) == 4
+    assert all(Path(path).exists() and n_bytes > 0 for path, n_bytes in listed.items())
+    assert superseded_outputs(spark, f"{tmp_path}/nothing").isEmpty()
+
+
 def test_a_model_is_published_whole_or_not_at_all(spark, odd_dir, tmp_path):
     train, folder = read_rated(spark, odd_dir), str(tmp_path / "model")
     first, second = fit_baseline(train, 1.0), fit_baseline(train, 2.0)
