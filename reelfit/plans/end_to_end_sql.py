@@ -170,3 +170,31 @@ decisions(turn, week, candidate_rmse, live_week, live_rmse, promoted) AS (
 SELECT week AS week_start, coalesce(n_train, 0) AS n_train, n_scored, lam, candidate_rmse,
     live_week, live_rmse, promoted
 FROM weeks JOIN decisions USING (week) LEFT JOIN candidates USING (week)"""
+
+_STRICTLY_EARLIER = "ORDER BY micros RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+POINT_IN_TIME_TRAINING_TABLE = f"""
+WITH examples AS (
+    SELECT NULL::BIGINT AS event_id, user_id, item_id, rating, ts * 1000000 AS micros
+    FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL
+    UNION ALL SELECT DISTINCT event_id, user_id, item_id, rating, epoch_us(received_at)
+    FROM rating_events WHERE kind = 'rate' AND rating IS NOT NULL),
+by_item AS (
+    SELECT *, avg(rating) OVER everything AS mu, count(*) OVER item AS item_n,
+        sum(rating) OVER item AS item_total
+    FROM examples
+    WINDOW everything AS ({_STRICTLY_EARLIER}), item AS (PARTITION BY item_id {_STRICTLY_EARLIER})),
+effects AS (
+    SELECT *, coalesce((item_total - item_n * mu) / (item_n + 3), 0) AS item_effect FROM by_item),
+edits AS (
+    SELECT item_id, epoch_us(changed_at) AS since, if(kind = 'upsert', genres, NULL) AS new_genres
+    FROM movie_changes WHERE kind IN ('upsert', 'delete')
+    QUALIFY change_id = max(change_id) OVER (PARTITION BY item_id, changed_at))
+SELECT event_id, user_id, effects.item_id, rating, make_timestamp(micros) AS known_at,
+    if(since IS NULL, genres, new_genres) AS genres, mu, item_n, item_effect,
+    count(*) OVER own AS user_n,
+    coalesce(sum(rating - mu - item_effect) OVER own, 0) / (count(*) OVER own + 3) AS user_effect
+FROM effects
+ASOF LEFT JOIN edits ON edits.item_id = effects.item_id AND micros > since
+LEFT JOIN movies ON movies.item_id = effects.item_id
+WINDOW own AS (PARTITION BY user_id {_STRICTLY_EARLIER})"""
