@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from reelfit.plans import models, recommendations, reports, splits, sweeps
+from reelfit.plans import end_to_end, loading, models, recommendations, reports, splits, sweeps
 from tests.support import write_tables
 
 
@@ -92,3 +92,40 @@ def test_list_quality_follows_the_places_of_the_hits(run):
         ("popularity", 1, 0.1, 0.5, pytest.approx(0.5 / ideal)),
         ("score", 1, 0.1, 0.5, pytest.approx(1 / ideal)),
     ]
+
+
+def test_no_seed_matters_where_the_rows_of_a_stratum_are_alike(run):
+    # Each holdout takes one 2 and one 4, so the mean stays 3 and every prediction is off by 1.
+    ratings = [(1, 1, stars, ts) for stars in (2.0, 4.0, None) for ts in range(10)]
+    rows = run(end_to_end.split_seed_stability, ratings=ratings)
+    assert sorted(rows) == [(seed, 16, 2, 2, 0, 1, 0, 1, False, 1, 0) for seed in range(1, 6)]
+
+
+def test_the_second_release_adds_each_rating_event_to_train_and_dev_once(run):
+    received = datetime(2024, 1, 1, tzinfo=UTC)
+    events = [(1, 3, 9, "rate", 0.5, 0, received)] * 2 + [(2, 4, 1, "skip", 5.0, 0, received)]
+    tables = {"ratings": ADDITIVE, "test_ratings": [(1, 1, None, 0)], "rating_events": events}
+    rows = run(loading.publish_plain_splits, movies=[MOVIES[0], (2, "NA", None)], **tables)
+    assert sorted(rows) == [
+        (1, "dev", 5, 4, 3, 2, 2, 3),
+        (1, "test", 1, 0, 1, 1, 1, None),
+        (1, "train", 4, 4, 2, 2, 2, 3),
+        (1, "validation", 0, 0, 0, 0, 0, None),
+        (2, "dev", 6, 5, 3, 3, 3, 2.5),
+        (2, "test", 1, 0, 1, 1, 1, None),
+        (2, "train", 5, 5, 2, 3, 3, 2.5),
+        (2, "validation", 0, 0, 0, 0, 0, None),
+    ]
+
+
+def test_a_liked_movie_is_the_reason_for_its_twin(run):
+    # All effects are 0. Six users rate movies 1 and 2 alike, and 3 and 4 the other way round.
+    tastes = {user: (5.0, 5.0, 1.0, 1.0)[:: 1 if user % 2 else -1] for user in range(6)}
+    tastes |= {7: (5.0, None, 1.0, None), 8: (1.0, None, 5.0, None)}
+    ratings = [(user, at + 1, x, 0) for user, own in tastes.items() for at, x in enumerate(own)]
+    movies = [(item_id, "", "") for item_id in range(1, 5)]
+    rows = run(recommendations.recommend_with_reasons, ratings=ratings, movies=movies)
+    similarity = pytest.approx(6 / 106)
+    assert sorted(rows) == [
+        (7, 1, 2, similarity, 1, similarity), (8, 1, 4, similarity, 3, similarity)
+    ]
