@@ -83,7 +83,9 @@ def unpack_archives(archives: DataFrame, names: Collection[str] | None = None) -
     before it are then withdrawn, so that such an archive gives no lines at all.
     """
     partitions = shuffle_partitions(archives.sparkSession)
-    spread = archives.select("archive_id", "file_name", "zip_bytes").hint("rebalance", "archive_id")
+    spread = archives.select("archive_id", "file_name", "zip_bytes")
+    if len(archives.inputFiles()) < partitions:
+        spread = spread.hint("rebalance", "archive_id")
     chunks = spread.mapInArrow(partial(_unpack_batches, names=names), from_arrow_schema(_CHUNKS))
     chunks = checkpoint(chunks.repartition(partitions, "archive_id", "member", "first_line_no"))
     reasons = chunks.where("reason IS NOT NULL").select("archive_id", "file_name", "reason")
