@@ -65,12 +65,17 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge `weights` around the share of good documents, and the calibration curve's corners."""
+    """Ridge `weights` around the share of good documents, and the calibration curve's corners.
+
+    A Gaussian kernel knows nothing far from its examples. So each statistic is first brought within
+    its `limits`, the least and the greatest value among the labelled texts.
+    """
 
     base_rate: float
     features: FourierFeatures | None = None
     weights: np.ndarray | None = None
     curve: tuple[np.ndarray, np.ndarray] | None = None
+    limits: np.ndarray | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `score`, the chance of being good, which depends on `text` alone.
@@ -83,7 +88,7 @@ class QualityModel:
         return docs.withColumn("score", per_text(self._probabilities, "double"))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        statistics = document_statistics(texts)
+        statistics = document_statistics(texts).clip(*self.limits)
         parts = np.array_split(statistics, len(statistics) // _ROWS_AT_ONCE + 1)
         ridge = np.concatenate([self.features(part) @ self.weights for part in parts])
         # Rounding hides the last bits, in which a matrix product depends on a row's neighbours.
@@ -112,7 +117,7 @@ def fit_quality_model(
     with Workspace(docs.sparkSession) as work:
         labelled = marks.join(described, "inner", docs.select("doc_id"))
         examples = work.stage(labelled.select("x", "label"))
-        n_rows, means, spreads = _moments(examples)
+        n_rows, means, spreads, limits = _moments(examples)
         if not n_rows or not spreads[-1]:
             return QualityModel(float(means[-1]) if n_rows else 0.5)
         base_rate, spread = float(means[-1]), np.where(spreads[:-1] > 1e-9, spreads[:-1], 1.0)
@@ -124,7 +129,7 @@ def fit_quality_model(
             _leave_one_out, features=features, base_rate=base_rate, inverse=inverse, weights=weights
         )
         curve = _calibrate(examples.mapInArrow(held_out, "score double, label double"))
-    return QualityModel(base_rate, features, weights, curve)
+    return QualityModel(base_rate, features, weights, curve, limits[:, :-1])
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
@@ -210,12 +215,13 @@ def _statistic_lists(texts: pa.Array) -> pa.Array:
     return as_lists(statistics.ravel(), np.full(*statistics.shape))
 
 
-def _moments(examples: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of rows, and the mean and the spread of each statistic and then of the label."""
+def _moments(examples: DataFrame) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The number of rows, and the mean, spread and limits of each statistic and of the label."""
     values = examples.select(F.posexplode(F.array_append("x", F.col("label"))))
-    summary = values.groupBy("pos").agg(F.count("*"), F.avg("col"), F.stddev_pop("col"))
-    _, counts, means, spreads = np.array(sorted(summary.collect())).reshape(-1, 4).T
-    return int(counts.max(initial=0)), means, spreads
+    measures = (measure("col") for measure in (F.count, F.avg, F.stddev_pop, F.min, F.max))
+    summary = values.groupBy("pos").agg(*measures)
+    _, counts, means, spreads, *limits = np.array(sorted(summary.collect())).reshape(-1, 6).T
+    return int(counts.max(initial=0)), means, spreads, np.array(limits)
 
 
 def _designs(

@@ -43,6 +43,12 @@ def test_held_out_documents_are_told_apart(spark, marked, model):
     assert ((scores >= 0.5) == good[300:]).mean() >= 0.98
 
 
+def test_texts_far_longer_than_any_labelled_one_are_still_told_apart(spark, model):
+    rng = random.Random(4)
+    texts = [make(rng, 30_000) for make in (prose, junk) for _ in range(8)]
+    assert (scores_of(model.score(documents(spark, texts))) >= 0.5).tolist() == [1] * 8 + [0] * 8
+
+
 def test_the_weights_solve_the_ridge_equations(marked, model):
     texts, good = marked
     design = model.features(document_statistics(pa.array(texts[:300])))
