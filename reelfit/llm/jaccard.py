@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from reelfit.llm.arrays import as_lists, find, numbers, offsets_of, ranges, runs, sort_order
 from reelfit.llm.corpus import HEAVY_SHARE, one_per_id, with_blocks
+from reelfit.llm.key_filter import join_findings
 from reelfit.llm.overlaps import tile_links
 from reelfit.llm.shards import CHUNKS, MOST_CROWDED_KEYS, Shards, records, shard_records
 from reelfit.llm.words import LARGE_BATCH_BYTES, Words, per_text, phrase_fingerprints, small_batches
@@ -91,7 +92,7 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """The row with the least doc_id of each group of `jaccard_components`, with all its columns."""
     surplus = jaccard_components(docs, **settings).where("doc_id != component_id").select("doc_id")
-    return Lookup.build(surplus, "doc_id").join(one_per_id(docs), "left_anti")
+    return join_findings(Lookup.build(surplus, "doc_id"), one_per_id(docs), "left_anti")
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +129,7 @@ def _matrix_rows(
     """The rows that may link: node, size, and its `n_shared` shared `columns`, rarest first."""
     nodes = members.where("doc_id = node").select("node", "size", "n_copies")
     copies = Lookup.of(members.where("doc_id != node").select("doc_id"), "doc_id")
-    texts = copies.join(texts, "left_anti", probe=members)
+    texts = join_findings(copies, texts, "left_anti")
     shards = Shards.holding(texts.sparkSession, *one_row(nodes, "coalesce(sum(size), 0)"))
     crowded = _crowded_columns(texts, width)
 

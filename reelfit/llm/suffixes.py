@@ -30,6 +30,7 @@ from reelfit.llm.arrays import (
     runs,
 )
 from reelfit.llm.corpus import one_per_id
+from reelfit.llm.key_filter import join_findings
 from reelfit.llm.words import Words, phrase_fingerprints, small_batches
 from reelfit.llm.workspace import Workspace
 from reelfit.operators.lookup import Lookup
@@ -58,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     docs = one_per_id(docs.drop("removed"))
     spans = _repeated_spans(docs.selectExpr("bigint(doc_id)", "string(text)"), _Sampling(min_words))
-    marked = spans.join(docs, probe=docs.select("doc_id"))
+    marked = join_findings(spans, docs)
     no_spans = F.array().cast(marked.schema["removed"].dataType)
     affected = F.when(F.isnotnull("removed"), F.col("text").cast("binary"))
     # Marked so that a later filter on the text does not repeat the call in a second worker.
@@ -227,7 +228,7 @@ def _repeated_spans(texts: DataFrame, sampling: _Sampling) -> Lookup:
         def texts_with_keys(condition: str) -> DataFrame:
             uses = shared.join(keys, "inner").where(condition)
             lists = work.stage(uses.groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
-            return Lookup.of(lists, "doc_id").join(texts, "inner", probe=lists)
+            return join_findings(Lookup.of(lists, "doc_id"), texts, "inner")
 
         ordinary = texts_with_keys(f"total <= {bucket_rows}")
         suffixes = ordinary.mapInArrow(sampling.suffixes, _SUFFIXES)
