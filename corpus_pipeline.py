@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All but
-the last return the columns of their input. The rules for nulls, empty texts and repeated rows are
-those of the operators: the first stage judges every row by its text, and from the second on there
-is one row per doc_id. An empty table passes through every stage.
+the last return the columns of their input, unchanged even where an operator has columns of the same
+names. Every stage reads texts of any length whole, and passes an empty table through.
 """
 
 import argparse
@@ -23,33 +22,60 @@ from reelfit.session import RECOMMENDED_SETTINGS
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without labels it rejects none."""
+    """Drop the documents that the quality classifier rejects. Without labels it rejects none.
+
+    Each row is judged by its whole text, with null as empty, so repeated rows and equal texts share
+    their fate whatever their ids. A score that ties with the threshold stays. Other columns stay
+    whatever their names or nulls, and an empty table stays empty.
+    """
     model = fit_quality_model(docs, training_labels(spark, data_dir))
     return _unwrap(model.score(_wrap(docs)).where(F.col("score") >= LEAST_QUALITY), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the lowest doc_id of each group of near copies. Wordless documents all stay."""
+    """Keep the lowest doc_id of each group of near copies. Null and wordless texts all stay.
+
+    Whole texts are compared, and a similarity that ties with 0.8 links. Rows that share an id
+    become the one with the greatest text, and a row without an id goes. Other columns stay whatever
+    their names or nulls, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs).select(*columns_of(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, and drop a document that is cut to nothing."""
+    """Cut the passages that an earlier document has, and drop a document that is cut to nothing.
+
+    A passage is found anywhere in a text of any length, and of equal texts the lowest doc_id stays.
+    Null and empty texts stay as they are. Rows that share an id become the one with the greatest
+    text, and a row without an id goes. Other columns stay whatever their names or nulls, except
+    that a numeric `n_chars` follows the cut. An empty table stays empty.
+    """
     cleaned = remove_repeated_passages(_wrap(docs)).where("n_removed = 0 OR text != ''")
-    if "n_chars" in docs.columns:
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
         n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
         cleaned = cleaned.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
     return _unwrap(cleaned, docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that share a window of words with a benchmark item."""
+    """Drop the documents that share a window of words with a benchmark item.
+
+    Each row is judged by its whole text, so repeated rows and equal texts share their fate whatever
+    their ids, and null and empty texts stay. Other columns stay whatever their names or nulls, and
+    an empty table stays empty.
+    """
     checked = find_contamination(_wrap(docs), read_corpus_table(spark, data_dir, "benchmark"))
     return _unwrap(checked.where("NOT contaminated"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of sequences of 4096 tokens, with their token ids and the CRC-32 of those."""
+    """The pieces of sequences of 4096 tokens, with their token ids and the CRC-32 of those.
+
+    A null or empty text is the end token alone, and a long one runs over several sequences. Of
+    equal matches the lower doc_id comes first. Rows that share an id become the one with the
+    greatest text, and a row without an id goes. Other columns are ignored whatever their names, and
+    an empty table has no pieces.
+    """
     return pack_by_retrieval(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
