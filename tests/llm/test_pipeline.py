@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from reelfit.sources import scratch
 from tests.llm.corpora import ODD_TEXTS, junk, prose, with_columns_named
 from tests.support import arrow_table, bag, frame
 
@@ -58,7 +59,7 @@ def test_a_run_packs_what_the_stages_kept(spark, planted):
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_odd_rows_and_clashing_columns(spark, tmp_path, stage):
     rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(ODD_TEXTS)]
-    names = "rest score removed n_removed contaminated items component_id ids"
+    names = "rest score removed n_removed contaminated items component_id ids hit version sketch"
     docs = with_columns_named(frame(spark, [*rows, rows[0], (None,) * 5], DOCUMENTS), names)
     result = stage(spark, docs, write_corpus(tmp_path, benchmark=[(None, None)]))
     copies = {ODD_TEXTS.index("ONE")} if stage is corpus_pipeline.keep_one_of_near_copies else set()
@@ -67,5 +68,28 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path, stage):
         assert result.dtypes == docs.dtypes
 
 
+def test_very_long_texts_ties_and_odd_rows_through_all_stages_with_labels(spark, planted):
+    rng, clean = random.Random(2), spark.read.parquet(f"{planted}/documents.parquet")
+    question = spark.read.parquet(f"{planted}/benchmark.parquet").first().text
+    long, other, leaking = (prose(rng, 30_000) for _ in range(3))
+    ending = " ".join(long.split(" ")[-60:])
+    texts = [long, long, f"{other} {ending}", f"{leaking} {question}", junk(rng, 30_000), None, ""]
+    rows = [*enumerate(texts, start=1000), (1000, long), (None, other)]
+    docs = clean.select("doc_id", "text").union(frame(spark, rows, "doc_id bigint, text string"))
+    docs = original = with_columns_named(docs, "n_chars score rest removed hit")
+    survivors = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = scratch.stage(stage(spark, docs, planted))
+        assert docs.dtypes == original.dtypes
+        survivors.append(bag(docs.where("length(text) > 9999"), "doc_id"))
+    assert survivors[0] == {(1000,): 2, (1001,): 1, (1002,): 1, (1003,): 1, (None,): 1}
+    assert survivors[1] == survivors[2] == {(1000,): 1, (1002,): 1, (1003,): 1}
+    assert dict(docs.where("length(text) > 9999").select("doc_id", "text").collect()) == {
+        1000: long, 1002: other
+    }
+    pieces = corpus_pipeline.pack_sequences(spark, docs, planted).where("doc_id = 1000").toPandas()
+    assert pieces.length.sum() == pieces.doc_tokens[0] > 30_000
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()

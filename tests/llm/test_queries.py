@@ -1,5 +1,7 @@
 """The ready-made queries on the supplied tables."""
 
+import html
+import re
 import zlib
 
 import duckdb
@@ -8,6 +10,7 @@ import pandas as pd
 import pytest
 
 from reelfit.llm import queries, queries_sql
+from reelfit.llm.site_templates import extract_main_text
 from tests.llm.corpora import words_of
 from tests.support import assert_same_rows
 
@@ -25,12 +28,14 @@ def remainders(ids, n_folds):
     [
         (queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS),
         (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+        (queries.filter_interactions, queries_sql.FILTER_INTERACTIONS),
+        (queries.top_collocations, queries_sql.TOP_COLLOCATIONS),
     ],
-    ids=["near_duplicate_groups", "benchmark_overlap"],
+    ids=["near_duplicate_groups", "benchmark_overlap", "filter_interactions", "top_collocations"],
 )
 def test_a_query_gives_the_rows_of_its_statement(spark, medium_dir, query, statement):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "labels"):
             database.read_parquet(f"{medium_dir}/{name}.parquet").create_view(name)
         assert_same_rows(query(spark, medium_dir), database.sql(statement).to_arrow_table())
 
@@ -52,6 +57,23 @@ def test_classifiers_predict_labels_they_never_read(spark, medium_dir, tmp_path,
     assert_same_rows(query(spark, str(tmp_path)), scores)
 
 
+def test_most_toxic_texts_are_found_and_hardly_any_other(spark, large_dir):
+    scores = queries.toxicity_scores(spark, large_dir).where("held_out").toPandas()
+    judged = scores.merge(table(large_dir, "labels"))
+    assert judged.predicted[judged.toxic == 1].mean() >= 0.9
+    assert judged.toxic[judged.predicted == 1].mean() >= 0.97
+
+
+def test_languages_are_predicted_without_reading_those_held_out(spark, medium_dir, tmp_path):
+    docs = table(medium_dir, "documents")
+    held_out = remainders(docs.doc_id, 4) == 2
+    docs.assign(lang=docs.lang.mask(held_out, "xx")).to_parquet(tmp_path / "documents.parquet")
+    judged = docs.merge(queries.predicted_languages(spark, str(tmp_path)).toPandas(), how="left")
+    assert (judged.held_out == held_out).all() and judged.score.between(0, 1).all()
+    assert set(judged.lang_pred) <= {*docs.lang, "und"}
+    assert (judged.lang_pred == judged.lang)[held_out].mean() >= 0.95
+
+
 def test_nearest_vectors_reach_their_recall(spark, medium_dir):
     embeddings = table(medium_dir, "embeddings").set_index("vec_id").embedding
     vectors = pd.DataFrame(np.stack(embeddings).astype(float), embeddings.index)
@@ -80,11 +102,31 @@ def test_packed_pieces_leave_little_padding(spark, medium_dir):
     assert pieces.length.sum() >= 0.99 * 4096 * pieces.sequence_id.nunique()
 
 
-def test_every_page_has_a_main_text_without_its_footer(spark, small_dir):
-    texts = queries.main_texts(spark, small_dir).toPandas()
-    assert sorted(texts.page_id) == sorted(table(small_dir, "pages").page_id)
+def true_articles(folder):
+    """The supplied pages have one article element, with no other tags in it than these."""
+
+    def article(page):
+        inner = re.sub("</?b>", "", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        blocks = (html.unescape(block).split() for block in re.split("</?(?:p|h1|br)>", inner))
+        return "\n".join(map(" ".join, filter(None, blocks)))
+
+    return table(folder, "pages").set_index("page_id").html.map(article).to_dict()
+
+
+def test_every_page_gives_its_article_also_on_a_host_of_its_own(spark, medium_dir):
+    texts = queries.main_texts(spark, medium_dir).toPandas()
+    assert texts.page_id.is_unique
+    assert texts.set_index("page_id").text.to_dict() == true_articles(medium_dir)
     assert (texts.n_chars == texts.text.map(len)).all()
-    assert not texts.text.str.contains("©").any()
+    assert texts.template_chars.sum() > 5 * texts.markup_chars.sum() > 0
+
+
+def test_counts_alone_find_every_article_where_hosts_have_enough_pages(spark, large_dir):
+    pages = spark.read.parquet(f"{large_dir}/pages.parquet")
+    texts = extract_main_text(pages, markup_rules=False).select("page_id", "text")
+    assert dict(texts.collect()) == true_articles(large_dir)
+    uncounted = extract_main_text(pages, min_pages=pages.count() + 1, markup_rules=False)
+    assert uncounted.where("text NOT LIKE '%©%'").isEmpty()
 
 
 def test_most_texts_have_no_repeats(spark, medium_dir):
