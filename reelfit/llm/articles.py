@@ -6,7 +6,7 @@ blocks that continue that body. A block between those ends stays unless somethin
 
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 from reelfit.llm.furniture import is_furniture, is_header, is_hidden, is_hidden_or_inline_advert
 from reelfit.llm.markup import HEADING_TAGS
@@ -51,6 +51,7 @@ class Page(Outline):
             start, end = min(declared.start, (headline or declared).start), declared.end
         else:
             start, end = self._extent(headline, body, left_out)
+            start = self._first_chapter(headline, lines).start if headline else start
         lines = [line for line in lines if start <= line.start < end]
         # A last heading that has blocks below it is the title of something that was left out.
         while lines[1:2] and lines[-1].tag in HEADING_TAGS and lines[-1].end < lines[-1].outer.end:
@@ -70,7 +71,7 @@ class Page(Outline):
             if is_list and block.is_links and not (headline and block.holds(headline)):
                 yield block
             elif self._markup_rules and block.start >= content_end and is_header(block):
-                if not (headline and block.holds(headline) and self._is_titled(headline, True)):
+                if not (headline and block.holds(headline) and self._opens_title(headline)):
                     yield block
             elif self._markup_rules and is_furniture(block):
                 is_most = 2 * (block.size - block.linked) > page.size - page.linked
@@ -79,21 +80,34 @@ class Page(Outline):
                     yield block
 
     def _headline(self, lines: Sequence[Block]) -> Block | None:
-        """The longest heading that the title repeats, or else the first h1 that has text below."""
-        if titled := [x for x in lines if x.tag in HEADING_TAGS and self._is_titled(x)]:
-            return max(titled, key=lambda heading: heading.size)
-        below, heading = Counter(), None
-        for line in lines:
-            heading = line if line.tag == "h1" else heading
-            below[heading] += line.size - line.linked
-        below.pop(None, None)
-        most = max(below.values(), default=0)
-        return next((x for x, size in below.items() if 4 * size >= most), None)
-
-    def _is_titled(self, heading: Block, as_its_start: bool = False) -> bool:
-        if as_its_start:
-            return self.title.startswith(heading.text) and self.title != heading.text
-        return 3 * heading.size > len(self.title) and heading.text in self.title
+        """The longest heading that the title repeats, or else the longest h1.
+
+        A title may be just the name of the site, which a longer h1 further down gives away.
+        """
+        headings = sorted((x for x in lines if x.tag in HEADING_TAGS), key=lambda x: -x.size)
+        named = (x for x in headings if 3 * x.size > len(self.title) and x.text in self.title)
+        titled, first_rank = next(named, None), next((x for x in headings if x.tag == "h1"), None)
+        if titled and first_rank and not self._opens_title(titled):
+            is_site_name = first_rank.start > titled.start and first_rank.size > titled.size
+            return first_rank if is_site_name else titled
+        return titled or first_rank
+
+    def _opens_title(self, heading: Block) -> bool:
+        return self.title.startswith(heading.text) and self.title != heading.text
+
+    def _first_chapter(self, headline: Block, lines: Sequence[Block]) -> Block:
+        """Where an article begins whose headline is just the longest of its chapters' headings."""
+        main, own = self._declared("main", headline), headline.outer
+        for line, below in pairwise(lines):
+            if line.start >= headline.start:
+                break
+            if line.tag == headline.tag and below.tag != line.tag and line.outer.holds(below):
+                are_twins = line.outer.outer is own.outer and line.outer.kind == own.kind
+                adjoins = line.outer.end == own.start and headline.text not in self.title
+                is_part = are_twins and (line.outer is own or adjoins or _is_named_part(own))
+                if (main and main.holds(line)) or (is_part and below.tag in PROSE_TAGS):
+                    return line
+        return headline
 
     def _declared(self, tag: str, block: Block | None) -> Block | None:
         around = block.lineage() if block and self._markup_rules else ()
@@ -123,11 +137,14 @@ class Page(Outline):
         story = next(x for x in body.lineage() if x.holds(headline or body))
         frame = self._declared("main", story) or story
 
-        def reach(edge: Block, blocks: Sequence[Block]) -> list[Block]:
+        def reach(edge: Block, blocks: Sequence[Block]) -> Iterator[Block]:
             """Those of the blocks beside `edge`, from the nearest on, that go on with the text."""
             entries = _entries(blocks)
-            near = takewhile(lambda x: x not in entries and not self._has_entries(x), blocks)
-            return [x for x in near if x not in left_out and self._continues(x, edge, body, frame)]
+            for block in takewhile(lambda x: not (x in entries or self._has_entries(x)), blocks):
+                if block not in left_out and self._continues(block, edge, body, frame):
+                    yield block
+                elif len(block.inner) > 1 and not frame.holds(block):
+                    return
 
         own = [x for x in body.inner if x not in left_out]
         prose = [x for x in own if x.tag in PROSE_TAGS - HEADING_TAGS and not _entries(x.inner)]
@@ -136,14 +153,11 @@ class Page(Outline):
         last = (prose or own or [body])[-1]
         edges = [x for x in takewhile(frame.holds, last.lineage()) if x.outer]
         end = max([last.end, *(x.end for edge in edges for x in reach(edge, _following(edge)))])
-        if headline is None:
-            around = (edge for edge in edges if edge.holds(body))
-            before = (x.start for edge in around for x in reach(edge, _preceding(edge)))
-            return min([body.start, *before]), end
-        # A headline may be just the best known of several chapter headings.
-        prelude = list(takewhile(lambda x: x.tag in PROSE_TAGS, _preceding(headline)))
-        chapters = [x for x in prelude[1:] if x.tag == headline.tag and x not in left_out]
-        return (chapters or [headline])[-1].start, end
+        if headline:
+            return headline.start, end
+        around = (edge for edge in edges if edge.holds(body))
+        before = (x.start for edge in around for x in reach(edge, _preceding(edge)))
+        return min([body.start, *before]), end
 
     def _continues(self, block: Block, edge: Block, body: Block, frame: Block) -> bool:
         """Whether a block beside `edge`, which has text of the article, has more of it."""
@@ -156,16 +170,18 @@ class Page(Outline):
             return is_enclosed and frame.holds(block) and block.kind == edge.kind
         if frame.holds(block):
             return is_enclosed or block.kind == edge.kind
-        is_part = block.tag == "section" or block.kind != block.tag
-        return block.kind == edge.kind and (is_part or (is_enclosed and block.inner[0].tag == "p"))
+        is_plain_part = is_enclosed and [x.tag for x in block.inner[:2]] == ["p", "p"]
+        return block.kind == edge.kind and (is_plain_part or _is_named_part(block))
 
     def _has_entries(self, block: Block) -> bool:
         return any(_entries(x.inner) for x in self.blocks[block.start : block.end] if x.inner)
 
 
 def _entries(siblings: Sequence[Block]) -> set[Block]:
-    """Blocks of one kind that each have a label and a text, as comments and teasers do."""
+    """Blocks with a label and a text, like comments: several of a kind, or one under a heading."""
     labelled = [x for x in siblings if x.tag in ("article", "div", "li") and _has_label(x)]
+    if len(siblings) == 2 and siblings[0].tag in HEADING_TAGS - {"h1"}:
+        return {block for block in labelled if block.inner[0].kind != "p"}
     kinds = Counter(block.kind for block in labelled)
     return {block for block in labelled if kinds[block.kind] > 1}
 
@@ -178,6 +194,10 @@ def _has_label(block: Block) -> bool:
     return first.tag not in _TITLE_TAGS and (is_signed or first.size <= _LONGEST_LABEL)
 
 
+def _is_named_part(block: Block) -> bool:
+    return block.tag == "section" or block.kind != block.tag
+
+
 def _following(block: Block) -> list[Block]:
     return [x for x in block.outer.inner if x.start > block.start]
 

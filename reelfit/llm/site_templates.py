@@ -11,7 +11,8 @@ hold its own prose, and a hash is spared if half of its pages say so. A page tha
 say for a comment that is longer than its article, is outvoted by the rest of its site.
 """
 
-from collections.abc import Container, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate
 
@@ -35,6 +36,9 @@ _EXTRACTED = {"text": "string", "template_chars": "long", "markup_chars": "long"
 # Parts of a list or a table. Within an article they stay or go with the whole.
 _PART_TAGS = frozenset("caption dd dt li tbody td tfoot th thead tr".split())
 
+# Tables and their cells also serve to lay a page out.
+_WRITTEN_TAGS = PROSE_TAGS - {"table", "td", "tr"}
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -76,7 +80,8 @@ def count_subtrees(pages: DataFrame, markup_rules: bool = True) -> DataFrame:
     """Per `host` and `subtree` hash, on how many pages it occurs and is spared as prose.
 
     Pages with the same title and article are one, so an article served under many addresses does
-    not recur. The null subtree is on every page, which makes its `n_pages` the size of the host.
+    not recur. Structures count for the boxes in, around and beside an article. The null subtree is
+    on every page, which makes its `n_pages` the size of the host.
     """
     on_sites = pages.select(_host().alias("host"), _html().alias("html")).dropna(subset="host")
     hashed = on_sites.mapInArrow(partial(_hash_pages, markup_rules=markup_rules), _HASHED)
@@ -98,7 +103,7 @@ def subtree_hashes(page: Page) -> list[tuple[int, int]]:
         for block in outer.inner:
             places[block.start] = xxh3_64_intdigest(block.tag, places[outer.start])
             if prose and block.tag not in PROSE_TAGS:
-                sides[block.start] = (block.start > prose[0]) + (block.start > prose[-1])
+                sides[block.start] = 1 + (block.start > prose[0]) + (block.start > prose[-1])
     contents, structures = places.copy(), places.copy()
     for block in reversed(page.blocks):
         at, inner = block.start, [x.start for x in block.inner]
@@ -139,7 +144,9 @@ def _hash_pages(batches: Iterator[pa.RecordBatch], markup_rules: bool) -> Iterat
         for html in batch["html"]:
             page = Page(html.as_py(), markup_rules)
             opinions = _opinions(page, article := page.article())
-            articles.append(xxh3_64_intdigest(f"{page.title}\n{_text(article)}") >> 1)
+            # The longest line tells pages apart that all take the same furniture for their article.
+            telling = [*article, max(page.blocks, key=lambda block: len(block.text))]
+            articles.append(xxh3_64_intdigest(f"{page.title}\n{_text(telling)}") >> 1)
             spared.append([own for own, is_prose in opinions.items() if is_prose])
             others.append([own for own, is_prose in opinions.items() if not is_prose])
         lists = (pa.array(hashes, pa.list_(pa.int64())) for hashes in (spared, others))
@@ -152,16 +159,18 @@ def _opinions(page: Page, article: Sequence[Block]) -> dict[int, bool]:
     sizes = [0] * (len(page.blocks) + 1)
     for line in article:
         sizes[line.end] = line.size
-    before, opinions = list(accumulate(sizes)), {}
+    before, opinions = list(accumulate(sizes)), defaultdict(bool)
     for block, (content, structure) in zip(page.blocks[1:], subtree_hashes(page)[1:], strict=True):
         share = before[block.end] - before[block.start]
-        opinions[structure] = opinions.get(structure, False) or share > 0
+        # A paragraph or a part of some furniture is built like any other, so it marks nothing.
+        is_outermost = before[block.outer.end] > before[block.outer.start] or not block.outer.start
+        if is_outermost and (block.kind not in _WRITTEN_TAGS or block.is_links):
+            opinions[structure] |= share > 0
         heads_prose = block.tag in HEADING_TAGS and 0 < before[block.start] < before[-1] - share
         if not (share and (heads_prose or block.tag in _PART_TAGS)):
             # Many articles may quote one paragraph, which can also be one of a row of plain boxes.
             is_plain = block.tag in PROSE_TAGS or not (block.inner or block.attributes)
-            is_prose = share > 0 and (is_plain or 2 * share > before[-1])
-            opinions[content] = opinions.get(content, False) or is_prose
+            opinions[content] |= share > 0 and (is_plain or 2 * share > before[-1])
     return opinions
 
 
@@ -179,11 +188,13 @@ def _main_texts(htmls: pa.Array, templates: pa.Array, markup_rules: bool) -> pa.
     return pa.StructArray.from_arrays([pa.array(texts, pa.string()), *sizes], list(_EXTRACTED))
 
 
-def _template_blocks(page: Page, template: Container[int]) -> set[Block]:
+def _template_blocks(page: Page, template: set[int]) -> set[Block]:
     """The blocks with a hash in the `template`, as far as deleting them leaves an article."""
     hashed = list(zip(page.blocks, subtree_hashes(page), strict=True))
-    fixed = {block for block, (content, _) in hashed if content in template}
-    deleted = fixed | {block for block, (_, structure) in hashed if structure in template}
+    fixed = {block: structure for block, (content, structure) in hashed if content in template}
+    # A structure that recurs for a fixed block says nothing against others that happen to share it.
+    rotating = template - {*fixed.values()}
+    deleted = {*fixed, *(block for block, (_, structure) in hashed if structure in rotating)}
     if any(line.tag not in HEADING_TAGS for line in page.lines(deleted)):
         return deleted
     article = page.article(fixed)

@@ -12,6 +12,7 @@ from reelfit.llm.articles import Page
 from reelfit.llm.markup import parse, text_of
 from reelfit.llm.site_templates import count_subtrees, extract_main_text, subtree_hashes
 from tests.llm.corpora import new_words, with_columns_named
+from tests.llm.sites import Site
 from tests.support import bag, frame
 
 PAGES = "page_id bigint, url string, html string"
@@ -100,6 +101,7 @@ WHOLE_ARTICLES = [
     "<h1>{0}</h1><article class='post comments-open'><p>{1}<p>{2}<p>{3}</article>",
     "<div><h1>{0}</h1><p>{1}<h1>{2}</h1><p>{3}</div>",
     "<h1>{0}</h1><p>{1}<h1>{2}</h1><p>{3}</p>",
+    "<div><h1>{0}</h1><p>{1}</div><div><h1>{2}</h1><p>{3}</div>",
     "<form><h2>{0}</h2><p>{1}<p>{2}<p>{3}</form>",
     "<form><h2>{0}</h2><div><p>{1}<p>{2}<p>{3}</div></form>",
     "<div><h1>{0}</h1><p>{1}<pre><span class=hljs-comment>{2}</span></pre><p>{3}</div>",
@@ -131,6 +133,15 @@ def test_a_page_without_a_site_keeps_its_article_whole(layout):
     assert [line.text for line in Page(layout.format(*blocks)).article()] == blocks
 
 
+@pytest.mark.parametrize(
+    ("marks", "n_pages"), [("tags", 1), ("classes", 1), ("classes", 20), ("nothing", 20)]
+)
+def test_all_the_usual_furniture_goes_by_its_marks_or_by_recurring(spark, marks, n_pages):
+    sites = {f"http://{seed}.example": Site(seed, marks) for seed in range(600 // n_pages)}
+    pages = [(url, *site.page()) for url, site in sites.items() for _ in range(n_pages)]
+    assert extracted(spark, [page[:2] for page in pages]) == [text for *_, text in pages]
+
+
 def rotating_page(rng, blocks, comments):
     """Nothing around the article has the same words twice, and no name tells what it is."""
     title, *body = blocks
@@ -176,7 +187,12 @@ def test_spark_counts_the_subtrees_that_plain_python_counts(spark, at_any_size):
         spellings = [(tuple(x.tag for x in own.lineage()), spelled(own)) for own in blocks]
         hash_of |= {own: content for own, (content, _) in zip(spellings, hashes, strict=True)}
         by_spelling.update({(host, own) for own in spellings})
-        by_hash.update({(host, None), *((host, structure) for _, structure in hashes)})
+        boxes = {
+            (host, structure)
+            for (place, _), (_, structure) in zip(spellings, hashes, strict=True)
+            if place in [("div", "body"), ("div", "div", "body")]
+        }
+        by_hash.update({(host, None), *boxes})
     expected = by_hash | Counter({(x, hash_of[own]): n for (x, own), n in by_spelling.items()})
     counts = count_subtrees(frame(spark, rows, PAGES)).collect()
     assert {(row.host, row.subtree): row.n_pages for row in counts} == expected
