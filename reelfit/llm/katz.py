@@ -175,14 +175,15 @@ class KatzModel:
         def all_tokens(layout: Layout) -> DataFrame:
             return blocks.mapInArrow(partial(_token_requests, layout=layout, depth=depth), CHUNKS)
 
-        terms = self._evaluate(work, all_tokens, depth, homes)
-        sums = homes.gather(terms).applyInArrow(_add_terms, "row long, score double")
         texts = blocks.mapInArrow(
             partial(_describe_texts, frequencies=self.unigrams.frequencies),
             "row long, doc_id long, trained boolean, n_tokens long, n_known long, "
             "base_score double",
         )
-        return work.keep(texts.join(sums, "row").drop("row"))
+        with homes.spread_out(blocks.sparkSession):
+            terms = self._evaluate(work, all_tokens, depth, homes)
+            sums = homes.gather(terms).applyInArrow(_add_terms, "row long, score double")
+            return work.keep(texts.join(sums, "row").drop("row"))
 
     def _evaluate(
         self, work: Workspace, requests: Callable[[Layout], DataFrame], depth: int, homes: Shards
@@ -241,7 +242,8 @@ def _train_orders(
     for depth in range(1, top_order):
         layout = Layout(shards, limit, crowded, sizes)
         lower = orders[-1] if orders else unigrams
-        counted = _count_order(work, blocks, layout, lower, len(common_ids))
+        with shards.spread_out(spark):
+            counted = _count_order(work, blocks, layout, lower, len(common_ids))
         weighting = _weighting(counted)
         finish = partial(_finish_shards, weighting=weighting)
         table = work.keep(counted.mapInArrow(finish, TABLE))

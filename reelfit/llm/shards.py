@@ -7,6 +7,7 @@ of thirty, and the JVM handles thousands of them at a time.
 
 import struct
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm.arrays import fingerprint, numbers, offsets_of, runs, sort_order
-from reelfit.session import slice_rows
+from reelfit.session import shuffle_partitions, slice_rows, temporary_settings
 
 CHUNKS = "shard long, data binary"
 
@@ -29,6 +30,9 @@ _SLICES_PER_SHARD = 3
 _PORTION_BYTES = 3 << 20
 _COLUMN_HEADER = "<IB?q"
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MOST_PARTITIONS = 1 << 17
+
 
 def shard_records(spark: SparkSession) -> int:
     """How many records a shard holds on average, which bounds the memory of a task."""
@@ -120,6 +124,12 @@ class Shards:
         """Dealt chunks, grouped by shard."""
         return grouped(self.route(chunks), "shard")
 
+    def spread_out(self, spark: SparkSession) -> AbstractContextManager[None]:
+        """Within the block, shuffles begin with a partition per shard if they would have fewer."""
+        wanted = min(self.count, _MOST_PARTITIONS)
+        usual = int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_partitions(spark))
+        return temporary_settings(spark, {_INITIAL_PARTITIONS: str(max(wanted, usual))})
+
     def waves(self, most: int) -> list["Shards"]:
         """The shards in up to `most` parts."""
         n_waves = min(most, -(-self.count // self._first_span()))
