@@ -101,7 +101,8 @@ class LearnedIndex:
             going_on, ended = (routers.select().join(paths, x) for x in ("left_semi", "left_anti"))
             asking = going_on.join(queries.drop("part"), "vec_id")
             branch = partial(_likeliest_branches, most=beam)
-            longer = _in_tiles(asking, routers.table, _lanes(going_on), branch, _PATHS)
+            tiles = _lanes(going_on.groupBy("part").count())
+            longer = _in_tiles(asking, routers.table, tiles, branch, _PATHS)
             both = longer.unionByName(ended.drop("place"))
             paths = checkpoint(top_per_group(both, ["vec_id"], [F.desc("log_p"), "part"], beam))
         return paths
@@ -133,7 +134,9 @@ def build_index(
     vectors = _usable(embeddings)
     n_rows = vectors.count()
     part_rows = max(n_rows / n_parts if n_parts else min(part_rows, 4 * math.sqrt(n_rows)), 1)
-    drawn = vectors.orderBy(F.expr(_TICKET)).limit(min(trial_queries, n_rows // 4))
+    n_trials = min(trial_queries, n_rows // 4)
+    likely = vectors.where(f"{_TICKET} * {n_rows} < {2 * n_trials}")
+    drawn = likely.orderBy(F.expr(_TICKET)).limit(n_trials)
     trials = Lookup.build(drawn, "vec_id", last_ticket=f"coalesce(max({_TICKET}), 0)")
     vectors, routers = _grow_tree(vectors, part_rows, sample_rows, trials.totals["last_ticket"])
     parts = Lookup.build(vectors.groupBy("part").agg(F.count("*").alias("size")), "part")
@@ -196,9 +199,8 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return best.withColumnRenamed("place", "rank")
 
 
-def _lanes(rows: DataFrame) -> DataFrame:
-    """Tiles in which `rows` meet the single router of their part."""
-    counts = rows.groupBy("part").count()
+def _lanes(counts: DataFrame) -> DataFrame:
+    """Tiles in which the `count` rows of each `part` meet its single router."""
     return counts.selectExpr("part", f"count DIV {_BLOCK_ROWS} + 1 AS n_lanes", "1L AS n_slices")
 
 
@@ -241,7 +243,7 @@ def _grow_tree(
             if not large.n_rows:
                 return work.keep(*placed, vectors), tuple(levels)
             levels.append(_fit_routers(vectors, large, part_rows, sample_rows, first_ticket))
-            moved = _in_tiles(vectors, levels[-1].table, _lanes(vectors), _place, schema)
+            moved = _in_tiles(vectors, levels[-1].table, _lanes(large.table), _place, schema)
             placed.append(levels[-1].select().join(vectors, "left_anti").select(vectors.columns))
             vectors = (moved := work.stage(moved)).drop("parent")
             share = F.col("count") / F.sum("count").over(Window.partitionBy("parent"))
