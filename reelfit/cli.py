@@ -15,7 +15,8 @@ from reelfit.plans import all_queries
 from reelfit.session import RECOMMENDED_SETTINGS
 from reelfit.sources.archives import read_zip_files
 from reelfit.sources.csv_splits import load_splits, read_split_files
-from reelfit.sources.folders import ChangedInputError, IncompleteOutputError
+from reelfit.sources.folders import IncompleteOutputError
+from reelfit.sources.origins import ChangedInputError
 from reelfit.sources.retention import superseded_outputs
 from reelfit.sources.scratch import removing_staged_tables
 from reelfit.sources.store import Store

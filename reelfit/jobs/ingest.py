@@ -1,8 +1,9 @@
 """Loading deliveries into typed tables.
 
 A load's folder holds `loaded`, the good rows; `quarantine`, the other lines with their file, text
-and status; and `files`, the names already taken in. A file that comes again adds nothing. Lines
-without ids are numbered on from the greatest id of the earlier loads.
+and status; and `files`, the names and checksums of those taken in. A file that comes again adds
+nothing, and other lines under a known name raise `ChangedInputError`. Lines without ids are
+numbered on from the greatest id of the earlier loads.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,9 @@ from pyspark.sql.types import StructType
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.merging import MergedTable, apply_together
 from reelfit.operators.parsing import parse_movie_lines, parse_rating_lines
+from reelfit.operators.sums import checksum_terms, sum_by_key
 from reelfit.sources.archives import unpack_archives
+from reelfit.sources.origins import ChangedInputError
 from reelfit.sources.store import Store
 from reelfit.sources.tables import LINES, MOVIES, RATINGS
 from reelfit.sources.text_files import next_line_id, with_line_ids
@@ -51,16 +54,23 @@ def _load(
 ) -> DataFrame:
     store = Store(lines.sparkSession, output)
     if store.has("files"):
-        lines = Lookup.of(store.read("files"), "file_name").join(lines, "left_anti")
+        known = Lookup.of(store.read("files"), "file_name")
+        if changed := _checksums(known.join(lines, "left_semi")).subtract(known.table).first():
+            raise ChangedInputError(f"other lines of {changed.file_name}")
+        lines = known.join(lines, "left_anti")
     first_id = store.details().get("next_line_id", 0)
     lines = with_line_ids(lines, first_id)
     parsed = parse(lines)
     tables = {
         MergedTable(store, "loaded"): parsed.where("status = 'ok'").to(StructType.fromDDL(schema)),
         MergedTable(store, "quarantine"): quarantined(parsed),
-        MergedTable(store, "files"): lines.select("file_name").distinct(),
+        MergedTable(store, "files"): _checksums(lines),
     }
     apply_together(tables, details={"next_line_id": next_line_id(lines, first_id)})
     loaded = store.read("loaded", schema).withColumn("status", F.lit("ok"))
     rejected = parse(store.read("quarantine", QUARANTINE).drop("status"))
     return loaded.unionByName(rejected.drop("raw_line"))
+
+
+def _checksums(lines: DataFrame) -> DataFrame:
+    return sum_by_key(lines, ["file_name"], checksum_terms(["raw_line"]))

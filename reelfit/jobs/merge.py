@@ -1,7 +1,8 @@
 """Applying logs of changes to the stored current ratings and to the stored catalogue.
 
 Every row keeps the time and id of the change that made it, and a deleted row stays as a marker. So
-changes may come late, in any order or twice, and the tables end the same.
+changes may come late, in any order or twice, and the tables end the same. The first load cannot be
+taken back: loading again does nothing, or raises `ChangedInputError` if the rows are others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from reelfit.operators.merging import (
     MergedTable,
+    apply_together,
     current_ratings_table,
     keep_greatest,
     rating_changes,
 )
+from reelfit.sources.origins import origin, require_origin
 from reelfit.sources.store import Batch, Store
 from reelfit.sources.tables import RATING_COLUMNS, rated
 
@@ -28,7 +31,7 @@ class CurrentRatings:
     def load(self, history: DataFrame) -> None:
         """Take in the rating history, unless that has been done."""
         entries = rated(history).selectExpr(*RATING_COLUMNS, "bigint(NULL) AS event_id")
-        self._table.apply(entries, _FIRST_LOAD)
+        _load_once(self._table, entries)
 
     def apply(self, events: DataFrame) -> None:
         """Insert, update and delete ratings by a batch of events."""
@@ -51,7 +54,7 @@ class Catalogue:
         """Take in the first catalogue, unless that has been done."""
         unchanged = ("bigint(NULL) AS change_id", "CAST(NULL AS timestamp) AS changed_at")
         entries = movies.selectExpr("item_id", "title", "genres", "'upsert' AS kind", *unchanged)
-        self._table.apply(entries, _FIRST_LOAD)
+        _load_once(self._table, entries)
 
     def apply(self, changes: DataFrame) -> None:
         """Apply the upserts and deletes of a log; its other kinds of entries change nothing."""
@@ -74,3 +77,8 @@ def compare_catalogues(current: DataFrame, earlier: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return current.join(before, "item_id", "left").select(*current.columns, status.alias("status"))
+
+
+def _load_once(table: MergedTable, entries: DataFrame) -> None:
+    apply_together({table: entries}, _FIRST_LOAD, details := origin(entries))
+    require_origin(table.store, details, "another first load")

@@ -20,8 +20,7 @@ from reelfit.models.scoring import TIE, rmse
 from reelfit.models.tuning import tune
 from reelfit.operators.merging import IS_RATING
 from reelfit.operators.sums import checksum_terms, sum_by_key
-from reelfit.sources.csv_splits import origin
-from reelfit.sources.folders import ChangedInputError
+from reelfit.sources.origins import origin, require_origin
 from reelfit.sources.scratch import stage
 from reelfit.sources.store import Batch, Store
 from reelfit.sources.tables import rated
@@ -56,10 +55,9 @@ def release_weekly(
     checksums, fixed = {week: sums for week, *sums in sorted(by_week)}, origin(history, test)
 
     decided = [week for week in checksums if store.has_applied(_batch_of(week))]
-    if not store.is_empty() and not store.has("decisions", fixed):
-        raise ChangedInputError(f"{folder} was decided on another history or other test ratings.")
-    if not store.is_empty() and not store.has("decisions", _events_of(decided, checksums)):
-        raise ChangedInputError(f"The events of weeks that {folder} has decided have changed.")
+    if not store.is_empty():
+        require_origin(store, fixed, "another history or other test ratings")
+        require_origin(store, _events_of(decided, checksums), "other events in the decided weeks")
     for week in list(checksums)[len(decided) :]:
         if as_of is not None and week + timedelta(weeks=1) > as_of:
             break

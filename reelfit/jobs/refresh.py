@@ -23,8 +23,7 @@ from reelfit.operators.lookup import Lookup
 from reelfit.operators.merging import IS_RATING, MergedTable, apply_together, batches_by_arrival
 from reelfit.operators.sums import add_up, checksum, one_row, stack
 from reelfit.session import slice_rows
-from reelfit.sources.csv_splits import origin
-from reelfit.sources.folders import ChangedInputError
+from reelfit.sources.origins import origin, require_origin
 from reelfit.sources.scratch import stage
 from reelfit.sources.store import FileFormat, Store
 
@@ -43,10 +42,9 @@ def catch_up(history: DataFrame, feed: DataFrame, folder: str, lam: float = DEFA
     """
     start_model(history, folder, lam)
     store = Store(feed.sparkSession, folder, _IN_FOLDERS)
-    if any(taken_in := store.details()["events"]):
+    if any(store.details()["events"]):
         again = _rating_events(feed).join(store.read("event_ids"), "event_id", "left_semi")
-        if checksum(again.distinct()) != taken_in:
-            raise ChangedInputError(f"The model in {folder} has events that the feed does not.")
+        require_origin(store, {"events": checksum(again.distinct())}, "events that the feed lacks")
     for batch in batches_by_arrival(feed):
         refresh_model(batch, folder)
 
@@ -67,8 +65,7 @@ def start_model(
         no_events = history.selectExpr("*", "bigint(NULL) AS event_id", "date(NULL) AS received_on")
         nothing = {"n_rows": 0, "total": 0.0, "events": checksum(no_events.limit(0))}
         _take_in(store, no_events, started_from | nothing | {"n_buckets": n_buckets})
-    elif not store.has("links", started_from):
-        raise ChangedInputError(f"The model in {folder} is of another history or shrinkage.")
+    require_origin(store, started_from, "another history or shrinkage")
 
 
 def refresh_model(events: DataFrame, folder: str) -> None:

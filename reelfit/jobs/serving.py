@@ -15,10 +15,11 @@ from reelfit.sources.folders import IncompleteOutputError
 from reelfit.sources.store import Store
 
 
-def save_model(model: EffectModel, folder: str) -> None:
+def save_model(model: EffectModel, folder: str, **about: Any) -> None:
     """Publish the effect tables with the mean and the shrinkage, replacing any earlier model."""
     tables, details = model_content(model)
-    Store(next(iter(tables.values())).sparkSession, folder).commit(replace=tables, details=details)
+    store = Store(next(iter(tables.values())).sparkSession, folder)
+    store.commit(replace=tables, details=about | details)
 
 
 def model_content(model: EffectModel) -> tuple[dict[str, DataFrame], dict[str, Any]]:

@@ -11,10 +11,6 @@ class IncompleteOutputError(RuntimeError):
     """A folder was never completed, or has lost files since."""
 
 
-class ChangedInputError(RuntimeError):
-    """A job was asked to go on from a stored state that other input has led to."""
-
-
 class Folder:
     """The folder at `path`. Names are relative to it. Nothing here deletes or overwrites."""
 

@@ -18,15 +18,17 @@ from reelfit.models.effects import (
 )
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.sums import add_up
+from reelfit.sources.origins import origin, require_origin
 from reelfit.sources.scratch import checkpoint
+from reelfit.sources.store import Store
 from reelfit.streaming.base import RunningAggregate, SummaryJob, timed
 
 
 class HistoryJob(SummaryJob):
     """A job that starts from `frozen`, a model of the rated history with the given `terms`.
 
-    The model is fitted at the first start and kept in the job's folder, so a restart goes on with
-    the same one even if the history has changed.
+    The model is fitted at the first start and kept in the job's folder. A restart with another
+    history raises `ChangedInputError`; one with None goes on from whatever model is kept.
     """
 
     terms: tuple[Term, ...] = (ITEM,)
@@ -35,14 +37,18 @@ class HistoryJob(SummaryJob):
         self,
         spark: SparkSession,
         folder: str,
-        history: DataFrame,
+        history: DataFrame | None,
         lam: float = DEFAULT_LAM,
         horizon: str | None = None,
     ):
         super().__init__(spark, folder, horizon)
         model_folder = f"{folder}/model"
-        if not has_model(spark, model_folder):
-            save_model(fit_effects(history, self.terms, [lam]), model_folder)
+        if history is not None:
+            keys = (key for term in self.terms for key in term.keys)
+            details = origin(history.select("rating", *keys), lam=lam)
+            if not has_model(spark, model_folder):
+                save_model(fit_effects(history, self.terms, [lam]), model_folder, **details)
+            require_origin(Store(spark, model_folder), details, "another history or shrinkage")
         self.frozen = load_model(spark, model_folder)
 
     def history_totals(self) -> Lookup:

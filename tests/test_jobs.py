@@ -22,7 +22,8 @@ from reelfit.operators.sums import add_up
 from reelfit.plans import end_to_end, end_to_end_sql, loading, loading_sql
 from reelfit.plans.common_sql import SETS
 from reelfit.sources.csv_splits import RELEASE_FILE, Splits, csv_format, load_splits, save_splits
-from reelfit.sources.folders import ChangedInputError, IncompleteOutputError
+from reelfit.sources.folders import IncompleteOutputError
+from reelfit.sources.origins import ChangedInputError
 from reelfit.sources.retention import superseded_outputs
 from reelfit.sources.store import Batch, Store
 from reelfit.sources.tables import ENRICHED_RATINGS, LINES, SCHEMAS, read_rated, read_table
@@ -60,6 +61,9 @@ def test_a_file_that_comes_again_adds_nothing(spark, tmp_path):
     quarantine = Store(spark, output).read("quarantine")
     kept = bag(quarantine.withColumn("file", F.substring("file_name", -5, 5)), "file", "raw_line")
     assert kept == Counter([("a.dat", "nonsense"), ("b.dat", "")])
+    (inbox / "b.dat").write_text("9::9::1::4\n")
+    with pytest.raises(ChangedInputError, match="b.dat"):
+        load_ratings(read_text_files(spark, str(inbox)), output)
 
 
 def test_movies_without_an_id_are_quarantined(spark, tmp_path):
@@ -282,6 +286,9 @@ def test_rating_events_merge_alike_in_any_order(spark, odd_dir, tmp_path):
     assert bag(table.read()) == before
     for _ in range(2):
         table.apply(events.where("kind != 'retract'"))
+    table.load(read_table(spark, odd_dir, "ratings"))
+    with pytest.raises(ChangedInputError):
+        table.load(read_table(spark, odd_dir, "test_ratings"))
     assert_same_rows(table.read(), sql_result(odd_dir, loading_sql.MERGE_RATING_EVENTS))
 
 
@@ -290,6 +297,8 @@ def test_catalogue_edits_merge_alike_in_any_order(spark, odd_dir, tmp_path):
     table.load(read_table(spark, odd_dir, "movies"))
     for log in (changes, changes.where("kind = 'upsert'"), changes):
         table.apply(log)
+    with pytest.raises(ChangedInputError):
+        table.load(read_table(spark, odd_dir, "movies").withColumn("title", F.lit("Other")))
     assert_same_rows(
         table.read(), sql_result(odd_dir, loading_sql.MERGE_MOVIE_CHANGES).drop("status")
     )

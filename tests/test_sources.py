@@ -20,11 +20,11 @@ from reelfit.sources.csv_splits import (
     Splits,
     has_splits,
     load_splits,
-    origin,
     read_split_files,
     save_splits,
 )
 from reelfit.sources.folders import Folder, IncompleteOutputError
+from reelfit.sources.origins import origin
 from reelfit.sources.scratch import SHARED_FOLDER, removing_staged_tables, shared_folder, stage
 from reelfit.sources.store import Batch, Store
 from reelfit.sources.tables import ENRICHED_RATINGS, SCHEMAS

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelfit.plans import all_queries, live_sql
+from reelfit.sources.origins import ChangedInputError
 from reelfit.sources.tables import MOVIES, SCHEMAS, stream_table
 from reelfit.sources.text_files import stream_text_files
 from reelfit.streaming.effects import LiveItemEffects
@@ -64,6 +65,13 @@ def test_a_job_has_a_result_before_any_file_has_come(spark, tmp_path):
     assert bag(effects) == {(7, 1, 0, 0.0, 4.0): 1}
 
 
+def test_a_restart_goes_on_from_its_own_history_or_not_at_all(spark, tmp_path):
+    LiveItemEffects(spark, str(tmp_path), frame(spark, [(1, 7, 4.0, 0)]))
+    with pytest.raises(ChangedInputError):
+        LiveItemEffects(spark, str(tmp_path), frame(spark, [(1, 7, 1.0, 0)]))
+    assert LiveItemEffects(spark, str(tmp_path), None).frozen.mu == 4
+
+
 def test_a_horizon_bounds_the_state_and_still_drops_copies(spark, tmp_path):
     job = LiveItemEffects(spark, str(tmp_path / "job"), frame(spark, []), horizon="2 days")
     job.thins_copies = True
