@@ -22,7 +22,7 @@ _SKETCH_TERMS = 16
 # A term's chance of being drawn rises with this power of its inverse document frequency.
 _FAVOUR = 4
 
-# The order of terms is learned from this many sketches, which decides only where passages go.
+# The order of terms is learned from about this many sketches, and decides only where passages go.
 _SAMPLED_SKETCHES = 20_000
 _DIMENSIONS = 16
 _SMOOTHING_STEPS = 3
@@ -52,7 +52,8 @@ def with_shards(
     """
     rarity = np.empty(len(idf))
     rarity[Lottery(len(idf)).places] = idf
-    sample = passages.orderBy(scatter).limit(_SAMPLED_SKETCHES).select("sketch").toArrow()
+    sampled = passages.where(scatter % (passages.count() // _SAMPLED_SKETCHES + 1) == 0)
+    sample = sampled.select(scatter.alias("scatter"), "sketch").toArrow().sort_by("scatter")
     line = _term_line(*flatten(sample["sketch"]), rarity)
     turns = np.argsort(np.argsort((np.arange(len(idf)) + 1) / rarity**_FAVOUR, kind="stable"))
     # Sorting these numbers finds the terms that are drawn first, with their places on the line.
