@@ -5,6 +5,8 @@ occurrences, of a phrase with `a`, scores the Dice coefficient 2a / (l + r) in w
 The counts come from `suffix_trees`.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from reelfit.llm.suffix_trees import count_phrases
 from reelfit.llm.workspace import Workspace
 from reelfit.operators.lookup import Lookup, attach
 from reelfit.operators.ranking import top_per_group
-from reelfit.session import temporary_settings
+from reelfit.session import shuffle_partitions, temporary_settings
 
 _PHRASE = ["part", "phrase"]
 
@@ -50,8 +52,8 @@ def mine_collocations(
     with Workspace(spark) as work, temporary_settings(spark, {_EARLY_LIMIT: str(top)}):
         budget = budget or shard_records(spark)
         counts = work.stage(count_phrases(texts, max_words, min_count, budget))
-        scored = _weakest_cuts(work.stage(_not_nested(counts, nested_percent)), counts)
-        best = top_per_group(scored, ["part"], [F.desc("score"), F.desc("a"), "phrase"], top)
+        scored = _weakest_cuts(work.stage(_not_nested(counts, nested_percent)), counts, max_words)
+        best = _best_per_part(scored, top)
         sizes = Lookup.of(counts.where("phrase = ''").selectExpr("part", "count AS n"), "part")
         columns = ("part", "bigint(place) AS rank", "phrase", "a", "l", "r", "n", "score")
         return work.keep(sizes.join(best, probe=sizes.table).selectExpr(*columns))
@@ -73,7 +75,7 @@ def _not_nested(counts: DataFrame, percent: int) -> DataFrame:
     return both.where(stands_alone).selectExpr(*_PHRASE, "n_words", "count AS a")
 
 
-def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
+def _weakest_cuts(candidates: DataFrame, counts: DataFrame, max_words: int) -> DataFrame:
     """Each candidate with the `score`, `l` and `r` of its weakest cut."""
     cuts = candidates.selectExpr("*", "explode(sequence(1, n_words - 1)) AS k").selectExpr(
         "*",
@@ -81,13 +83,21 @@ def _weakest_cuts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
         "substring_index(phrase, ' ', k - n_words) AS rest",
     )
     # The parts of a candidate are at least as frequent as it is, so they are all in the table.
-    known = Lookup.of(counts, *_PHRASE)
+    known = Lookup.of(counts.where(F.size(F.split("phrase", " ")) < max_words), *_PHRASE)
     sides = known.rename(phrase="head", count="l"), known.rename(phrase="rest", count="r")
     score = F.expr(f"2000000 * {_wide('a')} DIV ({_wide('l')} + r)").alias("score")
     weakest = F.min(F.struct(score, "k", "l", "r")).alias("cut")
     return attach(cuts, *sides).groupBy(*_PHRASE, "a").agg(weakest).select(*_PHRASE, "a", "cut.*")
 
 
+def _best_per_part(scored: DataFrame, top: int) -> DataFrame:
+    """Each task sends its best phrases to one of several heats, so no task gets those of all."""
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    heat = F.spark_partition_id() % math.isqrt(shuffle_partitions(scored.sparkSession))
+    winners = top_per_group(scored.withColumn("heat", heat), ["part", "heat"], order, top)
+    return top_per_group(winners.select(scored.columns), ["part"], order, top)
+
+
 def _wide(count: str) -> str:
     """A count as a decimal, whose products are exact beyond 64 bits."""
     return f"CAST({count} AS decimal(19))"
