@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.llm.arrays import as_lists, fingerprint, flatten, numbers, runs, sort_order, sum_equal
-from reelfit.llm.words import LARGE_BATCH_BYTES, Words, small_batches
+from reelfit.llm.words import Words, small_batches
 from reelfit.llm.workspace import Workspace
 from reelfit.operators.sums import one_row
 from reelfit.session import shuffle_partitions
@@ -40,6 +40,9 @@ _FOLDING = bytes.maketrans(
 _LEAVES = "group long, leaves binary, counts array<int>"
 _NODES = "path binary, count long"
 
+# The suffixes of a batch of texts take some fifty times its bytes.
+_BATCH_BYTES = 2 << 20
+
 # A prefix is placed by name from this share of the budget on; smaller ones are spread by hash.
 _LISTED_SHARE = 1 / 16
 _SAMPLED_PER_BUDGET = 1024
@@ -76,8 +79,9 @@ class Leaves:
     @classmethod
     def read(cls, rows: pa.Table) -> "Leaves":
         """The leaves in some rows that `write` has made."""
-        symbols = pc.split_pattern(rows["leaves"].combine_chunks(), " ").flatten()
-        encoded, counts = pc.dictionary_encode(symbols), numbers(flatten(rows["counts"])[0])
+        encoded = pc.list_flatten(pc.split_pattern(rows["leaves"], " ")).dictionary_encode()
+        encoded, counts = encoded.combine_chunks(), numbers(flatten(rows["counts"])[0])
+        pa.default_memory_pool().release_unused()
         return cls(encoded.dictionary, np.asarray(encoded.indices).reshape(len(counts), -1), counts)
 
     def write(self, groups: np.ndarray) -> pa.RecordBatch:
@@ -214,12 +218,12 @@ def plan_groups(symbols: DataFrame, max_words: int, budget: int) -> PrefixGroups
 
 def _suffixes(batches: Iterable[pa.RecordBatch], max_words: int) -> Iterator[Leaves]:
     """The suffixes of all texts. A long text is taken some pieces at a time."""
-    for batch in small_batches(batches, limit=LARGE_BATCH_BYTES):
+    for batch in small_batches(batches, limit=_BATCH_BYTES):
         folded = [(text or b"").translate(_FOLDING) for text in batch["text"].to_pylist()]
         split = pc.split_pattern(pa.array(folded, pa.binary()), _END)
         parts = batch["part"].take(pc.list_parent_indices(split))
         pieces = pa.record_batch({"part": parts, "text": split.flatten()})
-        for some in small_batches([pieces], limit=2 * LARGE_BATCH_BYTES):
+        for some in small_batches([pieces], limit=2 * _BATCH_BYTES):
             if len((leaves := Leaves.of_pieces(some["part"], some["text"], max_words)).counts):
                 yield leaves
 
