@@ -18,6 +18,7 @@ from reelfit.operators.ranking import with_position
 from reelfit.sources.scratch import checkpoint
 
 _SKETCH_TERMS = 16
+_PASSAGES_AT_ONCE = 128
 
 # A term's chance of being drawn rises with this power of its inverse document frequency.
 _FAVOUR = 4
@@ -37,6 +38,11 @@ class Lottery:
 
     def sketches(self, terms: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         """The first few places among the terms of each of some passages, none of which is empty."""
+        cuts = np.arange(_PASSAGES_AT_ONCE, len(lengths), _PASSAGES_AT_ONCE)
+        parts = np.split(terms, np.cumsum(lengths)[cuts - 1]), np.split(lengths, cuts)
+        return pa.concat_arrays(list(map(self._sketch, *parts)))
+
+    def _sketch(self, terms: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         passages, places, _ = count_pairs(owners(lengths), self.places[terms])
         starts, counts = runs(passages)
         kept = np.minimum(counts, _SKETCH_TERMS)
