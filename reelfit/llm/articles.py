@@ -4,9 +4,10 @@ The article runs from its headline through the longest body of text near it, and
 blocks that continue that body. A block between those ends stays unless something speaks against it.
 """
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
-from itertools import pairwise, takewhile
+from itertools import islice, pairwise, takewhile
 
 from reelfit.llm.furniture import is_furniture, is_header, is_hidden, is_hidden_or_inline_advert
 from reelfit.llm.markup import HEADING_TAGS
@@ -37,6 +38,8 @@ class Page(Outline):
     def article(self, deleted: Collection[Block] = ()) -> list[Block]:
         """The lines of the article, among those that are left when some blocks are `deleted`."""
         left_out = {*deleted, *self._furniture(self.lines(deleted))}
+        if self._markup_rules:
+            left_out |= {*self._site_headers(self.lines(left_out)), *self._replies()}
         lines = self.lines(left_out)
         headline = self._headline(lines)
         body = self._declared("article", headline)
@@ -44,14 +47,13 @@ class Page(Outline):
             body = self._body(lines, headline) or body
         if body is None:
             return [line for line in lines if headline is None or line.start >= headline.start]
-        if declared := self._declared("article", body):
-            # An article within an article is a comment on it.
-            within = self.blocks[declared.start + 1 : declared.end]
-            lines = self.lines(left_out | {x for x in within if x.tag == "article"})
-            start, end = min(declared.start, (headline or declared).start), declared.end
+        declared = self._declared("article", body)
+        if declared and declared.holds(headline or body):
+            start, end = declared.start, declared.end
         else:
-            start, end = self._extent(headline, body, left_out)
-            start = self._first_chapter(headline, lines).start if headline else start
+            headline = headline or self._lesser_headline(lines, body)
+            start, end = self._extent(headline, declared or body, left_out)
+            start = self._opening(headline, lines).start if headline else start
         lines = [line for line in lines if start <= line.start < end]
         # A last heading that has blocks below it is the title of something that was left out.
         while lines[1:2] and lines[-1].tag in HEADING_TAGS and lines[-1].end < lines[-1].outer.end:
@@ -60,25 +62,45 @@ class Page(Outline):
 
     def _furniture(self, lines: Sequence[Block]) -> Iterator[Block]:
         """Lists of links and declared furniture, unless they wrap the headline and the page."""
-        page, content_end = self.blocks[0], 0
+        page, headline = self.blocks[0], self._headline(lines)
         headings = [line for line in lines if line.tag in HEADING_TAGS]
-        headline = self._headline(lines)
         landmark = headline or min(headings, key=lambda heading: heading.tag, default=page)
         for block in self.blocks[1:]:
-            if block.tag in ("article", "main"):
-                content_end = max(content_end, block.end)
             is_list = block.n_links > 1 if block.tag in _LIST_TAGS else block.tag not in PROSE_TAGS
             if is_list and block.is_links and not (headline and block.holds(headline)):
                 yield block
-            elif self._markup_rules and block.start >= content_end and is_header(block):
-                if not (headline and block.holds(headline) and self._opens_title(headline)):
-                    yield block
             elif self._markup_rules and is_furniture(block):
                 is_most = 2 * (block.size - block.linked) > page.size - page.linked
                 is_wrapper = block.tag == "form" and not headings and len(block.inner) > 1
                 if not (is_most and (is_wrapper or block.holds(landmark))):
                     yield block
 
+    def _site_headers(self, lines: Sequence[Block]) -> Iterator[Block]:
+        """The headers outside the content, except one with a headline that the text follows."""
+        headline, content_end = self._headline(lines), 0
+        for block in self.blocks:
+            if block.tag in ("article", "main", "section"):
+                content_end = max(content_end, block.end)
+            elif block.start < content_end or not is_header(block):
+                continue
+            elif not (headline and block.holds(headline)):
+                yield block
+            elif not self._opens_title(headline):
+                below = bisect_left(lines, block.end, key=lambda line: line.start)
+                if headline.is_links or below == len(lines) or lines[below].tag in ("h1", "h2"):
+                    yield block
+
+    def _replies(self) -> Iterator[Block]:
+        """An article within an article that has begun is a comment on it."""
+        outer_end, has_begun = 0, False
+        for block in self.blocks:
+            if block.tag != "article":
+                has_begun |= block.tag == "p"
+            elif block.start >= outer_end:
+                outer_end, has_begun = block.end, False
+            elif has_begun:
+                yield block
+
     def _headline(self, lines: Sequence[Block]) -> Block | None:
         """The longest heading that the title repeats, or else the longest h1.
 
@@ -95,8 +117,16 @@ class Page(Outline):
     def _opens_title(self, heading: Block) -> bool:
         return self.title.startswith(heading.text) and self.title != heading.text
 
-    def _first_chapter(self, headline: Block, lines: Sequence[Block]) -> Block:
-        """Where an article begins whose headline is just the longest of its chapters' headings."""
+    def _lesser_headline(self, lines: Sequence[Block], body: Block) -> Block | None:
+        """A line that opens a box close around the body, if it is an h2 or called a title."""
+        for box in islice(body.lineage(), 3):
+            first = next(line for line in lines if box.holds(line))
+            if first.tag == "h2" or first.text == self.title or "title" in first.kind.split():
+                return first
+        return None
+
+    def _opening(self, headline: Block, lines: Sequence[Block]) -> Block:
+        """The headline, or else an earlier chapter or the paragraphs that open its box."""
         main, own = self._declared("main", headline), headline.outer
         for line, below in pairwise(lines):
             if line.start >= headline.start:
@@ -107,7 +137,8 @@ class Page(Outline):
                 is_part = are_twins and (line.outer is own or adjoins or _is_named_part(own))
                 if (main and main.holds(line)) or (is_part and below.tag in PROSE_TAGS):
                     return line
-        return headline
+        is_led_in = own.outer and all(x.kind == "p" and not x.linked for x in _preceding(headline))
+        return own if is_led_in else headline
 
     def _declared(self, tag: str, block: Block | None) -> Block | None:
         around = block.lineage() if block and self._markup_rules else ()
@@ -161,17 +192,16 @@ class Page(Outline):
 
     def _continues(self, block: Block, edge: Block, body: Block, frame: Block) -> bool:
         """Whether a block beside `edge`, which has text of the article, has more of it."""
-        is_enclosed = block.outer.outer is not None
-        if frame.holds(block) and (block.tag in PROSE_TAGS or (is_enclosed and body.holds(block))):
-            return True
+        tags = [x.tag for x in self.blocks[block.start : block.end] if x.text]
+        is_enclosed, is_twin = block.outer.outer is not None, block.kind == edge.kind
+        if frame.holds(block):
+            is_within = is_enclosed and (is_twin or body.holds(block) or frame.tag == "main")
+            return is_within or block.tag in PROSE_TAGS or "p" in tags
         if block.tag in HEADING_TAGS:
             return block.end == edge.start
-        if not any(x.tag == "p" for x in self.blocks[block.start : block.end]):
-            return is_enclosed and frame.holds(block) and block.kind == edge.kind
-        if frame.holds(block):
-            return is_enclosed or block.kind == edge.kind
-        is_plain_part = is_enclosed and [x.tag for x in block.inner[:2]] == ["p", "p"]
-        return block.kind == edge.kind and (is_plain_part or _is_named_part(block))
+        # A box with just a headline and a lead is seldom the whole story.
+        goes_on = (is_twin and is_enclosed) or (len(edge.inner) == 2 and block.start == edge.end)
+        return (goes_on and tags[:2] == ["p", "p"]) or (is_twin and _is_named_part(block))
 
     def _has_entries(self, block: Block) -> bool:
         return any(_entries(x.inner) for x in self.blocks[block.start : block.end] if x.inner)

@@ -22,13 +22,13 @@ _CLEAR_WORDS = _ADVERT_WORDS | frozenset(
 )
 _VAGUE_WORDS = frozenset(
     "banner comment comments consent cookie cookies copyright menu modal navigation notice related "
-    "replies reply respond share sharing social sponsor widget".split()
+    "replies reply respond share sharing social sponsor".split()
 )
 _LAYOUT_WORDS = frozenset(
     "area article articles author bar block body bottom box button buttons container content entry "
     "form gdpr global header icons inner item items left link links list main media meta news "
     "outer page panel policy post posts primary privacy reader right row secondary section site "
-    "slot stories story text thread title top user wrap wrapper".split()
+    "slot stories story text thread title top user widget wrap wrapper".split()
 )
 
 # Words of classes that describe a page, such as has-sidebar, and not the element itself.

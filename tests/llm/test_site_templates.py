@@ -16,7 +16,7 @@ from tests.llm.sites import Site
 from tests.support import bag, frame
 
 PAGES = "page_id bigint, url string, html string"
-TAGS = "p div a li ul td tr h1 h2 b br table".split()
+TAGS = "p div a li ul td tr h1 h2 b br table article main header section form".split()
 
 
 def sentences(seed, n):
@@ -107,6 +107,18 @@ WHOLE_ARTICLES = [
     "<div><h1>{0}</h1><p>{1}<pre><span class=hljs-comment>{2}</span></pre><p>{3}</div>",
     "<div><h1>{0}</h1><div>{1}</div><div>{2}</div><div>{3}</div></div>",
     "<div><h1>{0}</h1><p>{1}<ul><li>{2}</ul><div class=note>{3}</div></div>",
+    "<header><h1>{0}</h1><p>{1}</p></header><article><p>{2}<p>{3}</article>",
+    "<div class=post><header><h1>{0}</h1></header><div><p>{1}<p>{2}<p>{3}</div></div>",
+    "<section><h1>{0}</h1><p>{1}</section><section><header><h2>{2}</h2></header><p>{3}</section>",
+    "<main><h1>{0}</h1><article><p>{1}</article><article><p>{2}<p>{3}</article></main>",
+    "<article><h1>{0}</h1><article class=body><p>{1}<p>{2}<p>{3}</article></article>",
+    "<article><h1>{0}</h1><div class='widget text'><p>{1}<p>{2}<p>{3}</div></article>",
+    "<h1>{0}</h1><div class=a><p>{1}</div><div class=b><p>{2}</div><div class=c><p>{3}</div>",
+    "<div class=hero><h1>{0}</h1><p>{1}</div><div class=text><p>{2}<p>{3}</div>",
+    "<main><p>{0}<h1>{1}</h1><div><p>{2}</div><div class=note>{3}</div></main>",
+    "<div><h2>{0}</h2><div><p>{1}</div><div><p>{2}</div><div><p>{3}</div></div>",
+    "<div class=title>{0}</div><div class=text><p>{1}<p>{2}<p>{3}</div>",
+    "<table><tr><td><h1>{0}</h1><tr><td><p>{1}<tr><td><p>{2}<tr><td>{3}</table>",
 ]
 
 
