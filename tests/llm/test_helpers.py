@@ -17,7 +17,7 @@ from reelfit.llm.shards import CHUNKS, Shards, pack, records, unpack
 from reelfit.llm.words import Words, small_batches
 from reelfit.llm.workspace import Workspace
 from tests.llm.corpora import ODD_TEXTS, words_of
-from tests.support import bag
+from tests.support import bag, plan_of
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
 
@@ -95,3 +95,13 @@ def test_a_workspace_removes_just_what_it_staged(spark):
         tables = work.stage(spark.range(1)), work.keep(spark.range(1))
         files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
     assert [file.exists() for file in files] == [False, True]
+
+
+def test_many_shards_get_as_many_partitions_for_a_while(spark):
+    def plan():
+        return plan_of(spark.range(9).groupBy(F.col("id") % 2).count())
+
+    with Shards(777).spread_out(spark):
+        assert ", 777)" in plan()
+    with Shards(1).spread_out(spark):
+        assert f", {spark.conf.get('spark.sql.shuffle.partitions')})" in plan()
