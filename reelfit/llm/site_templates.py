@@ -128,6 +128,8 @@ def _site_templates(counts: DataFrame, min_share: float, sitewide_share: float)
     """Per host, the hashes of its `template`.
 
     However many pages a host has, its list is at most 1 / `min_share` times as long as a page's.
+    If the lists are too many to broadcast, those of the largest hosts may still be, so that most
+    pages are not shuffled.
     """
     sizes = counts.where("subtree IS NULL").selectExpr("host", "n_pages AS host_pages")
     shares = Lookup.of(sizes, "host").join(counts.dropna(subset="subtree"), "inner")
@@ -135,7 +137,8 @@ def _site_templates(counts: DataFrame, min_share: float, sitewide_share: float)
         f"2 * n_spared < n_pages OR (subtree % 2 = 0 AND n_pages >= {sitewide_share} * host_pages)"
     )
     template = F.collect_list("subtree").alias("template")
-    return Lookup.build(recurring.groupBy("host").agg(template), "host")
+    templates = Lookup.build(recurring.groupBy("host", "host_pages").agg(template), "host")
+    return templates.with_head("host_pages").select("template")
 
 
 def _hash_pages(batches: Iterator[pa.RecordBatch], markup_rules: bool) -> Iterator[pa.RecordBatch]:
