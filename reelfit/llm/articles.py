@@ -7,9 +7,16 @@ blocks that continue that body. A block between those ends stays unless somethin
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
-from itertools import islice, pairwise, takewhile
-
-from reelfit.llm.furniture import is_furniture, is_header, is_hidden, is_hidden_or_inline_advert
+from itertools import accumulate, islice, pairwise, takewhile
+
+from reelfit.llm.furniture import (
+    is_furniture,
+    is_header,
+    is_hidden,
+    is_hidden_or_inline_advert,
+    is_main,
+    may_hold_content,
+)
 from reelfit.llm.markup import HEADING_TAGS
 from reelfit.llm.outline import PROSE_TAGS, Block, Outline
 
@@ -49,7 +56,7 @@ class Page(Outline):
             return [line for line in lines if headline is None or line.start >= headline.start]
         declared = self._declared("article", body)
         if declared and declared.holds(headline or body):
-            start, end = declared.start, declared.end
+            start, end = declared.start, _last_of_overflow(declared).end
         else:
             headline = headline or self._lesser_headline(lines, body)
             start, end = self._extent(headline, declared or body, left_out)
@@ -61,8 +68,8 @@ class Page(Outline):
         return lines
 
     def _furniture(self, lines: Sequence[Block]) -> Iterator[Block]:
-        """Lists of links and declared furniture, unless they wrap the headline and the page."""
-        page, headline = self.blocks[0], self._headline(lines)
+        """Lists of links and declared furniture, unless they wrap the article."""
+        page, headline, named = self.blocks[0], self._headline(lines), []
         headings = [line for line in lines if line.tag in HEADING_TAGS]
         landmark = headline or min(headings, key=lambda heading: heading.tag, default=page)
         for block in self.blocks[1:]:
@@ -73,7 +80,31 @@ class Page(Outline):
                 is_most = 2 * (block.size - block.linked) > page.size - page.linked
                 is_wrapper = block.tag == "form" and not headings and len(block.inner) > 1
                 if not (is_most and (is_wrapper or block.holds(landmark))):
-                    yield block
+                    named.append(block)
+        if named:
+            yield from {*named} - {*self._wrappers(named, lines, headline)}
+
+    def _wrappers(
+        self, named: Sequence[Block], lines: Sequence[Block], headline: Block | None
+    ) -> Iterator[Block]:
+        """Blocks that hold the article, although they may be `named` like furniture.
+
+        They lie around the declared main content. Or their name is in doubt, and they have the
+        first two paragraphs below the headline, with either the headline or most of the text.
+        """
+        if main := next(filter(is_main, self.blocks), None):
+            yield from main.lineage()
+        if not (headline and (doubtful := {*filter(may_hold_content, named)})):
+            return
+        possible, certain = {*self.lines({*named} - doubtful)}, {*self.lines({*named})}
+        below = [x for x in lines if x.start > headline.start and x in possible and _is_text(x)]
+        before = [0, *accumulate(line.size for line in below)]
+        elsewhere = sum(line.size for line in below if line in certain)
+        for block in doubtful:
+            n_held = bisect_left(below, block.end, key=lambda line: line.start)
+            is_first = n_held > 1 and block.holds(below[0])
+            if is_first and (block.holds(headline) or before[n_held] > elsewhere):
+                yield block
 
     def _site_headers(self, lines: Sequence[Block]) -> Iterator[Block]:
         """The headers outside the content, except one with a headline that the text follows."""
@@ -224,6 +255,16 @@ def _has_label(block: Block) -> bool:
     return first.tag not in _TITLE_TAGS and (is_signed or first.size <= _LONGEST_LABEL)
 
 
+def _is_text(line: Block) -> bool:
+    return line.size > _LONGEST_LABEL and line.tag not in HEADING_TAGS and not line.is_links
+
+
+def _last_of_overflow(article: Block) -> Block:
+    """An article element, or the last of the bare paragraphs after it if they outweigh it."""
+    bare = list(takewhile(lambda x: x.kind == "p" and not x.is_links, _following(article)))
+    return bare[-1] if len(bare) > 1 and sum(x.size for x in bare) > article.size else article
+
+
 def _is_named_part(block: Block) -> bool:
     return block.tag == "section" or block.kind != block.tag
 

@@ -1,7 +1,7 @@
 """What the tags, roles and names in a page's markup declare to be no part of its article."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from reelfit.llm.markup import BLOCK_TAGS, HEADING_TAGS, Element
 from reelfit.llm.outline import Block
@@ -31,8 +31,13 @@ _LAYOUT_WORDS = frozenset(
     "slot stories story text thread title top user widget wrap wrapper".split()
 )
 
-# Words of classes that describe a page, such as has-sidebar, and not the element itself.
+# Words of classes that describe a page, such as has-sidebar or ads-enabled, and not the element.
 _DESCRIBING_WORDS = frozenset("category has is layout no tag with without".split())
+_DESCRIBING_ENDINGS = frozenset("disabled enabled free".split())
+
+# Words that open the names of an article's boxes, and words for what readers write below it.
+_CONTENT_WORDS = frozenset("article body content entry main post story".split())
+_REPLY_WORDS = frozenset("comment comments disqus replies reply respond".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -60,22 +65,53 @@ def is_header(block: Block) -> bool:
 
 
 def is_furniture(block: Block) -> bool:
-    """Whether a block calls itself a menu, a footer, an advert, a comment or the like."""
-    return block.tag in _TAGS or (
-        bool(block.attributes) and block.tag != "main" and _is_named(block.tag, block.attributes)
+    """Whether a block calls itself a menu, a footer, an advert, a comment or the like.
+
+    The footer of a quotation or a figure names its source, and is none.
+    """
+    if block.tag in _TAGS:
+        return block.tag != "footer" or block.outer.tag not in ("blockquote", "figure")
+    if not block.attributes or is_main(block):
+        return False
+    return block.attributes.get("role") in _ROLES or any(map(_names_furniture, _names(block)))
+
+
+def is_main(block: Block) -> bool:
+    """Whether a block calls itself the main content of its page."""
+    role, item = block.attributes.get("role"), block.attributes.get("itemprop")
+    return "main" in (block.tag, role) or item == "articleBody"
+
+
+def may_hold_content(block: Block) -> bool:
+    """Whether furniture is in doubt, as a form and a content-sidebar-wrap are."""
+    names = _names(block)
+    if block.tag in _TAGS - {"form"} or any(_REPLY_WORDS.intersection(name) for name in names):
+        return False
+    return block.tag in ("article", "form") or any(
+        words[0] in _CONTENT_WORDS and not _names_furniture(words[-1:]) for words in names
     )
 
 
-def _is_named(tag: str, attributes: Mapping[str, str]) -> bool:
-    # A heading's id is often just its title.
-    own_id = "" if tag in HEADING_TAGS else attributes.get("id", "")
-    names = f"{attributes.get('class', '')} {own_id}".split()
-    return attributes.get("role") in _ROLES or any(map(_names_furniture, names))
+def _names(block: Block) -> list[list[str]]:
+    """The words of each class and of the id, unless that spells a title like ad-hoc-networks."""
+    own_id = _words(block.attributes.get("id", ""))
+    is_chapter = block.tag == "section" and any(x.tag in HEADING_TAGS for x in block.inner[:1])
+    is_title = block.tag in HEADING_TAGS or (is_chapter and len(_unlisted(own_id)) > 1)
+    classes = map(_words, block.attributes.get("class", "").split())
+    return [words for words in (*classes, [] if is_title else own_id) if words]
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _unlisted(words: Sequence[str]) -> set[str]:
+    return {word for word in words if len(word) > 2} - _CLEAR_WORDS - _VAGUE_WORDS - _LAYOUT_WORDS
 
 
-def _names_furniture(name: str) -> bool:
-    words = [word.lower() for word in _NAME_WORD.findall(name)]
-    if not _DESCRIBING_WORDS.isdisjoint(words[:-1]):
+def _names_furniture(words: Sequence[str]) -> bool:
+    if words[-1] in _DESCRIBING_ENDINGS or not _DESCRIBING_WORDS.isdisjoint(words[:-1]):
         return False
-    others = {word for word in words if len(word) > 2} - _VAGUE_WORDS - _LAYOUT_WORDS
-    return not _CLEAR_WORDS.isdisjoint(words) or not (others or _VAGUE_WORDS.isdisjoint(words))
+    if not _CLEAR_WORDS.isdisjoint(words):
+        return True
+    return not (_VAGUE_WORDS.isdisjoint(words) or _unlisted(words))

@@ -1,6 +1,7 @@
 """Main texts of made-up web pages."""
 
 import random
+import re
 import time
 from collections import Counter
 
@@ -11,9 +12,10 @@ from hypothesis import strategies as st
 from reelfit.llm.articles import Page
 from reelfit.llm.markup import parse, text_of
 from reelfit.llm.site_templates import count_subtrees, extract_main_text, subtree_hashes
+from reelfit.session import BROADCAST_BYTES, temporary_settings
 from tests.llm.corpora import new_words, with_columns_named
 from tests.llm.sites import Site
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 PAGES = "page_id bigint, url string, html string"
 TAGS = "p div a li ul td tr h1 h2 b br table article main header section form".split()
@@ -119,6 +121,13 @@ WHOLE_ARTICLES = [
     "<div><h2>{0}</h2><div><p>{1}</div><div><p>{2}</div><div><p>{3}</div></div>",
     "<div class=title>{0}</div><div class=text><p>{1}<p>{2}<p>{3}</div>",
     "<table><tr><td><h1>{0}</h1><tr><td><p>{1}<tr><td><p>{2}<tr><td>{3}</table>",
+    "<h1>{0}</h1><div class=content-sidebar-wrap><p>{1}<p>{2}<p>{3}</div>",
+    "<h1>{0}</h1><div class='content sidebar-right'><p>{1}<p>{2}<p>{3}</div>",
+    "<h1>{0}</h1><form><div><p>{1}<p>{2}<p>{3}</div></form>",
+    "<div class=sidebar-left><main><p>{0}<p>{1}<p>{2}<p>{3}</main></div>",
+    "<article><h1>{0}</h1><p>{1}<div class=ads-enabled><p>{2}<p>{3}</div></article>",
+    "<article><h1>{0}</h1><p>{1}<section id=ad-hoc-networks><h2>{2}</h2><p>{3}</section></article>",
+    "<article><h1>{0}</h1><p>{1}<blockquote><p>{2}<footer>{3}</footer></blockquote></article>",
 ]
 
 
@@ -145,6 +154,48 @@ def test_a_page_without_a_site_keeps_its_article_whole(layout):
     assert [line.text for line in Page(layout.format(*blocks)).article()] == blocks
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='post newsletter'>{head}{text}</article><div class=comments>{noise}</div>",
+        "<div class=content-sidebar-wrap><article>{head}{text}</article></div><nav>{noise}</nav>",
+        "{head}<div class=content-sidebar-wrap><div class=sidebar>{noise}</div>{text}</div>",
+        "<form>{head}{text}</form><footer>{noise}</footer>",
+        "{head}{text}<form>{noise}</form>",
+        "{head}{text}<div class='post sponsored'>{noise}</div>",
+        "{head}<div class=sidebar-content>{noise}</div>{text}",
+        "{head}<div class=post-comments-wrap>{noise}</div>{text}",
+        "{head}{text}<section id=newsletter-signup><h2>Join us</h2>{noise}</section>",
+    ],
+)
+def test_a_name_in_doubt_is_settled_by_where_the_text_below_the_headline_lies(layout):
+    title, noise, *blocks = sentences(8, 5)
+    text = "".join(f"<p>{block}</p>" for block in blocks)
+    html = layout.format(head=f"<h1>{title}</h1>", text=text, noise=f"<p>{noise}</p>" * 9)
+    assert [line.text for line in Page(html).article()] == [title, *blocks]
+
+
+@pytest.mark.parametrize(("n_inside", "n_kept"), [(1, 6), (4, 4), (5, 5)])
+def test_paragraphs_after_an_article_element_stay_if_they_outweigh_it(n_inside, n_kept):
+    blocks = sentences(9, 6)
+    paragraphs = [f"<p>{block}</p>" for block in blocks]
+    paragraphs.insert(n_inside, "</article>")
+    page = Page(f"<main><article><h1>Title</h1>{''.join(paragraphs)}</main>")
+    assert [line.text for line in page.article()] == ["Title", *blocks[:n_kept]]
+
+
+def test_pages_of_a_large_host_are_not_shuffled_when_templates_are_too_many(spark):
+    hosts = ["large"] * 300 + [f"small{number}" for number in range(40)] * 3
+    articles = [sentences(seed, 3) for seed in range(len(hosts))]
+    rows = [(n, f"http://{x}.example", unmarked_page(articles[n])) for n, x in enumerate(hosts)]
+    pages = frame(spark, [*rows, (-1, None, "<p>plain")], PAGES)
+    with temporary_settings(spark, {BROADCAST_BYTES: "1000"}):
+        result = extract_main_text(with_columns_named(pages, "host host_pages template"))
+        assert re.search(r"BroadcastHashJoin[^\n]*LeftAnti", plan_of(result))
+        texts = dict(result.select("page_id", "text").collect())
+    assert texts == {-1: "plain"} | dict(enumerate(map("\n".join, articles)))
+
+
 @pytest.mark.parametrize(
     ("marks", "n_pages"), [("tags", 1), ("classes", 1), ("classes", 20), ("nothing", 20)]
 )
