@@ -30,7 +30,8 @@ QUARANTINE = f"{LINES}, status string"
 def unpack_deliveries(archives: DataFrame, output: str) -> DataFrame:
     """Write and return the `lines` of all intact archives, and list the `unreadable` ones."""
     store = Store(archives.sparkSession, output)
-    store.commit(replace=unpack_archives(archives)._asdict())
+    lines, unreadable, _ = unpack_archives(archives)
+    store.commit(replace={"lines": lines, "unreadable": unreadable})
     return store.read("lines")
 
 

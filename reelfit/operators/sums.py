@@ -39,12 +39,17 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sum_by_key(rows, keys, {name: name for name in rows.columns if name not in keys})
 
 
+def row_digest(columns: Sequence[str]) -> str:
+    """A formula for a row's 64-bit hash, in which it matters where a null stands."""
+    return f"xxhash64({', '.join(f'`{name}`, `{name}` IS NULL' for name in columns)})"
+
+
 def checksum_terms(columns: Sequence[str]) -> dict[str, str]:
     """Formulas whose sums tell a table's rows from any others, in whatever order they lie.
 
     They are 1 and three short pieces of a row's hash, which cannot overflow when added up.
     """
-    digest = f"xxhash64({', '.join(f'`{name}`, `{name}` IS NULL' for name in columns)})"
+    digest = row_digest(columns)
     pieces = {f"bits_{at}": f"pmod(shiftright({digest}, {at}), {1 << 20})" for at in (0, 20, 40)}
     return {"n": "1", **pieces}
 

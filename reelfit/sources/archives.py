@@ -7,6 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Collection, Iterator
 from functools import partial
+from itertools import chain
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -16,18 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.sums import stack
+from reelfit.operators.sums import row_digest, stack
 from reelfit.session import shuffle_partitions
 from reelfit.sources.scratch import checkpoint
 
 _CHUNK_BYTES = 1 << 20
 _LARGEST_CELL = 2_000_000_000
 
-# A row is a run of whole lines of one member, or the reason why its archive cannot be read.
+# A row is an archive's digest, a run of whole lines of one member, or the reason why the archive
+# cannot be read.
 _CHUNKS = pa.schema(
     {
         "archive_id": pa.int64(),
         "file_name": pa.string(),
+        "digest": pa.int64(),
         "member": pa.string(),
         "first_line_no": pa.int64(),
         "text": pa.string(),
@@ -53,10 +56,13 @@ class Unpacked(NamedTuple):
     """`lines`: archive_id, file_name, member, line_no, raw_line.
 
     `unreadable`: archive_id, file_name, reason.
+
+    `digests`: the `row_digest` of every archive, to tell what was read without reading it again.
     """
 
     lines: DataFrame
     unreadable: DataFrame
+    digests: DataFrame
 
 
 def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,18 +89,20 @@ def unpack_archives(archives: DataFrame, names: Collection[str] | None = None) -
     before it are then withdrawn, so that such an archive gives no lines at all.
     """
     partitions = shuffle_partitions(archives.sparkSession)
-    spread = archives.select("archive_id", "file_name", "zip_bytes")
+    digest = f"{row_digest(archives.columns)} AS digest"
+    spread = archives.selectExpr("archive_id", "file_name", "zip_bytes", digest)
     if len(archives.inputFiles()) < partitions:
         spread = spread.hint("rebalance", "archive_id")
     chunks = spread.mapInArrow(partial(_unpack_batches, names=names), from_arrow_schema(_CHUNKS))
     chunks = checkpoint(chunks.repartition(partitions, "archive_id", "member", "first_line_no"))
-    reasons = chunks.where("reason IS NOT NULL").select("archive_id", "file_name", "reason")
-    unreadable = Lookup.build(reasons, "archive_id")
+    notes, chunks = checkpoint(chunks.where("text IS NULL")), chunks.where("text IS NOT NULL")
+    reasons = notes.where("reason IS NOT NULL").select("archive_id", "file_name", "reason")
+    unreadable = Lookup.of(reasons, "archive_id")
     origin = ("archive_id", "file_name", "member")
     pieces = F.posexplode(F.split("text", "\n")).alias("offset", "raw_line")
     lines = unreadable.select().join(chunks, "left_anti").select(*origin, "first_line_no", pieces)
     numbered = lines.selectExpr(*origin, "first_line_no + offset AS line_no", "raw_line")
-    return Unpacked(numbered, unreadable.table)
+    return Unpacked(numbered, unreadable.table, notes.select("digest").dropna())
 
 
 def _unpack_batches(
@@ -102,9 +110,10 @@ def _unpack_batches(
 ) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for batch in batches:
-        for archive_id, file_name, content in zip(*batch.columns, strict=True):
+        for archive_id, file_name, content, digest in zip(*batch.columns, strict=True):
             origin = {"archive_id": archive_id.as_py(), "file_name": file_name.as_py()}
-            for chunk in _chunks_of_archive(content.as_py(), names):
+            chunks = _chunks_of_archive(content.as_py(), names)
+            for chunk in chain([{"digest": digest.as_py()}], chunks):
                 pending.append(origin | chunk)
                 size += len(chunk.get("text") or chunk.get("reason") or " ")
                 if size >= _CHUNK_BYTES:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelfit.cli import main
 from reelfit.jobs.ingest import load_movies, load_ratings
 from reelfit.jobs.merge import Catalogue, CurrentRatings
-from reelfit.jobs.prepare import prepare_lines, read_deliveries
+from reelfit.jobs.prepare import prepare_deliveries, prepare_lines, read_deliveries
 from reelfit.jobs.promotion import release_weekly
 from reelfit.jobs.refresh import catch_up, refresh_model, start_model
 from reelfit.jobs.serving import load_model, save_model, score_requests
@@ -156,6 +156,30 @@ def test_a_filtered_frame_is_another_input(spark, tmp_path):
     assert prepare_lines(lines.where("line_id < 25"), str(tmp_path)).count() == 25
 
 
+@pytest.mark.parametrize("kind", ["archives", "lines", "lines without ids"])
+def test_a_first_run_and_a_restart_each_read_the_input_once(spark, tmp_path, kind):
+    texts = [*(f"{i % 3}::{i % 2}::4::{i}" for i in range(30)), "nonsense"]
+    if kind == "archives":
+        contents = [zipped({"ratings.dat": "\n".join(texts)}), zipped({"notes.txt": "x"}), None]
+        rows = [(number, "a.zip", content) for number, content in enumerate(contents)]
+        prepare, source = prepare_deliveries, frame(spark, rows, SCHEMAS["rating_archives"])
+    else:
+        lines = frame(spark, [(number, "a.dat", text) for number, text in enumerate(texts)], LINES)
+        prepare, source = prepare_lines, lines if kind == "lines" else lines.drop("line_id")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    for n_runs in (1, 2):
+        assert prepare(source.mapInArrow(counting, source.schema), str(tmp_path)).count() == 30
+        assert n_read.value == n_runs * source.count()
+    rejected = Store(spark, f"{tmp_path}/rejected").read("quarantine")
+    assert ("nonsense",) in bag(rejected, "raw_line")
+
+
 def test_a_model_goes_live_only_if_it_is_better(spark, tmp_path):
     # One user rates one movie, so every model predicts the mean of its rows.
     weeks = {1: [1.0, 1.0], 8: [5.0, 5.0], 15: [1.0], 22: [4.0]}

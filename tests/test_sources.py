@@ -48,7 +48,7 @@ def test_lines_lose_only_their_line_ends(spark):
         b"caf\xe9\n": ["caf�"],
     }
     members = {f"in/{i}.txt": text for i, text in enumerate(expected)} | {"in/": ""}
-    lines, unreadable = unpack(spark, zipped(members), zipped(members, zipfile.ZIP_STORED))
+    lines, unreadable, _ = unpack(spark, zipped(members), zipped(members, zipfile.ZIP_STORED))
     assert unreadable.isEmpty()
     assert bag(lines, "member", "line_no", "raw_line") == {
         (f"in/{i}.txt", number, line): 2
@@ -69,7 +69,7 @@ def test_a_damaged_archive_gives_no_line_at_all(spark):
     # The damage is made up for the test: a cut, and a changed byte in the second member.
     whole = zipped({"good": "fine", "bad": "payload"}, zipfile.ZIP_STORED)
     damaged = [None, b"", b"no zip", whole[:-10], whole.replace(b"payload", b"paylord")]
-    lines, unreadable = unpack(spark, whole, *damaged, names={"good"})
+    lines, unreadable, _ = unpack(spark, whole, *damaged, names={"good"})
     assert bag(lines, "archive_id", "raw_line") == {(0, "fine"): 1}
     assert sorted(row.archive_id for row in unreadable.collect() if row.reason) == [1, 2, 3, 4, 5]
 
@@ -100,7 +100,7 @@ def test_every_file_of_a_folder_is_read_or_listed_as_unreadable(spark, tmp_path)
         (tmp_path / name).write_bytes(zipped({"m": "x"}))
     (tmp_path / "notes.txt").write_text("no delivery")
     (tmp_path / "no bytes.zip").touch()
-    lines, unreadable = unpack_archives(read_zip_files(spark, str(tmp_path)))
+    lines, unreadable, _ = unpack_archives(read_zip_files(spark, str(tmp_path)))
     assert len(bag(lines, "archive_id")) == lines.count() == 4
     listed = sorted(Path(row.file_name).name for row in unreadable.collect() if row.reason)
     assert listed == ["no bytes.zip", "notes.txt"]
