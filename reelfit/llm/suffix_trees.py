@@ -11,6 +11,7 @@ up with full stops where its piece of text ends. Words are compared as they are.
 decide only which group builds a subtree, never what it counts.
 """
 
+import re
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -217,15 +218,31 @@ def plan_groups(symbols: DataFrame, max_words: int, budget: int) -> PrefixGroups
 
 
 def _suffixes(batches: Iterable[pa.RecordBatch], max_words: int) -> Iterator[Leaves]:
-    """The suffixes of all texts. A long text is taken some pieces at a time."""
+    """The suffixes of all texts. A long text is taken some pieces, or some words, at a time."""
     for batch in small_batches(batches, limit=_BATCH_BYTES):
         folded = [(text or b"").translate(_FOLDING) for text in batch["text"].to_pylist()]
         split = pc.split_pattern(pa.array(folded, pa.binary()), _END)
         parts = batch["part"].take(pc.list_parent_indices(split))
         pieces = pa.record_batch({"part": parts, "text": split.flatten()})
         for some in small_batches([pieces], limit=2 * _BATCH_BYTES):
-            if len((leaves := Leaves.of_pieces(some["part"], some["text"], max_words)).counts):
+            is_long = pc.greater(pc.binary_length(some["text"]), _BATCH_BYTES)
+            short = some.filter(pc.invert(is_long)) if is_long.true_count else some
+            if len((leaves := Leaves.of_pieces(short["part"], short["text"], max_words)).counts):
                 yield leaves
+            for piece in some.filter(is_long).to_pylist():
+                yield from _suffixes_of_long_piece(piece["part"], piece["text"], max_words)
+
+
+def _suffixes_of_long_piece(part: bytes, piece: bytes, max_words: int) -> Iterator[Leaves]:
+    """The suffixes of one stretch of words after the other, whose last ones reach into the next."""
+    overlap, start = re.compile(rb"[^ ]*((?: ++[^ ]+){0,%d})" % (max_words - 1)), 0
+    while start < len(piece):
+        ahead = overlap.match(piece, start + _BATCH_BYTES)
+        stretch = pa.array([piece[start : ahead.end()]])
+        leaves = Leaves.of_pieces(pa.array([part]), stretch, max_words)
+        if n_own := len(leaves.counts) - len(ahead[1].split()):
+            yield Leaves(leaves.symbols, leaves.codes[:n_own], leaves.counts[:n_own])
+        start = ahead.start(1)
 
 
 def _draw_prefixes(

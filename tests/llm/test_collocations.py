@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelfit.llm import suffix_trees
 from reelfit.llm.collocations import mine_collocations
 from reelfit.llm.suffix_trees import Leaves, count_phrases, plan_groups
 from tests.llm.corpora import ODD_TEXTS, documents, with_columns_named, words_of
@@ -95,3 +96,23 @@ def test_the_end_of_a_very_long_piece_counts(spark):
 def test_without_candidates_there_are_no_rows(spark, texts):
     found = mine_collocations(documents(spark, texts))
     assert found.isEmpty() and [kind for _, kind in found.dtypes].count("bigint") == 6
+
+
+@pytest.mark.parametrize("max_words", [1, 2, 4])
+@pytest.mark.parametrize("batch_bytes", [1, 7, 50])
+def test_a_text_without_breaks_is_taken_in_stretches(monkeypatch, max_words, batch_bytes):
+    monkeypatch.setattr(suffix_trees, "_BATCH_BYTES", batch_bytes)
+    rng = random.Random(batch_bytes)
+    pieces = ["".join(rng.choices("abé  ", k=size)) for size in (0, 3, 60, 900)] + [" " * 99]
+    expected = Counter(
+        tuple([*words, *"." * max_words][at : at + max_words])
+        for words in map(str.split, pieces)
+        for at in range(len(words))
+    )
+    texts = pa.record_batch({"part": [b"x", b"x"], "text": [".".join(pieces).encode(), None]})
+    found = Counter()
+    for leaves in suffix_trees._suffixes([texts], max_words):
+        symbols = [symbol.decode() for symbol in leaves.symbols.to_pylist()]
+        found.update(tuple(symbols[code] for code in leaf[1:]) for leaf in leaves.codes)
+        assert len(leaves.counts) <= 2 * batch_bytes
+    assert found == expected
