@@ -10,6 +10,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ _SPACE = ord(" ")
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 _CHARACTERS_AT_ONCE = 1 << 15
+_BLOCKS_PER_SORT = 128
 _COUNTS_PER_TASK = 1 << 21
 
 # The filters are sent to every executor, so larger ones are refused.
@@ -45,7 +47,7 @@ class Letters:
 
     def __init__(self, texts: pa.Array) -> None:
         padded = "".join(f" {text} " for text in texts.to_pylist())
-        points = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.intp)
+        points = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
         starts = offsets_of(numbers(pc.utf8_length(texts)) + 2)[:-1]
         uses = np.bincount(points)
         folded, is_letter = np.full(len(uses), _SPACE, np.uint32), np.zeros(len(uses), bool)
@@ -228,17 +230,25 @@ def _totals(counts: DataFrame, most: int) -> dict[str, int]:
 def _tally(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
     """How often each language has each n-gram, added up in the task as far as memory allows."""
     tallies: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for lang, hashes in _ngrams_by_language(batches, longest):
+        hashes.sort()
+        starts, counts = runs(hashes)
+        tallies.setdefault(lang, []).append((hashes[starts], counts))
+        if sum(len(counts) for own in tallies.values() for _, counts in own) > _COUNTS_PER_TASK:
+            yield from (_add_up(lang, tallies.pop(lang)) for lang in list(tallies))
+    yield from (_add_up(lang, own) for lang, own in tallies.items())
+
+
+def _ngrams_by_language(
+    batches: Iterator[pa.RecordBatch], longest: int
+) -> Iterator[tuple[str, np.ndarray]]:
+    """The hashes of all n-grams, at most a few million at a time however long a text is."""
     for batch in small_batches(batches):
         batch = batch.filter(pc.match_substring_regex(batch["text"], r"\pL"))
         for lang in batch["lang"].unique():
             letters = Letters(batch["text"].filter(pc.equal(batch["lang"], lang)))
-            hashes = np.concatenate([hashes for _, hashes in letters.ngrams(longest)])
-            hashes.sort()
-            starts, counts = runs(hashes)
-            tallies.setdefault(lang.as_py(), []).append((hashes[starts], counts))
-        if sum(len(counts) for own in tallies.values() for _, counts in own) > _COUNTS_PER_TASK:
-            yield from (_add_up(lang, tallies.pop(lang)) for lang in list(tallies))
-    yield from (_add_up(lang, own) for lang, own in tallies.items())
+            for blocks in batched(letters.ngrams(longest), _BLOCKS_PER_SORT):
+                yield lang.as_py(), np.concatenate([hashes for _, hashes in blocks])
 
 
 def _add_up(lang: str, tallies: Sequence[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:

@@ -86,6 +86,14 @@ def test_the_end_of_a_very_long_text_counts_and_a_mixture_scores_lower(spark, mo
     assert (pure[0], mixed[0]) == ("l4", "l5") and 1 >= pure[1] > 1.5 * mixed[1] > 0
 
 
+def test_the_end_of_a_very_long_text_teaches_too(spark):
+    rng = random.Random(6)
+    rows = [(speak(rng, "l6", 200_000) + speak(rng, "el", 2000), "long"), ("some words", "short")]
+    taught = fit_language_model(frame(spark, rows, TRAINING))
+    ((lang, score),) = predictions(taught, spark, [speak(rng, "el", 30)])
+    assert lang == "long" and score > 0.5
+
+
 def test_every_row_is_judged_by_its_text_alone(spark, model):
     texts = [*ODD_TEXTS, "12 + 3 = 15 🎬", "́"]
     rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in texts]
