@@ -1,7 +1,9 @@
 """Small tables for tests, and comparing results regardless of row order."""
 
 import io
+import json
 import os
+import tempfile
 import threading
 import uuid
 import zipfile
@@ -99,6 +101,33 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def recorded_tasks(spark: SparkSession) -> Iterator[list[Counter]]:
+    """After the block, the rows that each task `fetched` and `shuffled`, and `bytes_written`."""
+    jvm, context, tasks = spark._jvm, spark._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield tasks
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "tasks").read_bytes().splitlines())
+        for metrics in filter(None, (event.get("Task Metrics") for event in events)):
+            fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            written = metrics["Output Metrics"]["Bytes Written"]
+            tasks.append(Counter(fetched=fetched, shuffled=sent, bytes_written=written))
+
+
 class Stopped(Exception):
     """Stands for a job's process being ended."""
 
