@@ -4,6 +4,7 @@ import pytest
 
 from reelfit.models.effects import ITEM, USER, fit_effects
 from reelfit.models.scoring import error_curve
+from reelfit.models.stability import seed_stability
 from reelfit.operators.buckets import in_user_buckets
 from reelfit.plans.end_to_end import leaderboard_from_saved_splits
 from reelfit.session import BROADCAST_BYTES, SLICE_ROWS, temporary_settings
@@ -64,3 +65,9 @@ def test_buckets_change_no_error_with_hot_and_null_users_and_rare_items(spark, r
 
     with temporary_settings(spark, {SLICE_ROWS: "1000"}):
         assert_same_rows(errors(*in_user_buckets(odd)), errors(None, odd))
+
+
+def test_several_seeds_store_less_than_their_whole_tickets(spark, ratings):
+    with recorded_tasks(spark) as tasks:
+        seed_stability(ratings, [1, 2, 3])
+    assert 0 < sum(task["bytes_written"] for task in tasks) / N_ROWS < 3 * 2 * 8
