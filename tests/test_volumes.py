@@ -3,12 +3,13 @@
 import pytest
 
 from reelfit.models.effects import ITEM, USER, fit_effects
+from reelfit.models.neighbors import recommend_from_likes
 from reelfit.models.scoring import error_curve
 from reelfit.models.stability import seed_stability
 from reelfit.operators.buckets import in_user_buckets
 from reelfit.plans.end_to_end import leaderboard_from_saved_splits
 from reelfit.session import BROADCAST_BYTES, SLICE_ROWS, temporary_settings
-from tests.support import assert_same_rows, recorded_tasks, write_tables
+from tests.support import assert_same_rows, frame, recorded_tasks, write_tables
 
 N_ROWS, N_USERS, N_ITEMS = 24_000, 1_500, 40
 MOVIE_ROWS = [(item, f"Movie {item} (1990)", "ABC"[item % 3]) for item in range(N_ITEMS)]
@@ -71,3 +72,9 @@ def test_several_seeds_store_less_than_their_whole_tickets(spark, ratings):
     with recorded_tasks(spark) as tasks:
         seed_stability(ratings, [1, 2, 3])
     assert 0 < sum(task["bytes_written"] for task in tasks) / N_ROWS < 3 * 2 * 8
+
+
+def test_offers_are_added_up_without_a_shuffle(spark, ratings):
+    links = [(i, (i + step) % N_ITEMS, 1 / step) for i in range(N_ITEMS) for step in range(1, 11)]
+    neighbors = frame(spark, links, "item_id bigint, neighbor_id bigint, similarity double")
+    assert times_shuffled(spark, lambda: recommend_from_likes(neighbors, ratings, 3).collect()) < 2
