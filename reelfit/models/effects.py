@@ -197,6 +197,11 @@ class EffectModel:
         effects = [self.effect(term, lam, min_n=min_n) for term in self.terms]
         return f"({' + '.join([sql_double(self.mu), *effects])})"
 
+    def needed_of(self, rows: DataFrame) -> DataFrame:
+        """Just the ids and the rating of `rows`, and whichever other keys the model has."""
+        needed = {"user_id", "item_id", "rating"}.union(*(term.keys for term in self.terms))
+        return rows.select(*(name for name in rows.columns if name in needed))
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Join every term's table to `rows`, so that the model's formulas can be used on them."""
         for term in self.terms:

@@ -2,14 +2,15 @@
 
 Each half step is a grouped sum of normal equations followed by one small solve per key. The sums
 combine before the shuffle, so a key with a third of all rows costs no more than the others, and
-ids may use all 64 bits. MLlib's ALS offers neither.
+ids may use all 64 bits. MLlib's ALS offers neither. The ratings are stored in buckets by user, so a
+pass shuffles neither them nor the users' equations.
 
 A fit ends with the first pass, from the second on, that lowers the penalised squared error by less
 than the share `tolerance`. That loss follows from the solved equations and takes no further pass.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -21,16 +22,12 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.numbers import LIKE_STARS
 from reelfit.models.effects import EffectModel
+from reelfit.operators.buckets import HOME, UserBuckets, in_user_buckets
 from reelfit.operators.lookup import Lookup, attach
-from reelfit.operators.skew import HotKeys
-from reelfit.operators.sums import one_row, sum_by_key, worth_gathering
-from reelfit.sources.scratch import stage
+from reelfit.operators.sums import one_row, sum_by_key
 
 DEFAULT_TOLERANCE = 0.01
 
-# About how many passes a fit takes, for deciding whether to rearrange its rows first.
-_USUAL_PASSES = 5
-
 
 class Factors(NamedTuple):
     """`rank` factors per user and per item, in the columns `user_0`, ... and `item_0`, ...
@@ -58,9 +55,11 @@ def fit_rating_factors(
     tolerance: float = DEFAULT_TOLERANCE,
 ) -> Factors:
     """Factors whose product predicts what the baseline leaves of a rating."""
-    residuals = baseline.predict(train).selectExpr("user_id", "item_id", "rating - pred AS target")
-    observed = stage(residuals).withColumn("weight", F.lit(1.0))
-    return _LeastSquares(observed, rank, penalty).alternate(tolerance)
+    buckets, rows = in_user_buckets(baseline.needed_of(train))
+    predicted = replace(baseline, buckets=buckets).predict(rows)
+    residuals = predicted.selectExpr(*HOME, "item_id", "rating - pred AS target")
+    observed = buckets.store(residuals).withColumn("weight", F.lit(1.0))
+    return _LeastSquares(buckets, observed, rank, penalty).alternate(tolerance)
 
 
 def fit_choice_factors(
@@ -76,20 +75,22 @@ def fit_choice_factors(
     score 1 and every other pair 0. A rated pair weighs `trust` more than an unrated one, and a
     liked pair three times `trust` more.
     """
-    weight = F.expr(f"if(max(rating) >= {LIKE_STARS}, 3, 1) * {trust}D AS weight")
-    pairs = stage(train.groupBy("user_id", "item_id").agg(weight))
-    observed = pairs.withColumn("target", F.col("weight") + 1)
-    return _LeastSquares(observed, rank, penalty, unrated_as_zero=True).alternate(tolerance)
+    weight = F.expr(f"if(rating >= {LIKE_STARS}, 3, 1) * {trust}D")
+    buckets = UserBuckets.of(train)
+    pairs = buckets.store(buckets.pairs(train, rating="max"))
+    pairs = pairs.withColumns({"weight": weight, "target": weight + 1}).drop("rating")
+    return _LeastSquares(buckets, pairs, rank, penalty, unrated_as_zero=True).alternate(tolerance)
 
 
 @dataclass(frozen=True)
 class _LeastSquares:
-    """A fit to `observed` pairs, each of which has a `weight` and a `target`.
+    """A fit to `observed` pairs in `buckets`, each of which has a `weight` and a `target`.
 
     With y the partner's factors, a pair adds weight * y * y' to the left side of a key's equations
     and target * y to the right. `unrated_as_zero` also adds y * y' for every possible partner.
     """
 
+    buckets: UserBuckets
     observed: DataFrame
     rank: int
     penalty: float
@@ -104,21 +105,10 @@ class _LeastSquares:
         items = Lookup.build(sum_by_key(self.observed, ["item_id"], sums), "item_id", **totals)
         loss_without_factors = items.totals["loss"]
         items = items.select("n", *start).with_head("n")
-        n_sums = self.rank * (self.rank + 3) // 2
-        rows, regather = self.observed, None
-        # A user's rows should share a task. They are gathered once, or in every pass if the join
-        # with the items scatters them.
-        if not items.leaves_rows_in_place:
-            regather = HotKeys.of(rows, ["user_id"])
-        elif worth_gathering(rows, ["user_id"], items.totals["n"], n_sums * _USUAL_PASSES):
-            rows = stage(HotKeys.of(rows, ["user_id"]).gather(rows))
         losses: list[float] = []
         while len(losses) < 2 or losses[-2] - losses[-1] > tolerance * abs(losses[-2]):
-            with_items = items.join(rows, "inner")
-            if regather is not None:
-                with_items = regather.gather(with_items)
-            users = self._solve("user", items, with_items)
-            items = self._solve("item", users, users.join(rows, "inner")).with_head("n")
+            users = self._solve("user", items)
+            items = self._solve("item", users).with_head("n")
             user_penalty = self.penalty * users.totals["squares"]
             losses.append(loss_without_factors - items.totals["gain"] + user_penalty)
         users, items = users.select(*self._columns("user")), items.select(*self._columns("item"))
@@ -127,9 +117,10 @@ class _LeastSquares:
     def _columns(self, side: str) -> list[str]:
         return [f"{side}_{k}" for k in range(self.rank)]
 
-    def _solve(self, side: str, fixed: Lookup, rows: DataFrame) -> Lookup:
-        """One side's factors, from `rows` that carry the `fixed` factors of the other side."""
+    def _solve(self, side: str, fixed: Lookup) -> Lookup:
+        """One side's factors, given the `fixed` factors of the other side."""
         other = "item" if side == "user" else "user"
+        rows = self.buckets.join(fixed.select(*self._columns(other)), self.observed, "inner")
         key, cells = f"{side}_id", list(combinations_with_replacement(range(self.rank), 2))
         products = [f"{other}_{j} * {other}_{k}" for j, k in cells]
         shared = np.array([float(self.penalty) * (j == k) for j, k in cells])
@@ -143,7 +134,11 @@ class _LeastSquares:
         schema = ", ".join([f"{key} long, n long, gain double", *(f"{x} double" for x in names)])
         totals = {"gain": "gain", "squares": " + ".join(f"{name} * {name}" for name in names)}
         totals = {name: f"coalesce(sum({formula}), 0)" for name, formula in totals.items()}
-        return Lookup.build(sum_by_key(rows, [key], sums).mapInArrow(solve, schema), key, **totals)
+        if side == "user":
+            equations = self.buckets.sum_by_user(rows, sums)
+        else:
+            equations = sum_by_key(rows, [key], sums)
+        return Lookup.build(equations.mapInArrow(solve, schema), key, **totals)
 
 
 def _solve_rows(

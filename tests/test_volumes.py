@@ -2,7 +2,8 @@
 
 import pytest
 
-from reelfit.models.effects import ITEM, USER, fit_effects
+from reelfit.models.effects import ITEM, USER, fit_baseline, fit_effects
+from reelfit.models.factors import fit_rating_factors
 from reelfit.models.neighbors import recommend_from_likes
 from reelfit.models.scoring import error_curve
 from reelfit.models.stability import seed_stability
@@ -78,3 +79,8 @@ def test_offers_are_added_up_without_a_shuffle(spark, ratings):
     links = [(i, (i + step) % N_ITEMS, 1 / step) for i in range(N_ITEMS) for step in range(1, 11)]
     neighbors = frame(spark, links, "item_id bigint, neighbor_id bigint, similarity double")
     assert times_shuffled(spark, lambda: recommend_from_likes(neighbors, ratings, 3).collect()) < 2
+
+
+def test_passes_over_rating_factors_leave_the_ratings_in_place(spark, ratings):
+    model = fit_baseline(ratings)
+    assert times_shuffled(spark, lambda: fit_rating_factors(model, ratings, 2, tolerance=1.0)) < 2
