@@ -4,7 +4,7 @@ import pytest
 
 from reelfit.models.effects import ITEM, USER, fit_baseline, fit_effects
 from reelfit.models.factors import fit_rating_factors
-from reelfit.models.neighbors import recommend_from_likes
+from reelfit.models.neighbors import fit_neighborhoods, recommend_from_likes
 from reelfit.models.scoring import error_curve
 from reelfit.models.stability import seed_stability
 from reelfit.operators.buckets import in_user_buckets
@@ -84,3 +84,8 @@ def test_offers_are_added_up_without_a_shuffle(spark, ratings):
 def test_passes_over_rating_factors_leave_the_ratings_in_place(spark, ratings):
     model = fit_baseline(ratings)
     assert times_shuffled(spark, lambda: fit_rating_factors(model, ratings, 2, tolerance=1.0)) < 2
+
+
+def test_residual_lists_take_one_shuffle(spark, ratings):
+    model = fit_baseline(ratings)
+    assert times_shuffled(spark, lambda: fit_neighborhoods(model, ratings)) < 1.5
