@@ -1,5 +1,6 @@
 """Two other ways to fit item and user effects: jointly, and with medians."""
 
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from reelfit.models.effects import (
     shrunk,
     stack_terms,
 )
+from reelfit.operators.buckets import in_user_buckets
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.quantiles import exact_quantiles
 from reelfit.operators.sums import sum_by_key
@@ -27,9 +29,11 @@ def fit_jointly(train: DataFrame, lam: float = DEFAULT_LAM, tolerance: float = 5
 
     Users and items are refitted in turn, each against the other, until a further turn would move
     no effect by more than `tolerance`. Nesterov's momentum speeds up tight-knit groups, in which
-    plain alternation needs hundreds of turns. Only the effect tables are ever rewritten.
+    plain alternation needs hundreds of turns. The ratings are shuffled once, and a turn moves only
+    the effect tables.
     """
-    model = fit_effects(train, [ITEM], [lam])
+    buckets, train = in_user_buckets(train.select("user_id", "item_id", "rating"))
+    model = fit_effects(train, [ITEM], [lam], buckets=buckets)
     start = model.effect(ITEM)
     items = model.terms[ITEM].lookup.select("item_n", f"{start} AS current", f"{start} AS earlier")
     for turn in count():
@@ -42,7 +46,7 @@ def fit_jointly(train: DataFrame, lam: float = DEFAULT_LAM, tolerance: float = 5
         refitted = sums.join(items.table, "item_id").withColumn("refit", refit)
         items = Lookup.build(refitted, "item_id", change="max(abs(refit - current))")
         if not (items.totals["change"] or 0) > tolerance:
-            return model
+            return replace(model, buckets=None)
         ahead = f"refit + {sql_double(turn / (turn + 3))} * (refit - earlier)"
         items = items.with_head("item_n")
         items = items.select("item_n", f"{ahead} AS current", "refit AS earlier")

@@ -5,6 +5,7 @@ import pytest
 from reelfit.models.effects import ITEM, USER, fit_baseline, fit_effects
 from reelfit.models.factors import fit_rating_factors
 from reelfit.models.neighbors import fit_neighborhoods, recommend_from_likes
+from reelfit.models.refits import fit_jointly
 from reelfit.models.scoring import error_curve
 from reelfit.models.stability import seed_stability
 from reelfit.operators.buckets import in_user_buckets
@@ -89,3 +90,7 @@ def test_passes_over_rating_factors_leave_the_ratings_in_place(spark, ratings):
 def test_residual_lists_take_one_shuffle(spark, ratings):
     model = fit_baseline(ratings)
     assert times_shuffled(spark, lambda: fit_neighborhoods(model, ratings)) < 1.5
+
+
+def test_turns_of_a_joint_fit_leave_the_ratings_in_place(spark, ratings):
+    assert times_shuffled(spark, lambda: fit_jointly(ratings)) < 2
