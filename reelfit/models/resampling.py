@@ -1,6 +1,7 @@
 """Errors from many refits or resamples of the same rows, all in one plan."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -9,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numbers import double, sql_double
-from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, EffectModel, rating_totals
-from reelfit.models.scoring import Curve, error_curve, rmse
+from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, EffectModel, rating_totals, shrunk
+from reelfit.models.scoring import Curve, error_curve
 from reelfit.models.tuning import LAMBDA_GRID
+from reelfit.operators.buckets import in_user_buckets
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.skew import HotKeys, slow_groups
 from reelfit.operators.sums import add_up, one_row, sum_by_key, worth_gathering
 from reelfit.sources.scratch import checkpoint, stage
+from reelfit.sources.tables import rated
 
 _ROWS_PER_BOOTSTRAP_BUCKET = 10_000
 
@@ -43,23 +46,59 @@ def backtest(ratings: DataFrame, period: Column, lam: float = DEFAULT_LAM) -> Da
     Returns period, n_train, n_scored, n_cold and rmse. A user's effect is refitted only for the
     periods in which that user has rows to predict.
     """
-    rows = ratings.withColumn("period", period).where("period IS NOT NULL")
-    refits = _Refits(rows, learns_from="<", lams=[lam])
+    dated = rated(ratings).select("user_id", "item_id", "rating", period.alias("period"))
+    buckets, rows = in_user_buckets(dated.where("period IS NOT NULL"))
+    items, sizes, mean = _items_before_each_period(rows, lam)
     active = rows.select("user_id", "period").distinct()
-    returning = active.groupBy("user_id").agg(F.collect_list("period").alias("periods"))
-    returning = Lookup.build(returning.where("size(periods) > 1"), "user_id")
-    model = refits.fit_users(returning.join(rows, "inner"))
-    errors = (
-        model.predict(refits.held_out())
-        .groupBy("period")
-        .agg(
-            F.expr("count(*) AS n_scored"),
-            F.expr("count_if(item_n IS NULL OR user_n IS NULL) AS n_cold"),
-            rmse("pred").alias("rmse"),
-        )
+    periods = active.groupBy("user_id").agg(F.collect_list("period").alias("periods"))
+    spread = (
+        buckets.join(Lookup.build(periods, "user_id"), rows, "inner")
+        .withColumn("target", F.explode("periods"))
+        .drop("periods")
+        .withColumn("rating", F.col("rating") - mean)
+        .where("period <= target AND rating IS NOT NULL")
     )
-    n_train = _by_period("period", refits.sizes).cast("long").alias("n_train")
-    return errors.select("period", n_train, "n_scored", "n_cold", "rmse")
+    error = F.expr(f"rating - {items.prediction(unseen_as_zero=True)}")
+    errors = replace(items, buckets=buckets).attach(spread).withColumn("error", error)
+    sums = {
+        "n_past": "int(period < target)",
+        "past": "if(period < target, error, 0D)",
+        "n": "int(period = target)",
+        "n_new_items": "int(period = target AND item_n IS NULL)",
+        "total": "if(period = target, error, 0D)",
+        "squares": "if(period = target, error * error, 0D)",
+    }
+    # A user's effect shifts all their errors of a period alike, so these sums give the squared
+    # errors: the spread around the user's mean error, and that mean's distance from the effect.
+    missed = f"total / n - {shrunk('past', 'greatest(n_past, 1)', lam)}"
+    squares = f"greatest(squares - total * total / n, 0D) + n * pow({missed}, 2)"
+    scores = buckets.sum_by_user(errors, sums, within=["target"]).groupBy("target").agg(
+        F.expr("sum(n) AS n_scored"),
+        F.expr("sum(if(n_past = 0, n, n_new_items)) AS n_cold"),
+        F.expr(f"sqrt(sum({squares}) / sum(n)) AS rmse"),
+    )
+    n_train = _by_period("target", sizes).cast("long").alias("n_train")
+    return scores.select(F.col("target").alias("period"), n_train, "n_scored", "n_cold", "rmse")
+
+
+def _items_before_each_period(
+    rows: DataFrame, lam: float
+) -> tuple[EffectModel, dict[int, int], Column]:
+    """Per `target` period: the item effects, the number and the mean of all earlier rows.
+
+    The model's keys include the target. It is for ratings that are centred on their target's mean.
+    """
+    cells = checkpoint(rating_totals(rows, "period", "item_id"))
+    periods = sorted(period for (period,) in cells.select("period").distinct().collect())
+    spread = cells.withColumn("target", F.explode(F.lit(periods).cast("array<int>")))
+    spread = spread.where("period < target")
+    targets = sum_by_key(spread, ["target"], {"n": "n", "total": "total"}).collect()
+    mean = _by_period("target", {target: total / n for target, n, total in targets})
+    term = ITEM.within("target")
+    centred = spread.withColumn("total", F.col("total") - F.col("n") * mean)
+    totals = sum_by_key(centred, term.keys, {"n": "n", "total": "total"})
+    items = EffectModel.from_totals(term, totals, [lam], mu=0.0)
+    return items, {target: n for target, n, _ in targets}, mean
 
 
 class _Refits:

@@ -6,6 +6,7 @@ from reelfit.models.effects import ITEM, USER, fit_baseline, fit_effects
 from reelfit.models.factors import fit_rating_factors
 from reelfit.models.neighbors import fit_neighborhoods, recommend_from_likes
 from reelfit.models.refits import fit_jointly
+from reelfit.models.resampling import backtest
 from reelfit.models.scoring import error_curve
 from reelfit.models.stability import seed_stability
 from reelfit.operators.buckets import in_user_buckets
@@ -94,3 +95,8 @@ def test_residual_lists_take_one_shuffle(spark, ratings):
 
 def test_turns_of_a_joint_fit_leave_the_ratings_in_place(spark, ratings):
     assert times_shuffled(spark, lambda: fit_jointly(ratings)) < 2
+
+
+def test_a_backtest_shuffles_the_ratings_once(spark, ratings):
+    period = (ratings.ts % 4).cast("int")
+    assert times_shuffled(spark, lambda: backtest(ratings, period).collect()) < 2
