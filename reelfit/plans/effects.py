@@ -7,6 +7,7 @@ from reelfit.models.diagnostics import variance_by_term
 from reelfit.models.effects import DEFAULT_LAM, GENRES, ITEM, USER, YEAR, Term, fit_effects
 from reelfit.models.refits import fit_jointly, fit_medians
 from reelfit.models.study import COMMON_GENRES_ROWS, SUPERUSER_ROWS
+from reelfit.operators.buckets import in_user_buckets
 from reelfit.operators.enrich import with_rating_year
 from reelfit.plans.inputs import TEST, baseline, described, genres_term
 from reelfit.sources.tables import RATING_COLUMNS, read_rated, read_table
@@ -75,6 +76,6 @@ def joint_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variance_by_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the variation movies, users, genres and years explain, in this order."""
-    train = with_rating_year(read_rated(spark, data_dir))
-    model = fit_effects(train, [ITEM, USER, genres_term(spark, data_dir), YEAR])
+    buckets, train = in_user_buckets(with_rating_year(read_rated(spark, data_dir)).drop("ts"))
+    model = fit_effects(train, [ITEM, USER, genres_term(spark, data_dir), YEAR], buckets=buckets)
     return variance_by_term(model, train)

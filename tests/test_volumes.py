@@ -10,6 +10,7 @@ from reelfit.models.resampling import backtest
 from reelfit.models.scoring import error_curve
 from reelfit.models.stability import seed_stability
 from reelfit.operators.buckets import in_user_buckets
+from reelfit.plans.effects import variance_by_effect
 from reelfit.plans.end_to_end import leaderboard_from_saved_splits
 from reelfit.session import BROADCAST_BYTES, SLICE_ROWS, temporary_settings
 from tests.support import assert_same_rows, frame, recorded_tasks, write_tables
@@ -100,3 +101,7 @@ def test_turns_of_a_joint_fit_leave_the_ratings_in_place(spark, ratings):
 def test_a_backtest_shuffles_the_ratings_once(spark, ratings):
     period = (ratings.ts % 4).cast("int")
     assert times_shuffled(spark, lambda: backtest(ratings, period).collect()) < 2
+
+
+def test_terms_after_the_user_effect_leave_the_ratings_in_place(spark, data_dir):
+    assert times_shuffled(spark, lambda: variance_by_effect(spark, data_dir).collect()) < 1.5
