@@ -41,7 +41,8 @@ def top_unseen_by_factors(
     def best_of(visits: DataFrame) -> DataFrame:
         return _best_per_block(visits, seen_in_block, items.table, factors.rank, k)
 
-    first = stage(best_of(factors.users.table.selectExpr("*", "explode(array(0L)) AS block")))
+    first_visit = ("double(NULL) AS bar", "explode(array(0L)) AS block")
+    first = stage(best_of(factors.users.table.selectExpr("*", *first_visit)))
     best = first.union(best_of(stage(further_visits(factors, items.table, first, k))))
     ranked = top_per_group(best, ["user_id"], [F.desc("score"), "item_id"], k)
     return ranked.select("user_id", "place", "item_id", "score")
@@ -51,6 +52,7 @@ def further_visits(factors: Factors, items: DataFrame, lists: DataFrame, k: int)
     """Each user's factors once for every later `block` of `items` that may improve their list.
 
     Blocks are judged in tiers of doubling size, so the bounds are few however long the catalogue.
+    `bar` is the last score of a full list, which an item must reach to matter.
     """
     tiers = items.where("bit_count(block) = 1").groupBy("block").agg(F.max("length")).collect()
     ends = lists.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(score), NULL) AS bar"))
@@ -59,7 +61,7 @@ def further_visits(factors: Factors, items: DataFrame, lists: DataFrame, k: int)
     users = factors.users.table
     going_on = users.join(ends, "user_id", "left").withColumn("n_tiers", F.expr(n_tiers))
     blocks = "explode(sequence(1L, (1L << n_tiers) - 1)) AS block"
-    return going_on.where("n_tiers > 0").selectExpr(*users.columns, blocks)
+    return going_on.where("n_tiers > 0").selectExpr(*users.columns, "bar", blocks)
 
 
 def _length(side: str, rank: int) -> str:
@@ -99,9 +101,10 @@ def _best_of_block(users: pa.Table, items: pa.Table, rank: int, k: int) -> pa.Ta
         scores[chunk["seen"].value_parent_indices().to_numpy(), seen_columns] = -np.inf
         best = np.argpartition(scores, -min(k, len(items)), axis=1)[:, -k:]
         best_scores = np.take_along_axis(scores, best, axis=1)
-        unseen = np.isfinite(best_scores)
-        user_ids = np.repeat(chunk["user_id"].to_numpy(), unseen.sum(axis=1))
-        found.append(_scored_pairs(user_ids, item_ids[best[unseen]], best_scores[unseen]))
+        bars = chunk["bar"].fill_null(-np.inf).to_numpy()
+        kept = np.isfinite(best_scores) & (best_scores >= bars[:, None])
+        user_ids = np.repeat(chunk["user_id"].to_numpy(), kept.sum(axis=1))
+        found.append(_scored_pairs(user_ids, item_ids[best[kept]], best_scores[kept]))
     return pa.concat_tables(found)
 
 

@@ -3,13 +3,15 @@
 import pytest
 
 from reelfit.models.effects import ITEM, USER, fit_baseline, fit_effects
-from reelfit.models.factors import fit_rating_factors
+from reelfit.models.factor_lists import top_unseen_by_factors
+from reelfit.models.factors import Factors, fit_choice_factors, fit_rating_factors
 from reelfit.models.neighbors import fit_neighborhoods, recommend_from_likes
 from reelfit.models.refits import fit_jointly
 from reelfit.models.resampling import backtest
 from reelfit.models.scoring import error_curve
 from reelfit.models.stability import seed_stability
 from reelfit.operators.buckets import in_user_buckets
+from reelfit.operators.lookup import Lookup
 from reelfit.plans.effects import variance_by_effect
 from reelfit.plans.end_to_end import leaderboard_from_saved_splits
 from reelfit.session import BROADCAST_BYTES, SLICE_ROWS, temporary_settings
@@ -105,3 +107,19 @@ def test_a_backtest_shuffles_the_ratings_once(spark, ratings):
 
 def test_terms_after_the_user_effect_leave_the_ratings_in_place(spark, data_dir):
     assert times_shuffled(spark, lambda: variance_by_effect(spark, data_dir).collect()) < 1.5
+
+
+def test_passes_over_choice_factors_leave_the_ratings_in_place(spark, ratings):
+    assert times_shuffled(spark, lambda: fit_choice_factors(ratings, 2, tolerance=1.0)) < 2
+
+
+def test_scores_that_cannot_enter_a_list_are_not_shuffled(spark):
+    # Later blocks are nearly as long as the first, so all are visited, but point the other way.
+    users = spark.range(N_USERS).selectExpr("id AS user_id", "1D AS user_0", "0.1D AS user_1")
+    first = "if(id < 10, 1, -1) * (1 - id / 1e6) AS item_0"
+    items = spark.range(N_ITEMS).selectExpr("id AS item_id", first, "0D AS item_1")
+    factors = Factors(Lookup.of(users, "user_id"), Lookup.of(items, "item_id"), 2)
+    lists = top_unseen_by_factors(factors, items, frame(spark, []), k=10, block_items=10)
+    with recorded_tasks(spark) as tasks:
+        assert {row.item_id for row in lists.collect()} == set(range(10))
+    assert sum(task["shuffled"] for task in tasks) < 2 * 10 * N_USERS
