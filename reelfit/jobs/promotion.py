@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from reelfit.functions.times import utc_date
 from reelfit.jobs.serving import load_model, model_content, save_model
-from reelfit.models.effects import EffectModel
+from reelfit.models.effects import ITEM, USER, EffectModel
 from reelfit.models.scoring import TIE, rmse
 from reelfit.models.tuning import tune
+from reelfit.operators.buckets import UserBuckets, in_user_buckets
 from reelfit.operators.merging import IS_RATING
-from reelfit.operators.sums import checksum_terms, sum_by_key
+from reelfit.operators.sums import checksum_terms, stack, sum_by_key
 from reelfit.sources.origins import origin, require_origin
 from reelfit.sources.scratch import stage
 from reelfit.sources.store import Batch, Store
@@ -58,17 +59,26 @@ def release_weekly(
     if not store.is_empty():
         require_origin(store, fixed, "another history or other test ratings")
         require_origin(store, _events_of(decided, checksums), "other events in the decided weeks")
-    for week in list(checksums)[len(decided) :]:
-        if as_of is not None and week + timedelta(weeks=1) > as_of:
-            break
-        earlier = feed.where(F.col("week") < week).select(*_RATING)
-        candidate = tune(history.union(earlier), test).model
+    undecided = list(checksums)[len(decided) :]
+    due = [week for week in undecided if as_of is None or week + timedelta(weeks=1) <= as_of]
+    if due:
+        buckets, rows = in_user_buckets(stack(history, feed, test.selectExpr("*", "true is_test")))
+    for week in due:
+        candidate = _candidate(buckets, rows, week)
         decided.append(week)
         details = fixed | _events_of(decided, checksums)
         _decide(folder, week, candidate, feed.where(F.col("week") == week), details)
     return spark.createDataFrame([], DECISIONS) if store.is_empty() else store.read("decisions")
 
 
+def _candidate(buckets: UserBuckets, rows: DataFrame, week: date) -> EffectModel:
+    """The tuned model of the history, which has no `week`, and of the weeks before this one."""
+    train = rows.where(F.isnull("is_test") & (F.isnull("week") | (F.col("week") < week)))
+    tuned = tune(train, rows.where("is_test"), buckets=buckets).model
+    # The grid's user effects were never stored, so those of the chosen shrinkage are fitted now.
+    return tuned.only(ITEM).extend(train, USER)
+
+
 def _events_of(weeks: Iterable[date], checksums: Mapping[date, Sequence[int]]) -> dict[str, Any]:
     return {"events": [sum(terms) for terms in zip(*map(checksums.get, weeks), strict=True)]}
 

@@ -1,7 +1,10 @@
 """How much is shuffled and stored when users are scattered and too many to broadcast."""
 
+from datetime import UTC, datetime
+
 import pytest
 
+from reelfit.jobs.promotion import release_weekly
 from reelfit.models.effects import ITEM, USER, fit_baseline, fit_effects
 from reelfit.models.factor_lists import top_unseen_by_factors
 from reelfit.models.factors import Factors, fit_choice_factors, fit_rating_factors
@@ -15,6 +18,7 @@ from reelfit.operators.lookup import Lookup
 from reelfit.plans.effects import variance_by_effect
 from reelfit.plans.end_to_end import leaderboard_from_saved_splits
 from reelfit.session import BROADCAST_BYTES, SLICE_ROWS, temporary_settings
+from reelfit.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, frame, recorded_tasks, write_tables
 
 N_ROWS, N_USERS, N_ITEMS = 24_000, 1_500, 40
@@ -123,3 +127,9 @@ def test_scores_that_cannot_enter_a_list_are_not_shuffled(spark):
     with recorded_tasks(spark) as tasks:
         assert {row.item_id for row in lists.collect()} == set(range(10))
     assert sum(task["shuffled"] for task in tasks) < 2 * 10 * N_USERS
+
+
+def test_all_weekly_candidates_share_one_shuffle_of_the_history(spark, ratings, tmp_path):
+    feed = [(day, 1, 1, "rate", 3.0, 0, datetime(2024, 1, day, tzinfo=UTC)) for day in (1, 8)]
+    sets = ratings, ratings.where("ts < 100000"), frame(spark, feed, SCHEMAS["rating_events"])
+    assert times_shuffled(spark, lambda: release_weekly(*sets, str(tmp_path))) < 1.5
