@@ -17,6 +17,7 @@ from reelfit.operators.buckets import in_user_buckets
 from reelfit.operators.lookup import Lookup
 from reelfit.plans.effects import variance_by_effect
 from reelfit.plans.end_to_end import leaderboard_from_saved_splits
+from reelfit.plans.loading import csv_save_and_reload
 from reelfit.session import BROADCAST_BYTES, SLICE_ROWS, temporary_settings
 from reelfit.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, frame, recorded_tasks, write_tables
@@ -133,3 +134,9 @@ def test_all_weekly_candidates_share_one_shuffle_of_the_history(spark, ratings,
     feed = [(day, 1, 1, "rate", 3.0, 0, datetime(2024, 1, day, tzinfo=UTC)) for day in (1, 8)]
     sets = ratings, ratings.where("ts < 100000"), frame(spark, feed, SCHEMAS["rating_events"])
     assert times_shuffled(spark, lambda: release_weekly(*sets, str(tmp_path))) < 1.5
+
+
+def test_sets_for_a_restart_are_saved_in_few_bytes(spark, data_dir, tmp_path):
+    reloaded = csv_save_and_reload(spark, data_dir, str(tmp_path / "out"))
+    assert reloaded.where("split = 'train'").count() == N_ROWS
+    assert 0 < sum(file.stat().st_size for file in tmp_path.glob("out/train/part-*")) < 20 * N_ROWS
