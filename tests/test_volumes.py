@@ -18,7 +18,7 @@ from reelfit.operators.lookup import Lookup
 from reelfit.plans.effects import variance_by_effect
 from reelfit.plans.end_to_end import leaderboard_from_saved_splits
 from reelfit.plans.loading import csv_save_and_reload
-from reelfit.session import BROADCAST_BYTES, SLICE_ROWS, temporary_settings
+from reelfit.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, SLICE_ROWS, temporary_settings
 from reelfit.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, frame, recorded_tasks, write_tables
 
@@ -140,3 +140,13 @@ def test_sets_for_a_restart_are_saved_in_few_bytes(spark, data_dir, tmp_path):
     reloaded = csv_save_and_reload(spark, data_dir, str(tmp_path / "out"))
     assert reloaded.where("split = 'train'").count() == N_ROWS
     assert 0 < sum(file.stat().st_size for file in tmp_path.glob("out/train/part-*")) < 20 * N_ROWS
+
+
+def test_many_shards_of_a_tile_share_their_tasks(spark, ratings):
+    fitted = fit_neighborhoods(fit_baseline(ratings), ratings)
+    uncut = fitted.most_similar().toArrow()
+    # The only tile has some 20,000 entries, which makes over 120 shards of 160.
+    with temporary_settings(spark, {SLICE_ROWS: "20", SHUFFLE_PARTITIONS: "25"}):
+        sums, _ = fitted.tile_sums()
+        assert sums.selectExpr("spark_partition_id()").distinct().count() < 45
+        assert_same_rows(fitted.most_similar(), uncut)
