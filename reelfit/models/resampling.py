@@ -1,4 +1,4 @@
-"""Errors from many refits or resamples of the same rows, all in one plan."""
+"""Errors from many refits or resamples of the same rows, which are shuffled only once."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -10,14 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfit.functions.numbers import double, sql_double
-from reelfit.models.effects import DEFAULT_LAM, ITEM, USER, EffectModel, rating_totals, shrunk
-from reelfit.models.scoring import Curve, error_curve
+from reelfit.models.effects import (
+    DEFAULT_LAM,
+    ITEM,
+    USER,
+    EffectModel,
+    fit_effects,
+    rating_totals,
+    shrunk,
+)
+from reelfit.models.scoring import Curve, choose_best, error_curve
 from reelfit.models.tuning import LAMBDA_GRID
 from reelfit.operators.buckets import in_user_buckets
 from reelfit.operators.lookup import Lookup
-from reelfit.operators.skew import HotKeys, slow_groups
-from reelfit.operators.sums import add_up, one_row, sum_by_key, worth_gathering
-from reelfit.sources.scratch import checkpoint, stage
+from reelfit.operators.skew import slow_groups
+from reelfit.operators.sums import add_up, one_row, stack, sum_by_key
+from reelfit.session import concurrently
+from reelfit.sources.scratch import checkpoint
 from reelfit.sources.tables import rated
 
 _ROWS_PER_BOOTSTRAP_BUCKET = 10_000
@@ -30,14 +39,21 @@ def cross_validate(
 
     A row's fold is its time modulo `folds`, so copies of a row never predict each other.
     """
-    rows = ratings.withColumn("period", F.expr(f"int(coalesce(pmod(ts, {folds}), 0))"))
-    # Gathering a user's rows is cheaper now than after each is repeated for the other folds.
-    if worth_gathering(rows, USER.keys, rows.count(), folds * len(grid)):
-        rows = stage(HotKeys.of(rows, USER.keys).gather(rows.drop("ts")))
-    every_fold = f"sequence(0, {folds - 1})"
-    refits = _Refits(rows, learns_from="!=", lams=grid)
-    model = refits.fit_users(rows.withColumn("periods", F.expr(every_fold)))
-    return error_curve(model, refits.held_out(), unseen_as_zero=True)
+    fold = f"int(coalesce(pmod(ts, {folds}), 0)) AS fold"
+    buckets, rows = in_user_buckets(ratings.selectExpr("user_id", "item_id", "rating", fold))
+
+    def errors_of(number: int) -> DataFrame:
+        others, own = rows.where(f"fold != {number}"), rows.where(f"fold = {number}")
+        model = fit_effects(others, [ITEM, USER], grid, buckets=buckets)
+        return error_curve(model, own, unseen_as_zero=True).table
+
+    curves = concurrently(rows.sparkSession, *(partial(errors_of, n) for n in range(folds)))
+    pooled = stack(*curves).groupBy("lam").agg(
+        F.expr("sum(n_scored) AS n_rows"),
+        F.expr("sum(n_scored) AS n_scored"),
+        F.expr("sqrt(sum(n_scored * rmse * rmse) / sum(n_scored)) AS rmse"),
+    )
+    return choose_best(pooled, "lam")
 
 
 def backtest(ratings: DataFrame, period: Column, lam: float = DEFAULT_LAM) -> DataFrame:
@@ -101,44 +117,6 @@ def _items_before_each_period(
     return items, {target: n for target, n, _ in targets}, mean
 
 
-class _Refits:
-    """One model per `period`, as a single model whose keys include the `target` period.
-
-    A target learns from the periods for which `period <learns_from> target` holds. Ratings are
-    centred on their target's training mean, so that the combined model has mean 0.
-    """
-
-    def __init__(self, rows: DataFrame, learns_from: str, lams: Sequence[float]):
-        self._rows = rows
-        self._learns = f"period {learns_from} target"
-        cells = checkpoint(rating_totals(rows, "period", "item_id"))
-        periods = sorted(period for (period,) in cells.select("period").distinct().collect())
-        spread = self._per_target(cells.withColumn("periods", F.lit(periods).cast("array<int>")))
-        targets = sum_by_key(spread, ["target"], {"n": "n", "total": "total"}).collect()
-        self.sizes = {target: n for target, n, _ in targets}
-        means = {target: total / n for target, n, total in targets}
-        self._mean = _by_period("target", means)
-        term = ITEM.within("target")
-        centred = spread.withColumn("total", F.col("total") - F.col("n") * self._mean)
-        totals = sum_by_key(centred, term.keys, {"n": "n", "total": "total"})
-        self._items = EffectModel.from_totals(term, totals, lams, mu=0.0)
-
-    def fit_users(self, rows: DataFrame) -> EffectModel:
-        """Add user effects for the targets that each row lists in `periods`."""
-        return self._items.extend(self._centred(self._per_target(rows)), USER.within("target"))
-
-    def held_out(self) -> DataFrame:
-        """The rows of every period that has something to learn from."""
-        rows = self._centred(self._rows.withColumn("target", F.col("period")))
-        return rows.where("rating IS NOT NULL")
-
-    def _per_target(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("target", F.explode("periods")).where(self._learns)
-
-    def _centred(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("rating", F.col("rating") - self._mean)
-
-
 def _by_period(period: str, values: Mapping[int, float]) -> Column:
     """The value of the row's period, or null if it has none."""
     first, last = min(values, default=0), max(values, default=0)

@@ -10,7 +10,7 @@ from reelfit.models.factor_lists import top_unseen_by_factors
 from reelfit.models.factors import Factors, fit_choice_factors, fit_rating_factors
 from reelfit.models.neighbors import fit_neighborhoods, recommend_from_likes
 from reelfit.models.refits import fit_jointly
-from reelfit.models.resampling import backtest
+from reelfit.models.resampling import backtest, cross_validate
 from reelfit.models.scoring import error_curve
 from reelfit.models.stability import seed_stability
 from reelfit.operators.buckets import in_user_buckets
@@ -150,3 +150,7 @@ def test_many_shards_of_a_tile_share_their_tasks(spark, ratings):
         sums, _ = fitted.tile_sums()
         assert sums.selectExpr("spark_partition_id()").distinct().count() < 45
         assert_same_rows(fitted.most_similar(), uncut)
+
+
+def test_all_folds_share_one_shuffle(spark, ratings):
+    assert times_shuffled(spark, lambda: cross_validate(ratings, grid=[0.0, 3.0])) < 1.5
