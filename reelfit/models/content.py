@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelfit.functions.numbers import double
 from reelfit.functions.texts import genre_names, release_year
 from reelfit.models.effects import DEFAULT_LAM
+from reelfit.operators.buckets import UserBuckets
 from reelfit.operators.lookup import Lookup
 from reelfit.operators.ranking import with_position
 from reelfit.operators.sums import one_row
@@ -66,11 +67,11 @@ def genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     # Every movie also fills slot -1, which thereby counts the movies.
     filled = F.array_prepend(F.collect_list("slot"), -1).alias("slots")
     items = Lookup.build(slots.join(tagged).groupBy("item_id").agg(filled), "item_id")
+    # A task counts for the users of one bucket, so its memory does not follow the input's size.
+    buckets = UserBuckets.of(ratings)
+    pairs = buckets.join(items, buckets.pairs(ratings), "inner")
     users = (
-        items.join(ratings.select("user_id", "item_id").distinct(), "inner", probe=ratings)
-        .select("user_id", F.explode("slots").alias("slot"))
-        .groupBy("user_id", "slot")
-        .count()
+        buckets.sum_by_user(pairs.withColumn("slot", F.explode("slots")), {"count": "1"}, ["slot"])
         .groupBy("user_id")
         .agg(F.expr("map_from_entries(collect_list((slot, count))) AS n"))
     )

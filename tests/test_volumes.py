@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from reelfit.jobs.promotion import release_weekly
+from reelfit.models.content import genre_profiles
 from reelfit.models.effects import ITEM, USER, fit_baseline, fit_effects
 from reelfit.models.factor_lists import top_unseen_by_factors
 from reelfit.models.factors import Factors, fit_choice_factors, fit_rating_factors
@@ -19,7 +20,7 @@ from reelfit.plans.effects import variance_by_effect
 from reelfit.plans.end_to_end import leaderboard_from_saved_splits
 from reelfit.plans.loading import csv_save_and_reload
 from reelfit.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, SLICE_ROWS, temporary_settings
-from reelfit.sources.tables import SCHEMAS
+from reelfit.sources.tables import MOVIES, SCHEMAS
 from tests.support import assert_same_rows, frame, recorded_tasks, write_tables
 
 N_ROWS, N_USERS, N_ITEMS = 24_000, 1_500, 40
@@ -114,6 +115,12 @@ def test_terms_after_the_user_effect_leave_the_ratings_in_place(spark, data_dir)
     assert times_shuffled(spark, lambda: variance_by_effect(spark, data_dir).collect()) < 1.5
 
 
+def test_no_task_counts_the_genres_of_many_users(spark, ratings):
+    with temporary_settings(spark, {SLICE_ROWS: "500"}), recorded_tasks(spark) as tasks:
+        assert len(genre_profiles(ratings, frame(spark, MOVIE_ROWS, MOVIES)).collect()) == N_USERS
+    assert max(task["fetched"] for task in tasks) < N_ROWS / 4
+
+
 def test_passes_over_choice_factors_leave_the_ratings_in_place(spark, ratings):
     assert times_shuffled(spark, lambda: fit_choice_factors(ratings, 2, tolerance=1.0)) < 2
 
