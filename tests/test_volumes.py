@@ -19,6 +19,7 @@ from reelfit.operators.lookup import Lookup
 from reelfit.plans.effects import variance_by_effect
 from reelfit.plans.end_to_end import leaderboard_from_saved_splits
 from reelfit.plans.loading import csv_save_and_reload
+from reelfit.plans.splits import three_way_split
 from reelfit.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, SLICE_ROWS, temporary_settings
 from reelfit.sources.tables import MOVIES, SCHEMAS
 from tests.support import assert_same_rows, frame, recorded_tasks, write_tables
@@ -161,3 +162,9 @@ def test_many_shards_of_a_tile_share_their_tasks(spark, ratings):
 
 def test_all_folds_share_one_shuffle(spark, ratings):
     assert times_shuffled(spark, lambda: cross_validate(ratings, grid=[0.0, 3.0])) < 1.5
+
+
+def test_a_split_gives_no_task_many_slices_of_rows(spark, data_dir):
+    with temporary_settings(spark, {SLICE_ROWS: "500"}), recorded_tasks(spark) as tasks:
+        assert three_way_split(spark, data_dir).count() == N_ROWS
+    assert max(task["fetched"] for task in tasks) < N_ROWS / 2
