@@ -153,6 +153,43 @@ def test_saving_again_replaces_all_four_sets(spark, tmp_path):
     assert titles_under(spark, *tmp_path.glob("_replaced/*-train")) == {("old",): 3}
 
 
+def titled_sets(spark):
+    def rows(title, n):
+        return frame(spark, [(1, 2, 3.0, 4, title, "", NEW_YEAR)] * n, ENRICHED_RATINGS)
+
+    return Splits(rows("Fitted", 800), rows("Tuned", 100), rows("Scored", 100))
+
+
+def test_a_release_stores_each_record_once(spark, tmp_path):
+    def stored_bytes(*patterns):
+        files = (file.lstat() for pattern in patterns for file in tmp_path.glob(pattern))
+        return sum({file.st_ino: file.st_size for file in files}.values())
+
+    save_splits(titled_sets(spark), str(tmp_path))
+    assert stored_bytes("**/*.csv") == stored_bytes(*(f"{name}/*.csv" for name in Splits._fields))
+    for name in ("train", "test"):
+        (tmp_path / name).rename(tmp_path / f"former-{name}")
+    assert titles_under(spark, tmp_path / "dev") == {("Fitted",): 800, ("Tuned",): 100}
+
+
+def test_dev_is_whole_where_the_file_system_refuses_a_link(spark, tmp_path):
+    def link_or_refuse(link, file, hardlink_to=Path.hardlink_to):
+        if file.parent.name.endswith("test") and file.suffix == ".csv":
+            raise PermissionError
+        hardlink_to(link, file)
+
+    with patch.object(Path, "hardlink_to", link_or_refuse):
+        save_splits(titled_sets(spark), str(tmp_path))
+    assert titles_under(spark, tmp_path / "dev") == {("Fitted",): 800, ("Tuned",): 100}
+
+
+def test_dev_has_one_header_when_the_sets_order_their_columns_differently(spark, tmp_path):
+    sets = titled_sets(spark)
+    save_splits(sets._replace(test=sets.test.select(sets.test.columns[::-1])), str(tmp_path))
+    headers = {file.read_text().partition("\n")[0] for file in tmp_path.glob("dev/*.csv")}
+    assert headers == {",".join(sets.train.columns)}
+
+
 @pytest.mark.parametrize("stops_at", ["train", "dev", RELEASE_FILE])
 def test_a_stopped_release_shows_as_incomplete_and_doubles_nothing(spark, tmp_path, stops_at):
     def move_or_stop(folder, name, new_name, move=Folder.move):
