@@ -15,7 +15,7 @@ from reelfit.operators.merging import IS_RATING
 from reelfit.operators.running import Timeline
 from reelfit.operators.sums import stack
 from reelfit.sources.scratch import stage
-from reelfit.sources.store import Store
+from reelfit.sources.store import FileFormat, Store
 from reelfit.sources.tables import rated
 
 TRAINING_TABLE = (
@@ -25,10 +25,13 @@ TRAINING_TABLE = (
 
 _RATING = ("user_id", "item_id", "rating")
 
+# Times and doubles make up most of the table, and Parquet's default codec hardly shrinks those.
+_COMPACT_PARQUET = FileFormat("parquet", write_options={"compression": "zstd"})
+
 
 def publish_training_table(features: DataFrame, folder: str) -> DataFrame:
     """Let the rows of `point_in_time_features` replace the table `training` in `folder`."""
-    store = Store(features.sparkSession, folder)
+    store = Store(features.sparkSession, folder, _COMPACT_PARQUET)
     store.commit(replace={"training": features.to(StructType.fromDDL(TRAINING_TABLE))})
     return store.read("training", TRAINING_TABLE)
 
@@ -47,24 +50,27 @@ def point_in_time_features(
     around that `mu`. The user effect is the shrunk mean of the errors that the user's earlier
     ratings had in their own day. `genres` follows the last edit before the row, or else `movies`.
     """
-    examples = stage(_examples(history, events))
-    timeline = Timeline.of(examples, "micros")
-    overall = timeline.with_past(examples, [], {"n": "1", "total": "rating"})
-    with_mean = stage(overall.selectExpr(*examples.columns, "try_divide(total, n) AS mu"))
-
     # The edits join the movies' rows, so one pass over each movie's time serves both.
-    sums = {"item_n": "int(rating IS NOT NULL)", "item_total": "rating"}
-    both = stack(with_mean, _edits(movie_changes))
-    by_item = rated(timeline.with_past(both, ["item_id"], sums, {"last_edit": "edit"}))
-    with_items = catalogue(movies, "genres").join(by_item, probe=with_mean).selectExpr(
-        *with_mean.columns,
+    both = stack(_examples(history, events), _edits(movie_changes))
+    timeline = Timeline.of(both, "micros")
+    stored, counted = timeline.store(both), "int(rating IS NOT NULL)"
+    overall = timeline.with_past(stored, [], {"n": counted, "total": "rating"})
+    with_mean = overall.selectExpr(*stored.columns, "try_divide(total, n) AS mu")
+
+    sums = {"item_n": counted, "item_total": "rating"}
+    by_item = rated(timeline.with_past(with_mean, ["item_id"], sums, {"last_edit": "edit"}))
+    genres = catalogue(movies, "genres")
+    with_items = genres.join(by_item, probe=stored).selectExpr(
+        *with_mean.drop("edit").columns,
         "nvl2(last_edit, last_edit.genres, genres) AS genres",
         "item_n",
         f"{shrunk('nvl(item_total - item_n * mu, 0)', 'greatest(item_n, 1)', lam)} AS item_effect",
     )
+    if not genres.leaves_rows_in_place:
+        with_items = timeline.store(with_items)
 
     sums = {"user_n": "1", "user_total": "rating - mu - item_effect"}
-    by_user = timeline.with_past(stage(with_items), ["user_id"], sums)
+    by_user = timeline.with_past(with_items, ["user_id"], sums)
     finished = {
         "known_at": F.timestamp_micros("micros"),
         "user_effect": F.expr(shrunk("user_total", "greatest(user_n, 1)", lam)),
@@ -77,7 +83,7 @@ def _examples(history: DataFrame, events: DataFrame) -> DataFrame:
     received = events.where(IS_RATING).selectExpr(
         "event_id", *_RATING, "unix_micros(received_at) AS micros"
     )
-    return stack(received.distinct(), timed).where("micros IS NOT NULL")
+    return stack(stage(received.distinct()), timed).where("micros IS NOT NULL")
 
 
 def _edits(changes: DataFrame) -> DataFrame:

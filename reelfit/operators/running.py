@@ -1,33 +1,40 @@
 """What was known of a key just before each of its rows: running sums and maxima over time.
 
-A plain window would take all rows of a busy key, or of the whole table, through one task. Here such
-a key's time is cut into *spans* of about equally many rows. The spans' totals are accumulated in a
-small table, and a window within each span adds the rest.
+A plain window would take all rows of a busy key, or of the whole table, through one task, and would
+shuffle the table anew for each kind of key. Here time is cut into *spans* of about equally many
+rows, and the rows are stored by span once. Only each key's totals per span are then shuffled and
+accumulated, and a window within each span adds the rest.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelfit.operators.lookup import Lookup
-from reelfit.operators.skew import HotKeys
-from reelfit.session import most_slices, shuffle_partitions, slice_rows
+from reelfit.operators.sums import stack
+from reelfit.session import slice_rows, small_tasks
+from reelfit.sources.scratch import stage_in_buckets
 
-_SAMPLED_ROWS_PER_SPAN = 50
+_SAMPLED_ROWS_PER_SPAN = 100
 
-# The span of all rows of a key that fits one task.
-_UNCUT = -2
+# Longer spans have fewer totals to shuffle, but a task sorts its span once for each kind of key.
+_SLICES_PER_SPAN = 2
+
+# Bounds the sample on the driver. Beyond that, spans grow longer.
+_MOST_SPANS = 50_000
+
+# The columns that stored rows carry. The first decides their bucket.
+_PLACE = ("_bucket", "_span")
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """A column of `time` in whole units, without nulls, and the rising `bounds` of its spans.
+    """A column of `time` in whole units, without nulls, and the sorted `bounds` of its spans.
 
-    Each bound is an odd-numbered span by itself. So is, then, any instant with very many rows; as
-    those do not see each other, they can be spread over any number of tasks.
+    Each bound is an odd-numbered span by itself. An instant with very many rows is several equal
+    bounds; as its rows do not see each other, they are spread over the buckets around these.
     """
 
     time: str
@@ -37,10 +44,18 @@ class Timeline:
     def of(cls, rows: DataFrame, time: str) -> "Timeline":
         """Cut the time of `rows` by a sample, which decides where they go and not what they get."""
         spark, n_rows = rows.sparkSession, rows.count()
-        n_spans = min(n_rows // slice_rows(spark) + shuffle_partitions(spark), most_slices(spark))
+        needed = n_rows // (_SLICES_PER_SPAN * slice_rows(spark)) + 1
+        n_spans = min(max(needed, spark.sparkContext.defaultParallelism), _MOST_SPANS)
         share = min(_SAMPLED_ROWS_PER_SPAN * n_spans / max(n_rows, 1), 1.0)
         times = np.sort(rows.select(time).sample(share, seed=0).toArrow()[time])
-        return cls(time, tuple(np.unique(times[::_SAMPLED_ROWS_PER_SPAN]).tolist()))
+        return cls(time, tuple(times[_SAMPLED_ROWS_PER_SPAN::_SAMPLED_ROWS_PER_SPAN].tolist()))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Stage `rows` in buckets by span. While they keep the added columns, they stay there."""
+        if not _is_stored(rows):
+            rows = self._with_places(rows)
+        with small_tasks(rows.sparkSession):
+            return stage_in_buckets(self._to_buckets(rows), ["_bucket"], self._n_buckets)
 
     def with_past(
         self,
@@ -52,29 +67,35 @@ class Timeline:
         """Add the `sums` and `maxima` of SQL formulas over the key's strictly earlier rows.
 
         A sum of nothing is 0 and a maximum of nothing is null. With no `keys`, the whole table is
-        one key. `rows` is read more than once.
+        one key. `rows` is read more than once, and is not shuffled if it stems from `store`.
         """
         formulas = {**sums, **(maxima or {})}
         totals = {name: F.sum if name in sums else F.max for name in formulas}
-        own = {name: totals[name](F.expr(formula)) for name, formula in formulas.items()}
-        spanned = self._with_spans(rows, keys)
-
-        per_span = spanned.where(F.col("_span") != _UNCUT).groupBy(*keys, "_span")
-        per_span = per_span.agg(*(total.alias(name) for name, total in own.items()))
-        earlier = _strictly_before("_span", keys)
-        carried = F.struct(*(totals[name](name).over(earlier).alias(name) for name in formulas))
-        starts = per_span.select(*keys, "_span", carried.alias("_carried"))
-
-        lane = F.expr("if(_span % 2 = 1, spark_partition_id(), 0)")
-        started = Lookup.build(starts, *keys, "_span").join(spanned).withColumn("_lane", lane)
-        earlier, past = _strictly_before(self.time, [*keys, "_span", "_lane"]), {}
-        for name, total in own.items():
-            parts = F.col("_carried")[name], total.over(earlier)
-            past[name] = sum(map(F.zeroifnull, parts)) if name in sums else F.greatest(*parts)
-        return started.withColumns(past).select(*rows.columns, *formulas)
-
-    def _with_spans(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        bounds = f"from_json('{list(self.bounds)}', 'array<bigint>')"
+        stored = rows if _is_stored(rows) else self.store(rows)
+        own = stored.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+
+        def accumulated(table: DataFrame, earlier: WindowSpec) -> DataFrame:
+            return table.withColumns({name: totals[name](name).over(earlier) for name in formulas})
+
+        per_span = own.groupBy(*_PLACE, *keys).agg(*(totals[x](x).alias(x) for x in formulas))
+        carried = accumulated(per_span, _strictly_before("_span", keys))
+        starts = carried.where(" OR ".join(f"{name} IS NOT NULL" for name in formulas))
+
+        # What a key carries into a span is a row without a time, which sorts before all others.
+        started = stack(own, self._to_buckets(starts))
+        past = accumulated(started, _strictly_before(self.time, [*_PLACE, *keys]))
+        filled = past.withColumns({name: F.zeroifnull(name) for name in sums})
+        return filled.where(F.col(self.time).isNotNull()).select(*rows.columns, *formulas)
+
+    @property
+    def _n_buckets(self) -> int:
+        return len(self.bounds) + 1
+
+    def _to_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._n_buckets, "_bucket")
+
+    def _with_places(self, rows: DataFrame) -> DataFrame:
+        bounds, labels = _array(self.bounds), _bucket_labels(rows.sparkSession, self._n_buckets)
         steps = ", ".join(str(1 << bit) for bit in range(len(self.bounds).bit_length(), -1, -1))
         # A binary search for the number of bounds that lie before the row's time.
         span = (
@@ -82,10 +103,27 @@ class Timeline:
             f"(n, step) -> if(get({bounds}, n + step - 1) < {self.time}, n + step, n), "
             f"n -> 2 * n + int(get({bounds}, n) <=> {self.time}))"
         )
-        if not keys:
-            return rows.withColumn("_span", F.expr(span))
-        flagged = HotKeys.of(rows, keys).flag(rows, "_span")
-        return flagged.withColumn("_span", F.expr(f"if(_span, {span}, {_UNCUT})"))
+        _, repeats = np.unique(self.bounds, return_counts=True)
+        n_lanes = f"get({_array(np.repeat(repeats + 1, repeats).tolist())}, int(_span DIV 2))"
+        # The partition's number parts even exact copies.
+        lane = f"if(_span % 2 = 1, pmod(hash(spark_partition_id(), *), {n_lanes}), 0)"
+        bucket = f"get({_array(labels)}, int((_span DIV 2 + {lane}) % {len(labels)}))"
+        return rows.withColumn("_span", F.expr(span)).withColumn("_bucket", F.expr(bucket))
+
+
+def _is_stored(rows: DataFrame) -> bool:
+    return {*_PLACE} <= {*rows.columns}
+
+
+def _bucket_labels(spark: SparkSession, n_buckets: int) -> list[int]:
+    """Numbers that hash to different buckets. Plain ones would crowd some and leave some empty."""
+    tried = spark.range(20 * n_buckets, numPartitions=1)
+    firsts = tried.groupBy(F.pmod(F.hash("id"), n_buckets)).agg(F.min("id").alias("label"))
+    return sorted(row.label for row in firsts.collect())
+
+
+def _array(values: Sequence[int]) -> str:
+    return f"from_json('{list(values)}', 'array<bigint>')"
 
 
 def _strictly_before(order: str, group: Sequence[str]) -> WindowSpec:

@@ -75,3 +75,11 @@ def test_a_busy_key_and_a_busy_instant_are_spread_and_still_exact(spark, as_if_l
         earlier = [row for row, own, then in rows if then < time and (own == key or not keys)]
         assert (total, last) == (sum(earlier), max(earlier, default=-1))
     assert found.task.value_counts().max() < len(rows) / 2
+
+
+def test_one_instant_from_one_file_is_spread_and_every_part_gets_its_past(spark, as_if_large):
+    table = spark.range(0, 2000, 1, 1).selectExpr("id", "if(id < 10, id, 50) + id DIV 1999 AS time")
+    past = Timeline.of(table, "time").with_past(table, [], {"n": "1"})
+    found = past.withColumn("task", F.spark_partition_id()).toPandas().sort_values("id")
+    assert list(found.n) == [*range(10), *[10] * 1989, 1999]
+    assert found.task.value_counts().max() < 300

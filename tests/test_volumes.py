@@ -17,7 +17,7 @@ from reelfit.models.stability import seed_stability
 from reelfit.operators.buckets import in_user_buckets
 from reelfit.operators.lookup import Lookup
 from reelfit.plans.effects import variance_by_effect
-from reelfit.plans.end_to_end import leaderboard_from_saved_splits
+from reelfit.plans.end_to_end import leaderboard_from_saved_splits, point_in_time_training_table
 from reelfit.plans.loading import csv_save_and_reload
 from reelfit.plans.splits import three_way_split
 from reelfit.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, SLICE_ROWS, temporary_settings
@@ -168,3 +168,14 @@ def test_a_split_gives_no_task_many_slices_of_rows(spark, data_dir):
     with temporary_settings(spark, {SLICE_ROWS: "500"}), recorded_tasks(spark) as tasks:
         assert three_way_split(spark, data_dir).count() == N_ROWS
     assert max(task["fetched"] for task in tasks) < N_ROWS / 2
+
+
+def test_the_training_table_shuffles_its_rows_once_and_stages_no_features(spark, ratings, tmp_path):
+    sittings = ratings.selectExpr("user_id", "item_id", "rating", "user_id * 9000 + ts % 997 AS ts")
+    data_dir = write_tables(tmp_path / "data", ratings=sittings.collect(), movies=MOVIE_ROWS)
+    with recorded_tasks(spark) as tasks:
+        table = point_in_time_training_table(spark, data_dir, str(tmp_path / "out"))
+    assert table.count() == N_ROWS
+    assert sum(task["shuffled"] for task in tasks) < 1.5 * N_ROWS
+    table_bytes = sum(file.stat().st_size for file in tmp_path.glob("out/**/*.parquet"))
+    assert sum(task["bytes_written"] for task in tasks) < 2 * table_bytes
