Stop leaderboard_from_saved_splits from rescanning its sets

Symptom: leaderboard_from_saved_splits read 25 times as many rows as it has ratings.
Evidence: On 10 million ratings it read 252,305,113 rows in 99 stages. Six passes each fitted the grid of user effects again, and a pass over one set scanned all three, as their rows lay mixed.
Fix: Store what the passes share so that each reads only its part: the buckets are ordered by set, and the user grid is fitted once and staged beside them without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2440 -> 2262 s, shuffle 2.22 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 9.98 -> 11.33 GB, longest task 31 -> 41 s, peak JVM execution memory of a task 476 -> 372 MB; at 6 GB of input CPU 14378 -> 11021 s, shuffle 15.86 -> 14.68 GB, spill 10.36 -> 10.36 GB, read 119.22 -> 88.08 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2537 -> 2130 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 9.65 -> 11.28 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 608 -> 505 MB.

@@ -87,7 +87,7 @@ class EffectModel:
     """A mean and fitted terms. Where `lam` is optional, it may be left out if there is only one.
 
     Rows that are stored in the model's `buckets` are fitted and scored without being shuffled. A
-    grid of user effects is then not stored at all, and serves only rows in those buckets.
+    grid of user effects then serves only rows in those buckets, and is stored only on request.
     """
 
     mu: float | None
@@ -143,6 +143,13 @@ class EffectModel:
         """This model and a term that was fitted elsewhere."""
         return replace(self, terms={**self.terms, term: fitted})
 
+    def with_stored_users(self) -> "EffectModel":
+        """This model for many passes: they read its user effects instead of each fitting them."""
+        users = self.terms[USER]
+        if not isinstance(users.lookup, InPlace):
+            return self
+        return self.with_term(USER, replace(users, lookup=self.buckets.keep(users.lookup)))
+
     def only(self, *terms: Term) -> "EffectModel":
         """This model without its other terms."""
         kept = {term: fitted for term, fitted in self.terms.items() if term in terms}

@@ -28,7 +28,7 @@ _MOST_BUCKETS = 100_000
 
 
 class InPlace(NamedTuple):
-    """A table with a row per home. It is too wide to move, so each reader computes its own part."""
+    """A table with a row per home, too wide to move. Unless it is kept, each reader computes it."""
 
     table: DataFrame
     keys: tuple[str, ...] = HOME
@@ -54,12 +54,16 @@ class UserBuckets:
         n_buckets = partitions_for(rows.sparkSession, growth * rows.count())
         return cls(HotKeys.of(rows, ["user_id"]), min(n_buckets, _MOST_BUCKETS))
 
-    def store(self, rows: DataFrame, **derived: Column) -> DataFrame:
+    def store(self, rows: DataFrame, sort_by: Sequence[str] = (), **derived: Column) -> DataFrame:
         """Stage `rows` in the buckets. The `derived` columns are added after the shuffle."""
         if not has_home(rows):
             rows = self._deal(rows, "spark_partition_id() % _salts + 1")
         stored = rows.withColumns(derived).drop("user_id")
-        return _with_user(stage_in_buckets(stored, HOME, self.n_buckets))
+        return _with_user(stage_in_buckets(stored, HOME, self.n_buckets, sort_by))
+
+    def keep(self, sums: InPlace) -> InPlace:
+        """Compute a table once and stage it in the buckets where it arises, without a shuffle."""
+        return InPlace(stage_in_buckets(sums.table, HOME, self.n_buckets))
 
     def pairs(self, rows: DataFrame, **merged: str) -> DataFrame:
         """Deal out one row per user and item. `merged` maps columns to 'min', 'max' or 'avg'.
@@ -137,10 +141,10 @@ class UserBuckets:
         return rows.repartition(self.n_buckets, *HOME)
 
 
-def in_user_buckets(rows: DataFrame) -> tuple[UserBuckets, DataFrame]:
-    """Buckets that suit `rows`, and the rows stored in them."""
+def in_user_buckets(rows: DataFrame, sort_by: Sequence[str] = ()) -> tuple[UserBuckets, DataFrame]:
+    """Buckets that suit `rows`, and the rows stored in them, ordered for filters on `sort_by`."""
     buckets = UserBuckets.of(rows)
-    return buckets, buckets.store(rows)
+    return buckets, buckets.store(rows, sort_by)
 
 
 def has_home(rows: DataFrame) -> bool:

@@ -51,14 +51,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def stage_in_buckets(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+def stage_in_buckets(
+    rows: DataFrame, keys: Sequence[str], n_buckets: int, sort_by: Sequence[str] = ()
+) -> DataFrame:
     """Like `stage`, but later joins and sums by `keys` need no shuffle of these rows.
 
     `rows` should be partitioned by `keys` into `n_buckets`, or every task writes to every bucket.
+    A bucket is ordered by `sort_by` first, so a filter on those columns skips most other rows.
     """
     spark, name = rows.sparkSession, f"reelfit_stage_{uuid.uuid4().hex}"
     folder = Folder(spark, fresh_folder(spark, "stage")).uri
-    writer = rows.write.bucketBy(n_buckets, *keys).sortBy(*keys)
+    writer = rows.write.bucketBy(n_buckets, *keys).sortBy(*sort_by, *keys)
     writer.saveAsTable(name, "parquet", path=folder)
     for staged in _open_scopes:
         staged.append(folder)

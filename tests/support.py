@@ -103,7 +103,7 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 @contextmanager
 def recorded_tasks(spark: SparkSession) -> Iterator[list[Counter]]:
-    """After the block, the rows that each task `fetched` and `shuffled`, and `bytes_written`."""
+    """After the block, each task's rows `read`, `fetched` and `shuffled`, and `bytes_written`."""
     jvm, context, tasks = spark._jvm, spark._jsc.sc(), []
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -125,7 +125,8 @@ def recorded_tasks(spark: SparkSession) -> Iterator[list[Counter]]:
             fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
             sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             written = metrics["Output Metrics"]["Bytes Written"]
-            tasks.append(Counter(fetched=fetched, shuffled=sent, bytes_written=written))
+            read = metrics["Input Metrics"]["Records Read"]
+            tasks.append(Counter(read=read, fetched=fetched, shuffled=sent, bytes_written=written))
 
 
 class Stopped(Exception):

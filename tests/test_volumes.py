@@ -1,4 +1,4 @@
-"""How much is shuffled and stored when users are scattered and too many to broadcast."""
+"""How much is read, shuffled and stored when users are scattered and too many to broadcast."""
 
 from datetime import UTC, datetime
 
@@ -14,6 +14,7 @@ from reelfit.models.refits import fit_jointly
 from reelfit.models.resampling import backtest, cross_validate
 from reelfit.models.scoring import error_curve
 from reelfit.models.stability import seed_stability
+from reelfit.models.study import leaderboard
 from reelfit.operators.buckets import in_user_buckets
 from reelfit.operators.lookup import Lookup
 from reelfit.plans.effects import variance_by_effect
@@ -21,6 +22,8 @@ from reelfit.plans.end_to_end import leaderboard_from_saved_splits, point_in_tim
 from reelfit.plans.loading import csv_save_and_reload
 from reelfit.plans.splits import three_way_split
 from reelfit.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, SLICE_ROWS, temporary_settings
+from reelfit.sources.csv_splits import Splits
+from reelfit.sources.scratch import stage
 from reelfit.sources.tables import MOVIES, SCHEMAS
 from tests.support import assert_same_rows, frame, recorded_tasks, write_tables
 
@@ -56,6 +59,40 @@ def times_shuffled(spark, action):
     return sum(task["shuffled"] for task in tasks) / N_ROWS
 
 
+def times_read(spark, action):
+    """The rows that `action` reads, as a multiple of the ratings."""
+    with recorded_tasks(spark) as tasks:
+        action()
+    assert tasks
+    return sum(task["read"] for task in tasks) / N_ROWS
+
+
+def test_the_leaderboard_fits_its_users_once_and_scans_only_the_set_it_needs(spark, ratings):
+    rows = ratings.selectExpr("*", "string(item_id % 3) AS genres", "ts % 4 AS rating_year")
+    splits = Splits(stage(rows), stage(rows.where("ts % 97 = 0")), stage(rows.where("ts % 97 = 1")))
+    # Short pages give a bucket many of them, as it has in a large table.
+    with temporary_settings(spark, {"parquet.page.row.count.limit": "200"}):
+        assert times_read(spark, lambda: leaderboard(splits).collect()) < 12
+
+
+@pytest.mark.parametrize("kept", ["true", "false"])
+def test_stored_user_effects_change_no_error_on_odd_or_no_rows(spark, ratings, kept):
+    odd = ratings.union(ratings.where("ts % 5 = 0")).selectExpr(
+        "CASE ts % 7 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE user_id END AS user_id",
+        "if(ts % 11 = 0, NULL, item_id) AS item_id",
+        "if(ts % 17 = 0, NULL, rating) AS rating",
+        "ts % 13 = 0 OR user_id = 5 AS is_held_out",
+    )
+
+    def errors(buckets, rows):
+        model = fit_effects(rows.where("NOT is_held_out"), [ITEM, USER], [0, 3], buckets=buckets)
+        return error_curve(model.with_stored_users(), rows.where("is_held_out")).table
+
+    with temporary_settings(spark, {SLICE_ROWS: "1000"}):
+        stored = in_user_buckets(odd.where(kept), sort_by=["is_held_out"])
+        assert_same_rows(errors(*stored), errors(None, odd.where(kept)))
+
+
 def test_the_leaderboard_compresses_its_sets_and_shuffles_them_once(spark, data_dir, tmp_path):
     output = str(tmp_path / "out")
     assert times_shuffled(spark, lambda: leaderboard_from_saved_splits(spark, data_dir, output)) < 2
