@@ -3,10 +3,11 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelfit.jobs.promotion import release_weekly
 from reelfit.models.content import genre_profiles
-from reelfit.models.effects import ITEM, USER, fit_baseline, fit_effects
+from reelfit.models.effects import ITEM, USER, YEAR, fit_baseline, fit_effects
 from reelfit.models.factor_lists import top_unseen_by_factors
 from reelfit.models.factors import Factors, fit_choice_factors, fit_rating_factors
 from reelfit.models.neighbors import fit_neighborhoods, recommend_from_likes
@@ -20,11 +21,12 @@ from reelfit.operators.lookup import Lookup
 from reelfit.plans.effects import variance_by_effect
 from reelfit.plans.end_to_end import leaderboard_from_saved_splits, point_in_time_training_table
 from reelfit.plans.loading import csv_save_and_reload
+from reelfit.plans.recommendations import recommend_with_reasons, similar_movies
 from reelfit.plans.splits import three_way_split
 from reelfit.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, SLICE_ROWS, temporary_settings
 from reelfit.sources.csv_splits import Splits
 from reelfit.sources.scratch import stage
-from reelfit.sources.tables import MOVIES, SCHEMAS
+from reelfit.sources.tables import MOVIES, SCHEMAS, read_rated
 from tests.support import assert_same_rows, frame, recorded_tasks, write_tables
 
 N_ROWS, N_USERS, N_ITEMS = 24_000, 1_500, 40
@@ -130,6 +132,41 @@ def test_offers_are_added_up_without_a_shuffle(spark, ratings):
     assert times_shuffled(spark, lambda: recommend_from_likes(neighbors, ratings, 3).collect()) < 2
 
 
+def test_similarities_and_reasons_share_one_copy_of_the_ratings(spark, data_dir):
+    with recorded_tasks(spark) as tasks:
+        assert recommend_with_reasons(spark, data_dir).collect()
+    assert sum(task["read"] for task in tasks) < 9 * N_ROWS
+
+
+@pytest.mark.parametrize("n_rows", [0, 3000])
+def test_reasons_with_nulls_repeats_and_a_hot_user(spark, ratings, tmp_path, n_rows):
+    odd = ratings.limit(n_rows).selectExpr(
+        "CASE ts % 7 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE user_id % 200 END AS user_id",
+        "item_id",
+        "if(ts % 17 = 0, NULL, rating) AS rating",
+        "ts",
+    )
+    rows = odd.collect()
+    folder = write_tables(tmp_path, ratings=rows + rows[::5], movies=MOVIE_ROWS[3:])
+    with temporary_settings(spark, {SLICE_ROWS: "300"}):
+        neighbors = similar_movies(spark, folder).where("neighbor_id >= 3")
+        apart = recommend_from_likes(neighbors, read_rated(spark, folder)).toArrow()
+        assert bool(len(apart)) == bool(n_rows)
+        assert_same_rows(recommend_with_reasons(spark, folder), apart)
+
+
+@pytest.mark.parametrize("terms", [[ITEM], [ITEM, USER, YEAR]])
+def test_merged_repeats_keep_their_mean_residual_under_any_model(spark, ratings, terms):
+    train = ratings.selectExpr(
+        "nullif(user_id, 7) AS user_id", "item_id", "rating", "ts % 7 AS rating_year"
+    )
+    model = fit_effects(train, terms, [3.0])
+    entries = "inline(arrays_zip(items, values)) AS (item_id, value)"
+    listed = fit_neighborhoods(model, train).lists.selectExpr("user_id", entries)
+    per_pair = model.predict(train).groupBy("user_id", "item_id")
+    assert_same_rows(listed, per_pair.agg(F.expr("avg(rating - pred) AS value")))
+
+
 def test_passes_over_rating_factors_leave_the_ratings_in_place(spark, ratings):
     model = fit_baseline(ratings)
     assert times_shuffled(spark, lambda: fit_rating_factors(model, ratings, 2, tolerance=1.0)) < 2
