@@ -54,11 +54,14 @@ def point_in_time_features(
     both = stack(_examples(history, events), _edits(movie_changes))
     timeline = Timeline.of(both, "micros")
     stored, counted = timeline.store(both), "int(rating IS NOT NULL)"
-    overall = timeline.with_past(stored, [], {"n": counted, "total": "rating"})
+    sums, maxima = {"item_n": counted, "item_total": "rating"}, {"last_edit": "edit"}
+    # The movies' totals add up to the overall ones, so the rows are summed only once.
+    per_item = stage(timeline.span_totals(stored, ["item_id"], sums, maxima))
+    of_all = timeline.span_totals(per_item, [], {"n": "item_n", "total": "item_total"})
+    overall = timeline.with_past(stored, [], {"n": counted, "total": "rating"}, per_span=of_all)
     with_mean = overall.selectExpr(*stored.columns, "try_divide(total, n) AS mu")
 
-    sums = {"item_n": counted, "item_total": "rating"}
-    by_item = rated(timeline.with_past(with_mean, ["item_id"], sums, {"last_edit": "edit"}))
+    by_item = rated(timeline.with_past(with_mean, ["item_id"], sums, maxima, per_span=per_item))
     genres = catalogue(movies, "genres")
     with_items = genres.join(by_item, probe=stored).selectExpr(
         *with_mean.drop("edit").columns,

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from reelfit.operators.sums import stack
 from reelfit.session import slice_rows, small_tasks
-from reelfit.sources.scratch import stage_in_buckets
+from reelfit.sources.scratch import checkpoint, stage_in_buckets
 
 _SAMPLED_ROWS_PER_SPAN = 100
 
+# A small table gets shorter spans, one per core, so more rows are drawn than a full span needs.
+_DRAWN_ROWS_PER_SPAN = 10 * _SAMPLED_ROWS_PER_SPAN
+
 # Longer spans have fewer totals to shuffle, but a task sorts its span once for each kind of key.
 _SLICES_PER_SPAN = 2
 
@@ -42,13 +45,21 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> "Timeline":
-        """Cut the time of `rows` by a sample, which decides where they go and not what they get."""
-        spark, n_rows = rows.sparkSession, rows.count()
-        needed = n_rows // (_SLICES_PER_SPAN * slice_rows(spark)) + 1
+        """Cut the time of `rows` by a sample, which decides where they go and not what they get.
+
+        `rows` is read once: the size of the draw tells theirs, and a part of it gives the bounds.
+        """
+        spark = rows.sparkSession
+        span_rows = _SLICES_PER_SPAN * slice_rows(spark)
+        drawn_per_span = min(_DRAWN_ROWS_PER_SPAN, span_rows)
+        drawn = checkpoint(rows.select(time).sample(drawn_per_span / span_rows, seed=0))
+        n_drawn = drawn.count()
+        needed = n_drawn // drawn_per_span + 1
         n_spans = min(max(needed, spark.sparkContext.defaultParallelism), _MOST_SPANS)
-        share = min(_SAMPLED_ROWS_PER_SPAN * n_spans / max(n_rows, 1), 1.0)
-        times = np.sort(rows.select(time).sample(share, seed=0).toArrow()[time])
-        return cls(time, tuple(times[_SAMPLED_ROWS_PER_SPAN::_SAMPLED_ROWS_PER_SPAN].tolist()))
+        share = min(_SAMPLED_ROWS_PER_SPAN * n_spans / max(n_drawn, 1), 1.0)
+        times = np.sort(drawn.sample(share, seed=0).toArrow()[time])
+        step = len(times) // n_spans + 1
+        return cls(time, tuple(times[step::step].tolist()))
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Stage `rows` in buckets by span. While they keep the added columns, they stay there."""
@@ -57,17 +68,32 @@ class Timeline:
         with small_tasks(rows.sparkSession):
             return stage_in_buckets(self._to_buckets(rows), ["_bucket"], self._n_buckets)
 
+    def span_totals(
+        self,
+        stored: DataFrame,
+        keys: Sequence[str],
+        sums: Mapping[str, str],
+        maxima: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """The `sums` and `maxima` per key and span, of rows from `store` or of finer totals."""
+        return stored.groupBy(*_PLACE, *keys).agg(
+            *(F.expr(f"sum({formula}) AS {name}") for name, formula in sums.items()),
+            *(F.expr(f"max({formula}) AS {name}") for name, formula in (maxima or {}).items()),
+        )
+
     def with_past(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         sums: Mapping[str, str],
         maxima: Mapping[str, str] | None = None,
+        per_span: DataFrame | None = None,
     ) -> DataFrame:
         """Add the `sums` and `maxima` of SQL formulas over the key's strictly earlier rows.
 
         A sum of nothing is 0 and a maximum of nothing is null. With no `keys`, the whole table is
-        one key. `rows` is read more than once, and is not shuffled if it stems from `store`.
+        one key. `rows` is not shuffled if it stems from `store`. It is read a second time for its
+        `span_totals`, unless these are given as `per_span`.
         """
         formulas = {**sums, **(maxima or {})}
         totals = {name: F.sum if name in sums else F.max for name in formulas}
@@ -77,7 +103,8 @@ class Timeline:
         def accumulated(table: DataFrame, earlier: WindowSpec) -> DataFrame:
             return table.withColumns({name: totals[name](name).over(earlier) for name in formulas})
 
-        per_span = own.groupBy(*_PLACE, *keys).agg(*(totals[x](x).alias(x) for x in formulas))
+        if per_span is None:
+            per_span = self.span_totals(stored, keys, sums, maxima)
         carried = accumulated(per_span, _strictly_before("_span", keys))
         starts = carried.where(" OR ".join(f"{name} IS NOT NULL" for name in formulas))
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import UTC, datetime
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,19 @@ def test_cut_time_lines_give_the_same_table(spark, odd_dir, as_if_large):
     assert_same_rows(end_to_end.point_in_time_training_table(spark, odd_dir), expected)
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 200])
+def test_the_mean_counts_null_ids_and_repeats_but_no_edits(spark, tmp_path, as_if_large, n_rows):
+    rows = [(row % 3 or None, row % 4 or None, 1.0 + row % 5, row // 2) for row in range(n_rows)]
+    rows += rows[::7]
+    folder = write_tables(tmp_path, ratings=rows + UNUSABLE, movie_changes=TABLES["movie_changes"])
+    table = end_to_end.point_in_time_training_table(spark, folder)
+    assert table.count() == len(rows)
+    for row in table.withColumn("ts", F.unix_seconds("known_at")).collect():
+        past = [(item, rating) for _, item, rating, ts in rows if ts < row.ts]
+        assert row.mu == (pytest.approx(fmean(rating for _, rating in past)) if past else None)
+        assert row.item_n == sum(item == row.item_id for item, _ in past)
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_a_busy_key_and_a_busy_instant_are_spread_and_still_exact(spark, as_if_large, keys):
     rng = random.Random(1)

@@ -253,3 +253,7 @@ def test_the_training_table_shuffles_its_rows_once_and_stages_no_features(spark,
     assert sum(task["shuffled"] for task in tasks) < 1.5 * N_ROWS
     table_bytes = sum(file.stat().st_size for file in tmp_path.glob("out/**/*.parquet"))
     assert sum(task["bytes_written"] for task in tasks) < 2 * table_bytes
+
+
+def test_the_training_table_scans_its_input_twice_and_its_stored_rows_thrice(spark, data_dir):
+    assert times_read(spark, lambda: point_in_time_training_table(spark, data_dir)) < 5.5
